@@ -68,7 +68,8 @@ def choropleth(
     Whole outlines are joined to the values and split into vertices last, so no vertex row is ever shuffled.
     """
     outlines = numbered_outlines(features, ["codigo", "nombre"], feature_key)
-    filled = join_per_category(outlines, map_values(observations, year, categories), ["codigo"], "categoria", categories)
+    values = map_values(observations, year, categories)
+    filled = join_per_category(outlines, values, ["codigo"], "categoria", categories)
     return polygon_vertices(filled).select("poly_id", "codigo", "nombre", "vertex_idx", "x", "y", "categoria", "valor")
 
 
@@ -94,6 +95,26 @@ def _province_rows(education: DataFrame, prefix: str) -> DataFrame:
     return filter_prefix_if_present(education, "codigo_provincia", prefix)
 
 
+def counted_rows(
+    education: DataFrame,
+    year: int = REPORT_YEAR,
+    province_prefix: str = PROVINCE,
+    mapping: Mapping[str, str] = SHORT_LEVEL_NAMES,
+    exclude: Sequence[str] = NOT_STUDIES,
+) -> DataFrame:
+    """The census rows that ``category_shares`` adds up, with clean names, short levels, ``fecha`` and ``valor``."""
+    # Every readable period starts with its year, which lets the scan skip other years before any is parsed.
+    rows = _province_rows(education, province_prefix).where(to_text("periodo").startswith(f"{year:04d}"))
+    cleaned = rows.withColumnRenamed("total", "valor").withColumns(
+        {
+            "municipio": municipality_name(),
+            "nivel_estudios": recode("nivel_estudios", mapping),
+            "fecha": parse_timestamp("periodo"),
+        }
+    )
+    return filter_not_in(filter_year(cleaned, "fecha", year), "nivel_estudios", exclude).dropna(subset="nivel_estudios")
+
+
 def category_shares(
     education: DataFrame,
     year: int = REPORT_YEAR,
@@ -106,13 +127,7 @@ def category_shares(
     Subtotals over sex or nationality are added in with their detail rows; filter by ``is_detail_row`` first to
     count people once. ``municipio_rank`` orders the bars, from 0, in reverse alphabetical order.
     """
-    # Every readable period starts with its year, which lets the scan skip other years before any is parsed.
-    rows = _province_rows(education, province_prefix).where(to_text("periodo").startswith(f"{year:04d}"))
-    rows = filter_year(rows.withColumn("fecha", parse_timestamp("periodo")), "fecha", year).select(
-        municipality_name().alias("municipio"),
-        recode("nivel_estudios", mapping).alias("nivel_estudios"),
-        F.col("total").alias("valor"),
-    )
-    sums = group_sum(filter_not_in(rows, "nivel_estudios", exclude), ["municipio", "nivel_estudios"], "valor")
+    rows = counted_rows(education, year, province_prefix, mapping, exclude)
+    sums = group_sum(rows, ["municipio", "nivel_estudios"], "valor")
     shares = percent_of_group(sums, ["municipio"], "valor", "porcentaje", "total_municipio", small_groups=True)
-    return ordered_category(materialize(shares).frame, "municipio", "municipio_rank")
+    return ordered_category(materialize(shares), "municipio", "municipio_rank")

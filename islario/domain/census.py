@@ -34,13 +34,13 @@ def detail_rows(education: DataFrame) -> DataFrame:
     return rows.select(*education.columns, "_place.*").where("codigo IS NOT NULL AND anio IS NOT NULL")
 
 
-def student_counts(education: DataFrame, *breakdown: str) -> DataFrame:
-    """Students (``valor``) per municipality, year, level as written and any further census columns."""
-    groups = detail_rows(study_rows(education)).groupBy("codigo", "anio", "nivel_estudios", *breakdown)
+def student_counts(education: DataFrame) -> DataFrame:
+    """Students (``valor``) per municipality, year and level as written."""
+    groups = detail_rows(study_rows(education)).groupBy("codigo", "anio", "nivel_estudios")
     return groups.agg(sum_or_zero("total").alias("valor"))
 
 
-def head_counts(education: DataFrame, *breakdown: str) -> DataFrame:
-    """All ``people``, studying or not, per municipality, year and any further census columns."""
+def head_counts(education: DataFrame) -> DataFrame:
+    """All ``people``, studying or not, per municipality and year."""
     everyone = detail_rows(education.where(F.col("nivel_estudios") == SUBTOTAL))
-    return everyone.groupBy("codigo", "anio", *breakdown).agg(sum_or_zero("total").alias("people"))
+    return everyone.groupBy("codigo", "anio").agg(sum_or_zero("total").alias("people"))

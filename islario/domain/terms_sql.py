@@ -5,7 +5,8 @@ The statements restate each result independently of the Spark code, so that test
 
 import re
 
-STANDARD_TYPES = "('Otras prestaciones', 'Otros ingresos', 'Pensiones', 'Prestaciones por desempleo', 'Sueldos y salarios')"
+STANDARD_TYPES = """('Otras prestaciones', 'Otros ingresos', 'Pensiones', 'Prestaciones por desempleo',
+    'Sueldos y salarios')"""
 MISSING_MARKS = """('', 'NA', 'N/A', 'n/a', '#N/A', '#N/A N/A', '#NA', '<NA>', 'NULL', 'null', 'None',
     'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"""
 
@@ -120,7 +121,8 @@ TERMS = {
             dense_rank() OVER (ORDER BY municipio DESC) - 1 AS municipio_rank
         FROM (
             SELECT *, (sum(valor) OVER (PARTITION BY municipio))::BIGINT AS total_municipio
-            FROM (SELECT municipio, nivel_estudios, coalesce(sum(total), 0)::BIGINT AS valor FROM chart_census GROUP BY ALL))""",
+            FROM (SELECT municipio, nivel_estudios, coalesce(sum(total), 0)::BIGINT AS valor
+                FROM chart_census GROUP BY ALL))""",
     "members": rf"""
         SELECT feature_id, codigo, nombre, collected, member_idx, member.type AS kind, member.coordinates AS body
         FROM (
@@ -153,7 +155,8 @@ TERMS = {
         FROM map_pieces WHERE len(outline) > 0""",
     "vertices": """
         SELECT poly_id, (place - 1)::INT AS vertex_idx, codigo, nombre, point[1] AS x, point[2] AS y
-        FROM (SELECT poly_id, codigo, nombre, unnest(outline) AS point, generate_subscripts(outline, 1) AS place FROM outlines)""",
+        FROM (SELECT poly_id, codigo, nombre, unnest(outline) AS point, generate_subscripts(outline, 1) AS place
+            FROM outlines)""",
     "rings": """
         SELECT feature_id, codigo, polygon_idx, (generate_subscripts(shape, 1) - 1)::INT AS ring_idx,
             list_transform(unnest(shape), lambda point: point[1:2]) AS ring
@@ -174,10 +177,12 @@ TERMS = {
             sum(sqrt((x2 - x1) ** 2 + (y2 - y1) ** 2)) AS border_length
         FROM owned_edges a JOIN owned_edges b USING (x1, y1, x2, y2) WHERE a.codigo < b.codigo GROUP BY ALL""",
     "adjacent": """
-        SELECT codigo_a AS codigo, codigo_b AS neighbour FROM borders UNION ALL SELECT codigo_b, codigo_a FROM borders""",
+        SELECT codigo_a AS codigo, codigo_b AS neighbour FROM borders
+        UNION ALL SELECT codigo_b, codigo_a FROM borders""",
     "register_records": _delimited_records("territory_files", ";", _REGISTER_HEADERS, {}),
     "income_records": rf"""
-        SELECT * REPLACE (TRY_CAST(time_period_code AS BIGINT) AS time_period_code, TRY_CAST(obs_value AS DOUBLE) AS obs_value)
+        SELECT * REPLACE (TRY_CAST(time_period_code AS BIGINT) AS time_period_code,
+            TRY_CAST(obs_value AS DOUBLE) AS obs_value)
         FROM ({_delimited_records("income_files", ",", _INCOME_HEADERS, {"NOTA": "nota"})})
         WHERE regexp_full_match(coalesce(time_period_code, '0'), '\d{{1,4}}')
             AND regexp_full_match(coalesce(obs_value, '0'), '-?\d+(\.\d+)?')""",

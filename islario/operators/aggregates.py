@@ -9,7 +9,6 @@ from pyspark.sql.types import DoubleType, FloatType
 from islario.functions.columns import ColumnOrName
 from islario.functions.numbers import nan_to_null, percent, sum_or_zero
 from islario.operators.ordering import running_totals
-from islario.runtime.scratch import materialize
 
 
 def _summable(df: DataFrame, value: str) -> Column:
@@ -74,9 +73,8 @@ def value_distribution(df: DataFrame, keys: Sequence[str], value: str) -> DataFr
     the ``group_size``. Unlike ``percentile``, this never gathers a group in one task.
     """
     counted = df.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    counted = materialize(counted).frame
     ranked = running_totals(counted, [value], {"below": F.col("copies")}, keys)
-    return ranked.join(counted.groupBy(*keys).agg(F.sum("copies").alias("group_size")), list(keys))
+    return ranked.join(ranked.groupBy(*keys).agg(F.sum("copies").alias("group_size")), list(keys))
 
 
 def distribution_median(value: str) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from islario.functions.text import fold_name
+from islario.runtime.session import shuffle_width
 
 MAX_EDITS = 2
 
@@ -35,6 +36,8 @@ def _third_keys(names: DataFrame, slack: int) -> DataFrame:
 
 
 def _keys(names: DataFrame, short_up_to: int, long_above: int, slack: int) -> DataFrame:
+    # A name grows a hundredfold here, so the task count is fixed and not chosen by the names' bytes.
+    names = names.repartition(shuffle_width(names.sparkSession), "_text")
     short = _deletion_keys(names.where(F.length("_text") <= short_up_to))
     return short.unionByName(_third_keys(names.where(F.length("_text") > long_above), slack))
 

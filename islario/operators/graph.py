@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from islario.runtime.scratch import Stored, materialize, scratch_folder
-from islario.runtime.session import task_rows
 
 
 def both_ways(links: DataFrame, node: str = "node", neighbour: str = "neighbour") -> DataFrame:
@@ -45,10 +44,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph by a constant factor however long its chains are (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020). What is left once the links fit one task is finished there.
     """
-    spark = links.sparkSession
     remaining = _distinct_links(links.toDF("a", "b"))
     merges = []
-    while remaining.rows > task_rows(spark):
+    while not remaining.fits_one_task:
         seed = len(merges)
         lower = f"IF(xxhash64({seed}, node) < xxhash64({seed}, neighbour), node, neighbour) AS lower"
         offers = both_ways(remaining.frame).selectExpr("node", lower)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from islario.runtime.scratch import Stored, materialize
 from islario.runtime.session import shuffle_width, task_rows
 
+# Shards are placed by hash, so they are made small enough for several to share a task.
+_SHARDS_PER_TASK = 8
+
 
 def _store_keyed_rows(df: DataFrame, keys: Sequence[str]) -> Stored:
     stored = materialize(df.dropna(subset=list(keys)))
@@ -19,14 +22,14 @@ def _store_keyed_rows(df: DataFrame, keys: Sequence[str]) -> Stored:
 
 
 def _hot_keys(table: Stored, keys: list[str]) -> DataFrame | None:
-    """The keys with more than one task's share of rows and the ``_shards`` each needs; None without any."""
+    """The keys with more rows than one shard holds, and the ``_shards`` each needs; None without any."""
     spark = table.frame.sparkSession
-    share = max(task_rows(spark), table.rows // shuffle_width(spark))
+    share = max(task_rows(spark), table.rows // (_SHARDS_PER_TASK * shuffle_width(spark)))
     if table.rows <= share:
         return None
     shards = table.frame.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_shards"))
     hot = materialize(shards.where("_shards > 1"))
-    # Fewer keys than there are tasks can each exceed one task's share.
+    # Each hot key fills a shard, so there are at most a few per task, however large the table is.
     return F.broadcast(hot.frame) if hot.rows else None
 
 

@@ -10,7 +10,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from islario.operators.aggregates import top_per_group
@@ -129,8 +129,9 @@ def nearest_peers(df: DataFrame, key: str, features: Sequence[str], peers: int)
         )
         return queries.iloc[asked].assign(peer=cell[key].to_numpy()[found], distance=distance)
 
-    def residents():
-        return distinct.frame.mapInPandas(file_in_cells, f"{key} long, {position_schema}, _copy int, _cell int").groupBy("_cell")
+    def residents() -> GroupedData:
+        filed = distinct.frame.mapInPandas(file_in_cells, f"{key} long, {position_schema}, _copy int, _cell int")
+        return filed.groupBy("_cell")
 
     visits = residents().applyInPandas(plan_visits, f"{position_schema}, _reach double, _visited int")
     met = visits.groupBy("_visited").cogroup(residents())

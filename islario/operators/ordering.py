@@ -2,13 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from islario.functions.columns import ColumnOrName
 from islario.operators.windows import OrderedWindow, evenly_spread
-from islario.runtime.scratch import materialize
-from islario.runtime.session import task_rows
+from islario.runtime.scratch import Stored, materialize
 
 
 def running_totals(
@@ -24,8 +23,7 @@ def running_totals(
     """
     window = OrderedWindow(partition_by, order_by, totals=list(totals))
     stored = materialize(df.withColumns(dict(totals)))
-    small = stored.rows <= task_rows(df.sparkSession)
-    if small or (partition_by and evenly_spread(stored.frame, partition_by)):
+    if stored.fits_one_task or (partition_by and evenly_spread(stored.frame, partition_by)):
         return window.apply(stored.frame)
     return window.apply_in_blocks(stored)
 
@@ -52,7 +50,15 @@ def sort_labels(df: DataFrame, col: str, descending: bool = True) -> DataFrame:
     return df.orderBy(F.desc(col) if descending else F.asc(col))
 
 
-def ordered_category(df: DataFrame, col: str, out: str, descending: bool = True) -> DataFrame:
-    """Give each row its label's rank, from 0, among the distinct labels. Only the labels are sorted."""
-    ranks = number_rows(distinct_values(df, col), [F.desc(col) if descending else F.asc(col)], out)
-    return df.join(ranks, col, "left").select(*df.columns, out)
+def ordered_category(table: DataFrame | Stored, col: str, out: str, descending: bool = True) -> DataFrame:
+    """Give each row its label's rank, from 0, among the distinct labels; null for a null label.
+
+    Only the labels are sorted, and the table is read a second time to receive their ranks. Store it first if
+    it is costly to compute; if it then proves small, it is ranked directly.
+    """
+    order = F.desc_nulls_last(col) if descending else F.asc_nulls_last(col)
+    df = table.frame if isinstance(table, Stored) else table
+    if isinstance(table, Stored) and table.fits_one_task:
+        rank = F.dense_rank().over(Window.orderBy(order)).cast("long") - 1
+        return df.withColumn(out, F.when(F.isnotnull(col), rank))
+    return df.join(number_rows(distinct_values(df, col), [order], out), col, "left").select(*df.columns, out)

@@ -62,7 +62,7 @@ class OrderedWindow:
             at_border = adjacent("_row").over(in_block).isNull()
             result |= {name: F.when(at_border, carried[name]).otherwise(local[name]) for name in names}
         joined = blocks.join(self._carried(blocks), ["_block", "_group"], "left")
-        return joined.withColumns(result).select(*table.frame.columns)
+        return joined.repartitionById(count, "_block").withColumns(result).select(*table.frame.columns)
 
     def _columns(self) -> dict[str, Column]:
         window = Window.partitionBy(*self.partition_by).orderBy(*self.order_by)

@@ -47,10 +47,11 @@ def income_choropleth(
     """
     observations, features = read_observations(spark, data_dir), read_boundaries(spark, data_dir)
     output = output_folder(spark, data_dir, output_dir)
+    unmappable = analyses.unmappable_observations(observations, year)
     published, _ = run_together(
         spark,
         lambda: write_result(analyses.choropleth(observations, features, year), output / "income_choropleth"),
-        lambda: write_result(analyses.unmappable_observations(observations, year), output / "income_choropleth_unmappable"),
+        lambda: write_result(unmappable, output / "income_choropleth_unmappable"),
     )
     return published
 

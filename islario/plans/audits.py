@@ -10,6 +10,7 @@ from islario.domain.records import income_records
 from islario.domain.register import coded_register
 from islario.domain.vocabulary import INCOME_TYPES, SUBTOTAL
 from islario.functions.codes import label_code, municipal_code
+from islario.functions.columns import computed_once
 from islario.functions.dates import period_year
 from islario.functions.numbers import nan_to_null, sum_or_zero
 from islario.operators.fuzzy import nearest_names
@@ -46,11 +47,13 @@ def income_join_key_collisions(spark: SparkSession, data_dir: PathLike) -> DataF
     ``cause`` is ``'code_forms'`` for differently written codes, else ``'values'`` for revisions, else ``'repeats'``.
     """
     rows = municipal_observations(read_observations(spark, data_dir))
-    variants = rows.groupBy(*FIGURE_KEY, "territorio_code", "valor").count()
+    # Every row is counted once under its code and once under its value, so one aggregation finds both kinds.
+    facets = rows.selectExpr(*FIGURE_KEY, "stack(2, territorio_code, NULL, NULL, valor) AS (code, value)")
+    variants = facets.groupBy(*FIGURE_KEY, "code", "value").agg(F.count("code").alias("coded_rows"))
     figures = variants.groupBy(*FIGURE_KEY).agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr("count(DISTINCT territorio_code) AS code_forms"),
-        F.expr("count(DISTINCT valor) + max(int(valor IS NULL)) AS distinct_values"),
+        F.expr("sum(coded_rows) AS row_count"),
+        F.expr("count(code) AS code_forms"),
+        F.expr("count_if(code IS NULL) AS distinct_values"),
     )
     cause = F.when(F.col("code_forms") > 1, "code_forms").when(F.col("distinct_values") > 1, "values")
     return figures.where("row_count > 1").withColumn("cause", cause.otherwise("repeats"))
@@ -67,8 +70,9 @@ def code_coverage_audit(spark: SparkSession, data_dir: PathLike) -> DataFrame:
         "education_rows": census.select(label_code("municipio"), "count"),
     }
     stacked = union_all(rows.toDF("codigo", name) for name, rows in counts.items())
-    # Counting the code, and not testing it for null, keeps that test from being pushed down to every input row.
-    totals = stacked.groupBy("codigo").agg(F.count("codigo").alias("coded"), *(sum_or_zero(name).alias(name) for name in counts))
+    sums = [sum_or_zero(name).alias(name) for name in counts]
+    # A test of the code itself would be pushed down to every input row; a test of its count stays here.
+    totals = stacked.groupBy("codigo").agg(F.count("codigo").alias("coded"), *sums)
     return totals.where("coded > 0").select("codigo", *counts, (F.least(*counts) > 0).alias("complete"))
 
 
@@ -79,9 +83,11 @@ def island_name_join_audit(spark: SparkSession, data_dir: PathLike) -> DataFrame
     """
     spelling = ["territorio_code", "territorio_es"]
     territories = read_territories(spark, data_dir)
-    counted = read_observations(spark, data_dir).dropna(subset=spelling).groupBy(*spelling).agg(F.count("*").alias("row_count"))
+    observations = read_observations(spark, data_dir).dropna(subset=spelling)
+    counted = observations.groupBy(*spelling).agg(F.count("*").alias("row_count"))
+    coded = counted.withColumn("codigo", municipal_code("territorio_code"))
     islands = coded_register(territories).selectExpr("codigo", "isla AS coded_isla")
-    located = materialize(counted.withColumn("codigo", municipal_code("territorio_code")).join(islands, "codigo", "left")).frame
+    located = materialize(coded.join(islands, "codigo", "left")).frame
 
     names = territories.selectExpr("nombre AS territorio_es", "isla").distinct()
     name_only = located.join(names, "territorio_es").where("NOT isla <=> coded_isla")
@@ -109,8 +115,9 @@ def education_subtotal_check(spark: SparkSession, data_dir: PathLike) -> DataFra
     """
     is_subtotal = (F.col("sexo") == SUBTOTAL) & (F.col("nacionalidad") == SUBTOTAL)
     rows = read_education(spark, data_dir).where(F.isnotnull("nivel_estudios") & (is_subtotal | is_detail_row()))
-    sums = rows.withColumn("anio", period_year("periodo")).groupBy("seccion_id", "anio", "nivel_estudios").agg(
-        F.sum(F.when(is_subtotal & F.isnotnull("anio"), F.col("total"))).alias("subtotal"),
+    dated = rows.withColumn("anio", computed_once(period_year("periodo"))).where("anio IS NOT NULL")
+    sums = dated.groupBy("seccion_id", "anio", "nivel_estudios").agg(
+        F.sum(F.when(is_subtotal, F.col("total"))).alias("subtotal"),
         F.sum(F.when(is_detail_row(), F.col("total"))).alias("detail_sum"),
         F.count_if(is_detail_row() & F.isnull("total")).alias("withheld"),
     )
@@ -162,4 +169,5 @@ def _profile(table: DataFrame, source: str) -> DataFrame:
 
 def approx_source_profile(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Profile the two large sources in one scan each: missing cells and estimated distinct values per column."""
-    return union_all(_profile(read_table(spark, data_dir, name), name) for name in ("income_observations", "education_counts"))
+    sources = ("income_observations", "education_counts")
+    return union_all(_profile(read_table(spark, data_dir, name), name) for name in sources)

@@ -4,7 +4,8 @@ from islario.domain.terms_sql import STANDARD_TYPES, code_of, statement
 
 
 def _folded(name: str) -> str:
-    plain = f"translate({name}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZáéíóúüñÁÉÍÓÚÜÑ', 'abcdefghijklmnopqrstuvwxyzaeiouunaeiouun')"
+    letters = "'ABCDEFGHIJKLMNOPQRSTUVWXYZáéíóúüñÁÉÍÓÚÜÑ', 'abcdefghijklmnopqrstuvwxyzaeiouunaeiouun'"
+    plain = f"translate({name}, {letters})"
     return rf"trim(regexp_replace({plain}, '[\x{{300}}-\x{{36f}}]', '', 'g'), ' ')"
 
 
@@ -51,7 +52,8 @@ TERRITORY_NAME_MATCHES = statement(
     QUALIFY row_number() OVER (PARTITION BY territorio_es ORDER BY distance, nombre) = 1""",
     missed=f"""
         SELECT DISTINCT territorio_es, {_folded("territorio_es")} AS sought FROM observations
-        WHERE codigo IS NOT NULL AND territorio_es IS NOT NULL AND territorio_es NOT IN (SELECT nombre FROM territories)""",
+        WHERE codigo IS NOT NULL AND territorio_es IS NOT NULL
+            AND territorio_es NOT IN (SELECT nombre FROM territories)""",
     known=f"SELECT DISTINCT nombre, {_folded('nombre')} AS offered FROM territories",
     compared=r"""
         SELECT territorio_es, nombre, regexp_replace(sought || offered, '[\x00-\x7f]', '', 'g') AS wide,
@@ -69,7 +71,8 @@ EDUCATION_SUBTOTAL_CHECK = statement("""
     GROUP BY seccion_id, anio, nivel_estudios HAVING subtotal != detail_sum""")
 
 EDUCATION_LABEL_COLLISIONS = statement("""
-    SELECT *, count(*) OVER (PARTITION BY municipio) AS codes_for_name, count(*) OVER (PARTITION BY codigo) AS names_for_code
+    SELECT *, count(*) OVER (PARTITION BY municipio) AS codes_for_name,
+        count(*) OVER (PARTITION BY codigo) AS names_for_code
     FROM (SELECT municipio, codigo, count(*) AS row_count FROM census WHERE codigo IS NOT NULL GROUP BY ALL)
     QUALIFY codes_for_name > 1 OR names_for_code > 1""")
 

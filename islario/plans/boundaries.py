@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from islario.domain.register import coded_register
 from islario.functions.geometry import from_polygons, position_count
+from islario.operators.charts import polygon_paths
 from islario.runtime.location import PathLike
 from islario.runtime.scratch import materialize
 from islario.sources.tables import read_boundaries, read_table, read_territories
 from islario.spatial.borders import dissolve_edges, neighbours
 from islario.spatial.measures import measure_polygons
-from islario.spatial.repair import DEFAULT_SNAP, repair_features, repair_polygons
+from islario.spatial.repair import DEFAULT_SNAP, hidden_areas, repair_features, repair_polygons
 from islario.spatial.shapes import explode_rings, flatten_boundaries, numbered_parts, with_polygons
 from islario.spatial.simplify import simplify_rings
 from islario.spatial.topology import simplify_map
@@ -64,6 +65,18 @@ def boundary_simplify(spark: SparkSession, data_dir: PathLike, *, tolerance: flo
     return simplify_rings(_rings(spark, data_dir).where("ring_idx = 0").drop("ring_idx"), tolerance)
 
 
+def simplified_outline_paths(
+    spark: SparkSession, data_dir: PathLike, *, tolerance: float = OVERVIEW_TOLERANCE
+) -> DataFrame:
+    """Gather the thinned exteriors into one drawable path per polygon, for a light base map."""
+    return polygon_paths(boundary_simplify(spark, data_dir, tolerance=tolerance), ["feature_id", "polygon_idx"])
+
+
+def boundary_overlaps(spark: SparkSession, data_dir: PathLike, *, snap: float = DEFAULT_SNAP) -> DataFrame:
+    """Find the features that later ones paint over, and how much area they lose to each."""
+    return hidden_areas(with_polygons(read_boundaries(spark, data_dir)), snap)
+
+
 def boundary_repair(spark: SparkSession, data_dir: PathLike, *, snap: float = DEFAULT_SNAP) -> DataFrame:
     """Rebuild the map as valid polygons: close rings, untangle crossings, drop flat rings and resolve overlaps.
 

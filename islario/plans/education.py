@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from islario.domain.census import student_counts
+from islario.domain.census import detail_rows, student_counts, study_rows
 from islario.domain.income import current_values
 from islario.domain.register import coded_register
 from islario.domain.vocabulary import INCOME_TYPES, REGION, REPORT_YEAR
@@ -17,7 +17,7 @@ from islario.sources.tables import read_education, read_observations, read_terri
 def education_shares_by_group(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Break each municipality's study-level shares down by sex and, separately, by nationality."""
     breakdowns = ["sexo", "nacionalidad"]
-    counts = student_counts(read_education(spark, data_dir), *breakdowns)
+    counts = detail_rows(study_rows(read_education(spark, data_dir))).withColumnRenamed("total", "valor")
     stacked = counts.unpivot(["codigo", "anio", "nivel_estudios", "valor"], breakdowns, "breakdown", "grupo")
     group = ["codigo", "anio", "breakdown", "grupo"]
     sums = group_sum(stacked, [*group, "nivel_estudios"], "valor")
@@ -26,7 +26,12 @@ def education_shares_by_group(spark: SparkSession, data_dir: PathLike) -> DataFr
 
 def education_territory_rollup(spark: SparkSession, data_dir: PathLike, *, region: str = REGION) -> DataFrame:
     """Roll students and study-level shares up from municipality to island, province and region."""
-    tiers = {"municipio": F.concat("cpro", "cmun"), "isla": F.col("isla"), "provincia": F.col("cpro"), "region": F.lit(region)}
+    tiers = {
+        "municipio": F.concat("cpro", "cmun"),
+        "isla": F.col("isla"),
+        "provincia": F.col("cpro"),
+        "region": F.lit(region),
+    }
     areas = coded_register(read_territories(spark, data_dir)).withColumns(tiers).select("codigo", *tiers)
     located = student_counts(read_education(spark, data_dir)).join(areas, "codigo")
     stacked = located.unpivot(["anio", "nivel_estudios", "valor"], list(tiers), "tier", "area")

@@ -5,10 +5,12 @@ from islario.domain.terms_sql import STANDARD_TYPES, statement
 EDUCATION_SHARES_BY_GROUP = statement(
     """
     SELECT *, valor / nullif(total_grupo, 0) * 100 AS porcentaje
-    FROM (SELECT *, (sum(valor) OVER (PARTITION BY codigo, anio, breakdown, grupo))::BIGINT AS total_grupo FROM sums)""",
+    FROM (SELECT *, (sum(valor) OVER (PARTITION BY codigo, anio, breakdown, grupo))::BIGINT AS total_grupo
+        FROM sums)""",
     sums="""
         SELECT codigo, anio, breakdown, grupo, nivel_estudios, coalesce(sum(total), 0)::BIGINT AS valor
-        FROM (SELECT *, unnest(['sexo', 'nacionalidad']) AS breakdown, unnest([sexo, nacionalidad]) AS grupo FROM details)
+        FROM (SELECT *, unnest(['sexo', 'nacionalidad']) AS breakdown, unnest([sexo, nacionalidad]) AS grupo
+            FROM details)
         WHERE is_study AND grupo IS NOT NULL GROUP BY ALL""",
 )
 
@@ -23,7 +25,8 @@ EDUCATION_TERRITORY_ROLLUP = statement(
 )
 
 INDICATOR_LONG_TABLE = statement("""
-    SELECT 'income' AS source, codigo, anio, tipo_renta AS indicator, valor AS porcentaje, NULL::BIGINT AS people, published_at
+    SELECT 'income' AS source, codigo, anio, tipo_renta AS indicator, valor AS porcentaje,
+        NULL::BIGINT AS people, published_at
     FROM current_values
     UNION ALL
     SELECT 'education', codigo, anio, nivel_estudios,
@@ -49,7 +52,8 @@ EDUCATION_RAKING = statement(
     fitted="""
         SELECT codigo, nivel_estudios, base, goal, base::DOUBLE AS estimate, 0 AS pass FROM cells
         UNION ALL
-        SELECT codigo, nivel_estudios, base, goal, scaled * sum(goal) OVER by_level / sum(scaled) OVER by_level, pass + 1
+        SELECT codigo, nivel_estudios, base, goal,
+            scaled * sum(goal) OVER by_level / sum(scaled) OVER by_level, pass + 1
         FROM (SELECT *, estimate * sum(goal) OVER by_code / sum(estimate) OVER by_code AS scaled
               FROM fitted WHERE pass < 20 WINDOW by_code AS (PARTITION BY codigo))
         WINDOW by_level AS (PARTITION BY nivel_estudios)""",

@@ -50,7 +50,8 @@ def island_income_by_year(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 
 def island_top_municipalities(spark: SparkSession, data_dir: PathLike, *, places: int = 5) -> DataFrame:
     """List each island's municipalities that depend most on each income type, year by year."""
-    top = top_per_group(_island_values(spark, data_dir), ISLAND_FIGURE_KEY, [F.desc("valor"), "codigo"], places, "place")
+    values = _island_values(spark, data_dir)
+    top = top_per_group(values, ISLAND_FIGURE_KEY, [F.desc("valor"), "codigo"], places, "place")
     return top.select(*ISLAND_FIGURE_KEY, "place", "codigo", "nombre", "valor")
 
 
@@ -137,7 +138,9 @@ def income_series_gap_fill(spark: SparkSession, data_dir: PathLike) -> DataFrame
     )
 
 
-def income_trend_forecast(spark: SparkSession, data_dir: PathLike, *, horizon: int = 2, min_years: int = 4) -> DataFrame:
+def income_trend_forecast(
+    spark: SparkSession, data_dir: PathLike, *, horizon: int = 2, min_years: int = 4
+) -> DataFrame:
     """Fit a least-squares line to every municipal series and project it beyond the series' last year."""
     lines = (
         current_values(read_observations(spark, data_dir))

@@ -25,7 +25,8 @@ MUNICIPAL_INCOME_TRENDS = statement(
     """
     SELECT codigo, tipo_renta, anio, valor, valor - earlier AS yearly_change, region_valor,
         valor - region_valor AS region_gap
-    FROM current_values LEFT JOIN year_before USING (codigo, tipo_renta, anio) LEFT JOIN regional USING (tipo_renta, anio)""",
+    FROM current_values LEFT JOIN year_before USING (codigo, tipo_renta, anio)
+    LEFT JOIN regional USING (tipo_renta, anio)""",
     year_before="SELECT codigo, tipo_renta, anio + 1 AS anio, valor AS earlier FROM current_values",
     regional="""
         SELECT anio, tipo_renta, first(valor ORDER BY published_at DESC, valor DESC) AS region_valor
@@ -48,7 +49,8 @@ INCOME_SERIES_GAP_FILL = statement(
     """
     SELECT codigo, tipo_renta, anio, valor, false AS filled FROM current_values
     UNION ALL
-    SELECT codigo, tipo_renta, between_year, valor + (next_valor - valor) * (between_year - anio) / (next_year - anio), true
+    SELECT codigo, tipo_renta, between_year,
+        valor + (next_valor - valor) * (between_year - anio) / (next_year - anio), true
     FROM spans JOIN calendar ON anio < between_year AND between_year < next_year""",
     calendar="SELECT DISTINCT anio AS between_year FROM current_values",
     spans="""

@@ -9,7 +9,8 @@ INGEST_TERRITORY_CSV = statement("SELECT * EXCLUDE (published_at) FROM register_
 INGEST_BOUNDARY_GEOJSON = statement(
     f"""
     SELECT file_id, feature_idx, {code_of("(feature ->> '$.properties.codigo')")} AS codigo,
-        CASE WHEN json_type(feature, '$.properties.nombre') = 'VARCHAR' THEN feature ->> '$.properties.nombre' END AS nombre,
+        CASE WHEN json_type(feature, '$.properties.nombre') = 'VARCHAR'
+            THEN feature ->> '$.properties.nombre' END AS nombre,
         feature ->> '$.geometry.type' AS geometry_type, len(xs) AS positions,
         list_min(xs) AS min_x, list_max(xs) AS max_x, list_min(ys) AS min_y, list_max(ys) AS max_y
     FROM measured""",

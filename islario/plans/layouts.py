@@ -54,7 +54,7 @@ def _filled_outlines(spark: SparkSession, data_dir: PathLike, year: int) -> Data
     """Each drawable piece in each panel, once per distinct value of its municipality."""
     outlines = numbered_outlines(read_boundaries(spark, data_dir), ["codigo"])
     values = analyses.map_values(read_observations(spark, data_dir), year, INCOME_TYPES).distinct()
-    paths = outlines.select("poly_id", "codigo", ordinates("outline", 0).alias("xs"), ordinates("outline", 1).alias("ys"))
+    paths = outlines.withColumns({"xs": ordinates("outline", 0), "ys": ordinates("outline", 1)}).drop("outline")
     return join_per_category(paths, values, ["codigo"], "categoria", INCOME_TYPES)
 
 

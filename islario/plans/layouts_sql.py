@@ -6,7 +6,8 @@ _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _FILLS = """
     SELECT poly_id, codigo, tipo_renta AS categoria, valor, outline
     FROM (SELECT * FROM outlines, standard_types)
-    LEFT JOIN (SELECT DISTINCT codigo, tipo_renta, valor FROM observations WHERE anio = 2023) USING (codigo, tipo_renta)"""
+    LEFT JOIN (SELECT DISTINCT codigo, tipo_renta, valor FROM observations WHERE anio = 2023)
+        USING (codigo, tipo_renta)"""
 
 TREND_LINE_SERIES = statement("""
     SELECT tipo_renta, row_number() OVER (PARTITION BY tipo_renta ORDER BY anio, valor) - 1 AS point_idx,
@@ -76,7 +77,8 @@ CHOROPLETH_PANELS = statement(
     fills=_FILLS,
     extent="SELECT min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y FROM vertices",
     coverage="""
-        SELECT categoria, count(DISTINCT poly_id) AS pieces, count(DISTINCT poly_id) FILTER (valor IS NOT NULL) AS filled_pieces,
+        SELECT categoria, count(DISTINCT poly_id) AS pieces,
+            count(DISTINCT poly_id) FILTER (valor IS NOT NULL) AS filled_pieces,
             min(valor) AS min_valor, max(valor) AS max_valor
         FROM fills GROUP BY categoria""",
 )

@@ -8,6 +8,7 @@ from islario.domain.vocabulary import INCOME_COLUMNS, INCOME_TYPES, PENSIONS, RE
 from islario.functions import geometry
 from islario.operators.aggregates import quantile_classes
 from islario.operators.breaks import natural_breaks
+from islario.operators.charts import scale_continuous
 from islario.operators.graph import both_ways, connected_components, spread_inwards
 from islario.runtime.location import PathLike
 from islario.runtime.scratch import materialize
@@ -17,6 +18,7 @@ from islario.sources.geojson import read_geojson
 from islario.sources.tables import read_boundaries, read_observations, read_table
 from islario.spatial.borders import neighbours, spanning_links
 from islario.spatial.raster import rasterize
+from islario.spatial.tiles import paint_tiles
 
 # Zones join neighbours whose percentages fall in the same of ten equal bands.
 _BANDS = 10
@@ -26,6 +28,12 @@ def _values_of(spark: SparkSession, data_dir: PathLike, year: int, income_type:
     return current_values(read_observations(spark, data_dir), year, [income_type]).select("codigo", "valor")
 
 
+def _standard_values(spark: SparkSession, data_dir: PathLike, year: int | None = None) -> DataFrame:
+    """The current values of the five income types, stored because their users read them more than once."""
+    values = current_values(read_observations(spark, data_dir), year, INCOME_TYPES)
+    return materialize(values.drop("published_at")).frame
+
+
 def _codes_on_map(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     return read_table(spark, data_dir, "boundaries").select("codigo").dropna().distinct()
 
@@ -36,13 +44,14 @@ def _for_each_type(rows: DataFrame) -> DataFrame:
 
 def choropleth_year_frames(spark: SparkSession, data_dir: PathLike, *, classes: int = 5) -> DataFrame:
     """Prepare the maps of all years, with equal-count colour classes per type that hold across the years."""
-    values = materialize(current_values(read_observations(spark, data_dir), types=INCOME_TYPES).drop("published_at")).frame
+    values = _standard_values(spark, data_dir)
     drawn = read_boundaries(spark, data_dir).where(F.isnotnull("codigo") & geometry.has_outline("geometry"))
     codes = materialize(drawn.select("codigo").distinct()).frame
-    coloured = quantile_classes(values.join(codes, "codigo", "left_semi"), ["tipo_renta"], "valor", classes, "color_class")
+    mapped = values.join(codes, "codigo", "left_semi")
+    coloured = quantile_classes(mapped, ["tipo_renta"], "valor", classes, "color_class")
     years = values.agg(F.collect_set("anio")).scalar()
     frames = _for_each_type(codes.withColumn("years", years).select("codigo", F.explode("years").alias("anio")))
-    return frames.join(coloured, FIGURE_KEY, "left")
+    return frames.join(coloured.hint("merge"), FIGURE_KEY, "left")
 
 
 def choropleth_natural_breaks(
@@ -66,6 +75,19 @@ def choropleth_raster(
     return cells.join(_values_of(spark, data_dir, year, income_type), "codigo", "left").select(*cells.columns, "valor")
 
 
+def choropleth_tiles(
+    spark: SparkSession,
+    data_dir: PathLike,
+    *,
+    year: int = REPORT_YEAR,
+    income_type: str = PENSIONS,
+    cells_per_unit: float = 100.0,
+) -> DataFrame:
+    """Draw one map panel as PNG tiles of 256 pixels a side, on one colour scale."""
+    cells = choropleth_raster(spark, data_dir, year=year, income_type=income_type, cells_per_unit=cells_per_unit)
+    return paint_tiles(scale_continuous(cells.select("cell_x", "cell_y", "valor"), "valor", "fill"), "fill")
+
+
 def choropleth_geojson_export(
     spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, year: int = REPORT_YEAR
 ) -> DataFrame:
@@ -88,29 +110,50 @@ def choropleth_geojson_export(
     )
 
 
-def _with_neighbourhood(values: DataFrame, features: DataFrame) -> DataFrame:
-    """Add the count (``degree``) and sum (``around``) of each figure's valued neighbours; drop those without."""
-    links = both_ways(neighbours(features), "codigo", "neighbour")
+def _with_neighbourhood(spark: SparkSession, data_dir: PathLike, year: int | None = None) -> DataFrame:
+    """The current values that have valued neighbours, with the count (``degree``) and sum (``around``) of those."""
+    values = _standard_values(spark, data_dir, year)
+    links = both_ways(neighbours(read_boundaries(spark, data_dir)), "codigo", "neighbour")
     offered = links.join(values.withColumnRenamed("codigo", "neighbour"), "neighbour")
-    return values.join(offered.groupBy(*FIGURE_KEY).agg(F.expr("count(1) AS degree"), F.expr("sum(valor) AS around")), FIGURE_KEY)
+    sums = offered.groupBy(*FIGURE_KEY).agg(F.expr("count(1) AS degree"), F.expr("sum(valor) AS around"))
+    return values.join(sums, FIGURE_KEY)
 
 
 def income_spatial_autocorrelation(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Measure by Moran's I how much neighbouring municipalities resemble each other, per year and income type."""
-    values = materialize(current_values(read_observations(spark, data_dir), types=INCOME_TYPES).drop("published_at")).frame
-    # Summed over both directions, the pairs' products of deviations are n * cov(valor, around - mean * degree).
-    morans_i = "try_divide(covar_pop(valor, around) - avg(valor) * covar_pop(valor, degree), avg(degree) * var_pop(valor))"
+    # Written with covariances, the mean product of neighbours' deviations needs no second pass for the mean.
+    products = "covar_pop(valor, around) - avg(valor) * covar_pop(valor, degree)"
+    morans_i = F.expr(f"try_divide({products}, avg(degree) * var_pop(valor))")
     return (
-        _with_neighbourhood(values, read_boundaries(spark, data_dir))
+        _with_neighbourhood(spark, data_dir)
         .groupBy("anio", "tipo_renta")
         .agg(
             F.expr("count(1) AS municipalities"),
             F.expr("sum(degree) div 2 AS pairs"),
-            F.expr(f"IF(min(valor) < max(valor), {morans_i}, NULL) AS morans_i"),
+            F.when(F.min("valor") < F.max("valor"), morans_i).alias("morans_i"),
         )
     )
 
 
+def income_hot_spots(spark: SparkSession, data_dir: PathLike, *, year: int = REPORT_YEAR) -> DataFrame:
+    """Find where high or low percentages cluster on the map, and which municipalities stand out from their area.
+
+    ``score`` and ``neighbour_score`` are the municipality's value and its neighbours' mean, in standard deviations
+    from the mean of all that have valued neighbours. ``pattern`` is ``'hot'`` or ``'cold'`` if both are at least
+    one above or below it, ``'outlier'`` if only the first is and the second lies on the other side, else null.
+    """
+    values = materialize(_with_neighbourhood(spark, data_dir, year)).frame
+    spread = F.expr("IF(min(valor) < max(valor), stddev_pop(valor), NULL) AS spread")
+    scored = values.join(values.groupBy("tipo_renta").agg(F.avg("valor").alias("mean"), spread), "tipo_renta")
+    pattern = """
+        CASE WHEN least(score, neighbour_score) >= 1 THEN 'hot'
+             WHEN greatest(score, neighbour_score) <= -1 THEN 'cold'
+             WHEN abs(score) >= 1 AND score * neighbour_score < 0 THEN 'outlier'
+        END"""
+    scores = ["(valor - mean) / spread AS score", "(around / degree - mean) / spread AS neighbour_score"]
+    return scored.selectExpr("codigo", "tipo_renta", "valor", *scores).withColumn("pattern", F.expr(pattern))
+
+
 def contiguous_income_zones(
     spark: SparkSession, data_dir: PathLike, *, year: int = REPORT_YEAR, income_type: str = PENSIONS
 ) -> DataFrame:
@@ -120,7 +163,8 @@ def contiguous_income_zones(
     members = materialize(valued.withColumn("band", band)).frame
     links = spanning_links(read_boundaries(spark, data_dir).join(members, "codigo"), "band")
     labels = connected_components(links).withColumnRenamed("node", "codigo")
-    labelled = materialize(members.join(labels, "codigo", "left").withColumn("label", F.coalesce("label", "codigo"))).frame
+    labelled = members.join(labels, "codigo", "left").withColumn("label", F.coalesce("label", "codigo"))
+    labelled = materialize(labelled).frame
     zones = labelled.groupBy("label").agg(F.min("codigo").alias("zone_id"), F.count("*").alias("zone_size"))
     return labelled.join(zones, "label").drop("label")
 

@@ -13,7 +13,7 @@ CHOROPLETH_YEAR_FRAMES = statement(
     slots=f"""
         SELECT * FROM (SELECT DISTINCT codigo FROM outlines WHERE codigo IS NOT NULL),
             (SELECT DISTINCT anio FROM current_values WHERE tipo_renta IN {STANDARD_TYPES}), standard_types""",
-    frames="SELECT codigo, anio, tipo_renta, valor FROM slots LEFT JOIN current_values USING (codigo, anio, tipo_renta)",
+    frames="SELECT slots.*, valor FROM slots LEFT JOIN current_values USING (codigo, anio, tipo_renta)",
 )
 
 CHOROPLETH_RASTER = statement(
@@ -29,7 +29,8 @@ CHOROPLETH_RASTER = statement(
         FROM walls GROUP BY ALL""",
     centres="""
         SELECT *, (cell_x + 0.5::DOUBLE) / 100 AS x, (cell_y + 0.5::DOUBLE) / 100 AS y
-        FROM (SELECT * EXCLUDE (up), unnest(up) AS cell_y FROM (SELECT * EXCLUDE (across), unnest(across) AS cell_x FROM boxes))""",
+        FROM (SELECT * EXCLUDE (up), unnest(up) AS cell_y
+            FROM (SELECT * EXCLUDE (across), unnest(across) AS cell_x FROM boxes))""",
     covered="""
         SELECT feature_id, polygon_idx, cell_x, cell_y FROM centres JOIN walls USING (feature_id, polygon_idx)
         WHERE (y1 > y) != (y2 > y) AND x < x1 + (x2 - x1) * (y - y1) / nullif(y2 - y1, 0)
@@ -52,7 +53,8 @@ INCOME_SPATIAL_AUTOCORRELATION = statement(
     valued=f"""
         SELECT anio, tipo_renta, codigo_a, codigo_b, a, b FROM borders
         JOIN (SELECT codigo AS codigo_a, anio, tipo_renta, valor AS a FROM current_values) USING (codigo_a)
-        JOIN (SELECT codigo AS codigo_b, anio, tipo_renta, valor AS b FROM current_values) USING (codigo_b, anio, tipo_renta)
+        JOIN (SELECT codigo AS codigo_b, anio, tipo_renta, valor AS b FROM current_values)
+            USING (codigo_b, anio, tipo_renta)
         WHERE tipo_renta IN {STANDARD_TYPES}""",
     spreads="""
         SELECT anio, tipo_renta, count(*) AS municipalities, avg(a) AS mean, var_pop(a) * count(*) AS scatter,
@@ -61,6 +63,25 @@ INCOME_SPATIAL_AUTOCORRELATION = statement(
         GROUP BY ALL""",
 )
 
+INCOME_HOT_SPOTS = statement(
+    """
+    SELECT codigo, tipo_renta, valor, (valor - mean) / deviation AS score,
+        (nearby - mean) / deviation AS neighbour_score,
+        CASE WHEN score >= 1 AND neighbour_score >= 1 THEN 'hot'
+             WHEN score <= -1 AND neighbour_score <= -1 THEN 'cold'
+             WHEN score >= 1 AND neighbour_score < 0 OR score <= -1 AND neighbour_score > 0 THEN 'outlier'
+        END AS pattern
+    FROM (
+        SELECT *, avg(valor) OVER panel AS mean, nullif(stddev_pop(valor) OVER panel, 0) AS deviation
+        FROM surrounded WINDOW panel AS (PARTITION BY tipo_renta))""",
+    figures=f"SELECT * FROM current_values WHERE anio = 2023 AND tipo_renta IN {STANDARD_TYPES}",
+    surrounded="""
+        SELECT own.codigo, own.tipo_renta, own.valor, avg(other.valor) AS nearby
+        FROM figures own JOIN adjacent USING (codigo)
+        JOIN figures other ON other.codigo = neighbour AND other.tipo_renta = own.tipo_renta
+        GROUP BY ALL""",
+)
+
 CONTIGUOUS_INCOME_ZONES = statement(
     """
     SELECT codigo, valor, band, zone_id, count(*) OVER (PARTITION BY zone_id) AS zone_size

@@ -3,7 +3,7 @@
 A profile is a municipality's five current percentages of one year, if all are known and lie from 0 to 100.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from islario.domain.census import detail_rows
@@ -54,18 +54,17 @@ def _level_shares(education: DataFrame, year: int) -> DataFrame:
     counts = detail_rows(education).groupBy("codigo", "nivel_estudios")
     counts = counts.agg(people.alias("people"), F.bool_or(F.col("anio") == year).alias("counted"))
     stored = materialize(counts, everyone=F.sum("people"))
-    enough = max(_MIN_LEVEL_SHARE * (stored.metrics["everyone"] or 0), 1)
-    common = stored.frame.groupBy("nivel_estudios").agg(F.sum("people").alias("people")).where(F.col("people") >= enough)
+    everyone = stored.metrics["everyone"] or 1
+    levels = stored.frame.groupBy("nivel_estudios").agg((F.sum("people") / everyone).alias("overall"))
+    common = sorted(levels.where(F.col("overall") >= _MIN_LEVEL_SHARE).collect())
 
-    def share(level: str):
+    def share(level: str, overall: float) -> Column:
         at_level = F.sum(F.when(F.col("nivel_estudios") == level, F.col("people")).otherwise(0))
-        return F.try_divide(at_level, F.sum("people"))
+        return F.coalesce(F.try_divide(at_level, F.sum("people")), F.lit(overall))
 
-    shares = [
-        F.coalesce(share(level), F.lit(overall / stored.metrics["everyone"])).alias(f"share_{index}")
-        for index, (level, overall) in enumerate(sorted(common.collect()))
-    ]
-    return stored.frame.groupBy("codigo").agg(F.bool_or("counted").alias("counted"), *shares).where("counted").drop("counted")
+    shares = [share(*level).alias(f"share_{index}") for index, level in enumerate(common)]
+    municipalities = stored.frame.groupBy("codigo").agg(F.bool_or("counted").alias("counted"), *shares)
+    return municipalities.where("counted").drop("counted")
 
 
 def income_from_education_model(
@@ -78,7 +77,8 @@ def income_from_education_model(
     """
     shares = _level_shares(read_education(spark, data_dir), year)
     values = current_values(read_observations(spark, data_dir), year, [income_type]).where("valor BETWEEN 0 AND 100")
-    role = F.when(F.isnull("actual"), "unlabelled").when(F.col("codigo") % HOLD_OUT_EVERY == 0, "test").otherwise("train")
+    held_out = F.col("codigo") % HOLD_OUT_EVERY == 0
+    role = F.when(F.isnull("actual"), "unlabelled").when(held_out, "test").otherwise("train")
     labelled = shares.join(values.selectExpr("codigo", "valor AS actual"), "codigo", "left").withColumn("role", role)
     rows = materialize(labelled).frame
     estimate = fit_ridge(rows.where("role = 'train'"), shares.drop("codigo").columns, "actual")

@@ -33,7 +33,9 @@ from islario.sources.tables import (
 # Published beside the analyses: the input rows that they could not place.
 SIDE_REPORTS = ("income_trend_undated", "income_choropleth_unmappable")
 
-_CHANGES_SCHEMA = "analysis string, rows_before long, rows_after long, rows_added long, rows_removed long, changed boolean"
+_CHANGES_SCHEMA = (
+    "analysis string, rows_before long, rows_after long, rows_added long, rows_removed long, changed boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -67,15 +69,17 @@ class Report:
         return cls(*sources, fingerprint(spark, [table_path(data_dir, name) for name in TABLE_SCHEMAS]), scope)
 
     @classmethod
-    def on_files(cls, spark: SparkSession, data_dir: PathLike, loaded_dir: PathLike, scope: Scope = Scope()) -> "Report":
+    def on_files(
+        cls, spark: SparkSession, data_dir: PathLike, loaded_dir: PathLike, scope: Scope = Scope()
+    ) -> "Report":
         """The report on a data folder's raw files, which are parsed once, into ``loaded_dir``.
 
         Nothing is written unless all four deliveries exist.
         """
         paths = [delivery_path(spark, data_dir, name) for name in DELIVERIES]
         version = fingerprint(spark, paths)
-        loaded = run_together(spark, *(partial(load_delivery, spark, data_dir, name, loaded_dir) for name in DELIVERIES))
-        income, register, features, education = (table.accepted for table in loaded)
+        loads = [partial(load_delivery, spark, data_dir, name, loaded_dir) for name in DELIVERIES]
+        income, register, features, education = (table.accepted for table in run_together(spark, *loads))
         return cls(
             income.drop("file_id", "file_name", "published_at"),
             register,

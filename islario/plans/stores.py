@@ -168,9 +168,11 @@ def register_merge(spark: SparkSession, data_dir: PathLike, output_dir: PathLike
     records = records.withColumn("reason", F.coalesce("reason", incomplete))
 
     register = register_table(output / "register")
-    original = territories.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS published_at", "CAST(NULL AS long) AS file_id")
+    original = territories.withColumns({"published_at": F.lit(None), "file_id": F.lit(None)}).to(register.schema)
     updates, _ = run_together(
-        spark, partial(write_screened, records, output / "register_updates", ["record"]), partial(register.replace, original)
+        spark,
+        partial(write_screened, records, output / "register_updates", evidence=["record"]),
+        partial(register.replace, original),
     )
     register.merge(updates.accepted.drop("file_name"))
 

@@ -13,7 +13,8 @@ CLEAN_EDUCATION_TABLE = statement("""
     FROM census WHERE fecha IS NOT NULL""")
 
 INCOME_YEAR_OVERWRITE = statement("""
-    SELECT anio, CASE WHEN regexp_matches(territorio_code, '^[0-9]{2}') THEN territorio_code[:2] ELSE 'other' END AS provincia,
+    SELECT anio,
+        CASE WHEN regexp_matches(territorio_code, '^[0-9]{2}') THEN territorio_code[:2] ELSE 'other' END AS provincia,
         count(*) AS row_count, coalesce(sum(valor), 0) AS valor_sum
     FROM (SELECT * FROM observations WHERE anio != 2023
           UNION ALL SELECT DISTINCT * FROM observations WHERE anio = 2023 AND valor IS NOT NULL)

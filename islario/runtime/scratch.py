@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from islario.runtime.location import Location
+from islario.runtime.session import task_rows
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -44,6 +45,10 @@ class Stored:
     rows: int
     metrics: dict[str, Any]
 
+    @property
+    def fits_one_task(self) -> bool:
+        return self.rows <= task_rows(self.frame.sparkSession)
+
     def with_row_hash(self, out: str) -> DataFrame:
         """Add a number that tells identical rows apart and, unlike a random one, survives a task's retry."""
         return self.frame.withColumn(out, F.expr("xxhash64(_metadata.file_name, _metadata.row_index)"))

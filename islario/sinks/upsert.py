@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,7 +50,7 @@ class UpsertTable:
         if not (folders and self.bucket_by):
             self._commit(version, {}, self._scan(list(folders.values())).unionByName(batch))
             return
-        changes = latest_per_key(batch, self.keys, self.precedence).persist()
+        changes = batch.select(*self.schema.names).persist()
         try:
             touched = changes.agg(F.collect_set(self._bucket().cast("string"))).first()[0]
             superseded = [folders.pop(bucket) for bucket in touched if bucket in folders]
@@ -63,7 +63,7 @@ class UpsertTable:
         used = {folder.partition("/")[0] for folder in self._folders(self.version()).values()}
         return [self.location / "data" / name for name in (self.location / "data").children() if name not in used]
 
-    def _bucket(self):
+    def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.lit(0), *self.bucket_by), F.lit(self.buckets))
 
     def _folders(self, version: int) -> dict[str, str]:

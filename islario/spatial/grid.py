@@ -1,74 +1,87 @@
 """Spatial joins as equi-joins on a hierarchy of grids.
 
 Each box resides in the grid whose cells are about its own size, so a cell holds few boxes however much the
-map's detail varies. A smaller box or a point finds them by visiting its cell in every coarser grid. Tables
-here carry their box in ``min_x``, ``min_y``, ``max_x`` and ``max_y``.
+map's detail varies. A smaller box or a point finds them by visiting its cell in every coarser grid.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from islario.runtime.scratch import materialize
+BOX = ["min_x", "min_y", "max_x", "max_y"]
 
 # Cells of level n have sides of 4 to the power n.
 _FINEST_LEVEL = -15
 _OWN_LEVEL = f"int(ceil(log2(greatest(max_x - min_x, max_y - min_y, pow(4, {_FINEST_LEVEL}))) / 2))"
 
 
-def _levels_to_use(boxes_per_level: dict[int, int]) -> list[int]:
-    """Every level costs each visitor a row, so the few boxes at either extreme are moved to the next level.
-
-    Tiny boxes move while even all their pairs would not outnumber the boxes; huge ones while the extra cells
-    they then cover would not.
-    """
-    levels, total = sorted(boxes_per_level), sum(boxes_per_level.values())
-
-    def cells_if_capped(cap: int) -> int:
-        return sum(boxes * 16 ** (level - cap) for level, boxes in boxes_per_level.items() if level > cap)
-
-    while len(levels) > 1 and sum(n for level, n in boxes_per_level.items() if level <= levels[0]) <= math.isqrt(total):
-        levels.pop(0)
-    while len(levels) > 1 and cells_if_capped(levels[-2]) <= total:
-        levels.pop()
-    return levels or [0]
-
-
-def _with_levels(boxes: DataFrame) -> tuple[DataFrame, list[int]]:
-    stored = materialize(boxes.withColumn("_level", F.expr(_OWN_LEVEL))).frame
-    # There are no more levels than a double has exponents.
-    levels = _levels_to_use(dict(stored.groupBy("_level").count().collect()))
-    return stored.withColumn("_level", F.expr(f"least(greatest(_level, {levels[0]}), {levels[-1]})")), levels
-
-
-def _in_cells(boxes: DataFrame, grids: str, name: str) -> DataFrame:
-    """One row per box and cell that it touches in the listed grids, with the box's columns in a struct."""
-    placed = boxes.selectExpr("*", f"explode({grids}) AS _grid").selectExpr("*", "pow(4, -_grid) AS _scale")
+def _in_cells(boxes: DataFrame) -> DataFrame:
+    """One row per box and ``_cell`` that it touches in its ``_grid``."""
+    placed = boxes.selectExpr("*", "pow(4, -_grid) AS _scale")
     for axis in "xy":
         cells = f"sequence(floor(min_{axis} * _scale), floor(max_{axis} * _scale))"
         placed = placed.selectExpr("*", f"explode({cells}) AS _cell_{axis}")
-    return placed.select(F.struct(*boxes.columns).alias(name), F.xxhash64("_grid", "_cell_x", "_cell_y").alias("_cell"))
-
-
-def _meet(visitors: DataFrame, residents: DataFrame, levels: list[int]) -> DataFrame:
-    coarser = f"filter(array({', '.join(map(str, levels))}), level -> level >= _level)"
-    # The planner does not know how many cells a box has, and might broadcast them.
-    met = _in_cells(visitors, coarser, "a").join(_in_cells(residents, "array(_level)", "b").hint("merge"), "_cell")
-    overlap = "a.min_x <= b.max_x AND b.min_x <= a.max_x AND a.min_y <= b.max_y AND b.min_y <= a.max_y"
-    # Two boxes may share several cells; they count in the one that holds the lowest corner of their overlap.
-    corner = ", ".join(f"floor(greatest(a.min_{axis}, b.min_{axis}) * pow(4, -b._level))" for axis in "xy")
-    return met.where(f"{overlap} AND _cell = xxhash64(b._level, {corner})").select("a", "b")
-
-
-def overlapping_pairs(boxes: DataFrame) -> DataFrame:
-    """Every two of the distinct rows whose boxes touch, once, as the structs ``a`` and ``b``."""
-    boxes, levels = _with_levels(boxes)
-    return _meet(boxes, boxes, levels).where("a._level < b._level OR a < b")
-
-
-def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Every point (``x``, ``y``) with every box that holds it, rim included, as the structs ``point`` and ``box``."""
-    boxes, levels = _with_levels(boxes)
-    visitors = points.selectExpr("*", "x AS min_x", "y AS min_y", "x AS max_x", "y AS max_y", f"{levels[0]} AS _level")
-    return _meet(visitors, boxes, levels).toDF("point", "box")
+    # Two boxes may share several cells. Exactly one of those is in the first column of either box and also in
+    # the first row of either, and these two bits let the join keep that one.
+    firsts = "int(_cell_x = floor(min_x * _scale)) + 2 * int(_cell_y = floor(min_y * _scale)) AS _firsts"
+    return placed.selectExpr(*boxes.columns, "xxhash64(_grid, _cell_x, _cell_y) AS _cell", firsts).drop("_grid")
+
+
+@dataclass(frozen=True)
+class Grids:
+    """The levels in use. Any choice gives the same results; a fitted one gives them fastest."""
+
+    levels: tuple[int, ...]
+
+    @classmethod
+    def fitted_to(cls, boxes: DataFrame) -> "Grids":
+        """Every level costs each visitor a row, so the few boxes at either extreme move to the next level.
+
+        Tiny boxes move while even all their pairs would not outnumber the boxes, and huge ones while the extra
+        cells they then cover would not.
+        """
+        # There are fewer levels than a double has exponents.
+        counts = dict(boxes.selectExpr(f"{_OWN_LEVEL} AS level").groupBy("level").count().collect())
+        levels, total = sorted(counts), sum(counts.values())
+
+        def boxes_up_to(limit: int) -> int:
+            return sum(count for level, count in counts.items() if level <= limit)
+
+        def cells_above(limit: int) -> int:
+            return sum(count * 16 ** (level - limit) for level, count in counts.items() if level > limit)
+
+        while len(levels) > 1 and boxes_up_to(levels[0]) <= math.isqrt(total):
+            levels.pop(0)
+        while len(levels) > 1 and cells_above(levels[-2]) <= total:
+            levels.pop()
+        return cls(tuple(levels or [0]))
+
+    def overlapping_pairs(self, boxes: DataFrame) -> DataFrame:
+        """Every two of the distinct rows whose boxes touch, once. The second's columns start with ``other_``."""
+        own, other = (", ".join(prefix + name for name in boxes.columns) for prefix in ("", "other_"))
+        placed = self._with_level(boxes)
+        return self._meet(placed, placed, "other_").where(f"_level < other__level OR ({own}) < ({other})")
+
+    def points_in_boxes(self, points: DataFrame, boxes: DataFrame) -> DataFrame:
+        """Every point (``x``, ``y``) with every box that holds it. The box's columns start with ``box_``."""
+        as_boxes = points.selectExpr("*", *(f"{name[-1]} AS {name}" for name in BOX), f"{self.levels[0]} AS _level")
+        met = self._meet(as_boxes, self._with_level(boxes), "box_")
+        return met.select(*points.columns, *(f"box_{name}" for name in boxes.columns))
+
+    def around(self, boxes: DataFrame, others: DataFrame) -> DataFrame:
+        """The boxes that share a cell of the coarsest grid with any of ``others``, possibly repeated."""
+        mine, theirs = (_in_cells(side.selectExpr("*", f"{self.levels[-1]} AS _grid")) for side in (boxes, others))
+        return mine.join(theirs.select("_cell").distinct(), "_cell", "left_semi").select(*boxes.columns)
+
+    def _with_level(self, boxes: DataFrame) -> DataFrame:
+        return boxes.selectExpr("*", f"least(greatest({_OWN_LEVEL}, {self.levels[0]}), {self.levels[-1]}) AS _level")
+
+    def _meet(self, visitors: DataFrame, residents: DataFrame, prefix: str) -> DataFrame:
+        visits = visitors.selectExpr("*", f"explode(array({', '.join(map(str, self.levels))})) AS _grid")
+        homes = _in_cells(residents.selectExpr("*", "_level AS _grid"))
+        # The planner does not know how many cells a box has, and might broadcast them.
+        homes = homes.toDF(*(name if name == "_cell" else prefix + name for name in homes.columns)).hint("merge")
+        overlap = " AND ".join(f"min_{a} <= {prefix}max_{a} AND {prefix}min_{a} <= max_{a}" for a in "xy")
+        met = _in_cells(visits.where("_grid >= _level")).join(homes, "_cell")
+        return met.where(f"(_firsts | {prefix}_firsts) = 3 AND {overlap}")

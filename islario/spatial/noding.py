@@ -1,68 +1,84 @@
 """Splitting edges until any two of them either coincide or meet only at their ends."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from islario.runtime.scratch import materialize
-from islario.spatial.grid import overlapping_pairs
+from islario.spatial.grid import Grids
 from islario.spatial.shapes import EDGE, undirected
 
 _MAX_PASSES = 25
 
 
-def _side(edge: str, other: str, end: int) -> str:
-    """Twice the signed area between ``edge`` and one end of ``other``."""
-    x, y = f"{other}.x{end}", f"{other}.y{end}"
-    return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
-
-
-def _rests_on(edge: str, other: str, end: int, tolerance: float) -> str:
-    x, y = f"{other}.x{end}", f"{other}.y{end}"
-    between = f"({x} - {edge}.x1) * ({x} - {edge}.x2) + ({y} - {edge}.y1) * ({y} - {edge}.y2) < 0"
-    length = f"hypot({edge}.x2 - {edge}.x1, {edge}.y2 - {edge}.y1)"
-    return f"({between} AND abs({_side(edge, other, end)}) <= {tolerance}D * {length})"
-
-
-def _cut(edge: str, condition: str, x: str, y: str) -> str:
-    ends = ", ".join(f"'{name}', {edge}.{name}" for name in EDGE)
-    return f"named_struct({ends}, 'x', {x}, 'y', {y}, '_applies', {condition})"
-
-
-def _find_cuts(edges: DataFrame, tolerance: float) -> DataFrame:
-    """The points (``x``, ``y``) at which each distinct edge must be split."""
-    margins = [
-        f"{extreme}({axis}1, {axis}2) {sign} {tolerance}D AS {bound}_{axis}"
-        for bound, extreme, sign in (("min", "least", "-"), ("max", "greatest", "+"))
-        for axis in "xy"
-    ]
-    pairs = overlapping_pairs(edges.select(*EDGE).distinct().selectExpr("*", *margins))
-
-    ends = [(edge, other, end) for edge, other in ("ab", "ba") for end in (1, 2)]
-    resting = [_rests_on(*case, tolerance) for case in ends]
-    crossing = " AND ".join(f"sign({_side(edge, other, 1)}) * sign({_side(edge, other, 2)}) < 0" for edge, other in ("ab", "ba"))
-    along = f"try_divide({_side('b', 'a', 1)}, {_side('b', 'a', 1)} - {_side('b', 'a', 2)})"
-    # Crossing points are rounded well within the tolerance, so that several lines through one point agree on it.
-    scale = f"{float(round(10 / tolerance))}D"
-    meeting = pairs.where(" OR ".join([*resting, f"({crossing})"])).selectExpr(
-        "a",
-        "b",
-        f"NOT ({' OR '.join(resting)}) AS _crossing",
-        *(f"rint((a.{axis}1 + (a.{axis}2 - a.{axis}1) * {along}) * {scale}) / {scale} AS _{axis}" for axis in "xy"),
+class _Edge(NamedTuple):
+    """The names of an edge's columns, from which its geometric tests are written."""
+
+    x1: str
+    y1: str
+    x2: str
+    y2: str
+
+    @property
+    def ends(self) -> list[tuple[str, str]]:
+        return [(self.x1, self.y1), (self.x2, self.y2)]
+
+    def side(self, x: str, y: str) -> str:
+        """The point's distance to the left of the edge's line, times the edge's length."""
+        return f"(({self.x2} - {self.x1}) * ({y} - {self.y1}) - ({self.y2} - {self.y1}) * ({x} - {self.x1}))"
+
+    def separates(self, other: "_Edge") -> str:
+        return " * ".join(self.side(*end) for end in other.ends) + " < 0"
+
+    def carries(self, x: str, y: str, tolerance: float) -> str:
+        between = f"({x} - {self.x1}) * ({x} - {self.x2}) + ({y} - {self.y1}) * ({y} - {self.y2}) < 0"
+        extent = f"greatest(abs({self.x2} - {self.x1}), abs({self.y2} - {self.y1}))"
+        return f"({between} AND abs({self.side(x, y)}) <= {tolerance}D * {extent})"
+
+    def cut(self, x: str, y: str, applies: str) -> str:
+        return ", ".join([*self, x, y, applies])
+
+
+def _with_boxes(edges: DataFrame, margin: float) -> DataFrame:
+    lows = (f"least({axis}1, {axis}2) - {margin}D AS min_{axis}" for axis in "xy")
+    highs = (f"greatest({axis}1, {axis}2) + {margin}D AS max_{axis}" for axis in "xy")
+    return edges.selectExpr(*EDGE, *lows, *highs)
+
+
+def _find_cuts(pairs: DataFrame, tolerance: float) -> DataFrame:
+    """The points (``x``, ``y``) at which the edges of these pairs must be split."""
+    one, other = _Edge(*EDGE), _Edge(*(f"other_{name}" for name in EDGE))
+    ends = [(edge, end) for edge, partner in ((one, other), (other, one)) for end in partner.ends]
+    resting = [f"_rests_{index}" for index in range(len(ends))]
+    before, after = (other.side(*end) for end in one.ends)
+    tested = pairs.selectExpr(
+        *one,
+        *other,
+        *(f"{edge.carries(*end, tolerance)} AS {name}" for (edge, end), name in zip(ends, resting, strict=True)),
+        f"{one.separates(other)} AND {other.separates(one)} AS _crosses",
+        f"try_divide({before}, {before} - {after}) AS _along",
     )
-    cuts = [_cut(edge, rests, f"{other}.x{end}", f"{other}.y{end}") for (edge, other, end), rests in zip(ends, resting, strict=True)]
-    cuts += [_cut(edge, "_crossing", "_x", "_y") for edge in "ab"]
-    found = meeting.selectExpr(f"inline(array({', '.join(cuts)}))")
+    # Storing the few pairs that meet keeps the rest out of the join's generated code, which must stay small.
+    meeting = materialize(tested.where(" OR ".join([*resting, "_crosses"]))).frame
+
+    # Crossings are rounded well within the tolerance, so that several lines through one point agree on it.
+    scale = float(round(10 / tolerance))
+    crossing = [f"rint(({axis}1 + ({axis}2 - {axis}1) * _along) * {scale}D) / {scale}D" for axis in "xy"]
+    cuts = [edge.cut(*end, name) for (edge, end), name in zip(ends, resting, strict=True)]
+    cuts += [edge.cut(*crossing, f"NOT ({' OR '.join(resting)})") for edge in (one, other)]
+    found = meeting.selectExpr(f"stack({len(cuts)}, {', '.join(cuts)}) AS (x1, y1, x2, y2, x, y, _applies)")
     return found.where("_applies AND (x != x1 OR y != y1) AND (x != x2 OR y != y2)").drop("_applies").distinct()
 
 
 def _split(edges: DataFrame, cuts: DataFrame) -> DataFrame:
     along = Window.partitionBy(*EDGE).orderBy(F.expr("(x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)"), "x", "y")
-    here, start, end = (F.array(x, y) for x, y in (("x", "y"), ("x1", "y1"), ("x2", "y2")))
-    linked = cuts.withColumns({"_next": F.coalesce(F.lead(here).over(along), end), "_place": F.row_number().over(along)})
-    onward = F.concat(here, "_next")
-    parts = F.when(F.col("_place") == 1, F.array(F.concat(start, here), onward)).otherwise(F.array(onward))
+    here, start, end = F.array("x", "y"), F.array("x1", "y1"), F.array("x2", "y2")
+    linked = cuts.withColumns({"_next": F.lead(here).over(along), "_is_first": F.row_number().over(along) == 1})
+    onward = F.concat(here, F.coalesce("_next", end))
+    parts = F.when(F.col("_is_first"), F.array(F.concat(start, here), onward)).otherwise(F.array(onward))
     replaced = edges.join(linked.select(*EDGE, F.explode(parts).alias("_part")), EDGE, "left")
-    ends = {name: F.coalesce(F.col("_part")[index], F.col(name)) for index, name in enumerate(EDGE)}
+    ends = {name: F.expr(f"coalesce(_part[{index}], {name})") for index, name in enumerate(EDGE)}
     return undirected(replaced.withColumns(ends)).select(*edges.columns)
 
 
@@ -70,12 +86,15 @@ def node_edges(edges: DataFrame, tolerance: float) -> DataFrame:
     """Split undirected edges where they cross, or where another's end lies within ``tolerance`` of them.
 
     The parts keep their edge's other columns. A split bends an edge very slightly, which may make it meet
-    others, so the search is repeated until it finds nothing. The result is a stored table.
+    others, so the surroundings of split edges are searched again until nothing is found.
     """
+    edges = materialize(edges).frame
+    suspects = _with_boxes(edges, tolerance)
+    grids = Grids.fitted_to(suspects)
     for _ in range(_MAX_PASSES):
-        edges = materialize(edges).frame
-        cuts = materialize(_find_cuts(edges, tolerance))
-        if not cuts.rows:
+        cuts = _find_cuts(grids.overlapping_pairs(suspects.distinct()), tolerance)
+        if cuts.isEmpty():
             return edges
-        edges = _split(edges, cuts.frame)
+        edges = materialize(_split(edges, cuts)).frame
+        suspects = grids.around(_with_boxes(edges, tolerance), _with_boxes(cuts, 2 * tolerance))
     raise RuntimeError(f"Edges still cross after {_MAX_PASSES} passes; is {tolerance} too fine for these coordinates?")

@@ -40,4 +40,5 @@ def rasterize(features: DataFrame, cells_per_unit: float, keep: Sequence[str] =
         {"_leave": F.lead("_enter").over(left_to_right), "_inside": F.row_number().over(left_to_right) % 2 == 1}
     )
     cells = _each_between(spans.where("_inside"), "_enter", "_leave", "cell_x").groupBy("cell_x", "cell_y")
-    return cells.agg(F.max("feature_id").alias("feature_id"), *(F.max_by(name, "feature_id").alias(name) for name in keep))
+    on_top = [F.max_by(name, "feature_id").alias(name) for name in keep]
+    return cells.agg(F.max("feature_id").alias("feature_id"), *on_top)

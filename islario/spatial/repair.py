@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from islario.runtime.scratch import materialize
-from islario.spatial.grid import points_in_boxes
+from islario.spatial.grid import Grids
 from islario.spatial.noding import node_edges
 from islario.spatial.shapes import EDGE, RING_KEY, ring_edges
 from islario.spatial.tracing import trace_polygons
@@ -17,9 +17,11 @@ from islario.spatial.tracing import trace_polygons
 # In degrees, about a tenth of a millimetre.
 DEFAULT_SNAP = 1e-9
 
+_SIDES = ("on_left", "on_right")
+
 
 def _ring_sides(edges: DataFrame) -> DataFrame:
-    """For each distinct edge and each ring around it, whether its ``left`` and ``right`` lie inside that ring.
+    """For each distinct edge and each ring around it, whether the ring is ``on_left`` and ``on_right`` of it.
 
     A ray runs east from the edge's middle. Rings are cut into bands about one edge high, so the ray is joined
     to the few edges at its height and never to a whole ring.
@@ -33,42 +35,45 @@ def _ring_sides(edges: DataFrame) -> DataFrame:
     )
     rings = materialize(rings.where("band_height > 0")).frame
     bands = ", ".join(f"floor(({end}(y1, y2) - min_y) / band_height)" for end in ("least", "greatest"))
-    walls = edges.join(rings, RING_KEY).select(
-        *RING_KEY, F.struct(*EDGE).alias("wall"), F.expr(f"explode(sequence({bands})) AS band")
+    walls = edges.join(rings, RING_KEY).selectExpr(
+        *RING_KEY, *(f"{name} AS wall_{name}" for name in EDGE), f"explode(sequence({bands})) AS band"
     )
     middles = edges.select(*EDGE).distinct().selectExpr("*", "(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y")
-    rays = points_in_boxes(middles, rings).selectExpr(
-        *(f"point.{name}" for name in (*EDGE, "x", "y")),
-        *(f"box.{name}" for name in RING_KEY),
-        "floor((point.y - box.min_y) / box.band_height) AS band",
+    boxed = Grids.fitted_to(rings).points_in_boxes(middles, rings)
+    rays = boxed.selectExpr(
+        *middles.columns,
+        *(f"box_{name} AS {name}" for name in RING_KEY),
+        "floor((y - box_min_y) / box_band_height) AS band",
     )
-    itself = " AND ".join(f"wall.{name} = {name}" for name in EDGE)
-    in_the_way = """(wall.y1 > y) != (wall.y2 > y)
-        AND ((wall.x1 - x) * (wall.y2 - y) > (wall.x2 - x) * (wall.y1 - y)) = (wall.y2 > wall.y1)"""
+    itself = " AND ".join(f"wall_{name} = {name}" for name in EDGE)
+    in_the_way = """(wall_y1 > y) != (wall_y2 > y)
+        AND ((wall_x1 - x) * (wall_y2 - y) > (wall_x2 - x) * (wall_y1 - y)) = (wall_y2 > wall_y1)"""
     hits = rays.join(walls.hint("merge"), [*RING_KEY, "band"]).where(f"({itself}) OR ({in_the_way})")
     counted = hits.groupBy(*EDGE, "y", *RING_KEY).agg(
         F.expr(f"count_if(NOT ({itself})) % 2 = 1 AS ray_inside"), F.expr(f"bool_or({itself}) AS on_ring")
     )
-    # The ray leaves a rising edge on its right; a falling or level edge on its left, which is east or north.
+    # The ray leaves a rising edge on its right, and a falling or level edge on its left.
     rising = "y1 <= y AND y < y2"
     return counted.selectExpr(
         *EDGE,
         *RING_KEY,
-        f"ray_inside != (on_ring AND ({rising})) AS left",
-        f"ray_inside != (on_ring AND NOT ({rising})) AS right",
+        f"ray_inside != (on_ring AND ({rising})) AS on_left",
+        f"ray_inside != (on_ring AND NOT ({rising})) AS on_right",
     )
 
 
-def _owned_borders(sides: DataFrame) -> DataFrame:
-    """The edges between different owners, once for each owner and directed so that it lies on the left."""
-    in_polygon = sides.groupBy(*EDGE, "feature_id", "polygon_idx").agg(
-        *(F.expr(f"max(IF(`{side}`, ring_idx, -1)) = 0 AS `{side}`") for side in ("left", "right"))
-    )
-    owners = in_polygon.groupBy(*EDGE).agg(
-        *(F.expr(f"max(IF(`{side}`, feature_id, NULL)) AS `{side}`") for side in ("left", "right"))
-    )
-    ways = "stack(2, `left`, x1, y1, x2, y2, `right`, x2, y2, x1, y1) AS (feature_id, x1, y1, x2, y2)"
-    return owners.where("NOT `left` <=> `right`").selectExpr(ways).where("feature_id IS NOT NULL")
+def _polygon_sides(shapes: DataFrame, snap: float) -> DataFrame:
+    """For each edge of the map and each polygon around it, whether that lies ``on_left`` and ``on_right``."""
+    edges = node_edges(ring_edges(shapes.select("feature_id", "polygons")), snap)
+    # An edge that a ring runs along twice encloses nothing.
+    odd = edges.groupBy(*RING_KEY, *EDGE).agg(F.expr("count(1) % 2 = 1 AS is_odd")).where("is_odd").drop("is_odd")
+    in_exterior_only = (F.expr(f"max(IF({side}, ring_idx, -1)) = 0 AS {side}") for side in _SIDES)
+    return _ring_sides(materialize(odd).frame).groupBy(*EDGE, "feature_id", "polygon_idx").agg(*in_exterior_only)
+
+
+def _owners(sides: DataFrame) -> DataFrame:
+    """The feature that is drawn last on either side of each edge."""
+    return sides.groupBy(*EDGE).agg(*(F.expr(f"max(IF({side}, feature_id, NULL)) AS owner_{side}") for side in _SIDES))
 
 
 def _drawing(polygons: str) -> Column:
@@ -87,27 +92,45 @@ def repair_polygons(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
     overlap, the greatest ``feature_id`` keeps the ground, as when the map is drawn. A position within ``snap``
     of an edge is taken to lie on it; no stored position is moved.
     """
-    edges = node_edges(ring_edges(shapes.select("feature_id", "polygons")), snap)
-    # An edge that a ring runs along twice encloses nothing.
-    odd = edges.groupBy(*RING_KEY, *EDGE).agg(F.expr("count(1) % 2 = 1 AS _odd")).where("_odd").drop("_odd")
-    return trace_polygons(_owned_borders(_ring_sides(materialize(odd).frame)), ["feature_id"])
+    borders = _owners(_polygon_sides(shapes, snap)).where("NOT owner_on_left <=> owner_on_right")
+    directed = borders.selectExpr(
+        "stack(2, owner_on_left, x1, y1, x2, y2, owner_on_right, x2, y2, x1, y1) AS (feature_id, x1, y1, x2, y2)"
+    )
+    return trace_polygons(directed.where("feature_id IS NOT NULL"), ["feature_id"])
 
 
 def repair_features(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
     """Every row of ``shapes`` with its ``polygons`` repaired, and the ``outcome``.
 
-    That is ``'valid'`` if at most order or winding changed, ``'repaired'``, ``'removed'`` if no area is left,
-    or ``'no_polygons'``. Should rounding ever leave an outline unclosed, it is ``'unresolved'`` and stays as it was.
+    That is ``'valid'`` if at most order or winding changed, ``'repaired'``, ``'removed'`` if no area is left, or
+    ``'no_polygons'``. Should rounding ever leave an outline unclosed, it is ``'unresolved'`` and stays as it was.
     """
-    repaired = materialize(repair_polygons(shapes, snap)).frame
-    joined = shapes.join(repaired.selectExpr("feature_id", "polygons AS _repaired", "true AS _traced"), "feature_id", "left")
+    repaired = repair_polygons(shapes, snap).selectExpr("feature_id", "polygons AS _repaired", "true AS _traced")
     unresolved = F.col("_traced") & F.isnull("_repaired")
     outcome = (
-        F.when(F.coalesce(F.array_size("polygons"), F.lit(0)) == 0, "no_polygons")
+        F.when(F.zeroifnull(F.array_size("polygons")) == 0, "no_polygons")
         .when(unresolved, "unresolved")
         .when(F.isnull("_repaired"), "removed")
         .when(_drawing("polygons") == _drawing("_repaired"), "valid")
         .otherwise("repaired")
     )
     polygons = F.when(unresolved, F.col("polygons")).otherwise(F.col("_repaired"))
+    joined = shapes.join(repaired, "feature_id", "left")
     return joined.withColumns({"outcome": outcome, "polygons": polygons}).drop("_repaired", "_traced")
+
+
+def hidden_areas(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
+    """The ``area`` of each feature that is ``hidden_by`` a later one when the map is drawn.
+
+    Ground is charged to the feature on top only, so many copies of a shape give as many rows and not all pairs.
+    """
+    covered = _polygon_sides(shapes, snap).groupBy(*EDGE, "feature_id")
+    sides = materialize(covered.agg(*(F.bool_or(side).alias(side) for side in _SIDES))).frame
+    # An area is the sum of the strips below its edges, counted up where it lies left of them and down where right.
+    strips = sides.join(_owners(sides), EDGE).selectExpr("*", "(x1 - x2) * (y1 + y2) / 2 AS strip")
+    halves = strips.selectExpr(
+        "feature_id",
+        "stack(2, on_left, owner_on_left, strip, on_right, owner_on_right, -strip) AS (covers, hidden_by, area)",
+    )
+    hidden = halves.where("covers AND hidden_by != feature_id")
+    return hidden.groupBy("feature_id", "hidden_by").agg(F.sum("area").alias("area"))

@@ -56,7 +56,8 @@ def kept_indexes(line: str, tolerance: float, keep_loops: bool = False) -> Colum
         def is_loop(first: np.ndarray, last: np.ndarray) -> np.ndarray:
             return (points[first] == points[last]).all(axis=1)
 
-        kept = douglas_peucker(points, offsets[:-1][filled], offsets[1:][filled] - 1, tolerance, is_loop if keep_loops else None)
+        ends = offsets[:-1][filled], offsets[1:][filled] - 1
+        kept = douglas_peucker(points, *ends, tolerance, is_loop if keep_loops else None)
         kept_offsets = np.searchsorted(kept, offsets)
         within_line = kept - np.repeat(offsets[:-1], np.diff(kept_offsets))
         return pa.ListArray.from_arrays(kept_offsets.astype(np.int32), within_line.astype(np.int32))

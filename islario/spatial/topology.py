@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from islario.functions.columns import computed_once
 from islario.runtime.scratch import materialize
 from islario.runtime.session import task_rows
 from islario.spatial.arrays import flat_positions
-from islario.spatial.grid import points_in_boxes
-from islario.spatial.shapes import RING_KEY, explode_rings, polygon_vertices
+from islario.spatial.grid import BOX, Grids
+from islario.spatial.shapes import EDGE, RING_KEY, explode_rings, polygon_vertices
 from islario.spatial.simplify import douglas_peucker, kept_indexes
 
 
@@ -25,6 +26,11 @@ def _slices(line: str, cuts: str) -> str:
     return f"zip_with({pairs}, (first, last) -> slice({line}, first + 1, last - first + 1))"
 
 
+def _first_edge(line: str) -> list[str]:
+    """The columns that identify an arc or a stretch: as neither has a junction inside, its first edge does."""
+    return [f"{line}[{end}][{index}] AS {axis}{end + 1}" for end in (0, 1) for index, axis in enumerate("xy")]
+
+
 def _closed_rings(shapes: DataFrame) -> DataFrame:
     """Rings of two numbers per position, closed, and with no position twice in a row."""
     flat = "transform(concat(ring, slice(ring, 1, 1)), position -> array(position[0] + 0D, position[1] + 0D))"
@@ -34,53 +40,65 @@ def _closed_rings(shapes: DataFrame) -> DataFrame:
 
 
 def _arcs(rings: DataFrame) -> DataFrame:
-    """The distinct runs of border between junctions, each in a direction that does not depend on its ring.
+    """The runs of border between junctions, each once and in a direction that does not depend on its ring.
 
     A junction is where some ring starts, turns back, or has other adjacent positions than another ring.
     """
-    zipped = rings.selectExpr(*RING_KEY, "ring", "slice(concat(array(NULL), ring), 1, size(ring)) AS before", "slice(ring, 2, size(ring)) AS after")
-    corners = zipped.selectExpr(*RING_KEY, "posexplode(arrays_zip(ring, before, after)) AS (vertex_idx, at)").selectExpr(
+    shifted = rings.selectExpr(
+        "*", "slice(concat(array(NULL), ring), 1, size(ring)) AS before", "slice(ring, 2, size(ring)) AS after"
+    )
+    corners = shifted.selectExpr(*RING_KEY, "posexplode(arrays_zip(ring, before, after)) AS (vertex_idx, corner)")
+    corners = corners.selectExpr(
         *RING_KEY,
         "vertex_idx",
-        "at.ring[0] AS x",
-        "at.ring[1] AS y",
-        "xxhash64(at.before) ^ xxhash64(at.after) AS company",
-        "coalesce(at.before = at.after, true) AS is_end",
+        "corner.ring[0] AS x",
+        "corner.ring[1] AS y",
+        "xxhash64(corner.before) ^ xxhash64(corner.after) AS company",
+        "coalesce(corner.before = corner.after, true) AS is_end",
     )
-    junctions = corners.groupBy("x", "y").agg(F.expr("bool_or(is_end) OR min(company) != max(company) AS is_junction"))
-    cuts = corners.join(junctions.where("is_junction").hint("merge"), ["x", "y"]).groupBy(*RING_KEY)
+    is_junction = F.expr("bool_or(is_end) OR min(company) != max(company) AS is_junction")
+    junctions = corners.groupBy("x", "y").agg(is_junction).where("is_junction")
+    cuts = corners.join(junctions.hint("merge"), ["x", "y"]).groupBy(*RING_KEY)
     cut_rings = rings.join(cuts.agg(F.expr("sort_array(collect_list(vertex_idx)) AS cuts")), RING_KEY)
     arcs = cut_rings.selectExpr(f"explode({_slices('ring', 'cuts')}) AS arc")
-    return arcs.selectExpr("least(arc, reverse(arc)) AS arc").distinct()
+    arcs = arcs.select(computed_once(F.expr("least(arc, reverse(arc))")).alias("arc"))
+    return arcs.selectExpr(*_first_edge("arc"), "arc").dropDuplicates(EDGE).select("arc")
 
 
 def _stretches(arcs: DataFrame, tolerance: float) -> DataFrame:
-    """The runs of positions that one straight edge each could replace, named by their first edge."""
+    """The runs of positions, ``line``, that one straight edge each could replace, with their ``ends`` and box."""
     thinned = arcs.withColumn("kept", kept_indexes("arc", tolerance, keep_loops=True))
-    lines = thinned.selectExpr(f"explode({_slices('arc', 'kept')}) AS line")
-    name = "named_struct('x1', line[0][0], 'y1', line[0][1], 'x2', line[1][0], 'y2', line[1][1])"
-    return lines.selectExpr(f"{name} AS stretch", "sort_array(array(line[0], element_at(line, -1))) AS ends", "line")
-
-
-def _obstacles(stretches: DataFrame, tolerance: float) -> DataFrame:
-    """The foreign positions that a shortcut might sweep over. A null one stands for a twin with the same ends."""
-    positions = polygon_vertices(stretches.select("stretch", "line"), "line").groupBy("x", "y")
-    bounds = [
+    box = [
         f"array_{bound}(transform(line, position -> position[{index}])) AS {bound}_{axis}"
         for bound in ("min", "max")
         for index, axis in enumerate("xy")
     ]
-    shortcuts = stretches.where("size(line) > 2").selectExpr(
-        "stretch", "ends[0][0] AS x1", "ends[0][1] AS y1", "ends[1][0] AS x2", "ends[1][1] AS y2", *bounds
+    return thinned.selectExpr(f"explode({_slices('arc', 'kept')}) AS line").selectExpr(
+        *_first_edge("line"), "line", "sort_array(array(line[0], element_at(line, -1))) AS ends", *box
     )
-    boxed = points_in_boxes(positions.agg(F.expr("min(xxhash64(stretch)) AS home")), shortcuts)
-    near = boxed.selectExpr("box.*", "point.x", "point.y", "point.home").where(
-        f"""home != xxhash64(stretch) AND (x != x1 OR y != y1) AND (x != x2 OR y != y2)
-        AND abs((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)) <= {1.001 * tolerance}D * hypot(x2 - x1, y2 - y1)"""
+
+
+def _obstacles(stretches: DataFrame, tolerance: float) -> DataFrame:
+    """The foreign positions that a shortcut might sweep over. A null one stands for a twin with the same ends."""
+    # An inner position lies on one stretch only; a stretch's ends are told apart by their coordinates.
+    positions = polygon_vertices(stretches.select(*EDGE, "line"), "line").dropDuplicates(["x", "y"])
+    bent = stretches.where("size(line) > 2")
+    shortcuts = bent.selectExpr(
+        *EDGE, *BOX, "ends[0][0] AS from_x", "ends[0][1] AS from_y", "ends[1][0] AS to_x", "ends[1][1] AS to_y"
     )
-    shared_ends = stretches.groupBy("ends").count().where("count > 1")
-    twins = stretches.where("size(line) > 2").join(shared_ends, "ends", "left_semi")
-    return near.selectExpr("stretch", "array(x, y) AS obstacle").unionByName(twins.select("stretch"), allowMissingColumns=True)
+    boxed = Grids.fitted_to(shortcuts).points_in_boxes(positions, shortcuts)
+    offsets = boxed.where(" OR ".join(f"{name} != box_{name}" for name in EDGE)).selectExpr(
+        *(f"box_{name} AS {name}" for name in EDGE),
+        "array(x, y) AS obstacle",
+        *(f"{axis} - box_from_{axis} AS offset_{axis}" for axis in "xy"),
+        *(f"box_to_{axis} - box_from_{axis} AS step_{axis}" for axis in "xy"),
+    )
+    near = offsets.where(
+        f"""(offset_x != 0 OR offset_y != 0) AND (offset_x != step_x OR offset_y != step_y)
+        AND abs(step_x * offset_y - step_y * offset_x) <= {1.001 * tolerance}D * hypot(step_x, step_y)"""
+    )
+    twins = bent.join(stretches.groupBy("ends").count().where("count > 1"), "ends", "left_semi")
+    return near.select(*EDGE, "obstacle").unionByName(twins.select(*EDGE), allowMissingColumns=True)
 
 
 def _in_hull(line: np.ndarray, obstacles: np.ndarray) -> bool:
@@ -105,20 +123,24 @@ def _detours(stretches: DataFrame, tolerance: float) -> DataFrame:
     separate lots, and keep whatever any lot asks for.
     """
     obstacles = materialize(_obstacles(stretches, tolerance)).frame
-    lot_counts = obstacles.groupBy("stretch").agg(F.ceil(F.count("*") / task_rows(stretches.sparkSession)).alias("lots"))
+    lot_count = F.ceil(F.count("*") / task_rows(stretches.sparkSession))
     lots = (
-        obstacles.join(lot_counts, "stretch")
-        .groupBy("stretch", F.expr("pmod(xxhash64(obstacle), lots)"))
+        obstacles.join(obstacles.groupBy(*EDGE).agg(lot_count.alias("lots")), EDGE)
+        .groupBy(*EDGE, F.expr("pmod(xxhash64(obstacle), lots) AS lot"))
         .agg(F.expr("collect_list(obstacle) AS obstacles"), F.expr("bool_or(obstacle IS NULL) AS has_twin"))
     )
 
+    def each(lists: pa.Array) -> list[np.ndarray]:
+        points, offsets = flat_positions(lists)
+        return np.split(points, offsets[1:-1])
+
     @F.arrow_udf("array<array<double>>")
-    def detour(lines: pa.Array, lots: pa.Array, twins: pa.Array) -> pa.Array:
-        each_line, each_lot = (np.split(points, offsets[1:-1]) for points, offsets in map(flat_positions, (lines, lots)))
-        kept = [_detour(*case, tolerance) for case in zip(each_line, each_lot, twins.to_pylist(), strict=True)]
-        return pa.array(kept, pa.list_(pa.list_(pa.float64())))
+    def detour(lines: pa.Array, obstacle_lots: pa.Array, twins: pa.Array) -> pa.Array:
+        cases = zip(each(lines), each(obstacle_lots), twins.to_pylist(), strict=True)
+        return pa.array([_detour(*case, tolerance) for case in cases], pa.list_(pa.list_(pa.float64())))
 
-    return stretches.join(lots, "stretch").select(F.explode_outer(detour("line", "obstacles", "has_twin")).alias("position"))
+    kept = detour("line", "obstacles", "has_twin")
+    return stretches.join(lots, EDGE).select(F.explode_outer(kept).alias("position"))
 
 
 def _in_order(index: str, item: str) -> Column:

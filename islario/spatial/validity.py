@@ -22,7 +22,8 @@ def _touching_boxes(low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndar
         pairs = np.arange(0, len(low), 2)
         low, high = np.minimum.reduceat(low, pairs), np.maximum.reduceat(high, pairs)
         levels.append((low, high))
-    pending = [(depth, np.arange(0, len(low) - 1, 2), np.arange(1, len(low), 2)) for depth, (low, _) in enumerate(levels)]
+    siblings = [(np.arange(0, len(boxes) - 1, 2), np.arange(1, len(boxes), 2)) for boxes, _ in levels]
+    pending = [(depth, a, b) for depth, (a, b) in enumerate(siblings)]
     while pending:
         depth, a, b = pending.pop()
         low, high = levels[depth]
@@ -34,7 +35,8 @@ def _touching_boxes(low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndar
             continue
         for start in range(0, len(a), _PAIRS_AT_ONCE):
             some = slice(start, start + _PAIRS_AT_ONCE)
-            pending.append((depth - 1, (2 * a[some, None] + [0, 0, 1, 1]).ravel(), (2 * b[some, None] + [0, 1, 0, 1]).ravel()))
+            children_a, children_b = 2 * a[some, None] + [0, 0, 1, 1], 2 * b[some, None] + [0, 1, 0, 1]
+            pending.append((depth - 1, children_a.ravel(), children_b.ravel()))
 
 
 def _straddles(start: np.ndarray, end: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -75,6 +77,5 @@ def check_rings(rings: DataFrame) -> DataFrame:
     ``too_short``: fewer than three distinct positions. ``is_open``: the last position is not the first.
     ``self_crossing``: two edges, the closing one included, cross properly; touching is not crossing.
     """
-    others = rings.drop("ring").columns
-    checked = rings.select(*others, F.size("ring").cast("long").alias("positions"), _ring_faults("ring").alias("_faults"))
-    return checked.select(*others, "positions", F.inline(F.array("_faults")))
+    checked = rings.withColumns({"positions": F.size("ring").cast("long"), "_faults": _ring_faults("ring")})
+    return checked.select(*rings.drop("ring").columns, "positions", F.inline(F.array("_faults")))

@@ -29,4 +29,5 @@ def delivery_feed(spark: SparkSession, data_dir: PathLike, name: str, files_per_
     location = delivery_path(spark, data_dir, name)
     if is_archive(location):
         return _watch(spark.readStream.format("parquet").schema(ARCHIVE_SCHEMA), location, files_per_batch)
-    return files_from_scan(_watch(spark.readStream.format("binaryFile").schema(FOLDER_SCHEMA), location, files_per_batch))
+    reader = spark.readStream.format("binaryFile").schema(FOLDER_SCHEMA)
+    return files_from_scan(_watch(reader, location, files_per_batch))

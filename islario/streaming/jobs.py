@@ -87,7 +87,9 @@ def stream_island_composition(
     """
     observations = table_feed(spark, data_dir, "income_observations", files_per_batch)
     mix = area_composition(observations, read_territories(spark, register_dir or data_dir), island, year)
-    rows = mix.dropna(subset="tipo_renta").select("municipio", "tipo_renta", "published_at", (F.col("valor") + 0.0).alias("valor"))
+    # State keys are compared by their bytes; adding zero makes -0.0 a copy of 0.0.
+    value = (F.col("valor") + 0.0).alias("valor")
+    rows = mix.dropna(subset="tipo_renta").select("municipio", "tipo_renta", "published_at", value)
     thinned = rows.withColumn("lane", F.spark_partition_id() % _COPY_LANES).dropDuplicates().drop("lane")
     folder = output_folder(spark, data_dir, output_dir) / "stream_island_composition"
     return append_stream(thinned.dropDuplicates(), folder, interval)
