@@ -168,7 +168,7 @@ def register_merge(spark: SparkSession, data_dir: PathLike, output_dir: PathLike
     records = records.withColumn("reason", F.coalesce("reason", incomplete))
 
     register = register_table(output / "register")
-    original = territories.withColumns({"published_at": F.lit(None), "file_id": F.lit(None)}).to(register.schema)
+    original = territories.withColumns({"published_at": F.lit(None), "file_id": F.lit(None)})
     updates, _ = run_together(
         spark,
         partial(write_screened, records, output / "register_updates", evidence=["record"]),

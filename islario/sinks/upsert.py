@@ -41,16 +41,16 @@ class UpsertTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Start again from ``rows``."""
-        self._commit(self.version(), {}, rows)
+        self._commit(self.version(), {}, self._typed(rows))
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new keys, and update the keys for which it holds a row that takes precedence."""
-        version = self.version()
+        changes, version = self._typed(batch), self.version()
         folders = self._folders(version)
         if not (folders and self.bucket_by):
-            self._commit(version, {}, self._scan(list(folders.values())).unionByName(batch))
+            self._commit(version, {}, self._scan(list(folders.values())).unionByName(changes))
             return
-        changes = batch.select(*self.schema.names).persist()
+        changes.persist()
         try:
             touched = changes.agg(F.collect_set(self._bucket().cast("string"))).first()[0]
             superseded = [folders.pop(bucket) for bucket in touched if bucket in folders]
@@ -63,6 +63,10 @@ class UpsertTable:
         used = {folder.partition("/")[0] for folder in self._folders(self.version()).values()}
         return [self.location / "data" / name for name in (self.location / "data").children() if name not in used]
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """Equal numbers of different types hash differently, and would land in different buckets."""
+        return rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.lit(0), *self.bucket_by), F.lit(self.buckets))
 
@@ -76,7 +80,7 @@ class UpsertTable:
     def _commit(self, version: int, untouched: dict[str, str], rows: DataFrame) -> None:
         name = uuid.uuid4().hex
         target = self.location / "data" / name
-        winners = latest_per_key(rows.select(*self.schema.names), self.keys, self.precedence)
+        winners = latest_per_key(rows, self.keys, self.precedence)
         winners.withColumn("bucket", self._bucket()).write.partitionBy("bucket").parquet(str(target))
         written = [child for child in target.children() if child.startswith("bucket=")]
         folders = {child.removeprefix("bucket="): f"{name}/{child}" for child in written}
