@@ -22,3 +22,8 @@ def computed_once(col: Column) -> Column:
     Filters are pushed through projections by substitution, but they stop at a generator.
     """
     return F.explode(F.array(col))
+
+
+def afresh(*names: str) -> Column:
+    """Select columns as if they were new: no filter moves below them and no earlier partitioning is assumed."""
+    return F.inline(F.array(F.struct(*names)))

@@ -8,7 +8,9 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from islario.functions.columns import ColumnOrName
 from islario.functions.numbers import nan_to_null, percent, sum_or_zero
+from islario.operators.joins import join_summary
 from islario.operators.ordering import running_totals
+from islario.runtime.scratch import materialize
 
 
 def _summable(df: DataFrame, value: str) -> Column:
@@ -32,7 +34,7 @@ def group_total(df: DataFrame, keys: Sequence[str], value: str, out: str, small_
         return df.withColumn(out, F.coalesce(total, F.lit(0)))
     keyed = df.withColumn("_group", F.struct(*keys))
     totals = keyed.groupBy("_group").agg(sum_or_zero(_summable(df, value)).alias(out))
-    return keyed.join(totals, "_group").drop("_group")
+    return join_summary(keyed, totals, ["_group"]).drop("_group")
 
 
 def percent_of_group(
@@ -74,7 +76,7 @@ def value_distribution(df: DataFrame, keys: Sequence[str], value: str) -> DataFr
     """
     counted = df.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("copies"))
     ranked = running_totals(counted, [value], {"below": F.col("copies")}, keys)
-    return ranked.join(ranked.groupBy(*keys).agg(F.sum("copies").alias("group_size")), list(keys))
+    return join_summary(ranked, ranked.groupBy(*keys).agg(F.sum("copies").alias("group_size")), keys)
 
 
 def distribution_median(value: str) -> Column:
@@ -89,10 +91,11 @@ def distribution_median(value: str) -> Column:
 def quantile_classes(df: DataFrame, keys: Sequence[str], value: str, classes: int, out: str) -> DataFrame:
     """Sort each group's values into classes of equal count, numbered from 1; equal values share a class.
 
-    Rows are joined to their group's few class limits, and not to the distribution by value.
+    Rows are joined to their group's few class limits. These are stored first, so that Spark knows their size
+    and need not shuffle the rows if it is small.
     """
     classed = value_distribution(df, keys, value).withColumn("_class", F.expr(f"{classes} * below div group_size"))
     lowest = [F.min(F.when(F.col("_class") >= number, F.col(value))) for number in range(classes)]
-    limits = classed.groupBy(*keys).agg(F.array(*lowest).alias("_limits"))
+    limits = materialize(classed.groupBy(*keys).agg(F.array(*lowest).alias("_limits"))).frame
     reached = F.size(F.filter("_limits", lambda limit: F.col(value) >= limit))
     return df.join(limits, list(keys), "left").select(*df.columns, F.when(reached > 0, reached).alias(out))

@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from islario.functions.columns import afresh, named
 from islario.runtime.scratch import Stored, materialize
 from islario.runtime.session import shuffle_width, task_rows
 
@@ -75,7 +76,17 @@ def join_per_category(
     return joined.withColumn(category_col, F.explode(F.when(category.isNull(), listed).otherwise(F.array(category))))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table that was just aggregated on the same keys, one of which may be hot in ``rows``.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, whereas Spark would
+    otherwise run this join directly on top of the aggregation.
+    """
+    rekeyed = summary.select(afresh(*on), *(name for name in summary.columns if name not in on))
+    return rows.join(rekeyed, list(on), how)
+
+
 def filter_by_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, where: Column) -> DataFrame:
     """Keep the facts whose key equals that of a dimension row satisfying ``where``; rows never multiply."""
-    wanted = dim.where(where).select(F.col(dim_key).alias("_wanted")).distinct()
-    return fact.join(wanted, F.col(fact_key) == F.col("_wanted"), "left_semi")
+    wanted = dim.where(where).select(F.col(dim_key).alias(fact_key)).distinct()
+    return join_summary(fact, wanted, [fact_key], "left_semi").select(*map(named, fact.columns))

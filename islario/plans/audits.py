@@ -14,6 +14,7 @@ from islario.functions.columns import computed_once
 from islario.functions.dates import period_year
 from islario.functions.numbers import nan_to_null, sum_or_zero
 from islario.operators.fuzzy import nearest_names
+from islario.operators.joins import join_summary
 from islario.operators.reshape import union_all
 from islario.runtime.location import PathLike
 from islario.runtime.scratch import materialize
@@ -92,7 +93,7 @@ def island_name_join_audit(spark: SparkSession, data_dir: PathLike) -> DataFrame
     names = territories.selectExpr("nombre AS territorio_es", "isla").distinct()
     name_only = located.join(names, "territorio_es").where("NOT isla <=> coded_isla")
     by_code = located.where("coded_isla IS NOT NULL").withColumn("isla", F.col("coded_isla"))
-    code_only = by_code.join(names, ["territorio_es", "isla"], "left_anti")
+    code_only = join_summary(by_code, names, ["territorio_es", "isla"], "left_anti")
     return union_all(
         rows.select("isla", *spelling, F.lit(problem).alias("problem"), "row_count")
         for problem, rows in (("name_only", name_only), ("code_only", code_only))
@@ -130,12 +131,11 @@ def education_label_collisions(spark: SparkSession, data_dir: PathLike) -> DataF
     cleaned = labels.select(municipality_name().alias("municipio"), label_code("municipio").alias("codigo"), "count")
     counted = cleaned.groupBy("municipio", "codigo").agg(F.sum("count").alias("row_count"))
     pairs = materialize(counted).frame.where("codigo IS NOT NULL")
-    return (
-        pairs.join(pairs.groupBy("municipio").agg(F.count("*").alias("codes_for_name")), "municipio")
-        .join(pairs.groupBy("codigo").agg(F.count("*").alias("names_for_code")), "codigo")
-        .where("codes_for_name > 1 OR names_for_code > 1")
-        .select(*pairs.columns, "codes_for_name", "names_for_code")
-    )
+    collisions = pairs
+    for key, out in (("municipio", "codes_for_name"), ("codigo", "names_for_code")):
+        collisions = join_summary(collisions, pairs.groupBy(key).agg(F.count("*").alias(out)), [key])
+    collisions = collisions.select(*pairs.columns, "codes_for_name", "names_for_code")
+    return collisions.where("codes_for_name > 1 OR names_for_code > 1")
 
 
 def income_delivery_changes(spark: SparkSession, data_dir: PathLike) -> DataFrame:

@@ -73,15 +73,15 @@ def population_weighted_income(spark: SparkSession, data_dir: PathLike) -> DataF
 def municipal_income_trends(spark: SparkSession, data_dir: PathLike, *, region: str = REGION) -> DataFrame:
     """Give every municipal figure its change since the year before and its gap to the region, in points."""
     observations = read_observations(spark, data_dir)
-    regional = territory_values(observations, region).select("anio", "tipo_renta", *PRECEDENCE)
-    regional = latest_per_key(regional, ["anio", "tipo_renta"], PRECEDENCE)
+    panel = ["anio", "tipo_renta"]
+    regional = latest_per_key(territory_values(observations, region).select(*panel, *PRECEDENCE), panel, PRECEDENCE)
+    # Once stored, the region's figures have a known size, and the trends need no shuffle on so few keys.
+    regional = materialize(regional.selectExpr(*panel, "valor AS region_valor")).frame
     series = Window.partitionBy(*SERIES_KEY).orderBy("anio")
     change = F.when(F.lag("anio").over(series) + 1 == F.col("anio"), F.col("valor") - F.lag("valor").over(series))
-    return (
-        current_values(observations)
-        .withColumn("yearly_change", change)
-        .join(regional.selectExpr("anio", "tipo_renta", "valor AS region_valor"), ["anio", "tipo_renta"], "left")
-        .selectExpr(*SERIES_KEY, "anio", "valor", "yearly_change", "region_valor", "valor - region_valor AS region_gap")
+    trends = current_values(observations).withColumn("yearly_change", change)
+    return trends.join(regional, panel, "left").selectExpr(
+        *SERIES_KEY, "anio", "valor", "yearly_change", "region_valor", "valor - region_valor AS region_gap"
     )
 
 

@@ -19,6 +19,7 @@ from islario.domain.records import (
     register_records,
 )
 from islario.functions import geometry
+from islario.operators.joins import join_summary
 from islario.operators.reshape import union_all
 from islario.runtime.location import PathLike
 from islario.runtime.scratch import materialize
@@ -104,7 +105,7 @@ def source_file_audit(spark: SparkSession, data_dir: PathLike) -> DataFrame:
         counted.append(count_records(files).withColumn("source", F.lit(name)))
     audited = materialize(union_all(counted)).frame
     originals = audited.groupBy("source", "digest").agg(F.min("file_id").alias("original"))
-    return audited.join(originals, ["source", "digest"]).selectExpr(
+    return join_summary(audited, originals, ["source", "digest"]).selectExpr(
         "source",
         "file_id",
         "CASE WHEN records IS NULL THEN 'unreadable' WHEN records = 0 THEN 'no_records' ELSE 'ok' END AS status",

@@ -8,7 +8,7 @@ from islario.domain.census import municipality_name
 from islario.domain.vocabulary import INCOME_TYPES, ISLAND, PROVINCE, REGION, REPORT_YEAR
 from islario.functions.geometry import ordinates
 from islario.operators import charts
-from islario.operators.joins import join_per_category
+from islario.operators.joins import join_per_category, join_summary
 from islario.operators.ordering import number_rows
 from islario.runtime.location import PathLike
 from islario.sources.tables import read_boundaries, read_education, read_observations, read_territories
@@ -104,4 +104,4 @@ def category_orders(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     labels = stacked[0].unionByName(stacked[1]).dropna(subset="label").groupBy("dimension", "label")
     slots = number_rows(labels.agg(F.sum("count").alias("row_count")), ["label"], "slot", ["dimension"])
     sizes = slots.groupBy("dimension").agg(F.count("*").alias("labels"))
-    return slots.join(sizes, "dimension").selectExpr(*slots.columns, "labels - 1 - slot AS reverse_rank")
+    return join_summary(slots, sizes, ["dimension"]).selectExpr(*slots.columns, "labels - 1 - slot AS reverse_rank")

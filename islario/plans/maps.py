@@ -10,6 +10,8 @@ from islario.operators.aggregates import quantile_classes
 from islario.operators.breaks import natural_breaks
 from islario.operators.charts import scale_continuous
 from islario.operators.graph import both_ways, connected_components, spread_inwards
+from islario.operators.joins import join_summary
+from islario.operators.ordering import distinct_values, number_rows
 from islario.runtime.location import PathLike
 from islario.runtime.scratch import materialize
 from islario.sinks.geojson import write_geojson
@@ -49,8 +51,10 @@ def choropleth_year_frames(spark: SparkSession, data_dir: PathLike, *, classes:
     codes = materialize(drawn.select("codigo").distinct()).frame
     mapped = values.join(codes, "codigo", "left_semi")
     coloured = quantile_classes(mapped, ["tipo_renta"], "valor", classes, "color_class")
-    years = values.agg(F.collect_set("anio")).scalar()
-    frames = _for_each_type(codes.withColumn("years", years).select("codigo", F.explode("years").alias("anio")))
+    # Each code is repeated once per year and then looks its year up by number, so no list of years is gathered.
+    calendar = number_rows(distinct_values(values, "anio"), ["anio"], "step")
+    steps = codes.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(calendar.count() - 1))))
+    frames = _for_each_type(steps.join(calendar, "step").drop("step"))
     return frames.join(coloured.hint("merge"), FIGURE_KEY, "left")
 
 
@@ -144,7 +148,8 @@ def income_hot_spots(spark: SparkSession, data_dir: PathLike, *, year: int = REP
     """
     values = materialize(_with_neighbourhood(spark, data_dir, year)).frame
     spread = F.expr("IF(min(valor) < max(valor), stddev_pop(valor), NULL) AS spread")
-    scored = values.join(values.groupBy("tipo_renta").agg(F.avg("valor").alias("mean"), spread), "tipo_renta")
+    panels = values.groupBy("tipo_renta").agg(F.avg("valor").alias("mean"), spread)
+    scored = values.join(materialize(panels).frame, "tipo_renta")
     pattern = """
         CASE WHEN least(score, neighbour_score) >= 1 THEN 'hot'
              WHEN greatest(score, neighbour_score) <= -1 THEN 'cold'
@@ -166,7 +171,7 @@ def contiguous_income_zones(
     labelled = members.join(labels, "codigo", "left").withColumn("label", F.coalesce("label", "codigo"))
     labelled = materialize(labelled).frame
     zones = labelled.groupBy("label").agg(F.min("codigo").alias("zone_id"), F.count("*").alias("zone_size"))
-    return labelled.join(zones, "label").drop("label")
+    return join_summary(labelled, zones, ["label"]).drop("label")
 
 
 def map_gap_fill(spark: SparkSession, data_dir: PathLike, *, year: int = REPORT_YEAR) -> DataFrame:

@@ -15,6 +15,8 @@ DAMAGE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError,
 )
 
+_CHUNK_BYTES = 8192
+
 
 def _related_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The parts that ``part`` links to, both by relationship id and by the last word of its type."""
@@ -28,37 +30,53 @@ def _related_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 def _joined_text(item: ElementTree.Element, namespace: str) -> str:
     """Plain or rich text, without phonetic annotations."""
-    return "".join(run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r")))
+    text_tag = namespace + "t"
+    return item.findtext(text_tag) or "".join(run.findtext(text_tag, "") for run in item.findall(namespace + "r"))
+
+
+class _ColumnNumbers(dict):
+    """Column numbers, from 1, by their letters; each is worked out once."""
+
+    def __missing__(self, letters: str) -> int:
+        self[letters] = self[letters[:-1]] * 26 + ord(letters[-1]) - ord("A") + 1 if letters else 0
+        return self[letters]
 
 
-def _column_number(reference: str) -> int:
-    number = 0
-    for letter in reference.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+def _row_elements(sheet: io.IOBase, namespace: str) -> Iterator[ElementTree.Element]:
+    """The rows of a sheet, parsed a chunk at a time. Unlike ``iterparse``, this takes no step per cell."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    rows = None
+    while chunk := sheet.read(_CHUNK_BYTES):
+        parser.feed(chunk)
+        rows = document.find(f"*/{namespace}sheetData") if rows is None else rows
+        if rows is not None:
+            # The last row may go on in the next chunk.
+            yield from rows[:-1]
+            del rows[:-1]
+    parser.close()
+    yield from () if rows is None else rows
 
 
 def _rows(sheet: io.IOBase, namespace: str, shared: list[str]) -> Iterator[tuple[int, dict[int, Cell]]]:
-    row_tag, value_tag, inline_tag = (namespace + tag for tag in ("row", "v", "is"))
-    row_number = 0
-    for _, row in ElementTree.iterparse(sheet):
-        if row.tag != row_tag:
-            continue
+    value_tag, inline_tag = namespace + "v", namespace + "is"
+    row_number, column_numbers = 0, _ColumnNumbers()
+    for row in _row_elements(sheet, namespace):
         row_number = int(row.get("r", row_number + 1))
         cells, column = {}, 0
         for cell in row:
             reference, kind = cell.get("r"), cell.get("t", "n")
-            column = _column_number(reference) if reference else column + 1
+            column = column_numbers[reference.rstrip("0123456789")] if reference else column + 1
             text = cell.findtext(value_tag)
             if kind == "s" and text:
                 text = shared[int(text)]
-            elif kind == "inlineStr":
-                text = "".join(_joined_text(item, namespace) for item in cell.findall(inline_tag))
+            elif kind == "inlineStr" and (item := cell.find(inline_tag)) is not None:
+                text = _joined_text(item, namespace)
             elif kind == "b" and text:
                 text = str(text == "1")
             if text:
                 cells[column] = (text, kind == "n")
-        row.clear()
         if cells:
             yield row_number, cells
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from islario.operators.joins import join_summary
 from islario.spatial.shapes import EDGE, ring_edges, with_polygons
 
 
@@ -35,7 +36,7 @@ def spanning_links(features: DataFrame, alike: str) -> DataFrame:
     """
     owners = _owned_edges(features, [alike]).distinct()
     smallest = owners.groupBy(*EDGE, alike).agg(F.min("codigo").alias("_first"), F.count("*").alias("_owners"))
-    linked = owners.join(smallest.where("_owners > 1").hint("merge"), [*EDGE, alike])
+    linked = join_summary(owners, smallest.where("_owners > 1").hint("merge"), [*EDGE, alike])
     return linked.where("codigo != _first").select("_first", "codigo")
 
 

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from islario.functions.columns import afresh
 from islario.runtime.scratch import materialize
 from islario.spatial.grid import Grids
 from islario.spatial.shapes import EDGE, undirected
@@ -52,14 +53,14 @@ def _find_cuts(pairs: DataFrame, tolerance: float) -> DataFrame:
     ends = [(edge, end) for edge, partner in ((one, other), (other, one)) for end in partner.ends]
     resting = [f"_rests_{index}" for index in range(len(ends))]
     before, after = (other.side(*end) for end in one.ends)
-    tested = pairs.selectExpr(
+    # Merged into the join's condition, these tests would make its generated code too large to be compiled.
+    tested = pairs.select(afresh(*one, *other)).selectExpr(
         *one,
         *other,
         *(f"{edge.carries(*end, tolerance)} AS {name}" for (edge, end), name in zip(ends, resting, strict=True)),
         f"{one.separates(other)} AND {other.separates(one)} AS _crosses",
         f"try_divide({before}, {before} - {after}) AS _along",
     )
-    # Storing the few pairs that meet keeps the rest out of the join's generated code, which must stay small.
     meeting = materialize(tested.where(" OR ".join([*resting, "_crosses"]))).frame
 
     # Crossings are rounded well within the tolerance, so that several lines through one point agree on it.

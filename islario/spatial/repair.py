@@ -8,6 +8,7 @@ end with exactly the same border.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from islario.operators.joins import join_summary
 from islario.runtime.scratch import materialize
 from islario.spatial.grid import Grids
 from islario.spatial.noding import node_edges
@@ -127,7 +128,7 @@ def hidden_areas(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
     covered = _polygon_sides(shapes, snap).groupBy(*EDGE, "feature_id")
     sides = materialize(covered.agg(*(F.bool_or(side).alias(side) for side in _SIDES))).frame
     # An area is the sum of the strips below its edges, counted up where it lies left of them and down where right.
-    strips = sides.join(_owners(sides), EDGE).selectExpr("*", "(x1 - x2) * (y1 + y2) / 2 AS strip")
+    strips = join_summary(sides, _owners(sides), EDGE).selectExpr("*", "(x1 - x2) * (y1 + y2) / 2 AS strip")
     halves = strips.selectExpr(
         "feature_id",
         "stack(2, on_left, owner_on_left, strip, on_right, owner_on_right, -strip) AS (covers, hidden_by, area)",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from islario.functions.columns import computed_once
+from islario.operators.joins import join_summary
 from islario.runtime.scratch import materialize
 from islario.runtime.session import task_rows
 from islario.spatial.arrays import flat_positions
@@ -58,7 +59,7 @@ def _arcs(rings: DataFrame) -> DataFrame:
     )
     is_junction = F.expr("bool_or(is_end) OR min(company) != max(company) AS is_junction")
     junctions = corners.groupBy("x", "y").agg(is_junction).where("is_junction")
-    cuts = corners.join(junctions.hint("merge"), ["x", "y"]).groupBy(*RING_KEY)
+    cuts = join_summary(corners, junctions.hint("merge"), ["x", "y"]).groupBy(*RING_KEY)
     cut_rings = rings.join(cuts.agg(F.expr("sort_array(collect_list(vertex_idx)) AS cuts")), RING_KEY)
     arcs = cut_rings.selectExpr(f"explode({_slices('ring', 'cuts')}) AS arc")
     arcs = arcs.select(computed_once(F.expr("least(arc, reverse(arc))")).alias("arc"))
@@ -157,7 +158,7 @@ def simplify_map(shapes: DataFrame, tolerance: float) -> DataFrame:
     stretches = materialize(_stretches(_arcs(rings), tolerance)).frame
     kept = stretches.selectExpr("explode(ends) AS position").unionByName(_detours(stretches, tolerance))
     kept = kept.selectExpr("position[0] AS x", "position[1] AS y").distinct()
-    vertices = polygon_vertices(rings, "ring").join(kept.hint("merge"), ["x", "y"], "left_semi")
+    vertices = join_summary(polygon_vertices(rings, "ring"), kept.hint("merge"), ["x", "y"], "left_semi")
     return (
         vertices.groupBy(*RING_KEY)
         .agg(_in_order("vertex_idx", "array(x, y)").alias("ring"))

@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
+from islario.functions.geometry import POLYGONS_TYPE
 from islario.spatial.shapes import EDGE
 
 Point = tuple[float, float]
@@ -78,7 +78,6 @@ def _polygons(edges: list[list[float]]) -> list | None:
     return polygons[::-1]
 
 
-@F.arrow_udf(from_arrow_type(_POLYGONS))
 def _trace(outlines: pa.Array) -> pa.Array:
     edges = (outline.values.flatten().to_numpy().reshape(-1, 4).tolist() for outline in outlines)
     return pa.array(map(_polygons, edges), _POLYGONS)
@@ -91,4 +90,4 @@ def trace_polygons(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     close. One group is gathered per output row, and is no larger than twice that row.
     """
     outlines = edges.groupBy(*keys).agg(F.collect_list(F.array(*EDGE)).alias("_edges"))
-    return outlines.select(*keys, _trace("_edges").alias("polygons"))
+    return outlines.select(*keys, F.arrow_udf(_trace, POLYGONS_TYPE)("_edges").alias("polygons"))

@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from islario.spatial.arrays import flat_positions
 
@@ -45,7 +44,6 @@ def _straddles(start: np.ndarray, end: np.ndarray, first: np.ndarray, second: np
     return np.sign((normal * (first - start)).sum(axis=1)) * np.sign((normal * (second - start)).sum(axis=1)) < 0
 
 
-@F.arrow_udf(StructType([StructField(fault, BooleanType()) for fault in RING_FAULTS]))
 def _ring_faults(rings: pa.Array) -> pa.Array:
     points, offsets = flat_positions(rings)
     ring = np.repeat(np.arange(len(rings)), np.diff(offsets))
@@ -77,5 +75,6 @@ def check_rings(rings: DataFrame) -> DataFrame:
     ``too_short``: fewer than three distinct positions. ``is_open``: the last position is not the first.
     ``self_crossing``: two edges, the closing one included, cross properly; touching is not crossing.
     """
-    checked = rings.withColumns({"positions": F.size("ring").cast("long"), "_faults": _ring_faults("ring")})
+    faults = F.arrow_udf(_ring_faults, ", ".join(f"{fault} boolean" for fault in RING_FAULTS))
+    checked = rings.withColumns({"positions": F.size("ring").cast("long"), "_faults": faults("ring")})
     return checked.select(*rings.drop("ring").columns, "positions", F.inline(F.array("_faults")))

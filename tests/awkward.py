@@ -36,16 +36,22 @@ _ODD_CODES = [
     "035001", "35002_2007", "35002_", "35002_a_b", "ES70", "ES70_1", "es70", " 35001", "35001\n", "+35001",
     "３５００１", "", "_35001", "9" * 18, "9" * 19, "3", None,
 ]
-_NAMES = ["Canarias", "Canarias", "canarias", "Agaete", "Agüimes", "AGUIMES ", "Agaetes", "Ti\N{COMBINING ACUTE ACCENT}as",
-          "Tías", "Adeje", "Lejos de todo", "", None]
+_NAMES = [
+    "Canarias", "Canarias", "canarias", "Agaete", "Agüimes", "AGUIMES ", "Agaetes", "Ti\N{COMBINING ACUTE ACCENT}as",
+    "Tías", "Adeje", "Lejos de todo", "", None,
+]
 _LABELS = [
     "35001 Agaete", "35002 Agüimes", "35003 Agaete", "\t35004\N{NO-BREAK SPACE}Villa 2 Alta\N{IDEOGRAPHIC SPACE}",
-    "35005 Tías", "35005 Tinajo", "07006 San  Bartolomé", "３５００１ Agaete", "9" * 19 + " Largo", "Sin código", "12", None,
+    "35005 Tías", "35005 Tinajo", "07006 San  Bartolomé", "３５００１ Agaete", "9" * 19 + " Largo", "Sin código",
+    "12", None,
 ]
 _PERIODS = [
-    "2023", "2023-01-01", "2023-03-12 02:30:00", "2023-12-31T23:59:59", "2024-02-29", "2024", "2024-01-01", "2022-07-01",
+    "2023", "2023-01-01", "2023-03-12 02:30:00", "2023-12-31T23:59:59",
+    "2024-02-29", "2024", "2024-01-01", "2022-07-01",
+]
+_ODD_PERIODS = [
+    "2023-02-29", "2023-1-1", "2023-01", " 2023", "2023\n", "2023-01-01 24:00:00", "2023-01-01T00:00:00Z", None,
 ]
-_ODD_PERIODS = ["2023-02-29", "2023-1-1", "2023-01", " 2023", "2023\n", "2023-01-01 24:00:00", "2023-01-01T00:00:00Z", None]
 _LEVELS = [*SHORT_LEVEL_NAMES, "Sin información", "Educación superior", "Total", "total", "No cursa estudios", None]
 
 

@@ -122,8 +122,9 @@ def test_island_composition_matches_whole_names(spark):
     names = [("Gran Canaria", name) for name in ("Agaete", "Agaete", "Agüimes", "San Bartolomé de Tirajana")]
     register = table(spark, [*names, ("Lanzarote", "San Bartolomé")], "isla string, nombre string")
     mix = analyses.area_composition(observations(spark), register)
+    segments = charts.stack_bars(mix, "municipio", "valor", "tipo_renta")
     assert_same_rows(
-        charts.stack_bars(mix, "municipio", "valor", "tipo_renta").select("municipio", "tipo_renta", "y_start", "y_end"),
+        segments.select("municipio", "tipo_renta", "y_start", "y_end"),
         [
             ("Agaete", "Pensiones", 55.0, 80.0),
             ("Agaete", "Sueldos y salarios", 0.0, 55.0),

@@ -70,7 +70,7 @@ def test_percent_of_a_zero_total_is_null(spark):
 
 
 def test_municipal_codes(spark):
-    cases = {"35002_2007": 35002, "007": 7, "9" * 18: int("9" * 18), "9" * 19: None, "ES70": None, "1\n": None, "+1": None}
+    cases = {"35002_2007": 35002, "007": 7, "9" * 18: int("9" * 18), **dict.fromkeys(["9" * 19, "ES70", "1\n", "+1"])}
     assert_maps(spark, codes.municipal_code("v"), cases)
     assert_maps(spark, codes.code_suffix("v"), {"1": None, "1_": "", "1_a_b": "a_b"})
     assert_maps(spark, codes.is_malformed_code("v"), {"1_x": False, "ES": False, "es": True, "": True, None: True})

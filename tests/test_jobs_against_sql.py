@@ -20,12 +20,17 @@ def _statement(name: str) -> str | None:
 STATED = [name for name in JOBS if _statement(name)]
 
 # These describe their inputs or outputs, so they have something to say even about empty tables.
-ROWS_WITHOUT_INPUT = {"report_full_run": 5, "report_from_tables": 5, "report_refresh_changes": 5, "approx_source_profile": 16}
+ROWS_WITHOUT_INPUT = {
+    "report_full_run": 5,
+    "report_from_tables": 5,
+    "report_refresh_changes": 5,
+    "approx_source_profile": 16,
+}
 
 
 def _run(name, spark, data_dir, output_dir):
-    job = JOBS[name]
-    return job(spark, data_dir, output_dir) if "output_dir" in inspect.signature(job).parameters else job(spark, data_dir)
+    stores = "output_dir" in inspect.signature(JOBS[name]).parameters
+    return JOBS[name](spark, data_dir, output_dir) if stores else JOBS[name](spark, data_dir)
 
 
 @pytest.mark.parametrize("name", STATED)

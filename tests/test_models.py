@@ -26,7 +26,8 @@ AXES = ["a", "b", "c"]
 
 
 def points_table(spark, points):
-    return table(spark, [(key, *point) for key, point in enumerate(points.tolist())], "id long, a double, b double, c double")
+    rows = [(key, *point) for key, point in enumerate(points.tolist())]
+    return table(spark, rows, "id long, a double, b double, c double")
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -101,7 +102,8 @@ def test_values_spread_through_a_large_blank_area(spark, either_task_size):
 
 
 def test_map_gap_fill(spark, data_dir):
-    observed = {(row.codigo, row.tipo_renta): row.valor for row in current_values(read_observations(spark, data_dir), 2023).collect()}
+    current = current_values(read_observations(spark, data_dir), 2023)
+    observed = {(row.codigo, row.tipo_renta): row.valor for row in current.collect()}
     codes = {row.codigo for row in read_boundaries(spark, data_dir).collect()} - {None}
     values = {(code, kind): observed.get((code, kind)) for code in codes for kind in INCOME_TYPES}
     links = [row[:2] for row in boundaries.municipality_neighbours(spark, data_dir).collect()]
@@ -251,10 +253,12 @@ def test_the_model_beats_the_mean_on_rows_it_never_saw(spark, sample_dir, tmp_pa
     mean = np.mean([row.actual for row in rows if row.role == "train"])
     held_out = [row for row in rows if row.role == "test"]
     assert len(held_out) >= 30 and all(0 <= row.predicted <= 100 for row in rows)
-    assert sum(abs(row.predicted - row.actual) for row in held_out) < 0.5 * sum(abs(mean - row.actual) for row in held_out)
+    error = sum(abs(row.predicted - row.actual) for row in held_out)
+    assert error < 0.5 * sum(abs(mean - row.actual) for row in held_out)
 
     is_held_out = F.expr("try_cast(substring_index(territorio_code, '_', 1) AS long) % 5 = 0")
-    altered = read_observations(spark, sample_dir).withColumn("obs_value", F.when(is_held_out, 1.0).otherwise(F.col("obs_value")))
+    falsified = F.when(is_held_out, 1.0).otherwise(F.col("obs_value"))
+    altered = read_observations(spark, sample_dir).withColumn("obs_value", falsified)
     altered.write.parquet(str(tmp_path / "income_observations.parquet"))
     (tmp_path / "education_counts.parquet").symlink_to(sample_dir / "education_counts.parquet")
     again = models.income_from_education_model(spark, tmp_path)
@@ -284,7 +288,8 @@ def test_quantiles_are_within_their_rank_error(spark, data_dir):
 
 
 def test_profile_counts_exactly_and_estimates_closely(spark, data_dir):
-    sources = {name: read_table(spark, data_dir, name).toArrow().to_pandas() for name in ("income_observations", "education_counts")}
+    names = ("income_observations", "education_counts")
+    sources = {name: read_table(spark, data_dir, name).toArrow().to_pandas() for name in names}
     rows = rows_of(audits.approx_source_profile(spark, data_dir))
     assert len(rows) == 16
     for source, name, row_count, missing, distinct in rows:

@@ -8,6 +8,7 @@ import pytest
 
 from islario.domain import analyses
 from islario.domain.records import boundary_records, income_records
+from islario.operators.aggregates import group_total
 from islario.plans import audits, boundaries, education, income, layouts, maps
 from islario.sources.deliveries import read_delivery
 from islario.sources.tables import read_boundaries, read_education, read_observations
@@ -70,5 +71,16 @@ def test_geometries_are_decoded_once(spark, tiny_dir):
     assert plan_of(boundaries.boundary_ring_check(spark, tiny_dir)).count("ArrowEvalPython") == 1
 
 
+def test_a_hot_key_is_split_when_its_total_is_joined_back(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    rows = session.range(0, 100_000, 1, 8).selectExpr("IF(id % 10 = 0, id, 0) AS k", "id AS v")
+    totals = group_total(rows, ["k"], "v", "total").selectExpr("sum(total - v)")
+    totals.collect()
+    assert "skew=true" in plan_of(totals)
+
+
 def test_top_lists_are_trimmed_before_the_shuffle(spark, tiny_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(income.island_top_municipalities(spark, tiny_dir)))

@@ -110,7 +110,8 @@ def test_faulty_income_files_and_records_are_quarantined(spark, awkward_dir, tmp
 
 
 def test_unreadable_headers_and_encodings(spark):
-    contents = [f"{INCOME_HEADER},OBS_VALUE\n", INCOME_HEADER.lower(), f"{INCOME_HEADER}\nTías,1,1,1,1".encode("latin-1")]
+    latin = f"{INCOME_HEADER}\nTías,1,1,1,1".encode("latin-1")
+    contents = [f"{INCOME_HEADER},OBS_VALUE\n", INCOME_HEADER.lower(), latin]
     assert_same_rows(
         income_records(files(spark, *contents)).select("file_id", "reason"),
         [(1, "required header missing or repeated"), (2, "required header missing or repeated"), (3, "not UTF-8")],
@@ -159,14 +160,16 @@ def test_properties_count_only_in_their_proper_json_type(spark):
     written = [35001, "035001", 35001.0, -1, "s/c", True, [1], 10**18, None]
     document = json.loads(feature_collection(*(({"codigo": one, "nombre": one}, None) for one in written)))
     document["features"] += [None, 7, {"properties": "odd", "geometry": "odd"}]
-    rows = sorted(rows_of(boundary_records(files(spark, json.dumps(document))).select("feature_idx", "codigo", "nombre")))
-    assert [row[0] for row in rows] == list(range(12))
-    assert [row for row in rows if row[1:] != (None, None)] == [(0, 35001, None), (1, 35001, "035001"), (4, None, "s/c")]
+    parsed = boundary_records(files(spark, json.dumps(document)))
+    filled = {0: (35001, None), 1: (35001, "035001"), 4: (None, "s/c")}
+    expected = [(index, *filled.get(index, (None, None))) for index in range(12)]
+    assert_same_rows(parsed.select("feature_idx", "codigo", "nombre"), expected)
 
 
 def test_geometries_are_kept_complete(spark):
     line = {"coordinates": [[0.1234567890123456, -1e-7, 5], [1e3, 2]], "type": "LineString", "bbox": [0, 0, 9, 9]}
-    nested = {"type": "GeometryCollection", "geometries": [line, None, {"type": "GeometryCollection", "geometries": [line]}]}
+    inner = {"type": "GeometryCollection", "geometries": [line]}
+    nested = {"type": "GeometryCollection", "geometries": [line, None, inner]}
     shapes = [line, nested, {"type": "Circle", "coordinates": [1, 2]}, {"type": "Polygon", "coordinates": []}, None]
     parsed = boundary_records(files(spark, feature_collection(*(({}, one) for one in shapes)))).orderBy("feature_idx")
     positions = [row[0] for row in parsed.select(geometry.all_positions("geometry")).collect()]
@@ -193,8 +196,9 @@ def test_workbook_cells(spark):
         [RawCell("><v>1.2E+3</v>")],
     ]
     older = workbook([SHEET_HEADER, [None, None, None, None, 43465, 2**53 + 1]], from_1904=True)
+    parsed = education_records(files(spark, workbook(sheet, [["Notas"]]), older))
     assert_same_rows(
-        education_records(files(spark, workbook(sheet, [["Notas"]]), older)).drop("file_name", "published_at", "reason"),
+        parsed.drop("file_name", "published_at", "reason"),
         [
             (1, 2, "35028", "Hombres", None, "Educación ", "2023-01-01", 3, "35", True),
             (1, 5, " Tías ", None, None, None, "2023", None, None, True),
@@ -223,7 +227,8 @@ def test_read_xlsx_types_a_named_sheet(spark, tmp_path):
 
 def test_census_rows_survive_a_trip_through_workbooks(spark, tiny_dir):
     columns = ["municipio", "sexo", "nacionalidad", "nivel_estudios", "periodo", "total", "codigo_provincia"]
-    rows = [tuple(row.values()) for row in pq.read_table(tiny_dir / "education_counts.parquet").select(columns).to_pylist()]
+    census = pq.read_table(tiny_dir / "education_counts.parquet", columns=columns)
+    rows = [tuple(row.values()) for row in census.to_pylist()]
     books = [workbook([[*SHEET_HEADER, "codigo_provincia"], *rows[start::3]]) for start in range(3)]
     expected = [[None if value in MISSING_MARKS else value for value in row] for row in rows]
     assert_same_rows(education_records(files(spark, *books)).select(columns), expected)

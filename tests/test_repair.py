@@ -65,8 +65,9 @@ def test_each_kind_of_fault(spark):
     rows = sorted(repair_features(shapes_of(spark, *(case[0] for case in cases))).collect())
     repaired = by_feature(rows)
     assert_valid(repaired)
-    found = [(row.outcome, list(map(len, repaired[row.feature_id])), plane.area(repaired[row.feature_id])) for row in rows]
-    assert found == [case[1:] for case in cases]
+    for row, (_, outcome, rings_per_polygon, area) in zip(rows, cases, strict=True):
+        polygons = repaired[row.feature_id]
+        assert (row.outcome, list(map(len, polygons)), plane.area(polygons)) == (outcome, rings_per_polygon, area)
 
 
 @pytest.mark.parametrize("on_lattice", [True, False])
@@ -141,4 +142,5 @@ def test_whole_maps_come_out_clean(spark, request, folder):
     for number, polygons in repaired.items():
         assert list(map(len, simplified[number])) == list(map(len, polygons))
         kept = plane.all_edges(simplified[number])
-        assert all(min(plane.distance_to_edge(at, edge) for edge in kept) <= 0.001 for at, _ in plane.all_edges(polygons))
+        for position, _ in plane.all_edges(polygons):
+            assert min(plane.distance_to_edge(position, edge) for edge in kept) <= 0.001

@@ -71,7 +71,8 @@ def test_thinning_follows_the_recursive_rule(spark):
     draw = random.Random(9)
     rings = [[(step + draw.random(), draw.gauss(0, 1)) for step in range(draw.randint(0, 60))] for _ in range(60)]
     rings += [[*ring, ring[0]] for ring in rings if ring]
-    rings += [[], [(1.0, 1.0)] * 4, [(0.0, 0.0), (1.0, 2.0), (2.0, 2.0), (3.0, 0.0)], [(0.0, 0.0), (1.0, 1.0), (2.0, 0.0)]]
+    rings += [[], [(1.0, 1.0)] * 4]
+    rings += [[(0.0, 0.0), (1.0, 2.0), (2.0, 2.0), (3.0, 0.0)], [(0.0, 0.0), (1.0, 1.0), (2.0, 0.0)]]
     expected = [
         (number, index, *ring[index])
         for number, ring in enumerate(rings)
@@ -105,7 +106,8 @@ def _pixels(png: bytes) -> np.ndarray:
         assert struct.unpack_from(">I", png, at + 8 + size) == (zlib.crc32(kind + chunks[kind]),)
         at += size + 12
     width, height = struct.unpack_from(">II", chunks[b"IHDR"])
-    return np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, -1)[:, 1:].reshape(height, width, 4)
+    lines = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, -1)
+    return lines[:, 1:].reshape(height, width, 4)
 
 
 def test_tiles_have_north_up_and_grey_for_no_value(spark):
@@ -113,7 +115,8 @@ def test_tiles_have_north_up_and_grey_for_no_value(spark):
     tiles = paint_tiles(table(spark, rows, "cell_x long, cell_y long, fill double"), "fill").collect()
     images = {(tile.tile_x, tile.tile_y): _pixels(tile.png) for tile in tiles}
     assert images.keys() == {(0, 0), (-1, -1)}
-    spots = [images[0, 0][255, 0], images[0, 0][0, 255], images[0, 0][255, 1], images[-1, -1][0, 255], images[0, 0][9, 9]]
+    first = images[0, 0]
+    spots = [first[255, 0], first[0, 255], first[255, 1], images[-1, -1][0, 255], first[9, 9]]
     assert [bytes(spot).hex() for spot in spots] == ["3288bdff", "d53e4fff", "7f7f7fff", "ffffbfff", "00000000"]
 
 

@@ -59,7 +59,8 @@ def test_loose_files_are_streamed_and_faults_quarantined(spark, awkward_dir, tmp
     result = jobs.stream_income_files(spark, awkward.write_raw_files(tmp_path), tmp_path / "out", files_per_batch=3)
     assert_matches_sql(result, jobs_sql.STREAM_INCOME_FILES, awkward_dir)
     stored = spark.read.parquet(str(tmp_path / "out/stream_income_files/table"))
-    assert_same_rows(stored.where("status = 'quarantined'").groupBy("file_id").count(), [(1, 2), (2, 2), (3, 1), (4, 1)])
+    faults = stored.where("status = 'quarantined'").groupBy("file_id").count()
+    assert_same_rows(faults, [(1, 2), (2, 2), (3, 1), (4, 1)])
 
 
 def test_with_an_interval_a_stream_runs_until_stopped(spark, awkward_dir, tmp_path):
