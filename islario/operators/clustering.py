@@ -8,10 +8,12 @@ lightweight coresets", 2018), and only the best one is run to convergence on the
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from islario.runtime.scratch import Stored, materialize
+from islario.runtime.session import shuffle_width
 
 _SUMMARY_ROWS = 2000
 _STARTS = 24
@@ -35,16 +37,14 @@ def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _weighted_summary(points: Stored, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct points and the rows each stands for. Far points are favoured, so small clusters are not missed."""
+def _summary(points: Stored, features: Sequence[str]) -> DataFrame:
+    """A priority sample of the distinct points. Far points are favoured, so small clusters are not missed."""
     remoteness = F.expr(_squared_distance(features, points.metrics["mean"])) / (points.metrics["variance"] or 1.0)
     luck = (F.shiftrightunsigned(F.xxhash64(*features), 11) + 1) / 2.0**53
-    distinct = points.frame.groupBy(*features).count().withColumn("_importance", F.col("count") * (1 + remoteness))
-    ranked = distinct.withColumn("_priority", F.col("_importance") / luck).orderBy(F.desc("_priority"))
-    rows = np.array(ranked.take(_SUMMARY_ROWS + 1), dtype=float)
-    threshold = rows[_SUMMARY_ROWS, -1] if len(rows) > _SUMMARY_ROWS else 0
-    rows = rows[:_SUMMARY_ROWS]
-    return rows[:, :-3], rows[:, -3] * np.maximum(1, threshold / rows[:, -2])
+    distinct = points.frame.groupBy(*features).agg(F.count("*").alias("_copies"))
+    weighed = distinct.withColumn("_importance", F.col("_copies") * (1 + remoteness))
+    drawn = weighed.withColumn("_priority", F.col("_importance") / luck)
+    return drawn.orderBy(F.desc("_priority")).limit(_SUMMARY_ROWS)
 
 
 def _try_start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
@@ -68,6 +68,22 @@ def _try_start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tu
     return cost, centres
 
 
+def _best_start(points: Stored, features: Sequence[str], k: int) -> np.ndarray:
+    """Try the starts side by side, each on its own copy of the summary, and return the best one's centres."""
+
+    def try_start(seed: tuple[int], summary: pd.DataFrame) -> pd.DataFrame:
+        summary = summary.sort_values(list(features))
+        cut_off = summary["_priority"].min() if len(summary) == _SUMMARY_ROWS else 0
+        weights = summary["_copies"] * np.maximum(1, cut_off / summary["_importance"])
+        cost, centres = _try_start(summary[list(features)].to_numpy(float), weights.to_numpy(), k, *seed)
+        return pd.DataFrame({"cost": [cost], "seed": seed, "centres": [centres.ravel()]})
+
+    copies = _summary(points, features).withColumn("_seed", F.explode(F.lit(list(range(_STARTS)))))
+    starts = copies.repartition(min(shuffle_width(copies.sparkSession), _STARTS), "_seed").groupBy("_seed")
+    _, _, centres = min(starts.applyInPandas(try_start, "cost double, seed int, centres array<double>").collect())
+    return np.reshape(centres, (-1, len(features)))
+
+
 def kmeans(df: DataFrame, features: Sequence[str], k: int) -> DataFrame:
     """Add each row's ``cluster``, from 0, and its Euclidean ``distance`` to the mean of that cluster's rows.
 
@@ -77,8 +93,7 @@ def kmeans(df: DataFrame, features: Sequence[str], k: int) -> DataFrame:
     points = stored.frame
     if not stored.rows:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    summary = _weighted_summary(stored, features)
-    _, centres = min((_try_start(*summary, k, seed) for seed in range(_STARTS)), key=lambda start: start[0])
+    centres = _best_start(stored, features, k)
 
     previous = None
     for _ in range(_MAX_PASSES):

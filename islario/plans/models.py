@@ -24,6 +24,9 @@ HOLD_OUT_EVERY = 5
 # A level becomes a model input if it has at least this share of all people, so there are at most 500 inputs.
 _MIN_LEVEL_SHARE = 0.002
 
+# This share of the training rows at either end of an input's range is taken as freak.
+_FREAK_SHARE = 0.02
+
 
 def similar_municipalities(
     spark: SparkSession, data_dir: PathLike, *, year: int = REPORT_YEAR, peers: int = 5
@@ -67,6 +70,19 @@ def _level_shares(education: DataFrame, year: int) -> DataFrame:
     return municipalities.where("counted").drop("counted")
 
 
+def _clip_to_usual_range(rows: DataFrame, shares: list[str], usual: DataFrame) -> DataFrame:
+    """Pull freak shares, such as a count delivered a thousand times, back to where they cannot tilt the fit."""
+    # In thousandths a share has few distinct values, so exact percentiles need little memory.
+    limits = [F.percentile(F.round(name, 3), [_FREAK_SHARE, 1 - _FREAK_SHARE]).alias(name) for name in shares]
+    ranges = usual.agg(F.count("*"), *limits).first()
+    clipped = {
+        name: F.least(F.greatest(name, F.lit(ranges[name][0])), F.lit(ranges[name][1]))
+        for name in shares
+        if ranges[name] is not None
+    }
+    return rows.withColumns(clipped)
+
+
 def income_from_education_model(
     spark: SparkSession, data_dir: PathLike, *, year: int = REPORT_YEAR, income_type: str = PENSIONS
 ) -> DataFrame:
@@ -80,7 +96,9 @@ def income_from_education_model(
     held_out = F.col("codigo") % HOLD_OUT_EVERY == 0
     role = F.when(F.isnull("actual"), "unlabelled").when(held_out, "test").otherwise("train")
     labelled = shares.join(values.selectExpr("codigo", "valor AS actual"), "codigo", "left").withColumn("role", role)
+    inputs = shares.drop("codigo").columns
     rows = materialize(labelled).frame
-    estimate = fit_ridge(rows.where("role = 'train'"), shares.drop("codigo").columns, "actual")
+    rows = _clip_to_usual_range(rows, inputs, usual=rows.where("role = 'train'"))
+    estimate = fit_ridge(rows.where("role = 'train'"), inputs, "actual")
     predicted = F.when(estimate < 0, 0.0).when(estimate > 100, 100.0).otherwise(estimate)
     return rows.select("codigo", "role", "actual", predicted.alias("predicted"))

@@ -248,13 +248,24 @@ def test_ridge_copes_with_constant_and_repeated_inputs(spark):
     assert df.select(fit_ridge(df.where("id = 5"), ["a"], "y")).first()[0] == 4
 
 
-def test_the_model_beats_the_mean_on_rows_it_never_saw(spark, sample_dir, tmp_path):
-    rows = models.income_from_education_model(spark, sample_dir).collect()
+def error_relative_to_the_mean(rows):
     mean = np.mean([row.actual for row in rows if row.role == "train"])
     held_out = [row for row in rows if row.role == "test"]
     assert len(held_out) >= 30 and all(0 <= row.predicted <= 100 for row in rows)
-    error = sum(abs(row.predicted - row.actual) for row in held_out)
-    assert error < 0.5 * sum(abs(mean - row.actual) for row in held_out)
+    return sum(abs(row.predicted - row.actual) for row in held_out) / sum(abs(mean - row.actual) for row in held_out)
+
+
+def test_counts_delivered_many_times_do_not_spoil_the_model(spark, sample_dir, tmp_path):
+    census = read_education(spark, sample_dir)
+    repeated = census.orderBy(F.xxhash64(*census.columns)).limit(20).selectExpr("*", "explode(sequence(1, 1500))")
+    census.union(repeated.select(census.columns)).write.parquet(str(tmp_path / "education_counts.parquet"))
+    (tmp_path / "income_observations.parquet").symlink_to(sample_dir / "income_observations.parquet")
+    assert error_relative_to_the_mean(models.income_from_education_model(spark, tmp_path).collect()) < 0.7
+
+
+def test_the_model_beats_the_mean_on_rows_it_never_saw(spark, sample_dir, tmp_path):
+    rows = models.income_from_education_model(spark, sample_dir).collect()
+    assert error_relative_to_the_mean(rows) < 0.5
 
     is_held_out = F.expr("try_cast(substring_index(territorio_code, '_', 1) AS long) % 5 = 0")
     falsified = F.when(is_held_out, 1.0).otherwise(F.col("obs_value"))
