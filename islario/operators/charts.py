@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from islario.functions.numbers import is_present, nan_to_null
 from islario.operators.ordering import number_rows, ordered_category, running_totals
-from islario.runtime.scratch import materialize
+from islario.runtime.scratch import Stored, materialize
 
 
 def scale_discrete(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -26,9 +26,9 @@ def scale_continuous(df: DataFrame, value: str, out: str) -> DataFrame:
     return stored.frame.withColumn(out, F.when(is_present(value), scaled))
 
 
-def axis_positions(df: DataFrame, col: str, out: str) -> DataFrame:
+def axis_positions(table: DataFrame | Stored, col: str, out: str) -> DataFrame:
     """Place the labels of a categorical axis at 1, 2 and so on, in ascending order."""
-    return ordered_category(df, col, out, descending=False).withColumn(out, F.col(out) + 1)
+    return ordered_category(table, col, out, descending=False).withColumn(out, F.col(out) + 1)
 
 
 def line_series(df: DataFrame, x: str, y: str, series: str) -> DataFrame:
@@ -42,7 +42,7 @@ def dodge_bars(df: DataFrame, x: str, fill: str, width: float = 0.9) -> DataFram
     Adds ``x_pos``, ``slot`` (from 1), ``xmin``, ``xmax`` and the palette's ``fill_slot``. The layout is worked
     out on the distinct pairs of labels; rows that lack either label have no bar.
     """
-    bars = materialize(df.select(x, fill).dropna().distinct()).frame
+    bars = materialize(df.select(x, fill).dropna().distinct())
     at_x = Window.partitionBy(x)
     bar_width = width / F.count("*").over(at_x)
     placed = (
@@ -52,7 +52,7 @@ def dodge_bars(df: DataFrame, x: str, fill: str, width: float = 0.9) -> DataFram
         .withColumn("xmax", F.col("xmin") + bar_width)
     )
     layout = [F.col("x_pos").cast("int"), "slot", "xmin", "xmax", "fill_slot"]
-    return df.join(placed, [x, fill]).select(*df.columns, *layout)
+    return df.join(materialize(placed).frame, [x, fill]).select(*df.columns, *layout)
 
 
 def stack_bars(df: DataFrame, x: str, y: str, fill: str) -> DataFrame:

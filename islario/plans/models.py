@@ -89,7 +89,7 @@ def income_from_education_model(
     """Estimate an income percentage from the census, for municipalities whose income figures are withheld.
 
     A ridge regression on the shares of the study levels is fitted to the ``'train'`` rows. ``'test'`` rows are
-    held out to judge it, and ``'unlabelled'`` rows are those it is meant for.
+    held out to measure it, and ``'unlabelled'`` rows are those it is meant for.
     """
     shares = _level_shares(read_education(spark, data_dir), year)
     values = current_values(read_observations(spark, data_dir), year, [income_type]).where("valor BETWEEN 0 AND 100")

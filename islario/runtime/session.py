@@ -19,7 +19,10 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column expression costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Split a hot join key even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Deliveries are many tiny files, and a megabyte of the tables already holds a task's worth of rows.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 
@@ -31,6 +34,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def set_default(spark: SparkSession, key: str, value: str) -> None:
+    """Change Spark's default for a setting that has no per-call option; a value the user has set stays."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows an operator gives one task as an indivisible unit; larger groups are split."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
@@ -44,7 +53,8 @@ def shuffle_width(spark: SparkSession) -> int:
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of rows that are costly to decode, if the scan has too few files to do so."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_key) if len(scan.inputFiles()) < cores else scan
+    # The Python inputFiles() would fetch every name from the JVM, one call each, just to have them counted.
+    return scan.repartition(cores, unique_key) if len(scan._jdf.inputFiles()) < cores else scan
 
 
 def local_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:

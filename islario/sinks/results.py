@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from islario.functions.columns import named
 from islario.runtime.location import Location, PathLike
 from islario.runtime.scratch import shared_folder
+from islario.runtime.session import set_default
 
 # Spark's defaults would trim values and escape quotes with a backslash, which other tools do not read.
 _CSV_OPTIONS = {
@@ -71,4 +72,6 @@ def write_screened(rows: DataFrame, path: PathLike, evidence: Sequence[str] = ()
 
     One job writes both, so the input is decoded once and the table and its quarantine always belong together.
     """
+    # A task that may hold only one file open would sort all its rows by status first.
+    set_default(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4")
     return split_by_status(write_result(with_status(rows, evidence), path, partition_by=["status"]), evidence)

@@ -56,7 +56,11 @@ def files_from_scan(scan: DataFrame) -> DataFrame:
 
 def _empty_files(scan: DataFrame) -> DataFrame:
     """Spark lists files of no bytes but does not scan them; they are faulty deliveries all the same."""
-    listed = scan.sparkSession.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    # The listing may have millions of entries, so it becomes a table without leaving the JVM.
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    names = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(names.toDF(), spark).toDF("uri")
     scanned = scan.select(_plain_path("_metadata.file_path").alias("path"))
     skipped = listed.select(_plain_path("uri").alias("path")).join(scanned, "path", "left_anti")
     return _as_delivery(skipped.selectExpr("path", "CAST(NULL AS timestamp) AS modificationTime", "X'' AS content"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from islario.functions.codes import digits_to_code
 from islario.functions.columns import computed_once
 from islario.runtime.location import PathLike
+from islario.runtime.session import set_default
 from islario.sources.deliveries import read_files, require_readable
 from islario.sources.inputs import as_schema
 
@@ -21,7 +22,7 @@ _END_MARK = "end of file"
 def open_geojson(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by its ``features``, or the ``reason`` it is unreadable."""
     # JSON allows a key twice, the last one winning; variants refuse it unless told otherwise.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    set_default(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
     passed = [name for name in files.columns if name != "content"]
     # from_json stops after the first value. A mark placed behind the file is reached only if nothing follows it.
     marked = F.concat(F.lit("["), F.col("content").cast("string"), F.lit(f',{{"type":"{_END_MARK}"}}]'))

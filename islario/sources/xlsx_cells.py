@@ -10,7 +10,7 @@ from xml.etree import ElementTree
 # A cell's stored text, and whether that text is a number.
 Cell = tuple[str, bool]
 
-# What the standard library raises on a damaged archive, broken XML or a dangling reference.
+# What the standard library raises on a damaged archive, broken XML or a dangling link.
 DAMAGE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError,
 )
@@ -66,8 +66,8 @@ def _rows(sheet: io.IOBase, namespace: str, shared: list[str]) -> Iterator[tuple
         row_number = int(row.get("r", row_number + 1))
         cells, column = {}, 0
         for cell in row:
-            reference, kind = cell.get("r"), cell.get("t", "n")
-            column = column_numbers[reference.rstrip("0123456789")] if reference else column + 1
+            address, kind = cell.get("r"), cell.get("t", "n")
+            column = column_numbers[address.rstrip("0123456789")] if address else column + 1
             text = cell.findtext(value_tag)
             if kind == "s" and text:
                 text = shared[int(text)]

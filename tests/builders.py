@@ -85,17 +85,17 @@ def feature_collection(*entries: tuple[dict | None, dict | None]) -> str:
 
 
 class RawCell(str):
-    """A cell's attributes and content, from just after its reference up to its closing tag."""
+    """A cell's attributes and content, from just after its address up to its closing tag."""
 
 
 def _sheet_xml(rows: Sequence[Sequence], shared: list[str]) -> str:
-    def cell(reference: str, value) -> str:
+    def cell(address: str, value) -> str:
         if isinstance(value, RawCell):
-            return f'<c r="{reference}"{value}</c>'
+            return f'<c r="{address}"{value}</c>'
         if isinstance(value, str):
             shared.append(value)
-            return f'<c r="{reference}" t="s"><v>{len(shared) - 1}</v></c>'
-        return "" if value is None else f'<c r="{reference}"><v>{value}</v></c>'
+            return f'<c r="{address}" t="s"><v>{len(shared) - 1}</v></c>'
+        return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
     def letters(index: int) -> str:
         return (letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)

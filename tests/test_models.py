@@ -18,7 +18,7 @@ from islario.operators.graph import connected_components, spread_inwards
 from islario.operators.linear import fit_ridge, principal_scores
 from islario.operators.nearest import nearest_peers
 from islario.plans import audits, boundaries, income, maps, models
-from islario.sources.tables import read_boundaries, read_observations, read_table
+from islario.sources.tables import read_boundaries, read_education, read_observations, read_table
 from tests.builders import table
 from tests.support import assert_same_rows, rows_of
 

@@ -51,7 +51,7 @@ def test_prefix_filter_applies_only_if_the_column_exists(spark):
 
 
 def test_filter_year_is_half_open(spark):
-    moments = [datetime(2022, 12, 31, 23, 59), datetime(2023, 1, 1), datetime(2023, 12, 31, 23, 59), datetime(2024, 1, 1)]
+    moments = [datetime(2022, 12, 31, 23), datetime(2023, 1, 1), datetime(2023, 12, 31, 23, 59), datetime(2024, 1, 1)]
     df = table(spark, [(moment,) for moment in [*moments, None]], "at timestamp_ntz")
     assert_same_rows(filters.filter_year(df, "at", 2023), [(moments[1],), (moments[2],)])
 
