@@ -10,7 +10,7 @@ from islario.runtime.scratch import materialize
 from islario.sources.tables import read_boundaries, read_table, read_territories
 from islario.spatial.borders import dissolve_edges, neighbours
 from islario.spatial.measures import measure_polygons
-from islario.spatial.repair import DEFAULT_SNAP, hidden_areas, repair_features, repair_polygons
+from islario.spatial.repair import DEFAULT_SNAP, hidden_areas, repair_features
 from islario.spatial.shapes import explode_rings, flatten_boundaries, numbered_parts, with_polygons
 from islario.spatial.simplify import simplify_rings
 from islario.spatial.topology import simplify_map
@@ -104,7 +104,7 @@ def shared_border_simplify(
     """
     shapes = with_polygons(read_boundaries(spark, data_dir).select("feature_id", "geometry"))
     if repair:
-        shapes = materialize(repair_polygons(shapes)).frame
+        shapes = materialize(repair_features(shapes).drop("outcome")).frame
     features = read_table(spark, data_dir, "boundaries").drop("geometry")
     return features.join(simplify_map(shapes, tolerance), "feature_id", "left").select(
         *features.columns, position_count("polygons").alias("positions"), from_polygons("polygons").alias("geometry")

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -19,6 +20,13 @@ _DUCKDB_TYPES = {
 }
 
 
+class Collected(NamedTuple):
+    """A result that has already been fetched."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[tuple]
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
@@ -54,10 +62,10 @@ def run_sql(statement: str, data_dir: str | Path) -> duckdb.DuckDBPyRelation:
     return connection.sql(statement)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | Collected, statement: str, data_dir: str | Path) -> None:
     """The same columns, types and rows as the statement gives in DuckDB."""
     expected = run_sql(statement, data_dir)
     declared = [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes]
     stated = list(zip(expected.columns, map(str, expected.types), strict=True))
     assert declared == stated, f"got {declared}, expected {stated}"
-    assert_same_rows(result, expected.fetchall())
+    assert_same_rows(result.rows if isinstance(result, Collected) else result, expected.fetchall())

@@ -1,13 +1,14 @@
 """Every job that has a SQL statement must agree with it, on realistic data and on special cases."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from islario.cli import available_jobs
-from tests.support import assert_matches_sql
+from tests.support import Collected, assert_matches_sql, rows_of
 
 JOBS = available_jobs()
 
@@ -28,21 +29,33 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-def _run(name, spark, data_dir, output_dir):
-    stores = "output_dir" in inspect.signature(JOBS[name]).parameters
-    return JOBS[name](spark, data_dir, output_dir) if stores else JOBS[name](spark, data_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tmp_path_factory):
+    """Start every selected job of this module. Small jobs mostly wait for Spark, so several run side by side."""
 
+    def run(job, data_dir, output_dir):
+        stores = "output_dir" in inspect.signature(job).parameters
+        result = job(spark, data_dir, output_dir) if stores else job(spark, data_dir)
+        return Collected(result.dtypes, rows_of(result))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, tiny_dir, tmp_path, name):
-    assert_matches_sql(_run(name, spark, tiny_dir, tmp_path), _statement(name), tiny_dir)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(
+            run, JOBS[case["name"]], request.getfixturevalue(case["folder"]), tmp_path_factory.mktemp("output")
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("folder", ["tiny_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data(spark, awkward_dir, tmp_path, name):
-    assert_matches_sql(_run(name, spark, awkward_dir, tmp_path), _statement(name), awkward_dir)
+def test_job_matches_its_statement(request, outcomes, name, folder):
+    assert_matches_sql(outcomes[name, folder].result(), _statement(name), request.getfixturevalue(folder))
 
 
+@pytest.mark.parametrize("folder", ["empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, tmp_path, name):
-    assert len(_run(name, spark, empty_dir, tmp_path).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_copes_with_empty_tables(outcomes, name, folder):
+    assert len(outcomes[name, folder].result().rows) == ROWS_WITHOUT_INPUT.get(name, 0)
