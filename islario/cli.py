@@ -20,6 +20,7 @@ from islario.plans import (
     report,
     stores,
 )
+from islario.runtime.location import Location
 from islario.runtime.session import build_session
 from islario.sinks.results import write_result
 from islario.streaming import jobs as streams
@@ -46,7 +47,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("data_dir", help="folder that holds the tables and deliveries")
-    command.add_argument("--result", metavar="PATH", help="write the returned table here instead of showing its start")
+    command.add_argument("--result", metavar="PATH", help="new folder for the returned table, which is else shown")
     command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"], help="of --result")
     for parameter in inspect.signature(job).parameters.values():
         flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
@@ -70,10 +71,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     options = vars(parser.parse_args(argv))
     job, result_path, result_format = jobs[options.pop("job")], options.pop("result"), options.pop("format")
+    spark = build_session()
+    if result_path and Location(spark, result_path).exists():
+        parser.exit(2, f"islario: {result_path} already exists\n")
     try:
-        result = job(build_session(), **options)
-    except FileNotFoundError as missing:
-        parser.exit(2, f"islario: {missing}\n")
+        result = job(spark, **options)
+    except (FileNotFoundError, FileExistsError) as problem:
+        parser.exit(2, f"islario: {problem}\n")
     if result_path:
         write_result(result, result_path, result_format)
     else:

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from islario.domain import analyses
-from islario.domain.records import education_records
 from islario.domain.vocabulary import ISLAND, PROVINCE, REGION, REPORT_YEAR
+from islario.plans.ingest import load_delivery
 from islario.runtime.location import PathLike
 from islario.runtime.session import run_together
-from islario.sinks.results import output_folder, write_result, write_screened
+from islario.sinks.results import output_folder, write_result
 from islario.sources.deliveries import read_delivery
 from islario.sources.tables import read_boundaries, read_education, read_observations, read_territories
 
@@ -98,6 +98,6 @@ def workbook_education_shares(
     the quarantined workbooks are kept in ``workbook_education_rows``.
     """
     output = output_folder(spark, data_dir, output_dir)
-    records = education_records(read_delivery(spark, data_dir, "education_workbooks"))
-    rows = write_screened(records, output / "workbook_education_rows").accepted
+    files = read_delivery(spark, data_dir, "education_workbooks")
+    rows = load_delivery(files, "education_workbooks", output / "workbook_education_rows").accepted
     return write_result(analyses.category_shares(rows, year, province), output / "workbook_education_shares")

@@ -37,15 +37,19 @@ DELIVERIES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def load_delivery(spark: SparkSession, data_dir: PathLike, name: str, output_dir: PathLike | None = None) -> Screened:
-    """Parse one delivery and store its table and its quarantine. Rows keep their file's id, name and date."""
-    records = DELIVERIES[name](read_delivery(spark, data_dir, name))
-    evidence = ["record"] if "record" in records.columns else []
-    return write_screened(records, output_folder(spark, data_dir, output_dir) / name, evidence)
+def load_delivery(files: DataFrame, kind: str, path: PathLike) -> Screened:
+    """Parse files of one of the ``DELIVERIES`` and store their table and its quarantine at ``path``.
+
+    Rows keep their file's id, name and date, and a bad text record is kept as written.
+    """
+    records = DELIVERIES[kind](files)
+    return write_screened(records, path, evidence=["record"] if "record" in records.columns else [])
 
 
-def _loaded(spark: SparkSession, data_dir: PathLike, name: str, output_dir: PathLike | None) -> DataFrame:
-    return load_delivery(spark, data_dir, name, output_dir).accepted.drop("file_name", "published_at")
+def _loaded(spark: SparkSession, data_dir: PathLike, kind: str, output_dir: PathLike | None) -> DataFrame:
+    files = read_delivery(spark, data_dir, kind)
+    loaded = load_delivery(files, kind, output_folder(spark, data_dir, output_dir) / kind)
+    return loaded.accepted.drop("file_name", "published_at")
 
 
 def ingest_income_csv(spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ A run that stops can simply be started again. It reuses the analyses it had comp
 and settings are the same.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -15,11 +15,11 @@ from islario.domain import analyses
 from islario.domain.vocabulary import ISLAND, PROVINCE, REGION, REPORT_YEAR
 from islario.operators.reshape import union_all
 from islario.plans.ingest import DELIVERIES, load_delivery
-from islario.runtime.location import PathLike
+from islario.runtime.location import Location, PathLike
 from islario.runtime.session import local_table, run_together
 from islario.sinks.editions import Edition, Publication
 from islario.sinks.results import output_folder
-from islario.sources.deliveries import delivery_path
+from islario.sources.deliveries import delivery_path, read_files
 from islario.sources.inputs import fingerprint
 from islario.sources.tables import (
     TABLE_SCHEMAS,
@@ -69,16 +69,11 @@ class Report:
         return cls(*sources, fingerprint(spark, [table_path(data_dir, name) for name in TABLE_SCHEMAS]), scope)
 
     @classmethod
-    def on_files(
-        cls, spark: SparkSession, data_dir: PathLike, loaded_dir: PathLike, scope: Scope = Scope()
-    ) -> "Report":
-        """The report on a data folder's raw files, which are parsed once, into ``loaded_dir``.
-
-        Nothing is written unless all four deliveries exist.
-        """
-        paths = [delivery_path(spark, data_dir, name) for name in DELIVERIES]
-        version = fingerprint(spark, paths)
-        loads = [partial(load_delivery, spark, data_dir, name, loaded_dir) for name in DELIVERIES]
+    def on_files(cls, paths: Mapping[str, Location], loaded: Location, scope: Scope = Scope()) -> "Report":
+        """The report on raw files, given by kind of delivery. They are parsed once, into ``loaded``."""
+        spark = loaded.spark
+        version = fingerprint(spark, list(paths.values()))
+        loads = [partial(load_delivery, read_files(spark, paths[kind]), kind, loaded / kind) for kind in DELIVERIES]
         income, register, features, education = (table.accepted for table in run_together(spark, *loads))
         return cls(
             income.drop("file_id", "file_name", "published_at"),
@@ -157,14 +152,21 @@ def report_full_run(
     island: str = ISLAND,
     province: str = PROVINCE,
     year: int = REPORT_YEAR,
+    income_files: str = "income_files",
+    territory_files: str = "territory_files",
+    boundary_files: str = "boundary_files",
+    education_workbooks: str = "education_workbooks",
 ) -> DataFrame:
     """Run the whole report from raw files and publish its five analyses together.
 
-    They appear in ``<output_dir>/report/current``, and the parsed files and their quarantine in
+    Each of the four inputs is a file, folder or archive in the data folder, and nothing is written unless all
+    exist. The analyses appear in ``<output_dir>/report/current``, and the parsed files and their quarantine in
     ``<output_dir>/report/loaded``. Returns each analysis's row counts and sum, as read back.
     """
+    entries = zip(DELIVERIES, (income_files, territory_files, boundary_files, education_workbooks), strict=True)
+    paths = {kind: delivery_path(spark, data_dir, entry) for kind, entry in entries}
     folder = output_folder(spark, data_dir, output_dir) / "report"
-    report = Report.on_files(spark, data_dir, folder / "loaded", Scope(territory, island, province, year))
+    report = Report.on_files(paths, folder / "loaded", Scope(territory, island, province, year))
     return describe_edition(report.publish(Publication(folder))).drop("attempt")
 
 

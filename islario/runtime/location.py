@@ -22,7 +22,7 @@ class Location:
         return Location(self.spark, f"{self.path}/{name}")
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -71,13 +71,14 @@ class Location:
         if not system.rename(path, destination):
             raise OSError(f"Could not move {self} to {target}")
 
-    def create_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def create_folder(self, temporary: bool = False) -> None:
+        """Create this folder, which must be new. A ``temporary`` one is removed when the application ends."""
         system, path = self._resolve()
         if system.exists(path):
             raise FileExistsError(f"{self} already exists")
         system.mkdirs(path)
-        system.deleteOnExit(path)
+        if temporary:
+            system.deleteOnExit(path)
 
 
 PathLike = str | os.PathLike | Location

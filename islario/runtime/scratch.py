@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> Location:
 @cache
 def _session_scratch(spark: SparkSession) -> Location:
     folder = shared_folder(spark) / f"islario-scratch-{uuid.uuid4().hex}"
-    folder.create_temporary_folder()
+    folder.create_folder(temporary=True)
     return folder
 
 

@@ -23,6 +23,11 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Deliveries are many tiny files, and a megabyte of the tables already holds a task's worth of rows.
     "spark.sql.files.openCostInBytes": "1m",
+    # A stream's state is as large as its result, so it is kept off the heap and saved incrementally.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

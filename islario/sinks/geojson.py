@@ -9,13 +9,14 @@ from pyspark.sql.types import DoubleType
 
 from islario.functions.geometry import to_geojson
 from islario.functions.numbers import nan_to_null
-from islario.runtime.location import PathLike
+from islario.runtime.location import Location, PathLike
+from islario.sinks.results import write_result
 
 DEFAULT_FILE_BYTES = 32 * 1024 * 1024
 
 
 def write_geojson(features: DataFrame, path: PathLike, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
-    """Replace ``path`` by files that each hold one whole FeatureCollection of about ``file_bytes``.
+    """Replace ``path`` by ``.geojson`` files that each hold one FeatureCollection of about ``file_bytes``.
 
     Every column but ``geometry`` becomes a property. Each task frames its own features, without a shuffle.
     """
@@ -47,5 +48,8 @@ def write_geojson(features: DataFrame, path: PathLike, file_bytes: int = DEFAULT
     documents = features.select(feature.alias("feature")).mapInArrow(frame, "value string")
     # Spark's first task writes a file even without rows, which would not be valid JSON. It does not do so
     # inside a partition folder.
-    writer = documents.withColumn("format", F.lit("geojson")).write.partitionBy("format").mode("overwrite")
-    writer.options(maxRecordsPerFile=1, partitionOverwriteMode="static", compression="none").text(str(path))
+    marked = documents.withColumn("format", F.lit("geojson"))
+    write_result(marked, path, "text", ["format"], maxRecordsPerFile="1", compression="none")
+    folder = Location(features.sparkSession, path) / "format=geojson"
+    for name in folder.children():
+        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.geojson")

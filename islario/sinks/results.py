@@ -1,6 +1,7 @@
 """Tables at fixed locations, which each run replaces."""
 
 import hashlib
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,9 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Markers and work folders, data files, and partition folders.
+_WRITTEN_BY_SPARK = re.compile(r"_|\.spark-staging|part-|\w+=")
+
 
 def output_folder(spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None) -> Location:
     """Where a job writes: ``output_dir``, or else a place in the shared folder that is fixed per data folder."""
@@ -30,6 +34,12 @@ def output_folder(spark: SparkSession, data_dir: PathLike, output_dir: PathLike
     return shared_folder(spark) / "islario-output" / hashlib.sha256(source.encode()).hexdigest()[:16]
 
 
+def _require_replaceable(location: Location) -> None:
+    """A mistyped path must not cost anyone their files: only a table, whole or half written, is replaced."""
+    if not (location / "_SUCCESS").exists() and not all(map(_WRITTEN_BY_SPARK.match, location.children())):
+        raise FileExistsError(f"{location} holds files that are not a table, and is not replaced")
+
+
 def write_result(
     df: DataFrame, path: PathLike, fmt: str = "parquet", partition_by: Sequence[str] = (), **options: str
 ) -> DataFrame:
@@ -37,6 +47,7 @@ def write_result(
 
     It is read with the written schema, so that a partition value such as ``'07'`` stays text.
     """
+    _require_replaceable(Location(df.sparkSession, path))
     options = {**(_CSV_OPTIONS if fmt == "csv" else {}), **options}
     writer = df.write.format(fmt).mode("overwrite").options(partitionOverwriteMode="static", **options)
     writer.partitionBy(*partition_by).save(str(path))

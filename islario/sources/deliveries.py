@@ -17,7 +17,7 @@ FOLDER_OPTIONS = {"recursiveFileLookup": "true"}
 
 
 def delivery_path(spark: SparkSession, data_dir: PathLike, name: str) -> Location:
-    """Where a data folder keeps a delivery: the folder ``<name>`` or the archive ``<name>.parquet``."""
+    """Where a data folder keeps a delivery: the file or folder ``<name>``, or the archive ``<name>.parquet``."""
     candidates = [Location(spark, data_dir) / entry for entry in (name, f"{name}.parquet")]
     for candidate in candidates:
         if candidate.exists():

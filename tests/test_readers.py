@@ -16,7 +16,7 @@ from islario.functions import geometry
 from islario.functions.text import MISSING_MARKS
 from islario.plans import ingest
 from islario.sources.delimited import DelimitedLayout, parse_delimited, read_csv, read_delimited
-from islario.sources.deliveries import read_files
+from islario.sources.deliveries import read_delivery, read_files
 from islario.sources.geojson import read_geojson
 from islario.sources.tables import read_observations
 from islario.sources.workbook import read_xlsx
@@ -95,7 +95,7 @@ def test_long_fields_and_files_are_read_whole(spark):
 
 
 def test_faulty_income_files_and_records_are_quarantined(spark, awkward_dir, tmp_path):
-    loaded = ingest.load_delivery(spark, awkward_dir, "income_files", tmp_path)
+    loaded = ingest.load_delivery(read_delivery(spark, awkward_dir, "income_files"), "income_files", tmp_path)
     repeated = [("malformed value", 'Agaete,35001,2023,Pensiones,"12,5"'), ("wrong number of fields", "too,few")]
     assert_same_rows(
         loaded.quarantined.select("file_id", "reason", "record"),
@@ -106,7 +106,7 @@ def test_faulty_income_files_and_records_are_quarantined(spark, awkward_dir, tmp
             (6, "empty file", None),
         ],
     )
-    assert spark.read.parquet(str(tmp_path / "income_files/status=accepted")).count() == loaded.accepted.count() == 13
+    assert spark.read.parquet(str(tmp_path / "status=accepted")).count() == loaded.accepted.count() == 13
 
 
 def test_unreadable_headers_and_encodings(spark):
@@ -120,8 +120,9 @@ def test_unreadable_headers_and_encodings(spark):
 
 @pytest.mark.parametrize("name", ingest.DELIVERIES)
 def test_a_folder_of_files_loads_like_their_archive(spark, awkward_dir, tmp_path, name):
-    loose = ingest.load_delivery(spark, awkward.write_raw_files(tmp_path / "raw data"), name, tmp_path / "loose")
-    packed = ingest.load_delivery(spark, awkward_dir, name, tmp_path / "packed")
+    raw_dir = awkward.write_raw_files(tmp_path / "raw data")
+    loose = ingest.load_delivery(read_delivery(spark, raw_dir, name), name, tmp_path / "loose")
+    packed = ingest.load_delivery(read_delivery(spark, awkward_dir, name), name, tmp_path / "packed")
     assert {row.file_name for row in loose.accepted.collect()} == {"año 2024+1.dat"}
     for part in ("accepted", "quarantined"):
         assert_same_rows(*(getattr(side, part).drop("file_name", "published_at") for side in (loose, packed)))

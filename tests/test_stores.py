@@ -44,6 +44,14 @@ def test_a_result_replaces_the_last_and_keeps_its_types(spark, tmp_path, fmt):
     assert_same_rows(write_result(table(spark, rows, schema), tmp_path / "result", fmt, ["province"]), rows)
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_result(spark.range(1), path)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_cleaned_and_quarantined_rows_add_up_to_the_input(spark, awkward_dir, tmp_path):
     def quarantined(name):
         return spark.read.parquet(str(tmp_path / name / "status=quarantined")).count()
@@ -127,7 +135,7 @@ def test_applying_register_files_again_changes_nothing(spark, awkward_dir, tmp_p
 
 def test_every_exported_file_is_a_whole_feature_collection(spark, tmp_path):
     def exported():
-        return [json.loads(path.read_bytes(), parse_constant=pytest.fail) for path in tmp_path.rglob("part-*")]
+        return [json.loads(path.read_bytes(), parse_constant=pytest.fail) for path in tmp_path.rglob("*.geojson")]
 
     rings = [box(0, 0, 4), box(1, 1)]
     shapes = features(spark, *[polygon(*rings)] * 5).coalesce(1)
