@@ -113,9 +113,12 @@ class Report:
             "income_choropleth_unmappable": partial(analyses.unmappable_observations, observations, scope.year),
         }
 
-    def publish(self, publication: Publication, log_changes: bool = False) -> Edition:
-        """Complete the publication's draft and make it the current edition."""
-        tables = self.tables()
+    def publish(self, publication: Publication, log_changes: bool = False, carry_over: Sequence[str] = ()) -> Edition:
+        """Complete the publication's draft and make it the current edition.
+
+        Tables in ``carry_over``, whose sources the caller knows to be unchanged, are copied from the last edition.
+        """
+        tables = self.tables() | {name: partial(publication.current().read, name) for name in carry_over}
         draft = publication.open_draft(self.inputs)
         draft.complete(tables)
         compared = [name for name in tables if log_changes and name not in SIDE_REPORTS]
@@ -179,14 +182,16 @@ def report_from_tables(
     island: str = ISLAND,
     province: str = PROVINCE,
     year: int = REPORT_YEAR,
+    log_changes: bool = False,
 ) -> DataFrame:
     """Publish the report from the loaded tables, finishing a stopped run if there is one.
 
-    The analyses appear in ``<output_dir>/table_report/current``. ``attempt`` tells which run made each.
+    The analyses appear in ``<output_dir>/table_report/current``. ``attempt`` tells which run made each. With
+    ``log_changes``, the edition's log entry counts the rows added and removed since the last edition.
     """
     publication = Publication(output_folder(spark, data_dir, output_dir) / "table_report")
     report = Report.on_tables(spark, data_dir, Scope(territory, island, province, year))
-    return describe_edition(report.publish(publication)).drop("valued_rows")
+    return describe_edition(report.publish(publication, log_changes)).drop("valued_rows")
 
 
 def report_refresh_changes(
@@ -195,9 +200,10 @@ def report_refresh_changes(
     """Show how the income figures published from ``since`` onwards change the report.
 
     The report as it stood before is published first, then replaced by an edition on all figures, whose log
-    entry counts the changes. Both stay readable in ``<output_dir>/refreshed_report``.
+    entry counts the changes. The census is not read a second time. Both editions stay readable in
+    ``<output_dir>/refreshed_report``.
     """
     publication = Publication(output_folder(spark, data_dir, output_dir) / "refreshed_report")
     report = Report.on_tables(spark, data_dir)
     report.published_before(since).publish(publication)
-    return describe_changes(report.publish(publication, log_changes=True))
+    return describe_changes(report.publish(publication, log_changes=True, carry_over=[report.education_table]))

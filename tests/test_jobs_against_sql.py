@@ -13,12 +13,18 @@ from tests.support import Collected, assert_matches_sql, rows_of
 JOBS = available_jobs()
 
 
-def _statement(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+def _statements() -> dict[str, str]:
+    """The constants of the ``_sql`` module beside each job module, under the name of the job that each states."""
+    modules = sorted({f"{job.__module__}_sql" for job in JOBS.values()})
+    return {
+        name.lower(): statement
+        for module in filter(find_spec, modules)
+        for name, statement in vars(import_module(module)).items()
+        if name.isupper() and not name.startswith("_") and "SELECT" in statement
+    }
 
 
-STATED = [name for name in JOBS if _statement(name)]
+STATEMENTS = _statements()
 
 # These describe their inputs or outputs, so they have something to say even about empty tables.
 ROWS_WITHOUT_INPUT = {
@@ -50,9 +56,9 @@ def outcomes(request, spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("folder", ["tiny_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_statement(request, outcomes, name, folder):
-    assert_matches_sql(outcomes[name, folder].result(), _statement(name), request.getfixturevalue(folder))
+    assert_matches_sql(outcomes[name, folder].result(), STATEMENTS[name], request.getfixturevalue(folder))
 
 
 @pytest.mark.parametrize("folder", ["empty_dir"])

@@ -109,6 +109,16 @@ def test_full_run_from_raw_files_is_repeatable(spark, tmp_path):
     assert published.columns == ["municipio", "territorio_code", "anio", "tipo_renta", "valor", "nota"]
 
 
+def test_a_refresh_keeps_the_earlier_edition_and_logs_what_changed(spark, awkward_dir, tmp_path):
+    changes = {row.analysis: row for row in report.report_refresh_changes(spark, awkward_dir, tmp_path).collect()}
+    earlier, later = Publication(Location(spark, tmp_path / "refreshed_report")).editions()
+    assert [name for name, counts in later.entry["changes"].items() if not counts["changed"]] == [
+        "education_level_shares"
+    ]
+    assert earlier.read("income_trend").count() == changes["income_trend"].rows_before
+    assert later.read("income_trend").count() == changes["income_trend"].rows_after
+
+
 def test_full_run_writes_nothing_if_an_input_is_missing(spark, tmp_path):
     for name in ("income_files", "territory_files", "education_workbooks"):
         write_table(tmp_path / f"{name}.parquet", name, [])
