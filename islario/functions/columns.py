@@ -11,9 +11,9 @@ def as_column(col: ColumnOrName) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks, as file headers may."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """How to select exactly this name, even if it holds dots or backticks, as file headers may."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def computed_once(col: Column) -> Column:

@@ -1,4 +1,5 @@
 """Table operators: functions from DataFrames to a DataFrame that know nothing of a particular source.
 
-Column names that start with an underscore are reserved for the operators' working columns.
+Columns are named by plain identifiers, so rename file headers first. Names that start with an underscore are
+reserved for the operators' working columns.
 """

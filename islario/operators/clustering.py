@@ -2,7 +2,8 @@
 
 A single start can settle far from the best clustering, and restarts over a large table are costly. So many
 starts are tried on a weighted summary of fixed size (Bachem, Lucic and Krause, "Scalable k-means clustering via
-lightweight coresets", 2018), and only the best one is run to convergence on the table.
+lightweight coresets", 2018), and only the best one is run to convergence on the table. MLlib's ``KMeans``
+cannot do this last step, as it takes no starting centres.
 """
 
 from collections.abc import Sequence

@@ -58,7 +58,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = remaining.frame.join(merged.frame.toDF("a", "host_a"), "a").join(merged.frame.toDF("b", "host_b"), "b")
         remaining = _distinct_links(moved.selectExpr("host_a AS a", "host_b AS b"))
 
-    labels = remaining.frame.coalesce(1).mapInArrow(_union_find, "node long, label long")
+    labels = remaining.as_one_block().mapInArrow(_union_find, "node long, label long")
     for merged in reversed(merges):
         inherited = merged.join(labels.toDF("host", "label"), "host", "left")
         labels = materialize(inherited.selectExpr("node", "coalesce(label, host) AS label")).frame
@@ -114,6 +114,7 @@ def spread_inwards(nodes: DataFrame, links: DataFrame, node: str, layer: str, va
     def finish(key: tuple, inroads: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(_last_waves(inroads, wave), columns=["node", "value", "wave"]).assign(layer=key[0])
 
+    # A remainder that is still large has no offers, so no wave would reach it.
     filled = pending.frame.where(F.lit(pending.fits_one_task)).groupBy("layer").applyInPandas(finish, given.schema)
     if wave > 1:
         filled = filled.unionByName(spark.read.schema(given.schema).parquet(str(stored_waves)))

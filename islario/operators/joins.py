@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from islario.functions.columns import afresh, named
+from islario.functions.columns import afresh, quoted
 from islario.runtime.scratch import Stored, materialize
 from islario.runtime.session import shuffle_width, task_rows
 
@@ -89,4 +89,4 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
 def filter_by_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, where: Column) -> DataFrame:
     """Keep the facts whose key equals that of a dimension row satisfying ``where``; rows never multiply."""
     wanted = dim.where(where).select(F.col(dim_key).alias(fact_key)).distinct()
-    return join_summary(fact, wanted, [fact_key], "left_semi").select(*map(named, fact.columns))
+    return join_summary(fact, wanted, [fact_key], "left_semi").select(*map(quoted, fact.columns))

@@ -1,4 +1,7 @@
-"""Linear models. Spark aggregates the moments; only a matrix of features by features reaches the application."""
+"""Linear models. Spark aggregates the moments; only a matrix of features by features reaches the application.
+
+A fitted model is a plain column expression, so scoring needs no vectors and stays in generated code.
+"""
 
 from collections.abc import Sequence
 

@@ -1,6 +1,7 @@
 """Numbering, ranking and running totals over groups of any size."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ def running_totals(
     """
     window = OrderedWindow(partition_by, order_by, totals=list(totals))
     stored = materialize(df.withColumns(dict(totals)))
-    if stored.fits_one_task or (partition_by and evenly_spread(stored.frame, partition_by)):
+    if stored.fits_one_task:
+        return replace(window, partition_by=["_block", *partition_by]).apply(stored.as_one_block()).drop("_block")
+    if partition_by and evenly_spread(stored.frame, partition_by):
         return window.apply(stored.frame)
     return window.apply_in_blocks(stored)
 
@@ -59,6 +62,6 @@ def ordered_category(table: DataFrame | Stored, col: str, out: str, descending:
     order = F.desc_nulls_last(col) if descending else F.asc_nulls_last(col)
     df = table.frame if isinstance(table, Stored) else table
     if isinstance(table, Stored) and table.fits_one_task:
-        rank = F.dense_rank().over(Window.orderBy(order)).cast("long") - 1
-        return df.withColumn(out, F.when(F.isnotnull(col), rank))
+        rank = F.dense_rank().over(Window.partitionBy("_block").orderBy(order)).cast("long") - 1
+        return table.as_one_block().select(*df.columns, F.when(F.isnotnull(col), rank).alias(out))
     return df.join(number_rows(distinct_values(df, col), [order], out), col, "left").select(*df.columns, out)

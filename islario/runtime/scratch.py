@@ -47,8 +47,15 @@ class Stored:
 
     @property
     def fits_one_task(self) -> bool:
+        """Whether the counted rows are within the session's ``task_rows``."""
         return self.rows <= task_rows(self.frame.sparkSession)
 
+    def as_one_block(self) -> DataFrame:
+        """A table that ``fits_one_task`` as a single ``_block``, which a window can sort without a shuffle."""
+        if not self.fits_one_task:
+            raise ValueError(f"{self.rows} rows are too many for one task")
+        return self.frame.coalesce(1).withColumn("_block", F.spark_partition_id())
+
     def with_row_hash(self, out: str) -> DataFrame:
         """Add a number that tells identical rows apart and, unlike a random one, survives a task's retry."""
         return self.frame.withColumn(out, F.expr("xxhash64(_metadata.file_name, _metadata.row_index)"))

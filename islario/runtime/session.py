@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,10 +15,14 @@ T = TypeVar("T")
 TASK_ROWS_SETTING = "spark.islario.task.rows"
 DEFAULT_TASK_ROWS = 50_000
 
-_DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column expression costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to anything that the cluster or the caller has set.
+_DEFAULT_SETTINGS = {
     # Split a hot join key even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Deliveries are many tiny files, and a megabyte of the tables already holds a task's worth of rows.
@@ -33,10 +37,11 @@ _DEFAULT_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to the jobs. They also run in any other session, in any time zone."""
-    conf = SparkConf().setAppName("islario").setAll(list({**_DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("islario").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _DEFAULT_SETTINGS.items():
+        set_default(spark, key, value)
+    return spark
 
 
 def set_default(spark: SparkSession, key: str, value: str) -> None:
@@ -62,9 +67,14 @@ def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     return scan.repartition(cores, unique_key) if len(scan._jdf.inputFiles()) < cores else scan
 
 
-def local_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
+def as_schema(schema: StructType | str) -> StructType:
+    """A schema given as itself or as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def local_table(spark: SparkSession, rows: Sequence[dict], schema: StructType | str) -> DataFrame:
     """A handful of rows as a table that is part of the plan, so that reading it starts no Python worker."""
-    declared = StructType.fromDDL(schema)
+    declared = as_schema(schema)
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(declared)), declared)
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from islario.functions.columns import named
+from islario.functions.columns import quoted
 from islario.runtime.location import Location, PathLike
 from islario.runtime.scratch import shared_folder
 from islario.runtime.session import set_default
@@ -52,7 +52,7 @@ def write_result(
     writer = df.write.format(fmt).mode("overwrite").options(partitionOverwriteMode="static", **options)
     writer.partitionBy(*partition_by).save(str(path))
     stored = df.sparkSession.read.format(fmt).options(**options).schema(df.schema).load(str(path))
-    return stored.select(*map(named, df.columns)) if partition_by else stored
+    return stored.select(*map(quoted, df.columns)) if partition_by else stored
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from islario.operators.aggregates import latest_per_key
 from islario.runtime.location import Location
+from islario.runtime.session import local_table
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,8 @@ class UpsertTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         paths = [str(self.location / "data" / folder) for folder in folders]
-        return self.location.spark.read.schema(self.schema).parquet(*paths)
+        spark = self.location.spark
+        return spark.read.schema(self.schema).parquet(*paths) if paths else local_table(spark, [], self.schema)
 
     def _commit(self, version: int, untouched: dict[str, str], rows: DataFrame) -> None:
         name = uuid.uuid4().hex

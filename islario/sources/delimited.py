@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from islario.functions.columns import computed_once, named
+from islario.functions.columns import computed_once, quoted
 from islario.functions.text import null_if_missing_mark
 from islario.runtime.location import PathLike
-from islario.sources.inputs import as_schema, load_input
+from islario.runtime.session import as_schema
+from islario.sources.inputs import load_input
 
 _BYTE_ORDER_MARK = chr(0xFEFF)
 
@@ -31,7 +32,7 @@ def _infer_types(text: DataFrame) -> dict[str, str]:
         fits = [F.when(F.every(value.rlike(pattern)), kind) for kind, pattern in _INFERRED_TYPES.items()]
         return F.coalesce(*fits, F.lit("string"))
 
-    return text.agg(*(narrowest(named(name)).alias(name) for name in text.columns)).first().asDict()
+    return text.agg(*(narrowest(F.col(quoted(name))).alias(name) for name in text.columns)).first().asDict()
 
 
 def read_delimited(
@@ -45,11 +46,11 @@ def read_delimited(
     """
     options = {"header": True, "sep": sep, "escape": '"', "enforceSchema": False, "multiLine": multiline}
     raw = load_input(spark.read.format("csv").options(**options), path)
-    text = raw.select(*(null_if_missing_mark(named(name)).alias(name) for name in raw.columns))
+    text = raw.select(*(null_if_missing_mark(quoted(name)).alias(name) for name in raw.columns))
     types = {column.name: column.dataType for column in as_schema(schema)} if schema else _infer_types(text)
     if absent := sorted(types.keys() - set(text.columns)):
         raise ValueError(f"The header of {path} lacks {absent}")
-    return text.select(*(named(name).cast(types.get(name, "string")).alias(name) for name in text.columns))
+    return text.select(*(F.col(quoted(name)).cast(types.get(name, "string")).alias(name) for name in text.columns))
 
 
 def read_csv(

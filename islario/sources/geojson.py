@@ -9,9 +9,8 @@ from pyspark.sql.types import StructType
 from islario.functions.codes import digits_to_code
 from islario.functions.columns import computed_once
 from islario.runtime.location import PathLike
-from islario.runtime.session import set_default
+from islario.runtime.session import as_schema, set_default
 from islario.sources.deliveries import read_files, require_readable
-from islario.sources.inputs import as_schema
 
 # Features are variants so that one with an odd shape cannot make its whole file unreadable.
 _COLLECTION_TYPE = "struct<type:string,features:array<variant>>"

@@ -1,10 +1,9 @@
-"""What all readers share: opening an input location, telling whether it changed, and declaring schemas."""
+"""What all readers share: opening an input location, and telling whether it has changed."""
 
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
 
 from islario.runtime.location import PathLike
 
@@ -24,8 +23,3 @@ def fingerprint(spark: SparkSession, paths: Sequence[PathLike]) -> str:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([str(path) for path in paths])
     count, checksum = files.selectExpr("count(1)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
     return f"{count} files, {checksum}"
-
-
-def as_schema(schema: StructType | str) -> StructType:
-    """A schema given as itself or as DDL text."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

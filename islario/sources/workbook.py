@@ -12,8 +12,8 @@ from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, Str
 from islario.functions.dates import parse_timestamp, serial_to_date
 from islario.functions.text import null_if_missing_mark
 from islario.runtime.location import PathLike
+from islario.runtime.session import as_schema
 from islario.sources.deliveries import read_files, require_readable
-from islario.sources.inputs import as_schema
 from islario.sources.xlsx_cells import DAMAGE, sheet_cells
 
 _CELL_TYPE = pa.struct([("text", pa.string()), ("numeric", pa.bool_())])

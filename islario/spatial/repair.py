@@ -21,11 +21,11 @@ DEFAULT_SNAP = 1e-9
 _SIDES = ("on_left", "on_right")
 
 
-def _ring_sides(edges: DataFrame) -> DataFrame:
-    """For each distinct edge and each ring around it, whether the ring is ``on_left`` and ``on_right`` of it.
+def _ray_hits(edges: DataFrame) -> DataFrame:
+    """Each distinct edge with the ring edges that a ray from its middle (``x``, ``y``) to the east meets.
 
-    A ray runs east from the edge's middle. Rings are cut into bands about one edge high, so the ray is joined
-    to the few edges at its height and never to a whole ring.
+    ``is_own`` marks the edge itself. Only rings around the middle are looked at, and they are cut into bands
+    about one edge high, so a ray is joined to the few edges at its height and never to a whole ring.
     """
     rings = edges.groupBy(*RING_KEY).agg(
         F.expr("min(x1) AS min_x"),
@@ -49,27 +49,28 @@ def _ring_sides(edges: DataFrame) -> DataFrame:
     itself = " AND ".join(f"wall_{name} = {name}" for name in EDGE)
     in_the_way = """(wall_y1 > y) != (wall_y2 > y)
         AND ((wall_x1 - x) * (wall_y2 - y) > (wall_x2 - x) * (wall_y1 - y)) = (wall_y2 > wall_y1)"""
-    hits = rays.join(walls.hint("merge"), [*RING_KEY, "band"]).where(f"({itself}) OR ({in_the_way})")
-    counted = hits.groupBy(*EDGE, "y", *RING_KEY).agg(
-        F.expr(f"count_if(NOT ({itself})) % 2 = 1 AS ray_inside"), F.expr(f"bool_or({itself}) AS on_ring")
-    )
-    # The ray leaves a rising edge on its right, and a falling or level edge on its left.
-    rising = "y1 <= y AND y < y2"
-    return counted.selectExpr(
-        *EDGE,
-        *RING_KEY,
-        f"ray_inside != (on_ring AND ({rising})) AS on_left",
-        f"ray_inside != (on_ring AND NOT ({rising})) AS on_right",
-    )
+    met = rays.join(walls.hint("merge"), [*RING_KEY, "band"]).selectExpr("*", f"{itself} AS is_own")
+    return met.where(f"is_own OR ({in_the_way})")
 
 
 def _polygon_sides(shapes: DataFrame, snap: float) -> DataFrame:
     """For each edge of the map and each polygon around it, whether that lies ``on_left`` and ``on_right``."""
     edges = node_edges(ring_edges(shapes.select("feature_id", "polygons")), snap)
-    # An edge that a ring runs along twice encloses nothing.
-    odd = edges.groupBy(*RING_KEY, *EDGE).agg(F.expr("count(1) % 2 = 1 AS is_odd")).where("is_odd").drop("is_odd")
-    in_exterior_only = (F.expr(f"max(IF({side}, ring_idx, -1)) = 0 AS {side}") for side in _SIDES)
-    return _ring_sides(materialize(odd).frame).groupBy(*EDGE, "feature_id", "polygon_idx").agg(*in_exterior_only)
+    # Every edge passed toggles its ring's hash, which leaves the hashes of just the rings that one is inside.
+    # An edge that a ring runs along twice thus encloses nothing.
+    toggled = (
+        _ray_hits(edges)
+        .groupBy(*EDGE, "y", "feature_id", "polygon_idx")
+        .agg(
+            F.expr("bit_xor(IF(is_own, 0, xxhash64(ring_idx))) = xxhash64(0) AS ahead"),
+            F.expr("bit_xor(xxhash64(ring_idx)) = xxhash64(0) AS behind"),
+        )
+    )
+    # The ray leaves a rising edge on its right, and a falling or level edge on its left.
+    rising = "y1 <= y AND y < y2"
+    return toggled.selectExpr(
+        *EDGE, "feature_id", f"IF({rising}, behind, ahead) AS on_left", f"IF({rising}, ahead, behind) AS on_right"
+    )
 
 
 def _owners(sides: DataFrame) -> DataFrame:
