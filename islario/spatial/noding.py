@@ -41,6 +41,12 @@ class _Edge(NamedTuple):
         return ", ".join([*self, x, y, applies])
 
 
+def snapped(ordinate: str, tolerance: float) -> str:
+    """An ordinate to a tenth of the tolerance, so that positions which differ by numeric noise become equal."""
+    steps = float(round(10 / tolerance))
+    return f"rint(({ordinate}) * {steps}D) / {steps}D"
+
+
 def _with_boxes(edges: DataFrame, margin: float) -> DataFrame:
     lows = (f"least({axis}1, {axis}2) - {margin}D AS min_{axis}" for axis in "xy")
     highs = (f"greatest({axis}1, {axis}2) + {margin}D AS max_{axis}" for axis in "xy")
@@ -63,9 +69,7 @@ def _find_cuts(pairs: DataFrame, tolerance: float) -> DataFrame:
     )
     meeting = materialize(tested.where(" OR ".join([*resting, "_crosses"]))).frame
 
-    # Crossings are rounded well within the tolerance, so that several lines through one point agree on it.
-    scale = float(round(10 / tolerance))
-    crossing = [f"rint(({axis}1 + ({axis}2 - {axis}1) * _along) * {scale}D) / {scale}D" for axis in "xy"]
+    crossing = [snapped(f"{axis}1 + ({axis}2 - {axis}1) * _along", tolerance) for axis in "xy"]
     cuts = [edge.cut(*end, name) for (edge, end), name in zip(ends, resting, strict=True)]
     cuts += [edge.cut(*crossing, f"NOT ({' OR '.join(resting)})") for edge in (one, other)]
     found = meeting.selectExpr(f"stack({len(cuts)}, {', '.join(cuts)}) AS (x1, y1, x2, y2, x, y, _applies)")
@@ -84,12 +88,13 @@ def _split(edges: DataFrame, cuts: DataFrame) -> DataFrame:
 
 
 def node_edges(edges: DataFrame, tolerance: float) -> DataFrame:
-    """Split undirected edges where they cross, or where another's end lies within ``tolerance`` of them.
+    """Split edges where they cross, or where another's end lies within ``tolerance`` of them.
 
-    The parts keep their edge's other columns. A split bends an edge very slightly, which may make it meet
-    others, so the surroundings of split edges are searched again until nothing is found.
+    The parts are undirected, ``snapped``, and keep their edge's other columns. A split bends an edge very
+    slightly, which may make it meet others, so its surroundings are searched again until nothing is found.
     """
-    edges = materialize(edges).frame
+    on_grid = edges.withColumns({name: F.expr(snapped(name, tolerance)) for name in EDGE})
+    edges = materialize(undirected(on_grid).where("x1 != x2 OR y1 != y2")).frame
     suspects = _with_boxes(edges, tolerance)
     grids = Grids.fitted_to(suspects)
     for _ in range(_MAX_PASSES):

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from islario.operators.joins import join_summary
 from islario.runtime.scratch import materialize
 from islario.spatial.grid import Grids
-from islario.spatial.noding import node_edges
-from islario.spatial.shapes import EDGE, RING_KEY, ring_edges
+from islario.spatial.noding import node_edges, snapped
+from islario.spatial.shapes import EDGE, RING_KEY, directed_edges, explode_rings
 from islario.spatial.tracing import trace_polygons
 
 # In degrees, about a tenth of a millimetre.
@@ -55,7 +55,7 @@ def _ray_hits(edges: DataFrame) -> DataFrame:
 
 def _polygon_sides(shapes: DataFrame, snap: float) -> DataFrame:
     """For each edge of the map and each polygon around it, whether that lies ``on_left`` and ``on_right``."""
-    edges = node_edges(ring_edges(shapes.select("feature_id", "polygons")), snap)
+    edges = node_edges(directed_edges(explode_rings(shapes.select("feature_id", "polygons"))), snap)
     # Every edge passed toggles its ring's hash, which leaves the hashes of just the rings that one is inside.
     # An edge that a ring runs along twice thus encloses nothing.
     toggled = (
@@ -78,9 +78,10 @@ def _owners(sides: DataFrame) -> DataFrame:
     return sides.groupBy(*EDGE).agg(*(F.expr(f"max(IF({side}, feature_id, NULL)) AS owner_{side}") for side in _SIDES))
 
 
-def _drawing(polygons: str) -> Column:
+def _drawing(polygons: str, snap: float) -> Column:
     """A form of the polygons that ignores their order, each ring's starting position and its winding."""
-    step = "(a, b) -> xxhash64(a[0], a[1]) ^ xxhash64(b[0], b[1])"
+    ends = (f"xxhash64({snapped(f'{end}[0]', snap)}, {snapped(f'{end}[1]', snap)})" for end in "ab")
+    step = f"(a, b) -> {' ^ '.join(ends)}"
     steps = f"zip_with(slice(ring, 1, greatest(size(ring) - 1, 0)), slice(ring, 2, size(ring)), {step})"
     rings = f"transform(rings, (ring, index) -> struct(index = 0, sort_array({steps})))"
     return F.expr(f"sort_array(transform({polygons}, rings -> sort_array({rings})))")
@@ -92,7 +93,7 @@ def repair_polygons(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
     Rings count as closed and are filled by the even-odd rule, so a bow tie becomes two polygons and flat rings
     and spikes vanish. Holes are cut from their own polygon, and a feature's polygons are united. Where features
     overlap, the greatest ``feature_id`` keeps the ground, as when the map is drawn. A position within ``snap``
-    of an edge is taken to lie on it; no stored position is moved.
+    of an edge is taken to lie on it; digits below a tenth of ``snap`` are dropped.
     """
     borders = _owners(_polygon_sides(shapes, snap)).where("NOT owner_on_left <=> owner_on_right")
     directed = borders.selectExpr(
@@ -113,7 +114,7 @@ def repair_features(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
         F.when(F.zeroifnull(F.array_size("polygons")) == 0, "no_polygons")
         .when(unresolved, "unresolved")
         .when(F.isnull("_repaired"), "removed")
-        .when(_drawing("polygons") == _drawing("_repaired"), "valid")
+        .when(_drawing("polygons", snap) == _drawing("_repaired", snap), "valid")
         .otherwise("repaired")
     )
     polygons = F.when(unresolved, F.col("polygons")).otherwise(F.col("_repaired"))

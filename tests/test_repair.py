@@ -89,6 +89,13 @@ def test_every_spot_of_a_tangle_goes_to_the_feature_drawn_last(spark, on_lattice
         assert [number for number, polygons in repaired.items() if plane.covers(polygons, spot)] == drawn[-1:]
 
 
+def test_borders_that_differ_by_numeric_noise_become_one(spark):
+    shapes = shapes_of(spark, polygon(box(0, 0, 0.1 + 0.2)), polygon(box(0.3, 0, 0.3)))
+    rows = repair_features(shapes).collect()
+    assert [row.outcome for row in rows] == ["valid", "valid"]
+    assert {(1, 2), (2, 1)} < _neighbours(by_feature(rows))
+
+
 def test_hidden_ground_is_charged_to_the_feature_on_top(spark):
     shapes = shapes_of(spark, polygon(box(0, 0, 4)), polygon(box(2, 0, 4)), polygon(box(3, 3, 2)), polygon(box(6, 0)))
     assert_same_rows(hidden_areas(shapes), [(1, 2, 7.0), (1, 3, 1.0), (2, 3, 2.0)])
