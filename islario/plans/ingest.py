@@ -23,7 +23,7 @@ from islario.operators.joins import join_summary
 from islario.operators.reshape import union_all
 from islario.runtime.location import PathLike
 from islario.runtime.scratch import materialize
-from islario.sinks.results import Screened, output_folder, write_screened
+from islario.sinks.results import Screened, output_folder, read_screened, write_screened
 from islario.sources.delimited import open_delimited
 from islario.sources.deliveries import read_delivery
 from islario.sources.geojson import open_geojson
@@ -37,13 +37,14 @@ DELIVERIES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def load_delivery(files: DataFrame, kind: str, path: PathLike) -> Screened:
+def load_delivery(files: DataFrame, kind: str, path: PathLike, already_stored: bool = False) -> Screened:
     """Parse files of one of the ``DELIVERIES`` and store their table and its quarantine at ``path``.
 
     Rows keep their file's id, name and date, and a bad text record is kept as written.
     """
     records = DELIVERIES[kind](files)
-    return write_screened(records, path, evidence=["record"] if "record" in records.columns else [])
+    evidence = ["record"] if "record" in records.columns else []
+    return (read_screened if already_stored else write_screened)(records, path, evidence)
 
 
 def _loaded(spark: SparkSession, data_dir: PathLike, kind: str, output_dir: PathLike | None) -> DataFrame:

@@ -18,7 +18,7 @@ from islario.plans.ingest import DELIVERIES, load_delivery
 from islario.runtime.location import Location, PathLike
 from islario.runtime.session import local_table, run_together
 from islario.sinks.editions import Edition, Publication
-from islario.sinks.results import output_folder
+from islario.sinks.results import Screened, output_folder
 from islario.sources.deliveries import delivery_path, read_files
 from islario.sources.inputs import fingerprint
 from islario.sources.tables import (
@@ -69,11 +69,26 @@ class Report:
         return cls(*sources, fingerprint(spark, [table_path(data_dir, name) for name in TABLE_SCHEMAS]), scope)
 
     @classmethod
-    def on_files(cls, paths: Mapping[str, Location], loaded: Location, scope: Scope = Scope()) -> "Report":
-        """The report on raw files, given by kind of delivery. They are parsed once, into ``loaded``."""
+    def on_files(
+        cls, paths: Mapping[str, Location], loaded: Location, scope: Scope = Scope(), resume: bool = False
+    ) -> "Report":
+        """The report on raw files, given by kind of delivery. They are parsed once, into ``loaded``.
+
+        With ``resume``, tables that an earlier attempt made there from the same files are used as they are.
+        """
         spark = loaded.spark
         version = fingerprint(spark, list(paths.values()))
-        loads = [partial(load_delivery, read_files(spark, paths[kind]), kind, loaded / kind) for kind in DELIVERIES]
+
+        def load(kind: str) -> Screened:
+            # The stamp lies inside the table, so it vanishes as soon as the table is being replaced.
+            stamp = loaded / kind / "_made_from"
+            reusable = resume and stamp.exists() and stamp.read_json() == version
+            table = load_delivery(read_files(spark, paths[kind]), kind, loaded / kind, already_stored=reusable)
+            if not reusable:
+                stamp.create_json(version)
+            return table
+
+        loads = [partial(load, kind) for kind in DELIVERIES]
         income, register, features, education = (table.accepted for table in run_together(spark, *loads))
         return cls(
             income.drop("file_id", "file_name", "published_at"),
@@ -168,9 +183,10 @@ def report_full_run(
     """
     entries = zip(DELIVERIES, (income_files, territory_files, boundary_files, education_workbooks), strict=True)
     paths = {kind: delivery_path(spark, data_dir, entry) for kind, entry in entries}
-    folder = output_folder(spark, data_dir, output_dir) / "report"
-    report = Report.on_files(paths, folder / "loaded", Scope(territory, island, province, year))
-    return describe_edition(report.publish(Publication(folder))).drop("attempt")
+    publication = Publication(output_folder(spark, data_dir, output_dir) / "report")
+    scope = Scope(territory, island, province, year)
+    report = Report.on_files(paths, publication.location / "loaded", scope, resume=publication.has_draft())
+    return describe_edition(report.publish(publication)).drop("attempt")
 
 
 def report_from_tables(

@@ -63,6 +63,10 @@ class Publication:
         folders = self._folders()
         return self._edition(folders[-1]) if folders else None
 
+    def has_draft(self) -> bool:
+        """Whether an edition was begun and not published."""
+        return (self.location / "draft").exists()
+
     def open_draft(self, inputs: str) -> "Draft":
         """Begin an attempt at the next edition.
 

@@ -86,3 +86,8 @@ def write_screened(rows: DataFrame, path: PathLike, evidence: Sequence[str] = ()
     # A task that may hold only one file open would sort all its rows by status first.
     set_default(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4")
     return split_by_status(write_result(with_status(rows, evidence), path, partition_by=["status"]), evidence)
+
+
+def read_screened(like: DataFrame, path: PathLike, evidence: Sequence[str] = ()) -> Screened:
+    """What ``write_screened`` has stored at ``path`` for rows with the columns of ``like``."""
+    return split_by_status(like.sparkSession.read.schema(with_status(like).schema).parquet(str(path)), evidence)

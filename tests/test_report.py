@@ -109,6 +109,22 @@ def test_full_run_from_raw_files_is_repeatable(spark, tmp_path):
     assert published.columns == ["municipio", "territorio_code", "anio", "tipo_renta", "valor", "nota"]
 
 
+def test_a_resumed_full_run_parses_no_file_again(spark, awkward_dir, tmp_path, monkeypatch):
+    def parsed_files():
+        return set((tmp_path / "report/loaded").rglob("*.parquet"))
+
+    def die(*_, **__):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("islario.domain.analyses.choropleth", die)
+        report.report_full_run(spark, awkward_dir, tmp_path)
+    before = parsed_files()
+    assert before and not (tmp_path / "report/current").exists()
+    counts = dict(rows_of(report.report_full_run(spark, awkward_dir, tmp_path).select("analysis", "row_count")))
+    assert (counts["income_trend"], counts["income_choropleth"], parsed_files()) == (2, 65, before)
+
+
 def test_a_refresh_keeps_the_earlier_edition_and_logs_what_changed(spark, awkward_dir, tmp_path):
     changes = {row.analysis: row for row in report.report_refresh_changes(spark, awkward_dir, tmp_path).collect()}
     earlier, later = Publication(Location(spark, tmp_path / "refreshed_report")).editions()
