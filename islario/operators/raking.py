@@ -1,6 +1,6 @@
 """Iterative proportional fitting of a two-way table that has very many rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from islario.operators.aggregates import group_total
@@ -42,7 +42,7 @@ def _rake_inline(
     finally:
         rows.unpersist()
 
-    def per_column(factors: list[float]):
+    def per_column(factors: list[float]) -> Column:
         return F.map_from_arrays(F.lit(list(targets)), F.lit(factors))[F.col(column)]
 
     cells = group_total(cells, [row], target, "_row_target", small_groups=True)

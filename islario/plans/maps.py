@@ -11,7 +11,7 @@ from islario.operators.breaks import natural_breaks
 from islario.operators.charts import scale_continuous
 from islario.operators.graph import both_ways, connected_components, spread_inwards
 from islario.operators.joins import join_summary
-from islario.operators.ordering import distinct_values, number_rows
+from islario.operators.ordering import distinct_values, ordered_category
 from islario.runtime.location import PathLike
 from islario.runtime.scratch import materialize
 from islario.sinks.geojson import write_geojson
@@ -52,8 +52,9 @@ def choropleth_year_frames(spark: SparkSession, data_dir: PathLike, *, classes:
     mapped = values.join(codes, "codigo", "left_semi")
     coloured = quantile_classes(mapped, ["tipo_renta"], "valor", classes, "color_class")
     # Each code is repeated once per year and then looks its year up by number, so no list of years is gathered.
-    calendar = number_rows(distinct_values(values, "anio"), ["anio"], "step")
-    steps = codes.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(calendar.count() - 1))))
+    years = materialize(distinct_values(values, "anio"))
+    calendar = ordered_category(years, "anio", "step")
+    steps = codes.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(years.rows - 1))))
     frames = _for_each_type(steps.join(calendar, "step").drop("step"))
     return frames.join(coloured.hint("merge"), FIGURE_KEY, "left")
 

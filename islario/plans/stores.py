@@ -159,7 +159,8 @@ def register_merge(spark: SparkSession, data_dir: PathLike, output_dir: PathLike
     """Apply the delivered register files to a stored copy of the register: new, renamed and moved municipalities.
 
     Records with a missing field are quarantined, and nothing is deleted. ``outcome`` compares each entry with
-    the loaded register: ``'inserted'``, ``'updated'`` or ``'unchanged'``.
+    the loaded register: ``'inserted'``, ``'updated'`` or ``'unchanged'``. Each run starts from a fresh copy; to
+    apply only newly arrived files, merge their records into ``register_table``.
     """
     output = output_folder(spark, data_dir, output_dir)
     territories = read_territories(spark, data_dir)
