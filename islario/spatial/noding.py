@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from islario.functions.columns import afresh
@@ -11,40 +11,45 @@ from islario.spatial.grid import Grids
 from islario.spatial.shapes import EDGE, undirected
 
 _MAX_PASSES = 25
+_OTHER_EDGE = [f"other_{name}" for name in EDGE]
 
 
 class _Edge(NamedTuple):
-    """The names of an edge's columns, from which its geometric tests are written."""
+    """An edge's columns and the geometric tests on them."""
 
-    x1: str
-    y1: str
-    x2: str
-    y2: str
+    x1: Column
+    y1: Column
+    x2: Column
+    y2: Column
 
     @property
-    def ends(self) -> list[tuple[str, str]]:
+    def ends(self) -> list[tuple[Column, Column]]:
         return [(self.x1, self.y1), (self.x2, self.y2)]
 
-    def side(self, x: str, y: str) -> str:
+    def side(self, x: Column, y: Column) -> Column:
         """The point's distance to the left of the edge's line, times the edge's length."""
-        return f"(({self.x2} - {self.x1}) * ({y} - {self.y1}) - ({self.y2} - {self.y1}) * ({x} - {self.x1}))"
+        return (self.x2 - self.x1) * (y - self.y1) - (self.y2 - self.y1) * (x - self.x1)
 
-    def separates(self, other: "_Edge") -> str:
-        return " * ".join(self.side(*end) for end in other.ends) + " < 0"
+    def separates(self, other: "_Edge") -> Column:
+        """Whether the other edge's ends lie strictly on opposite sides of this one's line."""
+        return self.side(other.x1, other.y1) * self.side(other.x2, other.y2) < 0
 
-    def carries(self, x: str, y: str, tolerance: float) -> str:
-        between = f"({x} - {self.x1}) * ({x} - {self.x2}) + ({y} - {self.y1}) * ({y} - {self.y2}) < 0"
-        extent = f"greatest(abs({self.x2} - {self.x1}), abs({self.y2} - {self.y1}))"
-        return f"({between} AND abs({self.side(x, y)}) <= {tolerance}D * {extent})"
+    def carries(self, x: Column, y: Column, tolerance: float) -> Column:
+        """Whether the point lies on the edge, strictly between its ends."""
+        between = (x - self.x1) * (x - self.x2) + (y - self.y1) * (y - self.y2) < 0
+        extent = F.greatest(F.abs(self.x2 - self.x1), F.abs(self.y2 - self.y1))
+        return between & (F.abs(self.side(x, y)) <= tolerance * extent)
 
-    def cut(self, x: str, y: str, applies: str) -> str:
-        return ", ".join([*self, x, y, applies])
+    def cut(self, x: Column, y: Column, applies: Column) -> Column:
+        """The edge with a point to split it at, or null."""
+        columns = zip([*EDGE, "x", "y"], [*self, x, y], strict=True)
+        return F.when(applies, F.struct(*(column.alias(name) for name, column in columns)))
 
 
-def snapped(ordinate: str, tolerance: float) -> str:
+def snapped(ordinate: Column, tolerance: float) -> Column:
     """An ordinate to a tenth of the tolerance, so that positions which differ by numeric noise become equal."""
     steps = float(round(10 / tolerance))
-    return f"rint(({ordinate}) * {steps}D) / {steps}D"
+    return F.rint(ordinate * steps) / steps
 
 
 def _with_boxes(edges: DataFrame, margin: float) -> DataFrame:
@@ -55,25 +60,21 @@ def _with_boxes(edges: DataFrame, margin: float) -> DataFrame:
 
 def _find_cuts(pairs: DataFrame, tolerance: float) -> DataFrame:
     """The points (``x``, ``y``) at which the edges of these pairs must be split."""
-    one, other = _Edge(*EDGE), _Edge(*(f"other_{name}" for name in EDGE))
-    ends = [(edge, end) for edge, partner in ((one, other), (other, one)) for end in partner.ends]
-    resting = [f"_rests_{index}" for index in range(len(ends))]
-    before, after = (other.side(*end) for end in one.ends)
+    one, other = _Edge(*map(F.col, EDGE)), _Edge(*map(F.col, _OTHER_EDGE))
+    contacts = [(edge, end) for edge, partner in ((one, other), (other, one)) for end in partner.ends]
     # Merged into the join's condition, these tests would make its generated code too large to be compiled.
-    tested = pairs.select(afresh(*one, *other)).selectExpr(
-        *one,
-        *other,
-        *(f"{edge.carries(*end, tolerance)} AS {name}" for (edge, end), name in zip(ends, resting, strict=True)),
-        f"{one.separates(other)} AND {other.separates(one)} AS _crosses",
-        f"try_divide({before}, {before} - {after}) AS _along",
+    tested = pairs.select(afresh(*EDGE, *_OTHER_EDGE)).withColumn(
+        "_touches", F.array(*(edge.carries(*end, tolerance) for edge, end in contacts))
     )
-    meeting = materialize(tested.where(" OR ".join([*resting, "_crosses"]))).frame
+    touching = F.array_contains("_touches", True)
+    meeting = materialize(tested.where(touching | (one.separates(other) & other.separates(one)))).frame
 
-    crossing = [snapped(f"{axis}1 + ({axis}2 - {axis}1) * _along", tolerance) for axis in "xy"]
-    cuts = [edge.cut(*end, name) for (edge, end), name in zip(ends, resting, strict=True)]
-    cuts += [edge.cut(*crossing, f"NOT ({' OR '.join(resting)})") for edge in (one, other)]
-    found = meeting.selectExpr(f"stack({len(cuts)}, {', '.join(cuts)}) AS (x1, y1, x2, y2, x, y, _applies)")
-    return found.where("_applies AND (x != x1 OR y != y1) AND (x != x2 OR y != y2)").drop("_applies").distinct()
+    before, after = (other.side(*end) for end in one.ends)
+    along = F.try_divide(before, before - after)
+    crossing = [snapped(start + (end - start) * along, tolerance) for start, end in zip(*one.ends, strict=True)]
+    cuts = [edge.cut(*end, F.col("_touches")[index]) for index, (edge, end) in enumerate(contacts)]
+    cuts += [edge.cut(*crossing, ~touching) for edge in (one, other)]
+    return meeting.select(F.inline(F.array(*cuts))).where("(x != x1 OR y != y1) AND (x != x2 OR y != y2)").distinct()
 
 
 def _split(edges: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -82,9 +83,9 @@ def _split(edges: DataFrame, cuts: DataFrame) -> DataFrame:
     linked = cuts.withColumns({"_next": F.lead(here).over(along), "_is_first": F.row_number().over(along) == 1})
     onward = F.concat(here, F.coalesce("_next", end))
     parts = F.when(F.col("_is_first"), F.array(F.concat(start, here), onward)).otherwise(F.array(onward))
-    replaced = edges.join(linked.select(*EDGE, F.explode(parts).alias("_part")), EDGE, "left")
-    ends = {name: F.expr(f"coalesce(_part[{index}], {name})") for index, name in enumerate(EDGE)}
-    return undirected(replaced.withColumns(ends)).select(*edges.columns)
+    replaced = edges.join(linked.select(afresh(*EDGE), parts.alias("_parts")), EDGE, "left")
+    ends = {name: F.coalesce(F.col("_part")[index], F.col(name)) for index, name in enumerate(EDGE)}
+    return undirected(replaced.withColumn("_part", F.explode_outer("_parts")).withColumns(ends)).select(*edges.columns)
 
 
 def node_edges(edges: DataFrame, tolerance: float) -> DataFrame:
@@ -93,7 +94,7 @@ def node_edges(edges: DataFrame, tolerance: float) -> DataFrame:
     The parts are undirected, ``snapped``, and keep their edge's other columns. A split bends an edge very
     slightly, which may make it meet others, so its surroundings are searched again until nothing is found.
     """
-    on_grid = edges.withColumns({name: F.expr(snapped(name, tolerance)) for name in EDGE})
+    on_grid = edges.withColumns({name: snapped(F.col(name), tolerance) for name in EDGE})
     edges = materialize(undirected(on_grid).where("x1 != x2 OR y1 != y2")).frame
     suspects = _with_boxes(edges, tolerance)
     grids = Grids.fitted_to(suspects)

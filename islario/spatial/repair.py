@@ -80,11 +80,16 @@ def _owners(sides: DataFrame) -> DataFrame:
 
 def _drawing(polygons: str, snap: float) -> Column:
     """A form of the polygons that ignores their order, each ring's starting position and its winding."""
-    ends = (f"xxhash64({snapped(f'{end}[0]', snap)}, {snapped(f'{end}[1]', snap)})" for end in "ab")
-    step = f"(a, b) -> {' ^ '.join(ends)}"
-    steps = f"zip_with(slice(ring, 1, greatest(size(ring) - 1, 0)), slice(ring, 2, size(ring)), {step})"
-    rings = f"transform(rings, (ring, index) -> struct(index = 0, sort_array({steps})))"
-    return F.expr(f"sort_array(transform({polygons}, rings -> sort_array({rings})))")
+
+    def position_hash(position: Column) -> Column:
+        return F.xxhash64(snapped(position[0], snap), snapped(position[1], snap))
+
+    def ring_form(ring: Column, index: Column) -> Column:
+        starts, ends = F.slice(ring, 1, F.greatest(F.size(ring) - 1, F.lit(0))), F.slice(ring, 2, F.size(ring))
+        steps = F.zip_with(starts, ends, lambda start, end: position_hash(start).bitwiseXOR(position_hash(end)))
+        return F.struct((index == 0).alias("is_exterior"), F.sort_array(steps).alias("steps"))
+
+    return F.sort_array(F.transform(polygons, lambda rings: F.sort_array(F.transform(rings, ring_form))))
 
 
 def repair_polygons(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
