@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from islario.runtime.location import Location
-from islario.runtime.session import task_rows
+from islario.runtime.session import shuffles_released, task_rows
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -64,13 +64,14 @@ class Stored:
 def materialize(df: DataFrame, at: Location | None = None, **metrics: Column) -> Stored:
     """Compute ``df`` once into Parquet and return the stored table.
 
-    This cuts the lineage and gives the planner the table's true size. The row count and any aggregate
-    ``metrics`` are taken during the write, so size checks need no pass of their own.
+    This cuts the lineage, frees its shuffle files and gives the planner the table's true size. The row count and any
+    aggregate ``metrics`` are taken during the write, so size checks need no pass of their own.
     """
     spark = df.sparkSession
     path = str(at or scratch_folder(spark))
     observation = Observation()
     measures = [column.alias(name) for name, column in metrics.items()]
-    df.observe(observation, F.expr("count(1) AS _rows"), *measures).write.parquet(path)
+    with shuffles_released(spark):
+        df.observe(observation, F.expr("count(1) AS _rows"), *measures).write.parquet(path)
     measured = dict(observation.get)
     return Stored(spark.read.schema(df.schema).parquet(path), measured.pop("_rows"), measured)

@@ -1,7 +1,10 @@
 """Session defaults and the sizing rules that operators share."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,6 +18,10 @@ T = TypeVar("T")
 TASK_ROWS_SETTING = "spark.islario.task.rows"
 DEFAULT_TASK_ROWS = 50_000
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleaning_threads: Counter[SparkSession] = Counter()
+_cleaning_lock = Lock()
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column expression costs several JVM round trips each.
@@ -50,6 +57,25 @@ def set_default(spark: SparkSession, key: str, value: str) -> None:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the actions in this block as they end, not at some later garbage collection.
+
+    Blocks of several threads may overlap, and a value that the user has set stays.
+    """
+    with _cleaning_lock:
+        in_charge = _cleaning_threads[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        _cleaning_threads[spark] += in_charge
+        set_default(spark, _SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _cleaning_lock:
+            _cleaning_threads[spark] -= in_charge
+            if in_charge and not _cleaning_threads[spark]:
+                spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows an operator gives one task as an indivisible unit; larger groups are split."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
