@@ -1,9 +1,15 @@
-"""Naming the rows of a corpus whose ids may be null or repeated, and applying decisions to them."""
+"""Handling a corpus whose ids may be null or repeated and whose texts may be null or very long."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from islario.functions.columns import quoted
+from islario.llm.ragged import run_bounds
+from islario.runtime.session import as_schema, set_default, shuffle_width
 
 ROW_KEY = ["_id", "_hash"]
 
@@ -13,6 +19,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def text_bytes() -> Column:
+    """The ``whole_text`` in UTF-8."""
+    return whole_text().cast("binary").alias("text")
+
+
 def row_key(*also: str) -> list[Column]:
     """The two ``ROW_KEY`` columns: never null, and equal for rows that agree in id, text and the columns ``also``."""
     identifier = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
@@ -34,3 +45,46 @@ def keep_rows(docs: DataFrame, decisions: DataFrame, *also: str, order_by: str |
     keyed = docs.select(*row_key(*also), F.struct(*map(quoted, docs.columns)).alias("row"), others.alias("others"))
     kept = keyed.groupBy(*ROW_KEY).agg(F.min_by("row", "others").alias("row")).join(decisions, ROW_KEY)
     return (kept.orderBy(order_by) if order_by else kept).select("row.*")
+
+
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of a schema in DDL text."""
+    return to_arrow_schema(as_schema(columns))
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand Python workers a few megabytes at a time, as their arrays take a multiple of that."""
+    set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        last_group = run_bounds(batch[key].to_numpy())[-2]
+        if last_group or (held and held[-1][key][0] != batch[key][0]):
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def map_batches(
+    df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[Sequence]], columns: str, grouped_by: str | None = None
+) -> DataFrame:
+    """Map bounded, non-empty Arrow batches. ``function`` yields lists of arrays in the order of ``columns``.
+
+    With ``grouped_by``, an integer column, a batch is sorted by it and holds whole groups, however many or few.
+    """
+    bound_batches(df.sparkSession)
+    schema = arrow_schema(columns)
+    if grouped_by:
+        df = df.repartition(shuffle_width(df.sparkSession), grouped_by).sortWithinPartitions(grouped_by)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = filter(len, batches)
+        for batch in _whole_groups(filled, grouped_by) if grouped_by else filled:
+            for arrays in function(batch):
+                yield from pa.table(list(arrays), schema=schema).to_batches()
+
+    return df.mapInArrow(mapped, columns)

@@ -6,6 +6,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Odd constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -62,6 +63,12 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
         return cls(values, (bounds - bounds[0]) // values.itemsize)
 
+    @classmethod
+    def from_lists(cls, column: pa.Array | pa.ChunkedArray) -> Self:
+        """A column of lists of numbers; a null list is empty."""
+        lengths = pc.list_value_length(column).fill_null(0).to_numpy()
+        return cls(pc.list_flatten(column).to_numpy(), bounds_of(lengths))
+
     def to_binary(self) -> pa.Array:
         offsets, data = pa.py_buffer(self.bounds * self.values.itemsize), pa.py_buffer(self.values)
         return pa.Array.from_buffers(pa.large_binary(), len(self), [None, offsets, data]).cast(pa.binary())
@@ -122,11 +129,17 @@ def lower_ascii(texts: Ragged) -> Ragged:
     return Ragged(texts.values | (capital.view(np.uint8) << 5), texts.bounds)
 
 
-def word_hashes(texts: Ragged) -> Ragged:
-    """A hash for each word of each text; ASCII white space separates words."""
+def word_spans(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of every word; ASCII white space and the ends of texts separate words."""
     inside = (texts.values != 0x20) & ((texts.values - np.uint8(0x09)) > 4)
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[texts.bounds] = False
-    starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    return Ragged(hash_spans(texts.values, starts, lasts + 1 - starts), np.searchsorted(starts, texts.bounds))
+    starts = np.flatnonzero(inside & ~joined[:-1])
+    return starts, np.flatnonzero(inside & ~joined[1:]) + 1 - starts
+
+
+def word_hashes(texts: Ragged) -> Ragged:
+    """A hash for each word of each text."""
+    starts, lengths = word_spans(texts)
+    return Ragged(hash_spans(texts.values, starts, lengths), np.searchsorted(starts, texts.bounds))

@@ -12,11 +12,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from islario.llm.ragged import run_bounds
+from islario.llm.ragged import Ragged, run_bounds
 from islario.runtime.scratch import materialize
 from islario.runtime.session import shuffle_width
 
@@ -86,10 +85,9 @@ class ImpactIndex:
         return possible[best], scores[best]
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
+def _matrix(vectors: Ragged, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    matrix[np.arange(width) < vectors.lengths[:, None]] = vectors.values
     return matrix
 
 
@@ -97,8 +95,8 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     found = [np.empty((4, 0), np.int64)]
     if len(queries) and len(shard):
         shard = shard.sort_by("vec_id")
-        width = max(pc.max(pc.list_value_length(table["vector"])).as_py() for table in (queries, shard))
-        asked, vectors = _matrix(queries["vector"], width), _matrix(shard["vector"], width)
+        sides = Ragged.from_lists(queries["vector"]), Ragged.from_lists(shard["vector"])
+        asked, vectors = (_matrix(side, max(one.lengths.max() for one in sides)) for side in sides)
         if (np.abs(asked.astype(float)) @ np.abs(vectors.astype(float)).max(axis=0)).max() >= 2.0**63:
             raise OverflowError("Scores might not fit 64 bits; quantise with a smaller scale")
         index, ids = ImpactIndex(vectors), shard["vec_id"].to_numpy()
