@@ -27,19 +27,21 @@ def without_white_space(text: Column) -> Column:
     return text
 
 
-def _landmark() -> str:
-    """A pattern of four bytes, each from its own pseudo-random quarter of all bytes: one position in about 256."""
-    quarters = [[b for b in range(256) if hashlib.sha256(bytes([place, b])).digest()[0] < 64] for place in range(4)]
-    return "".join("[" + "".join(f"\\x{byte:02x}" for byte in quarter) + "]" for quarter in quarters)
+def _landmark(members: int) -> str:
+    """A pattern of four bytes, each from its own pseudo-random set of about so many ``members``."""
+    sets = [[b for b in range(256) if hashlib.sha256(bytes([place, b])).digest()[0] < members] for place in range(4)]
+    return "".join("[" + "".join(f"\\x{byte:02x}" for byte in own) + "]" for own in sets)
 
 
 def content_chunks(text: Column) -> Column:
     """Cut the text's UTF-8 bytes, shown as one character each, after the first landmark past the least chunk size.
 
-    Cuts depend on nearby bytes only, so texts that share a long passage share most of its chunks.
+    One position in 256 is a landmark; where none is in reach, a weaker one that fits one in 16 does. Cuts depend on
+    nearby bytes only, so texts that share a long passage share most of its chunks.
     """
     slack = _MAX_CHUNK - _MIN_CHUNK
-    pattern = f"(?s).{{1,{_MIN_CHUNK}}}(?:.{{0,{slack - 4}}}?{_landmark()}|.{{0,{slack}}})"
+    strong, weak = (f".{{0,{slack - 4}}}?{_landmark(members)}" for members in (64, 128))
+    pattern = f"(?s).{{1,{_MIN_CHUNK}}}(?:{strong}|{weak}|.{{0,{slack}}})"
     return F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), F.lit(pattern), 0)
 
 
