@@ -26,7 +26,7 @@ def shingles(text):
 
 def all_links(sets, threshold=THREE_QUARTERS):
     pairs = combinations(enumerate(sets), 2)
-    return {(a, b) for (a, one), (b, other) in pairs if one and len(one & other) >= threshold * len(one | other)}
+    return {(a, b) for (a, one), (b, other) in pairs if one & other and len(one & other) >= threshold * len(one | other)}
 
 
 def partition(count, links):
