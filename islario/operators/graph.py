@@ -1,11 +1,8 @@
 """Iterative operators on a table of links between integer nodes. Every step is stored in the shared folder."""
 
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
-from statistics import fmean
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +53,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged = materialize(offers.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS host")))
         merges.append(merged.frame)
         moved = remaining.frame.join(merged.frame.toDF("a", "host_a"), "a").join(merged.frame.toDF("b", "host_b"), "b")
-        remaining = _distinct_links(moved.selectExpr("host_a AS a", "host_b AS b"))
+        superseded, remaining = remaining, _distinct_links(moved.selectExpr("host_a AS a", "host_b AS b"))
+        superseded.release()
 
     labels = remaining.as_one_block().mapInArrow(_union_find, "node long, label long")
     for merged in reversed(merges):
@@ -65,57 +63,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _last_waves(inroads: pd.DataFrame, first_wave: int) -> Iterator[tuple[int, float, int]]:
-    """The remaining waves of one layer, from rows of ``node``, ``source`` and the source's ``offer``, if any."""
-    offers, listeners, settled = defaultdict(list), defaultdict(list), set()
-    for node, source, offer in inroads[["node", "source", "offer"]].itertuples(index=False):
-        if pd.isna(offer):
-            listeners[source].append(node)
-        else:
-            offers[node].append(offer)
-    for wave in count(first_wave):
-        reached = {node: fmean(offered) for node, offered in offers.items() if node not in settled}
-        if not reached:
-            return
-        settled.update(reached)
-        offers = defaultdict(list)
-        for source, value in reached.items():
-            yield source, value, wave
-            for node in listeners[source]:
-                offers[node].append(value)
-
-
 def spread_inwards(nodes: DataFrame, links: DataFrame, node: str, layer: str, value: str) -> DataFrame:
     """Fill null values, wave by wave, with the mean of the neighbours that earlier waves have valued.
 
     ``nodes`` has one row per node and layer, and ``links`` each pair of neighbours once. Layers are filled
     independently. ``wave`` is 0 for a given value and null for a node that no wave reaches.
 
-    Only the links into nodes that are still blank take part, so each wave is smaller than the last. Once they
-    fit a task, the long thin tail of waves is finished in one step.
+    The links into blank nodes are stored once, and a wave writes only the nodes that it fills.
     """
-    spark = nodes.sparkSession
     nodes = materialize(nodes.select(node, layer, value).toDF("node", "layer", "value")).frame
     given = nodes.where("value IS NOT NULL").withColumn("wave", F.lit(0))
     blank = nodes.where("value IS NULL").drop("value")
-
-    def with_offers(inroads: DataFrame, front: DataFrame) -> Stored:
-        offers = front.selectExpr("node AS source", "layer", "value AS offer")
-        return materialize(inroads.join(offers, ["source", "layer"], "left"), offers=F.count("offer"))
-
-    pending = with_offers(blank.join(both_ways(links, "node", "source"), "node"), given)
-    stored_waves, wave = scratch_folder(spark), 1
-    while pending.metrics["offers"] and not pending.fits_one_task:
-        means = pending.frame.where("offer IS NOT NULL").groupBy("node", "layer").agg(F.avg("offer").alias("value"))
-        front = materialize(means, at=stored_waves / f"wave={wave}").frame
-        pending = with_offers(pending.frame.drop("offer").join(front, ["node", "layer"], "left_anti"), front)
-        wave += 1
-
-    def finish(key: tuple, inroads: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_last_waves(inroads, wave), columns=["node", "value", "wave"]).assign(layer=key[0])
-
-    # A remainder that is still large has no offers, so no wave would reach it.
-    filled = pending.frame.where(F.lit(pending.fits_one_task)).groupBy("layer").applyInPandas(finish, given.schema)
-    if wave > 1:
-        filled = filled.unionByName(spark.read.schema(given.schema).parquet(str(stored_waves)))
+    inroads = materialize(blank.join(both_ways(links, "node", "source"), "node")).frame
+
+    waves, front, fronts = scratch_folder(nodes.sparkSession), given, []
+    for wave in count(1):
+        offers = inroads.join(front.withColumnRenamed("node", "source"), ["source", "layer"])
+        means = offers.groupBy("node", "layer").agg(F.avg("value").alias("value"), F.lit(wave).alias("wave"))
+        # A filled neighbour of the front lies in the front itself or in the wave before it.
+        for recent in fronts[-2:]:
+            means = means.join(recent.frame, ["node", "layer"], "left_anti")
+        fronts.append(materialize(means, within=waves))
+        if not fronts[-1].rows:
+            break
+        front = fronts[-1].frame
+
+    filled = nodes.sparkSession.read.schema(given.schema).parquet(str(waves), recursiveFileLookup=True)
     return given.unionByName(blank.join(filled, ["node", "layer"], "left")).toDF(node, layer, value, "wave")

@@ -54,8 +54,12 @@ def _rake_inline(
 def _rake_by_joins(cells: DataFrame, row: str, column: str, base: str, target: str, out: str, passes: int) -> DataFrame:
     cells = group_total(group_total(cells, [row], target, "_row_target"), [column], target, "_column_target")
     cells = cells.withColumn(out, F.col(base).cast("double"))
+    stored = None
     for _ in range(passes):
-        cells = _scale_to_target(materialize(cells).frame, row, "_row_target", out)
+        superseded, stored = stored, materialize(cells)
+        if superseded:
+            superseded.release()
+        cells = _scale_to_target(stored.frame, row, "_row_target", out)
         cells = _scale_to_target(cells, column, "_column_target", out)
     return cells
 

@@ -21,6 +21,11 @@ class Location:
     def __truediv__(self, name: str | int) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def hidden_sibling(self, suffix: str) -> "Location":
+        """A place beside this one that Spark's readers pass over."""
+        folder, slash, name = self.path.rpartition("/")
+        return Location(self.spark, f"{folder}{slash}.{name}.{suffix}")
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -50,8 +55,7 @@ class Location:
 
     def create_json(self, value: Any) -> None:
         """Create a small JSON file that readers see either whole or not at all."""
-        folder, _, name = self.path.rpartition("/")
-        unfinished = Location(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+        unfinished = self.hidden_sibling(uuid.uuid4().hex)
         system, path = unfinished._resolve()
         stream = system.create(path, False)
         try:
@@ -81,4 +85,16 @@ class Location:
             system.deleteOnExit(path)
 
 
+class OwnFolder(Location):
+    """A place with a fresh random name, so all that it ever holds is this run's work. Only such a one can be removed."""
+
+    def __init__(self, parent: Location):
+        self.name = uuid.uuid4().hex
+        super().__init__(parent.spark, parent / self.name)
+
+    def remove(self) -> None:
+        system, path = self._resolve()
+        system.delete(path, True)
+
+
 PathLike = str | os.PathLike | Location

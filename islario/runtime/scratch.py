@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from islario.runtime.location import Location
+from islario.runtime.location import Location, OwnFolder
 from islario.runtime.session import shuffles_released, task_rows
 
 
@@ -32,9 +32,9 @@ def _session_scratch(spark: SparkSession) -> Location:
     return folder
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> OwnFolder:
     """An unused place in the shared folder that lasts as long as the application."""
-    return _session_scratch(spark) / uuid.uuid4().hex
+    return OwnFolder(_session_scratch(spark))
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,11 @@ class Stored:
     frame: DataFrame
     rows: int
     metrics: dict[str, Any]
+    folder: OwnFolder
+
+    def release(self) -> None:
+        """Free the table's space before the application ends. No plan that reads it may run afterwards."""
+        self.folder.remove()
 
     @property
     def fits_one_task(self) -> bool:
@@ -61,17 +66,17 @@ class Stored:
         return self.frame.withColumn(out, F.expr("xxhash64(_metadata.file_name, _metadata.row_index)"))
 
 
-def materialize(df: DataFrame, at: Location | None = None, **metrics: Column) -> Stored:
-    """Compute ``df`` once into Parquet and return the stored table.
+def materialize(df: DataFrame, within: Location | None = None, **metrics: Column) -> Stored:
+    """Compute ``df`` once into a new Parquet folder, in the scratch space unless ``within`` is given, and return it.
 
     This cuts the lineage, frees its shuffle files and gives the planner the table's true size. The row count and any
     aggregate ``metrics`` are taken during the write, so size checks need no pass of their own.
     """
     spark = df.sparkSession
-    path = str(at or scratch_folder(spark))
+    folder = OwnFolder(within) if within else scratch_folder(spark)
     observation = Observation()
     measures = [column.alias(name) for name, column in metrics.items()]
     with shuffles_released(spark):
-        df.observe(observation, F.expr("count(1) AS _rows"), *measures).write.parquet(path)
+        df.observe(observation, F.expr("count(1) AS _rows"), *measures).write.parquet(str(folder))
     measured = dict(observation.get)
-    return Stored(spark.read.schema(df.schema).parquet(path), measured.pop("_rows"), measured)
+    return Stored(spark.read.schema(df.schema).parquet(str(folder)), measured.pop("_rows"), measured, folder)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from islario.runtime.scratch import materialize
 from islario.runtime.session import TASK_ROWS_SETTING, build_session
 from tests import awkward
 
@@ -23,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC and with daylight saving, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -62,6 +64,22 @@ def small_tasks(spark):
     spark.conf.unset(TASK_ROWS_SETTING)
 
 
+@pytest.fixture
+def watch_writes(monkeypatch):
+    """Gives the list to which each intermediate table that a module writes from then on is added."""
+
+    def watch(module):
+        def recorded(*arguments, **options):
+            written.append(materialize(*arguments, **options))
+            return written[-1]
+
+        written = []
+        monkeypatch.setattr(module, "materialize", recorded)
+        return written
+
+    return watch
+
+
 @pytest.fixture(params=["whole", "split"])
 def either_task_size(request):
     """Run a test once as for small data and once with its groups split over tasks."""

@@ -6,7 +6,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _DUCKDB_TYPES = {
     "bigint": "BIGINT",
@@ -27,6 +27,14 @@ class Collected(NamedTuple):
     rows: list[tuple]
 
 
+def session_with(spark: SparkSession, settings: dict) -> SparkSession:
+    """A session of its own with some ``spark.sql`` settings changed."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(f"spark.sql.{name}", str(value))
+    return session
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
