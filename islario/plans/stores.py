@@ -15,6 +15,7 @@ from islario.domain.vocabulary import REPORT_YEAR
 from islario.functions.codes import AGGREGATE_PREFIX, code_suffix, label_code, municipal_code
 from islario.functions.dates import parse_timestamp, year_of
 from islario.functions.numbers import is_present, nan_to_null, sum_or_zero
+from islario.operators.aggregates import latest_per_key
 from islario.operators.filters import drop_prefix
 from islario.operators.history import value_versions
 from islario.runtime.location import Location, PathLike
@@ -122,8 +123,8 @@ def income_year_overwrite(
 
 
 def current_values_table(location: Location) -> UpsertTable:
-    """The stored table of current income values. An extract covers few years, so it is filed by year."""
-    return UpsertTable(location, StructType.fromDDL(_CURRENT_VALUES_SCHEMA), FIGURE_KEY, PRECEDENCE, ["anio"])
+    """The stored table of current income values."""
+    return UpsertTable(location, StructType.fromDDL(_CURRENT_VALUES_SCHEMA), FIGURE_KEY, PRECEDENCE)
 
 
 def extract_batches(observations: DataFrame, batches: int) -> Iterator[DataFrame]:
@@ -159,8 +160,8 @@ def register_merge(spark: SparkSession, data_dir: PathLike, output_dir: PathLike
     """Apply the delivered register files to a stored copy of the register: new, renamed and moved municipalities.
 
     Records with a missing field are quarantined, and nothing is deleted. ``outcome`` compares each entry with
-    the loaded register: ``'inserted'``, ``'updated'`` or ``'unchanged'``. Each run starts from a fresh copy; to
-    apply only newly arrived files, merge their records into ``register_table``.
+    the loaded register: ``'inserted'``, ``'updated'`` or ``'unchanged'``. The loaded entries and the updates
+    are committed together, and only those that the store lacks, so applying the same files again writes nothing.
     """
     output = output_folder(spark, data_dir, output_dir)
     territories = read_territories(spark, data_dir)
@@ -170,12 +171,9 @@ def register_merge(spark: SparkSession, data_dir: PathLike, output_dir: PathLike
 
     register = register_table(output / "register")
     original = territories.withColumns({"published_at": F.lit(None), "file_id": F.lit(None)})
-    updates, _ = run_together(
-        spark,
-        partial(write_screened, records, output / "register_updates", evidence=["record"]),
-        partial(register.replace, original),
-    )
-    register.merge(updates.accepted.drop("file_name"))
+    updates = write_screened(records, output / "register_updates", evidence=["record"]).accepted.drop("file_name")
+    winners = latest_per_key(original.unionByName(updates), register.keys, register.precedence)
+    register.merge(winners.subtract(register.read()))
 
     before = territories.select(*_REGISTER_KEY, F.struct(*_REGISTER_DETAILS).alias("before"))
     outcome = (

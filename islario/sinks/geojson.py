@@ -9,14 +9,14 @@ from pyspark.sql.types import DoubleType
 
 from islario.functions.geometry import to_geojson
 from islario.functions.numbers import nan_to_null
-from islario.runtime.location import Location, PathLike
+from islario.runtime.location import PathLike
 from islario.sinks.results import write_result
 
 DEFAULT_FILE_BYTES = 32 * 1024 * 1024
 
 
 def write_geojson(features: DataFrame, path: PathLike, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
-    """Replace ``path`` by ``.geojson`` files that each hold one FeatureCollection of about ``file_bytes``.
+    """Replace ``path`` by ``.json`` files that each hold one FeatureCollection of about ``file_bytes``.
 
     Every column but ``geometry`` becomes a property. Each task frames its own features, without a shuffle.
     """
@@ -30,9 +30,6 @@ def write_geojson(features: DataFrame, path: PathLike, file_bytes: int = DEFAULT
         to_geojson("geometry"),
     )
 
-    def collection(texts: list[str]) -> pa.RecordBatch:
-        return pa.record_batch({"value": ['{"type":"FeatureCollection","features":[\n' + ",\n".join(texts) + "]}"]})
-
     def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, size = [], 0
         for batch in batches:
@@ -40,16 +37,14 @@ def write_geojson(features: DataFrame, path: PathLike, file_bytes: int = DEFAULT
                 texts.append(text)
                 size += len(text)
                 if size >= file_bytes:
-                    yield collection(texts)
+                    yield pa.record_batch({"texts": [texts]})
                     texts, size = [], 0
         if texts:
-            yield collection(texts)
+            yield pa.record_batch({"texts": [texts]})
 
-    documents = features.select(feature.alias("feature")).mapInArrow(frame, "value string")
+    lots = features.select(feature.alias("feature")).mapInArrow(frame, "texts array<string>")
+    documents = lots.selectExpr("'FeatureCollection' AS type", "transform(texts, text -> parse_json(text)) AS features")
     # Spark's first task writes a file even without rows, which would not be valid JSON. It does not do so
     # inside a partition folder.
     marked = documents.withColumn("format", F.lit("geojson"))
-    write_result(marked, path, "text", ["format"], maxRecordsPerFile="1", compression="none")
-    folder = Location(features.sparkSession, path) / "format=geojson"
-    for name in folder.children():
-        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.geojson")
+    write_result(marked, path, "json", ["format"], maxRecordsPerFile="1", compression="none")

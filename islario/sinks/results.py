@@ -2,7 +2,8 @@
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,17 +41,35 @@ def _require_replaceable(location: Location) -> None:
         raise FileExistsError(f"{location} holds files that are not a table, and is not replaced")
 
 
+@contextmanager
+def _replacement_for(target: Location) -> Iterator[Location]:
+    """A hidden spare folder beside ``target``. The two change places once it has been written."""
+    spare, retiring = target.hidden_sibling("spare"), target.hidden_sibling("retiring")
+    if retiring.exists():
+        # An earlier run stopped between two renames.
+        retiring.move_to(spare if target.exists() else target)
+    for location in (target, spare):
+        _require_replaceable(location)
+    yield spare
+    if replacing := target.exists():
+        target.move_to(retiring)
+    spare.move_to(target)
+    if replacing:
+        retiring.move_to(spare)
+
+
 def write_result(
     df: DataFrame, path: PathLike, fmt: str = "parquet", partition_by: Sequence[str] = (), **options: str
 ) -> DataFrame:
-    """Replace the table at ``path`` and return it as read back.
+    """Replace the table at ``path`` and return it as read back. If the write fails, the previous table stays.
 
-    It is read with the written schema, so that a partition value such as ``'07'`` stays text.
+    After a success the previous table is kept in ``.<name>.spare`` until the next run writes there. The result is
+    read with the written schema, so that a partition value such as ``'07'`` stays text.
     """
-    _require_replaceable(Location(df.sparkSession, path))
     options = {**(_CSV_OPTIONS if fmt == "csv" else {}), **options}
     writer = df.write.format(fmt).mode("overwrite").options(partitionOverwriteMode="static", **options)
-    writer.partitionBy(*partition_by).save(str(path))
+    with _replacement_for(Location(df.sparkSession, path)) as spare:
+        writer.partitionBy(*partition_by).save(str(spare))
     stored = df.sparkSession.read.format(fmt).options(**options).schema(df.schema).load(str(path))
     return stored.select(*map(quoted, df.columns)) if partition_by else stored
 

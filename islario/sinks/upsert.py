@@ -1,17 +1,20 @@
 """A Parquet table that takes upserts and stays readable while they run."""
 
-import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from islario.operators.aggregates import latest_per_key
-from islario.runtime.location import Location
+from islario.runtime.location import Location, OwnFolder
+from islario.runtime.scratch import materialize
 from islario.runtime.session import local_table
 
+# A table's layers, oldest first: the name of each one's folder, and its rows.
+Layers = dict[str, int]
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -19,18 +22,18 @@ class UpsertTable:
 
     As the winner does not depend on arrival, batches may come in any order and any number of times.
 
-    Rows are filed in ``buckets`` folders by a hash of ``bucket_by``, which must be among the keys and should be
-    what a batch has few values of, such as the year. A merge writes new copies of only the buckets it touches,
-    then names the current folders in the next file of ``versions/``. Until then readers see the previous
-    version, so a merge that stops leaves no trace in the table. One writer at a time is assumed.
+    A merge writes just its batch, as a new layer, and readers pick each key's winner. Beyond ``max_layers``, the
+    newest layers of similar size are compacted into one, so a row is rewritten only as often as the table doubles.
+    The next file of ``versions/`` names the current layers. Until it exists readers see the previous version, so a
+    merge that stops leaves no trace in the table. One writer at a time is assumed.
     """
 
     location: Location
     schema: StructType
     keys: Sequence[str]
     precedence: Sequence[str]
-    bucket_by: Sequence[str] = ()
-    buckets: int = 64
+    max_layers: int = 8
+    _written: list[OwnFolder] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def version(self) -> int:
         """The number of completed writes."""
@@ -38,52 +41,53 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The table as of the last completed write; empty before the first."""
-        return self._scan(list(self._folders(self.version()).values()))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Start again from ``rows``."""
-        self._commit(self.version(), {}, self._typed(rows))
+        return self._resolve(list(self._layers(self.version())))
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new keys, and update the keys for which it holds a row that takes precedence."""
-        changes, version = self._typed(batch), self.version()
-        folders = self._folders(version)
-        if not (folders and self.bucket_by):
-            self._commit(version, {}, self._scan(list(folders.values())).unionByName(changes))
-            return
-        changes.persist()
-        try:
-            touched = changes.agg(F.collect_set(self._bucket().cast("string"))).first()[0]
-            superseded = [folders.pop(bucket) for bucket in touched if bucket in folders]
-            self._commit(version, folders, self._scan(superseded).unionByName(changes))
-        finally:
-            changes.unpersist()
+        typed = batch.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+        if added := self._write(latest_per_key(typed, self.keys, self.precedence)):
+            version = self.version()
+            layers = self._layers(version) | added
+            self._commit(version, self._compacted(layers) if len(layers) > self.max_layers else layers)
 
     def unused_folders(self) -> list[Location]:
-        """Data that the current version no longer names, for a retention job to expire between merges."""
-        used = {folder.partition("/")[0] for folder in self._folders(self.version()).values()}
-        return [self.location / "data" / name for name in (self.location / "data").children() if name not in used]
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        """Equal numbers of different types hash differently, and would land in different buckets."""
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+        """Data that the current version no longer names, for a retention job to expire between merges.
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.lit(0), *self.bucket_by), F.lit(self.buckets))
+        A writer expires its own superseded layers one version later. It never removes those of earlier runs.
+        """
+        used, data = self._layers(self.version()), self.location / "data"
+        return [data / name for name in data.children() if name not in used]
 
-    def _folders(self, version: int) -> dict[str, str]:
+    def _layers(self, version: int) -> Layers:
         return (self.location / "versions" / version).read_json() if version else {}
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        paths = [str(self.location / "data" / folder) for folder in folders]
+    def _resolve(self, names: list[str]) -> DataFrame:
         spark = self.location.spark
-        return spark.read.schema(self.schema).parquet(*paths) if paths else local_table(spark, [], self.schema)
-
-    def _commit(self, version: int, untouched: dict[str, str], rows: DataFrame) -> None:
-        name = uuid.uuid4().hex
-        target = self.location / "data" / name
-        winners = latest_per_key(rows, self.keys, self.precedence)
-        winners.withColumn("bucket", self._bucket()).write.partitionBy("bucket").parquet(str(target))
-        written = [child for child in target.children() if child.startswith("bucket=")]
-        folders = {child.removeprefix("bucket="): f"{name}/{child}" for child in written}
-        (self.location / "versions" / (version + 1)).create_json({**untouched, **folders})
+        if not names:
+            return local_table(spark, [], self.schema)
+        rows = spark.read.schema(self.schema).parquet(*(str(self.location / "data" / name) for name in names))
+        return latest_per_key(rows, self.keys, self.precedence) if len(names) > 1 else rows
+
+    def _write(self, winners: DataFrame) -> Layers:
+        stored = materialize(winners, within=self.location / "data")
+        if not stored.rows:
+            stored.release()
+            return {}
+        self._written.append(stored.folder)
+        return {stored.folder.name: stored.rows}
+
+    def _compacted(self, layers: Layers) -> Layers:
+        older = dict(layers)
+        newest = dict([older.popitem()])
+        while older and next(reversed(older.values())) <= 2 * sum(newest.values()):
+            newest.update([older.popitem()])
+        return older | self._write(self._resolve(list(newest))) if len(newest) > 1 else layers
+
+    def _commit(self, version: int, layers: Layers) -> None:
+        (self.location / "versions" / (version + 1)).create_json(layers)
+        # Readers may still be at work on the previous version.
+        in_use = layers | self._layers(version)
+        for folder in [folder for folder in self._written if folder.name not in in_use]:
+            folder.remove()
+            self._written.remove(folder)

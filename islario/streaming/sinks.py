@@ -31,9 +31,7 @@ def append_stream(rows: DataFrame, folder: Location, interval: str = "", partiti
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
-def upsert_stream(
-    totals: DataFrame, keys: Sequence[str], folder: Location, interval: str = "", bucket_by: Sequence[str] = ()
-) -> DataFrame:
+def upsert_stream(totals: DataFrame, keys: Sequence[str], folder: Location, interval: str = "") -> DataFrame:
     """Keep a streaming aggregate in a stored table, merging the keys that each batch changes, and return it.
 
     A changed key brings its whole new total, so a batch that is run again after a failure changes nothing.
@@ -42,7 +40,7 @@ def upsert_stream(
     def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
-    table = UpsertTable(folder / "table", stamped(totals, 0).schema, keys, ["batch_id"], bucket_by)
+    table = UpsertTable(folder / "table", stamped(totals, 0).schema, keys, ["batch_id"])
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda *batch: table.merge(stamped(*batch)))
     _run(writer, folder, interval)
     return table.read().drop("batch_id")

@@ -12,6 +12,7 @@ from islario.domain.income import current_values, published_values
 from islario.plans import stores
 from islario.runtime.location import Location
 from islario.runtime.scratch import materialize, shared_folder
+from islario.sinks import upsert
 from islario.sinks.geojson import write_geojson
 from islario.sinks.results import write_result
 from islario.sinks.upsert import UpsertTable
@@ -34,6 +35,8 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(5), highest=F.max("id"))
     assert (stored.rows, stored.metrics) == (5, {"highest": 4})
     assert all(shared_folder(spark).path.removeprefix("file:") in name for name in stored.frame.inputFiles())
+    stored.release()
+    assert not stored.folder.exists()
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "orc", "json", "csv"])
@@ -44,6 +47,33 @@ def test_a_result_replaces_the_last_and_keeps_its_types(spark, tmp_path, fmt):
     assert_same_rows(write_result(table(spark, rows, schema), tmp_path / "result", fmt, ["province"]), rows)
 
 
+def test_a_write_that_fails_midway_leaves_the_previous_table(spark, tmp_path):
+    path = str(tmp_path / "result")
+    write_result(spark.range(3), path)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        write_result(spark.range(100).selectExpr("IF(id < 99, id, raise_error('lost')) AS id"), path)
+    assert_same_rows(spark.read.parquet(path), spark.range(3))
+    assert_same_rows(write_result(spark.range(5), path), spark.range(5))
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_a_stop_between_renames_loses_no_table(spark, tmp_path, monkeypatch, renames):
+    path, move, allowed = str(tmp_path / "result"), Location.move_to, iter(range(renames))
+    write_result(spark.range(3), path)
+
+    def move_or_die(source, target):
+        if next(allowed, None) is None:
+            raise OSError("stopped")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", move_or_die)
+        write_result(spark.range(4), path)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        write_result(spark.range(1).selectExpr("bigint(raise_error('lost')) AS id"), path)
+    assert spark.read.parquet(path).count() == (4 if renames == 2 else 3)
+
+
 def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):
@@ -92,19 +122,21 @@ def test_upserts_do_not_depend_on_order_or_repeats(spark, awkward_dir, tmp_path)
 @pytest.fixture
 def yearly(spark, tmp_path):
     rows = table(spark, [(2022, 1, 1), (2023, 1, 1)], "year long, k long, revision long")
-    stored = UpsertTable(Location(spark, tmp_path), rows.schema, ["year", "k"], ["revision"], bucket_by=["year"])
+    stored = UpsertTable(Location(spark, tmp_path), rows.schema, ["year", "k"], ["revision"], max_layers=3)
     stored.merge(rows)
     return stored
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, yearly):
-    before = set(yearly.read().inputFiles())
-    yearly.merge(table(spark, [(2023, 1, 2), (2023, 2, 0)], yearly.schema.toDDL()))
-    assert_same_rows(yearly.read(), [(2022, 1, 1), (2023, 1, 2), (2023, 2, 0)])
-    assert_same_rows(spark.read.parquet(*before.intersection(yearly.read().inputFiles())), [(2022, 1, 1)])
-    assert yearly.unused_folders() == []
-    yearly.merge(table(spark, [(2022, 1, 0)], "year int, k int, revision int"))
-    assert_same_rows(yearly.read(), [(2022, 1, 1), (2023, 1, 2), (2023, 2, 0)])
+def test_merges_write_what_their_batches_hold_and_expire_what_they_supersede(spark, yearly, watch_writes):
+    yearly.merge(spark.range(2, 5000).selectExpr("2023 AS year", "id AS k", "1 AS revision"))
+    written = watch_writes(upsert)
+    for revision in range(2, 9):
+        yearly.merge(table(spark, [(2023, 1, revision)], "year int, k int, revision int"))
+    yearly.merge(table(spark, [(2022, 1, 0)], yearly.schema.toDDL()))
+    assert max(layer.rows for layer in written) <= 2
+    assert_same_rows(yearly.read().where("k = 1"), [(2022, 1, 1), (2023, 1, 8)])
+    assert yearly.read().count() == 5000
+    assert len((yearly.location / "data").children()) - len(yearly.unused_folders()) <= 3
     assert len(yearly.unused_folders()) == 1
 
 
@@ -127,6 +159,7 @@ def test_a_merge_that_stops_leaves_the_last_state(spark, yearly, monkeypatch):
 def test_applying_register_files_again_changes_nothing(spark, awkward_dir, tmp_path):
     first = stores.register_merge(spark, awkward_dir, tmp_path).collect()
     assert_same_rows(stores.register_merge(spark, awkward_dir, tmp_path), first)
+    assert stores.register_table(Location(spark, tmp_path / "register")).version() == 1
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "register_updates/status=quarantined")).select("file_id", "reason"),
         [(1, "missing field"), (2, "wrong number of fields"), (3, "required header missing or repeated")],
@@ -135,7 +168,7 @@ def test_applying_register_files_again_changes_nothing(spark, awkward_dir, tmp_p
 
 def test_every_exported_file_is_a_whole_feature_collection(spark, tmp_path):
     def exported():
-        return [json.loads(path.read_bytes(), parse_constant=pytest.fail) for path in tmp_path.rglob("*.geojson")]
+        return [json.loads(path.read_bytes(), parse_constant=pytest.fail) for path in tmp_path.glob("map/*/*.json")]
 
     rings = [box(0, 0, 4), box(1, 1)]
     shapes = features(spark, *[polygon(*rings)] * 5).coalesce(1)
