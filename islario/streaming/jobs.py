@@ -7,9 +7,8 @@ is proportional to the result, and aggregates are combined before the shuffle.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from islario.domain.analyses import area_composition
 from islario.domain.census import municipality_name, study_rows
-from islario.domain.income import PRECEDENCE, territory_values
+from islario.domain.income import PRECEDENCE, select_observations, territory_values
 from islario.domain.records import income_records
 from islario.domain.vocabulary import ISLAND, REGION, REPORT_YEAR
 from islario.functions.codes import is_aggregate_code, is_malformed_code
@@ -21,9 +20,7 @@ from islario.sinks.results import output_folder, split_by_status, with_status
 from islario.sources.tables import read_territories
 from islario.streaming.feeds import DEFAULT_FILES_PER_BATCH, delivery_feed, table_feed
 from islario.streaming.sinks import append_stream, upsert_stream
-
-# Copies of one row are first thinned in this many lanes, so that no single task has to take them all.
-_COPY_LANES = 64
+from islario.streaming.skew import salted_semi_join, thin_copies
 
 
 def stream_income_files(
@@ -86,13 +83,13 @@ def stream_island_composition(
     The register is read from ``register_dir``, if that is not the data folder.
     """
     observations = table_feed(spark, data_dir, "income_observations", files_per_batch)
-    mix = area_composition(observations, read_territories(spark, register_dir or data_dir), island, year)
+    valued = select_observations(observations, year).dropna(subset=["tipo_renta", "valor"])
     # State keys are compared by their bytes; adding zero makes -0.0 a copy of 0.0.
-    value = (F.col("valor") + 0.0).alias("valor")
-    rows = mix.dropna(subset="tipo_renta").select("municipio", "tipo_renta", "published_at", value)
-    thinned = rows.withColumn("lane", F.spark_partition_id() % _COPY_LANES).dropDuplicates().drop("lane")
+    rows = valued.selectExpr("territorio AS municipio", "tipo_renta", "published_at", "valor + 0D AS valor")
+    members = read_territories(spark, register_dir or data_dir).where(F.col("isla") == island)
+    on_island = salted_semi_join(thin_copies(rows), members.selectExpr("nombre AS municipio"))
     folder = output_folder(spark, data_dir, output_dir) / "stream_island_composition"
-    return append_stream(thinned.dropDuplicates(), folder, interval)
+    return append_stream(on_island.dropDuplicates(), folder, interval)
 
 
 def stream_education_shares(
@@ -112,7 +109,7 @@ def stream_education_shares(
     )
     keys = ["anio", "municipio", "nivel_estudios"]
     folder = output_folder(spark, data_dir, output_dir) / "stream_education_shares"
-    counts = upsert_stream(group_sum(rows, keys, "valor"), keys, folder, interval, bucket_by=["anio"])
+    counts = upsert_stream(group_sum(rows, keys, "valor"), keys, folder, interval)
     return percent_of_group(counts, ["anio", "municipio"], "valor", "porcentaje", "total_municipio", small_groups=True)
 
 

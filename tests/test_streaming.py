@@ -6,12 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from islario.sinks.upsert import UpsertTable
 from islario.streaming import jobs, jobs_sql
+from islario.streaming.skew import salted_semi_join, thin_copies
 from tests import awkward
 from tests.builders import write_table
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, session_with
 
 SOURCES = {
     "stream_income_files": "income_files",
@@ -55,6 +57,25 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, awkward
     assert_matches_sql(result, jobs_sql.STREAM_DAILY_FEED_QUALITY, awkward_dir)
 
 
+def test_a_redelivered_row_is_held_once(spark, tmp_path):
+    write_table(tmp_path / "territories.parquet", "territories", awkward.TERRITORIES)
+    for copy in range(4):
+        name = "income_observations"
+        write_table(tmp_path / f"{name}.parquet" / f"{copy}.parquet", name, awkward.tables()[name])
+    result = jobs.stream_island_composition(spark, tmp_path, tmp_path / "out", files_per_batch=2)
+    progress = str(tmp_path / "out/stream_island_composition/progress")
+    assert spark.read.format("state-metadata").load(progress).count() == 1
+    assert spark.read.format("statestore").load(progress).count() == result.count() > 0
+
+
+def test_a_hot_name_is_spread_and_its_copies_are_thinned(spark):
+    session = session_with(spark, {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": -1})
+    rows = session.range(0, 80_000, 1, 2).selectExpr("0L AS name", "IF(id % 20 = 0, id, 0) AS valor")
+    joined = salted_semi_join(thin_copies(rows), session.range(5).toDF("name"))
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert 4000 <= sum(loads) < 4010 and max(loads) < 1200
+
+
 def test_loose_files_are_streamed_and_faults_quarantined(spark, awkward_dir, tmp_path):
     result = jobs.stream_income_files(spark, awkward.write_raw_files(tmp_path), tmp_path / "out", files_per_batch=3)
     assert_matches_sql(result, jobs_sql.STREAM_INCOME_FILES, awkward_dir)
