@@ -1,5 +1,8 @@
 """Helpers for building column expressions."""
 
+import json
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,11 @@ def as_column(col: ColumnOrName) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def doubles(values: np.ndarray) -> Column:
+    """A constant array of any depth. It reaches the JVM as one text, where ``lit`` would make a call per number."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)
+
+
 def quoted(name: str) -> str:
     """How to select exactly this name, even if it holds dots or backticks, as file headers may."""
     return "`" + name.replace("`", "``") + "`"

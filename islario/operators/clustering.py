@@ -1,113 +1,92 @@
 """K-means whose passes are native aggregations over all rows.
 
-A single start can settle far from the best clustering, and restarts over a large table are costly. So many
-starts are tried on a weighted summary of fixed size (Bachem, Lucic and Krause, "Scalable k-means clustering via
-lightweight coresets", 2018), and only the best one is run to convergence on the table. MLlib's ``KMeans``
-cannot do this last step, as it takes no starting centres.
+A single start can settle far from the best clustering. So many starts advance together: a pass pairs each point with
+the centres of every start that is still moving, and one aggregation gives all their next centres.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from islario.runtime.scratch import Stored, materialize
-from islario.runtime.session import shuffle_width
+from islario.functions.columns import doubles
+from islario.runtime.scratch import materialize
 
-_SUMMARY_ROWS = 2000
-_STARTS = 24
-_MAX_PASSES = 200
-
-# The clustering is final once a further pass would move at most this share of the rows.
+# A start is final once a further pass would move at most this share of the rows.
 _SETTLED_SHARE = 0.002
 
 
-def _squared_distance(features: Sequence[str], centre: Sequence[float]) -> str:
-    gaps = (f"({name} - ({float(at)!r}D))" for name, at in zip(features, centre, strict=True))
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-
-def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
-    return F.expr(f"array({', '.join(_squared_distance(features, centre) for centre in centres)})")
-
-
-def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
-    distances = _squared_distances(features, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
+def _squared_distances(features: Sequence[str], centres: str, k: int) -> Column:
+    """The distances to the ``k`` centres that the named column lists, ordinate by ordinate."""
 
-def _summary(points: Stored, features: Sequence[str]) -> DataFrame:
-    """A priority sample of the distinct points. Far points are favoured, so small clusters are not missed."""
-    remoteness = F.expr(_squared_distance(features, points.metrics["mean"])) / (points.metrics["variance"] or 1.0)
-    luck = (F.shiftrightunsigned(F.xxhash64(*features), 11) + 1) / 2.0**53
-    distinct = points.frame.groupBy(*features).agg(F.count("*").alias("_copies"))
-    weighed = distinct.withColumn("_importance", F.col("_copies") * (1 + remoteness))
-    drawn = weighed.withColumn("_priority", F.col("_importance") / luck)
-    return drawn.orderBy(F.desc("_priority")).limit(_SUMMARY_ROWS)
+    def to_centre(number: int) -> str:
+        gaps = (f"({name} - {centres}[{number * len(features) + axis}])" for axis, name in enumerate(features))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
+    return F.expr(f"array({', '.join(map(to_centre, range(k)))})")
 
-def _try_start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
 
-    random = np.random.default_rng(seed)
-    centres, odds = points[:0], weights
-    while len(centres) < k and odds.any():
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * gaps(centres).min(axis=1)
-    cost = np.inf
-    for _ in range(_MAX_PASSES):
-        distances = gaps(centres)
-        previous, cost = cost, weights @ distances.min(axis=1)
-        if cost >= previous * 0.9999:
-            break
-        membership = (distances.argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-        mass = membership.sum(axis=1, keepdims=True)
-        centres = np.divide(membership @ points, mass, out=centres, where=mass > 0)
-    return cost, centres
+def _nearest(distances: str) -> Column:
+    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
 
 
-def _best_start(points: Stored, features: Sequence[str], k: int) -> np.ndarray:
-    """Try the starts side by side, each on its own copy of the summary, and return the best one's centres."""
+def _with_distances(points: DataFrame, features: Sequence[str], **centres: np.ndarray) -> DataFrame:
+    """Each point once per ``_start``, with its squared distances to each named array of starts by centres by axes."""
+    starts, k, _ = next(iter(centres.values())).shape
+    paired = points.withColumn("_start", F.expr(f"explode(sequence(0, {starts - 1}))"))
+    listed = {name: doubles(own.reshape(starts, -1))[F.col("_start")] for name, own in centres.items()}
+    return paired.withColumns(listed).withColumns({name: _squared_distances(features, name, k) for name in centres})
 
-    def try_start(seed: tuple[int], summary: pd.DataFrame) -> pd.DataFrame:
-        summary = summary.sort_values(list(features))
-        cut_off = summary["_priority"].min() if len(summary) == _SUMMARY_ROWS else 0
-        weights = summary["_copies"] * np.maximum(1, cut_off / summary["_importance"])
-        cost, centres = _try_start(summary[list(features)].to_numpy(float), weights.to_numpy(), k, *seed)
-        return pd.DataFrame({"cost": [cost], "seed": seed, "centres": [centres.ravel()]})
 
-    copies = _summary(points, features).withColumn("_seed", F.explode(F.lit(list(range(_STARTS)))))
-    starts = copies.repartition(min(shuffle_width(copies.sparkSession), _STARTS), "_seed").groupBy("_seed")
-    _, _, centres = min(starts.applyInPandas(try_start, "cost double, seed int, centres array<double>").collect())
-    return np.reshape(centres, (-1, len(features)))
+def _seed(points: DataFrame, features: Sequence[str], centres: np.ndarray, salt: int) -> None:
+    """Place the infinite ``centres``, one per pass and start, on points drawn by their squared distance (k-means++)."""
+    while len(lacking := np.flatnonzero(np.isinf(centres).any(axis=(1, 2)))):
+        draw = F.xxhash64(F.lit(salt), F.lit(int(np.isinf(centres).sum())), "_start", *features)
+        wait = -F.log((F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52)
+        odds = F.expr("_copies * coalesce(nullif(array_min(_now), double('Infinity')), 1)")
+        entrants = _with_distances(points, features, _now=centres[lacking]).where(odds > 0)
+        drawn = entrants.groupBy("_start").agg(*(F.max_by(name, odds / wait) for name in features)).collect()
+        if not drawn:
+            return
+        for start, *point in drawn:
+            own = centres[lacking[start]]
+            own[np.isinf(own[:, 0]).argmax()] = point
 
 
-def kmeans(df: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+def kmeans(df: DataFrame, features: Sequence[str], k: int, starts: int = 24, max_passes: int = 200) -> DataFrame:
     """Add each row's ``cluster``, from 0, and its Euclidean ``distance`` to the mean of that cluster's rows.
 
-    There are ``k`` clusters, or one per distinct point if those are fewer. Equal points share a cluster.
+    There are ``k`` clusters, or one per distinct point if those are fewer. Equal points share a cluster. Each of the
+    ``starts`` is run and scored on all rows; it is an error if one has not settled after ``max_passes``.
     """
-    stored = materialize(df, mean=F.array(*map(F.avg, features)), variance=sum(map(F.var_pop, features)))
-    points = stored.frame
+    stored = materialize(df)
     if not stored.rows:
-        return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    centres = _best_start(stored, features, k)
-
-    previous = None
-    for _ in range(_MAX_PASSES):
-        cluster = _nearest(features, centres)
-        moved = F.count("*") if previous is None else F.count_if(cluster != previous)
-        clusters = points.groupBy(cluster).agg(moved, *map(F.avg, features)).collect()
-        if sum(row[1] for row in clusters) <= _SETTLED_SHARE * stored.rows:
-            distance = F.sqrt(F.get(_squared_distances(features, centres), "cluster"))
-            return points.withColumn("cluster", previous).withColumn("distance", distance)
-        previous, centres = cluster, centres.copy()
-        for number, _, *mean in clusters:
-            centres[number] = mean
-        for emptied in set(range(len(centres))) - {row[0] for row in clusters}:
-            remotest = F.max_by(F.array(*features), F.array_min(_squared_distances(features, centres)))
-            previous, centres[emptied] = None, points.agg(remotest).first()[0]
-    raise RuntimeError(f"k-means did not settle in {_MAX_PASSES} passes")
+        return stored.frame.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+    distinct = materialize(stored.frame.groupBy(*features).agg(F.count("*").alias("_copies")))
+    centres = np.full((starts, min(k, distinct.rows), len(features)), np.inf)
+    previous, costs, moving = centres.copy(), np.zeros(starts), np.arange(starts)
+
+    for number in range(max_passes):
+        seeded = np.isinf(centres[moving]).any(axis=(1, 2))
+        _seed(distinct.frame, features, centres, number)
+        paired = _with_distances(distinct.frame, features, _now=centres[moving], _before=previous[moving])
+        clusters = paired.groupBy("_start", _nearest("_now")).agg(
+            F.sum(F.col("_copies") * (_nearest("_now") != _nearest("_before")).cast("int")),
+            F.sum(F.col("_copies") * F.array_min("_now")),
+            *(F.expr(f"sum(_copies * {name}) / sum(_copies)") for name in features),
+        )
+        totals, means = np.zeros((len(moving), 2)), np.full_like(centres[moving], np.inf)
+        for start, cluster, moved, cost, *mean in sorted(clusters.collect()):
+            totals[start] += moved, cost
+            means[start, cluster] = mean
+        costs[moving] = totals[:, 1]
+        unsettled = seeded | (totals[:, 0] > _SETTLED_SHARE * stored.rows)
+        moving = moving[unsettled]
+        previous[moving], centres[moving] = centres[moving], means[unsettled]
+        if not len(moving):
+            best = [costs.argmin()]
+            final = _with_distances(stored.frame, features, _now=centres[best], _before=previous[best])
+            assigned = final.withColumn("cluster", _nearest("_before"))
+            return assigned.select(*df.columns, "cluster", F.expr("sqrt(_now[cluster]) AS distance"))
+    raise RuntimeError(f"k-means did not settle in {max_passes} passes")

@@ -1,45 +1,54 @@
-"""Matching misspelt names to known ones with an equi-join, without comparing every pair."""
+"""Matching misspelt names to known ones with an equi-join, without comparing every pair.
+
+Two edits leave one of a known name's thirds intact, and nearly in place (Li, Deng, Wang and Feng, "Pass-Join", 2011),
+so names meet on their thirds. What is left of both names without that third is again within two edits. Where many
+names share a third, they therefore meet on the thirds of the rest as well, and so on.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from islario.functions.text import fold_name
-from islario.runtime.session import shuffle_width
+from islario.runtime.scratch import materialize
 
 MAX_EDITS = 2
 
-# Up to this length names are keyed by deletions, whose number grows with the square of the length.
-_LONG_NAME = 80
+# A key is split again while more than this many names hold it on both sides.
+_CROWD = 16
 
 
-def _deletion_keys(names: DataFrame) -> DataFrame:
-    """Key each ``_text`` by all that is left after deleting up to two characters.
-
-    Texts within two edits have such a key in common. As a key is nearly the whole text, a beginning or ending
-    that thousands of names share brings none of them together.
-    """
-    once = names.selectExpr("*", "explode(sequence(1, length(_text) + 1)) AS _first")
-    once = once.selectExpr("*", "overlay(_text, '', _first, 1) AS _rest")
-    twice = once.selectExpr("*", "explode(sequence(_first, length(_rest) + 1)) AS _second")
-    return twice.selectExpr(*names.columns, "xxhash64(overlay(_rest, '', _second, 1)) AS _key")
-
-
-def _third_keys(names: DataFrame, slack: int) -> DataFrame:
-    """Key each ``_text`` by its thirds. Two edits leave one third intact, moved by at most ``slack``."""
-    cuts = (
-        names.selectExpr("*", f"explode(sequence(length(_text) - {slack}, length(_text) + {slack})) AS _length")
-        .selectExpr("*", "explode(sequence(0, 2)) AS _third")
-        .selectExpr("*", f"explode(sequence({-slack}, {slack})) AS _shift")
+def _key_by_thirds(names: DataFrame) -> DataFrame:
+    """Move each third of ``rest`` into the ``key``. Thirds are those of a known name's rest of this ``size``."""
+    # The middle third of a sought name may have moved by one character.
+    places = "posexplode(array(0, third - 1, third, third + 1, length(rest) - third)) AS (choice, at)"
+    cuts = names.withColumn("third", F.expr("int(size DIV 3)")).selectExpr("*", places)
+    cuts = cuts.where("at BETWEEN 0 AND length(rest) - third AND (sought OR choice % 2 = 0)")
+    return cuts.selectExpr(
+        "text",
+        "sought",
+        "xxhash64(key, size, (choice + 2) DIV 3, substring(rest, at + 1, third)) AS key",
+        "concat(left(rest, at), substring(rest, at + third + 1)) AS rest",
+        "size - third AS size",
     )
-    third = "substring(_text, greatest(_third * (_length div 3) + _shift, 0) + 1, _length div 3)"
-    return cuts.selectExpr(*names.columns, f"xxhash64(_length, _third, {third}) AS _key")
 
 
-def _keys(names: DataFrame, short_up_to: int, long_above: int, slack: int) -> DataFrame:
-    # A name grows a hundredfold here, so the task count is fixed and not chosen by the names' bytes.
-    names = names.repartition(shuffle_width(names.sparkSession), "_text")
-    short = _deletion_keys(names.where(F.length("_text") <= short_up_to))
-    return short.unionByName(_third_keys(names.where(F.length("_text") > long_above), slack))
+def candidate_pairs(sought: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of a sought ``text`` and a ``known`` one, some repeated, that include all pairs within two edits."""
+    sizes = f"explode(sequence(greatest(length(text) - {MAX_EDITS}, 0), length(text) + {MAX_EDITS})) AS size"
+    names = sought.selectExpr("text", "true AS sought", sizes).union(known.selectExpr("text", "false", "length(text)"))
+    names, pairs = names.selectExpr("*", "0L AS key", "text AS rest"), []
+    while True:
+        keyed = materialize(_key_by_thirds(names)).frame
+        fewer = F.expr("least(count_if(sought), count_if(NOT sought)) AS fewer")
+        crowded = materialize(keyed.where("size >= 3").groupBy("key").agg(fewer).where(f"fewer > {_CROWD}"))
+        roomy = keyed.join(crowded.frame, "key", "left_anti")
+        offered = roomy.where("NOT sought").selectExpr("key", "text AS known")
+        pairs.append(roomy.where("sought").join(offered, "key").select("text", "known"))
+        if not crowded.rows:
+            return reduce(DataFrame.union, pairs)
+        names = keyed.join(crowded.frame, "key", "left_semi").distinct()
 
 
 def nearest_names(names: DataFrame, name_col: str, known: DataFrame, known_col: str) -> DataFrame:
@@ -48,13 +57,9 @@ def nearest_names(names: DataFrame, name_col: str, known: DataFrame, known_col:
     Names are compared after ``fold_name``, and ties take the first name by code point. The search is exact.
     """
     folded = names.withColumn("_text", fold_name(name_col))
-    sought = _keys(folded.select("_text").distinct(), _LONG_NAME, _LONG_NAME, slack=MAX_EDITS)
-    spellings = known.groupBy(fold_name(known_col).alias("_text")).agg(F.min(known_col).alias(known_col))
-    offered = _keys(spellings, _LONG_NAME + MAX_EDITS, _LONG_NAME - MAX_EDITS, slack=0)
-
-    # The planner does not know how many keys a name has, and might broadcast them.
-    met = sought.join(offered.withColumnRenamed("_text", "_known").hint("merge"), "_key")
-    candidates = met.select("_text", "_known", known_col).distinct()
-    close = candidates.withColumn("distance", F.levenshtein("_text", "_known")).where(F.col("distance") <= MAX_EDITS)
-    best = close.groupBy("_text").agg(F.min(F.struct("distance", known_col)).alias("_best"))
+    spellings = known.groupBy(fold_name(known_col).alias("_known")).agg(F.min(known_col).alias(known_col))
+    met = candidate_pairs(folded.select("_text").distinct().toDF("text"), spellings.select("_known").toDF("text"))
+    distance = F.levenshtein("_text", "_known", MAX_EDITS)
+    close = met.distinct().toDF("_text", "_known").withColumn("distance", distance).where("distance >= 0")
+    best = close.join(spellings, "_known").groupBy("_text").agg(F.min(F.struct("distance", known_col)).alias("_best"))
     return folded.join(best, "_text", "left").select(*names.columns, f"_best.{known_col}", "_best.distance")

@@ -5,12 +5,13 @@ each cell bounds how far a point's neighbours can be. The point is then sent to
 reach, and the best answers are merged. Inside a task the same cutting keeps comparisons to small leaves.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from islario.operators.aggregates import top_per_group
@@ -22,8 +23,8 @@ Cells = int | tuple[int, float, "Cells", "Cells"]
 
 _LEAF_POINTS = 96
 
-# Together these bound the sample from which the cuts are chosen, and the size of the cuts themselves.
-_MAX_CELLS = 16_384
+# A cell is cut into at most this many at a time, which bounds its sample. Those still crowded are cut again.
+_FAN_OUT = 4096
 _SAMPLE_PER_CELL = 24
 
 
@@ -87,38 +88,59 @@ def _search(queries: np.ndarray, reach: np.ndarray, points: np.ndarray, wanted:
     return np.nonzero(hit)[0], found[hit], best[hit]
 
 
-def _choose_cells(points: Stored, features: Sequence[str]) -> Cells:
-    """As with range partitioning, the sample affects only how evenly the work is spread."""
-    spark = points.frame.sparkSession
-    for_cores = min(shuffle_width(spark), points.rows // _LEAF_POINTS)
-    cells = min(max(points.rows // task_rows(spark), for_cores), _MAX_CELLS)
-    if cells <= 1:
-        return 0
-    sample = points.frame.select(*features).sample(min(cells * _SAMPLE_PER_CELL / points.rows, 1.0), seed=0)
-    drawn = np.array(sample.collect(), dtype=float)
-    return _cut(drawn, len(drawn) // cells + 1, count())
+def _descend(rows: DataFrame, cuts: DataFrame, features: list[str]) -> DataFrame:
+    """Send the rows of each ``_cell`` that ``cuts`` divides on to all its parts within their ``_reach``."""
 
+    def route(travellers: pd.DataFrame, cut: pd.DataFrame) -> pd.DataFrame:
+        if travellers.empty:
+            return pd.DataFrame()
+        cells, points = json.loads(cut["_cells"].iat[0]), travellers[features].to_numpy()
+        parts, places = zip(*_within_reach(cells, points, travellers["_reach"].to_numpy()), strict=True)
+        routed = travellers.iloc[np.concatenate(places)]
+        return routed.assign(_part=np.repeat(parts, list(map(len, places))))
+
+    sliced = rows.join(cuts.drop("_cells"), "_cell").withColumn("_slice", F.pmod(F.xxhash64(*features), "_slices"))
+    offered = cuts.withColumn("_slice", F.expr("explode(sequence(0L, _slices - 1))"))
+    met = sliced.groupBy("_cell", "_slice").cogroup(offered.toDF(*offered.columns).groupBy("_cell", "_slice"))
+    routed = met.applyInPandas(route, f"{sliced.schema.toDDL()}, _part long")
+    moved = routed.withColumn("_cell", F.xxhash64("_cell", "_part")).select(*rows.columns)
+    return moved.unionByName(rows.join(cuts, "_cell", "left_anti"))
+
+
+def file_in_cells(points: Stored, features: list[str], limit: int, fan_out: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The points, each with a ``_cell`` of at most ``limit`` of them, and the cuts that lead there from cell 0.
+
+    As with range partitioning, samples affect only how evenly a cell is cut. No point may exceed ``limit`` copies.
+    """
 
-def nearest_peers(df: DataFrame, key: str, features: Sequence[str], peers: int) -> DataFrame:
+    def cut(sample: pd.DataFrame) -> pd.DataFrame:
+        cells = _cut(sample[features].to_numpy(), max(len(sample) // sample["_parts"].iat[0], 1), count())
+        return sample[["_cell", "_slices"]].head(1).assign(_cells=json.dumps(cells))
+
+    residents, levels = points.frame.selectExpr("*", "0L AS _cell", "0D AS _reach"), []
+    while (crowded := materialize(residents.groupBy("_cell").count().where(f"count > {limit}"))).rows:
+        sizes = {"_slices": F.expr(f"ceil(count / {limit})"), "_parts": F.expr(f"least(2 * _slices, {fan_out})")}
+        members = residents.join(crowded.frame.withColumns(sizes), "_cell")
+        drawn = F.pmod(F.xxhash64(F.lit(len(levels)), *features), "count") < F.col("_parts") * _SAMPLE_PER_CELL
+        cuts = members.where(drawn).groupBy("_cell").applyInPandas(cut, "_cell long, _slices long, _cells string")
+        levels.append(materialize(cuts).frame)
+        residents = materialize(_descend(residents, levels[-1], features)).frame
+    return residents, levels
+
+
+def nearest_peers(df: DataFrame, key: str, features: Sequence[str], peers: int, fan_out: int = _FAN_OUT) -> DataFrame:
     """For each row of a unique integer ``key``, its nearest other rows: ``place``, ``peer`` and ``distance``."""
     features, wanted = list(features), peers + 1
     position_schema = ", ".join(f"{name} double" for name in features)
     points = materialize(df.select(key, *(F.col(name).cast("double") for name in features))).frame
     # No row can need more than this many of a group of equal points, and one search serves the whole group.
     distinct = materialize(top_per_group(points, features, [key], wanted, "_copy"))
-    cells = _choose_cells(distinct, features)
-
-    def file_in_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            home = np.zeros(len(batch), np.int32)
-            for cell, rows in _within_reach(cells, batch[features].to_numpy(), 0.0):
-                home[rows] = cell
-            yield batch.assign(_cell=home)
+    per_core = max(2 * distinct.rows // shuffle_width(df.sparkSession), 2 * _LEAF_POINTS)
+    limit = max(min(task_rows(df.sparkSession), per_core), wanted)
+    residents, levels = file_in_cells(distinct, features, limit, fan_out)
 
     def plan_visits(cell: pd.DataFrame) -> pd.DataFrame:
-        queries = cell[features].assign(_reach=_reach(cell[features].to_numpy(), wanted))[cell["_copy"] == 1]
-        routes = _within_reach(cells, queries[features].to_numpy(), queries["_reach"].to_numpy())
-        return pd.concat([queries.iloc[rows].assign(_visited=target) for target, rows in routes])
+        return cell[features].assign(_reach=_reach(cell[features].to_numpy(), wanted), _cell=0)[cell["_copy"] == 1]
 
     def answer(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or cell.empty:
@@ -129,12 +151,10 @@ def nearest_peers(df: DataFrame, key: str, features: Sequence[str], peers: int)
         )
         return queries.iloc[asked].assign(peer=cell[key].to_numpy()[found], distance=distance)
 
-    def residents() -> GroupedData:
-        filed = distinct.frame.mapInPandas(file_in_cells, f"{key} long, {position_schema}, _copy int, _cell int")
-        return filed.groupBy("_cell")
-
-    visits = residents().applyInPandas(plan_visits, f"{position_schema}, _reach double, _visited int")
-    met = visits.groupBy("_visited").cogroup(residents())
+    visits = residents.groupBy("_cell").applyInPandas(plan_visits, f"{position_schema}, _reach double, _cell long")
+    for cuts in levels:
+        visits = _descend(materialize(visits).frame, cuts, features)
+    met = visits.groupBy("_cell").cogroup(residents.toDF(*residents.columns).groupBy("_cell"))
     answers = met.applyInPandas(answer, f"{position_schema}, peer long, distance double")
     others = points.join(answers.hint("merge"), features).where(F.col(key) != F.col("peer"))
     return top_per_group(others, [key], ["distance", "peer"], peers, "place").select(key, "place", "peer", "distance")

@@ -3,15 +3,16 @@
 A profile is a municipality's five current percentages of one year, if all are known and lie from 0 to 100.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from islario.domain.census import detail_rows
 from islario.domain.income import current_values, income_profiles
 from islario.domain.vocabulary import INCOME_COLUMNS, PENSIONS, REPORT_YEAR, SUBTOTAL
 from islario.operators.clustering import kmeans
-from islario.operators.linear import fit_ridge, principal_scores
+from islario.operators.linear import fit_robust_ridge, principal_scores
 from islario.operators.nearest import nearest_peers
+from islario.operators.ordering import number_rows
 from islario.runtime.location import PathLike
 from islario.runtime.scratch import materialize
 from islario.sources.tables import read_education, read_observations
@@ -21,11 +22,8 @@ PROFILE = list(INCOME_COLUMNS.values())
 # Municipalities whose code is a multiple of this are held out from training.
 HOLD_OUT_EVERY = 5
 
-# A level becomes a model input if it has at least this share of all people, so there are at most 500 inputs.
-_MIN_LEVEL_SHARE = 0.002
-
-# This share of the training rows at either end of an input's range is taken as freak.
-_FREAK_SHARE = 0.02
+# Every level is a model input. Beyond this many, the rarer ones share coefficients, which bounds the model's size.
+_COEFFICIENTS = 512
 
 
 def similar_municipalities(
@@ -48,39 +46,23 @@ def income_mix_components(spark: SparkSession, data_dir: PathLike, *, year: int
     return principal_scores(profiles, PROFILE, axes=2, positive="sueldos").drop(*PROFILE)
 
 
-def _level_shares(education: DataFrame, year: int) -> DataFrame:
-    """For each municipality counted in ``year``, a column per common level with its share of the people.
+def level_shares(education: DataFrame, year: int) -> DataFrame:
+    """For each municipality counted in ``year``, its ``shares``: a map from each level's number to its share.
 
-    All periods are pooled: the mix changes slowly, while single counts are noisy or withheld.
+    All periods are pooled: the mix changes slowly, while single counts are noisy or withheld. Levels are numbered
+    from the most common one. A municipality without people has null.
     """
     people = F.sum(F.when(F.col("nivel_estudios") != SUBTOTAL, F.greatest("total", F.lit(0))))
     counts = detail_rows(education).groupBy("codigo", "nivel_estudios")
-    counts = counts.agg(people.alias("people"), F.bool_or(F.col("anio") == year).alias("counted"))
-    stored = materialize(counts, everyone=F.sum("people"))
-    everyone = stored.metrics["everyone"] or 1
-    levels = stored.frame.groupBy("nivel_estudios").agg((F.sum("people") / everyone).alias("overall"))
-    common = sorted(levels.where(F.col("overall") >= _MIN_LEVEL_SHARE).collect())
-
-    def share(level: str, overall: float) -> Column:
-        at_level = F.sum(F.when(F.col("nivel_estudios") == level, F.col("people")).otherwise(0))
-        return F.coalesce(F.try_divide(at_level, F.sum("people")), F.lit(overall))
-
-    shares = [share(*level).alias(f"share_{index}") for index, level in enumerate(common)]
-    municipalities = stored.frame.groupBy("codigo").agg(F.bool_or("counted").alias("counted"), *shares)
-    return municipalities.where("counted").drop("counted")
-
-
-def _clip_to_usual_range(rows: DataFrame, shares: list[str], usual: DataFrame) -> DataFrame:
-    """Pull freak shares, such as a count delivered a thousand times, back to where they cannot tilt the fit."""
-    # In thousandths a share has few distinct values, so exact percentiles need little memory.
-    limits = [F.percentile(F.round(name, 3), [_FREAK_SHARE, 1 - _FREAK_SHARE]).alias(name) for name in shares]
-    ranges = usual.agg(F.count("*"), *limits).first()
-    clipped = {
-        name: F.least(F.greatest(name, F.lit(ranges[name][0])), F.lit(ranges[name][1]))
-        for name in shares
-        if ranges[name] is not None
-    }
-    return rows.withColumns(clipped)
+    counts = materialize(counts.agg(people.alias("people"), F.bool_or(F.col("anio") == year).alias("counted"))).frame
+    levels = counts.where("people > 0").groupBy("nivel_estudios").agg(F.sum("people").alias("overall"))
+    ranked = number_rows(levels, [F.desc("overall"), "nivel_estudios"], "rank")
+    slot = F.expr(f"int(least(rank, {_COEFFICIENTS // 2} + rank % {_COEFFICIENTS // 2})) AS slot")
+    slots = counts.where("people > 0").join(ranked, "nivel_estudios").groupBy("codigo", slot)
+    mixes = slots.agg(F.sum("people").alias("people")).groupBy("codigo")
+    mixes = mixes.agg(F.expr("map_from_entries(collect_list((slot, people))) AS mix"), F.expr("sum(people) AS whole"))
+    shares = mixes.selectExpr("codigo", "transform_values(mix, (slot, people) -> people / whole) AS shares")
+    return counts.where("counted").select("codigo").distinct().join(shares, "codigo", "left")
 
 
 def income_from_education_model(
@@ -88,17 +70,16 @@ def income_from_education_model(
 ) -> DataFrame:
     """Estimate an income percentage from the census, for municipalities whose income figures are withheld.
 
-    A ridge regression on the shares of the study levels is fitted to the ``'train'`` rows. ``'test'`` rows are
+    A robust regression on the shares of all study levels is fitted to the ``'train'`` rows. ``'test'`` rows are
     held out to measure it, and ``'unlabelled'`` rows are those it is meant for.
     """
-    shares = _level_shares(read_education(spark, data_dir), year)
+    shares = level_shares(read_education(spark, data_dir), year)
     values = current_values(read_observations(spark, data_dir), year, [income_type]).where("valor BETWEEN 0 AND 100")
     held_out = F.col("codigo") % HOLD_OUT_EVERY == 0
     role = F.when(F.isnull("actual"), "unlabelled").when(held_out, "test").otherwise("train")
     labelled = shares.join(values.selectExpr("codigo", "valor AS actual"), "codigo", "left").withColumn("role", role)
-    inputs = shares.drop("codigo").columns
-    rows = materialize(labelled).frame
-    rows = _clip_to_usual_range(rows, inputs, usual=rows.where("role = 'train'"))
-    estimate = fit_ridge(rows.where("role = 'train'"), inputs, "actual")
+    stored = materialize(labelled, width=F.expr("coalesce(max(array_max(map_keys(shares))) + 1, 1)"))
+    rows = stored.frame
+    estimate = fit_robust_ridge(rows.where("role = 'train'"), "shares", stored.metrics["width"], "actual")
     predicted = F.when(estimate < 0, 0.0).when(estimate > 100, 100.0).otherwise(estimate)
     return rows.select("codigo", "role", "actual", predicted.alias("predicted"))

@@ -1,7 +1,7 @@
 """Iterative, learned and approximate results against brute force and held-out rows."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from islario.domain.income import current_values, income_profiles, published_values
 from islario.domain.vocabulary import INCOME_TYPES
-from islario.operators import raking
+from islario.operators import graph, raking
 from islario.operators.breaks import natural_breaks
 from islario.operators.clustering import kmeans
-from islario.operators.fuzzy import nearest_names
+from islario.operators.fuzzy import candidate_pairs, nearest_names
 from islario.operators.graph import connected_components, spread_inwards
-from islario.operators.linear import fit_ridge, principal_scores
-from islario.operators.nearest import nearest_peers
+from islario.operators.linear import fit_robust_ridge, principal_scores
+from islario.operators.nearest import file_in_cells, nearest_peers
 from islario.plans import audits, boundaries, income, maps, models
-from islario.sources.tables import read_boundaries, read_education, read_observations, read_table
+from islario.runtime.scratch import materialize
+from islario.sources.tables import TABLE_SCHEMAS, read_boundaries, read_education, read_observations, read_table
 from tests.builders import table
 from tests.support import assert_same_rows, rows_of
 
@@ -66,6 +67,15 @@ def test_name_matching_is_exact_for_short_and_long_names(spark):
     assert_same_rows(nearest_names(sides[0], "name", sides[1], "known"), expected)
 
 
+@pytest.mark.parametrize("prefix", [20, 80])
+def test_names_with_a_common_beginning_do_not_all_meet(spark, prefix):
+    draw = random.Random(18)
+    known = ["".join(draw.choices("abcdefghij", k=10)).rjust(prefix + 10, "x") for _ in range(300)]
+    sought = [name[1:-3] + "z" + name[-2:] for name in known]
+    met = set(rows_of(candidate_pairs(*(table(spark, zip(names), "text string") for names in (sought, known)))))
+    assert set(zip(sought, known, strict=True)) <= met and len(met) < 300 * 30
+
+
 def test_components_of_chains_stars_and_loops(spark, either_task_size):
     chain = random.Random(12).sample(range(1000, 2000), 300)
     links = [*pairwise(chain), *((-5, leaf) for leaf in range(60)), (70, 71), (71, 72), (72, 70), (71, 70), (80, 80)]
@@ -91,14 +101,17 @@ def spread_by_hand(values, links):
     return [(*key, *known.get(key, (None, None))) for key in values]
 
 
-def test_values_spread_through_a_large_blank_area(spark, either_task_size):
-    draw = random.Random(13)
+def test_values_spread_through_a_large_blank_area(spark, watch_writes):
+    draw, written = random.Random(13), watch_writes(graph)
     links = [(a, b) for a, b in combinations(range(30), 2) if b - a in (1, 5, 6) and draw.random() < 0.8] + [(40, 41)]
     given = {(0, "far"): 1.0, (3, "far"): 4.0} | {(node, "near"): draw.random() for node in range(0, 30, 2)}
     values = {(node, layer): given.get((node, layer)) for node in [*range(30), 40, 41, 42] for layer in ("far", "near")}
     nodes = table(spark, [(*key, value) for key, value in values.items()], "node long, layer string, v double")
     filled = spread_inwards(nodes, table(spark, links, "a long, b long"), "node", "layer", "v")
-    assert_same_rows(filled, spread_by_hand(values, links))
+    expected = spread_by_hand(values, links)
+    assert_same_rows(filled, expected)
+    fronts = Counter(wave for *_, wave in expected if wave)
+    assert [stored.rows for stored in written[2:]] == [fronts[wave] for wave in range(1, len(fronts) + 2)]
 
 
 def test_map_gap_fill(spark, data_dir):
@@ -181,6 +194,14 @@ def test_peers_are_exact_among_clumps_copies_and_strays(spark, either_task_size)
     assert_nearest(rows_of(nearest_peers(points_table(spark, points), "id", AXES, 5)), range(len(points)), points)
 
 
+def test_crowded_cells_are_cut_again(spark):
+    points = np.random.default_rng(19).normal(0, 1, (1500, 3))
+    df = points_table(spark, points)
+    residents, levels = file_in_cells(materialize(df), AXES, limit=200, fan_out=3)
+    assert len(levels) > 1 and residents.groupBy("_cell").count().agg(F.max("count")).first()[0] <= 200
+    assert_nearest(rows_of(nearest_peers(df, "id", AXES, 5, fan_out=2)), range(len(points)), points)
+
+
 @pytest.mark.parametrize("count", [1, 3])
 def test_with_few_points_all_others_are_peers(spark, count):
     points = np.eye(3)[:count]
@@ -216,7 +237,7 @@ def assert_well_clustered(rows, points):
         np.repeat(np.eye(3)[:2], 5, axis=0),
         np.ones((1, 3)),
     ],
-    ids=["more rows than the summary holds", "fewer points than clusters", "one row"],
+    ids=["two far points among thousands", "fewer points than clusters", "one row"],
 )
 def test_kmeans(spark, points):
     assert_well_clustered(kmeans(points_table(spark, points), AXES, 4).collect(), points)
@@ -242,10 +263,16 @@ def test_components_need_three_rows_but_no_spread(spark):
 
 
 def test_ridge_copes_with_constant_and_repeated_inputs(spark):
-    df = spark.range(1000).selectExpr("id / 10 AS a", "id / 10 AS again", "0.1D AS constant", "3 + id / 5 AS y")
-    error = F.max(F.abs(fit_ridge(df, ["a", "again", "constant"], "y", penalty=1e-6) - F.col("y")))
+    df = spark.range(1000).selectExpr("map(0, id / 10, 1, id / 10, 2, 0.1D) AS inputs", "3 + id / 5 AS y")
+    error = F.max(F.abs(fit_robust_ridge(df, "inputs", 3, "y", penalty=1e-6) - F.col("y")))
     assert df.agg(error).first()[0] < 1e-5
-    assert df.select(fit_ridge(df.where("id = 5"), ["a"], "y")).first()[0] == 4
+    assert df.select(fit_robust_ridge(df.where("id = 5"), "inputs", 3, "y")).first()[0] == pytest.approx(4)
+
+
+def test_freak_inputs_and_labels_do_not_tilt_the_fit(spark):
+    df = spark.range(200).selectExpr("id", "map(0, IF(id < 4, 9000D, id)) AS inputs", "IF(id > 195, -9000, id) AS y")
+    error = F.max(F.abs(fit_robust_ridge(df, "inputs", 1, "y") - F.col("y")))
+    assert df.where("id BETWEEN 4 AND 195").agg(error).first()[0] < 2
 
 
 def error_relative_to_the_mean(rows):
@@ -276,6 +303,14 @@ def test_the_model_beats_the_mean_on_rows_it_never_saw(spark, sample_dir, tmp_pa
     assert_same_rows(again.select("codigo", "predicted"), [(row.codigo, row.predicted) for row in rows])
 
 
+def test_every_level_reaches_the_model_unclipped(spark):
+    rows = [(f"{code} A", None, None, f"level {n}", "2023", 1, "35", 1) for code in (1, 2) for n in range(400 * code)]
+    rows.append(("3 A", None, None, "level 0", "2023", 10**9, "35", 1))
+    shares = dict(rows_of(models.level_shares(table(spark, rows, TABLE_SCHEMAS["education_counts"]), 2023)))
+    assert [len(shares[code]) for code in (1, 2, 3)] == [400, 512, 1]
+    assert [sum(own.values()) for own in shares.values()] == pytest.approx([1, 1, 1])
+
+
 def test_the_model_gives_every_counted_municipality_a_role(spark, awkward_dir):
     rows = models.income_from_education_model(spark, awkward_dir).collect()
     assert sorted(row.codigo for row in rows) == [12, 7006, 35001, 35002, 35003, 35004, 35005, 35099]
