@@ -22,15 +22,15 @@ from islario.domain.vocabulary import (
     SHORT_LEVEL_NAMES,
 )
 from islario.functions.codes import is_malformed_code
-from islario.functions.dates import parse_timestamp
+from islario.functions.dates import parse_period
 from islario.functions.numbers import is_present
 from islario.functions.text import has_prefix, recode, to_text
 from islario.operators.aggregates import group_sum, percent_of_group
 from islario.operators.filters import filter_not_in, filter_prefix_if_present, filter_year
-from islario.operators.joins import join_per_category
+from islario.operators.joins import join_per_category, left_join
 from islario.operators.ordering import ordered_category
 from islario.runtime.scratch import materialize
-from islario.spatial.shapes import numbered_outlines, polygon_vertices
+from islario.spatial.shapes import explode_parts, first_piece_numbers, keep_polygons, polygon_vertices, with_poly_id
 
 
 def measure_trend(observations: DataFrame, territory: str = REGION) -> DataFrame:
@@ -56,6 +56,18 @@ def map_values(observations: DataFrame, year: int, categories: Sequence[str]) ->
     return rows.selectExpr("codigo", "tipo_renta AS categoria", "valor")
 
 
+def filled_outlines(
+    features: DataFrame, values: DataFrame, categories: Sequence[str], feature_key: Sequence[str] = ("feature_id",)
+) -> DataFrame:
+    """Each drawable piece, with its ``poly_id`` and ``outline``, once per category and value, or with a null value.
+
+    Numbers and values are joined on the map without its geometry, so the outlines cross one shuffle at most.
+    """
+    numbered = first_piece_numbers(features, feature_key, ["codigo"])
+    fills = join_per_category(numbered, values, ["codigo"], "categoria", categories).drop("codigo")
+    return with_poly_id(left_join(keep_polygons(explode_parts(features)), fills, feature_key))
+
+
 def choropleth(
     observations: DataFrame,
     features: DataFrame,
@@ -67,9 +79,7 @@ def choropleth(
 
     Whole outlines are joined to the values and split into vertices last, so no vertex row is ever shuffled.
     """
-    outlines = numbered_outlines(features, ["codigo", "nombre"], feature_key)
-    values = map_values(observations, year, categories)
-    filled = join_per_category(outlines, values, ["codigo"], "categoria", categories)
+    filled = filled_outlines(features, map_values(observations, year, categories), categories, feature_key)
     return polygon_vertices(filled).select("poly_id", "codigo", "nombre", "vertex_idx", "x", "y", "categoria", "valor")
 
 
@@ -101,33 +111,43 @@ def counted_rows(
     province_prefix: str = PROVINCE,
     mapping: Mapping[str, str] = SHORT_LEVEL_NAMES,
     exclude: Sequence[str] = NOT_STUDIES,
+    period_formats: Sequence[str] = (),
 ) -> DataFrame:
     """The census rows that ``category_shares`` adds up, with clean names, short levels, ``fecha`` and ``valor``."""
-    # Every readable period starts with its year, which lets the scan skip other years before any is parsed.
-    rows = _province_rows(education, province_prefix).where(to_text("periodo").startswith(f"{year:04d}"))
+    rows = _province_rows(education, province_prefix)
+    if not period_formats:
+        # Every ISO period starts with its year, which lets the scan skip other years before any is parsed.
+        rows = rows.where(to_text("periodo").startswith(f"{year:04d}"))
     cleaned = rows.withColumnRenamed("total", "valor").withColumns(
         {
             "municipio": municipality_name(),
             "nivel_estudios": recode("nivel_estudios", mapping),
-            "fecha": parse_timestamp("periodo"),
+            "fecha": parse_period("periodo", period_formats),
         }
     )
     return filter_not_in(filter_year(cleaned, "fecha", year), "nivel_estudios", exclude).dropna(subset="nivel_estudios")
 
 
+def unreadable_periods(education: DataFrame, period_formats: Sequence[str] = ()) -> DataFrame:
+    """The census rows that ``category_shares`` cannot place in any year, because no format reads their period."""
+    return education.where(parse_period("periodo", period_formats).isNull())
+
+
 def category_shares(
     education: DataFrame,
     year: int = REPORT_YEAR,
     province_prefix: str = PROVINCE,
     mapping: Mapping[str, str] = SHORT_LEVEL_NAMES,
     exclude: Sequence[str] = NOT_STUDIES,
+    period_formats: Sequence[str] = (),
 ) -> DataFrame:
     """100% stacked bars: each study level's share of its municipality's students.
 
     Subtotals over sex or nationality are added in with their detail rows; filter by ``is_detail_row`` first to
-    count people once. ``municipio_rank`` orders the bars, from 0, in reverse alphabetical order.
+    count people once. ``municipio_rank`` orders the bars, from 0, in reverse alphabetical order. Levels are
+    renamed by ``mapping`` before ``exclude`` applies, and periods are ISO or in one of the ``period_formats``.
     """
-    rows = counted_rows(education, year, province_prefix, mapping, exclude)
+    rows = counted_rows(education, year, province_prefix, mapping, exclude, period_formats)
     sums = group_sum(rows, ["municipio", "nivel_estudios"], "valor")
     shares = percent_of_group(sums, ["municipio"], "valor", "porcentaje", "total_municipio", small_groups=True)
     return ordered_category(materialize(shares), "municipio", "municipio_rank")

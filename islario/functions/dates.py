@@ -1,5 +1,8 @@
 """Reading of periods. Nothing here depends on the session's time zone."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,19 @@ _LAST_SERIAL = 2_958_465
 _DAYS_FROM_1900_TO_1904 = 1462
 
 
+def _written_like(fmt: str) -> str:
+    """A pattern that holds a format's numeric fields to ASCII digits of their width. Spark would also take signs."""
+
+    def field(token: re.Match) -> str:
+        if token[0] == "yyyy":
+            return r"(?!0000)\d{4}"
+        if token[0] in ("MM", "dd", "HH", "mm", "ss"):
+            return r"\d\d"
+        return ".*" if token[0][0] in "'[" or token[0].isalpha() else re.escape(token[0])
+
+    return r"\A" + re.sub(r"'[^']*'|\[.*\]|([A-Za-z])\1*|.", field, fmt) + r"\z"
+
+
 def parse_timestamp(col: ColumnOrName, fmt: str | None = None) -> Column:
     """Text as a timestamp without zone, or null if it is not a real date.
 
@@ -24,7 +40,13 @@ def parse_timestamp(col: ColumnOrName, fmt: str | None = None) -> Column:
     if fmt is None:
         return F.when(text.rlike(_ISO_PERIOD), text.try_cast("timestamp_ntz"))
     # The zoned parser only vouches for the text; its value would shift inside a daylight-saving gap.
-    return F.when(F.try_to_timestamp(text, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(text, F.lit(fmt)))
+    readable = text.rlike(_written_like(fmt)) & F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
+    return F.to_timestamp_ntz(F.when(readable, text), F.lit(fmt))
+
+
+def parse_period(col: ColumnOrName, formats: Sequence[str] = ()) -> Column:
+    """``parse_timestamp`` as ISO, or else by the first of ``formats`` that reads the text."""
+    return F.coalesce(*(parse_timestamp(col, fmt) for fmt in (None, *formats)))
 
 
 def year_of(col: ColumnOrName) -> Column:

@@ -19,11 +19,13 @@ def scale_discrete(df: DataFrame, col: str, out: str) -> DataFrame:
 
 
 def scale_continuous(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Map values linearly onto 0 to 1 over the whole table; 0.5 if all are equal, and null stays null."""
-    stored = materialize(df, low=F.min(nan_to_null(value)), high=F.max(nan_to_null(value)))
-    low, high = stored.metrics["low"], stored.metrics["high"]
+    """Map values linearly onto 0 to 1 over the whole table; 0.5 if all are equal, and null stays null.
+
+    The ``value`` column is computed once beforehand for its extremes. Store the table first if that is costly.
+    """
+    low, high = df.agg(F.min(nan_to_null(value)), F.max(nan_to_null(value))).first()
     scaled = F.lit(0.5) if low == high else (F.col(value) - low) / (high - low)
-    return stored.frame.withColumn(out, F.when(is_present(value), scaled))
+    return df.withColumn(out, F.when(is_present(value), scaled))
 
 
 def axis_positions(table: DataFrame | Stored, col: str, out: str) -> DataFrame:

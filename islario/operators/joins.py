@@ -16,6 +16,9 @@ from islario.runtime.session import shuffle_width, task_rows
 # Shards are placed by hash, so they are made small enough for several to share a task.
 _SHARDS_PER_TASK = 8
 
+# So many heavy rows of one key are never worth dealing out.
+_HEAVY_ROWS = 32
+
 
 def _store_keyed_rows(df: DataFrame, keys: Sequence[str]) -> Stored:
     stored = materialize(df.dropna(subset=list(keys)))
@@ -63,8 +66,8 @@ def join_per_category(
 ) -> DataFrame:
     """Pair every left row with every category, and each pair with all its facts or else with nulls.
 
-    The result is that of one left join per category, appended. But the facts are scanned once, and a left row,
-    which may carry a whole outline, crosses the shuffle once and is repeated only afterwards.
+    The result is that of one left join per category, appended. But the facts are scanned once, and a left row
+    crosses the shuffle once and is repeated only afterwards.
     """
     listed = F.lit(list(categories))
     category = F.col(category_col)
@@ -76,6 +79,25 @@ def join_per_category(
     return joined.withColumn(category_col, F.explode(F.when(category.isNull(), listed).otherwise(F.array(category))))
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
+    """Join heavy ``rows``, such as features, to a table with one row per ``key``, dealing hot keys out by ``row_id``.
+
+    Adaptive execution judges skew by compressed bytes, which copies of one shape hardly have. Here rows are counted.
+    """
+    sizes = {"total": F.sum("count"), "most": F.max("count")}
+    counts = materialize(rows.where(F.isnotnull(key)).groupBy(key).count(), **sizes)
+    share = max((counts.metrics["total"] or 0) // (_SHARDS_PER_TASK * shuffle_width(rows.sparkSession)), _HEAVY_ROWS)
+    if (counts.metrics["most"] or 0) > share:
+        # Each hot key fills a shard, so there are at most a few per task.
+        hot = F.broadcast(counts.frame.selectExpr(key, f"ceil(count / {share}) AS _shards").where("_shards > 1"))
+        rows, lookup = (side.join(hot, key, "left").fillna(1, "_shards") for side in (rows, lookup))
+    else:
+        rows, lookup = (side.withColumn("_shards", F.lit(1)) for side in (rows, lookup))
+    dealt = rows.withColumn("_salt", F.expr(f"IF({key} IS NULL, {row_id}, pmod(xxhash64({row_id}), _shards))"))
+    copied = lookup.withColumn("_salt", F.expr("explode(sequence(0L, _shards - 1))"))
+    return dealt.drop("_shards").join(copied.drop("_shards"), [key, "_salt"], how).drop("_salt")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table that was just aggregated on the same keys, one of which may be hot in ``rows``.
 

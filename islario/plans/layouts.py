@@ -8,11 +8,11 @@ from islario.domain.census import municipality_name
 from islario.domain.vocabulary import INCOME_TYPES, ISLAND, PROVINCE, REGION, REPORT_YEAR
 from islario.functions.geometry import ordinates
 from islario.operators import charts
-from islario.operators.joins import join_per_category, join_summary
+from islario.operators.joins import join_summary
 from islario.operators.ordering import number_rows
 from islario.runtime.location import PathLike
-from islario.sources.tables import read_boundaries, read_education, read_observations, read_territories
-from islario.spatial.shapes import explode_parts, keep_polygons, numbered_outlines
+from islario.sources.tables import read_boundaries, read_education, read_observations, read_table, read_territories
+from islario.spatial.shapes import explode_parts, keep_polygons
 
 
 def trend_line_series(spark: SparkSession, data_dir: PathLike, *, territory: str = REGION) -> DataFrame:
@@ -50,23 +50,23 @@ def education_stacked_bars(
     return charts.scale_discrete(segments, "nivel_estudios", "fill_slot")
 
 
-def _filled_outlines(spark: SparkSession, data_dir: PathLike, year: int) -> DataFrame:
+def _filled_outlines(features: DataFrame, data_dir: PathLike, year: int) -> DataFrame:
     """Each drawable piece in each panel, once per distinct value of its municipality."""
-    outlines = numbered_outlines(read_boundaries(spark, data_dir), ["codigo"])
-    values = analyses.map_values(read_observations(spark, data_dir), year, INCOME_TYPES).distinct()
-    paths = outlines.withColumns({"xs": ordinates("outline", 0), "ys": ordinates("outline", 1)}).drop("outline")
-    return join_per_category(paths, values, ["codigo"], "categoria", INCOME_TYPES)
+    values = analyses.map_values(read_observations(features.sparkSession, data_dir), year, INCOME_TYPES)
+    return analyses.filled_outlines(features, values.distinct(), INCOME_TYPES)
 
 
 def choropleth_paths(spark: SparkSession, data_dir: PathLike, *, year: int = REPORT_YEAR) -> DataFrame:
     """Assemble the map's drawable paths: the ordered outline and fill value of each piece in each panel."""
-    return _filled_outlines(spark, data_dir, year).select("poly_id", "codigo", "categoria", "valor", "xs", "ys")
+    filled = _filled_outlines(read_boundaries(spark, data_dir), data_dir, year)
+    paths = (ordinates("outline", axis).alias(name) for axis, name in enumerate(("xs", "ys")))
+    return filled.select("poly_id", "codigo", "categoria", "valor", *paths)
 
 
 def choropleth_fill_scale(spark: SparkSession, data_dir: PathLike, *, year: int = REPORT_YEAR) -> DataFrame:
     """Put every value on the map on one colour scale from 0 to 1 that all panels share."""
-    fills = _filled_outlines(spark, data_dir, year).select("poly_id", "categoria", "valor")
-    return charts.scale_continuous(fills, "valor", "fill")
+    filled = _filled_outlines(read_table(spark, data_dir, "boundaries"), data_dir, year)
+    return charts.scale_continuous(filled.select("poly_id", "categoria", "valor"), "valor", "fill")
 
 
 def choropleth_panels(spark: SparkSession, data_dir: PathLike, *, year: int = REPORT_YEAR) -> DataFrame:

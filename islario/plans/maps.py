@@ -10,7 +10,7 @@ from islario.operators.aggregates import quantile_classes
 from islario.operators.breaks import natural_breaks
 from islario.operators.charts import scale_continuous
 from islario.operators.graph import both_ways, connected_components, spread_inwards
-from islario.operators.joins import join_summary
+from islario.operators.joins import join_lookup, join_summary
 from islario.operators.ordering import distinct_values, ordered_category
 from islario.runtime.location import PathLike
 from islario.runtime.scratch import materialize
@@ -90,7 +90,8 @@ def choropleth_tiles(
 ) -> DataFrame:
     """Draw one map panel as PNG tiles of 256 pixels a side, on one colour scale."""
     cells = choropleth_raster(spark, data_dir, year=year, income_type=income_type, cells_per_unit=cells_per_unit)
-    return paint_tiles(scale_continuous(cells.select("cell_x", "cell_y", "valor"), "valor", "fill"), "fill")
+    pixels = materialize(cells.select("cell_x", "cell_y", "valor")).frame
+    return paint_tiles(scale_continuous(pixels, "valor", "fill"), "fill")
 
 
 def choropleth_geojson_export(
@@ -101,7 +102,7 @@ def choropleth_geojson_export(
     The files replace ``<output_dir>/choropleth_geojson``. Returns the features as read back from them.
     """
     drawn = read_boundaries(spark, data_dir).where(geometry.has_outline("geometry"))
-    features = drawn.join(wide_values(read_observations(spark, data_dir), year), "codigo", "left")
+    features = join_lookup(drawn, wide_values(read_observations(spark, data_dir), year), "codigo", "feature_id", "left")
     features = features.select("feature_id", "codigo", "nombre", *INCOME_COLUMNS.values(), "geometry")
     path = output_folder(spark, data_dir, output_dir) / "choropleth_geojson"
     write_geojson(features, path)
@@ -167,7 +168,7 @@ def contiguous_income_zones(
     band = F.expr(f"int(floor(least(greatest(valor / {100 // _BANDS}, 0), {_BANDS - 1})))")
     valued = _codes_on_map(spark, data_dir).join(_values_of(spark, data_dir, year, income_type), "codigo")
     members = materialize(valued.withColumn("band", band)).frame
-    links = spanning_links(read_boundaries(spark, data_dir).join(members, "codigo"), "band")
+    links = spanning_links(join_lookup(read_boundaries(spark, data_dir), members, "codigo", "feature_id"), "band")
     labels = connected_components(links).withColumnRenamed("node", "codigo")
     labelled = members.join(labels, "codigo", "left").withColumn("label", F.coalesce("label", "codigo"))
     labelled = materialize(labelled).frame

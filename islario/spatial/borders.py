@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from islario.operators.joins import join_summary
+from islario.runtime.scratch import materialize
 from islario.spatial.shapes import EDGE, ring_edges, with_polygons
 
 
@@ -17,16 +18,32 @@ def _owned_edges(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def neighbours(features: DataFrame) -> DataFrame:
     """The pairs ``codigo_a < codigo_b`` that have an edge in common, with ``shared_edges`` and ``border_length``.
 
-    Repeated features collapse before edges are matched, so the only pairs ever formed are pairs of the result.
+    Repeated features collapse first. Edges are then added up by their set of owners, so that owners are paired once
+    per set and not once per edge.
     """
     owners = _owned_edges(features).distinct()
-    # A feature has far more edges than the planner expects, so it must not pick a broadcast.
-    shared = owners.toDF(*EDGE, "codigo_a").join(owners.toDF(*EDGE, "codigo_b").hint("merge"), EDGE)
-    return (
-        shared.where("codigo_a < codigo_b")
-        .groupBy("codigo_a", "codigo_b")
-        .agg(F.expr("count(1) AS shared_edges"), F.expr("sum(hypot(x2 - x1, y2 - y1)) AS border_length"))
+    shared = owners.groupBy(*EDGE).agg(
+        F.expr("count(1) AS owners"),
+        F.expr("min(codigo) AS codigo_a"),
+        F.expr("max(codigo) AS codigo_b"),
+        F.expr("bit_xor(xxhash64(codigo)) AS company"),
     )
+    borders = shared.where("owners > 1").groupBy("owners", "codigo_a", "codigo_b", "company").agg(
+        F.expr("count(1) AS shared_edges"),
+        F.expr("sum(hypot(x2 - x1, y2 - y1)) AS border_length"),
+        *(F.min_by(name, F.xxhash64(*EDGE)).alias(name) for name in EDGE),
+    )
+    stored = materialize(borders, crowded=F.expr("count_if(owners > 2)"))
+    measures = ["shared_edges", "border_length"]
+    pairs = stored.frame.where("owners = 2").select("codigo_a", "codigo_b", *measures)
+    if stored.metrics["crowded"]:
+        # One edge of such a border stands for all. A feature has far more edges than the planner expects.
+        crowded = stored.frame.where("owners > 2").select(*EDGE, *measures)
+        members = materialize(_owned_edges(features).join(crowded.hint("shuffle_hash"), EDGE).distinct()).frame
+        others = members.selectExpr(*EDGE, "codigo AS codigo_b")
+        paired = members.withColumnRenamed("codigo", "codigo_a").join(others, EDGE).where("codigo_a < codigo_b")
+        pairs = pairs.unionByName(paired.drop(*EDGE))
+    return pairs.groupBy("codigo_a", "codigo_b").agg(*(F.sum(name).alias(name) for name in measures))
 
 
 def spanning_links(features: DataFrame, alike: str) -> DataFrame:

@@ -23,17 +23,26 @@ def explode_parts(features: DataFrame) -> DataFrame:
     return parts.select(*others, "piece_idx", "_piece.*")
 
 
-def numbered_parts(features: DataFrame, feature_key: Sequence[str] = ("feature_id",)) -> DataFrame:
-    """``explode_parts`` with ``poly_id``: the piece's number over the whole map, from 0, as text.
+def first_piece_numbers(features: DataFrame, feature_key: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The map without its geometry: each feature's key, its ``keep`` columns and the number of its ``_first`` piece.
 
-    ``feature_key`` identifies and orders the features. Only their keys and piece counts are sorted.
+    ``feature_key`` identifies and orders the features.
     """
-    counts = features.select(*feature_key, geometry.piece_count("geometry").alias("_pieces"))
-    offsets = running_totals(counts, feature_key, {"_first": F.col("_pieces")}).drop("_pieces")
-    parts = explode_parts(features.join(offsets, list(feature_key), "left"))
+    counts = features.select(*feature_key, *keep, geometry.piece_count("geometry").alias("_pieces"))
+    return running_totals(counts, feature_key, {"_first": F.col("_pieces")}).drop("_pieces")
+
+
+def with_poly_id(parts: DataFrame) -> DataFrame:
+    """Replace the parts' ``_first`` by ``poly_id``: the piece's number over the whole map, from 0, as text."""
     return parts.withColumn("poly_id", F.expr("string(_first + piece_idx)")).drop("_first")
 
 
+def numbered_parts(features: DataFrame, feature_key: Sequence[str] = ("feature_id",)) -> DataFrame:
+    """``explode_parts`` with ``poly_id``. Only the features' keys and piece counts are sorted."""
+    numbered = features.join(first_piece_numbers(features, feature_key), list(feature_key), "left")
+    return with_poly_id(explode_parts(numbered))
+
+
 def keep_polygons(parts: DataFrame) -> DataFrame:
     """The pieces that can be drawn as areas, each with its ``outline``: its polygons' exteriors, run together."""
     outline = F.flatten(F.transform("polygons", geometry.exterior_ring))

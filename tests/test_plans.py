@@ -5,13 +5,20 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from islario.domain import analyses
 from islario.domain.records import boundary_records, income_records
 from islario.operators.aggregates import group_total
+from islario.operators.joins import join_lookup
 from islario.plans import audits, boundaries, education, income, layouts, maps
+from islario.runtime.session import TASK_ROWS_SETTING
 from islario.sources.deliveries import read_delivery
 from islario.sources.tables import read_boundaries, read_education, read_observations
+from tests.builders import box, features, polygon
+from tests.support import session_with
+
+_NO_HELP = {"autoBroadcastJoinThreshold": -1, "adaptive.enabled": "false"}
 
 
 @pytest.fixture(autouse=True)
@@ -57,6 +64,42 @@ def test_the_map_is_split_into_vertices_after_its_last_shuffle(spark, tiny_dir):
     assert plan.index("posexplode(outline") < plan.index("Exchange")
 
 
+def shuffles_with_coordinates(df) -> int:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput .*", printed.getvalue())
+    return sum(bool(re.search(r"\b(geometry|polygons|_piece|outline|xs|x)#", columns)) for columns in inputs)
+
+
+def test_coordinates_cross_one_shuffle_and_none_for_the_fill_scale(spark, tiny_dir):
+    session = session_with(spark, _NO_HELP | {"shuffle.partitions": spark.sparkContext.defaultParallelism})
+    vertices = analyses.choropleth(read_observations(session, tiny_dir), read_boundaries(session, tiny_dir))
+    assert shuffles_with_coordinates(vertices) == 1
+    assert shuffles_with_coordinates(layouts.choropleth_paths(session, tiny_dir)) == 1
+    assert shuffles_with_coordinates(layouts.choropleth_fill_scale(session, tiny_dir)) == 0
+
+
+def largest_task_share(df) -> float:
+    loads = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(loads) / sum(loads)
+
+
+def test_the_values_of_a_hot_code_are_drawn_by_many_tasks(spark):
+    session = session_with(spark, _NO_HELP)
+    session.conf.set(TASK_ROWS_SETTING, "7")
+    values = session.range(3000).selectExpr("1L AS codigo", "'a' AS categoria", "double(id) AS valor")
+    filled = analyses.filled_outlines(features(session, polygon(box(0, 0)), polygon(box(1, 0))), values, ["a"])
+    assert filled.count() == 3001 and largest_task_share(filled) < 0.3
+
+
+@pytest.mark.parametrize(("how", "count"), [("inner", 2000), ("left", 3000)])
+def test_the_features_of_a_hot_code_are_joined_by_many_tasks(spark, how, count):
+    session = session_with(spark, _NO_HELP)
+    rows = session.range(3000).selectExpr("id AS feature_id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS codigo")
+    joined = join_lookup(rows, session.range(3000).selectExpr("id AS codigo", "id AS v"), "codigo", "feature_id", how)
+    assert joined.where("v <=> codigo").count() == joined.count() == count and largest_task_share(joined) < 0.25
+
+
 def test_filters_do_not_repeat_the_parsing(spark, tiny_dir):
     for parse, delivery, step, wanted in (
         (income_records, "income_files", "regexp_extract_all", "obs_value > 0 AND medidas_es = 'Pensiones'"),
