@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from islario.domain.records import boundary_records
 from islario.domain.register import coded_register
 from islario.functions.geometry import from_polygons, position_count
 from islario.operators.charts import polygon_paths
+from islario.operators.joins import join_lookup
 from islario.runtime.location import PathLike
 from islario.runtime.scratch import materialize
+from islario.sources.deliveries import read_delivery
 from islario.sources.tables import read_boundaries, read_table, read_territories
 from islario.spatial.borders import dissolve_edges, neighbours
 from islario.spatial.measures import measure_polygons
+from islario.spatial.overlay import common_areas
 from islario.spatial.repair import DEFAULT_SNAP, hidden_areas, repair_features
 from islario.spatial.shapes import explode_rings, flatten_boundaries, numbered_parts, with_polygons
 from islario.spatial.simplify import simplify_rings
@@ -19,6 +23,9 @@ from islario.spatial.validity import RING_FAULTS, check_rings
 # A feature with no more area than this has no meaningful centre.
 _NEGLIGIBLE_AREA = 1e-9
 
+# Municipalities of two maps that have no more area than this in common merely touch.
+_SLIVER_AREA = 1e-8
+
 # In degrees, about a hundred metres.
 OVERVIEW_TOLERANCE = 0.001
 
@@ -57,7 +64,7 @@ def municipality_neighbours(spark: SparkSession, data_dir: PathLike) -> DataFram
 def island_outline_edges(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Dissolve the borders between an island's municipalities, leaving the edges of its outline."""
     islands = coded_register(read_territories(spark, data_dir)).select("codigo", "isla")
-    return dissolve_edges(read_boundaries(spark, data_dir).join(islands, "codigo"), "isla")
+    return dissolve_edges(join_lookup(read_boundaries(spark, data_dir), islands, "codigo", "feature_id"), "isla")
 
 
 def boundary_simplify(spark: SparkSession, data_dir: PathLike, *, tolerance: float = OVERVIEW_TOLERANCE) -> DataFrame:
@@ -104,8 +111,22 @@ def shared_border_simplify(
     """
     shapes = with_polygons(read_boundaries(spark, data_dir).select("feature_id", "geometry"))
     if repair:
-        shapes = materialize(repair_features(shapes).drop("outcome")).frame
+        shapes = repair_features(shapes)
     features = read_table(spark, data_dir, "boundaries").drop("geometry")
     return features.join(simplify_map(shapes, tolerance), "feature_id", "left").select(
         *features.columns, position_count("polygons").alias("positions"), from_polygons("polygons").alias("geometry")
     )
+
+
+def boundary_crosswalk(spark: SparkSession, data_dir: PathLike, *, snap: float = DEFAULT_SNAP) -> DataFrame:
+    """Relate the loaded map to the delivered one by common area, to carry figures over to redrawn municipalities.
+
+    ``weight`` is the share of an old municipality that lies in a new one. Where the new map has a gap, an old code's
+    weights add up to less than 1. Overlapping features and repeated files never count an area twice.
+    """
+    loaded = read_boundaries(spark, data_dir).selectExpr("array(feature_id) AS place", "codigo AS code", "geometry")
+    records = boundary_records(read_delivery(spark, data_dir, "boundary_files")).where("reason IS NULL")
+    delivered = materialize(records.selectExpr("array(file_id, feature_idx) AS place", "codigo AS code", "geometry"))
+    areas = common_areas(loaded, delivered.frame, snap).dropna().where(f"common_area > {_SLIVER_AREA}")
+    named = areas.withColumnsRenamed({"old_code": "old_codigo", "new_code": "new_codigo"})
+    return named.selectExpr("*", "least(common_area / old_area, 1) AS weight")

@@ -10,10 +10,13 @@ from islario.runtime.scratch import materialize
 from islario.spatial.grid import Grids
 from islario.spatial.shapes import EDGE, undirected
 
-_MAX_PASSES = 25
 _OTHER_EDGE = [f"other_{name}" for name in EDGE]
 
 
+class TooFineError(RuntimeError):
+    """Positions lie so close together that rounding defeats the snapping distance."""
+
+
 class _Edge(NamedTuple):
     """An edge's columns and the geometric tests on them."""
 
@@ -88,20 +91,22 @@ def _split(edges: DataFrame, cuts: DataFrame) -> DataFrame:
     return undirected(replaced.withColumn("_part", F.explode_outer("_parts")).withColumns(ends)).select(*edges.columns)
 
 
-def node_edges(edges: DataFrame, tolerance: float) -> DataFrame:
+def node_edges(edges: DataFrame, tolerance: float, max_passes: int = 25) -> DataFrame:
     """Split edges where they cross, or where another's end lies within ``tolerance`` of them.
 
     The parts are undirected, ``snapped``, and keep their edge's other columns. A split bends an edge very
     slightly, which may make it meet others, so its surroundings are searched again until nothing is found.
+    It is an error if that takes more than ``max_passes``.
     """
     on_grid = edges.withColumns({name: snapped(F.col(name), tolerance) for name in EDGE})
-    edges = materialize(undirected(on_grid).where("x1 != x2 OR y1 != y2")).frame
-    suspects = _with_boxes(edges, tolerance)
+    stored = materialize(undirected(on_grid).where("x1 != x2 OR y1 != y2"))
+    suspects = _with_boxes(stored.frame, tolerance)
     grids = Grids.fitted_to(suspects)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         cuts = _find_cuts(grids.overlapping_pairs(suspects.distinct()), tolerance)
         if cuts.isEmpty():
-            return edges
-        edges = materialize(_split(edges, cuts)).frame
-        suspects = grids.around(_with_boxes(edges, tolerance), _with_boxes(cuts, 2 * tolerance))
-    raise RuntimeError(f"Edges still cross after {_MAX_PASSES} passes; is {tolerance} too fine for these coordinates?")
+            return stored.frame
+        superseded, stored = stored, materialize(_split(stored.frame, cuts))
+        superseded.release()
+        suspects = grids.around(_with_boxes(stored.frame, tolerance), _with_boxes(cuts, 2 * tolerance))
+    raise TooFineError(f"Edges still cross after {max_passes} passes; {tolerance} is too fine for these coordinates")

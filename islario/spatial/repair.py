@@ -2,129 +2,134 @@
 
 The map is treated as one table of edges. They are split wherever they meet, each learns which feature lies on
 its left and on its right, and those that separate different owners are joined up again. Neighbours therefore
-end with exactly the same border.
+end with exactly the same border. A feature whose border turns out to be its own simple outline is left as it is.
 """
 
+from collections.abc import Callable
+from contextlib import suppress
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from islario.functions.columns import computed_once
 from islario.operators.joins import join_summary
 from islario.runtime.scratch import materialize
-from islario.spatial.grid import Grids
-from islario.spatial.noding import node_edges, snapped
-from islario.spatial.shapes import EDGE, RING_KEY, directed_edges, explode_rings
+from islario.spatial.noding import TooFineError, snapped
+from islario.spatial.shapes import EDGE
+from islario.spatial.sides import SIDES, STRIP, polygon_sides
 from islario.spatial.tracing import trace_polygons
 
 # In degrees, about a tenth of a millimetre.
 DEFAULT_SNAP = 1e-9
 
-_SIDES = ("on_left", "on_right")
+# The multiples of the snapping distance at which a repair is tried.
+_COARSENINGS = (1, 100, 1000)
 
 
-def _ray_hits(edges: DataFrame) -> DataFrame:
-    """Each distinct edge with the ring edges that a ray from its middle (``x``, ``y``) to the east meets.
+def _owners(sides: DataFrame) -> DataFrame:
+    """The feature that is drawn last on either side of each edge."""
+    return sides.groupBy(*EDGE).agg(*(F.expr(f"max(IF({side}, feature_id, NULL)) AS owner_{side}") for side in SIDES))
 
-    ``is_own`` marks the edge itself. Only rings around the middle are looked at, and they are cut into bands
-    about one edge high, so a ray is joined to the few edges at its height and never to a whole ring.
-    """
-    rings = edges.groupBy(*RING_KEY).agg(
-        F.expr("min(x1) AS min_x"),
-        F.expr("min(least(y1, y2)) AS min_y"),
-        F.expr("max(x2) AS max_x"),
-        F.expr("max(greatest(y1, y2)) AS max_y"),
-        F.expr("avg(abs(y2 - y1)) AS band_height"),
-    )
-    rings = materialize(rings.where("band_height > 0")).frame
-    bands = ", ".join(f"floor(({end}(y1, y2) - min_y) / band_height)" for end in ("least", "greatest"))
-    walls = edges.join(rings, RING_KEY).selectExpr(
-        *RING_KEY, *(f"{name} AS wall_{name}" for name in EDGE), f"explode(sequence({bands})) AS band"
-    )
-    middles = edges.select(*EDGE).distinct().selectExpr("*", "(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y")
-    boxed = Grids.fitted_to(rings).points_in_boxes(middles, rings)
-    rays = boxed.selectExpr(
-        *middles.columns,
-        *(f"box_{name} AS {name}" for name in RING_KEY),
-        "floor((y - box_min_y) / box_band_height) AS band",
-    )
-    itself = " AND ".join(f"wall_{name} = {name}" for name in EDGE)
-    in_the_way = """(wall_y1 > y) != (wall_y2 > y)
-        AND ((wall_x1 - x) * (wall_y2 - y) > (wall_x2 - x) * (wall_y1 - y)) = (wall_y2 > wall_y1)"""
-    met = rays.join(walls.hint("merge"), [*RING_KEY, "band"]).selectExpr("*", f"{itself} AS is_own")
-    return met.where(f"is_own OR ({in_the_way})")
-
-
-def _polygon_sides(shapes: DataFrame, snap: float) -> DataFrame:
-    """For each edge of the map and each polygon around it, whether that lies ``on_left`` and ``on_right``."""
-    edges = node_edges(directed_edges(explode_rings(shapes.select("feature_id", "polygons"))), snap)
-    # Every edge passed toggles its ring's hash, which leaves the hashes of just the rings that one is inside.
-    # An edge that a ring runs along twice thus encloses nothing.
-    toggled = (
-        _ray_hits(edges)
-        .groupBy(*EDGE, "y", "feature_id", "polygon_idx")
-        .agg(
-            F.expr("bit_xor(IF(is_own, 0, xxhash64(ring_idx))) = xxhash64(0) AS ahead"),
-            F.expr("bit_xor(xxhash64(ring_idx)) = xxhash64(0) AS behind"),
-        )
-    )
-    # The ray leaves a rising edge on its right, and a falling or level edge on its left.
-    rising = "y1 <= y AND y < y2"
-    return toggled.selectExpr(
-        *EDGE, "feature_id", f"IF({rising}, behind, ahead) AS on_left", f"IF({rising}, ahead, behind) AS on_right"
-    )
 
+def _edge_hash(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+    return F.xxhash64(F.xxhash64(x1, y1).bitwiseXOR(F.xxhash64(x2, y2)))
 
-def _owners(sides: DataFrame) -> DataFrame:
-    """The feature that is drawn last on either side of each edge."""
-    return sides.groupBy(*EDGE).agg(*(F.expr(f"max(IF({side}, feature_id, NULL)) AS owner_{side}") for side in _SIDES))
 
+def _edge_hashes(ring: Column) -> Column:
+    starts, ends = F.slice(ring, 1, F.greatest(F.size(ring) - 1, F.lit(0))), F.slice(ring, 2, F.size(ring))
+    return F.zip_with(starts, ends, lambda start, end: _edge_hash(start[0], start[1], end[0], end[1]))
 
-def _drawing(polygons: str, snap: float) -> Column:
-    """A form of the polygons that ignores their order, each ring's starting position and its winding."""
 
-    def position_hash(position: Column) -> Column:
-        return F.xxhash64(snapped(position[0], snap), snapped(position[1], snap))
+def _drawing(polygons: str) -> Column:
+    """A form of the polygons that ignores their order, each ring's starting position and its winding."""
 
     def ring_form(ring: Column, index: Column) -> Column:
-        starts, ends = F.slice(ring, 1, F.greatest(F.size(ring) - 1, F.lit(0))), F.slice(ring, 2, F.size(ring))
-        steps = F.zip_with(starts, ends, lambda start, end: position_hash(start).bitwiseXOR(position_hash(end)))
-        return F.struct((index == 0).alias("is_exterior"), F.sort_array(steps).alias("steps"))
+        return F.struct((index == 0).alias("is_exterior"), F.sort_array(_edge_hashes(ring)).alias("steps"))
 
     return F.sort_array(F.transform(polygons, lambda rings: F.sort_array(F.transform(rings, ring_form))))
 
 
-def repair_polygons(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
-    """``feature_id`` and valid ``polygons`` of every feature that is left with any area.
+def _simple_outline(rings: Column) -> Column:
+    """A hash of the edges of rings that are all closed and pass no position twice; null for any others."""
+    closed = F.forall(rings, lambda ring: (F.size(ring) > 3) & (F.get(ring, 0) == F.try_element_at(ring, F.lit(-1))))
+    positions = F.flatten(rings)
+    distinct = F.size(F.array_distinct(F.transform(positions, lambda position: F.xxhash64(position))))
+    simple = closed & (distinct == F.size(positions) - F.size(rings))
+    hashes = F.flatten(F.transform(rings, _edge_hashes))
+    return F.when(simple, F.aggregate(hashes, F.expr("0L"), lambda total, one: total.bitwiseXOR(one)))
 
-    Rings count as closed and are filled by the even-odd rule, so a bow tie becomes two polygons and flat rings
-    and spikes vanish. Holes are cut from their own polygon, and a feature's polygons are united. Where features
-    overlap, the greatest ``feature_id`` keeps the ground, as when the map is drawn. A position within ``snap``
-    of an edge is taken to lie on it; digits below a tenth of ``snap`` are dropped.
-    """
-    borders = _owners(_polygon_sides(shapes, snap)).where("NOT owner_on_left <=> owner_on_right")
-    directed = borders.selectExpr(
-        "stack(2, owner_on_left, x1, y1, x2, y2, owner_on_right, x2, y2, x1, y1) AS (feature_id, x1, y1, x2, y2)"
-    )
-    return trace_polygons(directed.where("feature_id IS NOT NULL"), ["feature_id"])
 
+def _each_ring(polygons: str, change: Callable[[Column, Column], Column]) -> Column:
+    return F.transform(polygons, lambda rings: F.transform(rings, change))
 
-def repair_features(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
-    """Every row of ``shapes`` with its ``polygons`` repaired, and the ``outcome``.
 
-    That is ``'valid'`` if at most order or winding changed, ``'repaired'``, ``'removed'`` if no area is left, or
-    ``'no_polygons'``. Should rounding ever leave an outline unclosed, it is ``'unresolved'`` and stays as it was.
-    """
-    repaired = repair_polygons(shapes, snap).selectExpr("feature_id", "polygons AS _repaired", "true AS _traced")
-    unresolved = F.col("_traced") & F.isnull("_repaired")
+def _wound(ring: Column, index: Column) -> Column:
+    """A simple ring, anticlockwise if it is the exterior and else clockwise."""
+
+    def wedge(start: Column, end: Column) -> Column:
+        x1, y1, x2, y2 = (position[axis] - ring[0][axis] for position in (start, end) for axis in (0, 1))
+        return F.zeroifnull(x1 * y2 - x2 * y1)
+
+    area = F.aggregate(F.zip_with(ring, F.slice(ring, 2, F.size(ring)), wedge), F.lit(0.0), lambda a, b: a + b)
+    return F.when((area > 0) == (index == 0), ring).otherwise(F.reverse(ring))
+
+
+def _changed_features(shapes: DataFrame, snap: float) -> DataFrame:
+    """The features whose ground has another border than their ``_outline``, with it ``_traced`` anew, or null."""
+    borders = _owners(polygon_sides(shapes, snap)).where("NOT owner_on_left <=> owner_on_right")
+    directed = materialize(borders).frame.selectExpr(
+        "stack(2, owner_on_left, x1, y1, x2, y2, owner_on_right, x2, y2, x1, y1) AS (feature_id, x1, y1, x2, y2)"
+    )
+    outlines = directed.groupBy("feature_id").agg(F.bit_xor(_edge_hash(*map(F.col, EDGE))).alias("_outline"))
+    changed = materialize(shapes.join(outlines, outlines.columns, "left_anti").select("feature_id")).frame
+    traced = trace_polygons(directed.join(changed, "feature_id", "left_semi"), ["feature_id"])
+    stored = materialize(traced.toDF("feature_id", "_traced"), unclosed=F.expr("count_if(_traced IS NULL)"))
+    if unclosed := stored.metrics["unclosed"]:
+        raise TooFineError(f"The outlines of {unclosed} features do not close at a snapping distance of {snap}")
+    return changed.withColumn("_changed", F.lit(True)).join(stored.frame, "feature_id", "left")
+
+
+def _repaired_at(shapes: DataFrame, snap: float) -> DataFrame:
+    def on_grid(ring: Column, _: Column) -> Column:
+        return F.transform(ring, lambda position: F.array(snapped(position[0], snap), snapped(position[1], snap)))
+
+    tidied = shapes.withColumn("polygons", computed_once(_each_ring("polygons", on_grid)))
+    outline = F.when(F.expr("forall(polygons, rings -> size(rings) > 0)"), _simple_outline(F.flatten("polygons")))
+    tidied = materialize(tidied.withColumn("_outline", outline)).frame
+    intact = F.isnull("_changed")
     outcome = (
         F.when(F.zeroifnull(F.array_size("polygons")) == 0, "no_polygons")
-        .when(unresolved, "unresolved")
-        .when(F.isnull("_repaired"), "removed")
-        .when(_drawing("polygons", snap) == _drawing("_repaired", snap), "valid")
+        .when(intact, "valid")
+        .when(F.isnull("_traced"), "removed")
+        .when(_drawing("polygons") == _drawing("_traced"), "valid")
         .otherwise("repaired")
     )
-    polygons = F.when(unresolved, F.col("polygons")).otherwise(F.col("_repaired"))
-    joined = shapes.join(repaired, "feature_id", "left")
-    return joined.withColumns({"outcome": outcome, "polygons": polygons}).drop("_repaired", "_traced")
+    polygons = F.when(intact, _each_ring("polygons", _wound)).otherwise(F.col("_traced"))
+    joined = tidied.join(_changed_features(tidied, snap), "feature_id", "left")
+    return joined.withColumns({"outcome": outcome, "polygons": polygons}).select(*shapes.columns, "outcome")
+
+
+def repair_features(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
+    """Every row of ``shapes`` with valid ``polygons``, null without any area, and the ``outcome`` of its repair.
+
+    Rings count as closed and are filled by the even-odd rule, so a bow tie becomes two polygons and flat rings
+    and spikes vanish. Holes are cut from their own polygon, and a feature's polygons are united. Where features
+    overlap, the greatest ``feature_id`` keeps the ground, as when the map is drawn. The outcome is ``'valid'`` if
+    at most order or winding changed, ``'repaired'``, ``'removed'`` if no area is left, or ``'no_polygons'``.
+
+    A position within ``snap`` of an edge is taken to lie on it; digits below a tenth of ``snap`` are dropped. Should
+    rounding leave an outline unclosed, the whole map is repaired again at up to a thousand times ``snap``, so that
+    neighbours still agree. If that fails too, so does the repair.
+    """
+    for factor in _COARSENINGS[:-1]:
+        with suppress(TooFineError):
+            return _repaired_at(shapes, snap * factor)
+    return _repaired_at(shapes, snap * _COARSENINGS[-1])
+
+
+def repair_polygons(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
+    """``feature_id`` and valid ``polygons`` of every feature that ``repair_features`` leaves with any area."""
+    return repair_features(shapes.select("feature_id", "polygons"), snap).drop("outcome").dropna()
 
 
 def hidden_areas(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
@@ -132,10 +137,9 @@ def hidden_areas(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
 
     Ground is charged to the feature on top only, so many copies of a shape give as many rows and not all pairs.
     """
-    covered = _polygon_sides(shapes, snap).groupBy(*EDGE, "feature_id")
-    sides = materialize(covered.agg(*(F.bool_or(side).alias(side) for side in _SIDES))).frame
-    # An area is the sum of the strips below its edges, counted up where it lies left of them and down where right.
-    strips = join_summary(sides, _owners(sides), EDGE).selectExpr("*", "(x1 - x2) * (y1 + y2) / 2 AS strip")
+    covered = polygon_sides(shapes, snap).groupBy(*EDGE, "feature_id")
+    sides = materialize(covered.agg(*(F.bool_or(side).alias(side) for side in SIDES))).frame
+    strips = join_summary(sides, _owners(sides), EDGE).selectExpr("*", f"{STRIP} AS strip")
     halves = strips.selectExpr(
         "feature_id",
         "stack(2, on_left, owner_on_left, strip, on_right, owner_on_right, -strip) AS (covers, hidden_by, area)",

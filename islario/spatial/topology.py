@@ -20,6 +20,8 @@ from islario.spatial.grid import BOX, Grids
 from islario.spatial.shapes import EDGE, RING_KEY, explode_rings, polygon_vertices
 from islario.spatial.simplify import douglas_peucker, kept_indexes
 
+_BEARINGS_AT_ONCE = 1 << 18
+
 
 def _slices(line: str, cuts: str) -> str:
     """The parts of ``line`` between consecutive indexes in ``cuts``; each has both its ends."""
@@ -105,7 +107,9 @@ def _obstacles(stretches: DataFrame, tolerance: float) -> DataFrame:
 def _in_hull(line: np.ndarray, obstacles: np.ndarray) -> bool:
     """Whether the line, seen from any obstacle, fills half the horizon, as it does from within its convex hull."""
     boxed = obstacles[((line.min(axis=0) <= obstacles) & (obstacles <= line.max(axis=0))).all(axis=1)]
-    return any(np.ptp(np.unwrap(np.arctan2(*(line - obstacle).T))) >= np.pi - 1e-9 for obstacle in boxed)
+    lots = np.array_split(boxed, len(boxed) * len(line) // _BEARINGS_AT_ONCE + 1)
+    sweeps = (np.ptp(np.unwrap(np.arctan2(*(line[:, None] - lot).T)), axis=1) for lot in lots if len(lot))
+    return any((sweep >= np.pi - 1e-9).any() for sweep in sweeps)
 
 
 def _detour(line: np.ndarray, obstacles: np.ndarray, has_twin: bool, tolerance: float) -> list:

@@ -7,9 +7,13 @@ from collections import Counter
 import pytest
 
 from islario.plans import boundaries
+from islario.runtime.scratch import materialize
 from islario.sources.tables import read_boundaries
+from islario.spatial import repair
+from islario.spatial.noding import TooFineError
 from islario.spatial.repair import hidden_areas, repair_features, repair_polygons
-from islario.spatial.shapes import with_polygons
+from islario.spatial.shapes import ring_edges, with_polygons
+from islario.spatial.sides import Rays
 from islario.spatial.topology import simplify_map
 from islario.spatial.tracing import trace_polygons
 from tests import plane
@@ -89,6 +93,61 @@ def test_every_spot_of_a_tangle_goes_to_the_feature_drawn_last(spark, on_lattice
         assert [number for number, polygons in repaired.items() if plane.covers(polygons, spot)] == drawn[-1:]
 
 
+def long_border(positions, jitter, upright):
+    """Two areas on either side of a straight border with many positions."""
+    draw = random.Random(20)
+    border = [[step / positions, draw.uniform(-jitter, jitter) / positions] for step in range(positions + 1)]
+    rings = [[*border, [1, side], [0, side], border[0]] for side in (1, -1)]
+    return [polygon([position[::-1] if upright else position for position in ring]) for ring in rings]
+
+
+@pytest.mark.parametrize("jitter", [0, 0.05, 20])
+def test_a_long_border_joins_few_rows_whichever_way_it_runs(spark, jitter):
+    def encounters(upright):
+        shapes = shapes_of(spark, *long_border(30_000, jitter, upright)[:1]).select("feature_id", "polygons")
+        return Rays(materialize(ring_edges(shapes)).frame).encounters().count()
+
+    assert all(30_000 <= encounters(upright) < 5 * 30_000 for upright in (False, True))
+
+
+@pytest.mark.parametrize("upright", [False, True])
+def test_only_features_that_change_are_traced(spark, watch_writes, upright):
+    nested = [polygon(box(5, 0, 3)), polygon(box(6, 1))]
+    written = watch_writes(repair)
+    rows = sorted(repair_features(shapes_of(spark, *long_border(400, 0.05, upright), *nested)).collect())
+    assert [row.outcome for row in rows] == ["valid", "valid", "repaired", "valid"]
+    assert [plane.area(polygons) for polygons in by_feature(rows).values()] == pytest.approx([1, 1, 8, 1], abs=1e-4)
+    assert rows_of(written[-1].frame.select("feature_id")) == [(3,)]
+
+
+def test_tangles_of_positions_about_a_snap_apart_come_out_valid(spark):
+    def tangle(seed, x):
+        draw = random.Random(seed)
+
+        def ring():
+            count = draw.randint(3, 6)
+            return [[at + draw.randint(0, 3) + draw.uniform(-2e-9, 2e-9) for at in (x, 15)] for _ in range(count)]
+
+        return [polygon(*(ring() for _ in range(draw.randint(1, 2)))) for _ in range(3)]
+
+    geometries = [geometry for place in range(8) for geometry in tangle(45 + place, 5 * place)]
+    assert_valid(by_feature(repair_features(shapes_of(spark, *geometries)).collect()))
+
+
+def test_an_unclosed_outline_is_repaired_again_at_a_coarser_snap(spark, monkeypatch):
+    conditions = iter(["x1 < x2", "true"])
+    monkeypatch.setattr(repair, "trace_polygons", lambda edges, keys: trace_polygons(edges.where(next(conditions)), keys))
+    repaired = by_feature(repair_features(shapes_of(spark, polygon(box(0, 0, 1 + 1e-9)[:-1]))).collect())
+    assert plane.area(repaired[1]) == 1
+
+
+def test_outlines_that_never_close_fail_the_repair(spark, monkeypatch):
+    monkeypatch.setattr(repair, "_COARSENINGS", (1,))
+    monkeypatch.setattr(repair, "trace_polygons", lambda edges, keys: trace_polygons(edges.where("x1 < x2"), keys))
+    with pytest.raises(TooFineError, match="do not close"):
+        repair_features(shapes_of(spark, polygon(box(0, 0)[:-1])))
+
+
 def test_borders_that_differ_by_numeric_noise_become_one(spark):
     shapes = shapes_of(spark, polygon(box(0, 0, 0.1 + 0.2)), polygon(box(0.3, 0, 0.3)))
     rows = repair_features(shapes).collect()
@@ -143,7 +202,7 @@ def test_whole_maps_come_out_clean(spark, request, folder):
     )
     outcomes = Counter(row.outcome for row in repaired_rows)
     assert outcomes.total() == len(simplified) == read_boundaries(spark, data_dir).count()
-    assert outcomes["valid"] and not outcomes["unresolved"]
+    assert outcomes["valid"] and outcomes.keys() <= {"valid", "repaired", "removed", "no_polygons"}
     assert_valid(simplified)
     assert _neighbours(simplified) == _neighbours(repaired)
     for number, polygons in repaired.items():
