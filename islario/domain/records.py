@@ -40,12 +40,12 @@ EDUCATION_LAYOUT = SheetLayout(
 )
 
 
-def income_records(files: DataFrame) -> DataFrame:
-    """Income records. Year and value may be missing, but ``'2024(p)'`` or ``'12,5'`` make a record bad."""
+def typed_income(records: DataFrame) -> DataFrame:
+    """Type parsed income records. Year and value may be missing, but ``'2024(p)'`` or ``'12,5'`` are faults."""
     year, value = F.col("time_period_code"), F.col("obs_value")
     is_year, is_decimal = year.rlike(r"\A[0-9]{1,4}\z"), value.rlike(r"\A-?[0-9]++(?:\.[0-9]++)?\z")
     fault = F.when(~is_year, "malformed year").when(~is_decimal, "malformed value")
-    return parse_delimited(files, INCOME_LAYOUT).withColumns(
+    return records.withColumns(
         {
             "time_period_code": F.when(is_year, year.try_cast("long")),
             "obs_value": F.when(is_decimal, value.try_cast("double")),
@@ -54,6 +54,11 @@ def income_records(files: DataFrame) -> DataFrame:
     )
 
 
+def income_records(files: DataFrame) -> DataFrame:
+    """Income records, as ``typed_income`` gives them."""
+    return typed_income(parse_delimited(files, INCOME_LAYOUT))
+
+
 def register_records(files: DataFrame) -> DataFrame:
     """Register records, with padded codes kept as text."""
     return parse_delimited(files, REGISTER_LAYOUT)

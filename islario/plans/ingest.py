@@ -17,16 +17,18 @@ from islario.domain.records import (
     education_records,
     income_records,
     register_records,
+    typed_income,
 )
 from islario.functions import geometry
 from islario.operators.joins import join_summary
 from islario.operators.reshape import union_all
-from islario.runtime.location import PathLike
+from islario.runtime.location import Location, PathLike
 from islario.runtime.scratch import materialize
 from islario.sinks.results import Screened, output_folder, read_screened, write_screened
 from islario.sources.delimited import open_delimited
-from islario.sources.deliveries import read_delivery
+from islario.sources.deliveries import delivery_path, read_delivery
 from islario.sources.geojson import open_geojson
+from islario.sources.split_delimited import split_delimited
 from islario.sources.workbook import parse_workbooks
 
 DELIVERIES: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -47,15 +49,37 @@ def load_delivery(files: DataFrame, kind: str, path: PathLike, already_stored: b
     return (read_screened if already_stored else write_screened)(records, path, evidence)
 
 
+def load_large_income_files(source: Location, path: PathLike) -> Screened:
+    """``load_delivery`` for loose income files that are too large for one task each."""
+    return write_screened(typed_income(split_delimited(source.spark, source, INCOME_LAYOUT)), path, ["record"])
+
+
 def _loaded(spark: SparkSession, data_dir: PathLike, kind: str, output_dir: PathLike | None) -> DataFrame:
     files = read_delivery(spark, data_dir, kind)
     loaded = load_delivery(files, kind, output_folder(spark, data_dir, output_dir) / kind)
     return loaded.accepted.drop("file_name", "published_at")
 
 
-def ingest_income_csv(spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None) -> DataFrame:
-    """Load the comma-separated income files: one row per good record, repeats included."""
-    return _loaded(spark, data_dir, "income_files", output_dir)
+def ingest_income_csv(
+    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, split_files: bool = False
+) -> DataFrame:
+    """Load the comma-separated income files: one row per good record, repeats included.
+
+    With ``split_files`` each loose file is read by many tasks. That gives the same rows and suits a few huge files.
+    """
+    if not split_files:
+        return _loaded(spark, data_dir, "income_files", output_dir)
+    source, output = delivery_path(spark, data_dir, "income_files"), output_folder(spark, data_dir, output_dir)
+    return load_large_income_files(source, output / "income_files").accepted.drop("file_name", "published_at")
+
+
+def large_income_csv_load(
+    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, file: str = "income.csv"
+) -> DataFrame:
+    """Load the income source when it comes as one ``file`` in the data folder that is too large for a single reader."""
+    path = output_folder(spark, data_dir, output_dir) / "large_income_csv"
+    loaded = load_large_income_files(Location(spark, data_dir) / file, path)
+    return loaded.accepted.select(*INCOME_LAYOUT.columns.values())
 
 
 def ingest_territory_csv(spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None) -> DataFrame:

@@ -1,11 +1,12 @@
 """CSV and other delimited text.
 
 ``read_delimited`` uses Spark's splittable reader and suits large files that share one header.
-``parse_delimited`` takes deliveries, where every file has its own column order and may be broken.
+``parse_delimited`` takes deliveries, where every file has its own column order and may be broken. It holds each
+file whole; ``split_delimited`` gives the same rows for files of any size.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,30 +88,61 @@ def _split_record(record: Column, sep: str) -> Column:
     return F.when(record.contains('"'), F.transform(written, unquote)).otherwise(F.split(record, re.escape(sep)))
 
 
-def open_delimited(files: DataFrame, layout: DelimitedLayout) -> DataFrame:
-    """Replace each file's ``content`` by its ``header`` and ``records``, or the ``reason`` it is unreadable.
+def leaves_quote_open(line: Column, sep: str) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.rlike(rf'\A(?:{_field_pattern(sep)}[{re.escape(sep)}\r])*+"(?:[^"]++|"")*+\z')
 
-    Blank lines are not records, and a line break inside quotes does not start one.
-    """
-    passed = [name for name in files.columns if name != "content"]
-    one, sep = _field_pattern(layout.sep), re.escape(layout.sep)
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    decoded = files.select(*passed, F.regexp_replace(text, rf"\A{_BYTE_ORDER_MARK}", "").alias("_text"))
-    lines = F.regexp_extract_all("_text", F.lit(rf"(?=[^\r\n]){one}(?:{sep}{one})*+"), 0)
-    parses_whole = F.col("_text").rlike(rf"\A{one}(?:[{sep}\r\n]{one})*+\z")
-    opened = decoded.select(
-        *passed, F.isnull("_text").alias("_undecoded"), computed_once(F.when(parses_whole, lines)).alias("_lines")
-    ).withColumn("header", _split_record(F.get("_lines", 0), layout.sep))
 
+def records_of(text: Column, sep: str) -> Column:
+    """The records of a text, or null if its quotes are broken. Blank lines are not records."""
+    one, sep = _field_pattern(sep), re.escape(sep)
+    records = F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){one}(?:{sep}{one})*+"), 0)
+    return F.when(text.rlike(rf"\A{one}(?:[{sep}\r\n]{one})*+\z"), records)
+
+
+def judge_files(files: DataFrame, layout: DelimitedLayout) -> DataFrame:
+    """Add ``header`` and any ``reason`` to files with their ``_first`` record, if ``_undecoded`` and if ``_broken``."""
     found = F.sort_array(F.filter("header", lambda name: name.isin(*layout.required)))
     reason = (
         F.when(F.col("_undecoded"), "not UTF-8")
-        .when(F.isnull("_lines"), "broken quotes")
+        .when(F.col("_broken"), "broken quotes")
         .when(F.isnull("header"), "empty file")
         .when(found != F.lit(sorted(layout.required)), "required header missing or repeated")
     )
+    return files.withColumn("header", _split_record(F.col("_first"), layout.sep)).withColumn("reason", reason)
+
+
+def header_places(layout: DelimitedLayout) -> list[Column]:
+    """What ``bind_fields`` needs to know of a file's ``header``."""
+    places = F.transform(F.lit(list(layout.columns)), lambda name: F.array_position("header", name).cast("int") - 1)
+    return [places.alias("_places"), F.size("header").alias("_width")]
+
+
+def bind_fields(records: DataFrame, layout: DelimitedLayout, passed: Sequence[str]) -> DataFrame:
+    """Split each ``record`` into the layout's columns, by the ``header_places`` of its file."""
+    split = records.withColumn("_fields", computed_once(_split_record(F.col("record"), layout.sep)))
+    values = F.transform("_places", lambda place: null_if_missing_mark(F.get("_fields", place)))
+    return split.withColumn("_values", computed_once(values)).selectExpr(
+        *passed,
+        *(f"_values[{index}] AS {name}" for index, name in enumerate(layout.columns.values())),
+        "record",
+        "coalesce(reason, IF(size(_fields) != _width, 'wrong number of fields', NULL)) AS reason",
+    )
+
+
+def open_delimited(files: DataFrame, layout: DelimitedLayout) -> DataFrame:
+    """Replace each file's ``content`` by its ``header`` and ``records``, or the ``reason`` it is unreadable.
+
+    Blank lines are not records, and a line break inside quotes does not start one.
+    """
+    passed = [name for name in files.columns if name != "content"]
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    decoded = files.select(*passed, F.regexp_replace(text, rf"\A{_BYTE_ORDER_MARK}", "").alias("_text"))
+    lines = computed_once(records_of(F.col("_text"), layout.sep))
+    opened = decoded.select(*passed, F.isnull("_text").alias("_undecoded"), lines.alias("_lines"))
+    judged = judge_files(opened.withColumns({"_broken": F.isnull("_lines"), "_first": F.get("_lines", 0)}), layout)
     records = F.expr("IF(reason IS NULL, slice(_lines, 2, size(_lines)), NULL) AS records")
-    return opened.withColumn("reason", reason).select(*passed, "header", records, "reason")
+    return judged.select(*passed, "header", records, "reason")
 
 
 def parse_delimited(files: DataFrame, layout: DelimitedLayout) -> DataFrame:
@@ -120,17 +152,5 @@ def parse_delimited(files: DataFrame, layout: DelimitedLayout) -> DataFrame:
     row stands for a whole unreadable file. The files' columns other than ``content`` pass through.
     """
     passed = [name for name in files.columns if name != "content"]
-    places = F.transform(F.lit(list(layout.columns)), lambda name: F.array_position("header", name).cast("int") - 1)
-    records = (
-        open_delimited(files, layout)
-        .select(*passed, "reason", "records", places.alias("_places"), F.size("header").alias("_width"))
-        .withColumn("record", F.expr("explode(coalesce(records, array(NULL)))"))
-        .withColumn("_fields", computed_once(_split_record(F.col("record"), layout.sep)))
-    )
-    values = F.transform("_places", lambda place: null_if_missing_mark(F.get("_fields", place)))
-    return records.withColumn("_values", computed_once(values)).selectExpr(
-        *passed,
-        *(f"_values[{index}] AS {name}" for index, name in enumerate(layout.columns.values())),
-        "record",
-        "coalesce(reason, IF(size(_fields) != _width, 'wrong number of fields', NULL)) AS reason",
-    )
+    opened = open_delimited(files, layout).select(*passed, "reason", "records", *header_places(layout))
+    return bind_fields(opened.withColumn("record", F.expr("explode(coalesce(records, array(NULL)))")), layout, passed)

@@ -1,7 +1,7 @@
 """Delivered files as a table with one row per file, which is what the parsers work on.
 
 A delivery is a folder of raw files, or an archive: a Parquet table of the same four columns, which spares
-the file system millions of small files. None of the formats can be split, so the work is spread by file.
+the file system millions of small files. The work is spread by file.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +34,7 @@ def _plain_path(uri: str) -> Column:
     return F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
 
 
-def _as_delivery(files: DataFrame) -> DataFrame:
+def _as_delivery(files: DataFrame, *extra: Column) -> DataFrame:
     numbered = F.nullif(F.regexp_extract("path", r"/file_id=([0-9]{1,18})/[^/]+\z", 1), F.lit(""))
     modified = F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')")
     return files.select(
@@ -42,16 +42,17 @@ def _as_delivery(files: DataFrame) -> DataFrame:
         F.substring_index("path", "/", -1).alias("file_name"),
         modified.alias("published_at"),
         "content",
+        *extra,
     )
 
 
-def files_from_scan(scan: DataFrame) -> DataFrame:
+def files_from_scan(scan: DataFrame, *extra: Column) -> DataFrame:
     """Describe the files of a ``binaryFile`` scan, batch or streaming.
 
     A file alone in a folder ``file_id=<n>`` has that id; any other is identified by a hash of its path, which
     stays the same as more files arrive. It counts as published when it was last modified, in UTC.
     """
-    return _as_delivery(scan.withColumn("path", _plain_path("_metadata.file_path")))
+    return _as_delivery(scan.withColumn("path", _plain_path("_metadata.file_path")), *extra)
 
 
 def _empty_files(scan: DataFrame) -> DataFrame:
@@ -74,6 +75,18 @@ def read_files(spark: SparkSession, path: PathLike) -> DataFrame:
     return files_from_scan(scan).unionByName(_empty_files(scan))
 
 
+def scanned_file() -> Column:
+    """A number for the file that a row of any scan comes from."""
+    return F.xxhash64("_metadata.file_path").alias("file")
+
+
+def list_files(spark: SparkSession, path: PathLike) -> DataFrame:
+    """``read_files`` for loose files, with their ``scanned_file`` number, null if empty, in place of their content."""
+    scan = load_input(spark.read.format("binaryFile").options(**FOLDER_OPTIONS), path)
+    listed = files_from_scan(scan, scanned_file()).unionByName(_empty_files(scan), allowMissingColumns=True)
+    return listed.drop("content")
+
+
 def read_delivery(spark: SparkSession, data_dir: PathLike, name: str) -> DataFrame:
     """The files of one of a data folder's deliveries, such as ``income_files``."""
     return read_files(spark, delivery_path(spark, data_dir, name))
