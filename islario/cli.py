@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -55,6 +56,10 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, required=True, metavar="PATH", help="folder in which the job keeps its tables")
         elif isinstance(default, bool):
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        elif isinstance(default, tuple):
+            command.add_argument(flag, nargs="*", default=default, metavar="TEXT", help="default: %(default)r")
+        elif isinstance(default, Mapping):
+            command.add_argument(flag, type=json.loads, default=default, metavar="JSON", help="default: %(default)r")
         elif parameter.kind is parameter.KEYWORD_ONLY:
             command.add_argument(flag, type=type(default), default=default, help="default: %(default)r")
 

@@ -1,19 +1,34 @@
 """The report's analyses as jobs of their own. Each replaces ``<output_dir>/<job name>`` and returns it."""
 
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from islario.domain import analyses
-from islario.domain.vocabulary import ISLAND, PROVINCE, REGION, REPORT_YEAR
+from islario.domain.vocabulary import (
+    INCOME_TYPES,
+    ISLAND,
+    NOT_STUDIES,
+    PROVINCE,
+    REGION,
+    REPORT_YEAR,
+    SHORT_LEVEL_NAMES,
+)
 from islario.plans.ingest import load_delivery
-from islario.runtime.location import PathLike
+from islario.runtime.location import Location, PathLike
 from islario.runtime.session import run_together
 from islario.sinks.results import output_folder, write_result
 from islario.sources.deliveries import read_delivery
 from islario.sources.tables import read_boundaries, read_education, read_observations, read_territories
 
 
+def _publish_with_report(result: Callable[[], DataFrame], left_out: DataFrame, path: Location, why: str) -> DataFrame:
+    """Write an analysis to ``path`` and, side by side, the rows it could not place to ``<path>_<why>``."""
+    writes = (lambda: write_result(result(), path)), partial(write_result, left_out, f"{path}_{why}")
+    return run_together(path.spark, *writes)[0]
+
+
 def income_trend(
     spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, territory: str = REGION
 ) -> DataFrame:
@@ -22,13 +37,9 @@ def income_trend(
     Values that have no year are reported in ``income_trend_undated``.
     """
     observations = read_observations(spark, data_dir)
-    output = output_folder(spark, data_dir, output_dir)
-    published, _ = run_together(
-        spark,
-        partial(write_result, analyses.measure_trend(observations, territory), output / "income_trend"),
-        partial(write_result, analyses.undated_values(observations, territory), output / "income_trend_undated"),
-    )
-    return published
+    path = output_folder(spark, data_dir, output_dir) / "income_trend"
+    trend = partial(analyses.measure_trend, observations, territory)
+    return _publish_with_report(trend, analyses.undated_values(observations, territory), path, "undated")
 
 
 def income_by_year_label(
@@ -40,21 +51,22 @@ def income_by_year_label(
 
 
 def income_choropleth(
-    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, year: int = REPORT_YEAR
+    spark: SparkSession,
+    data_dir: PathLike,
+    output_dir: PathLike | None = None,
+    *,
+    year: int = REPORT_YEAR,
+    categories: Sequence[str] = INCOME_TYPES,
 ) -> DataFrame:
     """Publish the table behind the five-panel map: every outline vertex with its municipality's percentages.
 
     Observations whose code is malformed are reported in ``income_choropleth_unmappable``.
     """
     observations, features = read_observations(spark, data_dir), read_boundaries(spark, data_dir)
-    output = output_folder(spark, data_dir, output_dir)
-    unmappable = analyses.unmappable_observations(observations, year)
-    published, _ = run_together(
-        spark,
-        lambda: write_result(analyses.choropleth(observations, features, year), output / "income_choropleth"),
-        lambda: write_result(unmappable, output / "income_choropleth_unmappable"),
-    )
-    return published
+    path = output_folder(spark, data_dir, output_dir) / "income_choropleth"
+    panels = partial(analyses.choropleth, observations, features, year, categories)
+    unmappable = analyses.unmappable_observations(observations, year, categories)
+    return _publish_with_report(panels, unmappable, path, "unmappable")
 
 
 def island_income_composition(
@@ -78,10 +90,18 @@ def education_level_shares(
     *,
     province: str = PROVINCE,
     year: int = REPORT_YEAR,
+    period_formats: Sequence[str] = (),
+    level_names: Mapping[str, str] = SHORT_LEVEL_NAMES,
+    excluded_levels: Sequence[str] = NOT_STUDIES,
 ) -> DataFrame:
-    """Publish each study level's share of its municipality's students, for one province and year."""
-    result = analyses.category_shares(read_education(spark, data_dir), year, province)
-    return write_result(result, output_folder(spark, data_dir, output_dir) / "education_level_shares")
+    """Publish each study level's share of its municipality's students, for one province and year.
+
+    Periods are ISO or in one of the ``period_formats``, such as ``dd/MM/yyyy``; other rows are reported in
+    ``education_level_shares_undated``. Levels are renamed by ``level_names``, and then the ``excluded_levels`` go.
+    """
+    rows, path = read_education(spark, data_dir), output_folder(spark, data_dir, output_dir) / "education_level_shares"
+    shares = partial(analyses.category_shares, rows, year, province, level_names, excluded_levels, period_formats)
+    return _publish_with_report(shares, analyses.unreadable_periods(rows, period_formats), path, "undated")
 
 
 def workbook_education_shares(
@@ -91,8 +111,11 @@ def workbook_education_shares(
     *,
     province: str = PROVINCE,
     year: int = REPORT_YEAR,
+    period_formats: Sequence[str] = (),
+    level_names: Mapping[str, str] = SHORT_LEVEL_NAMES,
+    excluded_levels: Sequence[str] = NOT_STUDIES,
 ) -> DataFrame:
-    """Publish the study-level shares straight from raw workbooks.
+    """Publish the study-level shares straight from raw workbooks, with the options of ``education_level_shares``.
 
     A workbook without a province column counts whole, as it gives nothing to filter by. The parsed rows and
     the quarantined workbooks are kept in ``workbook_education_rows``.
@@ -100,4 +123,6 @@ def workbook_education_shares(
     output = output_folder(spark, data_dir, output_dir)
     files = read_delivery(spark, data_dir, "education_workbooks")
     rows = load_delivery(files, "education_workbooks", output / "workbook_education_rows").accepted
-    return write_result(analyses.category_shares(rows, year, province), output / "workbook_education_shares")
+    shares = partial(analyses.category_shares, rows, year, province, level_names, excluded_levels, period_formats)
+    undated = analyses.unreadable_periods(rows, period_formats)
+    return _publish_with_report(shares, undated, output / "workbook_education_shares", "undated")

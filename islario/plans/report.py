@@ -5,16 +5,27 @@ and settings are the same.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from islario.domain import analyses
-from islario.domain.vocabulary import ISLAND, PROVINCE, REGION, REPORT_YEAR
+from islario.domain.vocabulary import (
+    INCOME_TYPES,
+    ISLAND,
+    NO_LABEL,
+    NOT_STUDIES,
+    PROVINCE,
+    REGION,
+    REPORT_YEAR,
+    SHORT_LEVEL_NAMES,
+)
+from islario.functions.numbers import sum_or_zero
+from islario.functions.text import to_text
 from islario.operators.reshape import union_all
-from islario.plans.ingest import DELIVERIES, load_delivery
+from islario.plans.ingest import DELIVERIES, load_delivery, load_large_income_files
 from islario.runtime.location import Location, PathLike
 from islario.runtime.session import local_table, run_together
 from islario.sinks.editions import Edition, Publication
@@ -31,7 +42,10 @@ from islario.sources.tables import (
 )
 
 # Published beside the analyses: the input rows that they could not place.
-SIDE_REPORTS = ("income_trend_undated", "income_choropleth_unmappable")
+SIDE_REPORTS = ("income_trend_undated", "income_choropleth_unmappable", "education_undated")
+
+# The columns by which the analyses colour their charts.
+_LEGENDS = ("tipo_renta", "categoria", "nivel_estudios")
 
 _CHANGES_SCHEMA = (
     "analysis string, rows_before long, rows_after long, rows_added long, rows_removed long, changed boolean"
@@ -40,12 +54,37 @@ _CHANGES_SCHEMA = (
 
 @dataclass(frozen=True)
 class Scope:
-    """What the report covers."""
+    """What the report covers.
+
+    ``categories`` are the map's panels. Census periods are ISO or in one of the ``period_formats``. Study levels are
+    renamed by ``level_names``, and then the ``excluded_levels`` are left out.
+    """
 
     territory: str = REGION
     island: str = ISLAND
     province: str = PROVINCE
     year: int = REPORT_YEAR
+    categories: Sequence[str] = INCOME_TYPES
+    period_formats: Sequence[str] = ()
+    level_names: Mapping[str, str] = field(default_factory=SHORT_LEVEL_NAMES.copy)
+    excluded_levels: Sequence[str] = NOT_STUDIES
+
+
+# An island's own edition: a map of two panels, basic schooling as one level, and people who do not study counted in.
+ISLAND_EDITION = Scope(
+    territory="Gran Canaria",
+    island="Gran Canaria",
+    province="07",
+    year=2022,
+    categories=("Pensiones", "Ingresos sin clasificar"),
+    period_formats=("dd/MM/yyyy",),
+    level_names={
+        "total": "Total",
+        "Educación primaria": "Básica",
+        "Primera etapa de Educación Secundaria y similar": "Básica",
+    },
+    excluded_levels=("Total", "Talleres y cursos libres"),
+)
 
 
 @dataclass(frozen=True)
@@ -70,7 +109,12 @@ class Report:
 
     @classmethod
     def on_files(
-        cls, paths: Mapping[str, Location], loaded: Location, scope: Scope = Scope(), resume: bool = False
+        cls,
+        paths: Mapping[str, Location],
+        loaded: Location,
+        scope: Scope = Scope(),
+        resume: bool = False,
+        split_income_files: bool = False,
     ) -> "Report":
         """The report on raw files, given by kind of delivery. They are parsed once, into ``loaded``.
 
@@ -80,10 +124,13 @@ class Report:
         version = fingerprint(spark, list(paths.values()))
 
         def load(kind: str) -> Screened:
-            # The stamp lies inside the table, so it vanishes as soon as the table is being replaced.
+            # The stamp lies inside the table, so it vanishes when the table is replaced.
             stamp = loaded / kind / "_made_from"
             reusable = resume and stamp.exists() and stamp.read_json() == version
-            table = load_delivery(read_files(spark, paths[kind]), kind, loaded / kind, already_stored=reusable)
+            if kind == "income_files" and split_income_files and not reusable:
+                table = load_large_income_files(paths[kind], loaded / kind)
+            else:
+                table = load_delivery(read_files(spark, paths[kind]), kind, loaded / kind, already_stored=reusable)
             if not reusable:
                 stamp.create_json(version)
             return table
@@ -114,18 +161,24 @@ class Report:
     def tables(self) -> dict[str, Callable[[], DataFrame]]:
         """How to compute each table. Nothing runs until one is called, so a completed table costs nothing."""
         observations, scope = self.observations, self.scope
+        levels = scope.level_names, scope.excluded_levels
         return {
             "income_trend": partial(analyses.measure_trend, observations, scope.territory),
             "income_by_year_label": partial(analyses.measure_by_period, observations, scope.territory),
             "income_choropleth": partial(
-                analyses.choropleth, observations, self.features, scope.year, feature_key=self.feature_key
+                analyses.choropleth, observations, self.features, scope.year, scope.categories, self.feature_key
             ),
             "island_income_composition": partial(
                 analyses.area_composition, observations, self.territories, scope.island, scope.year
             ),
-            self.education_table: partial(analyses.category_shares, self.education, scope.year, scope.province),
+            self.education_table: partial(
+                analyses.category_shares, self.education, scope.year, scope.province, *levels, scope.period_formats
+            ),
             "income_trend_undated": partial(analyses.undated_values, observations, scope.territory),
-            "income_choropleth_unmappable": partial(analyses.unmappable_observations, observations, scope.year),
+            "income_choropleth_unmappable": partial(
+                analyses.unmappable_observations, observations, scope.year, scope.categories
+            ),
+            "education_undated": partial(analyses.unreadable_periods, self.education, scope.period_formats),
         }
 
     def publish(self, publication: Publication, log_changes: bool = False, carry_over: Sequence[str] = ()) -> Edition:
@@ -155,6 +208,22 @@ def describe_edition(edition: Edition) -> DataFrame:
     )
 
 
+def describe_legends(edition: Edition) -> DataFrame:
+    """One row per analysis, as read back, and ``label`` in its legend, with that label's row count and sums."""
+
+    def describe(name: str) -> DataFrame:
+        table = edition.read(name)
+        label = to_text(next(legend for legend in _LEGENDS if legend in table.columns), null_as=NO_LABEL)
+        share = F.col("porcentaje") if "porcentaje" in table.columns else F.lit(0.0)
+        return table.groupBy(F.lit(name).alias("analysis"), label.alias("label")).agg(
+            F.count("*").alias("row_count"),
+            sum_or_zero("valor").cast("double").alias("valor_sum"),
+            sum_or_zero(share).alias("porcentaje_sum"),
+        )
+
+    return union_all(describe(name) for name in edition.entry["tables"] if name not in SIDE_REPORTS)
+
+
 def describe_changes(edition: Edition) -> DataFrame:
     """One row per analysis whose changes were logged: its rows before and after, and those added and removed."""
     changes = [{"analysis": name, **counts} for name, counts in edition.entry["changes"].items()]
@@ -170,22 +239,28 @@ def report_full_run(
     island: str = ISLAND,
     province: str = PROVINCE,
     year: int = REPORT_YEAR,
+    categories: Sequence[str] = INCOME_TYPES,
+    period_formats: Sequence[str] = (),
+    level_names: Mapping[str, str] = SHORT_LEVEL_NAMES,
+    excluded_levels: Sequence[str] = NOT_STUDIES,
     income_files: str = "income_files",
     territory_files: str = "territory_files",
     boundary_files: str = "boundary_files",
     education_workbooks: str = "education_workbooks",
+    split_income_files: bool = False,
 ) -> DataFrame:
     """Run the whole report from raw files and publish its five analyses together.
 
     Each of the four inputs is a file, folder or archive in the data folder, and nothing is written unless all
     exist. The analyses appear in ``<output_dir>/report/current``, and the parsed files and their quarantine in
-    ``<output_dir>/report/loaded``. Returns each analysis's row counts and sum, as read back.
+    ``<output_dir>/report/loaded``. With ``split_income_files`` each income file is read by many tasks. Returns each
+    analysis's row counts and sum, as read back.
     """
     entries = zip(DELIVERIES, (income_files, territory_files, boundary_files, education_workbooks), strict=True)
     paths = {kind: delivery_path(spark, data_dir, entry) for kind, entry in entries}
     publication = Publication(output_folder(spark, data_dir, output_dir) / "report")
-    scope = Scope(territory, island, province, year)
-    report = Report.on_files(paths, publication.location / "loaded", scope, resume=publication.has_draft())
+    scope = Scope(territory, island, province, year, categories, period_formats, level_names, excluded_levels)
+    report = Report.on_files(paths, publication.location / "loaded", scope, publication.has_draft(), split_income_files)
     return describe_edition(report.publish(publication)).drop("attempt")
 
 
@@ -198,6 +273,10 @@ def report_from_tables(
     island: str = ISLAND,
     province: str = PROVINCE,
     year: int = REPORT_YEAR,
+    categories: Sequence[str] = INCOME_TYPES,
+    period_formats: Sequence[str] = (),
+    level_names: Mapping[str, str] = SHORT_LEVEL_NAMES,
+    excluded_levels: Sequence[str] = NOT_STUDIES,
     log_changes: bool = False,
 ) -> DataFrame:
     """Publish the report from the loaded tables, finishing a stopped run if there is one.
@@ -206,10 +285,25 @@ def report_from_tables(
     ``log_changes``, the edition's log entry counts the rows added and removed since the last edition.
     """
     publication = Publication(output_folder(spark, data_dir, output_dir) / "table_report")
-    report = Report.on_tables(spark, data_dir, Scope(territory, island, province, year))
+    scope = Scope(territory, island, province, year, categories, period_formats, level_names, excluded_levels)
+    report = Report.on_tables(spark, data_dir, scope)
     return describe_edition(report.publish(publication, log_changes)).drop("valued_rows")
 
 
+def configured_report_run(
+    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, settings: str = ""
+) -> DataFrame:
+    """Publish the report with settings of one's own, and sum up each analysis by the labels in its legend.
+
+    ``settings`` is a JSON file with any of the fields of ``Scope``, the others keeping their defaults; without one,
+    the ``ISLAND_EDITION`` is made. The five analyses appear together in ``<output_dir>/configured_report/current``,
+    and the census rows whose period no format reads in ``education_undated`` beside them.
+    """
+    scope = Scope(**Location(spark, settings).read_json()) if settings else ISLAND_EDITION
+    publication = Publication(output_folder(spark, data_dir, output_dir) / "configured_report")
+    return describe_legends(Report.on_tables(spark, data_dir, scope).publish(publication))
+
+
 def report_refresh_changes(
     spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, since: str = "2024-05-01"
 ) -> DataFrame:

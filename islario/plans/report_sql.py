@@ -1,5 +1,6 @@
 """The results of ``report`` in SQL."""
 
+from islario.domain.terms_sql import TERMS, statement
 from islario.plans import analyses_sql
 
 _ANALYSES = {
@@ -29,3 +30,37 @@ REPORT_REFRESH_CHANGES = " UNION ALL ".join(
             (SELECT count(*) FROM (FROM earlier EXCEPT ALL FROM later)) AS rows_removed))"""
     for name, rows in _ANALYSES.items()
 )
+
+CONFIGURED_REPORT_RUN = statement(
+    """
+    SELECT analysis, coalesce(label, 'nan') AS label, count(*) AS row_count, coalesce(fsum(valor), 0) AS valor_sum,
+        coalesce(fsum(porcentaje), 0) AS porcentaje_sum
+    FROM (
+        SELECT 'income_trend' AS analysis, tipo_renta AS label, valor, NULL::DOUBLE AS porcentaje
+        FROM own_values WHERE anio IS NOT NULL
+        UNION ALL SELECT 'income_by_year_label', tipo_renta, valor, NULL FROM own_values
+        UNION ALL SELECT 'income_choropleth', tipo_renta, valor, NULL
+        FROM (SELECT codigo, unnest(['Pensiones', 'Ingresos sin clasificar']) AS tipo_renta FROM vertices)
+        LEFT JOIN (SELECT * FROM observations WHERE anio = 2022) USING (codigo, tipo_renta)
+        UNION ALL SELECT 'island_income_composition', tipo_renta, valor, NULL FROM observations
+        WHERE anio = 2022 AND valor IS NOT NULL
+            AND territorio_es IN (SELECT nombre FROM territories WHERE isla = 'Gran Canaria')
+        UNION ALL SELECT 'education_level_shares', level, valor,
+            valor / nullif(sum(valor) OVER (PARTITION BY municipio), 0) * 100 FROM level_sums)
+    GROUP BY 1, 2""",
+    own_values="SELECT * FROM observations WHERE territorio_es = 'Gran Canaria' AND valor IS NOT NULL",
+    census=TERMS["census"].replace(
+        "FROM education_counts",
+        r"""FROM (SELECT * REPLACE (regexp_replace(periodo, '^(\d\d)/(\d\d)/(\d{4})$', '\3-\2-\1') AS periodo)
+            FROM education_counts)""",
+    ),
+    level_sums="""
+        SELECT municipio, coalesce(sum(total), 0) AS valor,
+            CASE WHEN nivel_estudios = 'total' THEN 'Total'
+                 WHEN nivel_estudios IN ('Educación primaria', 'Primera etapa de Educación Secundaria y similar')
+                    THEN 'Básica'
+                 ELSE nivel_estudios END AS level
+        FROM census
+        WHERE starts_with(codigo_provincia, '07') AND anio = 2022 AND level NOT IN ('Total', 'Talleres y cursos libres')
+        GROUP BY ALL""",
+)
