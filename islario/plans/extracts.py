@@ -56,8 +56,11 @@ def published_aggregates(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 
 
 def observation_log(spark: SparkSession, data_dir: PathLike) -> DataFrame:
-    """Give every observation a gapless ``entry_id`` in order of publication, so that a single row can be cited."""
-    order = ["published_at", "extract_id", "territorio_code", "territorio", "anio", "tipo_renta", "valor"]
+    """Give every observation a gapless ``entry_id`` in order of arrival, so that a single row can be cited.
+
+    Later extracts get later ids however long ago they were published, so an id goes on naming the same row.
+    """
+    order = ["extract_id", "published_at", "territorio_code", "territorio", "anio", "tipo_renta", "valor", "nota"]
     rows = select_observations(read_observations(spark, data_dir)).withColumn("valor", nan_to_null("valor"))
     return sequential_id(rows.select(*order), order, "entry_id")
 

@@ -27,9 +27,9 @@ PUBLISHED_AGGREGATES = statement("""
     ORDER BY published_at DESC, valor DESC, territorio DESC NULLS LAST""")
 
 OBSERVATION_LOG = statement("""
-    SELECT published_at, extract_id, territorio_code, territorio_es AS territorio, anio, tipo_renta, valor,
-        (row_number() OVER (ORDER BY published_at, extract_id, territorio_code NULLS FIRST, territorio_es NULLS FIRST,
-            anio NULLS FIRST, tipo_renta NULLS FIRST, valor NULLS FIRST) - 1)::VARCHAR AS entry_id
+    SELECT extract_id, published_at, territorio_code, territorio_es AS territorio, anio, tipo_renta, valor, nota,
+        (row_number() OVER (ORDER BY extract_id, published_at, territorio_code NULLS FIRST, territorio_es NULLS FIRST,
+            anio NULLS FIRST, tipo_renta NULLS FIRST, valor NULLS FIRST, nota NULLS FIRST) - 1)::VARCHAR AS entry_id
     FROM observations""")
 
 REGISTER_INCOME_PANEL = statement("""
