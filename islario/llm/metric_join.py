@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from islario.llm.corpus import arrow_schema, map_batches
 from islario.llm.ragged import Ragged, run_bounds
 from islario.llm.voronoi import PIVOTS, PROGRESS, Overlaps, RegionJoin, choose_pivots, is_link, regions_of
-from islario.operators.joins import join_summary
 from islario.runtime.scratch import materialize
 
 TASK_LOAD = 1 << 20

@@ -56,7 +56,7 @@ class SuffixArray:
         return cls(string, offset, length, before, common)
 
     def maximal_repeats(self, min_length: int, doubled: np.ndarray) -> Repeats:
-        """All maximal repeats of at least ``min_length``. A string that is ``doubled`` stands for several equal ones."""
+        """All maximal repeats of at least ``min_length``. A ``doubled`` string stands for several equal ones."""
         common = np.append(np.where(self.common >= min_length, self.common, 0), 0)
         changes = bounds_of((self.before[1:] != self.before[:-1]) | (self.before[1:] < 0))
 

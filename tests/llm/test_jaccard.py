@@ -25,8 +25,8 @@ def shingles(text):
 
 
 def all_links(sets, threshold=THREE_QUARTERS):
-    pairs = combinations(enumerate(sets), 2)
-    return {(a, b) for (a, one), (b, other) in pairs if one & other and len(one & other) >= threshold * len(one | other)}
+    touching = ((a, b) for a, b in combinations(range(len(sets)), 2) if not sets[a].isdisjoint(sets[b]))
+    return {(a, b) for a, b in touching if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
 
 
 def partition(count, links):
@@ -90,7 +90,8 @@ def test_regions_larger_than_a_task_are_split_and_tiled(spark, spanning):
     sets = clusters_and_chains(1)
     rows = [{"region": 0, "node": at, "elements": as_ragged([own]).values.tobytes()} for at, own in enumerate(sets)]
     table = local_table(spark, rows, "region long, node long, elements binary")
-    links = {tuple(sorted(link)) for link in MetricJoin(THREE_QUARTERS, spanning, task_load=3000).links(table).collect()}
+    found = MetricJoin(THREE_QUARTERS, spanning, task_load=3000).links(table)
+    links = {tuple(sorted(link)) for link in found.collect()}
     expected = all_links(sets)
     assert links <= expected if spanning else links == expected
     assert partition(len(sets), links) == partition(len(sets), expected)
@@ -112,7 +113,7 @@ def test_pairs_hold_every_link_between_different_sets(spark):
     sets = [shingles(text) for text in texts]
     links, membership = NearDuplicates().pairs(documents(spark, enumerate(texts)))
     assert_same_rows(membership, [(at, sets.index(own)) for at, own in enumerate(sets)])
-    assert_same_rows(links, [(a, b) for a, b in all_links(sets) if (sets.index(sets[a]), sets.index(sets[b])) == (a, b)])
+    assert_same_rows(links, [link for link in all_links(sets) if all(sets.index(sets[at]) == at for at in link)])
 
 
 def test_an_empty_table_has_no_components(spark):

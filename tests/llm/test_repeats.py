@@ -99,8 +99,8 @@ def test_groups_list_all_occurrences_and_cover_what_is_removed(spark):
         found = places(strings, strings[first.doc_id][first.start :][: first.length])
         assert sorted((row.doc_id, row.start) for row in (first, *others)) == sorted(found)
         assert first.occurrences == len(found) > 1
-    expected = brute_force(list(enumerate(texts)), 20)
-    assert covered == {(n, at) for n, _, runs, _ in expected for start, size in runs for at in range(start, start + size)}
+    expected = [(doc_id, *run) for doc_id, _, runs, _ in brute_force(list(enumerate(texts)), 20) for run in runs]
+    assert covered == {(doc_id, at) for doc_id, start, size in expected for at in range(start, start + size)}
 
 
 def test_an_empty_table_has_no_repeats(spark):
