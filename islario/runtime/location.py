@@ -86,7 +86,7 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A place with a fresh random name, so all that it ever holds is this run's work. Only such a one can be removed."""
+    """A place with a fresh random name, so all that it holds is this run's work. Only such a one can be removed."""
 
     def __init__(self, parent: Location):
         self.name = uuid.uuid4().hex

@@ -88,7 +88,8 @@ def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished, done = pa.array([], pa.binary()), 0
         for lines in pieces:
             origin = None if done else lines["origin"][0].as_py()
-            ends = np.flatnonzero(~_quoted_after(lines, origin is not None or len(unfinished) > 0)) + 1 + len(unfinished)
+            quoted = _quoted_after(lines, origin is not None or len(unfinished) > 0)
+            ends = np.flatnonzero(~quoted) + 1 + len(unfinished)
             unfinished = pa.concat_arrays([unfinished, lines["text"]])
             if len(ends):
                 yield rows(joined(unfinished, ends), origin)

@@ -78,7 +78,8 @@ class Rays:
             return f"{spans} AND ({turn} > {counter}) = (wall_{across}2 > wall_{across}1)"
 
         itself = " AND ".join(f"wall_{name} = {name}" for name in EDGE)
-        passed = self.encounters().where(f"NOT ({itself}) AND IF(north, {in_the_way('y', 'x')}, {in_the_way('x', 'y')})")
+        ahead = f"IF(north, {in_the_way('y', 'x')}, {in_the_way('x', 'y')})"
+        passed = self.encounters().where(f"{ahead} AND NOT ({itself})")
         # A ray leaves its own edge on one side, and passes it only when coming from the other.
         leaves_right = "IF(north, x = x2, y1 <= y AND y < y2)"
         own = self._aimed(self.edges.selectExpr("*", *_MIDDLE))

@@ -182,7 +182,8 @@ def test_education_shares_by_group(run):
 
 def test_education_territory_rollup(run):
     rows = [people(11, "A", 1), people(13, "B", 3), people(24, "A", 1), people(99, "A", 50)]
-    result = run(education.education_territory_rollup, "tier area nivel_estudios valor porcentaje", education_counts=rows)
+    columns = "tier area nivel_estudios valor porcentaje"
+    result = run(education.education_territory_rollup, columns, education_counts=rows)
     tiers = {
         "municipio": [("11", "A", 1, 100.0), ("13", "B", 3, 100.0), ("24", "A", 1, 100.0)],
         "isla": [("Norte", "A", 1, 100.0), ("Sur", "A", 1, 25.0), ("Sur", "B", 3, 75.0)],

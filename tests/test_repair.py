@@ -135,8 +135,8 @@ def test_tangles_of_positions_about_a_snap_apart_come_out_valid(spark):
 
 
 def test_an_unclosed_outline_is_repaired_again_at_a_coarser_snap(spark, monkeypatch):
-    conditions = iter(["x1 < x2", "true"])
-    monkeypatch.setattr(repair, "trace_polygons", lambda edges, keys: trace_polygons(edges.where(next(conditions)), keys))
+    tried = iter(["x1 < x2", "true"])
+    monkeypatch.setattr(repair, "trace_polygons", lambda edges, keys: trace_polygons(edges.where(next(tried)), keys))
     repaired = by_feature(repair_features(shapes_of(spark, polygon(box(0, 0, 1 + 1e-9)[:-1]))).collect())
     assert plane.area(repaired[1]) == 1
 
