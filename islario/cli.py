@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -31,7 +32,7 @@ _JOB_MODULES = (
 )
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+def available_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that need nothing but a session and a data folder."""
 
     def is_job(name: str, function: Callable, module_name: str) -> bool:
@@ -40,7 +41,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if is_job(name, function, module.__name__)
     }
@@ -64,9 +65,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, type=type(default), default=default, help="default: %(default)r")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run the job named on the command line; its keyword parameters are its options."""
-    jobs = available_jobs()
+    jobs = available_jobs(modules)
     parser = argparse.ArgumentParser(prog="islario", description="Regional statistics as Spark jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs.items():
