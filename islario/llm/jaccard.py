@@ -67,7 +67,7 @@ def _describe(block: Block, found: ShingleSets, counts: np.ndarray, threshold: F
         own, frequency = sets[row], frequencies[row]
         rarest = np.argsort(frequency, kind="stable")[: len(own) - needed[row] + 1]
         elements[row], prefixes[row] = own.tobytes(), own[rarest[frequency[rarest] > 1]].view(np.int64)
-    return [*block.rows.columns, sets.lengths, elements, pa.array(prefixes, pa.list_(pa.int64()))]
+    return [*block.rows.columns, sets.lengths, shared, elements, pa.array(prefixes, pa.list_(pa.int64()))]
 
 
 @dataclass(frozen=True)
@@ -116,7 +116,7 @@ class NearDuplicates:
             keyed_texts(docs),
             partial(shingle_sets, size=self.shingle_words),
             partial(_describe, threshold=threshold),
-            f"{TEXT_COLUMNS}, n_shingles long, elements binary, prefix array<long>",
+            f"{TEXT_COLUMNS}, n_shingles long, shared long, elements binary, prefix array<long>",
             self.block_bytes,
         )
         # The numbers are stored before anything relies on them, so a retried task cannot change them.

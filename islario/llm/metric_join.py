@@ -26,7 +26,7 @@ TASK_LOAD = 1 << 20
 _SET_LOAD = 100
 _LINKS_AT_ONCE = 1 << 16
 # A member's hub is its region's pivot, if the two are linked. Its parent is the load of the region that was split.
-_MEMBER = "region long, node long, elements binary, load long, hub long, parent long"
+_MEMBER = "region long, node long, elements binary, shared long, load long, hub long, parent long"
 _JOINED = ["region", "node", "elements", "hub"]
 
 
@@ -42,7 +42,7 @@ def _assign(rows: pa.Table, threshold: Fraction, spanning: bool) -> list:
     linked = np.pad(is_link(common[pivots], union[pivots], threshold) & spanning, ((0, 1), (0, 0)))
     hubs = pa.array(np.append(nodes[candidates[pivots]], 0)[parts], mask=~linked[parts, places])
     copied = rows.take(places)
-    return [copied["region"], copied["node"], copied["elements"], copied["load"], hubs, copied["total"], parts]
+    return [*copied.select(["region", "node", "elements", "shared", "load"]).columns, hubs, copied["total"], parts]
 
 
 def _join_regions(batch: pa.RecordBatch, threshold: Fraction, spanning: bool) -> Iterator[np.ndarray]:
@@ -75,26 +75,32 @@ class MetricJoin:
     def links(self, sets: DataFrame) -> DataFrame:
         """Links ``a``, ``b`` within each ``region``, from rows of ``region``, ``node`` and 64-bit ``elements``.
 
-        A link may come more than once, and in either direction.
+        ``shared`` is the most elements that a set can have in common with another. A link may come more than once,
+        and in either direction.
         """
         load = f"bigint(octet_length(elements) DIV 8 + {_SET_LOAD}) AS load"
-        members = sets.selectExpr("region", "node", "elements", load, "bigint(NULL) AS hub", "bigint(NULL) AS parent")
-        ready = []
+        unplaced = "bigint(NULL) AS hub", "bigint(NULL) AS parent"
+        members, ready = sets.selectExpr("region", "node", "elements", "shared", load, *unplaced), []
+        # A set that shares too little even for its region's smallest set has no partner there.
+        wanted, whole = self.threshold.as_integer_ratio()
+        hopeful = f"shared * {wanted + whole} >= {wanted} * (load + lightest - {2 * _SET_LOAD})"
         for depth in count():
             members = materialize(members).frame
             totals = members.groupBy("region").agg(
                 F.expr("count(*) AS sets"),
                 F.expr("sum(load) AS total"),
+                F.expr("min(load) AS lightest"),
                 F.expr("sum(IF(hub IS NULL, load, 0)) AS loose"),
                 F.expr(f"coalesce(sum(load) > {PROGRESS} * max(parent), false) AS stuck"),
             )
             large = materialize(totals.where(f"total > {self.task_load} AND sets > 2"), stuck=F.count_if("stuck"))
             ready.append(members.join(large.frame, "region", "left_anti").select(*_JOINED))
+            crowd = members.join(large.frame, "region").where(hopeful)
             if large.metrics["stuck"]:
-                ready.append(self._tiles(members.join(large.frame.where("stuck"), "region")))
+                ready.append(self._tiles(crowd.where("stuck")))
             if large.rows == large.metrics["stuck"]:
                 break
-            members = self._split(members.join(large.frame.where("NOT stuck"), "region"), depth)
+            members = self._split(crowd.where("NOT stuck"), depth)
 
         regions = reduce(DataFrame.unionByName, ready)
         join = partial(_join_regions, threshold=self.threshold, spanning=self.spanning)

@@ -90,6 +90,7 @@ def test_regions_larger_than_a_task_are_split_and_tiled(spark, spanning):
     sets = clusters_and_chains(1)
     rows = [{"region": 0, "node": at, "elements": as_ragged([own]).values.tobytes()} for at, own in enumerate(sets)]
     table = local_table(spark, rows, "region long, node long, elements binary")
+    table = table.selectExpr("*", "octet_length(elements) DIV 8 AS shared")
     found = MetricJoin(THREE_QUARTERS, spanning, task_load=3000).links(table)
     links = {tuple(sorted(link)) for link in found.collect()}
     expected = all_links(sets)
@@ -108,6 +109,13 @@ def test_components_equal_brute_force_on_odd_rows(spark):
     assert_same_rows(NearDuplicates(block_bytes=30_000).components(documents(spark, rows)), expected)
 
 
+def test_a_crowd_of_near_copies_larger_than_a_task_loses_no_link(spark):
+    rows = [(n, edited(prose(0, 200), n, 1 + n % 9)) for n in range(400)]
+    expected = list(brute_force(rows))
+    assert 100 < sum(component == 0 for *_, component in expected) < 300
+    assert_same_rows(NearDuplicates(task_load=20_000).components(documents(spark, rows)), expected)
+
+
 def test_pairs_hold_every_link_between_different_sets(spark):
     texts = [edited(prose(n % 2, 120), n, n % 5) for n in range(30)]
     sets = [shingles(text) for text in texts]
