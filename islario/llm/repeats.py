@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from islario.llm.anchors import Segments, anchored_segments
@@ -130,17 +130,34 @@ class _Search:
         return placed.selectExpr("doc_id", *ROW_KEY, "start + offset AS start", "length", *self.report.extra)
 
 
+def _stitch(pieces: DataFrame) -> DataFrame:
+    """Merge the overlapping repeats of neighbouring segments that occur at the very same places."""
+    repeats = pieces.groupBy("repeat_id").agg(F.min(F.struct(*ROW_KEY, "start")).alias("leader"))
+    placed = join_summary(pieces, repeats, ["repeat_id"]).withColumn("shift", F.expr("start - leader.start"))
+    layout = F.expr("bit_xor(xxhash64(_id, _hash, shift)) AS layout")
+    layouts = placed.groupBy("repeat_id", "leader", "length").agg(layout)
+    layouts = layouts.selectExpr("repeat_id", "layout", "leader.start AS first", "leader.start + length AS last")
+    # The repeats of one layout all have their first place in one text, which bounds these windows.
+    along = Window.partitionBy("layout").orderBy("first", "last")
+    reach = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    runs = layouts.withColumn("apart", F.col("first") > reach).withColumn("run", F.count_if("apart").over(along))
+    whole = runs.groupBy("layout", "run").agg(
+        F.expr("min_by(repeat_id, (first, last)) AS repeat_id"), F.expr("max(last) - min(first) AS length")
+    )
+    return pieces.drop("length").join(whole.select("repeat_id", "length"), "repeat_id").select(*pieces.columns)
+
+
 def repeat_groups(
     docs: DataFrame, min_length: int = 200, task_suffixes: int = TASK_SUFFIXES, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """One row per occurrence of a repeat: ``doc_id``, ``start``, ``length``, ``repeat_id`` and ``occurrences``.
 
-    Positions are UTF-8 bytes. Every group lists all places of its string, which cannot be extended at all of them
-    within its segment. A passage that spans several segments comes as overlapping groups that cover it. A repeated
-    row counts towards ``occurrences`` each time and is listed once. A task sorts at most ``task_suffixes`` at a time.
+    Positions are UTF-8 bytes. Every group lists all places of its string, however long that is. It ends where those
+    places differ, or inside a long passage that has further places and so is a group of its own. A repeated row counts
+    towards ``occurrences`` each time and is listed once. A task sorts at most ``task_suffixes`` at a time.
     """
     search = _Search(_Report(_occurrences, ("repeat_id", "occurrences")), min_length, task_suffixes, block_bytes)
-    return search.over(keyed_texts(docs)).distinct().drop(*ROW_KEY)
+    return _stitch(materialize(search.over(keyed_texts(docs)).distinct()).frame).drop(*ROW_KEY)
 
 
 def _cut_out(batch: pa.RecordBatch) -> Iterator[list]:

@@ -103,6 +103,13 @@ def test_groups_list_all_occurrences_and_cover_what_is_removed(spark):
     assert covered == {(doc_id, at) for doc_id, start, size in expected for at in range(start, start + size)}
 
 
+def test_a_passage_over_many_segments_is_one_group(spark):
+    passage = prose(1, 500)
+    docs = documents(spark, enumerate([f"<{passage}>", f"[[{passage}]", passage, prose(2, 500)]))
+    found = repeat_groups(docs).select("doc_id", "start", "length", "occurrences")
+    assert_same_rows(found, [(doc_id, start, len(passage.encode()), 3) for doc_id, start in enumerate([1, 2, 0])])
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert removal(documents(spark, [])) == []
 
