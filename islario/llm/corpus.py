@@ -9,11 +9,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from islario.functions.columns import quoted
 from islario.llm.ragged import run_bounds
+from islario.runtime.location import PathLike
 from islario.runtime.session import as_schema, set_default, shuffle_width
+from islario.sources.inputs import load_input
+from islario.sources.tables import table_path
 
 ROW_KEY = ["_id", "_hash"]
 
 
+def read_table(spark: SparkSession, data_dir: PathLike, name: str) -> DataFrame:
+    """A Parquet table of the data folder with all its columns; a missing one raises ``FileNotFoundError``."""
+    return load_input(spark.read.format("parquet"), table_path(data_dir, name))
+
+
+def read_documents(spark: SparkSession, data_dir: PathLike) -> DataFrame:
+    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and whatever else it has."""
+    return read_table(spark, data_dir, "documents")
+
+
 def whole_text() -> Column:
     """A document's text, with null as the empty text."""
     return F.coalesce("text", F.lit(""))

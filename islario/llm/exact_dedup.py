@@ -14,6 +14,7 @@ from islario.functions.columns import computed_once
 from islario.llm.corpus import ROW_KEY, keep_rows, row_key, smallest_id_first, whole_text
 from islario.operators.joins import join_summary
 from islario.runtime.scratch import materialize
+from islario.runtime.session import shuffles_released
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _MIN_CHUNK, _MAX_CHUNK = 512, 4096
@@ -52,10 +53,11 @@ def _identifier(chunk: Column, digits: int) -> Column:
 def _verified_digits(texts: DataFrame, digits: int) -> int:
     """The first length of identifier, doubling from ``digits``, that tells all different chunks apart."""
     chunks = texts.select(F.explode(content_chunks(F.col("text"))).alias("chunk")).distinct()
-    while chunks.groupBy(_identifier(F.col("chunk"), digits)).count().where("count > 1").count():
-        if digits >= _DIGEST_DIGITS:
-            raise RuntimeError("Two different chunks have the same SHA-256 digest")
-        digits *= 2
+    with shuffles_released(texts.sparkSession):
+        while chunks.groupBy(_identifier(F.col("chunk"), digits)).count().where("count > 1").count():
+            if digits >= _DIGEST_DIGITS:
+                raise RuntimeError("Two different chunks have the same SHA-256 digest")
+            digits *= 2
     return digits
 
 

@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from islario.llm.corpus import read_documents, read_table
 from islario.llm.exact_dedup import copy_groups
 from islario.llm.jaccard import NearDuplicates
 from islario.llm.language import identify_languages, train_language_model
@@ -21,6 +22,7 @@ from islario.llm.repeats import remove_repeats
 from islario.llm.supervised import binary_labels, in_fold
 from islario.llm.top_k import quantise, top_k
 from islario.llm.toxicity import score_toxicity, train_dictionaries
+from islario.runtime.location import PathLike
 
 DECISION_THRESHOLD = 0.3
 
@@ -28,18 +30,13 @@ DECISION_THRESHOLD = 0.3
 _LANGUAGE_FOLD, _QUALITY_FOLD, _TOXICITY_FOLD = (4, 2), (5, 0), (4, 2)
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and whatever else it has."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
-
-
-def read_piece_model(path: str | None = None) -> bytes:
+def read_piece_model(path: str = "") -> bytes:
     """A SentencePiece model file on this machine; by default ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``."""
     return Path(path or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").read_bytes()
 
 
-def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: Column) -> DataFrame:
-    return binary_labels(spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out), column)
+def _training_labels(spark: SparkSession, data_dir: PathLike, column: str, held_out: Column) -> DataFrame:
+    return binary_labels(read_table(spark, data_dir, "labels").where(~held_out), column)
 
 
 def _decisions(scored: DataFrame, held_out: Column) -> DataFrame:
@@ -47,12 +44,12 @@ def _decisions(scored: DataFrame, held_out: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
+def quality_model(docs: DataFrame, data_dir: PathLike) -> QualityModel:
     """Train the quality classifier on those of ``docs`` that the folder labels, but for the held-out fold."""
     return train_quality_model(docs, _training_labels(docs.sparkSession, data_dir, "quality", in_fold(*_QUALITY_FOLD)))
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
+def piece_round_trip(spark: SparkSession, data_dir: PathLike, *, model_path: str = "") -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of its ids and of the decoded text."""
     model = read_piece_model(model_path)
     return decode_pieces(encode_pieces(read_documents(spark, data_dir), model), model).selectExpr(
@@ -63,14 +60,14 @@ def piece_round_trip(spark: SparkSession, data_dir: str, *, model_path: str | No
     )
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Each document's predicted language, learned from the ``lang`` of three quarters of them."""
     docs, held_out = read_documents(spark, data_dir), in_fold(*_LANGUAGE_FOLD)
     predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """What each document loses when all repeated passages of 200 bytes or more are cut, and a digest of the rest."""
     return remove_repeats(read_documents(spark, data_dir), min_length=200).selectExpr(
         "doc_id",
@@ -81,41 +78,41 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def license_scan(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """The licence wordings that each document holds."""
     return scan_licenses(read_documents(spark, data_dir))
 
 
-def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_components(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Each document's group of near duplicates: 5-word shingles at a Jaccard similarity of 0.75 or more."""
     return NearDuplicates(threshold=0.75, shingle_words=5).components(read_documents(spark, data_dir))
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """How likely each document is to be of good quality."""
     docs = read_documents(spark, data_dir)
     return _decisions(score_quality(docs, quality_model(docs, data_dir)), in_fold(*_QUALITY_FOLD))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """How likely each document is to be toxic."""
     docs, held_out = read_documents(spark, data_dir), in_fold(*_TOXICITY_FOLD)
     labels = _training_labels(spark, data_dir, "toxic", held_out)
     return _decisions(score_toxicity(docs, train_dictionaries(docs, labels), labels), held_out)
 
 
-def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_copies(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Each document's group of copies, white space aside, and the one of them that stays."""
     return copy_groups(read_documents(spark, data_dir))
 
 
-def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_vectors(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """The five highest inner products, among all embeddings, of each one whose id is divisible by 50."""
-    vectors = quantise(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    vectors = quantise(read_table(spark, data_dir, "embeddings"))
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
-def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_mixture(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Every document's place in an even interleaving of the sources that holds back the oversized ones."""
     docs = read_documents(spark, data_dir)
     return mixture_schedule(docs, tempered_weights(docs))

@@ -5,7 +5,7 @@ have a linear support vector machine of their own, trained on just their texts,
 spend all their weight on what tells close relatives apart.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations
 
@@ -37,7 +37,7 @@ _MARGIN_SLOPE = 3.0
 Row = tuple[np.ndarray, np.ndarray]
 
 
-def _unit_rows(texts: Sequence[bytes]):
+def _unit_rows(texts: Sequence[bytes]) -> Iterator[SparseRows]:
     """Square roots of the n-gram shares: rows of length one in which no single n-gram dominates."""
     return (replace(rows, weights=np.sqrt(rows.weights)) for rows in _HASHER.shares(texts))
 
