@@ -4,16 +4,20 @@ Each stage takes a session, the documents that the stage before it kept, and the
 those documents that stay, with their columns unchanged, extra ones included. An empty table passes through them all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from islario.llm.corpus import read_documents
 from islario.llm.exact_dedup import drop_copies
 from islario.llm.jaccard import NearDuplicates
-from islario.llm.jobs import DECISION_THRESHOLD, quality_model, read_documents, read_piece_model
+from islario.llm.jobs import DECISION_THRESHOLD, quality_model, read_piece_model
 from islario.llm.mixing import mix_sources, tempered_weights
 from islario.llm.pieces import encode_pieces
 from islario.llm.quality import keep_good_documents
 from islario.runtime.scratch import materialize
+from islario.runtime.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +56,23 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet in the shared folder."""
-    docs = read_documents(spark, sf_dir)
+    docs, stored = read_documents(spark, sf_dir), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir)).frame
+        consumed, stored = stored, materialize(stage(spark, docs, sf_dir))
+        if consumed:
+            consumed.release()
+        docs = stored.frame
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("result", help="new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.result)
+
+
+if __name__ == "__main__":
+    main()
