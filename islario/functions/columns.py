@@ -1,7 +1,5 @@
 """Helpers for building column expressions."""
 
-import json
-
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +14,11 @@ def as_column(col: ColumnOrName) -> Column:
 
 def doubles(values: np.ndarray) -> Column:
     """A constant array of any depth. It reaches the JVM as one text, where ``lit`` would make a call per number."""
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)
+
+    def written(part: np.ndarray) -> str:
+        return f"array({', '.join(map(written, part))})" if part.ndim else f"double('{float(part)!r}')"
+
+    return F.expr(written(values))
 
 
 def quoted(name: str) -> str:
