@@ -24,6 +24,8 @@ from islario.llm.ragged import Ragged, bounds_of, run_bounds
 BLOCK_BYTES = 8 << 20
 # What a row weighs in a block besides its text.
 _ROW_BYTES = 100
+# Higher levels shrink the shuffles by little more and cost far more time.
+_COMPRESSION_LEVEL = 6
 TEXT_COLUMNS = "doc_id long, _id long, _hash long, copies long"
 
 
@@ -47,7 +49,7 @@ def every_copy(rows: DataFrame) -> DataFrame:
 
 
 def _deflate(packs: Iterable[bytes]) -> pa.Array:
-    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, packs), pa.binary())
+    return pa.array(map(zstandard.ZstdCompressor(level=_COMPRESSION_LEVEL).compress, packs), pa.binary())
 
 
 def _inflate(column: pa.ChunkedArray) -> list[bytes]:
