@@ -10,7 +10,7 @@ from islario.operators.joins import join_lookup
 from islario.runtime.location import PathLike
 from islario.runtime.scratch import materialize
 from islario.sources.deliveries import read_delivery
-from islario.sources.tables import read_boundaries, read_table, read_territories
+from islario.sources.tables import read_boundaries, read_territories
 from islario.spatial.borders import dissolve_edges, neighbours
 from islario.spatial.measures import measure_polygons
 from islario.spatial.overlay import common_areas
@@ -79,18 +79,22 @@ def simplified_outline_paths(
     return polygon_paths(boundary_simplify(spark, data_dir, tolerance=tolerance), ["feature_id", "polygon_idx"])
 
 
-def boundary_overlaps(spark: SparkSession, data_dir: PathLike, *, snap: float = DEFAULT_SNAP) -> DataFrame:
+def boundary_overlaps(
+    spark: SparkSession, data_dir: PathLike, *, snap: float = DEFAULT_SNAP, table: str = "boundaries"
+) -> DataFrame:
     """Find the features that later ones paint over, and how much area they lose to each."""
-    return hidden_areas(with_polygons(read_boundaries(spark, data_dir)), snap)
+    return hidden_areas(with_polygons(read_boundaries(spark, data_dir, table)), snap)
 
 
-def boundary_repair(spark: SparkSession, data_dir: PathLike, *, snap: float = DEFAULT_SNAP) -> DataFrame:
+def boundary_repair(
+    spark: SparkSession, data_dir: PathLike, *, snap: float = DEFAULT_SNAP, table: str = "boundaries"
+) -> DataFrame:
     """Rebuild the map as valid polygons: close rings, untangle crossings, drop flat rings and resolve overlaps.
 
     Every feature stays, with the ``outcome`` of its repair and its new ``geometry``, which is null if it has no
-    area. The result can replace the boundaries table in any other job.
+    area. The result can replace the boundaries table in any other job. ``table`` names the map to repair.
     """
-    repaired = repair_features(with_polygons(read_boundaries(spark, data_dir)), snap)
+    repaired = repair_features(with_polygons(read_boundaries(spark, data_dir, table)), snap)
     return repaired.select(
         "feature_id",
         "codigo",
@@ -102,17 +106,22 @@ def boundary_repair(spark: SparkSession, data_dir: PathLike, *, snap: float = DE
 
 
 def shared_border_simplify(
-    spark: SparkSession, data_dir: PathLike, *, tolerance: float = OVERVIEW_TOLERANCE, repair: bool = True
+    spark: SparkSession,
+    data_dir: PathLike,
+    *,
+    tolerance: float = OVERVIEW_TOLERANCE,
+    repair: bool = True,
+    table: str = "boundaries",
 ) -> DataFrame:
     """Simplify the whole map for overview scales while neighbours keep identical borders.
 
     The map is repaired first, so that the result has no overlaps or crossings even if the source has; turn
     ``repair`` off for a map known to be clean. Every feature stays, with a null ``geometry`` if it has no area.
     """
-    shapes = with_polygons(read_boundaries(spark, data_dir).select("feature_id", "geometry"))
+    drawn = read_boundaries(spark, data_dir, table)
+    shapes, features = with_polygons(drawn.select("feature_id", "geometry")), drawn.drop("geometry")
     if repair:
         shapes = repair_features(shapes)
-    features = read_table(spark, data_dir, "boundaries").drop("geometry")
     return features.join(simplify_map(shapes, tolerance), "feature_id", "left").select(
         *features.columns, position_count("polygons").alias("positions"), from_polygons("polygons").alias("geometry")
     )

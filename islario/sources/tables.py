@@ -46,6 +46,7 @@ def read_education(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     return read_table(spark, data_dir, "education_counts")
 
 
-def read_boundaries(spark: SparkSession, data_dir: PathLike) -> DataFrame:
-    """Map features; ``feature_id`` is unique and gives their order in the map."""
-    return spread(read_table(spark, data_dir, "boundaries"), "feature_id")
+def read_boundaries(spark: SparkSession, data_dir: PathLike, table: str = "boundaries") -> DataFrame:
+    """The features of the map, or of another ``table`` like it; ``feature_id`` is unique and gives their order."""
+    reader = spark.read.format("parquet").schema(TABLE_SCHEMAS["boundaries"])
+    return spread(load_input(reader, table_path(data_dir, table)), "feature_id")

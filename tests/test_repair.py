@@ -210,3 +210,16 @@ def test_whole_maps_come_out_clean(spark, request, folder):
         kept = plane.all_edges(simplified[number])
         for position, _ in plane.all_edges(polygons):
             assert min(plane.distance_to_edge(position, edge) for edge in kept) <= 0.001
+
+
+def test_a_map_that_each_municipality_traced_for_itself_keeps_its_ground(spark, tiny_dir):
+    rows = boundaries.boundary_repair(spark, tiny_dir, table="traced_boundaries").collect()
+    repaired = {row.feature_id: plane.polygons_of(row.geometry) for row in rows}
+    originals = by_feature(with_polygons(read_boundaries(spark, tiny_dir, "traced_boundaries")).collect())
+    assert sum(row.outcome == "repaired" for row in rows) > 5
+    draw = random.Random(21)
+    for edges in filter(None, map(plane.all_edges, originals.values())):
+        for (x, y), _ in draw.choices(edges, k=4):
+            spot = x + draw.gauss(0, 1e-3), y + draw.gauss(0, 1e-3)
+            drawn = sorted(number for number, polygons in originals.items() if plane.covers(polygons, spot))
+            assert [number for number, polygons in repaired.items() if plane.covers(polygons, spot)] == drawn[-1:]
