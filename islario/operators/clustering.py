@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from islario.functions.columns import doubles
+from islario.functions.columns import computed_once, doubles
 from islario.runtime.scratch import materialize
 
 # A start is final once a further pass would move at most this share of the rows.
@@ -35,8 +35,10 @@ def _with_distances(points: DataFrame, features: Sequence[str], **centres: np.nd
     """Each point once per ``_start``, with its squared distances to each named array of starts by centres by axes."""
     starts, k, _ = next(iter(centres.values())).shape
     paired = points.withColumn("_start", F.expr(f"explode(sequence(0, {starts - 1}))"))
-    listed = {name: doubles(own.reshape(starts, -1))[F.col("_start")] for name, own in centres.items()}
-    return paired.withColumns(listed).withColumns({name: _squared_distances(features, name, k) for name in centres})
+    for name, own in centres.items():
+        paired = paired.withColumn(name, computed_once(doubles(own.reshape(starts, -1))[F.col("_start")]))
+        paired = paired.withColumn(name, computed_once(_squared_distances(features, name, k)))
+    return paired
 
 
 def _seed(points: DataFrame, features: Sequence[str], centres: np.ndarray, salt: int) -> None:
