@@ -4,12 +4,17 @@ The texts are dealt into *blocks* of a few megabytes and the table into as many
 about its distinct items only, in one packed row. So an item that fills a third of the corpus costs one entry per
 block. The shards answer, and the answers are joined back to the blocks. The texts cross one shuffle, compressed,
 which the asking and the joining both read.
+
+If every block of a huge corpus asked every shard, packs would shrink to single items, and the shard of a common item
+would hear from millions of blocks. So no task talks to more than ``FAN_OUT`` others. Questions travel as in a
+butterfly network: a *relay* merges those of a few askers about a range of shards, and passes their distinct items on
+to narrower ranges. The last hop ends at the shards, and the answers take the same way back.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import Protocol
 
 import numpy as np
@@ -22,6 +27,10 @@ from islario.llm.corpus import ROW_KEY, arrow_schema, map_batches, row_key, text
 from islario.llm.ragged import Ragged, bounds_of, run_bounds
 
 BLOCK_BYTES = 8 << 20
+# With blocks of that size, one hop serves 32 GiB of text and two serve 128 TiB.
+FAN_OUT = 4096
+# Beyond so many blocks, a task takes several, one after the other.
+_MAX_TASKS = 1 << 17
 # What a row weighs in a block besides its text.
 _ROW_BYTES = 100
 # Higher levels shrink the shuffles by little more and cost far more time.
@@ -38,6 +47,26 @@ class Block:
     shards: int
 
 
+@dataclass(frozen=True)
+class Items:
+    """Distinct items by ascending shard: their ``shards``, and a way to ``pack`` a stretch of them as a question."""
+
+    shards: np.ndarray
+    pack: Callable[[int, int], bytes]
+
+
+class Inquiry(Protocol):
+    """The questions that reached one relay or shard, merged into their distinct ``items``."""
+
+    items: Items
+
+    def look_up(self) -> Iterable[bytes]:
+        """A shard's answer to each question."""
+
+    def hand_back(self, answers: list[bytes]) -> Iterable[bytes]:
+        """A relay's answer to each question, from the ``answers`` that it got about its items, in their order."""
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The ``TEXT_COLUMNS`` and the binary ``text`` of the documents; a row stands for ``copies`` identical ones."""
     return docs.select(F.col("doc_id").cast("long"), *row_key(), F.lit(1).cast("long").alias("copies"), text_bytes())
@@ -63,49 +92,82 @@ def _merge_and_compress(batch: pa.RecordBatch) -> Iterator[list]:
     yield [rows["doc_id"], rows["_id"], rows["_hash"], merged["copies_sum"], _deflate(rows["text"].to_pylist())]
 
 
+def hop_strides(shards: int) -> list[int]:
+    """For each of the fewest hops that stay within ``FAN_OUT``, the number of shards that one receiver stands for."""
+    hops = 1
+    while FAN_OUT**hops < shards:
+        hops += 1
+    radix = next(radix for radix in range(1, FAN_OUT + 1) if radix**hops >= shards)
+    return [radix**hop for hop in reversed(range(hops))]
+
+
+def receivers_of(asker: int, shards: np.ndarray, stride: int) -> np.ndarray:
+    """Whom to ask about each shard: its leading digits, followed by the asker's trailing ones."""
+    return shards // stride * stride + asker % stride
+
+
 def look_up(
     texts: DataFrame,
-    ask: Callable[[Block], dict[int, bytes]],
-    answer: Callable[[list[bytes]], Iterable[bytes]],
+    ask: Callable[[Block], Items],
+    merge: Callable[[list[bytes], int], Inquiry],
     finish: Callable[[Block, list[bytes]], Sequence],
     columns: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Run one round of questions and answers over ``keyed_texts``.
+    """Exchange questions and answers about the items of ``keyed_texts``.
 
-    ``ask`` gives a block's question to each shard, and ``answer`` a shard's answer to each of its questions.
-    ``finish`` gets the block again with its answers, by ascending shard, and gives the arrays of ``columns``.
-    Questions must not depend on the order of a block's rows, which a retried task may change.
+    ``ask`` gives a block's items, and ``merge`` the inquiry for some questions and the number of shards. ``finish``
+    gets the block again with the answers about its items, in their order, and gives the arrays of ``columns``.
+    Items must not depend on the order of rows or questions, which a retried task may change.
     """
     spark = texts.sparkSession
     weight = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     count = max(math.ceil(weight / block_bytes), spark.sparkContext.defaultParallelism)
-    packed = "block int, shard int, pack binary"
+    packed = "asker int, receiver int, pack binary"
     pack_schema, result_schema = arrow_schema(packed), arrow_schema(columns)
 
     def dealt(rows: DataFrame, by: str) -> GroupedData:
-        return rows.repartitionById(count, by).groupBy(by)
+        return rows.repartitionById(min(count, _MAX_TASKS), by).groupBy(by)
 
     def unpack(rows: pa.Table) -> Block:
         inflated = Ragged.from_binary(pa.array(_inflate(rows["text"]), pa.large_binary()))
         return Block(rows.drop_columns(["text", "block"]), inflated, count)
 
-    def asking(rows: pa.Table) -> pa.Table:
-        packs = ask(unpack(rows))
-        asker = pa.repeat(rows["block"][0], len(packs))
-        return pa.table([asker, list(packs), _deflate(packs.values())], schema=pack_schema)
+    def inquiry(asked: pa.Table) -> Inquiry:
+        return merge(_inflate(asked["pack"]), count)
+
+    def questions(asker: int, items: Items, stride: int) -> pa.Table:
+        receivers = receivers_of(asker, items.shards.astype(np.int32), stride)
+        runs = run_bounds(receivers)
+        packs = _deflate(starmap(items.pack, pairwise(runs)))
+        return pa.table([np.full(len(packs), asker), receivers[runs[:-1]], packs], schema=pack_schema)
+
+    def replies(asked: pa.Table, answers: Iterable[bytes]) -> pa.Table:
+        return pa.table([asked["asker"], asked["receiver"], _deflate(answers)], schema=pack_schema)
+
+    def in_order(answers: pa.Table) -> list[bytes]:
+        return _inflate(answers.sort_by("receiver")["pack"])
+
+    def handing_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return replies(asked, inquiry(asked).hand_back(in_order(answers)))
 
-    def answering(asked: pa.Table) -> pa.Table:
-        return pa.table([asked["block"], asked["shard"], _deflate(answer(_inflate(asked["pack"])))], schema=pack_schema)
+    def answered(askers: GroupedData, items: Callable[[pa.Table], Items], stride: int, *finer: int) -> GroupedData:
+        sent = askers.applyInArrow(lambda key, rows: questions(key[0].as_py(), items(rows), stride), packed)
+        receivers = dealt(sent, "receiver")
+        if finer:
+            relayed = receivers.cogroup(answered(receivers, lambda asked: inquiry(asked).items, *finer))
+            back = relayed.applyInArrow(handing_back, packed)
+        else:
+            back = receivers.applyInArrow(lambda asked: replies(asked, inquiry(asked).look_up()), packed)
+        return dealt(back, "asker")
 
     def finishing(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        arrays = finish(unpack(rows), _inflate(answers.sort_by("shard")["pack"]))
-        return pa.table(list(arrays), schema=result_schema)
+        return pa.table(list(finish(unpack(rows), in_order(answers))), schema=result_schema)
 
     compressed = map_batches(texts, _merge_and_compress, f"{TEXT_COLUMNS}, text binary")
     blocks = dealt(compressed.withColumn("block", F.expr(f"int(pmod(_hash, {count}))")), "block")
-    answers = dealt(blocks.applyInArrow(asking, packed), "shard").applyInArrow(answering, packed)
-    return blocks.cogroup(dealt(answers, "block")).applyInArrow(finishing, columns)
+    answers = answered(blocks, lambda rows: ask(unpack(rows)), *hop_strides(count))
+    return blocks.cogroup(answers).applyInArrow(finishing, columns)
 
 
 class Fingerprinted(Protocol):
@@ -119,14 +181,28 @@ def _counter_keys(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(shards) >> 32 << 32) | (hashes & np.uint64(0xFFFFFFFF))
 
 
-def _add_up(questions: list[bytes]) -> Iterator[bytes]:
-    tallies = [np.frombuffer(question, np.uint32).reshape(2, -1) for question in questions]
-    keys, counts = np.concatenate(tallies, axis=1)
-    places = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
-    runs, order = run_bounds(places >> 32), places.astype(np.uint32)
-    totals = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
-    counts[order] = np.repeat(np.minimum(totals, 0xFFFFFFFF), np.diff(runs))
-    return (part.tobytes() for part in np.split(counts, bounds_of([tally.shape[1] for tally in tallies])[1:-1]))
+def _tallied(keys: np.ndarray, counts: np.ndarray) -> Items:
+    tallies = np.array([keys >> 32, keys, np.minimum(counts, 0xFFFFFFFF)], np.uint32)
+    return Items(tallies[0], lambda first, end: tallies[:, first:end].tobytes())
+
+
+class _Counts:
+    """An ``Inquiry`` that adds up the tallies of each counter."""
+
+    def __init__(self, questions: list[bytes]):
+        tallies = [np.frombuffer(question, np.uint32).reshape(3, -1) for question in questions]
+        shards, bits, counts = np.concatenate(tallies, axis=1)
+        keys, self.places = np.unique(shards.astype(np.uint64) << 32 | bits, return_inverse=True)
+        self.totals = np.minimum(np.bincount(self.places, counts), 0xFFFFFFFF).astype(np.uint32)
+        self.bounds = bounds_of([tally.shape[1] for tally in tallies])
+        self.items = _tallied(keys, self.totals)
+
+    def look_up(self) -> Iterator[bytes]:
+        return self.hand_back([self.totals.tobytes()])
+
+    def hand_back(self, answers: list[bytes]) -> Iterator[bytes]:
+        totals = np.frombuffer(b"".join(answers), np.uint32)[self.places]
+        return (totals[first:end].tobytes() for first, end in pairwise(self.bounds))
 
 
 def with_corpus_counts[T: Fingerprinted](
@@ -142,18 +218,17 @@ def with_corpus_counts[T: Fingerprinted](
     but never too low: a fingerprint with count 1 is proven unique.
     """
 
-    def ask(block: Block) -> dict[int, bytes]:
+    def ask(block: Block) -> Items:
         hashes, copies = fingerprint(block.texts).hashes, block.rows["copies"].to_numpy()
         keys, counts = np.unique(_counter_keys(hashes.values, block.shards), return_counts=True)
         repeated = hashes.take(np.flatnonzero(copies > 1))
         further = np.repeat(copies[copies > 1] - 1, repeated.lengths)
         np.add.at(counts, np.searchsorted(keys, _counter_keys(repeated.values, block.shards)), further)
-        tallies, runs = np.array([keys, np.minimum(counts, 0xFFFFFFFF)], np.uint32), run_bounds(keys >> 32)
-        return {int(keys[first] >> 32): tallies[:, first:end].tobytes() for first, end in pairwise(runs)}
+        return _tallied(keys, counts)
 
     def counted(block: Block, answers: list[bytes]) -> Sequence:
         found = fingerprint(block.texts)
         _, places = np.unique(_counter_keys(found.hashes.values, block.shards), return_inverse=True)
         return finish(block, found, np.frombuffer(b"".join(answers), np.uint32)[places])
 
-    return look_up(texts, ask, _add_up, counted, columns, block_bytes)
+    return look_up(texts, ask, lambda questions, _: _Counts(questions), counted, columns, block_bytes)

@@ -6,6 +6,7 @@ chunk of the corpus is segmented once, in its shard of the table, and its ids ar
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from islario.llm.corpus import bound_batches
-from islario.llm.lookup import BLOCK_BYTES, Block, every_copy, keyed_texts, look_up
+from islario.llm.lookup import BLOCK_BYTES, Block, Items, every_copy, keyed_texts, look_up
 from islario.llm.ragged import Ragged, bounds_of, hash_spans, portions, run_bounds
 
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -46,8 +47,21 @@ def _unpack(packs: list[bytes], dtype: type) -> tuple[Ragged, np.ndarray]:
     return Ragged(np.frombuffer(values, dtype), bounds_of(np.frombuffer(lengths, np.uint32))), bounds_of(counts)
 
 
-def _chunk(block: Block) -> tuple[Ragged, np.ndarray, Ragged]:
-    """The block's distinct chunks by shard and spelling, their shards, and each text as places in that list."""
+def _distinct(chunks: Ragged, shard_count: int) -> tuple[Ragged, Items, np.ndarray]:
+    """The distinct chunks by shard and spelling, the same as items to ask about, and each chunk's place among them."""
+    coded = chunks.to_binary().dictionary_encode()
+    spelt = Ragged.from_binary(coded.dictionary)
+    shards = hash_spans(spelt.values, spelt.bounds[:-1], spelt.lengths) % shard_count
+    order = pc.sort_indices(coded.dictionary).to_numpy()
+    order = order[np.argsort(shards[order], kind="stable")].astype(np.int64)
+    distinct, places = spelt.take(order), np.empty_like(order)
+    places[order] = np.arange(len(order))
+    items = Items(shards[order], lambda first, end: _pack(distinct.between(first, end)))
+    return distinct, items, places[coded.indices.to_numpy()]
+
+
+def _chunk(block: Block) -> tuple[Items, Ragged]:
+    """The block's distinct chunks, and each text as places among them."""
     texts = Ragged.from_binary(pc.replace_substring(block.texts.to_binary(), _MARKER, " "))
     filled = texts.lengths > 0
     marked, bounds = np.insert(texts.values, texts.bounds[:-1][filled], _SPACE), bounds_of(texts.lengths + filled)
@@ -55,21 +69,8 @@ def _chunk(block: Block) -> tuple[Ragged, np.ndarray, Ragged]:
     opens[1:] &= marked != _SPACE
     opens[bounds] = True
     chunks = Ragged(marked, np.flatnonzero(opens))
-
-    coded = chunks.to_binary().dictionary_encode()
-    distinct = Ragged.from_binary(coded.dictionary)
-    shards = hash_spans(distinct.values, distinct.bounds[:-1], distinct.lengths) % block.shards
-    order = pc.sort_indices(coded.dictionary).to_numpy()
-    order = order[np.argsort(shards[order], kind="stable")].astype(np.int64)
-    places = np.empty_like(order)
-    places[order] = np.arange(len(order))
-    positions = Ragged(places[coded.indices.to_numpy()], np.searchsorted(chunks.bounds, bounds))
-    return distinct.take(order), shards[order], positions
-
-
-def _ask(block: Block) -> dict[int, bytes]:
-    distinct, shards, _ = _chunk(block)
-    return {int(shards[first]): _pack(distinct.between(first, end)) for first, end in pairwise(run_bounds(shards))}
+    _, items, places = _distinct(chunks, block.shards)
+    return items, Ragged(places, np.searchsorted(chunks.bounds, bounds))
 
 
 def _segment(chunks: Ragged, processor: SentencePieceProcessor, id_type: type) -> Ragged:
@@ -83,6 +84,25 @@ def _segment(chunks: Ragged, processor: SentencePieceProcessor, id_type: type) -
     return Ragged(np.concatenate(ids), bounds_of(counts))
 
 
+class _Chunks:
+    """An ``Inquiry`` about the ids of chunks."""
+
+    def __init__(self, questions: list[bytes], shard_count: int, model: bytes, id_type: type):
+        asked, self.bounds = _unpack(questions, np.uint8)
+        self.distinct, self.items, self.places = _distinct(asked, shard_count)
+        self.model, self.id_type = model, id_type
+
+    def look_up(self) -> Iterator[bytes]:
+        return self._answers(_segment(self.distinct, SentencePieceProcessor(model_proto=self.model), self.id_type))
+
+    def hand_back(self, answers: list[bytes]) -> Iterator[bytes]:
+        return self._answers(_unpack(answers, self.id_type)[0])
+
+    def _answers(self, table: Ragged) -> Iterator[bytes]:
+        ids = table.take(self.places)
+        return (_pack(ids.between(first, end)) for first, end in pairwise(self.bounds))
+
+
 def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every row's ``doc_id`` and the ``ids`` that the library gives its whole text, without begin or end ids.
 
@@ -92,22 +112,17 @@ def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = BLOCK_BYTES)
     _check_chunkable(model)
     id_type = np.min_scalar_type(len(SentencePieceProcessor(model_proto=model)))
 
-    def answer(questions: list[bytes]) -> Iterator[bytes]:
-        asked, packs = _unpack(questions, np.uint8)
-        coded = asked.to_binary().dictionary_encode()
-        table = _segment(Ragged.from_binary(coded.dictionary), SentencePieceProcessor(model_proto=model), id_type)
-        answers = table.take(coded.indices.to_numpy())
-        return (_pack(answers.between(first, end)) for first, end in pairwise(packs))
-
     def join_back(block: Block, answers: list[bytes]) -> list:
-        (table, _), (*_, positions) = _unpack(answers, id_type), _chunk(block)
+        (table, _), (_, positions) = _unpack(answers, id_type), _chunk(block)
         parts = np.array_split(positions.values, len(positions.values) // _PORTION + 1)
         ids = np.concatenate([table.take(part).values for part in parts], dtype=np.int32, casting="unsafe")
         bounds = bounds_of(table.lengths[positions.values])[positions.bounds]
         return [block.rows["doc_id"], block.rows["copies"], Ragged(ids, bounds).to_lists()]
 
     columns = "doc_id long, copies long, ids array<int>"
-    return every_copy(look_up(keyed_texts(docs), _ask, answer, join_back, columns, block_bytes))
+    merge = partial(_Chunks, model=model, id_type=id_type)
+    encoded = look_up(keyed_texts(docs), lambda block: _chunk(block)[0], merge, join_back, columns, block_bytes)
+    return every_copy(encoded)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
