@@ -14,7 +14,8 @@ texts of their own, with longer anchors. The longest anchor is a whole window, w
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,8 @@ _SUFFIXES_AT_ONCE = 1 << 12
 _SEGMENT = ["anchor", "variant"]
 # By how much a further pass over crowded anchors shortens the runs of windows.
 _REFINEMENT = 12
+# How many bytes beside a group are compared in each pass; the last number goes on for as long as needed.
+_REACHES = (8, 1 << 10, 1 << 15, 1 << 20)
 
 
 class _Report(NamedTuple):
@@ -147,17 +150,60 @@ def _stitch(pieces: DataFrame) -> DataFrame:
     return pieces.drop("length").join(whole.select("repeat_id", "length"), "repeat_id").select(*pieces.columns)
 
 
+def _agreement(side: str, reach: int) -> str:
+    """How many leading characters, up to ``reach``, all of a group's ``side`` share: a bisection on its extremes."""
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(reach.bit_length())))
+    agree = f"n + step <= length(least_{side}) AND startswith(greatest_{side}, left(least_{side}, n + step))"
+    return f"aggregate(array({steps}), 0, (n, step) -> IF({agree}, n + step, n)) AS {side}"
+
+
+def _extend(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Grow each group at both ends while all its places agree, and keep one of the groups that so become the same.
+
+    Stitching stops inside a passage that has further places, because the repeats of its segments list those too.
+    """
+    growing, finished, sides = materialize(groups).frame, [], ("behind", "ahead")
+    for reach in chain(_REACHES, repeat(_REACHES[-1])):
+        behind = f"substring(text, int(greatest(start - {reach}, 0) + 1), int(least(start, {reach})))"
+        beside = texts.join(growing, ROW_KEY).selectExpr(
+            "repeat_id",
+            f"reverse(decode({behind}, 'ISO-8859-1')) AS behind",
+            f"decode(substring(text, int(start + length + 1), {reach}), 'ISO-8859-1') AS ahead",
+        )
+        extremes = beside.groupBy("repeat_id").agg(
+            *(F.min(side).alias(f"least_{side}") for side in sides),
+            *(F.max(side).alias(f"greatest_{side}") for side in sides),
+        )
+        is_open = F.greatest(*sides) == reach
+        agreed = extremes.selectExpr("repeat_id", *(_agreement(side, reach) for side in sides))
+        gains = materialize(agreed, open=F.count_if(is_open))
+        moved = {"start": F.expr("start - behind"), "length": F.expr("behind + length + ahead")}
+        grown = growing.join(gains.frame, "repeat_id").withColumns(moved)
+        finished.append(grown.where(~is_open).select(*groups.columns))
+        if not gains.metrics["open"]:
+            break
+        growing = materialize(grown.where(is_open).select(*groups.columns)).frame
+
+    maximal = reduce(DataFrame.union, finished)
+    leaders = maximal.groupBy("repeat_id").agg(F.min(F.struct(*ROW_KEY, "start", "length")).alias("leader"))
+    distinct = leaders.groupBy("leader").agg(F.min("repeat_id").alias("repeat_id"))
+    return maximal.join(distinct, "repeat_id", "left_semi").select(*groups.columns)
+
+
 def repeat_groups(
     docs: DataFrame, min_length: int = 200, task_suffixes: int = TASK_SUFFIXES, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """One row per occurrence of a repeat: ``doc_id``, ``start``, ``length``, ``repeat_id`` and ``occurrences``.
 
-    Positions are UTF-8 bytes. Every group lists all places of its string, however long that is. It ends where those
-    places differ, or inside a long passage that has further places and so is a group of its own. A repeated row counts
-    towards ``occurrences`` each time and is listed once. A task sorts at most ``task_suffixes`` at a time.
+    Positions are UTF-8 bytes. Every group is a maximal repeat with all its places, however long it is: those places
+    differ on both sides of it. Any ``min_length`` bytes that repeat lie in a group with exactly their places. A longer
+    repeat, all parts of which have further places, may be listed only through those parts. A repeated row counts
+    towards ``occurrences`` each time and is listed once; a null text has no repeats. A task sorts at most
+    ``task_suffixes`` at a time.
     """
+    texts = keyed_texts(docs)
     search = _Search(_Report(_occurrences, ("repeat_id", "occurrences")), min_length, task_suffixes, block_bytes)
-    return _stitch(materialize(search.over(keyed_texts(docs)).distinct()).frame).drop(*ROW_KEY)
+    return _extend(_stitch(materialize(search.over(texts).distinct()).frame), texts).drop(*ROW_KEY)
 
 
 def _cut_out(batch: pa.RecordBatch) -> Iterator[list]:

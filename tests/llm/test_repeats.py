@@ -110,6 +110,16 @@ def test_a_passage_over_many_segments_is_one_group(spark):
     assert_same_rows(found, [(doc_id, start, len(passage.encode()), 3) for doc_id, start in enumerate([1, 2, 0])])
 
 
+def test_groups_run_through_passages_that_have_further_places(spark):
+    head, common, tail, twice = (prose(seed, 300) for seed in range(4))
+    around, before = f"{head}+{common}-{tail}", f"{prose(4, 5)}={common}"
+    texts = [f"<{around}>", f"[[{around}]", common, f"({before})", f"{before}!", twice, None]
+    found = repeat_groups(documents(spark, [*enumerate(texts), (5, twice)])).drop("repeat_id")
+    strings = [text.encode() for text in texts[:-1]]
+    groups = [(around.encode(), 2), (before.encode(), 2), (common.encode(), 5), (twice.encode(), 2)]
+    assert_same_rows(found, [(*place, len(part), count) for part, count in groups for place in places(strings, part)])
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert removal(documents(spark, [])) == []
 
