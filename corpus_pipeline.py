@@ -21,8 +21,8 @@ from islario.runtime.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the folder's labels, rejects. A null text is judged as the empty one."""
-    return keep_good_documents(docs, quality_model(docs, sf_dir), DECISION_THRESHOLD)
+    """Drop what a classifier, trained on the folder's labelled documents, rejects. A null text counts as empty."""
+    return keep_good_documents(docs, quality_model(read_documents(spark, sf_dir), sf_dir), DECISION_THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

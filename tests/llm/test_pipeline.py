@@ -46,13 +46,30 @@ def test_every_stage_takes_effect(spark, sample_dir, monkeypatch):
     assert_same_rows(encoded, [(doc_id, ids := library.encode(text), len(ids)) for doc_id, text in mixed.items()])
 
 
+@pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
+def test_the_filter_judges_odd_rows_with_clashing_columns(spark, tiny_dir, rows):
+    docs, model = documents(spark, rows), jobs.quality_model(jobs.read_documents(spark, tiny_dir), tiny_dir)
+    kept = corpus_pipeline.filter_quality(spark, docs, tiny_dir)
+    assert kept.dtypes == docs.dtypes
+    good = [row for row in rows if model.scores([(row[1] or "").encode()])[0] >= jobs.DECISION_THRESHOLD]
+    assert_same_rows(kept.select("doc_id", "text"), good)
+
+
+def test_the_filter_judges_unlabelled_documents_by_their_text(spark, tiny_dir):
+    renumbered = jobs.read_documents(spark, tiny_dir).withColumn("doc_id", F.col("doc_id") + 10**9)
+    accepted = jobs.quality_scores(spark, tiny_dir).where("predicted = 1").collect()
+    assert 0 < len(accepted) < renumbered.count()
+    kept = corpus_pipeline.filter_quality(spark, renumbered, tiny_dir)
+    assert_same_rows(kept.select("doc_id"), [(row.doc_id + 10**9,) for row in accepted])
+
+
 @pytest.mark.parametrize(
     ("rows", "survivors"), [([], []), (odd_rows(), [-1, -1, *range(9003, 9009), 2**62])], ids=["empty", "odd"]
 )
-def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tiny_dir, rows, survivors):
+def test_odd_rows_and_clashing_columns_pass_through_the_later_stages(spark, tiny_dir, rows, survivors):
     docs = documents(spark, rows)
     columns = docs.dtypes
-    for _, stage in corpus_pipeline.STAGES:
+    for _, stage in corpus_pipeline.STAGES[1:]:
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, tiny_dir)).frame
     assert sorted(row.doc_id for row in docs.collect()) == survivors
