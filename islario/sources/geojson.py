@@ -16,6 +16,8 @@ from islario.sources.deliveries import read_files, require_readable
 _COLLECTION_TYPE = "struct<type:string,features:array<variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of file"
+# A member whose value is -0. A quote after a letter or digit can only close a string, so no match lies inside one.
+_NEGATIVE_ZERO = r'"(?<=\w")\s*:\s*-0(?=\s*[,}])'
 
 
 def open_geojson(files: DataFrame) -> DataFrame:
@@ -23,9 +25,11 @@ def open_geojson(files: DataFrame) -> DataFrame:
     # JSON allows a key twice, the last one winning; variants refuse it unless told otherwise.
     set_default(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
     passed = [name for name in files.columns if name != "content"]
+    # The parser would read -0 as the whole number 0, which passes for a code written in digits.
+    text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), _NEGATIVE_ZERO, "$0.0")
     # from_json stops after the first value. A mark placed behind the file is reached only if nothing follows it.
-    marked = F.concat(F.lit("["), F.col("content").cast("string"), F.lit(f',{{"type":"{_END_MARK}"}}]'))
-    values = F.from_json(F.try_validate_utf8(marked), f"array<{_COLLECTION_TYPE}>", _STRICT_JSON)
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"type":"{_END_MARK}"}}]'))
+    values = F.from_json(marked, f"array<{_COLLECTION_TYPE}>", _STRICT_JSON)
     reason = f"""
         CASE WHEN (array_size(_values) = 2 AND get(_values, 1).type = '{_END_MARK}') IS NOT TRUE
                 THEN 'not a JSON object'

@@ -167,6 +167,13 @@ def test_properties_count_only_in_their_proper_json_type(spark):
     assert_same_rows(parsed.select("feature_idx", "codigo", "nombre"), expected)
 
 
+def test_minus_zero_is_no_code_and_texts_that_spell_it_stay(spark):
+    names = [":-0,", 'a": -0}']
+    document = feature_collection(*(({"codigo": 0, "nombre": name}, None) for name in names))
+    parsed = boundary_records(files(spark, document.replace('"codigo": 0', '"codigo" : -0 ', 1)))
+    assert_same_rows(parsed.select("codigo", "nombre"), [(None, names[0]), (0, names[1])])
+
+
 def test_geometries_are_kept_complete(spark):
     line = {"coordinates": [[0.1234567890123456, -1e-7, 5], [1e3, 2]], "type": "LineString", "bbox": [0, 0, 9, 9]}
     inner = {"type": "GeometryCollection", "geometries": [line]}
