@@ -1,13 +1,18 @@
 """Spatial joins as equi-joins on a hierarchy of grids.
 
 Each box resides in the grid whose cells are about its own size, so a cell holds few boxes however much the
-map's detail varies. A smaller box or a point finds them by visiting its cell in every coarser grid.
+map's detail varies. A smaller box or a point finds them by visiting its cell in every coarser grid. Many long
+boxes over one another still crowd a cell. They are dealt over several tasks, each of which gets all the visitors.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from islario.runtime.scratch import materialize
+from islario.runtime.session import shuffle_width, task_rows
 
 BOX = ["min_x", "min_y", "max_x", "max_y"]
 
@@ -30,9 +35,13 @@ def _in_cells(boxes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Grids:
-    """The levels in use. Any choice gives the same results; a fitted one gives them fastest."""
+    """The levels in use, and the ``_shards`` of each ``crowded`` cell.
+
+    Any choice gives the same results; a fitted one gives them fastest.
+    """
 
     levels: tuple[int, ...]
+    crowded: DataFrame | None = None
 
     @classmethod
     def fitted_to(cls, boxes: DataFrame) -> "Grids":
@@ -55,7 +64,10 @@ class Grids:
             levels.pop(0)
         while len(levels) > 1 and cells_above(levels[-2]) <= total:
             levels.pop()
-        return cls(tuple(levels or [0]))
+        grids = cls(tuple(levels or [0]))
+        # A cell's work is the square of its boxes, and testing a pair costs far less than moving a row.
+        share = 4 * math.isqrt(task_rows(boxes.sparkSession))
+        return grids._with_crowded_cells(boxes, share) if total > share else grids
 
     def overlapping_pairs(self, boxes: DataFrame) -> DataFrame:
         """Every two of the distinct rows whose boxes touch, once. The second's columns start with ``other_``."""
@@ -77,11 +89,25 @@ class Grids:
     def _with_level(self, boxes: DataFrame) -> DataFrame:
         return boxes.selectExpr("*", f"least(greatest({_OWN_LEVEL}, {self.levels[0]}), {self.levels[-1]}) AS _level")
 
+    def _with_crowded_cells(self, boxes: DataFrame, share: int) -> "Grids":
+        homes = _in_cells(self._with_level(boxes).selectExpr(*BOX, "_level AS _grid"))
+        shards = F.expr(f"least(ceil(count(*) / {share}), {shuffle_width(boxes.sparkSession)}) AS _shards")
+        crowded = materialize(homes.groupBy("_cell").agg(shards).where("_shards > 1"))
+        return replace(self, crowded=crowded.frame) if crowded.rows else self
+
+    def _dealt(self, placed: DataFrame, shard: str) -> DataFrame:
+        """Make each ``shard`` of a crowded cell a ``_cell`` of its own."""
+        if self.crowded is None:
+            return placed
+        sharded = placed.join(self.crowded, "_cell", "left").fillna(1, "_shards").withColumn("_shard", F.expr(shard))
+        return sharded.withColumn("_cell", F.xxhash64("_cell", "_shard")).drop("_shard", "_shards")
+
     def _meet(self, visitors: DataFrame, residents: DataFrame, prefix: str) -> DataFrame:
         visits = visitors.selectExpr("*", f"explode(array({', '.join(map(str, self.levels))})) AS _grid")
+        visits = self._dealt(_in_cells(visits.where("_grid >= _level")), "explode(sequence(0L, _shards - 1))")
         homes = _in_cells(residents.selectExpr("*", "_level AS _grid"))
+        homes = self._dealt(homes, f"pmod(xxhash64({', '.join(residents.columns)}), _shards)")
         # The planner does not know how many cells a box has, and might broadcast them.
         homes = homes.toDF(*(name if name == "_cell" else prefix + name for name in homes.columns)).hint("merge")
         overlap = " AND ".join(f"min_{a} <= {prefix}max_{a} AND {prefix}min_{a} <= max_{a}" for a in "xy")
-        met = _in_cells(visits.where("_grid >= _level")).join(homes, "_cell")
-        return met.where(f"(_firsts | {prefix}_firsts) = 3 AND {overlap}")
+        return visits.join(homes, "_cell").where(f"(_firsts | {prefix}_firsts) = 3 AND {overlap}")

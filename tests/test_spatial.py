@@ -38,14 +38,14 @@ def _touch(a, b):
     return a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4]
 
 
-def test_grid_join_finds_every_touching_pair_once(spark):
+def test_grid_join_finds_every_touching_pair_once(spark, either_task_size):
     rows = _boxes_of_all_sizes()
     boxes = table(spark, rows, BOXES_SCHEMA)
     pairs = Grids.fitted_to(boxes).overlapping_pairs(boxes).selectExpr("least(id, other_id)", "greatest(id, other_id)")
     assert_same_rows(pairs, [(a[0], b[0]) for a, b in combinations(rows, 2) if _touch(a, b)])
 
 
-def test_grid_join_finds_every_box_around_a_point(spark):
+def test_grid_join_finds_every_box_around_a_point(spark, either_task_size):
     rows, points = _boxes_of_all_sizes(), [(x / 2, y * 2.0) for x in range(-9, 9) for y in range(-4, 4)]
     boxes = table(spark, rows, BOXES_SCHEMA)
     found = Grids.fitted_to(boxes).points_in_boxes(table(spark, points, "x double, y double"), boxes)
@@ -53,6 +53,13 @@ def test_grid_join_finds_every_box_around_a_point(spark):
     assert_same_rows(found.select("x", "y", "box_id"), expected)
 
 
+def test_the_pairs_of_a_crowded_cell_are_dealt_over_several_keys(spark, small_tasks):
+    boxes = table(spark, [(n, n / 1000, 0.1, 0.7 + n / 1000, 0.9) for n in range(200)], BOXES_SCHEMA)
+    pairs = Grids.fitted_to(boxes).overlapping_pairs(boxes)
+    loads = [load for _, load in pairs.groupBy("_cell").count().collect()]
+    assert sum(loads) == math.comb(200, 2) and max(loads) < sum(loads) / 4
+
+
 def test_ring_faults(spark):
     draw = random.Random(8)
     rings = [[(draw.randint(0, 3), draw.randint(0, 3)) for _ in range(draw.randint(0, 7))] for _ in range(600)]
