@@ -16,7 +16,7 @@ from islario.llm.jaccard import NearDuplicates
 from islario.llm.language import identify_languages, train_language_model
 from islario.llm.licenses import scan_licenses
 from islario.llm.mixing import mixture_schedule, tempered_weights
-from islario.llm.pieces import decode_pieces, encode_pieces
+from islario.llm.pieces import decode_pieces, encode_pieces, ids_sha256
 from islario.llm.quality import QualityModel, score_quality, train_quality_model
 from islario.llm.repeats import remove_repeats
 from islario.llm.supervised import binary_labels, in_fold
@@ -52,11 +52,11 @@ def quality_model(docs: DataFrame, data_dir: PathLike) -> QualityModel:
 def piece_round_trip(spark: SparkSession, data_dir: PathLike, *, model_path: str = "") -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of its ids and of the decoded text."""
     model = read_piece_model(model_path)
-    return decode_pieces(encode_pieces(read_documents(spark, data_dir), model), model).selectExpr(
+    return decode_pieces(encode_pieces(read_documents(spark, data_dir), model), model).select(
         "doc_id",
-        "bigint(size(ids)) AS n_tokens",
-        "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",
-        "sha2(text, 256) AS decoded_sha256",
+        F.size("ids").cast("long").alias("n_tokens"),
+        ids_sha256("ids").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

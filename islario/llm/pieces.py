@@ -7,18 +7,19 @@ chunk of the corpus is segmented once, in its shard of the table, and its ids ar
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import sha256
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from islario.llm.corpus import bound_batches
 from islario.llm.lookup import BLOCK_BYTES, Block, Items, every_copy, keyed_texts, look_up
-from islario.llm.ragged import Ragged, bounds_of, hash_spans, portions, run_bounds
+from islario.llm.ragged import Ragged, bounds_of, hash_spans, portions
 
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _SPACE = ord(" ")
@@ -128,10 +129,25 @@ def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = BLOCK_BYTES)
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """Every row's ``doc_id`` and ``ids``, and the ``text`` that the library decodes from them; empty for null ids."""
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model)
-        for ids in map(Ragged.from_lists, batches):
-            yield pa.array([processor.decode(ids[row].tolist()) for row in range(len(ids))], pa.string())
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        processor, rows = SentencePieceProcessor(model_proto=model), Ragged.from_lists(ids)
+        texts = (processor.decode(rows[row], out_type=bytes) if size else b"" for row, size in enumerate(rows.lengths))
+        return pa.array(texts, pa.string())
 
     bound_batches(encoded.sparkSession)
-    return encoded.select("doc_id", "ids", F.arrow_udf(decode, "string")("ids").alias("text"))
+    return encoded.select("doc_id", "ids", decode("ids").alias("text"))
+
+
+def ids_sha256(ids: Column | str) -> Column:
+    """The SHA-256, in hex, of decimal ids joined by commas; null counts as no ids.
+
+    Beside ``decode_pieces`` it shares that pass over the ids, whereas the JVM would make an object of each one.
+    """
+
+    @F.arrow_udf("string")
+    def digest(lists: pa.Array) -> pa.Array:
+        joined = pc.binary_join(lists.cast(pa.list_(pa.string())), ",").fill_null("")
+        return pa.array((sha256(text.as_buffer()).hexdigest() for text in joined), pa.string())
+
+    return digest(ids)
