@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 from islario.runtime.location import Location, OwnFolder
 from islario.runtime.session import shuffles_released, task_rows
 
+_open_workspace: ContextVar[Location | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
@@ -33,8 +38,23 @@ def _session_scratch(spark: SparkSession) -> Location:
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
-    """An unused place in the shared folder that lasts as long as the application."""
-    return OwnFolder(_session_scratch(spark))
+    """An unused place in the shared folder that lasts as long as the ``workspace``, or else the application."""
+    return OwnFolder(_open_workspace.get() or _session_scratch(spark))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made in this block as it ends or fails. Those of unrelated threads stay.
+
+    A job's result reads such tables, so it must be written to a lasting place within the block.
+    """
+    folder = scratch_folder(spark)
+    outer = _open_workspace.set(folder)
+    try:
+        yield
+    finally:
+        _open_workspace.reset(outer)
+        folder.remove()
 
 
 @dataclass(frozen=True)

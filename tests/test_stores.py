@@ -1,6 +1,7 @@
 """Stored results: replacing, quarantining, upserting and exporting."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from islario.domain.income import current_values, published_values
 from islario.plans import stores
 from islario.runtime.location import Location
-from islario.runtime.scratch import materialize, shared_folder
+from islario.runtime.scratch import materialize, scratch_folder, shared_folder, workspace
+from islario.runtime.session import run_together
 from islario.sinks import upsert
 from islario.sinks.geojson import write_geojson
 from islario.sinks.results import write_result
@@ -39,6 +41,24 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert not stored.folder.exists()
 
 
+def test_a_workspace_removes_its_own_intermediate_tables_only(spark):
+    def table(**options):
+        return materialize(spark.range(3), **options)
+
+    earlier, lasting = table(), scratch_folder(spark)
+    with pytest.raises(InterruptedError), workspace(spark):
+        with workspace(spark):
+            inner = table()
+        assert not inner.folder.exists()
+        own, kept = [table(), *run_together(spark, table)], table(within=lasting)
+        with ThreadPoolExecutor() as pool:
+            unrelated = pool.submit(table).result()
+        assert all(stored.folder.exists() for stored in own)
+        raise InterruptedError
+    assert not any(stored.folder.exists() for stored in own)
+    assert [stored.frame.count() for stored in (earlier, kept, unrelated, table())] == [3] * 4
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "orc", "json", "csv"])
 def test_a_result_replaces_the_last_and_keeps_its_types(spark, tmp_path, fmt):
     schema = "province string, `año` long, note string"
