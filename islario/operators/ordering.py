@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +44,32 @@ def sequential_id(df: DataFrame, order_by: Sequence[ColumnOrName], out: str) ->
     return number_rows(df, order_by, out).withColumn(out, F.col(out).cast("string"))
 
 
+def _places_in_files(scan: DataFrame) -> DataFrame:
+    place = scan.metadataColumn("_metadata")
+    return scan.select(F.struct("*").alias("row"), place["file_path"].alias("file"), place["row_index"].alias("index"))
+
+
+def number_as_stored(table: DataFrame, out: str) -> DataFrame:
+    """Number the rows from 0 in the order in which they were written, which a scan of several files does not keep.
+
+    Only one count per file is sorted, unless a filter has left gaps in the files. A table that is not a scan of
+    Parquet files is first stored as it stands.
+    """
+    table = table.drop(out)
+    try:
+        placed = _places_in_files(table)
+    except AnalysisException:
+        placed = _places_in_files(materialize(table).frame)
+    # The number in a file's name is padded to five digits only, so a longer name is a later one.
+    by_name = [F.length("file"), "file"]
+    sizes = placed.groupBy("file").agg(F.count("*").alias("rows"), F.max("index").alias("last"))
+    files = materialize(sizes, gaps=F.expr("bool_or(last >= rows)"))
+    if files.metrics["gaps"]:
+        return number_rows(placed, [*by_name, "index"], "number").select("row.*", F.col("number").alias(out))
+    offsets = running_totals(files.frame, by_name, {"before": F.col("rows")})
+    return placed.join(offsets, "file").select("row.*", F.expr("before + index").alias(out))
+
+
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """The labels that occur in ``col``, once each; null is not a label."""
     return df.select(col).where(F.col(col).isNotNull()).distinct()

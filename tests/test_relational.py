@@ -157,3 +157,13 @@ def test_versions_of_a_long_log(spark, either_task_size):
     expected = [("hot", n + 1, float(n % 2), 3 * n, 3 * n + 3 if n < 29 else None) for n in range(30)]
     versions = value_versions(table(spark, log, "k string, at int, v double"), ["k"], "at", "v")
     assert_same_rows(versions, [*expected, ("calm", 1, 7.0, 1, None)])
+
+
+def test_rows_are_numbered_as_written_although_a_scan_takes_the_large_files_first(spark):
+    growing = spark.range(0, 400, 1, 20).selectExpr("id", "sequence(0, id) AS `a.b`", "7 AS _metadata", "7 AS at")
+    scan = materialize(growing).frame
+    assert [row.id for row in scan.collect()] != list(range(400))
+    for rows, step in ((scan, 1), (growing, 1), (scan.where("id % 3 = 0"), 3)):
+        numbered = ordering.number_as_stored(rows, "at")
+        assert numbered.columns == growing.columns
+        assert_same_rows(numbered.select("at", "id"), list(enumerate(range(0, 400, step))))
