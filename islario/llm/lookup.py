@@ -67,9 +67,15 @@ class Inquiry(Protocol):
         """A relay's answer to each question, from the ``answers`` that it got about its items, in their order."""
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """The ``TEXT_COLUMNS`` and the binary ``text`` of the documents; a row stands for ``copies`` identical ones."""
-    return docs.select(F.col("doc_id").cast("long"), *row_key(), F.lit(1).cast("long").alias("copies"), text_bytes())
+def keyed_texts(docs: DataFrame, numbered_by: str | None = None) -> DataFrame:
+    """The ``TEXT_COLUMNS`` and the binary ``text`` of the documents; a row stands for ``copies`` identical ones.
+
+    ``numbered_by`` names an integer column that is to travel as ``_id``.
+    """
+    identifier, digest = row_key()
+    if numbered_by:
+        identifier, digest = F.col(numbered_by).cast("long").alias("_id"), row_key(numbered_by)[1]
+    return docs.select(F.col("doc_id").cast("long"), identifier, digest, F.expr("1L AS copies"), text_bytes())
 
 
 def every_copy(rows: DataFrame) -> DataFrame:

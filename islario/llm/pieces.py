@@ -104,11 +104,14 @@ class _Chunks:
         return (_pack(ids.between(first, end)) for first, end in pairwise(self.bounds))
 
 
-def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: bytes, block_bytes: int = BLOCK_BYTES, numbered_by: str | None = None
+) -> DataFrame:
     """Every row's ``doc_id`` and the ``ids`` that the library gives its whole text, without begin or end ids.
 
     ``model`` is the content of a model file; one whose texts cannot be cut into chunks is refused. Null and empty
     texts have no ids, and repeated rows stay repeated. A task holds about ``block_bytes`` of text, or one longer text.
+    Rows do not keep their order, but the integer column ``numbered_by`` is returned with them.
     """
     _check_chunkable(model)
     id_type = np.min_scalar_type(len(SentencePieceProcessor(model_proto=model)))
@@ -118,12 +121,13 @@ def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = BLOCK_BYTES)
         parts = np.array_split(positions.values, len(positions.values) // _PORTION + 1)
         ids = np.concatenate([table.take(part).values for part in parts], dtype=np.int32, casting="unsafe")
         bounds = bounds_of(table.lengths[positions.values])[positions.bounds]
-        return [block.rows["doc_id"], block.rows["copies"], Ragged(ids, bounds).to_lists()]
+        return [block.rows["doc_id"], block.rows["copies"], Ragged(ids, bounds).to_lists(), block.rows["_id"]]
 
-    columns = "doc_id long, copies long, ids array<int>"
+    columns = "doc_id long, copies long, ids array<int>, _id long"
     merge = partial(_Chunks, model=model, id_type=id_type)
-    encoded = look_up(keyed_texts(docs), lambda block: _chunk(block)[0], merge, join_back, columns, block_bytes)
-    return every_copy(encoded)
+    texts = keyed_texts(docs, numbered_by)
+    encoded = every_copy(look_up(texts, lambda block: _chunk(block)[0], merge, join_back, columns, block_bytes))
+    return encoded.withColumnRenamed("_id", numbered_by) if numbered_by else encoded.drop("_id")
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
