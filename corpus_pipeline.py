@@ -16,8 +16,11 @@ from islario.llm.jobs import DECISION_THRESHOLD, quality_model, read_piece_model
 from islario.llm.mixing import mix_sources, tempered_weights
 from islario.llm.pieces import encode_pieces
 from islario.llm.quality import keep_good_documents
-from islario.runtime.scratch import materialize
-from islario.runtime.session import build_session
+from islario.operators.ordering import number_as_stored
+from islario.runtime.location import Location
+from islario.runtime.scratch import materialize, scratch_folder, workspace
+from islario.runtime.session import build_session, shuffles_released
+from islario.sinks.results import write_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +44,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's ``doc_id``, its SentencePiece ``ids`` and ``n_tokens``, which is 0 for a null or empty text."""
-    return encode_pieces(docs, read_piece_model()).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Give every row's ``doc_id``, its SentencePiece ``ids`` and ``n_tokens``, which is 0 for a null or empty text.
+
+    ``position`` counts the rows from 0 as they were stored, so reading by it serves the sources as they were mixed.
+    """
+    numbered = number_as_stored(docs.select("doc_id", "text"), "position")
+    encoded = encode_pieces(numbered, read_piece_model(), numbered_by="position")
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "position")
 
 
 STAGES = [
@@ -56,22 +64,45 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet in the shared folder."""
-    docs, stored = read_documents(spark, sf_dir), None
+    docs, results, stored = read_documents(spark, sf_dir), scratch_folder(spark), None
     for _, stage in STAGES:
-        consumed, stored = stored, materialize(stage(spark, docs, sf_dir))
+        with workspace(spark):
+            consumed, stored = stored, materialize(stage(spark, docs, sf_dir), within=results)
         if consumed:
             consumed.release()
         docs = stored.frame
     return docs
 
 
+def run_resumable(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Keep every stage's table in ``output_dir`` under the stage's name, and return them all.
+
+    A table appears only once it is whole, and one that is there is not computed again. So the same call finishes a
+    stopped run, and changed documents need a new ``output_dir``. One begun for another data folder is refused.
+    """
+    docs, source, output = read_documents(spark, sf_dir), Location(spark, sf_dir).path, Location(spark, output_dir)
+    origin = output / "_source.json"
+    if not output.children():
+        origin.create_json(source)
+    if not origin.exists() or origin.read_json() != source:
+        raise FileExistsError(f"{output} is neither empty nor an earlier run over {source}")
+    tables = {}
+    for name, stage in STAGES:
+        if not (output / name).exists():
+            with workspace(spark), shuffles_released(spark):
+                write_result(stage(spark, docs, sf_dir), output / name)
+        tables[name] = docs = spark.read.parquet(str(output / name))
+    return tables
+
+
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run or finish the pipeline from the command line, and say how many documents each stage leaves."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("result", help="new folder for the token ids")
+    parser.add_argument("output_dir", help="folder for the stages' tables: a new one, or that of a stopped run")
     options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.result)
+    for name, table in run_resumable(build_session(), options.data_dir, options.output_dir).items():
+        print(f"{name}: {table.count()} documents")
 
 
 if __name__ == "__main__":
