@@ -43,7 +43,32 @@ def test_every_stage_takes_effect(spark, sample_dir, monkeypatch):
     assert list(mixed) == [row.doc_id for row in schedule.collect()] != list(dissimilar)
     assert len(mixed) > 0.9 * len(dissimilar)
     library = SentencePieceProcessor(model_proto=jobs.read_piece_model())
-    assert_same_rows(encoded, [(doc_id, ids := library.encode(text), len(ids)) for doc_id, text in mixed.items()])
+    tokens = [(doc_id, ids := library.encode(text), len(ids), at) for at, (doc_id, text) in enumerate(mixed.items())]
+    assert_same_rows(encoded, tokens)
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_table(spark, tiny_dir, sample_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def keeping(condition):
+        def stage(session, docs, folder):
+            calls.append(condition)
+            return materialize(docs).frame.where(condition)
+
+        return stage
+
+    even, failing, small = "doc_id % 2 = 0", "assert_true(doc_id < 50) IS NULL", "doc_id < 50"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keeping(even)), ("small", keeping(failing))])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run_resumable(spark, tiny_dir, tmp_path)
+    assert not (tmp_path / "small").exists()
+
+    corpus_pipeline.STAGES[1] = ("small", keeping(small))
+    tables = corpus_pipeline.run_resumable(spark, tiny_dir, tmp_path)
+    assert calls == [even, failing, small]
+    assert_same_rows(tables["small"], jobs.read_documents(spark, tiny_dir).where(f"{even} AND {small}").collect())
+    with pytest.raises(FileExistsError, match="earlier run"):
+        corpus_pipeline.run_resumable(spark, sample_dir, tmp_path)
 
 
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
@@ -73,3 +98,4 @@ def test_odd_rows_and_clashing_columns_pass_through_the_later_stages(spark, tiny
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, tiny_dir)).frame
     assert sorted(row.doc_id for row in docs.collect()) == survivors
+    assert sorted(row.position for row in docs.collect()) == list(range(len(survivors)))
