@@ -91,6 +91,12 @@ def _inflate(column: pa.ChunkedArray) -> list[bytes]:
     return list(map(zstandard.ZstdDecompressor().decompress, column.to_pylist()))
 
 
+def _return_freed_memory() -> None:
+    """Arrow and NumPy each keep what a block has freed, so a reused worker would hold both their peaks for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _merge_and_compress(batch: pa.RecordBatch) -> Iterator[list]:
     numbered = pa.table(batch).append_column("at", pa.array(np.arange(len(batch))))
     merged = numbered.group_by(ROW_KEY, use_threads=False).aggregate([("at", "min"), ("copies", "sum")])
@@ -143,6 +149,7 @@ def look_up(
         return merge(_inflate(asked["pack"]), count)
 
     def questions(asker: int, items: Items, stride: int) -> pa.Table:
+        _return_freed_memory()
         receivers = receivers_of(asker, items.shards.astype(np.int32), stride)
         runs = run_bounds(receivers)
         packs = _deflate(starmap(items.pack, pairwise(runs)))
@@ -168,7 +175,9 @@ def look_up(
         return dealt(back, "asker")
 
     def finishing(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return pa.table(list(finish(unpack(rows), in_order(answers))), schema=result_schema)
+        result = pa.table(list(finish(unpack(rows), in_order(answers))), schema=result_schema)
+        _return_freed_memory()
+        return result
 
     compressed = map_batches(texts, _merge_and_compress, f"{TEXT_COLUMNS}, text binary")
     blocks = dealt(compressed.withColumn("block", F.expr(f"int(pmod(_hash, {count}))")), "block")
