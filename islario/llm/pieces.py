@@ -23,7 +23,7 @@ from islario.llm.ragged import Ragged, bounds_of, hash_spans, portions
 
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _SPACE = ord(" ")
-# How many ids or bytes become Python objects or index arrays at a time.
+# How many bytes become Python objects at a time.
 _PORTION = 1 << 18
 
 
@@ -55,7 +55,7 @@ def _distinct(chunks: Ragged, shard_count: int) -> tuple[Ragged, Items, np.ndarr
     shards = hash_spans(spelt.values, spelt.bounds[:-1], spelt.lengths) % shard_count
     order = pc.sort_indices(coded.dictionary).to_numpy()
     order = order[np.argsort(shards[order], kind="stable")].astype(np.int64)
-    distinct, places = spelt.take(order), np.empty_like(order)
+    distinct, places = spelt.take_many(order), np.empty_like(order)
     places[order] = np.arange(len(order))
     items = Items(shards[order], lambda first, end: _pack(distinct.between(first, end)))
     return distinct, items, places[coded.indices.to_numpy()]
@@ -100,7 +100,7 @@ class _Chunks:
         return self._answers(_unpack(answers, self.id_type)[0])
 
     def _answers(self, table: Ragged) -> Iterator[bytes]:
-        ids = table.take(self.places)
+        ids = table.take_many(self.places)
         return (_pack(ids.between(first, end)) for first, end in pairwise(self.bounds))
 
 
@@ -118,10 +118,9 @@ def encode_pieces(
 
     def join_back(block: Block, answers: list[bytes]) -> list:
         (table, _), (_, positions) = _unpack(answers, id_type), _chunk(block)
-        parts = np.array_split(positions.values, len(positions.values) // _PORTION + 1)
-        ids = np.concatenate([table.take(part).values for part in parts], dtype=np.int32, casting="unsafe")
-        bounds = bounds_of(table.lengths[positions.values])[positions.bounds]
-        return [block.rows["doc_id"], block.rows["copies"], Ragged(ids, bounds).to_lists(), block.rows["_id"]]
+        by_chunk = table.take_many(positions.values)
+        by_text = Ragged(by_chunk.values.astype(np.int32), by_chunk.bounds[positions.bounds])
+        return [block.rows["doc_id"], block.rows["copies"], by_text.to_lists(), block.rows["_id"]]
 
     columns = "doc_id long, copies long, ids array<int>, _id long"
     merge = partial(_Chunks, model=model, id_type=id_type)

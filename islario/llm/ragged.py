@@ -70,8 +70,11 @@ class Ragged:
         return cls(pc.list_flatten(column).to_numpy(), bounds_of(lengths))
 
     def to_binary(self) -> pa.Array:
+        return self._large_binary().cast(pa.binary())
+
+    def _large_binary(self) -> pa.Array:
         offsets, data = pa.py_buffer(self.bounds * self.values.itemsize), pa.py_buffer(self.values)
-        return pa.Array.from_buffers(pa.large_binary(), len(self), [None, offsets, data]).cast(pa.binary())
+        return pa.Array.from_buffers(pa.large_binary(), len(self), [None, offsets, data])
 
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), pa.array(self.values))
@@ -99,6 +102,10 @@ class Ragged:
         lengths = self.bounds[rows + 1] - starts
         return Ragged(self.values[ranges(starts, lengths)], bounds_of(lengths))
 
+    def take_many(self, rows: np.ndarray) -> "Ragged":
+        """``take`` without an index for every value, at the price of a pass over all bounds."""
+        return Ragged.from_binary(self._large_binary().take(rows), self.values.dtype)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
