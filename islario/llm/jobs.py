@@ -5,7 +5,9 @@ can be measured on its own result.
 """
 
 import os
+from collections.abc import Mapping
 from pathlib import Path
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +69,9 @@ def document_languages(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def repeated_passages(spark: SparkSession, data_dir: PathLike) -> DataFrame:
-    """What each document loses when all repeated passages of 200 bytes or more are cut, and a digest of the rest."""
-    return remove_repeats(read_documents(spark, data_dir), min_length=200).selectExpr(
+def repeated_passages(spark: SparkSession, data_dir: PathLike, *, min_length: int = 200) -> DataFrame:
+    """What each document loses when all repeats of ``min_length`` bytes or more are cut, and a digest of the rest."""
+    return remove_repeats(read_documents(spark, data_dir), min_length).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - octet_length(kept) AS n_removed",
@@ -83,9 +85,11 @@ def license_scan(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     return scan_licenses(read_documents(spark, data_dir))
 
 
-def near_duplicate_components(spark: SparkSession, data_dir: PathLike) -> DataFrame:
-    """Each document's group of near duplicates: 5-word shingles at a Jaccard similarity of 0.75 or more."""
-    return NearDuplicates(threshold=0.75, shingle_words=5).components(read_documents(spark, data_dir))
+def near_duplicate_components(
+    spark: SparkSession, data_dir: PathLike, *, threshold: float = 0.75, shingle_words: int = 5
+) -> DataFrame:
+    """Each document's group of near duplicates, linked by a Jaccard similarity of ``threshold`` or more."""
+    return NearDuplicates(threshold, shingle_words).components(read_documents(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: PathLike) -> DataFrame:
@@ -106,13 +110,26 @@ def exact_copies(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     return copy_groups(read_documents(spark, data_dir))
 
 
-def nearest_vectors(spark: SparkSession, data_dir: PathLike) -> DataFrame:
-    """The five highest inner products, among all embeddings, of each one whose id is divisible by 50."""
+def nearest_vectors(spark: SparkSession, data_dir: PathLike, *, k: int = 5, query_every: int = 50) -> DataFrame:
+    """The ``k`` highest inner products, among all embeddings, of each one whose id is divisible by ``query_every``."""
     vectors = quantise(read_table(spark, data_dir, "embeddings"))
-    return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
-
-
-def source_mixture(spark: SparkSession, data_dir: PathLike) -> DataFrame:
-    """Every document's place in an even interleaving of the sources that holds back the oversized ones."""
+    return top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+def source_mixture(
+    spark: SparkSession,
+    data_dir: PathLike,
+    *,
+    weights: Mapping[str, int] = MappingProxyType({}),
+    others_weight: int = 0,
+    block_size: int = 4,
+    seed: int = 0,
+) -> DataFrame:
+    """Every document's place in an even interleaving of the sources at their target weights.
+
+    ``weights`` are whole numbers by source, and all sources that it leaves out share ``others_weight``. Without
+    ``weights``, the targets follow the sources' sizes and hold back the oversized ones.
+    """
     docs = read_documents(spark, data_dir)
-    return mixture_schedule(docs, tempered_weights(docs))
+    targets = {**weights, None: others_weight} if weights else tempered_weights(docs)
+    return mixture_schedule(docs, targets, block_size, seed)

@@ -12,6 +12,7 @@ import heapq
 import math
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
+from numbers import Integral
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,8 +72,10 @@ def _shuffled_ranks(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def _keyed_schedule(docs: DataFrame, weights: Weights, block_size: int, seed: int) -> DataFrame:
-    if min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_CYCLE:
-        raise ValueError(f"Weights must not be negative and must add up to at most {MAX_CYCLE}")
+    if not all(isinstance(weight, Integral) and weight >= 0 for weight in weights.values()):
+        raise ValueError("Weights must be whole numbers and not negative; write shares of 0.7 and 0.3 as 7 and 3")
+    if sum(weights.values()) > MAX_CYCLE or block_size < 1:
+        raise ValueError(f"Weights must add up to at most {MAX_CYCLE}, and a block must hold a document")
     spark = docs.sparkSession
     lanes = {source: lane for lane, source in enumerate(sorted(weights.keys() - {None}))}
     listed = local_table(spark, [{"source": name, "lane": at} for name, at in lanes.items()], "source string, lane int")
