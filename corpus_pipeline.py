@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources and leave out the surplus of oversized ones. Null and very rare sources count as one."""
+    """Interleave the sources and leave out the surplus of oversized ones. All others stay whole; null is a source."""
     return mix_sources(docs, tempered_weights(docs))
 
 

@@ -5,11 +5,12 @@ Each source is shuffled and cut into blocks. With the share ``w``, its block ``b
 deadline, so after any ``t`` slots a source has had ``w * t`` blocks, give or take less than one.
 
 The schedule repeats after as many slots as the whole-number weights add up to. One cycle is therefore derived from
-the weights alone, and Spark numbers the blocks and joins each to its turn in the cycle.
+the weights alone, and Spark numbers the blocks and joins each to its turn in the cycle. Sources with equal quotas have
+the same releases and deadlines, so they are described once, as a *lane* with a *seat* for each. A cycle of ``n`` slots
+has fewer than ``sqrt(2 * n)`` such lanes, however many sources there are.
 """
 
 import heapq
-import math
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
 from numbers import Integral
@@ -18,88 +19,121 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from islario.llm.corpus import ROW_KEY, keep_rows, row_key
+from islario.operators.ordering import number_rows
 from islario.runtime.scratch import materialize
 from islario.runtime.session import local_table, shuffle_width
 
 # Whole-number weights by source. The key None stands for all unlisted sources together, the null source among them.
-Weights = Mapping[str | None, int]
+# Or a table with one row for each ``source``, null or not: its ``quota`` of documents, in whole blocks, is its weight.
+Weights = Mapping[str | None, int] | DataFrame
+ByLane = Mapping[int, int]
 
-MAX_CYCLE = 100_000
 _POOL = -1
+_TURN_COLUMNS = "lane long, seat long, turn long, slot long, release long, deadline long"
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, cycle: int = 10_000) -> dict[str | None, int]:
-    """Targets, adding up to about ``cycle``, that hold back oversized sources and ask no source for more than it has.
+def _distinct_rows(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "source", *row_key("source")).distinct()
+
+
+def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Each ``source`` with a ``quota`` that holds back oversized sources and asks no source for more than it has.
 
     A source ``r`` times as large as that of the median document counts as ``r ** exponent`` times as large. Smaller
-    sources keep their size. Those below one slot of the cycle are pooled, so at most ``cycle`` counts are collected.
+    sources keep their size, however rare they are. Null is a source, and repeated rows count once, as in the mixture.
+    """
+    counts = materialize(_distinct_rows(docs).groupBy("source").count(), total=F.sum("count"))
+    # The sources of n documents have fewer than sqrt(2 * n) different sizes.
+    held = dict(sorted(counts.frame.groupBy("count").agg(F.sum("count")).collect()))
+    ascending = zip(held, accumulate(held.values()), strict=True)
+    typical = next((size for size, reached in ascending if 2 * reached >= counts.metrics["total"]), 1)
+    quota = F.least("count", F.ceil(typical * (F.col("count") / typical) ** exponent))
+    return counts.frame.select("source", quota.alias("quota"))
+
+
+def _ceil_div(dividend: int, divisor: int) -> int:
+    return -(-dividend // divisor)
+
+
+def _cycle_length(weights: ByLane, seats: ByLane) -> int:
+    return sum(weight * seats[lane] for lane, weight in weights.items())
+
+
+def pfair_cycle(weights: ByLane, seats: ByLane | None = None, served: ByLane | None = None) -> Iterator[dict[str, int]]:
+    """For each ``slot`` of a cycle: the ``lane`` and ``seat`` it serves, their ``turn``, ``release`` and ``deadline``.
+
+    A lane has one seat unless ``seats`` is given. With ``served``, the cycle goes on after so many blocks of each lane.
     """
-    counts = materialize(docs.groupBy("source").count(), total=F.sum("count"))
-    total = counts.metrics["total"]
-    if not total:
-        return {}
-    listed = F.when(F.col("count") * cycle >= total, F.col("source"))
-    sizes = dict(counts.frame.groupBy(listed).sum("count").collect())
-    ascending = sorted(sizes.values())
-    typical = next(size for size, reached in zip(ascending, accumulate(ascending), strict=True) if 2 * reached >= total)
-    quotas = {source: min(size, typical * (size / typical) ** exponent) for source, size in sizes.items()}
-    whole = math.fsum(quotas.values())
-    return {source: max(1, int(cycle * quota / whole)) for source, quota in quotas.items()}
-
-
-def pfair_cycle(weights: Mapping[int, int]) -> Iterator[dict[str, int]]:
-    """For each ``slot`` of a cycle: the ``lane`` it serves, that lane's ``turn``, its ``release`` and ``deadline``."""
-    cycle = sum(weights.values())
-    waiting, released = sorted((0, lane, 0) for lane in weights), []
-    for slot in range(cycle):
+    seats, served = seats or dict.fromkeys(weights, 1), served or dict.fromkeys(weights, 0)
+    cycle = _cycle_length(weights, seats)
+
+    def next_block(lane: int, had: int) -> tuple[int, int, int]:
+        return had // seats[lane] * cycle // weights[lane], lane, had
+
+    waiting, released = sorted(next_block(lane, served[lane]) for lane in weights), []
+    for slot in range(sum(served.values()), cycle):
         while waiting and waiting[0][0] <= slot:
-            release, lane, turn = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(turn + 1) * cycle // weights[lane]), lane, turn, release))
-        deadline, lane, turn, release = heapq.heappop(released)
-        yield {"slot": slot, "lane": lane, "turn": turn, "release": release, "deadline": deadline}
-        heapq.heappush(waiting, ((turn + 1) * cycle // weights[lane], lane, turn + 1))
+            release, lane, had = heapq.heappop(waiting)
+            heapq.heappush(released, (_ceil_div((had // seats[lane] + 1) * cycle, weights[lane]), lane, had, release))
+        deadline, lane, had, release = heapq.heappop(released)
+        turn, seat = divmod(had, seats[lane])
+        yield {"slot": slot, "lane": lane, "seat": seat, "turn": turn, "release": release, "deadline": deadline}
+        heapq.heappush(waiting, next_block(lane, had + 1))
 
 
 def _shuffled_ranks(rows: DataFrame, seed: int) -> DataFrame:
-    """Number each lane's rows from 0 in pseudo-random order. A lane is cut into parts by the leading bits drawn."""
+    """Number each owner's rows from 0 in pseudo-random order. They are cut into parts by the leading bits drawn."""
     bits = (8 * shuffle_width(rows.sparkSession)).bit_length()
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "_hash"))
     drawn = drawn.withColumn("part", F.shiftright("draw", 64 - bits))
-    before = F.sum("count").over(Window.partitionBy("lane").orderBy("part")) - F.col("count")
-    offsets = drawn.groupBy("lane", "part").count().select("lane", "part", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("lane", "part").orderBy("draw", "_id"))
-    return drawn.join(offsets, ["lane", "part"]).withColumn("rank", F.col("before") + within - 1)
+    before = F.sum("count").over(Window.partitionBy("owner").orderBy("part")) - F.col("count")
+    offsets = drawn.groupBy("owner", "part").count().select("owner", "part", before.alias("before"))
+    within = F.row_number().over(Window.partitionBy("owner", "part").orderBy("draw", "_id"))
+    return drawn.join(offsets, ["owner", "part"]).withColumn("rank", F.col("before") + within - 1)
+
+
+def _owners(rows: DataFrame, weights: Weights, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``owner``, which is their source or the pool, and each owner's ``lane`` and ``weight``."""
+    # As a struct, null joins like any other name.
+    owner = F.struct("name").alias("owner")
+    if isinstance(weights, DataFrame):
+        blocks = F.ceil(F.col("quota") / block_size).cast("long")
+        targets = weights.select(F.col("source").alias("name"), blocks.alias("lane"), blocks.alias("weight"))
+        named = rows.withColumn("name", F.col("source"))
+    else:
+        if not all(isinstance(weight, Integral) and weight >= 0 for weight in weights.values()):
+            raise ValueError("Weights must be whole numbers and not negative; write shares of 0.7 and 0.3 as 7 and 3")
+        lanes = enumerate([None, *sorted(weights.keys() - {None})], start=_POOL)
+        listed = [{"name": name, "lane": lane, "weight": weights.get(name, 0)} for lane, name in lanes]
+        targets = local_table(rows.sparkSession, listed, "name string, lane long, weight long")
+        named = rows.join(F.broadcast(targets), F.col("source") == F.col("name"), "left")
+    return named.select(*rows.columns, owner), targets.where("weight > 0").select(owner, "lane", "weight")
 
 
 def _keyed_schedule(docs: DataFrame, weights: Weights, block_size: int, seed: int) -> DataFrame:
-    if not all(isinstance(weight, Integral) and weight >= 0 for weight in weights.values()):
-        raise ValueError("Weights must be whole numbers and not negative; write shares of 0.7 and 0.3 as 7 and 3")
-    if sum(weights.values()) > MAX_CYCLE or block_size < 1:
-        raise ValueError(f"Weights must add up to at most {MAX_CYCLE}, and a block must hold a document")
-    spark = docs.sparkSession
-    lanes = {source: lane for lane, source in enumerate(sorted(weights.keys() - {None}))}
-    listed = local_table(spark, [{"source": name, "lane": at} for name, at in lanes.items()], "source string, lane int")
-    distinct = docs.select("doc_id", "source", *row_key("source")).distinct()
-    rows = materialize(distinct.join(F.broadcast(listed), "source", "left").fillna(_POOL, "lane")).frame
-
-    blocks = {lane: math.ceil(size / block_size) for lane, size in rows.groupBy("lane").count().collect()}
-    shares = {lanes.get(source, _POOL): weight for source, weight in weights.items() if weight}
-    shares = {lane: share for lane, share in shares.items() if lane in blocks}
-    turns = [{**turn, "share": shares[turn["lane"]]} for turn in pfair_cycle(shares)]
-    first_unfilled = [
-        blocks[turn["lane"]] // turn["share"] * len(turns) + turn["slot"]
-        for turn in turns
-        if turn["lane"] != _POOL and turn["turn"] == blocks[turn["lane"]] % turn["share"]
-    ]
-
-    cycle = local_table(spark, turns, "lane int, share long, turn long, slot long, release long, deadline long")
+    if block_size < 1:
+        raise ValueError("A block must hold a document")
+    rows, targets = _owners(_distinct_rows(docs), weights, block_size)
+    rows = materialize(rows).frame
+    sizes = rows.groupBy("owner").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    owners = number_rows(sizes.join(targets, "owner"), ["owner"], "seat", partition_by=["lane"])
+
+    lanes = owners.groupBy("lane", "weight").agg(F.count("*").alias("seats"), F.max("blocks").alias("blocks")).collect()
+    shares, seats = {row.lane: row.weight for row in lanes}, {row.lane: row.seats for row in lanes}
+    length = _cycle_length(shares, seats)
+    cycle = local_table(docs.sparkSession, list(pfair_cycle(shares, seats)), _TURN_COLUMNS)
+
+    def place(blocks: DataFrame) -> DataFrame:
+        turned = blocks.withColumn("turn", F.expr("block % weight"))
+        return turned.join(cycle, ["lane", "seat", "turn"], "left").withColumns(
+            {name: F.expr(f"block DIV weight * {length} + {name}") for name in ("release", "deadline", "slot")}
+        )
+
+    unfilled = place(owners.where(F.col("lane") != _POOL).withColumnRenamed("blocks", "block"))
+    end = unfilled.agg(F.min("slot")).first()[0]
     numbered = _shuffled_ranks(rows, seed).withColumn("block", F.expr(f"rank DIV {block_size}"))
-    weighted = numbered.join(F.broadcast(cycle.where("turn = 0").select("lane", "share")), "lane", "left")
-    turned = weighted.withColumn("turn", F.expr("block % share"))
-    placed = turned.join(F.broadcast(cycle.drop("share")), ["lane", "turn"], "left").withColumns(
-        {name: F.expr(f"block DIV share * {len(turns)} + {name}") for name in ("release", "deadline", "slot")}
-    )
-    in_time = F.col("slot") < min(first_unfilled) if first_unfilled else F.lit(True)
+    placed = place(numbered.join(owners, "owner", "left"))
+    in_time = F.lit(True) if end is None else F.col("slot") < end
     position = F.expr(f"slot * {block_size} + rank % {block_size} AS position")
     selected = (F.isnotnull("slot") & in_time).alias("selected")
     return placed.select("doc_id", "source", "block", "release", "deadline", "slot", position, selected, *ROW_KEY)
@@ -112,6 +146,7 @@ def mixture_schedule(docs: DataFrame, weights: Weights, block_size: int = 4, see
     ``selected``; none is used twice. A source's last block may be short. The pool of unlisted sources never ends the
     mixture: once it is used up, its slots stay empty. A source without weight has no slots, and the weight of one
     without documents goes to the others. Rows that repeat id, text and source count once; nulls are ordinary values.
+    With ``tempered_weights`` there is no pool, and every source has had its whole quota before the mixture ends.
     """
     return _keyed_schedule(docs, weights, block_size, seed).drop(*ROW_KEY)
 
