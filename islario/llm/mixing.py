@@ -8,20 +8,26 @@ The schedule repeats after as many slots as the whole-number weights add up to.
 the weights alone, and Spark numbers the blocks and joins each to its turn in the cycle. Sources with equal quotas have
 the same releases and deadlines, so they are described once, as a *lane* with a *seat* for each. A cycle of ``n`` slots
 has fewer than ``sqrt(2 * n)`` such lanes, however many sources there are.
+
+Tasks derive the cycle side by side, in *stretches* of slots. The *backlog*, the number of blocks that are released but
+not served, follows from the weights at any slot. Its low points tell which blocks still wait as a stretch begins, so
+the schedule is the same wherever it is cut.
 """
 
 import heapq
 from collections.abc import Iterator, Mapping
-from itertools import accumulate
+from itertools import accumulate, islice
 from numbers import Integral
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from islario.llm.corpus import ROW_KEY, keep_rows, row_key
+from islario.llm.corpus import ROW_KEY, arrow_schema, keep_rows, map_batches, row_key
 from islario.operators.ordering import number_rows
 from islario.runtime.scratch import materialize
-from islario.runtime.session import local_table, shuffle_width
+from islario.runtime.session import local_table, shuffle_width, task_rows
 
 # Whole-number weights by source. The key None stands for all unlisted sources together, the null source among them.
 # Or a table with one row for each ``source``, null or not: its ``quota`` of documents, in whole blocks, is its weight.
@@ -81,6 +87,67 @@ def pfair_cycle(weights: ByLane, seats: ByLane | None = None, served: ByLane | N
         heapq.heappush(waiting, next_block(lane, had + 1))
 
 
+def _low_points(weights: ByLane, seats: ByLane, first: int, end: int) -> Iterator[tuple[int, int, int | None]]:
+    """Each lane, its first turn that is due after ``end``, and the least backlog since that turn's release.
+
+    Only the slots from ``first`` to before ``end`` are looked at. A turn that is released later has no low point.
+    """
+    cycle, backlog, change = _cycle_length(weights, seats), -first, np.full(end - first, -1)
+    for lane, weight in weights.items():
+        turns = range(_ceil_div(first * weight, cycle), _ceil_div(end * weight, cycle))
+        backlog += turns.start * seats[lane]
+        change[[turn * cycle // weight - first for turn in turns]] += seats[lane]
+    lows = np.minimum.accumulate((backlog + change.cumsum())[::-1])[::-1].tolist()
+    for lane, weight in weights.items():
+        turn = end * weight // cycle
+        release = turn * cycle // weight
+        yield lane, turn, lows[max(release - first, 0)] if release < end else None
+
+
+def _served_before(weights: ByLane, seats: ByLane, slot: int, lows: Mapping[int, int | None]) -> dict[int, int]:
+    """How many blocks each lane has had before ``slot``, given the least backlog since its open turn was released.
+
+    A block that is due after ``slot`` is served before it only when no other kind waits. So the most urgent of them
+    leave whenever the backlog falls below their number.
+    """
+    cycle, waiting, backlog = _cycle_length(weights, seats), [], 0
+    turns = {lane: slot * weight // cycle for lane, weight in weights.items()}
+    served = {lane: turn * seats[lane] for lane, turn in turns.items()}
+    for _, lane in sorted((turns[lane] * cycle // weights[lane], lane) for lane in weights if lows[lane] is not None):
+        heapq.heappush(waiting, (_ceil_div((turns[lane] + 1) * cycle, weights[lane]), lane, seats[lane]))
+        backlog += seats[lane]
+        while backlog > lows[lane]:
+            deadline, urgent, blocks = heapq.heappop(waiting)
+            leaving = min(blocks, backlog - lows[lane])
+            served[urgent] += leaving
+            backlog -= leaving
+            if leaving < blocks:
+                heapq.heappush(waiting, (deadline, urgent, blocks - leaving))
+    return served
+
+
+def _cycle_table(spark: SparkSession, weights: ByLane, seats: ByLane, slots: int) -> DataFrame:
+    """The first ``slots`` rows of ``pfair_cycle``, of which no task derives more than a stretch at a time."""
+    span, schema = max(task_rows(spark), len(weights)), arrow_schema(_TURN_COLUMNS)
+    count = _ceil_div(slots, span)
+    tasks = max(min(count, shuffle_width(spark)), 1)
+
+    def look_back(batch: pa.RecordBatch) -> Iterator[list]:
+        for stretch in batch["id"].to_pylist():
+            points = _low_points(weights, seats, max(stretch - 1, 0) * span, stretch * span)
+            yield [[stretch] * len(weights), *map(list, zip(*points, strict=True))]
+
+    def derive(lows: pa.Table) -> pa.Table:
+        first = lows["stretch"][0].as_py() * span
+        by_lane = dict(zip(lows["lane"].to_pylist(), lows["low"].to_pylist(), strict=True))
+        turns = pfair_cycle(weights, seats, _served_before(weights, seats, first, by_lane))
+        return pa.Table.from_pylist(list(islice(turns, min(span, slots - first))), schema)
+
+    recent = map_batches(spark.range(0, count, 1, tasks), look_back, "stretch int, lane long, turn long, low long")
+    since_release = recent.withColumn("low", F.min("low").over(Window.partitionBy("lane", "turn").orderBy("stretch")))
+    return since_release.repartitionById(tasks, "stretch").groupBy("stretch").applyInArrow(derive, _TURN_COLUMNS)
+
+
 def _shuffled_ranks(rows: DataFrame, seed: int) -> DataFrame:
     """Number each owner's rows from 0 in pseudo-random order. They are cut into parts by the leading bits drawn."""
     bits = (8 * shuffle_width(rows.sparkSession)).bit_length()
@@ -121,7 +188,8 @@ def _keyed_schedule(docs: DataFrame, weights: Weights, block_size: int, seed: in
     lanes = owners.groupBy("lane", "weight").agg(F.count("*").alias("seats"), F.max("blocks").alias("blocks")).collect()
     shares, seats = {row.lane: row.weight for row in lanes}, {row.lane: row.seats for row in lanes}
     length = _cycle_length(shares, seats)
-    cycle = local_table(docs.sparkSession, list(pfair_cycle(shares, seats)), _TURN_COLUMNS)
+    last_deadline = max((_ceil_div((row.blocks + 1) * length, row.weight) for row in lanes), default=0)
+    cycle = materialize(_cycle_table(docs.sparkSession, shares, seats, min(length, last_deadline))).frame
 
     def place(blocks: DataFrame) -> DataFrame:
         turned = blocks.withColumn("turn", F.expr("block % weight"))
