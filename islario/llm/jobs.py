@@ -12,19 +12,25 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from islario.functions.columns import doubles
 from islario.llm.corpus import read_documents, read_table
 from islario.llm.exact_dedup import copy_groups
 from islario.llm.jaccard import NearDuplicates
 from islario.llm.language import identify_languages, train_language_model
 from islario.llm.licenses import scan_licenses
+from islario.llm.merkle import build_manifest
 from islario.llm.mixing import mixture_schedule, tempered_weights
+from islario.llm.packing import CAPACITY, assemble_sequences, cut_pieces, pack_pieces
 from islario.llm.pieces import decode_pieces, encode_pieces, ids_sha256
 from islario.llm.quality import QualityModel, score_quality, train_quality_model
 from islario.llm.repeats import remove_repeats
 from islario.llm.supervised import binary_labels, in_fold
+from islario.llm.token_ids import load_encoder
 from islario.llm.top_k import quantise, top_k
 from islario.llm.toxicity import score_toxicity, train_dictionaries
+from islario.llm.whitening import fit_whitening, identity_error, with_deviation
 from islario.runtime.location import PathLike
+from islario.runtime.scratch import materialize
 
 DECISION_THRESHOLD = 0.3
 
@@ -37,6 +43,11 @@ def read_piece_model(path: str = "") -> bytes:
     return Path(path or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").read_bytes()
 
 
+def read_tokenizer(path: str = "") -> str:
+    """A tokenizer's JSON file on this machine; by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
+    return Path(path or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json").read_text("utf-8")
+
+
 def _training_labels(spark: SparkSession, data_dir: PathLike, column: str, held_out: Column) -> DataFrame:
     return binary_labels(read_table(spark, data_dir, "labels").where(~held_out), column)
 
@@ -133,3 +144,47 @@ def source_mixture(
     docs = read_documents(spark, data_dir)
     targets = {**weights, None: others_weight} if weights else tempered_weights(docs)
     return mixture_schedule(docs, targets, block_size, seed)
+
+
+def whitened_embeddings(
+    spark: SparkSession, data_dir: PathLike, *, components: int = 8, scale: int = 1024, offset: int = 100_000
+) -> DataFrame:
+    """Every usable embedding, quantised to ``floor(scale * x) + offset``, on each of the leading whitened components.
+
+    A row also has the count ``n`` of the vectors, its vector's exact ``deviation``, the share of the variance that
+    the ``component`` has ``explained``, and the ``identity_error`` of the whole result.
+    """
+    quantised = quantise(read_table(spark, data_dir, "embeddings"), scale)
+    vectors = materialize(quantised.withColumn("vector", F.transform("vector", lambda x: x + offset))).frame
+    whitening = fit_whitening(vectors, components)
+    whitened = with_deviation(vectors).select("vec_id", "n", "deviation", whitening.apply("vector").alias("all"))
+    return whitened.select("vec_id", "n", "deviation", F.posexplode("all").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        "deviation",
+        "whitened",
+        doubles(whitening.explained).cast("array<double>")[F.col("at")].alias("explained"),
+        F.lit(identity_error(vectors, whitening)).alias("identity_error"),
+    )
+
+
+def document_manifest(spark: SparkSession, data_dir: PathLike, *, group_by: str = "lang") -> DataFrame:
+    """The corpus's Merkle root, with each document's digest and the proof that it belongs to that root."""
+    return build_manifest(read_documents(spark, data_dir), group_by=group_by)
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: PathLike, *, tokenizer_path: str = "", capacity: int = CAPACITY
+) -> DataFrame:
+    """Where each piece of each document goes in a packing into sequences of ``capacity`` tokens, with its checksum."""
+    pieces = cut_pieces(read_documents(spark, data_dir), load_encoder(read_tokenizer(tokenizer_path)), capacity)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def training_sequences(
+    spark: SparkSession, data_dir: PathLike, *, tokenizer_path: str = "", capacity: int = CAPACITY
+) -> DataFrame:
+    """The packed sequences themselves: their token ids, and where each document's piece lies in them."""
+    pieces = cut_pieces(read_documents(spark, data_dir), load_encoder(read_tokenizer(tokenizer_path)), capacity)
+    return assemble_sequences(pack_pieces(pieces, capacity))
