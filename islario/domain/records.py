@@ -4,7 +4,7 @@ Each function takes a table of files, batch or streaming. Nothing is dropped: a
 file comes back as a row with a ``reason``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from islario.sources.delimited import DelimitedLayout, parse_delimited
@@ -64,9 +64,14 @@ def register_records(files: DataFrame) -> DataFrame:
     return parse_delimited(files, REGISTER_LAYOUT)
 
 
+def boundary_properties() -> dict[str, Column]:
+    """What is read of a map feature besides its geometry."""
+    return {"codigo": code_property("codigo"), "nombre": text_property("nombre")}
+
+
 def boundary_records(files: DataFrame) -> DataFrame:
     """Map features with their code, name and complete geometry."""
-    return parse_geojson(files, {"codigo": code_property("codigo"), "nombre": text_property("nombre")})
+    return parse_geojson(files, boundary_properties())
 
 
 def education_records(files: DataFrame) -> DataFrame:

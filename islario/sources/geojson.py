@@ -1,4 +1,7 @@
-"""GeoJSON feature collections, parsed in the JVM."""
+"""GeoJSON feature collections, parsed in the JVM.
+
+``parse_geojson`` holds each file whole; ``split_geojson`` gives the same rows for files of any size.
+"""
 
 from collections.abc import Mapping
 
@@ -9,8 +12,10 @@ from pyspark.sql.types import StructType
 from islario.functions.codes import digits_to_code
 from islario.functions.columns import computed_once
 from islario.runtime.location import PathLike
+from islario.runtime.scratch import materialize
 from islario.runtime.session import as_schema, set_default
-from islario.sources.deliveries import read_files, require_readable
+from islario.sources.deliveries import list_files, read_files, require_readable
+from islario.sources.split_json import MAX_ELEMENT_BYTES, split_json
 
 # Features are variants so that one with an odd shape cannot make its whole file unreadable.
 _COLLECTION_TYPE = "struct<type:string,features:array<variant>>"
@@ -30,14 +35,15 @@ def open_geojson(files: DataFrame) -> DataFrame:
     # from_json stops after the first value. A mark placed behind the file is reached only if nothing follows it.
     marked = F.concat(F.lit("["), text, F.lit(f',{{"type":"{_END_MARK}"}}]'))
     values = F.from_json(marked, f"array<{_COLLECTION_TYPE}>", _STRICT_JSON)
+    # It also makes a member null for some faults in its syntax, just as for a value of the wrong type.
     reason = f"""
         CASE WHEN (array_size(_values) = 2 AND get(_values, 1).type = '{_END_MARK}') IS NOT TRUE
                 THEN 'not a JSON object'
              WHEN _values[0].type IS DISTINCT FROM 'FeatureCollection' OR _values[0].features IS NULL
-                THEN 'not a feature collection'
+                THEN IF(try_parse_json(string(content)) IS NULL, 'not a JSON object', 'not a feature collection')
         END"""
     return (
-        files.select(*passed, computed_once(values).alias("_values"))
+        files.select("*", computed_once(values).alias("_values"))
         .withColumn("reason", F.expr(reason))
         .selectExpr(*passed, "IF(reason IS NULL, _values[0].features, NULL) AS features", "reason")
     )
@@ -92,17 +98,51 @@ def parse_geojson(files: DataFrame, properties: Mapping[str, Column]) -> DataFra
     )
     return features.withColumn("_geometry", _child("_feature", "$.geometry")).select(
         *passed,
-        F.expr("IF(reason IS NULL, _index, NULL) AS feature_idx"),
+        F.expr("IF(reason IS NULL, bigint(_index), NULL) AS feature_idx"),
         *(value.alias(name) for name, value in properties.items()),
         _geometry(F.col("_geometry")).alias("geometry"),
         "reason",
     )
 
 
-def read_geojson(spark: SparkSession, path: PathLike, properties: StructType | str) -> DataFrame:
+def split_geojson(
+    spark: SparkSession, path: PathLike, properties: Mapping[str, Column], max_feature_bytes: int = MAX_ELEMENT_BYTES
+) -> DataFrame:
+    """The rows of ``parse_geojson`` for the loose files at ``path``, with no file ever held whole.
+
+    Each run of features is parsed as a small collection of its own, and runs of other members as foreign members of an
+    empty one, since a fault anywhere makes the file unreadable. So does a feature much over ``max_feature_bytes``.
+    """
+    (outlines, runs), listed = split_json(spark, path, max_feature_bytes), list_files(spark, path)
+    opened = open_geojson(listed.join(outlines, "file", "left").withColumnRenamed("text", "content"))
+    reason = f"IF(oversized, 'has a feature or header of over {max_feature_bytes} bytes', reason) AS reason"
+    where_listed = "bigint(get(features, 0)) AS features_member", "bigint(get(features, 1)) AS commas_before"
+    files = materialize(opened.selectExpr(*listed.columns, reason, *where_listed)).frame
+
+    lead = F.when(F.expr("member = features_member"), '"features":').otherwise('"features":[],"other":')
+    document = [F.lit('{"type":"FeatureCollection",'), lead, F.col("text"), F.lit("}")]
+    documents = runs.join(files, "file").select(
+        *listed.columns,
+        F.expr("commas - commas_before AS first_idx"),
+        F.concat(*(piece.cast("binary") for piece in document)).alias("content"),
+    )
+    parsed = parse_geojson(documents, properties).withColumn("feature_idx", F.expr("first_idx + feature_idx"))
+    parsed = materialize(parsed.drop("first_idx")).frame
+
+    faults = parsed.select(*listed.columns, "reason").union(files.select(*listed.columns, "reason"))
+    unreadable = faults.dropna(subset="reason").groupBy(*listed.columns).agg(F.min("reason").alias("reason"))
+    unreadable = materialize(unreadable).frame
+    return parsed.join(unreadable, "file", "left_anti").unionByName(unreadable, allowMissingColumns=True).drop("file")
+
+
+def read_geojson(
+    spark: SparkSession, path: PathLike, properties: StructType | str, split_files: bool = False
+) -> DataFrame:
     """Read the features of all GeoJSON files at ``path``, with the declared properties as columns.
 
-    An unreadable file fails the job; a property that is absent or does not fit its type is null.
+    An unreadable file fails the job; a property that is absent or does not fit its type is null. With ``split_files``
+    each file is read by many tasks.
     """
     columns = {one.name: feature_property(one.name).try_cast(one.dataType) for one in as_schema(properties)}
-    return require_readable(parse_geojson(read_files(spark, path), columns)).drop("published_at", "reason")
+    parsed = split_geojson(spark, path, columns) if split_files else parse_geojson(read_files(spark, path), columns)
+    return require_readable(parsed).drop("published_at", "reason")

@@ -6,7 +6,6 @@ part's true start. A second pass joins the lines into records. The few that run
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +24,8 @@ from islario.sources.delimited import (
     leaves_quote_open,
     records_of,
 )
-from islario.sources.deliveries import FOLDER_OPTIONS, is_archive, list_files, scanned_file
-from islario.sources.inputs import load_input
-
-
-def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Iterator[pa.RecordBatch]]]:
-    """Each ``file`` and ``part`` of a task with its lines, in the order in which they were read."""
-
-    def pieces() -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            changes = np.flatnonzero(np.diff(batch["file"].to_numpy()) | np.diff(batch["part"].to_numpy())) + 1
-            yield from (batch[first:end] for first, end in pairwise([0, *changes, len(batch)]))
-
-    return groupby(pieces(), lambda lines: (lines["file"][0].as_py(), lines["part"][0].as_py()))
+from islario.sources.deliveries import list_files
+from islario.sources.parts import by_part, read_parts
 
 
 def _quoted_after(lines: pa.RecordBatch, quoted: bool) -> np.ndarray:
@@ -50,7 +38,7 @@ def _quoted_after(lines: pa.RecordBatch, quoted: bool) -> np.ndarray:
 
 def _trace_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For a start outside and inside quotes: whether each part ``ends_quoted``, and whether it ``closes`` a record."""
-    for (file, part), pieces in _parts(batches):
+    for (file, part), pieces in by_part(batches):
         quoted, closes = [False, True], [False, False]
         for lines in pieces:
             states = [_quoted_after(lines, start) for start in quoted]
@@ -84,7 +72,7 @@ def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def joined(lines: pa.Array, ends: Iterable[int]) -> pa.Array:
         return pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), lines), b"\n")
 
-    for (file, part), pieces in _parts(batches):
+    for (file, part), pieces in by_part(batches):
         unfinished, done = pa.array([], pa.binary()), 0
         for lines in pieces:
             origin = None if done else lines["origin"][0].as_py()
@@ -107,13 +95,9 @@ def _with_records(texts: DataFrame, sep: str) -> DataFrame:
 
 def _numbered_records(spark: SparkSession, path: PathLike, sep: str) -> DataFrame:
     line = F.col("value")
-    lines = load_input(spark.read.format("text").options(lineSep="\n", **FOLDER_OPTIONS), path).select(
-        scanned_file(),
-        F.col("_metadata.file_block_start").alias("part"),
-        (line.contains('"') & leaves_quote_open(line, sep)).alias("opens"),
-        (~line.contains('"') | leaves_quote_open(F.concat(F.lit('"'), line), sep)).alias("continues"),
-        line.cast("binary").alias("text"),
-    )
+    opens = line.contains('"') & leaves_quote_open(line, sep)
+    continues = ~line.contains('"') | leaves_quote_open(F.concat(F.lit('"'), line), sep)
+    lines = read_parts(spark, path, "\n", opens.alias("opens"), continues.alias("continues"))
     traced = "file long, part long, ends_quoted array<boolean>, closes array<boolean>"
     parts = lines.drop("text").mapInArrow(_trace_parts, traced).groupBy("file")
     continued = materialize(parts.applyInArrow(_follow_parts, "file long, part long, origin long")).frame
@@ -136,9 +120,7 @@ def split_delimited(spark: SparkSession, path: PathLike, layout: DelimitedLayout
 
     ``spark.sql.files.maxPartitionBytes`` sizes the parts. A missing path raises ``FileNotFoundError``.
     """
-    if is_archive(path):
-        raise ValueError(f"{path} is an archive, whose files are rows and cannot be split")
-    listed, texts = list_files(spark, path), _numbered_records(spark, path, layout.sep)
+    texts, listed = _numbered_records(spark, path, layout.sep), list_files(spark, path)
     faults = texts.groupBy("file").agg(
         F.expr("bool_or(undecoded) AS _undecoded"), F.expr("bool_or(count IS NULL) AS _broken")
     )
