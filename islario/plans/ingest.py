@@ -13,6 +13,7 @@ from islario.domain.records import (
     EDUCATION_LAYOUT,
     INCOME_LAYOUT,
     REGISTER_LAYOUT,
+    boundary_properties,
     boundary_records,
     education_records,
     income_records,
@@ -26,9 +27,10 @@ from islario.runtime.location import Location, PathLike
 from islario.runtime.scratch import materialize
 from islario.sinks.results import Screened, output_folder, read_screened, write_screened
 from islario.sources.delimited import open_delimited
-from islario.sources.deliveries import delivery_path, read_delivery
-from islario.sources.geojson import open_geojson
+from islario.sources.deliveries import delivery_path, read_delivery, read_files
+from islario.sources.geojson import open_geojson, split_geojson
 from islario.sources.split_delimited import split_delimited
+from islario.sources.split_json import MAX_ELEMENT_BYTES
 from islario.sources.workbook import parse_workbooks
 
 DELIVERIES: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -54,9 +56,22 @@ def load_large_income_files(source: Location, path: PathLike) -> Screened:
     return write_screened(typed_income(split_delimited(source.spark, source, INCOME_LAYOUT)), path, ["record"])
 
 
-def _loaded(spark: SparkSession, data_dir: PathLike, kind: str, output_dir: PathLike | None) -> DataFrame:
-    files = read_delivery(spark, data_dir, kind)
-    loaded = load_delivery(files, kind, output_folder(spark, data_dir, output_dir) / kind)
+def load_large_boundary_files(source: Location, path: PathLike, max_feature_bytes: int = MAX_ELEMENT_BYTES) -> Screened:
+    """``load_delivery`` for loose map files that are too large for one task each."""
+    return write_screened(split_geojson(source.spark, source, boundary_properties(), max_feature_bytes), path)
+
+
+SPLIT_LOADERS: dict[str, Callable[[Location, PathLike], Screened]] = {
+    "income_files": load_large_income_files,
+    "boundary_files": load_large_boundary_files,
+}
+
+
+def _loaded(
+    spark: SparkSession, data_dir: PathLike, kind: str, output_dir: PathLike | None, split_files: bool = False
+) -> DataFrame:
+    source, path = delivery_path(spark, data_dir, kind), output_folder(spark, data_dir, output_dir) / kind
+    loaded = SPLIT_LOADERS[kind](source, path) if split_files else load_delivery(read_files(spark, source), kind, path)
     return loaded.accepted.drop("file_name", "published_at")
 
 
@@ -67,10 +82,7 @@ def ingest_income_csv(
 
     With ``split_files`` each loose file is read by many tasks. That gives the same rows and suits a few huge files.
     """
-    if not split_files:
-        return _loaded(spark, data_dir, "income_files", output_dir)
-    source, output = delivery_path(spark, data_dir, "income_files"), output_folder(spark, data_dir, output_dir)
-    return load_large_income_files(source, output / "income_files").accepted.drop("file_name", "published_at")
+    return _loaded(spark, data_dir, "income_files", output_dir, split_files)
 
 
 def large_income_csv_load(
@@ -92,9 +104,20 @@ def ingest_education_xlsx(spark: SparkSession, data_dir: PathLike, output_dir: P
     return _loaded(spark, data_dir, "education_workbooks", output_dir)
 
 
-def ingest_boundary_geojson(spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None) -> DataFrame:
-    """Load the GeoJSON files with complete geometries, and list each feature's type, positions and bounds."""
-    features = _loaded(spark, data_dir, "boundary_files", output_dir)
+def large_education_xlsx_load(
+    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, files: str = "education_workbooks"
+) -> DataFrame:
+    """Load one census table that is spread over workbooks filled to the sheet's row limit, in ``files`` of the data folder.
+
+    Each sheet is streamed, never held whole. The table is stored in ``<output_dir>/large_education_xlsx``, and a
+    workbook with a fault anywhere is quarantined with all its rows.
+    """
+    path = output_folder(spark, data_dir, output_dir) / "large_education_xlsx"
+    loaded = load_delivery(read_delivery(spark, data_dir, files), "education_workbooks", path)
+    return loaded.accepted.select(*EDUCATION_LAYOUT.columns.values())
+
+
+def _with_extent(features: DataFrame) -> DataFrame:
     bounds = [
         extreme(geometry.ordinates("_positions", index)).alias(f"{name}_{axis}")
         for index, axis in enumerate("xy")
@@ -108,6 +131,36 @@ def ingest_boundary_geojson(spark: SparkSession, data_dir: PathLike, output_dir:
     )
 
 
+def ingest_boundary_geojson(
+    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, split_files: bool = False
+) -> DataFrame:
+    """Load the GeoJSON files with complete geometries, and list each feature's type, positions and bounds.
+
+    With ``split_files`` each loose file is read by many tasks. That gives the same rows and suits a few huge files.
+    """
+    features = _loaded(spark, data_dir, "boundary_files", output_dir, split_files)
+    return _with_extent(features.withColumn("feature_idx", F.col("feature_idx").cast("int")))
+
+
+def large_boundary_geojson_load(
+    spark: SparkSession,
+    data_dir: PathLike,
+    output_dir: PathLike | None = None,
+    *,
+    file: str = "boundaries.geojson",
+    max_feature_bytes: int = MAX_ELEMENT_BYTES,
+) -> DataFrame:
+    """Load the map when it comes as one GeoJSON ``file`` in the data folder that is too large for a single reader.
+
+    The features are stored with complete geometries in ``<output_dir>/large_boundary_geojson``, and listed with their
+    type, positions and bounds. A fault anywhere in the file quarantines all of it, and so does a feature that is much
+    longer than ``max_feature_bytes``, since one task must hold it.
+    """
+    path = output_folder(spark, data_dir, output_dir) / "large_boundary_geojson"
+    loaded = load_large_boundary_files(Location(spark, data_dir) / file, path, max_feature_bytes)
+    return _with_extent(loaded.accepted.drop("file_id", "file_name", "published_at"))
+
+
 def source_file_audit(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Check every delivered file before a run: whether it is readable, its record count and any earlier copy.
 

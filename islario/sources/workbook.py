@@ -1,7 +1,11 @@
-"""Excel workbooks. Executors unpack the files; missing marks, numbers and dates are native expressions."""
+"""Excel workbooks. Executors unpack the files; missing marks, numbers and dates are native expressions.
 
-from collections.abc import Iterator, Mapping
+A sheet is streamed in batches of bounded size, so a task holds little more than the zipped file, however full it is.
+"""
+
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +18,11 @@ from islario.functions.text import null_if_missing_mark
 from islario.runtime.location import PathLike
 from islario.runtime.session import as_schema
 from islario.sources.deliveries import read_files, require_readable
-from islario.sources.xlsx_cells import DAMAGE, sheet_cells
+from islario.sources.xlsx_cells import DAMAGE, Cell, Sheet
 
 _CELL_TYPE = pa.struct([("text", pa.string()), ("numeric", pa.bool_())])
+# A batch ends at about so many characters, each row counting for some besides those of its cells.
+_BATCH_SIZE, _ROW_SIZE = 4 << 20, 200
 
 
 @dataclass(frozen=True)
@@ -32,23 +38,54 @@ class SheetLayout:
         return {**self.required, **self.optional}
 
 
-def _sheet_columns(content: bytes, layout: SheetLayout) -> dict[str, list]:
-    """The whole sheet is read before any row is given out, so a damaged file yields only its reason."""
+def _header_places(rows: Iterator[tuple[int, dict[int, Cell]]], layout: SheetLayout) -> dict[str, int] | None:
+    """Take the header off the rows: the sheet column that fills each of ours, or None if it is not as required."""
+    number, cells = next(rows, (1, {}))
+    header = [(text, column) for column, (text, _) in cells.items() if text in layout.columns]
+    complete = sorted(text for text, _ in header if text in layout.required) == sorted(layout.required)
+    return {layout.columns[text]: column for text, column in reversed(header)} if complete and number == 1 else None
+
+
+def _batches(rows: Iterable[tuple[int, dict[int, Cell]]], columns: Iterable[int]) -> Iterator[list[tuple]]:
+    """Bounded lists of rows, each with its number and its cells in the given columns."""
+    batch, size = [], 0
+    for number, cells in rows:
+        bound = [*map(cells.get, columns)]
+        batch.append((number, *bound))
+        size += _ROW_SIZE + sum([len(cell[0]) for cell in bound if cell])
+        if size >= _BATCH_SIZE:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def sheet_columns(content: bytes, layout: SheetLayout, keep_empty: bool = False) -> Iterator[dict[str, list]]:
+    """The columns of ``parse_workbooks`` for one workbook, batch by batch.
+
+    A damaged file must give only its reason, so a first pass reads the sheet to its end and keeps nothing but the first
+    batch. A second pass gives the other batches, if there are any.
+    """
     try:
-        rows, from_1904 = sheet_cells(content, layout.sheet)
+        sheet = Sheet(content, layout.sheet)
+        places = _header_places(rows := sheet.rows(), layout)
+        first, rest = next(_batches(rows, (places or {}).values()), []), sum(1 for _ in rows)
     except DAMAGE:
-        return {"reason": ["not a readable workbook"]}
-    header = [(text, column) for column, (text, _) in rows.pop(1, {}).items() if text in layout.columns]
-    if sorted(text for text, _ in header if text in layout.required) != sorted(layout.required):
-        return {"reason": ["required header missing or repeated"]}
-    places = {layout.columns[text]: column for text, column in reversed(header)}
-    return {
-        "sheet_row": list(rows),
-        **{name: [cells.get(column) for cells in rows.values()] for name, column in places.items()},
-        **{f"has_{name}": [name in places] * len(rows) for name in layout.optional.values()},
-        "from_1904": [from_1904] * len(rows),
-        "reason": [None] * len(rows),
-    }
+        yield {"reason": ["not a readable workbook"]}
+        return
+    if places is None:
+        yield {"reason": ["required header missing or repeated"]}
+    elif not first:
+        yield from [{"reason": [None]}] * keep_empty
+    else:
+        later = islice(sheet.rows(), 1 + len(first), None) if rest else ()
+        for batch in chain([first], _batches(later, places.values())):
+            yield {
+                **dict(zip(["sheet_row", *places], zip(*batch, strict=True), strict=True)),
+                **{f"has_{name}": [name in places] * len(batch) for name in layout.optional.values()},
+                "from_1904": [sheet.from_1904] * len(batch),
+                "reason": [None] * len(batch),
+            }
 
 
 def parse_workbooks(files: DataFrame, layout: SheetLayout, keep_empty: bool = False) -> DataFrame:
@@ -72,13 +109,11 @@ def parse_workbooks(files: DataFrame, layout: SheetLayout, keep_empty: bool = Fa
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, content in enumerate(batch["content"]):
-                columns = _sheet_columns(content.as_py(), layout)
-                if keep_empty and not columns["reason"]:
-                    columns = {"reason": [None]}
-                rows = len(columns["reason"])
-                arrays = [pa.repeat(batch[name][index], rows) for name in passed.names]
-                arrays += [pa.array(columns.get(one.name, [None] * rows), one.type) for one in added]
-                yield pa.record_batch(arrays, names=passed.names + added.names)
+                for columns in sheet_columns(content.as_py(), layout, keep_empty):
+                    rows = len(columns["reason"])
+                    arrays = [pa.repeat(batch[name][index], rows) for name in passed.names]
+                    arrays += [pa.array(columns.get(one.name, [None] * rows), one.type) for one in added]
+                    yield pa.record_batch(arrays, names=passed.names + added.names)
 
     return files.mapInArrow(unpack, StructType([*passed, *from_arrow_schema(added)]).toNullable())
 

@@ -1,10 +1,13 @@
-"""Unpacking of one worksheet's cells from an .xlsx file. Runs in Python workers; typing is left to Spark."""
+"""Streaming one worksheet's cells out of an .xlsx file. Runs in Python workers; typing is left to Spark."""
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from xml.etree import ElementTree
 
 # A cell's stored text, and whether that text is a number.
@@ -16,6 +19,9 @@ DAMAGE = (
 )
 
 _CHUNK_BYTES = 8192
+_DECODED_STRINGS = 4096
+# How a workbook writes the UTF-16 units that XML cannot hold, and an underscore that would start such an escape.
+_ESCAPES = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 
 
 def _related_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -28,10 +34,19 @@ def _related_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     return related
 
 
+def _unescaped(text: str) -> str:
+    def characters(escapes: re.Match) -> str:
+        return bytes.fromhex(escapes[0].replace("_x", "").replace("_", "")).decode("utf-16-be", "replace")
+
+    return _ESCAPES.sub(characters, text) if "_x" in text else text
+
+
 def _joined_text(item: ElementTree.Element, namespace: str) -> str:
     """Plain or rich text, without phonetic annotations."""
     text_tag = namespace + "t"
-    return item.findtext(text_tag) or "".join(run.findtext(text_tag, "") for run in item.findall(namespace + "r"))
+    if plain := item.findtext(text_tag):
+        return _unescaped(plain)
+    return "".join(_unescaped(run.findtext(text_tag, "")) for run in item.findall(namespace + "r"))
 
 
 class _ColumnNumbers(dict):
@@ -42,62 +57,92 @@ class _ColumnNumbers(dict):
         return self[letters]
 
 
-def _row_elements(sheet: io.IOBase, namespace: str) -> Iterator[ElementTree.Element]:
-    """The rows of a sheet, parsed a chunk at a time. Unlike ``iterparse``, this takes no step per cell."""
+class _SharedStrings:
+    """A workbook's table of texts, kept as one buffer: a Python object for each would take several times as much."""
+
+    def __init__(self, texts: Iterable[str]):
+        self._encoded, self._bounds = bytearray(), array("Q", [0])
+        for text in texts:
+            self._encoded += text.encode()
+            self._bounds.append(len(self._encoded))
+
+    def text(self, written_number: str) -> str:
+        if (number := int(written_number)) < 0:
+            raise IndexError(number)
+        return self._encoded[self._bounds[number] : self._bounds[number + 1]].decode()
+
+
+def _children(stream: io.IOBase, parent_tag: str) -> Iterator[ElementTree.Element]:
+    """The children of the root or of one of its sections. Whatever has been parsed, there or elsewhere, is let go.
+
+    The XML is fed a chunk at a time. Unlike ``iterparse``, this takes no step per cell.
+    """
     builder = ElementTree.TreeBuilder()
     document = builder.start("document", {})
     parser = ElementTree.XMLParser(target=builder)
-    rows = None
-    while chunk := sheet.read(_CHUNK_BYTES):
+
+    def finished(up_to: int | None) -> Iterator[ElementTree.Element]:
+        for root in document:
+            for section in [root] if root.tag == parent_tag else root:
+                yield from section[:up_to] if section.tag == parent_tag else ()
+                del section[:up_to]
+
+    while chunk := stream.read(_CHUNK_BYTES):
         parser.feed(chunk)
-        rows = document.find(f"*/{namespace}sheetData") if rows is None else rows
-        if rows is not None:
-            # The last row may go on in the next chunk.
-            yield from rows[:-1]
-            del rows[:-1]
+        # The last child may go on in the next chunk.
+        yield from finished(-1)
     parser.close()
-    yield from () if rows is None else rows
-
-
-def _rows(sheet: io.IOBase, namespace: str, shared: list[str]) -> Iterator[tuple[int, dict[int, Cell]]]:
-    value_tag, inline_tag = namespace + "v", namespace + "is"
-    row_number, column_numbers = 0, _ColumnNumbers()
-    for row in _row_elements(sheet, namespace):
-        row_number = int(row.get("r", row_number + 1))
-        cells, column = {}, 0
-        for cell in row:
-            address, kind = cell.get("r"), cell.get("t", "n")
-            column = column_numbers[address.rstrip("0123456789")] if address else column + 1
-            text = cell.findtext(value_tag)
-            if kind == "s" and text:
-                text = shared[int(text)]
-            elif kind == "inlineStr" and (item := cell.find(inline_tag)) is not None:
-                text = _joined_text(item, namespace)
-            elif kind == "b" and text:
-                text = str(text == "1")
-            if text:
-                cells[column] = (text, kind == "n")
-        if cells:
-            yield row_number, cells
-
-
-def sheet_cells(content: bytes, sheet: int | str) -> tuple[dict[int, dict[int, Cell]], bool]:
-    """The filled cells of a sheet by row and column number, and whether dates count from 1904.
-
-    ``sheet`` is a name or a place in the workbook's own order. Formulas give their stored result.
+    yield from finished(None)
+
+
+class Sheet:
+    """A worksheet, given by its name or its place in the workbook's own order. ``from_1904`` is its date system.
+
+    Only the zipped file and its shared texts are held. Opening it and reading its rows may raise any ``DAMAGE``.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as package:
-        book_part = _related_parts(package, "")["officeDocument"]
-        book = ElementTree.fromstring(package.read(book_part))
-        namespace = book.tag.removesuffix("workbook")
-        parts = _related_parts(package, book_part)
+
+    def __init__(self, content: bytes, sheet: int | str):
+        self._package = zipfile.ZipFile(io.BytesIO(content))
+        book_part = _related_parts(self._package, "")["officeDocument"]
+        book = ElementTree.fromstring(self._package.read(book_part))
+        self._namespace = namespace = book.tag.removesuffix("workbook")
+        self._parts = _related_parts(self._package, book_part)
 
         entries = book.findall(f"{namespace}sheets/{namespace}sheet")
         entry = entries[sheet] if isinstance(sheet, int) else {one.get("name"): one for one in entries}[sheet]
-        link = {name.rpartition("}")[2]: value for name, value in entry.items()}["id"]
-        from_1904 = any(one.get("date1904") in ("1", "true") for one in book.findall(f"{namespace}workbookPr"))
-
-        items = ElementTree.fromstring(package.read(parts["sharedStrings"])) if "sharedStrings" in parts else ()
-        shared = [_joined_text(item, namespace) for item in items]
-        with package.open(parts[link]) as stream:
-            return dict(_rows(stream, namespace, shared)), from_1904
+        self._link = {name.rpartition("}")[2]: value for name, value in entry.items()}["id"]
+        self.from_1904 = any(one.get("date1904") in ("1", "true") for one in book.findall(f"{namespace}workbookPr"))
+
+        items = self._elements("sharedStrings", "sst") if "sharedStrings" in self._parts else ()
+        self._shared = lru_cache(_DECODED_STRINGS)(_SharedStrings(_joined_text(one, namespace) for one in items).text)
+
+    def _elements(self, link: str, parent: str) -> Iterator[ElementTree.Element]:
+        with self._package.open(self._parts[link]) as stream:
+            yield from _children(stream, self._namespace + parent)
+
+    def rows(self) -> Iterator[tuple[int, dict[int, Cell]]]:
+        """The number of each row that has filled cells, and those by column. Formulas give their stored result."""
+        namespace, shared = self._namespace, self._shared
+        value_tag, inline_tag = namespace + "v", namespace + "is"
+        row_number, column_numbers = 0, _ColumnNumbers()
+        for row in self._elements(self._link, "sheetData"):
+            row_number = int(row.get("r", row_number + 1))
+            if not 0 < row_number < 1 << 31:
+                raise ValueError(f"No sheet has a row {row_number}")
+            cells, column = {}, 0
+            for cell in row:
+                address, kind = cell.get("r"), cell.get("t", "n")
+                column = column_numbers[address.rstrip("0123456789")] if address else column + 1
+                text = cell.findtext(value_tag)
+                if kind == "s" and text:
+                    text = shared(text)
+                elif kind == "inlineStr" and (item := cell.find(inline_tag)) is not None:
+                    text = _joined_text(item, namespace)
+                elif kind == "str" and text:
+                    text = _unescaped(text)
+                elif kind == "b" and text:
+                    text = str(text == "1")
+                if text:
+                    cells[column] = (text, kind == "n")
+            if cells:
+                yield row_number, cells

@@ -201,6 +201,7 @@ def write_data_folder(folder: Path, empty: bool = False) -> Path:
     for name, rows in tables().items():
         write_table(folder / f"{name}.parquet", name, [] if empty else rows)
     (folder / "income.csv").write_text(INCOME_HEADER if empty else _INCOME_FILE)
+    (folder / "boundaries.geojson").write_text(feature_collection() if empty else DELIVERIES["boundary_files"][0])
     return folder
 
 
