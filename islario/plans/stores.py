@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from islario.domain.analyses import measure_trend
 from islario.domain.census import municipality_name
-from islario.domain.income import FIGURE_KEY, PRECEDENCE, published_values, select_observations
+from islario.domain.income import FIGURE_KEY, PRECEDENCE, current_values, published_values, select_observations
 from islario.domain.records import REGISTER_LAYOUT, register_records
-from islario.domain.vocabulary import REPORT_YEAR
+from islario.domain.vocabulary import REGION, REPORT_YEAR
 from islario.functions.codes import AGGREGATE_PREFIX, code_suffix, label_code, municipal_code
 from islario.functions.dates import parse_timestamp, year_of
 from islario.functions.numbers import is_present, nan_to_null, sum_or_zero
@@ -20,12 +21,16 @@ from islario.operators.filters import drop_prefix
 from islario.operators.history import value_versions
 from islario.runtime.location import Location, PathLike
 from islario.runtime.session import run_together
+from islario.sinks.catalog import CatalogTable, Layout
+from islario.sinks.clustered import ClusteredTable
 from islario.sinks.results import output_folder, write_result, write_screened
 from islario.sinks.upsert import UpsertTable
 from islario.sources.deliveries import read_delivery
-from islario.sources.tables import TABLE_SCHEMAS, read_education, read_observations, read_territories
+from islario.sources.inputs import fingerprint
+from islario.sources.tables import TABLE_SCHEMAS, read_education, read_observations, read_territories, table_path
 
 _CURRENT_VALUES_SCHEMA = "codigo long, anio long, tipo_renta string, valor double, published_at timestamp_ntz"
+_ROWS_PER_FILE = 5_000_000
 _REGISTER_KEY = ["cpro", "cmun"]
 _REGISTER_DETAILS = ["cisla", "isla", "dc", "nombre"]
 
@@ -150,6 +155,68 @@ def income_current_upsert(
     return table.read()
 
 
+def income_catalog_table(
+    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, name: str = ""
+) -> DataFrame:
+    """Publish the current municipal figures, partitioned by year, as a table in Spark's catalog for SQL users.
+
+    Each run writes a new version under ``<output_dir>/income_catalog`` and switches ``name`` to it in one step, so
+    queries always find a whole table, on an object store too. Without a ``name``, one is made from the folder.
+    """
+    location = output_folder(spark, data_dir, output_dir) / "income_catalog"
+    table = CatalogTable(location, name) if name else CatalogTable.named_after(location, "current_income")
+    figures = current_values(read_observations(spark, data_dir)).hint("rebalance", "anio")
+    return table.replace(figures, Layout(partition_by=["anio"]))
+
+
+def territory_store(location: Location) -> ClusteredTable:
+    """The stored observations by territory name, in which a territory's code is quick to find as well."""
+    table = CatalogTable.named_after(location, "income_by_territory")
+    return ClusteredTable(table, "territorio_es", ["time_period_code"], also_found_by=["territorio_code"])
+
+
+def income_store_compaction(
+    spark: SparkSession,
+    data_dir: PathLike,
+    output_dir: PathLike | None = None,
+    *,
+    batches: int = 4,
+    rows_per_file: int = _ROWS_PER_FILE,
+) -> DataFrame:
+    """Append the extracts to a new store in order of arrival, then rewrite it into files by range of territory.
+
+    The store, ``<output_dir>/income_by_territory``, keeps exactly its rows and stays readable throughout. Returns each
+    territory name as read back: its rows, their sum, its latest publication, and the first and last file that hold it.
+    """
+    observations = read_observations(spark, data_dir)
+    store = territory_store(output_folder(spark, data_dir, output_dir) / "income_by_territory")
+    store.start_empty(observations.schema)
+    for batch in extract_batches(observations, batches):
+        store.append(batch)
+    store.compact(rows_per_file, source=fingerprint(spark, [table_path(data_dir, "income_observations")]))
+    return store.read().groupBy("territorio_es").agg(
+        F.count("*").alias("row_count"),
+        sum_or_zero(nan_to_null("obs_value")).alias("valor_sum"),
+        F.max("published_at").alias("last_published"),
+        F.min("file_range").alias("first_file"),
+        F.max("file_range").alias("last_file"),
+    )
+
+
+def stored_territory_trend(
+    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, territory: str = REGION
+) -> DataFrame:
+    """Give the table behind one territory's line chart, reading only that territory's files of the store.
+
+    The store is that of ``income_store_compaction``, which runs first if it is missing or older than the observations.
+    """
+    store = territory_store(output_folder(spark, data_dir, output_dir) / "income_by_territory")
+    source, current = fingerprint(spark, [table_path(data_dir, "income_observations")]), store.table.current()
+    if not current or current.notes.get("source") != source:
+        income_store_compaction(spark, data_dir, output_dir, batches=1)
+    return measure_trend(store.lookup(territory), territory)
+
+
 def register_table(location: Location) -> UpsertTable:
     """The stored register. An entry remembers the file it came from, so an older file cannot undo a newer one."""
     schema = StructType.fromDDL(f"{TABLE_SCHEMAS['territories']}, published_at timestamp_ntz, file_id long")

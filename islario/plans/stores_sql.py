@@ -22,6 +22,18 @@ INCOME_YEAR_OVERWRITE = statement("""
 
 INCOME_CURRENT_UPSERT = statement("SELECT * FROM current_values")
 
+INCOME_CATALOG_TABLE = statement("SELECT * FROM current_values")
+
+STORED_TERRITORY_TREND = statement("""
+    SELECT anio, tipo_renta, valor, territorio_es AS territorio FROM observations
+    WHERE territorio_es = 'Canarias' AND valor IS NOT NULL AND anio IS NOT NULL""")
+
+# All of ``income_store_compaction`` but the numbers of the files, whose cuts Spark chooses.
+TERRITORY_TOTALS = statement("""
+    SELECT territorio_es, count(*) AS row_count, coalesce(sum(valor), 0) AS valor_sum,
+        max(published_at) AS last_published
+    FROM observations GROUP BY ALL""")
+
 REGISTER_MERGE = statement(
     """
     SELECT cpro, cmun, coalesce(w.cisla, t.cisla) AS cisla, coalesce(w.isla, t.isla) AS isla,

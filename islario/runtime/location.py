@@ -21,6 +21,10 @@ class Location:
     def __truediv__(self, name: str | int) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def hidden_sibling(self, suffix: str) -> "Location":
         """A place beside this one that Spark's readers pass over."""
         folder, slash, name = self.path.rpartition("/")
@@ -30,6 +34,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same to any session."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -89,8 +98,7 @@ class OwnFolder(Location):
     """A place with a fresh random name, so all that it holds is this run's work. Only such a one can be removed."""
 
     def __init__(self, parent: Location):
-        self.name = uuid.uuid4().hex
-        super().__init__(parent.spark, parent / self.name)
+        super().__init__(parent.spark, parent / uuid.uuid4().hex)
 
     def remove(self) -> None:
         system, path = self._resolve()

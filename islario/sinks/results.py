@@ -13,6 +13,7 @@ from islario.functions.columns import quoted
 from islario.runtime.location import Location, PathLike
 from islario.runtime.scratch import shared_folder
 from islario.runtime.session import set_default
+from islario.sinks.catalog import CatalogTable, Layout
 
 # Spark's defaults would trim values and escape quotes with a backslash, which other tools do not read.
 _CSV_OPTIONS = {
@@ -59,14 +60,24 @@ def _replacement_for(target: Location) -> Iterator[Location]:
 
 
 def write_result(
-    df: DataFrame, path: PathLike, fmt: str = "parquet", partition_by: Sequence[str] = (), **options: str
+    df: DataFrame,
+    path: PathLike,
+    fmt: str = "parquet",
+    partition_by: Sequence[str] = (),
+    table: str = "",
+    **options: str,
 ) -> DataFrame:
     """Replace the table at ``path`` and return it as read back. If the write fails, the previous table stays.
 
     After a success the previous table is kept in ``.<name>.spare`` until the next run writes there. The result is
     read with the written schema, so that a partition value such as ``'07'`` stays text.
+
+    That takes three renames of folders. Where those are slow or not atomic, name a ``table``: it is then kept at
+    ``path`` as a ``CatalogTable``, no file moves, and readers use the name.
     """
     options = {**(_CSV_OPTIONS if fmt == "csv" else {}), **options}
+    if table:
+        return CatalogTable(Location(df.sparkSession, path), table).replace(df, Layout(fmt, partition_by, options))
     writer = df.write.format(fmt).mode("overwrite").options(partitionOverwriteMode="static", **options)
     with _replacement_for(Location(df.sparkSession, path)) as spare:
         writer.partitionBy(*partition_by).save(str(spare))

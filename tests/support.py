@@ -1,6 +1,9 @@
 """Comparing Spark results with SQL statements and with plain Python rows."""
 
+import contextlib
+import io
 import math
+import re
 from collections.abc import Iterable
 from pathlib import Path
 from typing import NamedTuple
@@ -35,6 +38,17 @@ def session_with(spark: SparkSession, settings: dict) -> SparkSession:
     return session
 
 
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
+def shuffles_with_coordinates(df: DataFrame) -> int:
+    inputs = re.findall(r"\) Exchange\nInput .*", plan_of(df, "formatted"))
+    return sum(bool(re.search(r"\b(geometry|pieces|polygons|_piece|outline|xs|x)#", columns)) for columns in inputs)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 

@@ -20,7 +20,7 @@ def _statements() -> dict[str, str]:
         name.lower(): statement
         for module in filter(find_spec, modules)
         for name, statement in vars(import_module(module)).items()
-        if name.isupper() and not name.startswith("_") and "SELECT" in statement
+        if name.lower() in JOBS
     }
 
 

@@ -1,7 +1,5 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -16,7 +14,7 @@ from islario.runtime.session import TASK_ROWS_SETTING
 from islario.sources.deliveries import read_delivery
 from islario.sources.tables import read_boundaries, read_education, read_observations
 from tests.builders import box, features, polygon
-from tests.support import session_with
+from tests.support import plan_of, session_with, shuffles_with_coordinates
 
 _NO_HELP = {"autoBroadcastJoinThreshold": -1, "adaptive.enabled": "false"}
 
@@ -28,12 +26,6 @@ def unabridged_plans(spark):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
-def plan_of(df) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue()
-
-
 @pytest.mark.parametrize(
     "job",
     [
@@ -64,13 +56,6 @@ def test_the_map_is_split_into_vertices_after_its_last_shuffle(spark, tiny_dir):
     assert plan.index("posexplode(outline") < plan.index("Exchange")
 
 
-def shuffles_with_coordinates(df) -> int:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    inputs = re.findall(r"\) Exchange\nInput .*", printed.getvalue())
-    return sum(bool(re.search(r"\b(geometry|polygons|_piece|outline|xs|x)#", columns)) for columns in inputs)
-
-
 def test_coordinates_cross_one_shuffle_and_none_for_the_fill_scale(spark, tiny_dir):
     session = session_with(spark, _NO_HELP | {"shuffle.partitions": spark.sparkContext.defaultParallelism})
     vertices = analyses.choropleth(read_observations(session, tiny_dir), read_boundaries(session, tiny_dir))
