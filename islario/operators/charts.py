@@ -69,6 +69,12 @@ def stack_bars(df: DataFrame, x: str, y: str, fill: str) -> DataFrame:
     return stacked.withColumns({"y_start": start, "y_end": start + height}).drop("_up", "_down")
 
 
+def stack_extents(df: DataFrame, x: str, y: str) -> DataFrame:
+    """How far each bar of ``stack_bars`` reaches down and up, as ``bottom`` and ``top``, without ordering its rows."""
+    bars = df.where(F.isnotnull(y)).groupBy(x)
+    return bars.agg(F.sum(F.least(y, F.lit(0))).alias("bottom"), F.sum(F.greatest(y, F.lit(0))).alias("top"))
+
+
 def polygon_paths(vertices: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gather a vertex table into one drawable path per key: ``xs`` and ``ys`` in ``vertex_idx`` order.
 

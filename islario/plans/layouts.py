@@ -1,5 +1,7 @@
 """Jobs that lay out the report's charts, so that a plotting tool has nothing left to compute."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,17 @@ from islario.functions.geometry import ordinates
 from islario.operators import charts
 from islario.operators.joins import join_summary
 from islario.operators.ordering import number_rows
+from islario.operators.reshape import union_all
+from islario.operators.ticks import expand_range, scale_breaks
 from islario.runtime.location import PathLike
+from islario.runtime.scratch import materialize
+from islario.runtime.session import run_together
 from islario.sources.tables import read_boundaries, read_education, read_observations, read_table, read_territories
 from islario.spatial.shapes import explode_parts, keep_polygons
 
+# The columns of ``choropleth_panels`` that bound each of the map's scales.
+_MAP_SCALES = {"x": ("min_x", "max_x"), "y": ("min_y", "max_y"), "fill": ("min_valor", "max_valor")}
+
 
 def trend_line_series(spark: SparkSession, data_dir: PathLike, *, territory: str = REGION) -> DataFrame:
     """Lay out the trend chart: an ordered path and a colour slot for each income type."""
@@ -94,6 +103,59 @@ def choropleth_panels(spark: SparkSession, data_dir: PathLike, *, year: int = RE
     )
 
 
+def _ranges(marks: DataFrame, by: list[str], **scales: tuple[str, str]) -> DataFrame:
+    """Per group and ``scale``, the least and greatest of the two expressions that bound a mark: ``lo`` and ``hi``."""
+    each = [f"('{name}' AS scale, double(min({lo})) AS lo, double(max({hi})) AS hi)" for name, (lo, hi) in scales.items()]
+    return marks.groupBy(*by).agg(F.expr(f"array({', '.join(each)}) AS each")).selectExpr(*by, "inline(each)")
+
+
+def _breaks(ranges: DataFrame, ticks: int) -> DataFrame:
+    """Axes get a margin, but a colour legend ends at its values."""
+    return scale_breaks(expand_range(ranges, F.when(F.col("scale") == "fill", 0.0).otherwise(0.05)), ticks)
+
+
+def chart_scale_breaks(
+    spark: SparkSession,
+    data_dir: PathLike,
+    *,
+    territory: str = REGION,
+    island: str = ISLAND,
+    province: str = PROVINCE,
+    year: int = REPORT_YEAR,
+    ticks: int = 5,
+) -> DataFrame:
+    """Choose about so many round ``ticks``, with labels, for every continuous axis and the legend of the five charts.
+
+    ``chart`` names the job that lays the chart out. ``lo`` and ``hi`` are the scale's ends: the marks' extremes, which
+    on an axis are moved outwards by 5% of the range. A scale without values has no rows.
+    """
+    observations = read_observations(spark, data_dir)
+    panels, shares = run_together(
+        spark,
+        partial(choropleth_panels, spark, data_dir, year=year),
+        partial(analyses.category_shares, read_education(spark, data_dir), year, province),
+    )
+    typed = observations.dropna(subset="medidas_es")
+    mix = analyses.area_composition(typed, read_territories(spark, data_dir), island, year)
+    from_zero, stacked = ("least(valor, 0)", "greatest(valor, 0)"), ("bottom", "top")
+    by_chart = {
+        "trend_line_series": _ranges(analyses.measure_trend(typed, territory), [], x=("anio",) * 2, y=("valor",) * 2),
+        "year_dodged_bars": _ranges(analyses.measure_by_period(typed, territory), [], y=from_zero),
+        "island_stacked_bars": _ranges(charts.stack_extents(mix, "municipio", "valor"), [], y=stacked),
+        "education_stacked_bars": _ranges(charts.stack_extents(shares, "municipio", "porcentaje"), [], y=stacked),
+        "choropleth_panels": _ranges(panels, [], **_MAP_SCALES),
+    }
+    named = (ranges.select(F.lit(chart).alias("chart"), "*") for chart, ranges in by_chart.items())
+    return _breaks(materialize(union_all(named)).frame, ticks)
+
+
+def choropleth_panel_breaks(
+    spark: SparkSession, data_dir: PathLike, *, year: int = REPORT_YEAR, ticks: int = 5
+) -> DataFrame:
+    """Choose round ticks and labels for each map panel alone, for panels that are drawn with a legend of their own."""
+    return _breaks(_ranges(choropleth_panels(spark, data_dir, year=year), ["categoria"], **_MAP_SCALES), ticks)
+
+
 def category_orders(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """List every label that can stand on an axis or in a legend, with its row count and its rank both ways."""
     income = read_observations(spark, data_dir).groupBy("territorio_es", "medidas_es").count()

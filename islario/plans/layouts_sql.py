@@ -94,3 +94,61 @@ CATEGORY_ORDERS = statement(
         UNION ALL SELECT 'nivel_estudios', nivel_estudios FROM census
         UNION ALL SELECT 'municipio', municipio FROM census""",
 )
+
+
+def _breaks(extremes: str, key: str) -> str:
+    """The ticks for each ``key`` and ``scale`` from ``low`` to ``high``, by scoring every labelling that can win."""
+    return f"""
+    WITH extremes AS MATERIALIZED ({extremes}),
+    scales AS (
+        SELECT {key}, scale, (high - low) * IF(scale = 'fill', 0, 0.05)::DOUBLE AS room,
+            low - room AS lo, high + room AS hi, hi - lo AS span
+        FROM extremes WHERE low IS NOT NULL),
+    units AS (
+        SELECT *, [10, 50, 20, 25, 40, 30][nice] AS tenths,
+            ceil(log10(span / (ticks + 1) / skip / tenths))::INT + coarser AS power, tenths * 10.0 ** power AS unit
+        FROM (FROM scales WHERE span > 0), range(1, 4) a(skip), range(1, 7) b(nice), range(2, 14) c(ticks),
+            range(2) d(coarser)),
+    placed AS (
+        SELECT *, unnest(generate_series(
+            (floor(hi / unit / skip)::BIGINT - ticks + 1) * skip, ceil(lo / unit / skip)::BIGINT * skip)) AS start
+        FROM units),
+    best AS (
+        SELECT *, range(start, start + ticks * skip, skip) AS multiples, start * unit AS head, multiples[-1] * unit AS tail,
+            (greatest(hi, tail) - least(lo, head)) / (skip * unit) / 4 AS crowding,
+            0.25 * (1 - (nice - 1) / 5 - skip + list_contains(multiples, 0)::INT)
+                + 0.2 * (1 - 0.5 * ((hi - tail) ** 2 + (lo - head) ** 2) / (0.1 * span) ** 2)
+                + 0.5 * (2 - greatest(crowding, 1 / crowding)) AS score
+        FROM placed
+        QUALIFY row_number() OVER (
+            PARTITION BY {key}, scale ORDER BY round(score, 9) DESC, skip, nice, ticks, power, start) = 1),
+    shown AS (
+        SELECT {key}, scale, lo, hi, (unnest(multiples) * tenths || 'e' || power)::DOUBLE AS value FROM best
+        UNION ALL SELECT {key}, scale, lo, hi, lo FROM scales WHERE span = 0)
+    SELECT {key}, scale, (row_number() OVER (PARTITION BY {key}, scale ORDER BY value) - 1)::INT AS break_idx, value,
+        printf('%.' || max(places) OVER (PARTITION BY {key}, scale) || 'f', value + 0) AS label, lo, hi
+    FROM (
+        SELECT *, list_min([n FOR n IN range(18) IF printf('%.' || n || 'f', value)::DOUBLE = value]) AS places
+        FROM shown WHERE value BETWEEN lo AND hi)"""
+
+
+_PANEL_EXTREMES = f"""
+    SELECT categoria, unnest(['x', 'y', 'fill']) AS scale,
+        unnest([min_x, min_y, min_valor]) AS low, unnest([max_x, max_y, max_valor]) AS high
+    FROM ({CHOROPLETH_PANELS})"""
+
+CHOROPLETH_PANEL_BREAKS = _breaks(_PANEL_EXTREMES, "categoria")
+
+CHART_SCALE_BREAKS = _breaks(
+    f"""
+    SELECT chart, scale, min(mark) AS low, max(mark) AS high
+    FROM (
+        SELECT 'trend_line_series' AS chart, unnest(['x', 'y']) AS scale, unnest([anio, valor]) AS mark
+            FROM ({TREND_LINE_SERIES})
+        UNION ALL SELECT 'year_dodged_bars', 'y', unnest([0, valor]) FROM ({YEAR_DODGED_BARS})
+        UNION ALL SELECT 'island_stacked_bars', 'y', unnest([y_start, y_end]) FROM ({ISLAND_STACKED_BARS})
+        UNION ALL SELECT 'education_stacked_bars', 'y', unnest([y_start, y_end]) FROM ({EDUCATION_STACKED_BARS})
+        UNION ALL SELECT 'choropleth_panels', scale, unnest([low, high]) FROM ({_PANEL_EXTREMES}))
+    GROUP BY ALL""",
+    "chart",
+)
