@@ -30,7 +30,14 @@ from islario.operators.filters import filter_not_in, filter_prefix_if_present, f
 from islario.operators.joins import join_per_category, left_join
 from islario.operators.ordering import ordered_category
 from islario.runtime.scratch import materialize
-from islario.spatial.shapes import explode_parts, first_piece_numbers, keep_polygons, polygon_vertices, with_poly_id
+from islario.spatial.shapes import (
+    explode_parts,
+    first_piece_numbers,
+    is_decoded,
+    keep_polygons,
+    polygon_vertices,
+    with_poly_id,
+)
 
 
 def measure_trend(observations: DataFrame, territory: str = REGION) -> DataFrame:
@@ -61,11 +68,13 @@ def filled_outlines(
 ) -> DataFrame:
     """Each drawable piece, with its ``poly_id`` and ``outline``, once per category and value, or with a null value.
 
-    Numbers and values are joined on the map without its geometry, so the outlines cross one shuffle at most.
+    Numbers and values are joined on the map without its geometry, so the outlines cross one shuffle at most, and
+    those of a stored map none.
     """
     numbered = first_piece_numbers(features, feature_key, ["codigo"])
     fills = join_per_category(numbered, values, ["codigo"], "categoria", categories).drop("codigo")
-    return with_poly_id(left_join(keep_polygons(explode_parts(features)), fills, feature_key))
+    outlines = keep_polygons(explode_parts(features))
+    return with_poly_id(left_join(outlines, fills, feature_key, bucketed=is_decoded(features)))
 
 
 def choropleth(

@@ -123,6 +123,12 @@ TERMS = {
             SELECT *, (sum(valor) OVER (PARTITION BY municipio))::BIGINT AS total_municipio
             FROM (SELECT municipio, nivel_estudios, coalesce(sum(total), 0)::BIGINT AS valor
                 FROM chart_census GROUP BY ALL))""",
+    "delivered_features": """
+        SELECT file_id, unnest(listed) AS feature, (generate_subscripts(listed, 1) - 1)::INT AS feature_idx
+        FROM (
+            SELECT file_id, json_extract(body, '$.features[*]') AS listed
+            FROM (SELECT file_id, CASE WHEN json_valid(content) THEN content ELSE '{}' END AS body FROM boundary_files)
+            WHERE (body ->> '$.type') = 'FeatureCollection')""",
     "members": rf"""
         SELECT feature_id, codigo, nombre, collected, member_idx, member.type AS kind, member.coordinates AS body
         FROM (

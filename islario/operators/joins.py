@@ -37,28 +37,35 @@ def _hot_keys(table: Stored, keys: list[str]) -> DataFrame | None:
     return F.broadcast(hot.frame) if hot.rows else None
 
 
-def _salted_left_join(left: DataFrame, right: Stored, keys: list[str]) -> DataFrame:
+def _salted_left_join(left: DataFrame, right: Stored, keys: list[str], bucketed: bool = False) -> DataFrame:
     hot = _hot_keys(right, keys)
     if hot is None:
         return left.join(right.frame.drop("_row"), keys, "left")
+    if not bucketed:
+        return _join_in_shards(left, right.frame, hot, keys)
+    calm, crowded = ([side.join(hot, keys, how) for side in (left, right.frame)] for how in ("left_anti", "left_semi"))
+    return calm[0].join(calm[1].drop("_row"), keys, "left").unionByName(_join_in_shards(*crowded, hot, keys))
 
+
+def _join_in_shards(left: DataFrame, right: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return side.join(hot, keys, "left").withColumn("_salt", F.expr(salt)).drop("_row")
 
     copied = salted(left, "explode(sequence(0L, coalesce(_shards, 1) - 1))")
-    dealt = salted(right.frame, "pmod(_row, coalesce(_shards, 1))")
+    dealt = salted(right, "pmod(_row, coalesce(_shards, 1))")
     joined = copied.join(dealt.withColumnRenamed("_shards", "_met").hint("merge"), [*keys, "_salt"], "left")
     # A hot key has partners, so a shard that happens to get none of them must not report it as unmatched.
     return joined.where("_shards IS NULL OR _met IS NOT NULL").drop("_salt", "_met", "_shards")
 
 
-def left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def left_join(left: DataFrame, right: DataFrame, on: Sequence[str], bucketed: bool = False) -> DataFrame:
     """Left join in which repeated right keys multiply rows and a null key matches nothing.
 
     Adaptive execution splits hot keys of the left side only. Here the rows of a hot right key are dealt over
-    several tasks as well, each with its own copy of the key's left rows.
+    several tasks as well, each with its own copy of the key's left rows. If ``left`` is ``bucketed`` by the keys, only
+    those rows leave their buckets.
     """
-    return _salted_left_join(left, _store_keyed_rows(right, on), list(on))
+    return _salted_left_join(left, _store_keyed_rows(right, on), list(on), bucketed)
 
 
 def join_per_category(

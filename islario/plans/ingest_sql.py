@@ -14,14 +14,9 @@ INGEST_BOUNDARY_GEOJSON = statement(
         feature ->> '$.geometry.type' AS geometry_type, len(xs) AS positions,
         list_min(xs) AS min_x, list_max(xs) AS max_x, list_min(ys) AS min_y, list_max(ys) AS max_y
     FROM measured""",
-    documents="SELECT file_id, CASE WHEN json_valid(content) THEN content ELSE '{}' END AS body FROM boundary_files",
-    listed_features="""
-        SELECT file_id, unnest(listed) AS feature, (generate_subscripts(listed, 1) - 1)::INT AS feature_idx
-        FROM (SELECT file_id, json_extract(body, '$.features[*]') AS listed FROM documents
-              WHERE (body ->> '$.type') = 'FeatureCollection')""",
     measured=r"""
         SELECT *, coalesce(json_extract(feature, '$.geometry')::VARCHAR, '') AS shape,
             regexp_extract_all(shape, '\[([-+.\deE]+),([-+.\deE]+)', 1)::DOUBLE[] AS xs,
             regexp_extract_all(shape, '\[([-+.\deE]+),([-+.\deE]+)', 2)::DOUBLE[] AS ys
-        FROM listed_features""",
+        FROM delivered_features""",
 )

@@ -10,16 +10,32 @@ from islario.operators.ordering import running_totals
 
 EDGE = ["x1", "y1", "x2", "y2"]
 RING_KEY = ["feature_id", "polygon_idx", "ring_idx"]
+_SHAPE = ["geometry", "pieces", "piece_count"]
 
 
 def _others(df: DataFrame, *names: str) -> list[str]:
     return [name for name in df.columns if name not in names]
 
 
+def with_pieces(features: DataFrame) -> DataFrame:
+    """Replace each feature's ``geometry`` by its decoded ``pieces`` and their ``piece_count``, for a map to be stored.
+
+    The other functions here take features in either form.
+    """
+    decoded = features.withColumn("pieces", F.coalesce(geometry.pieces("geometry"), F.array())).drop("geometry")
+    return decoded.withColumn("piece_count", F.size("pieces"))
+
+
+def is_decoded(features: DataFrame) -> bool:
+    """Whether the features are in the form of ``with_pieces``."""
+    return "geometry" not in features.columns
+
+
 def explode_parts(features: DataFrame) -> DataFrame:
-    """One row per piece of each ``geometry``: ``piece_idx``, ``piece_type`` and the piece's ``polygons``."""
-    others = _others(features, "geometry")
-    parts = features.select(*others, F.posexplode(geometry.pieces("geometry")).alias("piece_idx", "_piece"))
+    """One row per piece of each feature: ``piece_idx``, ``piece_type`` and the piece's ``polygons``."""
+    others = _others(features, *_SHAPE)
+    pieces = F.col("pieces") if is_decoded(features) else geometry.pieces("geometry")
+    parts = features.select(*others, F.posexplode(pieces).alias("piece_idx", "_piece"))
     return parts.select(*others, "piece_idx", "_piece.*")
 
 
@@ -28,7 +44,8 @@ def first_piece_numbers(features: DataFrame, feature_key: Sequence[str], keep: S
 
     ``feature_key`` identifies and orders the features.
     """
-    counts = features.select(*feature_key, *keep, geometry.piece_count("geometry").alias("_pieces"))
+    count = F.col("piece_count") if is_decoded(features) else geometry.piece_count("geometry")
+    counts = features.select(*feature_key, *keep, count.alias("_pieces"))
     return running_totals(counts, feature_key, {"_first": F.col("_pieces")}).drop("_pieces")
 
 
@@ -73,7 +90,8 @@ def flatten_boundaries(features: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def with_polygons(features: DataFrame) -> DataFrame:
     """Replace each feature's ``geometry`` by its decoded ``polygons``."""
-    return features.withColumn("polygons", geometry.polygons("geometry")).drop("geometry")
+    polygons = F.flatten("pieces.polygons") if is_decoded(features) else geometry.polygons("geometry")
+    return features.withColumn("polygons", polygons).drop(*_SHAPE)
 
 
 def explode_rings(shapes: DataFrame) -> DataFrame:
