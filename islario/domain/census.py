@@ -1,5 +1,7 @@
 """Views of the census counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from islario.functions.dates import period_year
 from islario.functions.numbers import sum_or_zero
 from islario.functions.text import clean_label
 from islario.operators.filters import filter_not_in
+from islario.operators.date_formats import elect_formats, require_unambiguous, with_elected_dates
+from islario.runtime.scratch import materialize
 
 
 def municipality_name() -> Column:
@@ -44,3 +48,16 @@ def head_counts(education: DataFrame) -> DataFrame:
     """All ``people``, studying or not, per municipality and year."""
     everyone = detail_rows(education.where(F.col("nivel_estudios") == SUBTOTAL))
     return everyone.groupBy("codigo", "anio").agg(sum_or_zero("total").alias("people"))
+
+
+def with_detected_periods(education: DataFrame, known: Sequence[str] = ()) -> DataFrame:
+    """Rewrite as ISO each ``periodo`` that the ``known`` formats or its source's elected format can read.
+
+    Each workbook, told by ``file_id``, is a source of its own. If any could as well mean other dates, nothing is
+    guessed: ``AmbiguousDates`` is raised, and naming the format among the ``known`` ones settles it.
+    """
+    by = [name for name in education.columns if name == "file_id"]
+    formats = materialize(elect_formats(education, "periodo", by, known)).frame
+    require_unambiguous(formats)
+    dated = with_elected_dates(education, formats, "periodo", "_date", known)
+    return dated.withColumn("periodo", F.expr("coalesce(string(_date), periodo)")).select(*education.columns)
