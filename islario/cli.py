@@ -8,10 +8,12 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from islario.operators.date_formats import AmbiguousDates
 from islario.plans import (
     analyses,
     audits,
     boundaries,
+    editions,
     education,
     extracts,
     income,
@@ -19,6 +21,7 @@ from islario.plans import (
     layouts,
     maps,
     models,
+    periods,
     report,
     stores,
 )
@@ -29,6 +32,7 @@ from islario.streaming import jobs as streams
 
 _JOB_MODULES = (
     report, ingest, analyses, layouts, stores, audits, income, education, boundaries, maps, models, extracts, streams,
+    editions, periods,
 )
 
 
@@ -51,6 +55,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("data_dir", help="folder that holds the tables and deliveries")
     command.add_argument("--result", metavar="PATH", help="new folder for the returned table, which is else shown")
     command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"], help="of --result")
+    command.add_argument("--result-table", default="", metavar="NAME", help="publish --result in the catalog")
     for parameter in inspect.signature(job).parameters.values():
         flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
         if parameter.name == "output_dir":
@@ -77,14 +82,16 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB
 
     options = vars(parser.parse_args(argv))
     job, result_path, result_format = jobs[options.pop("job")], options.pop("result"), options.pop("format")
+    if (table := options.pop("result_table")) and not result_path:
+        parser.error("--result-table needs a --result folder to keep the table in")
     spark = build_session()
-    if result_path and Location(spark, result_path).exists():
+    if result_path and not table and Location(spark, result_path).exists():
         parser.exit(2, f"islario: {result_path} already exists\n")
     try:
         result = job(spark, **options)
-    except (FileNotFoundError, FileExistsError) as problem:
+        if result_path:
+            write_result(result, result_path, result_format, table=table)
+        else:
+            result.show(truncate=40)
+    except (FileNotFoundError, FileExistsError, AmbiguousDates) as problem:
         parser.exit(2, f"islario: {problem}\n")
-    if result_path:
-        write_result(result, result_path, result_format)
-    else:
-        result.show(truncate=40)

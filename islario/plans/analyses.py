@@ -1,4 +1,7 @@
-"""The report's analyses as jobs of their own. Each replaces ``<output_dir>/<job name>`` and returns it."""
+"""The report's analyses as jobs of their own. Each replaces ``<output_dir>/<job name>`` and returns it.
+
+With a ``database``, a job publishes its tables in Spark's catalog, as ``<database>.<job name>``, and renames no folder.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -6,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from islario.domain import analyses
+from islario.domain.census import with_detected_periods
 from islario.domain.vocabulary import (
     INCOME_TYPES,
     ISLAND,
@@ -23,14 +27,25 @@ from islario.sources.deliveries import read_delivery
 from islario.sources.tables import read_boundaries, read_education, read_observations, read_territories
 
 
-def _publish_with_report(result: Callable[[], DataFrame], left_out: DataFrame, path: Location, why: str) -> DataFrame:
+def _publish(result: DataFrame, path: Location, database: str) -> DataFrame:
+    return write_result(result, path, table=f"{database}.{path.name}" if database else "")
+
+
+def _publish_with_report(
+    result: Callable[[], DataFrame], left_out: DataFrame, path: Location, why: str, database: str
+) -> DataFrame:
     """Write an analysis to ``path`` and, side by side, the rows it could not place to ``<path>_<why>``."""
-    writes = (lambda: write_result(result(), path)), partial(write_result, left_out, f"{path}_{why}")
-    return run_together(path.spark, *writes)[0]
+    report = partial(_publish, left_out, Location(path.spark, f"{path}_{why}"), database)
+    return run_together(path.spark, lambda: _publish(result(), path, database), report)[0]
 
 
 def income_trend(
-    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, territory: str = REGION
+    spark: SparkSession,
+    data_dir: PathLike,
+    output_dir: PathLike | None = None,
+    *,
+    territory: str = REGION,
+    database: str = "",
 ) -> DataFrame:
     """Publish the table behind the line chart of a territory's income types by year.
 
@@ -39,15 +54,20 @@ def income_trend(
     observations = read_observations(spark, data_dir)
     path = output_folder(spark, data_dir, output_dir) / "income_trend"
     trend = partial(analyses.measure_trend, observations, territory)
-    return _publish_with_report(trend, analyses.undated_values(observations, territory), path, "undated")
+    return _publish_with_report(trend, analyses.undated_values(observations, territory), path, "undated", database)
 
 
 def income_by_year_label(
-    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, territory: str = REGION
+    spark: SparkSession,
+    data_dir: PathLike,
+    output_dir: PathLike | None = None,
+    *,
+    territory: str = REGION,
+    database: str = "",
 ) -> DataFrame:
     """Publish the table behind the grouped bars of a territory's income types, with the year as text."""
     result = analyses.measure_by_period(read_observations(spark, data_dir), territory)
-    return write_result(result, output_folder(spark, data_dir, output_dir) / "income_by_year_label")
+    return _publish(result, output_folder(spark, data_dir, output_dir) / "income_by_year_label", database)
 
 
 def income_choropleth(
@@ -57,6 +77,7 @@ def income_choropleth(
     *,
     year: int = REPORT_YEAR,
     categories: Sequence[str] = INCOME_TYPES,
+    database: str = "",
 ) -> DataFrame:
     """Publish the table behind the five-panel map: every outline vertex with its municipality's percentages.
 
@@ -66,7 +87,7 @@ def income_choropleth(
     path = output_folder(spark, data_dir, output_dir) / "income_choropleth"
     panels = partial(analyses.choropleth, observations, features, year, categories)
     unmappable = analyses.unmappable_observations(observations, year, categories)
-    return _publish_with_report(panels, unmappable, path, "unmappable")
+    return _publish_with_report(panels, unmappable, path, "unmappable", database)
 
 
 def island_income_composition(
@@ -76,11 +97,12 @@ def island_income_composition(
     *,
     island: str = ISLAND,
     year: int = REPORT_YEAR,
+    database: str = "",
 ) -> DataFrame:
     """Publish the table behind the stacked bars of the income mix of one island's municipalities."""
     observations, territories = read_observations(spark, data_dir), read_territories(spark, data_dir)
     result = analyses.area_composition(observations, territories, island, year)
-    return write_result(result, output_folder(spark, data_dir, output_dir) / "island_income_composition")
+    return _publish(result, output_folder(spark, data_dir, output_dir) / "island_income_composition", database)
 
 
 def education_level_shares(
@@ -91,17 +113,21 @@ def education_level_shares(
     province: str = PROVINCE,
     year: int = REPORT_YEAR,
     period_formats: Sequence[str] = (),
+    detect_periods: bool = False,
     level_names: Mapping[str, str] = SHORT_LEVEL_NAMES,
     excluded_levels: Sequence[str] = NOT_STUDIES,
+    database: str = "",
 ) -> DataFrame:
     """Publish each study level's share of its municipality's students, for one province and year.
 
     Periods are ISO or in one of the ``period_formats``, such as ``dd/MM/yyyy``; other rows are reported in
     ``education_level_shares_undated``. Levels are renamed by ``level_names``, and then the ``excluded_levels`` go.
+    With ``detect_periods`` the format of the remaining periods is found, and the job fails if it is ambiguous.
     """
     rows, path = read_education(spark, data_dir), output_folder(spark, data_dir, output_dir) / "education_level_shares"
+    rows = with_detected_periods(rows, period_formats) if detect_periods else rows
     shares = partial(analyses.category_shares, rows, year, province, level_names, excluded_levels, period_formats)
-    return _publish_with_report(shares, analyses.unreadable_periods(rows, period_formats), path, "undated")
+    return _publish_with_report(shares, analyses.unreadable_periods(rows, period_formats), path, "undated", database)
 
 
 def workbook_education_shares(
@@ -112,8 +138,10 @@ def workbook_education_shares(
     province: str = PROVINCE,
     year: int = REPORT_YEAR,
     period_formats: Sequence[str] = (),
+    detect_periods: bool = False,
     level_names: Mapping[str, str] = SHORT_LEVEL_NAMES,
     excluded_levels: Sequence[str] = NOT_STUDIES,
+    database: str = "",
 ) -> DataFrame:
     """Publish the study-level shares straight from raw workbooks, with the options of ``education_level_shares``.
 
@@ -123,6 +151,7 @@ def workbook_education_shares(
     output = output_folder(spark, data_dir, output_dir)
     files = read_delivery(spark, data_dir, "education_workbooks")
     rows = load_delivery(files, "education_workbooks", output / "workbook_education_rows").accepted
+    rows = with_detected_periods(rows, period_formats) if detect_periods else rows
     shares = partial(analyses.category_shares, rows, year, province, level_names, excluded_levels, period_formats)
     undated = analyses.unreadable_periods(rows, period_formats)
-    return _publish_with_report(shares, undated, output / "workbook_education_shares", "undated")
+    return _publish_with_report(shares, undated, output / "workbook_education_shares", "undated", database)

@@ -4,7 +4,7 @@ A run that stops can simply be started again. It reuses the analyses it had comp
 and settings are the same.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from islario.domain import analyses
+from islario.domain.census import with_detected_periods
 from islario.domain.vocabulary import (
     INCOME_TYPES,
     ISLAND,
@@ -25,11 +26,12 @@ from islario.domain.vocabulary import (
 from islario.functions.numbers import sum_or_zero
 from islario.functions.text import to_text
 from islario.operators.reshape import union_all
-from islario.plans.ingest import DELIVERIES, load_delivery, load_large_income_files
+from islario.plans.editions import DELIVERED_FEATURE_KEY, stored_boundaries, stored_delivery
+from islario.plans.ingest import DELIVERIES, SPLIT_LOADERS, load_delivery
 from islario.runtime.location import Location, PathLike
 from islario.runtime.session import local_table, run_together
 from islario.sinks.editions import Edition, Publication
-from islario.sinks.results import Screened, output_folder
+from islario.sinks.results import output_folder
 from islario.sources.deliveries import delivery_path, read_files
 from islario.sources.inputs import fingerprint
 from islario.sources.tables import (
@@ -57,7 +59,8 @@ class Scope:
     """What the report covers.
 
     ``categories`` are the map's panels. Census periods are ISO or in one of the ``period_formats``. Study levels are
-    renamed by ``level_names``, and then the ``excluded_levels`` are left out.
+    renamed by ``level_names``, and then the ``excluded_levels`` are left out. With ``detect_periods`` the format of
+    the other periods is found from the data, and refused if it is ambiguous.
     """
 
     territory: str = REGION
@@ -68,6 +71,7 @@ class Scope:
     period_formats: Sequence[str] = ()
     level_names: Mapping[str, str] = field(default_factory=SHORT_LEVEL_NAMES.copy)
     excluded_levels: Sequence[str] = NOT_STUDIES
+    detect_periods: bool = False
 
 
 # An island's own edition: a map of two panels, basic schooling as one level, and people who do not study counted in.
@@ -114,29 +118,33 @@ class Report:
         loaded: Location,
         scope: Scope = Scope(),
         resume: bool = False,
-        split_income_files: bool = False,
+        split: Collection[str] = (),
+        stored_map: DataFrame | None = None,
     ) -> "Report":
         """The report on raw files, given by kind of delivery. They are parsed once, into ``loaded``.
 
-        With ``resume``, tables that an earlier attempt made there from the same files are used as they are.
+        With ``resume``, tables that an earlier attempt made there from the same files are used as they are. The
+        files of the kinds in ``split`` are each read by many tasks. A ``stored_map`` of the map files spares them.
         """
         spark = loaded.spark
         version = fingerprint(spark, list(paths.values()))
 
-        def load(kind: str) -> Screened:
+        def load(kind: str) -> DataFrame:
+            if kind == "boundary_files" and stored_map is not None:
+                return stored_map
             # The stamp lies inside the table, so it vanishes when the table is replaced.
             stamp = loaded / kind / "_made_from"
             reusable = resume and stamp.exists() and stamp.read_json() == version
-            if kind == "income_files" and split_income_files and not reusable:
-                table = load_large_income_files(paths[kind], loaded / kind)
+            if kind in split and not reusable:
+                table = SPLIT_LOADERS[kind](paths[kind], loaded / kind)
             else:
                 table = load_delivery(read_files(spark, paths[kind]), kind, loaded / kind, already_stored=reusable)
             if not reusable:
                 stamp.create_json(version)
-            return table
+            return table.accepted
 
         loads = [partial(load, kind) for kind in DELIVERIES]
-        income, register, features, education = (table.accepted for table in run_together(spark, *loads))
+        income, register, features, education = run_together(spark, *loads)
         return cls(
             income.drop("file_id", "file_name", "published_at"),
             register,
@@ -144,7 +152,7 @@ class Report:
             education,
             version,
             scope,
-            feature_key=("file_id", "feature_idx"),
+            feature_key=DELIVERED_FEATURE_KEY,
             education_table="workbook_education_shares",
         )
 
@@ -159,8 +167,10 @@ class Report:
         return f"{self.version} {self.scope}"
 
     def tables(self) -> dict[str, Callable[[], DataFrame]]:
-        """How to compute each table. Nothing runs until one is called, so a completed table costs nothing."""
-        observations, scope = self.observations, self.scope
+        """How to compute each table. None is begun until it is called, so a completed table costs nothing."""
+        observations, education, scope = self.observations, self.education, self.scope
+        if scope.detect_periods:
+            education = with_detected_periods(education, scope.period_formats)
         levels = scope.level_names, scope.excluded_levels
         return {
             "income_trend": partial(analyses.measure_trend, observations, scope.territory),
@@ -172,13 +182,13 @@ class Report:
                 analyses.area_composition, observations, self.territories, scope.island, scope.year
             ),
             self.education_table: partial(
-                analyses.category_shares, self.education, scope.year, scope.province, *levels, scope.period_formats
+                analyses.category_shares, education, scope.year, scope.province, *levels, scope.period_formats
             ),
             "income_trend_undated": partial(analyses.undated_values, observations, scope.territory),
             "income_choropleth_unmappable": partial(
                 analyses.unmappable_observations, observations, scope.year, scope.categories
             ),
-            "education_undated": partial(analyses.unreadable_periods, self.education, scope.period_formats),
+            "education_undated": partial(analyses.unreadable_periods, education, scope.period_formats),
         }
 
     def publish(self, publication: Publication, log_changes: bool = False, carry_over: Sequence[str] = ()) -> Edition:
@@ -241,6 +251,7 @@ def report_full_run(
     year: int = REPORT_YEAR,
     categories: Sequence[str] = INCOME_TYPES,
     period_formats: Sequence[str] = (),
+    detect_periods: bool = False,
     level_names: Mapping[str, str] = SHORT_LEVEL_NAMES,
     excluded_levels: Sequence[str] = NOT_STUDIES,
     income_files: str = "income_files",
@@ -248,19 +259,26 @@ def report_full_run(
     boundary_files: str = "boundary_files",
     education_workbooks: str = "education_workbooks",
     split_income_files: bool = False,
+    split_boundary_files: bool = False,
+    keep_map: bool = False,
 ) -> DataFrame:
     """Run the whole report from raw files and publish its five analyses together.
 
     Each of the four inputs is a file, folder or archive in the data folder, and nothing is written unless all
     exist. The analyses appear in ``<output_dir>/report/current``, and the parsed files and their quarantine in
-    ``<output_dir>/report/loaded``. With ``split_income_files`` each income file is read by many tasks. Returns each
-    analysis's row counts and sum, as read back.
+    ``<output_dir>/report/loaded``. With ``split_income_files`` or ``split_boundary_files`` each such file is read by
+    many tasks. With ``keep_map`` the map is stored, so that later editions neither parse nor shuffle it while its
+    files stay the same. Returns each analysis's row counts and sum, as read back.
     """
     entries = zip(DELIVERIES, (income_files, territory_files, boundary_files, education_workbooks), strict=True)
     paths = {kind: delivery_path(spark, data_dir, entry) for kind, entry in entries}
-    publication = Publication(output_folder(spark, data_dir, output_dir) / "report")
-    scope = Scope(territory, island, province, year, categories, period_formats, level_names, excluded_levels)
-    report = Report.on_files(paths, publication.location / "loaded", scope, publication.has_draft(), split_income_files)
+    output = output_folder(spark, data_dir, output_dir)
+    publication = Publication(output / "report")
+    census = period_formats, level_names, excluded_levels, detect_periods
+    scope = Scope(territory, island, province, year, categories, *census)
+    split = ["income_files"] * split_income_files + ["boundary_files"] * split_boundary_files
+    kept = stored_delivery(paths["boundary_files"], output, split_boundary_files) if keep_map else None
+    report = Report.on_files(paths, publication.location / "loaded", scope, publication.has_draft(), split, kept)
     return describe_edition(report.publish(publication)).drop("attempt")
 
 
@@ -275,18 +293,25 @@ def report_from_tables(
     year: int = REPORT_YEAR,
     categories: Sequence[str] = INCOME_TYPES,
     period_formats: Sequence[str] = (),
+    detect_periods: bool = False,
     level_names: Mapping[str, str] = SHORT_LEVEL_NAMES,
     excluded_levels: Sequence[str] = NOT_STUDIES,
     log_changes: bool = False,
+    keep_map: bool = False,
 ) -> DataFrame:
     """Publish the report from the loaded tables, finishing a stopped run if there is one.
 
     The analyses appear in ``<output_dir>/table_report/current``. ``attempt`` tells which run made each. With
-    ``log_changes``, the edition's log entry counts the rows added and removed since the last edition.
+    ``log_changes``, the edition's log entry counts the rows added and removed since the last edition. With
+    ``keep_map`` the map is stored, so that later editions neither parse nor shuffle it.
     """
-    publication = Publication(output_folder(spark, data_dir, output_dir) / "table_report")
-    scope = Scope(territory, island, province, year, categories, period_formats, level_names, excluded_levels)
+    output = output_folder(spark, data_dir, output_dir)
+    publication = Publication(output / "table_report")
+    census = period_formats, level_names, excluded_levels, detect_periods
+    scope = Scope(territory, island, province, year, categories, *census)
     report = Report.on_tables(spark, data_dir, scope)
+    if keep_map:
+        report = replace(report, features=stored_boundaries(data_dir, output))
     return describe_edition(report.publish(publication, log_changes)).drop("valued_rows")
 
 
