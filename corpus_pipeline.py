@@ -5,6 +5,9 @@ those documents that stay, with their columns unchanged, extra ones included. An
 """
 
 import argparse
+import json
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,9 @@ from islario.runtime.scratch import materialize, scratch_folder, workspace
 from islario.runtime.session import build_session, shuffles_released
 from islario.sinks.results import write_result
 
+# Whole-number target weights by source. The key None stands for all sources that are not listed, together.
+Targets = Mapping[str | None, int] | None
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the folder's labelled documents, rejects. A null text counts as empty."""
@@ -38,9 +44,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return NearDuplicates(threshold=0.75, shingle_words=5).drop(docs)
 
 
-def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources and leave out the surplus of oversized ones. All others stay whole; null is a source."""
-    return mix_sources(docs, tempered_weights(docs))
+def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Targets = None) -> DataFrame:
+    """Interleave the sources at their target ``weights``, until a listed one runs dry. Repeated rows count once.
+
+    Without weights, the targets go by the square roots of the sources' sizes. That leaves out the surplus of oversized
+    sources and keeps whole any that has at most a tenth of the rows; null is a source.
+    """
+    return mix_sources(docs, weights or tempered_weights(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +72,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _stages(weights: Targets) -> list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]]:
+    return [(name, partial(stage, weights=weights) if stage is mix_to_weights else stage) for name, stage in STAGES]
+
+
+def run(spark: SparkSession, sf_dir: str, weights: Targets = None) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet in the shared folder."""
     docs, results, stored = read_documents(spark, sf_dir), scratch_folder(spark), None
-    for _, stage in STAGES:
+    for _, stage in _stages(weights):
         with workspace(spark):
             consumed, stored = stored, materialize(stage(spark, docs, sf_dir), within=results)
         if consumed:
@@ -74,20 +88,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def run_resumable(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+def run_resumable(spark: SparkSession, sf_dir: str, output_dir: str, weights: Targets = None) -> dict[str, DataFrame]:
     """Keep every stage's table in ``output_dir`` under the stage's name, and return them all.
 
     A table appears only once it is whole, and one that is there is not computed again. So the same call finishes a
-    stopped run, and changed documents need a new ``output_dir``. One begun for another data folder is refused.
+    stopped run, and changed documents need a new ``output_dir``. One begun for another data folder or with other
+    ``weights`` is refused.
     """
-    docs, source, output = read_documents(spark, sf_dir), Location(spark, sf_dir).path, Location(spark, output_dir)
+    docs, output = read_documents(spark, sf_dir), Location(spark, output_dir)
+    source = Location(spark, sf_dir).path + (f" at the weights {sorted(weights.items(), key=repr)}" if weights else "")
     origin = output / "_source.json"
     if not output.children():
         origin.create_json(source)
     if not origin.exists() or origin.read_json() != source:
         raise FileExistsError(f"{output} is neither empty nor an earlier run over {source}")
     tables = {}
-    for name, stage in STAGES:
+    for name, stage in _stages(weights):
         if not (output / name).exists():
             with workspace(spark), shuffles_released(spark):
                 write_result(stage(spark, docs, sf_dir), output / name)
@@ -100,8 +116,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="folder for the stages' tables: a new one, or that of a stopped run")
+    parser.add_argument("--weights", type=json.loads, metavar="JSON", help="whole-number target weights by source")
+    parser.add_argument("--others-weight", type=int, default=0, help="shared by the sources that --weights leaves out")
     options = parser.parse_args()
-    for name, table in run_resumable(build_session(), options.data_dir, options.output_dir).items():
+    weights = {**options.weights, None: options.others_weight} if options.weights else None
+    for name, table in run_resumable(build_session(), options.data_dir, options.output_dir, weights).items():
         print(f"{name}: {table.count()} documents")
 
 

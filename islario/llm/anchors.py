@@ -4,18 +4,22 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from islario.llm.ragged import GOLDEN, Ragged, lanes, mix, run_starts
+from islario.llm.ragged import GOLDEN, Ragged, lanes, mix, ranges, run_starts
 
 _WINDOWS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
 class Segments:
-    """For each text the ``hashes`` of its segments' anchors, and where the segments lie among all the texts' bytes."""
+    """For each text the ``hashes`` of its segments' anchors, and where the segments lie among all the texts' bytes.
+
+    A ``tied`` segment has its anchor in several places, so it may hold a repeat all by itself.
+    """
 
     hashes: Ragged
     starts: np.ndarray
     lengths: np.ndarray
+    tied: np.ndarray
 
 
 def _gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -39,27 +43,45 @@ def _least_of_each(hashes: np.ndarray, span: int) -> np.ndarray:
     return keys.astype(np.uint32)
 
 
-def anchored_segments(texts: Ragged, window: int, span: int) -> Segments:
+def _anchor_runs(data: np.ndarray, window: int, span: int, merge_ties: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first window and the anchor of each run of windows, and for every window whether the anchor moves there."""
+    moves = np.zeros(max(len(data) - window + 1, 0), bool)
+    runs = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+    for at in range(0, len(moves), _WINDOWS_AT_ONCE):
+        # One window earlier is looked at too, to see whether its run goes on.
+        start = max(at - 1, 0)
+        hashes = _gram_hashes(data[start : at + _WINDOWS_AT_ONCE + window - 1], window - span + 1)
+        least = _least_of_each(hashes, span)
+        moved = np.flatnonzero(run_starts(least))
+        firsts = moved[run_starts(hashes[least[moved]])] if merge_ties else moved
+        moved, firsts = moved[at - start :], firsts[at - start :]
+        moves[moved + start] = True
+        runs.append((firsts + start, hashes[least[firsts]]))
+    return *map(np.concatenate, zip(*runs, strict=True)), moves
+
+
+def anchored_segments(texts: Ragged, window: int, span: int, merge_ties: bool = False) -> Segments:
     """Group each text's windows of ``window`` bytes by their anchor: the least of the ``span`` grams that fill one.
 
     A segment is the bytes of the consecutive windows, at most ``span``, that have the same anchor at the same place.
     A window's bytes alone decide its anchor, and every window lies in exactly one segment.
+
+    In periodic text the anchor recurs, and would open a segment with every period. With ``merge_ties`` its place does
+    not matter, so such text takes no more segments than any other.
     """
-    count = max(len(texts.values) - window + 1, 0)
-    runs = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
-    for at in range(0, count, _WINDOWS_AT_ONCE):
-        hashes = _gram_hashes(texts.values[at : at + _WINDOWS_AT_ONCE + window - 1], window - span + 1)
-        least = _least_of_each(hashes, span)
-        changed = np.flatnonzero(run_starts(least))
-        runs.append((changed + at, least[changed].astype(np.int64) + at, hashes[least[changed]]))
-    firsts, places, hashes = map(np.concatenate, zip(*runs, strict=True))
-    fresh = run_starts(places)
-    firsts, places, hashes = firsts[fresh], places[fresh], hashes[fresh]
-
-    # The windows were taken over all texts in a row, so those that cross a text's end are clipped away.
-    owners = np.searchsorted(texts.bounds, places, "right") - 1
-    starts = np.maximum(firsts, texts.bounds[owners])
-    lengths = np.minimum(np.append(firsts, count)[1:] + window - 1, texts.bounds[owners + 1]) - starts
-    kept = lengths >= window
-    bounds = np.searchsorted(owners[kept], np.arange(len(texts) + 1))
-    return Segments(Ragged(mix(hashes[kept]), bounds), starts[kept], lengths[kept])
+    run_firsts, run_hashes, moves = _anchor_runs(texts.values, window, span, merge_ties)
+
+    # The windows were taken over all texts in a row, so runs are cut where a text starts and clipped where it ends.
+    firsts = np.sort(np.append(run_firsts, texts.bounds[texts.bounds < len(moves)]), kind="stable")
+    owners = np.searchsorted(texts.bounds, firsts, "right") - 1
+    ends = np.minimum(np.append(firsts, len(moves))[1:], texts.bounds[owners + 1] - window + 1)
+    counts = np.maximum(-((firsts - ends) // span), 0)
+    runs = np.repeat(np.arange(len(firsts)), counts)
+    starts = firsts[runs] + span * ranges(np.zeros_like(counts), counts)
+    windows = np.minimum(ends[runs] - starts, span)
+
+    moves[starts] = False
+    tied = np.logical_or.reduceat(np.append(moves, False), np.column_stack([starts, starts + windows]).ravel())[::2]
+    hashes = mix(run_hashes[np.searchsorted(run_firsts, starts, "right") - 1])
+    bounds = np.searchsorted(owners[runs], np.arange(len(texts) + 1))
+    return Segments(Ragged(hashes, bounds), starts, windows + window - 1, tied)

@@ -1,7 +1,9 @@
 """Handling a corpus whose ids may be null or repeated and whose texts may be null or very long."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from islario.functions.columns import quoted
 from islario.llm.ragged import run_bounds
 from islario.runtime.location import PathLike
+from islario.runtime.scratch import materialize
 from islario.runtime.session import as_schema, set_default, shuffle_width
 from islario.sources.inputs import load_input
 from islario.sources.tables import table_path
@@ -52,12 +55,23 @@ def keep_rows(docs: DataFrame, decisions: DataFrame, *also: str, order_by: str |
     """The documents named by the ``ROW_KEY`` of ``decisions``, with all their columns; ``also`` is as in ``row_key``.
 
     Of rows with one key, the one whose other columns sort first as text stays. ``order_by`` is a column of
-    ``decisions``.
+    ``decisions``, which has each key once. Only keys are grouped beforehand, so just the repeated rows are grouped whole.
+    Without an order, the others meet only the keys that go, and stay in place if Spark can broadcast those.
     """
-    others = F.struct(*(quoted(name) for name in docs.columns if name != "text")).cast("string")
-    keyed = docs.select(*row_key(*also), F.struct(*map(quoted, docs.columns)).alias("row"), others.alias("others"))
-    kept = keyed.groupBy(*ROW_KEY).agg(F.min_by("row", "others").alias("row")).join(decisions, ROW_KEY)
-    return (kept.orderBy(order_by) if order_by else kept).select("row.*")
+    copies = docs.groupBy(*row_key(*also)).count()
+    judged = copies.join(decisions.withColumn("stays", F.lit(True)), ROW_KEY, "left")
+    single = F.expr("stays IS TRUE AND count = 1")
+    listed = materialize(judged.where("stays" if order_by else ~single), repeats=F.expr("bool_or(stays AND count > 1)"))
+
+    order = [order_by] if order_by else []
+    keyed = docs.select(*row_key(*also), F.struct(*map(quoted, docs.columns)).alias("row"))
+    kept = keyed.join(listed.frame.where(single), ROW_KEY) if order else keyed.join(listed.frame, ROW_KEY, "left_anti")
+    kept = kept.select("row", *order)
+    if listed.metrics["repeats"]:
+        others = F.struct(*(F.col("row")[name] for name in docs.columns if name != "text")).cast("string")
+        repeated = keyed.join(listed.frame.where("stays AND count > 1"), ROW_KEY).groupBy(*ROW_KEY, *order)
+        kept = kept.union(repeated.agg(F.min_by("row", others).alias("row")).select("row", *order))
+    return (kept.orderBy(order) if order else kept).select("row.*")
 
 
 def arrow_schema(columns: str) -> pa.Schema:
@@ -101,3 +115,25 @@ def map_batches(
                 yield from pa.table(list(arrays), schema=schema).to_batches()
 
     return df.mapInArrow(mapped, columns)
+
+
+def map_sorted_groups(
+    df: DataFrame, key: str, turn: str, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], columns: str
+) -> DataFrame:
+    """Like ``map_batches``, but ``function`` gets one group at a time, as a stream that is never held whole.
+
+    ``df`` must be partitioned by ``key``. A group's batches each have one ``turn``, ascending. Both are integers.
+    """
+    bound_batches(df.sparkSession)
+    schema = arrow_schema(columns)
+
+    def uniform(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        bounds = np.union1d(*(run_bounds(batch[name].to_numpy()) for name in (key, turn)))
+        return (batch[first:end] for first, end in pairwise(bounds))
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in groupby((part for batch in batches for part in uniform(batch)), lambda part: part[key][0]):
+            for arrays in function(group):
+                yield from pa.table(list(arrays), schema=schema).to_batches()
+
+    return df.sortWithinPartitions(key, turn).mapInArrow(mapped, columns)

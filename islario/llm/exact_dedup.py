@@ -81,7 +81,8 @@ def copy_groups(docs: DataFrame, id_digits: int = 32) -> DataFrame:
 
     Texts are equal if they are identical without ASCII white space; null, empty and blank texts are one group. The
     row with the most characters stays, then the smallest id, a null id last. Repeated rows all count, and exactly
-    one row of a group is ``kept``. Identifiers start with ``id_digits`` hex digits and grow if two chunks clash.
+    one row of a group is ``kept``. Identifiers start with ``id_digits`` hex digits and grow if two chunks clash. An
+    empty table gives no rows.
     """
     return _keyed_groups(docs, id_digits).drop(*ROW_KEY)
 

@@ -2,8 +2,9 @@
 
 Unrelated texts share no shingle, so they are all at distance 1 from any pivot, and no pivot tells them apart. The
 first regions are therefore made without pivots. Two sets can be linked only if they share one of their few rarest
-shingles (the prefix filter), and each connected *neighbourhood* under that relation is a region. Every link between
-different sets is then found by the recursive pivot join of ``metric_join``. Equal sets are merged beforehand.
+shingles (the prefix filter), and each connected *neighbourhood* under that relation is a region. The recursive
+join of ``metric_join`` takes it from there: pivots split the large regions, and those of a few sets, which are most,
+are leaves at once. Equal sets are merged beforehand.
 
 A shingle is compared by a 64-bit hash of its words.
 """
@@ -76,7 +77,7 @@ class NearDuplicates:
 
     ASCII white space separates words. A text that is null or has no word has the empty set and no link, not even
     with its like. Rows with a null or repeated id are documents of their own. ``task_load`` and ``block_bytes`` size
-    the tasks and change no result.
+    the tasks and change no result. An empty table gives no rows.
     """
 
     threshold: float = 0.75

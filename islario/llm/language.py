@@ -3,8 +3,12 @@
 A first contest picks the language family and a second one a language within it. In a contest every two entrants
 have a linear support vector machine of their own, trained on just their texts, so the machines of the second level
 spend all their weight on what tells close relatives apart.
+
+Languages without a listed family are clustered into small ones by their n-gram profiles, and each machine keeps only
+its strongest weights. So the model grows little faster than the number of languages: 150 of them take about 35 MB.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations
@@ -18,7 +22,7 @@ from islario.llm.supervised import Sample, score_texts, training_sample
 
 UNDETERMINED = "und"
 
-# ISO 639-1 codes of related languages. Languages that are not listed form one more family.
+# ISO 639-1 codes of related languages.
 FAMILIES = {
     "baltic": ("lt", "lv"),
     "finnic": ("et", "fi"),
@@ -33,6 +37,8 @@ FAMILIES = {
 _HASHER = NgramHasher(bits=16, char_orders=(1, 2, 3), lower_case=True)
 # Turns a margin into a confidence: 0.5 on the boundary and 0.95 at the edge of the margin.
 _MARGIN_SLOPE = 3.0
+_KEPT_WEIGHTS = 1 << 13
+_PROFILE_WIDTH = 1 << 12
 
 Row = tuple[np.ndarray, np.ndarray]
 
@@ -60,26 +66,37 @@ def fit_svm(rows: Sequence[Row], signs: np.ndarray, cost: float, epochs: int) ->
     return weights
 
 
+def _strongest(weights: np.ndarray) -> Row:
+    columns = np.argpartition(np.abs(weights), -_KEPT_WEIGHTS)[-_KEPT_WEIGHTS:]
+    return columns.astype(np.min_scalar_type(_HASHER.width - 1)), weights[columns]
+
+
 @dataclass(frozen=True)
 class Contest:
-    """One SVM per pair of ``entrants``, in the order of ``combinations``; a positive margin favours the first."""
+    """One sparse SVM per pair of ``entrants``, in the order of ``combinations``; a positive margin favours the first."""
 
     entrants: list[str]
-    machines: list[np.ndarray]
+    machines: list[Row]
 
     @classmethod
     def fit(cls, rows: Sequence[Row], labels: np.ndarray, cost: float, epochs: int) -> "Contest":
         entrants, machines = sorted(set(labels)), []
         for one, other in combinations(entrants, 2):
             own = np.flatnonzero((labels == one) | (labels == other))
-            machines.append(fit_svm([rows[at] for at in own], np.where(labels[own] == one, 1, -1), cost, epochs))
+            signs = np.where(labels[own] == one, 1, -1)
+            machines.append(_strongest(fit_svm([rows[at] for at in own], signs, cost, epochs)))
         return cls(entrants, machines)
 
     def decide(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's winner by duels won, and the confidence of its closest duel, which also breaks ties."""
+        """Each row's winner by duels won, and the confidence of its closest duel, which breaks ties.
+
+        If those are equal too, the entrant that sorts first wins.
+        """
         shape = len(self.entrants), len(rows.columns)
         wins, closest = np.zeros(shape), np.ones(shape)
-        for (one, other), machine in zip(combinations(range(shape[0]), 2), self.machines, strict=True):
+        for (one, other), (columns, weights) in zip(combinations(range(shape[0]), 2), self.machines, strict=True):
+            machine = np.zeros(_HASHER.width, np.float32)
+            machine[columns] = weights
             confidence = 0.5 + 0.5 * np.tanh(rows.dot(machine) * _MARGIN_SLOPE / 2)
             for entrant, own in ((one, confidence), (other, 1 - confidence)):
                 wins[entrant] += own > 0.5
@@ -103,12 +120,32 @@ class LanguageModel:
             places, pending = np.split(pending, [len(rows.columns)])
             families, family_scores = self.families.decide(rows)
             for family in set(families):
-                winners, confidences = self.languages[family].decide(rows)
-                own = families == family
-                languages[places[own]], scores[places[own]] = winners[own], (family_scores * confidences)[own]
+                own = np.flatnonzero(families == family)
+                winners, confidences = self.languages[family].decide(rows.take(own))
+                languages[places[own]], scores[places[own]] = winners, family_scores[own] * confidences
         return languages, scores
 
 
+def cluster_languages(rows: Sequence[Row], languages: Sequence[str]) -> dict[str, str]:
+    """A made-up family for each language, by joining the most similar profiles first.
+
+    A family is full at the size that makes the machines of both levels together fewest.
+    """
+    names, owners = np.unique(np.array(languages, object), return_inverse=True)
+    profiles = np.zeros((len(names), _PROFILE_WIDTH), np.float32)
+    for owner, (columns, values) in zip(owners, rows, strict=True):
+        profiles[owner] += np.bincount(columns % _PROFILE_WIDTH, values, _PROFILE_WIDTH)
+    profiles /= np.linalg.norm(profiles, axis=1, keepdims=True)
+
+    pairs, full = np.triu_indices(len(names), 1), math.ceil((2 * len(names)) ** (1 / 3))
+    members = [[at] for at in range(len(names))]
+    for one, other in np.transpose(pairs)[np.argsort(-(profiles @ profiles.T)[pairs], kind="stable")]:
+        if members[one] is not members[other] and len(joined := members[one] + members[other]) <= full:
+            for at in joined:
+                members[at] = joined
+    return {name: f"like {names[min(own)]}" for name, own in zip(names, members, strict=True)}
+
+
 def fit_language_model(
     sample: Sample, families: Mapping[str, Sequence[str]], cost: float, epochs: int
 ) -> LanguageModel:
@@ -117,7 +154,10 @@ def fit_language_model(
     usable = [at for at, text in enumerate(sample.texts) if _has_letter(text)]
     rows = [row for portion in _unit_rows([sample.texts[at] for at in usable]) for row in portion]
     languages = np.array([sample.labels[at] for at in usable], object)
-    kin = np.array([family_of.get(language.partition("-")[0].lower(), "other") for language in languages], object)
+    kin = np.array([family_of.get(language.partition("-")[0].lower()) for language in languages], object)
+    unlisted = np.flatnonzero([family is None for family in kin])
+    found = cluster_languages([rows[at] for at in unlisted], languages[unlisted])
+    kin[unlisted] = [found[language] for language in languages[unlisted]]
     within = {}
     for family in set(kin):
         own = np.flatnonzero(kin == family)
@@ -141,6 +181,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row's ``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1, from its whole text alone.
 
     A text that is null or has no letter is ``'und'`` with score 0, and so is every text if the model saw no language.
+    Repeated rows are each answered, very long texts are read in slices, and an empty table gives no rows.
     """
 
     def predict(texts: list[bytes]) -> list[pa.Array]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from islario.llm.corpus import ROW_KEY, row_key, whole_text
 from islario.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
 from islario.operators.joins import join_summary
+from islario.runtime.scratch import materialize
 from islario.runtime.session import local_table
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -40,7 +41,8 @@ def _template_table(spark: SparkSession, templates: Sequence[Template], k: int)
 def _votes(docs: DataFrame, templates: DataFrame, k: int, margin: int) -> DataFrame:
     """Per diagonal, the template ``offsets`` that voted for it and the text's words around it.
 
-    These words come along so that verification needs no shuffle of whole texts.
+    These words come along so that verification needs no shuffle of whole texts. So does the text's own length,
+    ``text_words``, for which every text has a row, with a null template if need be.
     """
     widths = [row.width for row in templates.select("width").distinct().collect()] or [k]
     own_hash = F.coalesce(*(F.when(F.col("width") == width, _gram_hash(width)) for width in widths))
@@ -51,10 +53,11 @@ def _votes(docs: DataFrame, templates: DataFrame, k: int, margin: int) -> DataFr
     # The outer form keeps the optimiser from repeating the tokenisation in a filter for empty arrays.
     placed = worded.select("*", F.posexplode_outer("words").alias("at", "word"))
     grams = placed.withColumn("gram", F.explode(F.array(*map(_gram_hash, widths))))
-    hits = grams.join(F.broadcast(known), "gram").withColumn("diagonal", F.expr("at - offset"))
+    hits = grams.join(F.broadcast(known), "gram", "left").where("template IS NOT NULL OR zeroifnull(at) = 0")
+    hits = hits.withColumns({"diagonal": F.expr("at - offset"), "text_words": F.size("words")})
     around = F.slice("words", F.greatest(F.col("diagonal") - margin, F.lit(0)) + 1, F.col("n_words") + 2 * margin)
     surrounded = hits.withColumn("context", F.concat_ws(" ", around))
-    return surrounded.groupBy(*_MATCH, "diagonal", "context").agg(F.collect_set("offset").alias("offsets"))
+    return surrounded.groupBy(*_MATCH, "text_words", "diagonal", "context").agg(F.collect_set("offset").alias("offsets"))
 
 
 def _merge_diagonals(votes: DataFrame, templates: DataFrame, drift: int) -> DataFrame:
@@ -74,10 +77,12 @@ def _merge_diagonals(votes: DataFrame, templates: DataFrame, drift: int) -> Data
 
 def _verified_spans(
     docs: DataFrame, templates: Sequence[Template], k: int, drift: int, min_votes: float, min_similarity: float
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """The spans, and each text's ``n_words``."""
     margin = 2 * drift
     table = _template_table(docs.sparkSession, templates, k)
-    bands = _merge_diagonals(_votes(docs, table, k, margin), table, drift).join(F.broadcast(table), "template")
+    votes = materialize(_votes(docs, table, k, margin)).frame
+    bands = _merge_diagonals(votes, table, drift).join(F.broadcast(table), "template")
     elected = bands.where(f"votes >= IF(exact, 1, {min_votes}) * (n_words - width + 1)")
     context_start = f"greatest(best.diagonal - {margin}, 0)"
     started = elected.withColumn("start", F.expr(f"greatest(first_hit, {context_start})").cast("long"))
@@ -85,9 +90,10 @@ def _verified_spans(
     found, wanted = F.concat_ws(" ", "span"), F.concat_ws(" ", "words")
     similarity = 1 - F.levenshtein(found, wanted) / F.greatest(F.length(found), F.length(wanted))
     compared = started.withColumn("span", F.expr(span)).withColumn("similarity", similarity)
-    return compared.where(f"similarity >= IF(exact, 1, {min_similarity})").selectExpr(
+    spans = compared.where(f"similarity >= IF(exact, 1, {min_similarity})").selectExpr(
         *ROW_KEY, "doc_id", "label", "base", "start", "size(span) AS n_words", "similarity"
     )
+    return spans, votes.groupBy(*ROW_KEY).agg(F.max("text_words").alias("n_words"))
 
 
 def license_spans(
@@ -105,7 +111,7 @@ def license_spans(
     distance of the span is at least ``min_similarity``. Null and empty texts have no spans; those of a repeated row
     are listed once. The templates are broadcast, and no group is larger than one text's hits.
     """
-    return _verified_spans(docs, templates, k, drift, min_votes, min_similarity).drop(*ROW_KEY)
+    return _verified_spans(docs, templates, k, drift, min_votes, min_similarity)[0].drop(*ROW_KEY)
 
 
 def scan_licenses(
@@ -120,9 +126,9 @@ def scan_licenses(
 
     ``n_words`` is the length of the text. ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the
     places of the base phrases, ``labels`` lists all labels and ``score`` is the best similarity. Without a find the
-    positions are null, the lists empty and the score 0.
+    positions are null, the lists empty and the score 0. An empty table gives no rows.
     """
-    spans = _verified_spans(docs, templates, k, drift, min_votes, min_similarity)
+    spans, lengths = _verified_spans(docs, templates, k, drift, min_votes, min_similarity)
     found = spans.groupBy(*ROW_KEY).agg(
         F.expr("count_if(base) AS n_base"),
         F.expr("min(start) FILTER (WHERE base) AS first_word"),
@@ -131,8 +137,7 @@ def scan_licenses(
         F.expr("collect_set(label) AS labels"),
         F.expr("max(similarity) AS score"),
     )
-    counted = docs.select("doc_id", *row_key(), F.regexp_count(whole_text(), F.lit(_WORD)).alias("n_words"))
-    return join_summary(counted, found, ROW_KEY, "left").selectExpr(
+    return join_summary(docs.select("doc_id", *row_key()), lengths.join(found, ROW_KEY, "left"), ROW_KEY).selectExpr(
         "doc_id",
         "bigint(n_words) AS n_words",
         "zeroifnull(n_base) AS n_base",

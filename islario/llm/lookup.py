@@ -5,36 +5,35 @@ about its distinct items only, in one packed row. So an item that fills a third
 block. The shards answer, and the answers are joined back to the blocks. The texts cross one shuffle, compressed,
 which the asking and the joining both read.
 
-If every block of a huge corpus asked every shard, packs would shrink to single items, and the shard of a common item
-would hear from millions of blocks. So no task talks to more than ``FAN_OUT`` others. Questions travel as in a
-butterfly network: a *relay* merges those of a few askers about a range of shards, and passes their distinct items on
-to narrower ranges. The last hop ends at the shards, and the answers take the same way back.
+The shard of a common item hears from every block. So a shard never holds its questions: Spark's sort shows them to it
+twice, batch by batch, first to build the shard's table of distinct items and then to answer from it.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise, starmap
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from islario.llm.corpus import ROW_KEY, arrow_schema, map_batches, row_key, text_bytes
+from islario.llm.corpus import ROW_KEY, arrow_schema, map_batches, map_sorted_groups, row_key, text_bytes
 from islario.llm.ragged import Ragged, bounds_of, run_bounds
 
 BLOCK_BYTES = 8 << 20
-# With blocks of that size, one hop serves 32 GiB of text and two serve 128 TiB.
-FAN_OUT = 4096
 # Beyond so many blocks, a task takes several, one after the other.
 _MAX_TASKS = 1 << 17
 # What a row weighs in a block besides its text.
 _ROW_BYTES = 100
 # Higher levels shrink the shuffles by little more and cost far more time.
 _COMPRESSION_LEVEL = 6
+_MOST = 0xFFFFFFFF
+_TALLIES_AT_ONCE = 1 << 21
 TEXT_COLUMNS = "doc_id long, _id long, _hash long, copies long"
 
 
@@ -55,16 +54,14 @@ class Items:
     pack: Callable[[int, int], bytes]
 
 
-class Inquiry(Protocol):
-    """The questions that reached one relay or shard, merged into their distinct ``items``."""
+class Shard(Protocol):
+    """One shard of a corpus-wide table."""
 
-    items: Items
+    def add(self, questions: list[bytes]) -> None:
+        """Take in the items of some questions."""
 
-    def look_up(self) -> Iterable[bytes]:
-        """A shard's answer to each question."""
-
-    def hand_back(self, answers: list[bytes]) -> Iterable[bytes]:
-        """A relay's answer to each question, from the ``answers`` that it got about its items, in their order."""
+    def answers(self, questions: list[bytes]) -> Iterable[bytes]:
+        """The answer to each question, once all have been added."""
 
 
 def keyed_texts(docs: DataFrame, numbered_by: str | None = None) -> DataFrame:
@@ -104,85 +101,58 @@ def _merge_and_compress(batch: pa.RecordBatch) -> Iterator[list]:
     yield [rows["doc_id"], rows["_id"], rows["_hash"], merged["copies_sum"], _deflate(rows["text"].to_pylist())]
 
 
-def hop_strides(shards: int) -> list[int]:
-    """For each of the fewest hops that stay within ``FAN_OUT``, the number of shards that one receiver stands for."""
-    hops = 1
-    while FAN_OUT**hops < shards:
-        hops += 1
-    radix = next(radix for radix in range(1, FAN_OUT + 1) if radix**hops >= shards)
-    return [radix**hop for hop in reversed(range(hops))]
-
-
-def receivers_of(asker: int, shards: np.ndarray, stride: int) -> np.ndarray:
-    """Whom to ask about each shard: its leading digits, followed by the asker's trailing ones."""
-    return shards // stride * stride + asker % stride
-
-
 def look_up(
     texts: DataFrame,
     ask: Callable[[Block], Items],
-    merge: Callable[[list[bytes], int], Inquiry],
+    new_shard: Callable[[], Shard],
     finish: Callable[[Block, list[bytes]], Sequence],
     columns: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Exchange questions and answers about the items of ``keyed_texts``.
 
-    ``ask`` gives a block's items, and ``merge`` the inquiry for some questions and the number of shards. ``finish``
-    gets the block again with the answers about its items, in their order, and gives the arrays of ``columns``.
-    Items must not depend on the order of rows or questions, which a retried task may change.
+    ``ask`` gives a block's items. ``finish`` gets the block again with the answers about its items, in their order, and
+    gives the arrays of ``columns``. Items must not depend on the order of rows, which a retried task may change.
     """
     spark = texts.sparkSession
     weight = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     count = max(math.ceil(weight / block_bytes), spark.sparkContext.defaultParallelism)
-    packed = "asker int, receiver int, pack binary"
+    packed = "block int, shard int, pack binary"
     pack_schema, result_schema = arrow_schema(packed), arrow_schema(columns)
 
-    def dealt(rows: DataFrame, by: str) -> GroupedData:
-        return rows.repartitionById(min(count, _MAX_TASKS), by).groupBy(by)
+    def dealt(rows: DataFrame, by: str) -> DataFrame:
+        return rows.repartitionById(min(count, _MAX_TASKS), by)
 
     def unpack(rows: pa.Table) -> Block:
         inflated = Ragged.from_binary(pa.array(_inflate(rows["text"]), pa.large_binary()))
         return Block(rows.drop_columns(["text", "block"]), inflated, count)
 
-    def inquiry(asked: pa.Table) -> Inquiry:
-        return merge(_inflate(asked["pack"]), count)
-
-    def questions(asker: int, items: Items, stride: int) -> pa.Table:
+    def asking(key: tuple, rows: pa.Table) -> pa.Table:
+        items = ask(unpack(rows))
         _return_freed_memory()
-        receivers = receivers_of(asker, items.shards.astype(np.int32), stride)
-        runs = run_bounds(receivers)
+        runs = run_bounds(items.shards)
         packs = _deflate(starmap(items.pack, pairwise(runs)))
-        return pa.table([np.full(len(packs), asker), receivers[runs[:-1]], packs], schema=pack_schema)
+        return pa.table([pa.repeat(key[0], len(packs)), items.shards[runs[:-1]], packs], schema=pack_schema)
 
-    def replies(asked: pa.Table, answers: Iterable[bytes]) -> pa.Table:
-        return pa.table([asked["asker"], asked["receiver"], _deflate(answers)], schema=pack_schema)
-
-    def in_order(answers: pa.Table) -> list[bytes]:
-        return _inflate(answers.sort_by("receiver")["pack"])
-
-    def handing_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
-        return replies(asked, inquiry(asked).hand_back(in_order(answers)))
-
-    def answered(askers: GroupedData, items: Callable[[pa.Table], Items], stride: int, *finer: int) -> GroupedData:
-        sent = askers.applyInArrow(lambda key, rows: questions(key[0].as_py(), items(rows), stride), packed)
-        receivers = dealt(sent, "receiver")
-        if finer:
-            relayed = receivers.cogroup(answered(receivers, lambda asked: inquiry(asked).items, *finer))
-            back = relayed.applyInArrow(handing_back, packed)
-        else:
-            back = receivers.applyInArrow(lambda asked: replies(asked, inquiry(asked).look_up()), packed)
-        return dealt(back, "asker")
+    def answering(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        shard = new_shard()
+        for batch in batches:
+            if batch["turn"][0].as_py() == 0:
+                shard.add(_inflate(batch["pack"]))
+            else:
+                yield [batch["block"], batch["shard"], _deflate(shard.answers(_inflate(batch["pack"])))]
 
     def finishing(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        result = pa.table(list(finish(unpack(rows), in_order(answers))), schema=result_schema)
+        in_order = _inflate(answers.sort_by("shard")["pack"])
+        result = pa.table(list(finish(unpack(rows), in_order)), schema=result_schema)
         _return_freed_memory()
         return result
 
     compressed = map_batches(texts, _merge_and_compress, f"{TEXT_COLUMNS}, text binary")
-    blocks = dealt(compressed.withColumn("block", F.expr(f"int(pmod(_hash, {count}))")), "block")
-    answers = answered(blocks, lambda rows: ask(unpack(rows)), *hop_strides(count))
-    return blocks.cogroup(answers).applyInArrow(finishing, columns)
+    blocks = dealt(compressed.withColumn("block", F.expr(f"int(pmod(_hash, {count}))")), "block").groupBy("block")
+    twice = dealt(blocks.applyInArrow(asking, packed), "shard").withColumn("turn", F.expr("explode(array(0, 1))"))
+    answers = map_sorted_groups(twice, "shard", "turn", answering, packed)
+    return blocks.cogroup(dealt(answers, "block").groupBy("block")).applyInArrow(finishing, columns)
 
 
 class Fingerprinted(Protocol):
@@ -196,28 +166,37 @@ def _counter_keys(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(shards) >> 32 << 32) | (hashes & np.uint64(0xFFFFFFFF))
 
 
-def _tallied(keys: np.ndarray, counts: np.ndarray) -> Items:
-    tallies = np.array([keys >> 32, keys, np.minimum(counts, 0xFFFFFFFF)], np.uint32)
-    return Items(tallies[0], lambda first, end: tallies[:, first:end].tobytes())
+class _Counts:
+    """A ``Shard`` that adds up tallies: two rows of 32 bits, which name counters and give their counts."""
 
+    def __init__(self):
+        self.summed, self.waiting = np.empty((2, 0), np.uint32), []
 
-class _Counts:
-    """An ``Inquiry`` that adds up the tallies of each counter."""
+    @staticmethod
+    def _tallies(questions: list[bytes]) -> np.ndarray:
+        return np.hstack([np.frombuffer(question, np.uint32).reshape(2, -1) for question in questions])
+
+    def _sum_up(self) -> np.ndarray:
+        counters, counts = np.hstack([self.summed, *self.waiting]).astype(np.uint64)
+        ordered = np.sort(counters << 32 | counts)
+        firsts = run_bounds(ordered >> 32)[:-1]
+        totals = np.minimum(np.add.reduceat(ordered & np.uint64(_MOST), firsts), _MOST)
+        self.summed, self.waiting = np.array([ordered[firsts] >> 32, totals], np.uint32), []
+        return self.summed
 
-    def __init__(self, questions: list[bytes]):
-        tallies = [np.frombuffer(question, np.uint32).reshape(3, -1) for question in questions]
-        shards, bits, counts = np.concatenate(tallies, axis=1)
-        keys, self.places = np.unique(shards.astype(np.uint64) << 32 | bits, return_inverse=True)
-        self.totals = np.minimum(np.bincount(self.places, counts), 0xFFFFFFFF).astype(np.uint32)
-        self.bounds = bounds_of([tally.shape[1] for tally in tallies])
-        self.items = _tallied(keys, self.totals)
+    @cached_property
+    def _table(self) -> np.ndarray:
+        return self._sum_up()
 
-    def look_up(self) -> Iterator[bytes]:
-        return self.hand_back([self.totals.tobytes()])
+    def add(self, questions: list[bytes]) -> None:
+        self.waiting.append(self._tallies(questions))
+        if sum(tallies.shape[1] for tallies in self.waiting) > _TALLIES_AT_ONCE:
+            self._sum_up()
 
-    def hand_back(self, answers: list[bytes]) -> Iterator[bytes]:
-        totals = np.frombuffer(b"".join(answers), np.uint32)[self.places]
-        return (totals[first:end].tobytes() for first, end in pairwise(self.bounds))
+    def answers(self, questions: list[bytes]) -> Iterator[bytes]:
+        counters, totals = self._table
+        found = totals[np.searchsorted(counters, self._tallies(questions)[0])]
+        return (found[first:end].tobytes() for first, end in pairwise(bounds_of([len(one) // 8 for one in questions])))
 
 
 def with_corpus_counts[T: Fingerprinted](
@@ -239,11 +218,12 @@ def with_corpus_counts[T: Fingerprinted](
         repeated = hashes.take(np.flatnonzero(copies > 1))
         further = np.repeat(copies[copies > 1] - 1, repeated.lengths)
         np.add.at(counts, np.searchsorted(keys, _counter_keys(repeated.values, block.shards)), further)
-        return _tallied(keys, counts)
+        tallies = np.array([keys, np.minimum(counts, _MOST)], np.uint64).astype(np.uint32)
+        return Items(keys >> 32, lambda first, end: tallies[:, first:end].tobytes())
 
     def counted(block: Block, answers: list[bytes]) -> Sequence:
         found = fingerprint(block.texts)
         _, places = np.unique(_counter_keys(found.hashes.values, block.shards), return_inverse=True)
         return finish(block, found, np.frombuffer(b"".join(answers), np.uint32)[places])
 
-    return look_up(texts, ask, lambda questions, _: _Counts(questions), counted, columns, block_bytes)
+    return look_up(texts, ask, _Counts, counted, columns, block_bytes)

@@ -120,7 +120,7 @@ def build_manifest(
     groups = _Forest.grow(with_id_ranks(leaves, "tree", "doc_id", "position", ties=["node"]), sizes, tier_levels)
 
     subroots = number_rows(groups.tops(), ["tree"], "position").selectExpr("position", "node", "tree AS payload")
-    subroots = subroots.withColumn("tree", F.lit("all"))
+    subroots = materialize(subroots.withColumn("tree", F.lit("all"))).frame
     whole = _Forest.grow(subroots, subroots.groupBy("tree").count(), tier_levels)
     root = whole.tops().agg(F.max("node")).first()[0]
     to_root = whole.proofs(whole.tops().selectExpr("tree", f"CAST(array() AS {PROOF_TYPE}) AS proof"))

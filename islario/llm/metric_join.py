@@ -1,8 +1,9 @@
 """The recursive Jaccard join across tasks (after Silva and Reed, "Exploiting MapReduce-based similarity joins", 2012).
 
 A region that fits a task is joined there. A larger one is split around pivots, slice by slice, and its parts are
-regions of the next pass. A region that pivots cannot make smaller, such as one crowd of near copies, is covered by
-tiles: pairs of slices, each of which fits a task.
+regions of the next pass. Pivots cannot make a region smaller if all its sets are about equally far apart. If few of
+its sets are *loose*, that is, not linked to the pivot, as in a crowd of near copies, it is covered by tiles: pairs of
+slices, each of which fits a task. If many are, as among form letters, they meet on their rarest elements instead.
 """
 
 from collections.abc import Iterator
@@ -13,20 +14,27 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from islario.llm.corpus import arrow_schema, map_batches
 from islario.llm.ragged import Ragged, run_bounds
 from islario.llm.voronoi import PIVOTS, PROGRESS, Overlaps, RegionJoin, choose_pivots, is_link, regions_of
-from islario.runtime.scratch import materialize
+from islario.operators.joins import join_summary
+from islario.runtime.scratch import Stored, materialize
+from islario.runtime.session import shuffle_width
 
 TASK_LOAD = 1 << 20
+_LEAST_LOAD = 1 << 17
+# Tiles copy every set twice for each task's worth of loose ones. Beyond this many, counting elements is cheaper.
+_LOOSE_TASKS = 4
 # What a set adds to a task's load besides its elements.
 _SET_LOAD = 100
 _LINKS_AT_ONCE = 1 << 16
 # A member's hub is its region's pivot, if the two are linked. Its parent is the load of the region that was split.
 _MEMBER = "region long, node long, elements binary, shared long, load long, hub long, parent long"
+_LOOSE = "sum(IF(hub IS NULL, load, 0)) AS loose"
+_CELL_COLUMNS = "region long, node long, element long"
 _JOINED = ["region", "node", "elements", "hub"]
 
 
@@ -45,6 +53,11 @@ def _assign(rows: pa.Table, threshold: Fraction, spanning: bool) -> list:
     return [*copied.select(["region", "node", "elements", "shared", "load"]).columns, hubs, copied["total"], parts]
 
 
+def _each_element(batch: pa.RecordBatch) -> Iterator[list]:
+    sets = Ragged.from_binary(batch["elements"], np.int64)
+    yield [*batch.select(["region", "node"]).take(sets.owners()).columns, sets.values]
+
+
 def _join_regions(batch: pa.RecordBatch, threshold: Fraction, spanning: bool) -> Iterator[np.ndarray]:
     sets, nodes = Ragged.from_binary(batch["elements"], np.uint64), batch["node"].to_numpy()
     classes = np.array(batch["hub"].fill_null(batch["node"]))
@@ -80,36 +93,76 @@ class MetricJoin:
         """
         load = f"bigint(octet_length(elements) DIV 8 + {_SET_LOAD}) AS load"
         unplaced = "bigint(NULL) AS hub", "bigint(NULL) AS parent"
-        members, ready = sets.selectExpr("region", "node", "elements", "shared", load, *unplaced), []
-        # A set that shares too little even for its region's smallest set has no partner there.
-        wanted, whole = self.threshold.as_integer_ratio()
-        hopeful = f"shared * {wanted + whole} >= {wanted} * (load + lightest - {2 * _SET_LOAD})"
+        members, ready, spokes = sets.selectExpr("region", "node", "elements", "shared", load, *unplaced), [], []
         for depth in count():
-            members = materialize(members).frame
+            stored = materialize(members, load=F.sum("load"))
+            members, room = stored.frame, self._room(stored)
+            spokes.append(members.where("hub != node").select("node", "hub"))
             totals = members.groupBy("region").agg(
                 F.expr("count(*) AS sets"),
                 F.expr("sum(load) AS total"),
                 F.expr("min(load) AS lightest"),
-                F.expr("sum(IF(hub IS NULL, load, 0)) AS loose"),
+                F.expr(_LOOSE),
                 F.expr(f"coalesce(sum(load) > {PROGRESS} * max(parent), false) AS stuck"),
             )
-            large = materialize(totals.where(f"total > {self.task_load} AND sets > 2"), stuck=F.count_if("stuck"))
+            scattered = F.expr(f"stuck AND loose > {_LOOSE_TASKS * room}")
+            kinds = {"stuck": F.count_if("stuck"), "scattered": F.count_if(scattered)}
+            large = materialize(totals.where(f"total > {room} AND sets > 2"), **kinds)
             ready.append(members.join(large.frame, "region", "left_anti").select(*_JOINED))
-            crowd = members.join(large.frame, "region").where(hopeful)
+            crowd, onward = members.join(large.frame, "region").where(self._hopeful("shared")), []
+            untiled = crowd.where("stuck")
+            if large.metrics["scattered"]:
+                buckets = self._rare_element_buckets(crowd.where(scattered))
+                untiled = untiled.join(buckets.select("region").distinct(), "region", "left_anti")
+                moved = {"region": F.col("bucket"), "parent": F.col("total")}
+                onward.append(crowd.join(buckets, ["region", "node"]).withColumns(moved).select(*members.columns))
             if large.metrics["stuck"]:
-                ready.append(self._tiles(crowd.where("stuck")))
-            if large.rows == large.metrics["stuck"]:
+                ready.append(self._tiles(untiled, room))
+            if large.rows > large.metrics["stuck"]:
+                onward.append(self._split(crowd.where("NOT stuck"), depth, room))
+            if not onward:
                 break
-            members = self._split(crowd.where("NOT stuck"), depth)
+            members = reduce(DataFrame.unionByName, onward)
 
         regions = reduce(DataFrame.unionByName, ready)
         join = partial(_join_regions, threshold=self.threshold, spanning=self.spanning)
-        joined = map_batches(regions.where("region IS NOT NULL"), join, "a long, b long", grouped_by="region")
-        return joined.union(regions.where("hub != node").select("node", "hub"))
+        return reduce(DataFrame.union, spokes, map_batches(regions, join, "a long, b long", grouped_by="region"))
+
+    def _room(self, members: Stored) -> int:
+        """The load of a task: its share of this pass, within what it can hold and what is worth another pass."""
+        share = (members.metrics["load"] or 0) // shuffle_width(members.frame.sparkSession)
+        return min(max(share, _LEAST_LOAD), self.task_load)
 
-    def _split(self, members: DataFrame, depth: int) -> DataFrame:
+    def _hopeful(self, common: str) -> str:
+        """Whether so many ``common`` elements could link a set with the smallest of its region."""
+        wanted, whole = self.threshold.as_integer_ratio()
+        return f"{common} * {wanted + whole} >= {wanted} * (load + lightest - {2 * _SET_LOAD})"
+
+    def _rare_element_buckets(self, members: DataFrame) -> DataFrame:
+        """Each ``node``'s ``bucket``s, in every ``region`` where those leave markedly fewer pairs than tiles do.
+
+        Elements with the same holders are one *trait*, and traits are ordered by their rarity in the region. The first
+        trait that two linked sets share leaves enough elements after it for the link, so a set joins only such traits.
+        """
+        cells = map_batches(members.select("region", "node", "elements"), _each_element, _CELL_COLUMNS)
+        holders = F.expr("bit_xor(xxhash64(region, node)) AS bucket"), F.expr("count(*) AS holders")
+        traits = cells.groupBy("region", "element").agg(*holders).where("holders > 1")
+        traits = traits.groupBy("region", "bucket", "holders")
+        traits = traits.agg(F.min("element").alias("element"), F.count("*").alias("size"))
+        held = join_summary(cells, traits, ["region", "element"]).join(members.drop("elements"), ["region", "node"])
+        commonest_first = Window.partitionBy("region", "node").orderBy(F.desc("holders"), "bucket")
+        ranked = held.withColumn("onward", F.sum("size").over(commonest_first))
+        joined = materialize(ranked.where(self._hopeful("onward"))).frame
+
+        sizes = joined.groupBy("region", "bucket", F.expr("double(loose) * total AS pairs"))
+        sizes = materialize(sizes.agg(F.expr(_LOOSE), F.sum("load").alias("total")).where("loose > 0")).frame
+        better = sizes.groupBy("region", "pairs").agg(F.expr("sum(double(loose) * total) AS left"))
+        useful = sizes.join(better.where(f"left <= {PROGRESS} * pairs"), "region", "left_semi")
+        return joined.join(useful, ["region", "bucket"], "left_semi").select("region", "node", "bucket")
+
+    def _split(self, members: DataFrame, depth: int, room: int) -> DataFrame:
         """Send every slice of a region the same few candidates, from which all slices choose the same pivots."""
-        slices = f"least(sets, ceil(total / {self.task_load}))"
+        slices = f"least(sets, ceil(total / {room}))"
         own = members.withColumns({"slice": F.expr(f"pmod(xxhash64(node), {slices})"), "candidate": F.lit(False)})
         drawn = members.where(f"pmod(xxhash64({depth}, node), sets) < {PIVOTS}").withColumn("candidate", F.lit(True))
         offered = drawn.withColumn("slice", F.expr(f"explode(sequence(0L, {slices} - 1))"))
@@ -119,15 +172,15 @@ class MetricJoin:
         assigned = assigned.applyInArrow(lambda rows: pa.table(assign(rows), schema=schema), columns)
         return assigned.withColumn("region", F.xxhash64("region", "part")).drop("part")
 
-    def _tiles(self, members: DataFrame) -> DataFrame:
+    def _tiles(self, members: DataFrame, room: int) -> DataFrame:
         """Pair each slice of loose members with every slice. Members with a hub need not meet one another."""
-        half = max(1, self.task_load // 2)
+        half = max(1, room // 2)
         counts = {
             "loose": F.expr(f"least(sets, ceil(loose / {half}))"),
             "settled": F.expr(f"least(sets, ceil((total - loose) / {half}))"),
         }
         own = F.expr("IF(hub IS NULL, pmod(xxhash64(node), loose), loose + pmod(xxhash64(node), settled))")
         partners = F.expr("CASE WHEN loose > 0 THEN sequence(0L, IF(hub IS NULL, loose + settled, loose) - 1) END")
-        paired = members.withColumns(counts).withColumn("own", own).withColumn("other", F.explode_outer(partners))
-        tile = F.expr("IF(other IS NULL, NULL, xxhash64(region, least(own, other), greatest(own, other)))")
+        paired = members.withColumns(counts).withColumn("own", own).withColumn("other", F.explode(partners))
+        tile = F.expr("xxhash64(region, least(own, other), greatest(own, other))")
         return paired.withColumn("region", tile).select(*_JOINED)

@@ -16,7 +16,7 @@ the schedule is the same wherever it is cut.
 
 import heapq
 from collections.abc import Iterator, Mapping
-from itertools import accumulate, islice
+from itertools import islice
 from numbers import Integral
 
 import numpy as np
@@ -42,19 +42,18 @@ def _distinct_rows(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", *row_key("source")).distinct()
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
-    """Each ``source`` with a ``quota`` that holds back oversized sources and asks no source for more than it has.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, free_share: float = 0.1) -> DataFrame:
+    """Each ``source`` with a ``quota`` in proportion to ``size ** exponent``, but never above its size.
 
-    A source ``r`` times as large as that of the median document counts as ``r ** exponent`` times as large. Smaller
-    sources keep their size, however rare they are. Null is a source, and repeated rows count once, as in the mixture.
+    The budget that is shared out is the size of the corpus, so equal sources stay whole. It is raised if it would cut a
+    source that holds no more than ``free_share`` of the rows, as it would beside a long tail of tiny ones. Quotas
+    change smoothly with the sizes. Null is a source, and repeated rows count once, as in the mixture.
     """
-    counts = materialize(_distinct_rows(docs).groupBy("source").count(), total=F.sum("count"))
-    # The sources of n documents have fewer than sqrt(2 * n) different sizes.
-    held = dict(sorted(counts.frame.groupBy("count").agg(F.sum("count")).collect()))
-    ascending = zip(held, accumulate(held.values()), strict=True)
-    typical = next((size for size, reached in ascending if 2 * reached >= counts.metrics["total"]), 1)
-    quota = F.least("count", F.ceil(typical * (F.col("count") / typical) ** exponent))
-    return counts.frame.select("source", quota.alias("quota"))
+    tempered = F.col("count") ** exponent
+    counts = materialize(_distinct_rows(docs).groupBy("source").count(), total=F.sum("count"), tempered=F.sum(tempered))
+    total, weight = (counts.metrics[name] or 1 for name in ("total", "tempered"))
+    rate = max(total / weight, (free_share * total) ** (1 - exponent))
+    return counts.frame.select("source", F.least("count", F.ceil(rate * tempered)).alias("quota"))
 
 
 def _ceil_div(dividend: int, divisor: int) -> int:
@@ -185,10 +184,12 @@ def _keyed_schedule(docs: DataFrame, weights: Weights, block_size: int, seed: in
     sizes = rows.groupBy("owner").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     owners = number_rows(sizes.join(targets, "owner"), ["owner"], "seat", partition_by=["lane"])
 
-    lanes = owners.groupBy("lane", "weight").agg(F.count("*").alias("seats"), F.max("blocks").alias("blocks")).collect()
+    lanes = owners.groupBy("lane", "weight").agg(F.count("*").alias("seats"), F.min("blocks").alias("blocks")).collect()
     shares, seats = {row.lane: row.weight for row in lanes}, {row.lane: row.seats for row in lanes}
     length = _cycle_length(shares, seats)
-    last_deadline = max((_ceil_div((row.blocks + 1) * length, row.weight) for row in lanes), default=0)
+    # The mixture is over by the time that a block is due which its source does not have.
+    limiting = [row for row in lanes if row.lane != _POOL] or lanes
+    last_deadline = min((_ceil_div((row.blocks + 1) * length, row.weight) for row in limiting), default=0)
     cycle = materialize(_cycle_table(docs.sparkSession, shares, seats, min(length, last_deadline))).frame
 
     def place(blocks: DataFrame) -> DataFrame:
@@ -201,10 +202,10 @@ def _keyed_schedule(docs: DataFrame, weights: Weights, block_size: int, seed: in
     end = unfilled.agg(F.min("slot")).first()[0]
     numbered = _shuffled_ranks(rows, seed).withColumn("block", F.expr(f"rank DIV {block_size}"))
     placed = place(numbered.join(owners, "owner", "left"))
-    in_time = F.lit(True) if end is None else F.col("slot") < end
-    position = F.expr(f"slot * {block_size} + rank % {block_size} AS position")
-    selected = (F.isnotnull("slot") & in_time).alias("selected")
-    return placed.select("doc_id", "source", "block", "release", "deadline", "slot", position, selected, *ROW_KEY)
+    selected = F.isnotnull("slot") & (F.lit(True) if end is None else F.col("slot") < end)
+    timed = placed.withColumn("position", F.expr(f"slot * {block_size} + rank % {block_size}"))
+    times = (F.when(selected, F.col(name)).alias(name) for name in ("release", "deadline", "slot", "position"))
+    return timed.select("doc_id", "source", "block", *times, selected.alias("selected"), *ROW_KEY)
 
 
 def mixture_schedule(docs: DataFrame, weights: Weights, block_size: int = 4, seed: int = 0) -> DataFrame:
@@ -215,6 +216,7 @@ def mixture_schedule(docs: DataFrame, weights: Weights, block_size: int = 4, see
     mixture: once it is used up, its slots stay empty. A source without weight has no slots, and the weight of one
     without documents goes to the others. Rows that repeat id, text and source count once; nulls are ordinary values.
     With ``tempered_weights`` there is no pool, and every source has had its whole quota before the mixture ends.
+    Documents that are not selected have no times and no position, and an empty table gives no rows.
     """
     return _keyed_schedule(docs, weights, block_size, seed).drop(*ROW_KEY)
 

@@ -1,5 +1,6 @@
 """Texts as sparse counts of hashed character and word n-grams."""
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -9,10 +10,15 @@ import pyarrow as pa
 from islario.llm.ragged import GOLDEN, Ragged, bounds_of, mix, portions, run_bounds, word_hashes
 
 _PORTION_BYTES = 1 << 17
+_WHOLE_WORDS = re.compile(rf"(?s).{{1,{_PORTION_BYTES}}}[^\t-\r ]*+")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _END_OF_TEXT, _DOUBLED_WORD = mix(np.array([1, 2], np.uint64))
 
 
+def _words(texts: list[str]) -> Ragged:
+    return word_hashes(Ragged.from_binary(pa.array(texts)))
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """A sparse matrix: the ``columns`` that each row fills, at least one, and the ``weights`` that go with them."""
@@ -24,6 +30,10 @@ class SparseRows:
         cuts = self.columns.bounds[1:-1]
         return zip(np.split(self.columns.values, cuts), np.split(self.weights, cuts), strict=True)
 
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        weights = Ragged(self.weights, self.columns.bounds)
+        return SparseRows(self.columns.take_many(rows), weights.take_many(rows).values)
+
     def dot(self, vector: np.ndarray) -> np.ndarray:
         products = self.weights * vector.take(self.columns.values)
         return np.add.reduceat(products, self.columns.bounds[:-1], dtype=np.float64)
@@ -47,22 +57,37 @@ class NgramHasher:
         return 1 << self.bits
 
     def shares(self, texts: Sequence[bytes]) -> Iterator[SparseRows]:
-        """Each column's share of its text's n-grams, for a few UTF-8 texts at a time."""
+        """Each column's share of its text's n-grams, for a few UTF-8 texts at a time. A long one is hashed in slices."""
         bounds = bounds_of(np.array([len(text) for text in texts], np.int64))
         for first, end in portions(bounds, _PORTION_BYTES, most=1 << (32 - self.bits)):
-            decoded = [text.decode(errors="replace") for text in texts[first:end]]
-            decoded = [text.lower() for text in decoded] if self.lower_case else decoded
-            cells = np.concatenate([*self._char_cells(decoded), *self._word_cells(decoded)])
-            cells.sort()
-            runs = run_bounds(cells)
-            cells = cells[runs[:-1]]
+            padded = [f" {text.decode(errors='replace')} " for text in texts[first:end]]
+            padded = [text.lower() for text in padded] if self.lower_case else padded
+            is_long = bounds[end] - bounds[first] > _PORTION_BYTES
+            cells, counts = self._count_in_slices(*padded) if is_long else self._count(padded)
             columns = Ragged((cells & np.uint32(self.width - 1)).view(np.int32), run_bounds(cells >> self.bits))
-            totals = np.repeat(np.diff(runs[columns.bounds]).astype(np.float32), columns.lengths)
-            yield SparseRows(columns, np.diff(runs).astype(np.float32) / totals)
+            totals = np.repeat(np.add.reduceat(counts, columns.bounds[:-1]).astype(np.float32), columns.lengths)
+            yield SparseRows(columns, counts.astype(np.float32) / totals)
+
+    def _count(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The filled cells, ascending, and their counts. A cell is a row number followed by the bits of a column."""
+        cells = np.concatenate([*self._char_cells(texts), *self._word_cells(_words(texts))])
+        cells.sort()
+        runs = run_bounds(cells)
+        return cells[runs[:-1]], np.diff(runs)
+
+    def _count_in_slices(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        def slices() -> Iterator[np.ndarray]:
+            for at in range(0, len(text), _PORTION_BYTES):
+                overlapping = text[at : at + _PORTION_BYTES + max(self.char_orders)]
+                yield from (cells[:_PORTION_BYTES] for cells in self._char_cells([overlapping]))
+            words = np.concatenate([_words([stretch[0]]).values for stretch in _WHOLE_WORDS.finditer(text)])
+            yield from self._word_cells(Ragged(words, bounds_of([len(words)])))
+
+        counts = sum(np.bincount(cells, minlength=self.width) for cells in slices())
+        return np.flatnonzero(counts).astype(np.uint32), counts[counts > 0]
 
     def _char_cells(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """A cell is a row number followed by the bits of a column."""
-        chars = Ragged.from_binary(pa.array([f" {text} ".encode("utf-32-le") for text in texts]), np.uint32)
+        chars = Ragged.from_binary(pa.array([text.encode("utf-32-le") for text in texts]), np.uint32)
         rows = chars.owners().view(np.uint32) << self.bits
         hashes = np.zeros(len(rows) + 1, np.uint32)
         for order in range(1, max(self.char_orders) + 1):
@@ -71,10 +96,9 @@ class NgramHasher:
                 ending_in = rows[order - 1 :]
                 yield (ending_in | (hashes >> (32 - self.bits)))[rows[: len(hashes)] == ending_in]
 
-    def _word_cells(self, texts: list[str]) -> Iterator[np.ndarray]:
-        words = word_hashes(Ragged.from_binary(pa.array(texts)))
+    def _word_cells(self, words: Ragged) -> Iterator[np.ndarray]:
         hashes, rows = words.values, words.owners()
-        grams = [(rows, hashes), (np.arange(len(texts)), np.full(len(texts), _END_OF_TEXT))]
+        grams = [(rows, hashes), (np.arange(len(words)), np.full(len(words), _END_OF_TEXT))]
         if self.word_pairs:
             pairs = np.where(hashes[1:] == hashes[:-1], _DOUBLED_WORD, mix(hashes[:-1] * GOLDEN + hashes[1:]))
             within = rows[1:] == rows[:-1]

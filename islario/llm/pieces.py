@@ -6,7 +6,7 @@ chunk of the corpus is segmented once, in its shard of the table, and its ids ar
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 from hashlib import sha256
 from itertools import chain, pairwise
 
@@ -15,7 +15,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from islario.llm.corpus import bound_batches
 from islario.llm.lookup import BLOCK_BYTES, Block, Items, every_copy, keyed_texts, look_up
@@ -25,10 +24,17 @@ _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _SPACE = ord(" ")
 # How many bytes become Python objects at a time.
 _PORTION = 1 << 18
+_CHUNKS_AT_ONCE = 1 << 20
+
+
+def _processor(model: bytes):
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_proto=model)
 
 
 def _check_chunkable(model: bytes) -> None:
-    processor = SentencePieceProcessor(model_proto=model)
+    processor = _processor(model)
     probe = " A  \N{LATIN SMALL LIGATURE FI}\te\N{COMBINING ACUTE ACCENT}\N{LATIN SMALL LETTER E WITH ACUTE}\n "
     if processor.normalize(probe) != f" {probe}".replace(" ", _MARKER):
         raise ValueError("The model must mark spaces, add a leading marker and change nothing else")
@@ -48,8 +54,8 @@ def _unpack(packs: list[bytes], dtype: type) -> tuple[Ragged, np.ndarray]:
     return Ragged(np.frombuffer(values, dtype), bounds_of(np.frombuffer(lengths, np.uint32))), bounds_of(counts)
 
 
-def _distinct(chunks: Ragged, shard_count: int) -> tuple[Ragged, Items, np.ndarray]:
-    """The distinct chunks by shard and spelling, the same as items to ask about, and each chunk's place among them."""
+def _distinct(chunks: Ragged, shard_count: int) -> tuple[Items, np.ndarray]:
+    """The distinct chunks by shard and spelling, as items to ask about, and each chunk's place among them."""
     coded = chunks.to_binary().dictionary_encode()
     spelt = Ragged.from_binary(coded.dictionary)
     shards = hash_spans(spelt.values, spelt.bounds[:-1], spelt.lengths) % shard_count
@@ -58,7 +64,7 @@ def _distinct(chunks: Ragged, shard_count: int) -> tuple[Ragged, Items, np.ndarr
     distinct, places = spelt.take_many(order), np.empty_like(order)
     places[order] = np.arange(len(order))
     items = Items(shards[order], lambda first, end: _pack(distinct.between(first, end)))
-    return distinct, items, places[coded.indices.to_numpy()]
+    return items, places[coded.indices.to_numpy()]
 
 
 def _chunk(block: Block) -> tuple[Items, Ragged]:
@@ -70,11 +76,12 @@ def _chunk(block: Block) -> tuple[Items, Ragged]:
     opens[1:] &= marked != _SPACE
     opens[bounds] = True
     chunks = Ragged(marked, np.flatnonzero(opens))
-    _, items, places = _distinct(chunks, block.shards)
+    items, places = _distinct(chunks, block.shards)
     return items, Ragged(places, np.searchsorted(chunks.bounds, bounds))
 
 
-def _segment(chunks: Ragged, processor: SentencePieceProcessor, id_type: type) -> Ragged:
+def _segment(chunks: Ragged, model: bytes, id_type: type) -> Ragged:
+    processor = _processor(model)
     lone_marker, ids, counts = [processor.piece_to_id(_MARKER)], [], []
     for first, end in portions(chunks.bounds, _PORTION):
         # The library puts the first marker back, except in front of nothing.
@@ -86,22 +93,25 @@ def _segment(chunks: Ragged, processor: SentencePieceProcessor, id_type: type) -
 
 
 class _Chunks:
-    """An ``Inquiry`` about the ids of chunks."""
+    """A ``Shard`` of the table of chunks and their ids."""
 
-    def __init__(self, questions: list[bytes], shard_count: int, model: bytes, id_type: type):
-        asked, self.bounds = _unpack(questions, np.uint8)
-        self.distinct, self.items, self.places = _distinct(asked, shard_count)
-        self.model, self.id_type = model, id_type
+    def __init__(self, model: bytes, id_type: type):
+        self.model, self.id_type, self.seen = model, id_type, [pa.array([], pa.binary())]
 
-    def look_up(self) -> Iterator[bytes]:
-        return self._answers(_segment(self.distinct, SentencePieceProcessor(model_proto=self.model), self.id_type))
+    @cached_property
+    def _table(self) -> tuple[pa.Array, Ragged]:
+        distinct = pa.chunked_array(self.seen).unique()
+        return distinct, _segment(Ragged.from_binary(distinct), self.model, self.id_type)
 
-    def hand_back(self, answers: list[bytes]) -> Iterator[bytes]:
-        return self._answers(_unpack(answers, self.id_type)[0])
+    def add(self, questions: list[bytes]) -> None:
+        self.seen.append(_unpack(questions, np.uint8)[0].to_binary())
+        if sum(map(len, self.seen[1:])) > _CHUNKS_AT_ONCE:
+            self.seen = [pa.chunked_array(self.seen).unique()]
 
-    def _answers(self, table: Ragged) -> Iterator[bytes]:
-        ids = table.take_many(self.places)
-        return (_pack(ids.between(first, end)) for first, end in pairwise(self.bounds))
+    def answers(self, questions: list[bytes]) -> Iterator[bytes]:
+        (distinct, table), (asked, bounds) = self._table, _unpack(questions, np.uint8)
+        ids = table.take_many(pc.index_in(asked.to_binary(), distinct).to_numpy())
+        return (_pack(ids.between(first, end)) for first, end in pairwise(bounds))
 
 
 def encode_pieces(
@@ -111,10 +121,11 @@ def encode_pieces(
 
     ``model`` is the content of a model file; one whose texts cannot be cut into chunks is refused. Null and empty
     texts have no ids, and repeated rows stay repeated. A task holds about ``block_bytes`` of text, or one longer text.
-    Rows do not keep their order, but the integer column ``numbered_by`` is returned with them.
+    Rows do not keep their order, but the integer column ``numbered_by`` is returned with them. An empty table gives
+    no rows.
     """
     _check_chunkable(model)
-    id_type = np.min_scalar_type(len(SentencePieceProcessor(model_proto=model)))
+    id_type = np.min_scalar_type(len(_processor(model)))
 
     def join_back(block: Block, answers: list[bytes]) -> list:
         (table, _), (_, positions) = _unpack(answers, id_type), _chunk(block)
@@ -123,9 +134,8 @@ def encode_pieces(
         return [block.rows["doc_id"], block.rows["copies"], by_text.to_lists(), block.rows["_id"]]
 
     columns = "doc_id long, copies long, ids array<int>, _id long"
-    merge = partial(_Chunks, model=model, id_type=id_type)
-    texts = keyed_texts(docs, numbered_by)
-    encoded = every_copy(look_up(texts, lambda block: _chunk(block)[0], merge, join_back, columns, block_bytes))
+    texts, shard = keyed_texts(docs, numbered_by), partial(_Chunks, model, id_type)
+    encoded = every_copy(look_up(texts, lambda block: _chunk(block)[0], shard, join_back, columns, block_bytes))
     return encoded.withColumnRenamed("_id", numbered_by) if numbered_by else encoded.drop("_id")
 
 
@@ -134,7 +144,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        processor, rows = SentencePieceProcessor(model_proto=model), Ragged.from_lists(ids)
+        processor, rows = _processor(model), Ragged.from_lists(ids)
         texts = (processor.decode(rows[row], out_type=bytes) if size else b"" for row, size in enumerate(rows.lengths))
         return pa.array(texts, pa.string())
 

@@ -82,12 +82,16 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Every row's ``doc_id`` and ``score``, from its whole text alone. A null text scores like the empty one."""
+    """Every row's ``doc_id`` and ``score``, from its whole text alone.
+
+    A null text scores like the empty one, and a very long one is read in slices. Repeated rows are each answered, and
+    an empty table gives no rows.
+    """
     return score_texts(docs, lambda texts: [pa.array(model.scores(texts))], "score double")
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """The rows, with all their columns, whose text scores at least ``threshold``."""
+    """The rows, with all their columns, whose text scores at least ``threshold``; repeated rows all stay."""
     bound_batches(docs.sparkSession)
 
     @F.arrow_udf("double")

@@ -30,10 +30,13 @@ from islario.llm.ragged import Ragged, bounds_of, hash_spans, portions, ranges,
 from islario.llm.suffix_array import Repeats, SuffixArray
 from islario.operators.joins import join_summary
 from islario.runtime.scratch import materialize
+from islario.runtime.session import shuffle_width
 
 TASK_SUFFIXES = 1 << 16
 # Small anchors are sorted together, up to this many suffixes.
 _SUFFIXES_AT_ONCE = 1 << 12
+# An anchor with no more distinct segments than this is not worth another pass.
+_FEW_SEGMENTS = 1 << 10
 _SEGMENT = ["anchor", "variant"]
 # By how much a further pass over crowded anchors shortens the runs of windows.
 _REFINEMENT = 12
@@ -42,10 +45,14 @@ _REACHES = (8, 1 << 10, 1 << 15, 1 << 20)
 
 
 class _Report(NamedTuple):
-    """What to say about the repeats of some segments: arrays of segment number, offset, length and ``extra``."""
+    """What to say about the repeats of some segments: arrays of segment number, offset, length and ``extra``.
+
+    A report that lists a repeat's places needs all their segments to line up at the anchor, and cannot ``merge_ties``.
+    """
 
     describe: Callable[[Ragged, np.ndarray, SuffixArray, Repeats], list[np.ndarray]]
     extra: tuple[str, ...] = ()
+    merge_ties: bool = False
 
 
 def _occurrences(segments: Ragged, copies: np.ndarray, suffixes: SuffixArray, repeats: Repeats) -> list[np.ndarray]:
@@ -76,7 +83,7 @@ def _coverage(segments: Ragged, copies: np.ndarray, suffixes: SuffixArray, repea
 
 
 def _shared_segments(block: Block, segments: Segments, counts: np.ndarray) -> list:
-    shared = counts > 1
+    shared = (counts > 1) | segments.tied
     owners, starts, lengths = segments.hashes.owners()[shared], segments.starts[shared], segments.lengths[shared]
     data = block.texts.values.tobytes()
     pieces = [data[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist(), strict=True)]
@@ -88,7 +95,7 @@ def _scan(batch: pa.RecordBatch, report: _Report, min_length: int) -> Iterator[l
     anchors, variants, copies = (batch[name].to_numpy() for name in (*_SEGMENT, "copies"))
     segments, groups = Ragged.from_binary(batch["text"]), run_bounds(anchors)
     # Where an anchor has one segment, every suffix but the first follows the same byte in all its copies.
-    alone = np.repeat(np.diff(groups) == 1, np.diff(groups))
+    alone = np.repeat(np.diff(groups) == 1, np.diff(groups)) & (copies > 1)
     counts = np.where(alone, 1, segments.lengths - min_length + 1)
     for first_group, end_group in portions(bounds_of(counts)[groups], _SUFFIXES_AT_ONCE):
         first, end = groups[first_group], groups[end_group]
@@ -111,14 +118,13 @@ class _Search:
         if self.min_length < 1:
             raise ValueError("min_length must be positive")
         span = span or self.min_length * 2 // 3 + 1
-        cut = partial(anchored_segments, window=self.min_length, span=span)
+        cut = partial(anchored_segments, window=self.min_length, span=span, merge_ties=self.report.merge_ties)
         columns = f"{TEXT_COLUMNS}, start long, anchor long, text binary"
         shared = with_corpus_counts(texts, cut, _shared_segments, columns, self.block_bytes)
         derived = {"variant": F.xxhash64("text"), "suffixes": F.octet_length("text") - self.min_length + 1}
         segments = materialize(shared.withColumns(derived)).frame
 
-        loads = segments.select(*_SEGMENT, "suffixes").distinct().groupBy("anchor").agg(F.sum("suffixes").alias("load"))
-        crowded = materialize(loads.where((F.col("load") > self.task_suffixes) & F.lit(span > 1)).select("anchor"))
+        crowded = materialize(self._crowded_anchors(segments).where(F.lit(span > 1)))
         distinct = segments.groupBy(*_SEGMENT, "text").agg(F.sum("copies").alias("copies"))
         names = [*_SEGMENT, "offset", "length", *self.report.extra]
         roomy = distinct.join(crowded.frame, "anchor", "left_anti")
@@ -132,6 +138,13 @@ class _Search:
         placed = segments.select("doc_id", *ROW_KEY, "start", *_SEGMENT).join(materialize(found).frame, _SEGMENT)
         return placed.selectExpr("doc_id", *ROW_KEY, "start + offset AS start", "length", *self.report.extra)
 
+    def _crowded_anchors(self, segments: DataFrame) -> DataFrame:
+        """The anchors with too many suffixes for a task, or with more than a task's share of the distinct segments."""
+        loads = segments.select(*_SEGMENT, "suffixes").distinct().groupBy("anchor")
+        loads = materialize(loads.agg(F.expr("sum(suffixes) AS load"), F.expr("count(1) AS rows")), all=F.sum("rows"))
+        share = max((loads.metrics["all"] or 0) // shuffle_width(segments.sparkSession), _FEW_SEGMENTS)
+        return loads.frame.where(f"load > {self.task_suffixes} OR rows > {share}").select("anchor")
+
 
 def _stitch(pieces: DataFrame) -> DataFrame:
     """Merge the overlapping repeats of neighbouring segments that occur at the very same places."""
@@ -199,7 +212,7 @@ def repeat_groups(
     differ on both sides of it. Any ``min_length`` bytes that repeat lie in a group with exactly their places. A longer
     repeat, all parts of which have further places, may be listed only through those parts. A repeated row counts
     towards ``occurrences`` each time and is listed once; a null text has no repeats. A task sorts at most
-    ``task_suffixes`` at a time.
+    ``task_suffixes`` at a time. Periodic text has a place for every period, so cut long runs out beforehand.
     """
     texts = keyed_texts(docs)
     search = _Search(_Report(_occurrences, ("repeat_id", "occurrences")), min_length, task_suffixes, block_bytes)
@@ -209,8 +222,10 @@ def repeat_groups(
 def _cut_out(batch: pa.RecordBatch) -> Iterator[list]:
     texts, spans = Ragged.from_binary(batch["text"]), Ragged.from_lists(batch["spans"])
     owners, starts, lengths = _merge_spans(texts, spans.owners(), *np.divmod(spans.values, 1 << 32))
-    stays = np.ones(len(texts.values), bool)
-    stays[ranges(texts.bounds[owners] + starts, lengths)] = False
+    flips = np.zeros(len(texts.values) + 1, bool)
+    for places in (starts, starts + lengths):
+        flips[texts.bounds[owners] + places] ^= True
+    stays = ~np.logical_xor.accumulate(flips[:-1])
     runs = np.searchsorted(owners, np.arange(len(texts) + 1))
     kept = Ragged(texts.values[stays], texts.bounds - bounds_of(lengths)[runs])
     removed = pa.StructArray.from_arrays([starts, lengths], ["start", "length"])
@@ -224,10 +239,11 @@ def remove_repeats(
 
     A byte goes if it lies in ``min_length`` bytes that also start elsewhere, in the same text or another, overlapping
     or not; all occurrences go. ``kept`` is binary because a cut may fall inside a character. A null text is empty, and
-    repeated rows are copies of each other.
+    repeated rows are copies of each other. An empty table gives no rows. A very long text of one byte or of a short
+    period costs about as much as any other of its length.
     """
     texts = keyed_texts(docs)
-    covered = _Search(_Report(_coverage), min_length, task_suffixes, block_bytes).over(texts)
+    covered = _Search(_Report(_coverage, merge_ties=True), min_length, task_suffixes, block_bytes).over(texts)
     spans = covered.groupBy(*ROW_KEY).agg(F.expr("collect_set(shiftleft(start, 32) + length) AS spans"))
     marked = join_summary(texts, spans, ROW_KEY, "left").select("doc_id", "text", "spans")
     columns = "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"

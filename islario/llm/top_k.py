@@ -5,24 +5,33 @@ segments of all dimensions by descending impact and adds them into accumulators.
 what any score can still gain. The query stops once that bound proves that all but a few rows are out of the top k,
 and those few are scored exactly.
 
-Rows are indexed in shards and queries come in blocks. A task runs one block on one shard.
+Every row crosses one shuffle, to its shard. A shard is indexed once, and the queries stream through it in blocks.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from islario.llm.corpus import map_sorted_groups
 from islario.llm.ragged import Ragged, run_bounds
 from islario.runtime.scratch import materialize
-from islario.runtime.session import shuffle_width
 
 _IMPACT_LEVELS = 64
+# Every shard costs each query a fixed time, so idle cores are given one only if it has so many rows.
+_LEAST_SHARD_ROWS = 4096
 # The proof is tried after these shares of the postings, and holds if it leaves at most one row in so many.
 _PROOF_POINTS = (0.5, 0.625, 0.75, 0.875, 1.0)
 _RESCORED_ONE_IN = 8
+# Rows with a larger component are indexed apart, so that they force no other row into arbitrary-size integers.
+_ORDINARY_MAGNITUDE = 2.0**24
+# Whether a score lies below, within or above 64 bits is its excess: -1, 0 or 1.
+_FOUND_COLUMNS = "query_id long, key long, vec_id long, excess long, score long"
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -50,6 +59,8 @@ class ImpactIndex:
         bounds = run_bounds(levels + np.repeat(np.arange(width), count) * (_IMPACT_LEVELS + 1))
         self.segment_dims, self.segment_levels = bounds[:-1] // count, levels[bounds[:-1]]
         self.segment_sizes = np.diff(bounds)
+        self.peaks = np.maximum(vectors.max(axis=0).astype(float), -vectors.min(axis=0).astype(float))
+        self.postings_read = 0
 
     def possible_members(self, query: np.ndarray, k: int) -> np.ndarray:
         """Rows, ascending, among which the query's top ``k`` are proven to be."""
@@ -75,62 +86,84 @@ class ImpactIndex:
             possible = np.flatnonzero(accumulators + headroom >= entry_score)
             if len(possible) <= max(k, count // _RESCORED_ONE_IN):
                 break
+        self.postings_read += int(taken.sum())
         return possible
 
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best rows and their exact scores, best first."""
-        possible = self.possible_members(query, k)
+        """The ``k`` best rows and their exact scores, best first. If any might not fit 64 bits, all are rescored."""
+        if np.abs(query.astype(float)) @ self.peaks < 2.0**62:
+            possible = self.possible_members(query, k)
+        else:
+            possible, query = np.arange(len(self.vectors)), query.astype(object)
         scores = self.vectors[possible] @ query
         best = np.argsort(-scores, kind="stable")[:k]
         return possible[best], scores[best]
 
 
-def _matrix(vectors: Ragged, width: int) -> np.ndarray:
+def _matrix(vectors: Ragged) -> np.ndarray:
+    width = vectors.lengths.max()
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < vectors.lengths[:, None]] = vectors.values
     return matrix
 
 
-def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((4, 0), np.int64)]
-    if len(queries) and len(shard):
-        shard = shard.sort_by("vec_id")
-        sides = Ragged.from_lists(queries["vector"]), Ragged.from_lists(shard["vector"])
-        asked, vectors = (_matrix(side, max(one.lengths.max() for one in sides)) for side in sides)
-        if (np.abs(asked.astype(float)) @ np.abs(vectors.astype(float)).max(axis=0)).max() >= 2.0**63:
-            raise OverflowError("Scores might not fit 64 bits; quantise with a smaller scale")
-        index, ids = ImpactIndex(vectors), shard["vec_id"].to_numpy()
-        for own, key, query in zip(queries["query_id"].to_numpy(), queries["key"].to_numpy(), asked, strict=True):
-            rows, scores = index.search(query, k + np.searchsorted(ids, own, "right") - np.searchsorted(ids, own))
-            others = np.flatnonzero(ids[rows] != own)[:k]
-            found.append(np.stack(np.broadcast_arrays(own, key, ids[rows[others]], scores[others])))
-    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "key", "vec_id", "score"])
-
-
-def top_k(
-    queries: DataFrame, rows: DataFrame, k: int, shard_rows: int = 16_384, block_queries: int = 2_048
-) -> DataFrame:
+class _Shard:
+    """A shard's rows, with one index for those of similar length and magnitude: an odd row then costs the rest nothing."""
+
+    def __init__(self, rows: pa.Table):
+        rows = rows.sort_by("vec_id")
+        ids, vectors = rows["vec_id"].to_numpy(), Ragged.from_lists(rows["vector"])
+        outsized = np.zeros(len(ids), bool)
+        outsized[vectors.owners()[np.abs(vectors.values.astype(np.float32)) > _ORDINARY_MAGNITUDE]] = True
+        kinds = 2 * np.frexp(vectors.lengths)[1] + outsized
+        members = [np.flatnonzero(kinds == kind) for kind in np.unique(kinds)]
+        self.indexes = [(ids[own], ImpactIndex(_matrix(vectors.take_many(own)))) for own in members]
+
+    def best(self, query_id: int, query: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
+        """The id, excess and score of each index's ``k`` best rows, but for those with the query's own id."""
+        for ids, index in self.indexes:
+            fitted = np.zeros(index.vectors.shape[1], np.int64)
+            fitted[: len(query)] = query[: len(fitted)]
+            rows, scores = index.search(fitted, k + ids.searchsorted(query_id, "right") - ids.searchsorted(query_id))
+            others = np.flatnonzero(ids[rows] != query_id)[:k]
+            for vec_id, score in zip(ids[rows[others]], scores[others].tolist(), strict=True):
+                excess = (score >= 2**63) - (score < -(2**63))
+                yield vec_id, excess, 0 if excess else score
+
+
+def _search_shard(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[np.ndarray]:
+    shard = None
+    for is_query, own in groupby(batches, lambda batch: batch["is_query"][0].as_py()):
+        if not is_query:
+            shard = _Shard(pa.Table.from_batches(own))
+        elif shard:
+            for block in own:
+                ids, keys = block["vec_id"].to_numpy(), block["key"].to_numpy()
+                queries = Ragged.from_lists(block["vector"])
+                found = [(one, keys[at], *hit) for at, one in enumerate(ids) for hit in shard.best(one, queries[at], k)]
+                yield np.array(found, np.int64).reshape(-1, 5).T
+
+
+def top_k(queries: DataFrame, rows: DataFrame, k: int, shard_cells: int = 1 << 22) -> DataFrame:
     """Each query's ``k`` highest inner products, as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and an integer ``vector``, as ``quantise`` gives them. Rows with the query's own id
-    are no candidates, and ties go to the smaller id. A short vector counts as padded with zeros. A repeated
-    candidate takes a rank each time, a repeated query is answered once, and one without candidates has no rows.
-    A task holds about ``shard_rows`` rows and ``block_queries`` queries.
+    are no candidates, and ties go to the smaller id. A short vector counts as padded with zeros, however long another
+    is. A repeated candidate takes a rank each time, a repeated query is answered once, and one without candidates has
+    no rows, nor has an empty table. Components of any size are scored exactly; the job fails only if a score that it
+    would return does not fit 64 bits. A task indexes about ``shard_cells`` components at a time.
     """
-    asked = materialize(queries.selectExpr("bigint(vec_id) AS query_id", "vector").distinct())
-    indexed = materialize(rows.selectExpr("bigint(vec_id) AS vec_id", "vector"))
-    blocks, shards = max(1, math.ceil(asked.rows / block_queries)), max(1, math.ceil(indexed.rows / shard_rows))
-    tasks = min(blocks * shards, shuffle_width(rows.sparkSession))
-
-    def tiled(table: DataFrame, block: str, shard: str):
-        tiles = table.withColumn("block", F.expr(block)).withColumn("shard", F.expr(shard))
-        tiles = tiles.withColumn("task", F.expr(f"int((block * {shards} + shard) % {tasks})"))
-        return tiles.repartitionById(tasks, "task").groupBy("task", "block", "shard")
-
-    by_block = tiled(asked.with_row_hash("key"), f"pmod(key, {blocks})", f"explode(sequence(0L, {shards - 1}))")
-    by_shard = tiled(indexed.with_row_hash("key"), f"explode(sequence(0L, {blocks - 1}))", f"pmod(key, {shards})")
-    found = by_block.cogroup(by_shard).applyInArrow(
-        lambda block, shard: _search_shard(block, shard, k), "query_id long, key long, vec_id long, score long"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    asked = materialize(queries.selectExpr("bigint(vec_id) AS vec_id", "vector").distinct())
+    indexed = materialize(rows.selectExpr("bigint(vec_id) AS vec_id", "vector"), cells=F.expr("sum(size(vector) + 1)"))
+    spark = rows.sparkSession
+    cores = min(spark.sparkContext.defaultParallelism, math.ceil(indexed.rows / _LEAST_SHARD_ROWS))
+    shards = max(math.ceil((indexed.metrics["cells"] or 1) / shard_cells), cores)
+
+    dealt = indexed.with_row_hash("key").selectExpr("*", "0 AS is_query", f"int(pmod(key, {shards})) AS shard")
+    sent = asked.with_row_hash("key").selectExpr("*", "1 AS is_query", f"explode(sequence(0, {shards - 1})) AS shard")
+    met = dealt.union(sent).repartitionById(shards, "shard")
+    found = map_sorted_groups(met, "shard", "is_query", partial(_search_shard, k=k), _FOUND_COLUMNS)
+    best_first = Window.partitionBy("query_id", "key").orderBy(F.desc("excess"), F.desc("score"), "vec_id")
+    ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    score = "IF(excess = 0, score, raise_error('A score does not fit 64 bits; quantise with a smaller scale')) AS score"
+    return ranked.selectExpr("query_id", "rank", "vec_id", score)

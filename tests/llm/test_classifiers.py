@@ -72,7 +72,7 @@ def test_families_come_first_and_close_relatives_are_told_apart(spark):
     assert {family: contest.entrants for family, contest in model.languages.items()} == {
         "romance": ["es", "pt"],
         "germanic": ["de", "nl"],
-        "other": ["xx"],
+        "like xx": ["xx"],
     }
     late_switch = (500, prose(1, 300, tongues["de"].split()) + " " + prose(2, 30_000, tongues["pt"].split()), "pt")
     unseen = [*rows[100:], late_switch, late_switch, (None, None, "und"), (501, "", "und"), (502, "1 + 2 🙂", "und")]

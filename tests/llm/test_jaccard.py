@@ -7,7 +7,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from islario.llm import jobs
+from islario.llm import jobs, metric_join
+from islario.llm.corpus import map_batches
 from islario.llm.jaccard import NearDuplicates
 from islario.llm.metric_join import MetricJoin
 from islario.llm.ragged import Ragged, bounds_of
@@ -116,6 +117,25 @@ def test_a_crowd_of_near_copies_larger_than_a_task_loses_no_link(spark):
     assert_same_rows(NearDuplicates(task_load=20_000).components(documents(spark, rows)), expected)
 
 
+def test_twice_the_form_letters_cost_about_twice_the_rows(spark, monkeypatch):
+    def letter(seed):
+        draw = random.Random(seed)
+        return " ".join(f"slot{at}-{draw.randrange(20)}" if at % 21 == 10 else f"word{at}" for at in range(210))
+
+    def counting(df, *arguments, grouped_by=None):
+        joined.extend([df.count()] if grouped_by else [])
+        return map_batches(df, *arguments, grouped_by=grouped_by)
+
+    joined = []
+    monkeypatch.setattr(metric_join, "map_batches", counting)
+    for count in (400, 800):
+        rows = [(n, letter(n)) for n in range(count)]
+        expected = list(brute_force(rows))
+        assert_same_rows(NearDuplicates(task_load=20_000).components(documents(spark, rows)), expected)
+    assert len({component for *_, component in expected}) < 790
+    assert joined[0] < 7 * 400 and joined[1] < 2.1 * joined[0]
+
+
 def test_pairs_hold_every_link_between_different_sets(spark):
     texts = [edited(prose(n % 2, 120), n, n % 5) for n in range(30)]
     sets = [shingles(text) for text in texts]

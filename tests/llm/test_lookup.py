@@ -1,6 +1,6 @@
-"""Questions that travel through relays reach their shards, load no task unduly and change no result."""
+"""Shards that see their questions a few at a time answer for the whole corpus."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from functools import partial
 
 import numpy as np
@@ -13,41 +13,30 @@ from islario.llm.jobs import read_piece_model
 from islario.llm.pieces import encode_pieces
 from islario.llm.ragged import Ragged
 from tests.llm.corpora import documents, odd_rows, prose
+from tests.support import session_with
 
 ROWS = [(n, f"everywhere {prose(n % 40, 60)}") for n in range(120)] + odd_rows()
 
 
 @pytest.fixture
-def relays(monkeypatch):
-    """So few partners and tasks that a dozen blocks need three hops and share tasks."""
-    monkeypatch.setattr(lookup, "FAN_OUT", 3)
+def streaming(spark, monkeypatch):
+    """A session in which a dozen shards share five tasks, and each sees its questions three at a time."""
     monkeypatch.setattr(lookup, "_MAX_TASKS", 5)
+    return session_with(spark, {"execution.arrow.maxRecordsPerBatch": 3})
 
 
-@pytest.mark.parametrize(("shards", "strides"), [(1, [1]), (4096, [1]), (4097, [65, 1]), (4096**2, [4096, 1])])
-def test_hops_are_as_few_as_the_fan_out_allows(shards, strides):
-    assert lookup.hop_strides(shards) == strides
+def test_a_shard_holds_its_distinct_items_and_not_its_questions(monkeypatch):
+    monkeypatch.setattr(lookup, "_TALLIES_AT_ONCE", 10)
+    shard, question = lookup._Counts(), np.array([[7, 9], [1, 2**31]], np.uint32).tobytes()
+    for _ in range(500):
+        shard.add([question, question])
+        assert shard.summed.size + sum(tallies.size for tallies in shard.waiting) < 30
+    assert [np.frombuffer(answer, np.uint32).tolist() for answer in shard.answers([question])] == [[1000, 2**32 - 1]]
 
 
-@pytest.mark.parametrize("count", [1, 3, 4, 9, 10, 27, 50])
-def test_every_question_reaches_its_shard_and_no_task_has_many_partners(relays, count):
-    wanted = {block: set(range(count)) for block in range(count)}
-    for stride in lookup.hop_strides(count):
-        onward, heard = defaultdict(set), Counter()
-        for asker, shards in wanted.items():
-            receivers = lookup.receivers_of(asker, np.array(list(shards)), stride).tolist()
-            assert len(set(receivers)) <= 3
-            heard.update(set(receivers))
-            for receiver, shard in zip(receivers, shards, strict=True):
-                onward[receiver].add(shard)
-        assert max(heard.values()) <= 3
-        wanted = onward
-    assert wanted == {shard: {shard} for shard in range(count)}
-
-
-def test_relayed_counts_are_those_of_the_whole_corpus(spark, relays):
+def test_streamed_counts_are_those_of_the_whole_corpus(streaming):
     counted = lookup.with_corpus_counts(
-        lookup.keyed_texts(documents(spark, ROWS)),
+        lookup.keyed_texts(documents(streaming, ROWS)),
         partial(shingle_sets, size=1),
         lambda block, found, counts: [*block.rows.columns, Ragged(counts, found.hashes.bounds).to_lists()],
         f"{lookup.TEXT_COLUMNS}, counts array<long>",
@@ -59,9 +48,9 @@ def test_relayed_counts_are_those_of_the_whole_corpus(spark, relays):
     assert Counter((row.doc_id, *sorted(row.counts)) for row in lookup.every_copy(counted).collect()) == expected
 
 
-def test_relayed_chunks_get_the_ids_of_the_library(spark, relays):
+def test_streamed_chunks_get_the_ids_of_the_library(streaming):
     model = read_piece_model()
     encode = SentencePieceProcessor(model_proto=model).encode
-    encoded = encode_pieces(documents(spark, ROWS), model, block_bytes=30_000).collect()
+    encoded = encode_pieces(documents(streaming, ROWS), model, block_bytes=30_000).collect()
     expected = Counter((doc_id, *encode(text or "")) for doc_id, text in ROWS)
     assert Counter((row.doc_id, *row.ids) for row in encoded) == expected

@@ -71,6 +71,14 @@ def test_a_stopped_run_goes_on_after_its_last_whole_table(spark, tiny_dir, sampl
         corpus_pipeline.run_resumable(spark, sample_dir, tmp_path)
 
 
+def test_target_weights_reach_the_mixture_and_bind_a_resumed_run(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[3:4])
+    mixed = corpus_pipeline.run_resumable(spark, tiny_dir, tmp_path, {"src1": 1, "src2": 1})["source_mixing"]
+    assert {row.source for row in mixed.collect()} == {"src1", "src2"}
+    with pytest.raises(FileExistsError, match="weights"):
+        corpus_pipeline.run_resumable(spark, tiny_dir, tmp_path, {"src1": 2, "src2": 1})
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_the_filter_judges_odd_rows_with_clashing_columns(spark, tiny_dir, rows):
     docs, model = documents(spark, rows), jobs.quality_model(jobs.read_documents(spark, tiny_dir), tiny_dir)

@@ -61,10 +61,11 @@ def test_the_interval_tree_gives_exactly_the_maximal_repeats(seed):
 
 
 @pytest.mark.parametrize(("window", "span"), [(200, 134), (20, 14), (9, 1), (1, 1)])
-def test_segments_hold_every_window_once_and_equal_windows_share_an_anchor(window, span):
+@pytest.mark.parametrize("merge_ties", [False, True])
+def test_segments_hold_every_window_once_and_equal_windows_share_an_anchor(window, span, merge_ties):
     texts = [text.encode() for text in (prose(1, 9000), "", "ab" * 400, "q", prose(1, 9000)[777:], "z" * 300)]
     ragged = Ragged.from_binary(pa.array(texts))
-    segments, data, anchors, starts = anchored_segments(ragged, window, span), b"".join(texts), {}, []
+    segments, data, anchors, starts = anchored_segments(ragged, window, span, merge_ties), b"".join(texts), {}, []
     for anchor, start, length in zip(segments.hashes.values, segments.starts, segments.lengths, strict=True):
         for at in range(start, start + length - window + 1):
             assert anchors.setdefault(data[at : at + window], anchor) == anchor
@@ -82,6 +83,24 @@ def test_removal_equals_brute_force_on_odd_rows(spark):
     assert_same_rows(removal(documents(spark, rows), block_bytes=30_000), brute_force(rows, 200))
 
 
+@pytest.mark.parametrize("period", ["-", "ab", "0123456", prose(1, 4), "-" * 150 + "|", "=" * 90 + prose(2, 9)])
+def test_periodic_text_has_few_segment_bytes(period):
+    texts = Ragged.from_binary(pa.array([period * (1_000_000 // len(period))]))
+    assert anchored_segments(texts, 200, 134, merge_ties=True).lengths.sum() < 5 * len(texts.values)
+
+
+def test_mixed_periodic_texts_equal_brute_force(spark):
+    draw = random.Random(1)
+
+    def run(period):
+        return (period * 700)[: draw.choice([70, 150, 199, 200, 201, 200 + len(period), 334, 700])]
+
+    own = [run("".join(draw.choices("abcdefghijklmnop", k=size))) for size in [*range(1, 40), 66, 67, 133, 134, 135]]
+    mixed = ["".join(run(draw.choice(["-", "ab", "ba", "abc"])) + prose(n, n % 3) for _ in range(3)) for n in range(30)]
+    rows = list(enumerate([*own, *mixed, "+" * 100_000, "xy" * 50_000]))
+    assert_same_rows(removal(documents(spark, rows)), brute_force(rows, 200))
+
+
 def test_crowded_anchors_are_refined_without_losing_a_byte(spark):
     draw = random.Random(0)
     rows = [(n, "".join(draw.choices("aab", k=30)) + "one passage in all" + prose(n, 8)) for n in range(120)]

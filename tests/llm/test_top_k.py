@@ -7,7 +7,7 @@ import pytest
 
 from islario.llm.top_k import ImpactIndex, quantise, top_k
 from islario.runtime.session import local_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_with
 
 
 def embeddings(spark, rows):
@@ -35,18 +35,31 @@ def test_the_proof_leaves_few_rows_to_rescore():
 
 def test_search_over_many_shards_and_blocks_equals_brute_force(spark):
     rows = list(enumerate(np.random.default_rng(2).normal(0, 0.01, (300, 6)).astype(np.float32).tolist()))
-    rows += [(300 + n, rows[0][1]) for n in range(100)] + [rows[10], rows[11], (-10, [1.0]), (410, [])]
+    rows += [(300 + n, rows[0][1]) for n in range(100)] + [rows[10], rows[11], (-10, [1.0]), (410, []), (411, [0.01] * 3000)]
     unusable = [(None, [1.0]), (420, None), (430, [1.0, None]), (440, [math.nan]), (450, [-math.inf, 9.0])]
     whole = [(vec_id, tuple(math.floor(256 * x) for x in vector)) for vec_id, vector in rows]
     expected = []
     for own, query in {row for row in whole if row[0] % 10 == 0}:
         scored = sorted((-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in whole if vec_id != own)
         expected += [(own, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:5], start=1)]
-    vectors = quantise(embeddings(spark, rows + unusable))
-    assert_same_rows(top_k(vectors.where("vec_id % 10 = 0"), vectors, 5, shard_rows=70, block_queries=9), expected)
+    vectors = quantise(embeddings(session_with(spark, {"execution.arrow.maxRecordsPerBatch": 9}), rows + unusable))
+    assert_same_rows(top_k(vectors.where("vec_id % 10 = 0"), vectors, 5, shard_cells=500), expected)
 
 
 @pytest.mark.parametrize(("count", "expected"), [(0, []), (1, []), (2, [(0, 1, 1, 16384), (1, 1, 0, 16384)])])
 def test_with_few_rows_all_others_are_listed(spark, count, expected):
     vectors = quantise(embeddings(spark, [(n, [0.5]) for n in range(count)]))
     assert sorted(rows_of(top_k(vectors, vectors, 5))) == expected
+
+
+def test_huge_components_fail_only_a_score_that_is_returned(spark):
+    vectors = quantise(embeddings(spark, enumerate([[2e7, 0], [0.5, 1], [0.25, 1], [-2e7, 0]])))
+    first = vectors.where("vec_id = 0")
+    assert sorted(rows_of(top_k(first, vectors, 2))) == [(0, 1, 1, 655_360_000_000), (0, 2, 2, 327_680_000_000)]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        top_k(first, vectors, 3).collect()
+
+
+def test_huge_terms_that_cancel_give_an_exact_score(spark):
+    vectors = quantise(embeddings(spark, enumerate([[2e7, 2e7, 1], [2e7, -2e7, 1]])))
+    assert rows_of(top_k(vectors.where("vec_id = 0"), vectors, 5)) == [(0, 1, 1, 65_536)]
