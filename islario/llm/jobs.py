@@ -18,7 +18,7 @@ from islario.llm.exact_dedup import copy_groups
 from islario.llm.jaccard import NearDuplicates
 from islario.llm.language import identify_languages, train_language_model
 from islario.llm.licenses import scan_licenses
-from islario.llm.merkle import build_manifest
+from islario.llm.merkle import audit_corpus, build_manifest
 from islario.llm.mixing import mixture_schedule, tempered_weights
 from islario.llm.packing import CAPACITY, assemble_sequences, cut_pieces, pack_pieces
 from islario.llm.pieces import decode_pieces, encode_pieces, ids_sha256
@@ -31,6 +31,7 @@ from islario.llm.toxicity import score_toxicity, train_dictionaries
 from islario.llm.whitening import fit_whitening, identity_error, with_deviation
 from islario.runtime.location import PathLike
 from islario.runtime.scratch import materialize
+from islario.sources.inputs import load_input
 
 DECISION_THRESHOLD = 0.3
 
@@ -152,10 +153,12 @@ def whitened_embeddings(
     """Every usable embedding, quantised to ``floor(scale * x) + offset``, on each of the leading whitened components.
 
     A row also has the count ``n`` of the vectors, its vector's exact ``deviation``, the share of the variance that
-    the ``component`` has ``explained``, and the ``identity_error`` of the whole result.
+    the ``component`` has ``explained``, and the ``identity_error`` of the whole result. Rows with a null or repeated id
+    count like any other.
     """
     quantised = quantise(read_table(spark, data_dir, "embeddings"), scale)
-    vectors = materialize(quantised.withColumn("vector", F.transform("vector", lambda x: x + offset))).frame
+    shifted = F.transform("vector", lambda x: F.coalesce(F.try_add(x, F.lit(offset)), x))
+    vectors = materialize(quantised.withColumn("vector", shifted)).frame
     whitening = fit_whitening(vectors, components)
     whitened = with_deviation(vectors).select("vec_id", "n", "deviation", whitening.apply("vector").alias("all"))
     return whitened.select("vec_id", "n", "deviation", F.posexplode("all").alias("at", "whitened")).select(
@@ -174,6 +177,13 @@ def document_manifest(spark: SparkSession, data_dir: PathLike, *, group_by: str
     return build_manifest(read_documents(spark, data_dir), group_by=group_by)
 
 
+def manifest_audit(spark: SparkSession, data_dir: PathLike, *, manifest: str = "", root: str = "") -> DataFrame:
+    """Whether each document is still what a ``document_manifest``, stored at ``manifest``, and its ``root`` vouch for."""
+    if not (manifest and root):
+        raise ValueError("An audit needs the stored manifest and, from a source that you trust, its root")
+    return audit_corpus(read_documents(spark, data_dir), load_input(spark.read.format("parquet"), manifest), root)
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: PathLike, *, tokenizer_path: str = "", capacity: int = CAPACITY
 ) -> DataFrame:

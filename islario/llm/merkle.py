@@ -138,7 +138,26 @@ def build_manifest(
 def verify_leaves(manifest: DataFrame, leaf: ColumnOrName = "leaf") -> DataFrame:
     """Add the ``folded_root`` that each row's proof gives for ``leaf``, and whether that ``verified`` the root.
 
-    To audit a copy of a corpus, join the ``leaf_digest`` of its rows to the manifest. A null leaf is not verified.
+    A null leaf is not verified.
     """
     folded = manifest.withColumn("folded_root", fold_proof(leaf, "proof"))
     return folded.withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
+
+
+def audit_corpus(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = LEAF_FIELDS) -> DataFrame:
+    """The ``status`` of each ``doc_id`` that a corpus or its manifest has. Only ``root`` needs to be trusted.
+
+    It is ``'intact'``, ``'altered'``, ``'missing'``, ``'added'``, or ``'forged'`` if the manifest's own row does not
+    lead to the root. The rows of one id, or without one, are judged together, so a further copy is an alteration. A row
+    that was taken out of both tables shows only in the root of a new manifest. No text or proof is shuffled.
+    """
+    proven = fold_proof("leaf", "proof").eqNullSafe(root).alias("proven")
+    listed = manifest.select("doc_id", "leaf", F.lit(True).alias("listed"), proven)
+    found = docs.select("doc_id", leaf_digest(fields), F.lit(False), F.lit(True))
+    tallies = listed.union(found).groupBy("doc_id", "leaf").agg(
+        F.expr("count_if(listed) AS listed"), F.expr("count_if(NOT listed) AS found"), F.expr("every(proven) AS proven")
+    )
+    status = """
+        CASE WHEN NOT every(proven) THEN 'forged' WHEN sum(found) = 0 THEN 'missing' WHEN sum(listed) = 0 THEN 'added'
+             WHEN every(found = listed) THEN 'intact' ELSE 'altered' END"""
+    return tallies.groupBy("doc_id").agg(F.expr(status).alias("status"))

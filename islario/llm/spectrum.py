@@ -5,13 +5,17 @@ roots of the *secular equation* ``1 + sum(z**2 / (d - x)) = 0``, one above each
 Sorensen, 1978). *Deflation* first sets aside the axes that the update does not move.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 
 _ROUNDING = 8 * np.finfo(float).eps
 # Rational steps converge in a handful. This many also suffice if every one of them falls back on bisection.
 _MOST_STEPS = 300
+_LOT_CELLS = 1 << 22
 
 
 def secular_gaps(poles: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -90,6 +94,38 @@ def rank_one_update(values: np.ndarray, axes: np.ndarray, vector: np.ndarray) ->
     return values[order], axes[order]
 
 
+class _Lot(NamedTuple):
+    """Some vectors' ``count`` and ``mean``, and ``updates``: rows whose outer products add up to their scatter."""
+
+    count: int
+    mean: np.ndarray
+    updates: np.ndarray
+
+    def joined_to(self, count: int, mean: np.ndarray) -> "_Lot":
+        """The count and mean together with earlier vectors, and all the updates that the scatter of those needs."""
+        total, shift = count + self.count, self.mean - mean
+        between = shift * np.sqrt(count * self.count / total)
+        return _Lot(total, mean + shift * (self.count / total), np.vstack([self.updates, between]))
+
+
+def _lots(blocks: Iterable[np.ndarray]) -> Iterator[_Lot]:
+    """Centre the blocks' vectors and rotate them into at most one update per dimension, with the same sum.
+
+    An update costs as much as rotating one vector per dimension, so a lot takes the square of that many vectors.
+    """
+    held = None
+    for rows in blocks:
+        lot = _Lot(len(rows), rows.mean(axis=0), rows - rows.mean(axis=0))
+        if held:
+            lot = lot.joined_to(held.count, held.mean)
+        held = lot._replace(updates=np.linalg.qr(np.vstack([one.updates for one in (held, lot) if one]), mode="r"))
+        if held.count >= len(held.mean) ** 2 or held.updates.size > _LOT_CELLS:
+            yield held
+            held = None
+    if held:
+        yield held
+
+
 @dataclass(frozen=True)
 class Spectrum:
     """Some vectors' ``count`` and ``mean``, and the ascending eigen-``values`` and ``axes`` of their scatter matrix."""
@@ -103,18 +139,17 @@ class Spectrum:
     def empty(cls, width: int) -> "Spectrum":
         return cls(0, np.zeros(width), np.empty(0), np.empty((0, width)))
 
-    def with_rows(self, rows: np.ndarray) -> "Spectrum":
-        """Take in more vectors. Centred, they are rotated into at most one update per dimension with the same sum."""
-        mean = rows.mean(axis=0)
-        return self._with_group(len(rows), mean, np.linalg.qr(rows - mean, mode="r"))
+    def with_blocks(self, blocks: Iterable[np.ndarray]) -> "Spectrum":
+        """Take in more vectors, given as the rows of a stream of matrices."""
+        return reduce(Spectrum._with_lot, _lots(blocks), self)
 
     def merged(self, other: "Spectrum") -> "Spectrum":
         """Take in the vectors behind another spectrum, by one update for each of its axes."""
-        return self._with_group(other.count, other.mean, np.sqrt(other.values)[:, None] * other.axes)
+        return self._with_lot(_Lot(other.count, other.mean, np.sqrt(other.values)[:, None] * other.axes))
 
-    def _with_group(self, count: int, mean: np.ndarray, centred: np.ndarray) -> "Spectrum":
-        total, shift = self.count + count, mean - self.mean
+    def _with_lot(self, lot: _Lot) -> "Spectrum":
+        count, mean, updates = lot.joined_to(self.count, self.mean)
         values, axes = self.values, self.axes
-        for vector in (*centred, shift * np.sqrt(self.count * count / total)):
+        for vector in updates:
             values, axes = rank_one_update(values, axes, vector)
-        return Spectrum(total, self.mean + shift * (count / total), values, axes)
+        return Spectrum(count, mean, values, axes)

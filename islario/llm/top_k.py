@@ -37,10 +37,10 @@ _FOUND_COLUMNS = "query_id long, key long, vec_id long, excess long, score long"
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each ``embedding``.
 
-    Rows without an id or a vector, or with a null or non-finite component, are left out.
+    Rows without a vector, or with a null or non-finite component, are left out. Beyond 64 bits, a value saturates.
     """
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
-    usable = embeddings.select("vec_id", "embedding").where(f"vec_id IS NOT NULL AND {finite}")
+    usable = embeddings.select("vec_id", "embedding").where(finite)
     return usable.selectExpr("vec_id", f"transform(embedding, x -> floor({scale} * double(x))) AS vector")
 
 
@@ -151,10 +151,11 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, shard_cells: int = 1 << 2
     are no candidates, and ties go to the smaller id. A short vector counts as padded with zeros, however long another
     is. A repeated candidate takes a rank each time, a repeated query is answered once, and one without candidates has
     no rows, nor has an empty table. Components of any size are scored exactly; the job fails only if a score that it
-    would return does not fit 64 bits. A task indexes about ``shard_cells`` components at a time.
+    would return does not fit 64 bits. Rows without an id take no part. A task indexes about ``shard_cells`` components
+    at a time.
     """
-    asked = materialize(queries.selectExpr("bigint(vec_id) AS vec_id", "vector").distinct())
-    indexed = materialize(rows.selectExpr("bigint(vec_id) AS vec_id", "vector"), cells=F.expr("sum(size(vector) + 1)"))
+    queries, rows = (side.selectExpr("bigint(vec_id) AS vec_id", "vector").dropna() for side in (queries, rows))
+    asked, indexed = materialize(queries.distinct()), materialize(rows, cells=F.expr("sum(size(vector) + 1)"))
     spark = rows.sparkSession
     cores = min(spark.sparkContext.defaultParallelism, math.ceil(indexed.rows / _LEAST_SHARD_ROWS))
     shards = max(math.ceil((indexed.metrics["cells"] or 1) / shard_cells), cores)

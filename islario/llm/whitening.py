@@ -62,7 +62,7 @@ def table_spectrum(vectors: DataFrame, width: int) -> Spectrum:
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (matrix for batch in batches for matrix in _matrices(batch[0], width))
-        spectrum = reduce(Spectrum.with_rows, blocks, Spectrum.empty(width))
+        spectrum = Spectrum.empty(width).with_blocks(blocks)
         yield from _as_table(spectrum).to_batches() if spectrum.count else ()
 
     def merge(key: tuple, spectra: pa.Table) -> pa.Table:

@@ -68,5 +68,19 @@ def test_an_audit_finds_altered_and_missing_documents(spark):
     assert_same_rows(audited.where(~F.col("verified")).select("doc_id", "`a.b`"), [(4, 7), (5, 7)])
 
 
+def test_an_audit_trusts_nothing_but_the_root(spark, tmp_path):
+    rows = [(at, f"text {at}", "en" if at % 3 else None, "web") for at in range(6)] + [(None, None), (None, "")]
+    # Made-up tampering: document 3 is rewritten together with its leaf in the manifest.
+    changed = [rows[0], (1, "other", "en", "web"), (3, "lie", None, "web"), rows[4], *rows[4:], (9, "new")]
+    documents(spark, changed).write.parquet(str(tmp_path / "documents.parquet"))
+    manifest = build_manifest(documents(spark, rows))
+    false_leaf = documents(spark, changed).where("doc_id = 3").select(leaf_digest()).first()[0]
+    manifest.withColumn("leaf", F.expr(f"IF(doc_id = 3, '{false_leaf}', leaf)")).write.parquet(str(tmp_path / "listed"))
+
+    audited = jobs.manifest_audit(spark, tmp_path, manifest=str(tmp_path / "listed"), root=manifest.first().root)
+    statuses = ["intact", "altered", "missing", "forged", "altered", "intact"]
+    assert_same_rows(audited, [*enumerate(statuses), (9, "added"), (None, "intact")])
+
+
 def test_the_job_covers_every_document(spark, sample_dir):
     assert_is_manifest_of(jobs.document_manifest(spark, sample_dir), jobs.read_documents(spark, sample_dir))

@@ -1,15 +1,13 @@
 """Rank-one updates and whitening against NumPy's dense eigendecomposition."""
 
-from functools import reduce
-
 import numpy as np
 import pytest
 
-from islario.llm import jobs, whitening
+from islario.llm import jobs, spectrum, whitening
 from islario.llm.spectrum import Spectrum, rank_one_update, secular_gaps
 from islario.llm.whitening import fit_whitening, identity_error, table_spectrum, with_deviation
 from tests.builders import table
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 DRAW = np.random.default_rng(0)
 POINTS = DRAW.normal(size=(300, 12)) * np.geomspace(100, 0.01, 12) @ np.linalg.qr(DRAW.normal(size=(12, 12)))[0] + 1e5
@@ -47,10 +45,12 @@ def test_an_update_with_tied_eigenvalues_and_untouched_axes(seed):
     assert_decomposes(*rank_one_update(values, axes, vector), axes.T * values @ axes + np.outer(vector, vector))
 
 
+@pytest.mark.parametrize("lot_cells", [0, 1000])
 @pytest.mark.parametrize("block", [1, 7, 300])
-def test_rows_one_by_one_or_in_blocks_give_the_scatter(block):
+def test_rows_one_by_one_or_in_blocks_give_the_scatter(monkeypatch, block, lot_cells):
+    monkeypatch.setattr(spectrum, "_LOT_CELLS", lot_cells)
     halves = [
-        reduce(Spectrum.with_rows, np.split(half, range(block, len(half), block)), Spectrum.empty(12))
+        Spectrum.empty(12).with_blocks(np.split(half, range(block, len(half), block)))
         for half in (POINTS[:5], POINTS[5:])
     ]
     assert len(halves[0].values) <= 5
@@ -59,6 +59,14 @@ def test_rows_one_by_one_or_in_blocks_give_the_scatter(block):
     assert_decomposes(whole.values, whole.axes, scatter(POINTS), 1e-11)
 
 
+def test_small_batches_of_wide_vectors_share_their_updates(monkeypatch):
+    points, updates = DRAW.normal(size=(3000, 100)) + 1e5, []
+    monkeypatch.setattr(spectrum, "rank_one_update", lambda *given: updates.append(1) or rank_one_update(*given))
+    whole = Spectrum.empty(100).with_blocks(np.split(points, 60))
+    assert len(updates) == 101
+    assert_decomposes(whole.values, whole.axes, scatter(points), 1e-10)
+
+
 def test_partitions_are_combined_over_several_levels_before_any_refinement(spark, monkeypatch):
     monkeypatch.setattr(whitening, "_SPECTRA_PER_MERGE", 3)
     whole = table_spectrum(vectors(spark, POINTS, partitions=11).select("vector"), 12)
@@ -94,6 +102,13 @@ def test_tables_without_variance_have_no_components(spark, tmp_path, rows):
     assert rows_of(jobs.whitened_embeddings(spark, tmp_path)) == []
 
 
+def test_rows_without_an_id_and_with_huge_entries_stay(spark, tmp_path):
+    rows = [(None, [0.5, 0.0]), (1, [0.25, 0.0]), (1, [0.25, 0.0]), (2, [3e38, 0.0]), (3, None)]
+    table(spark, rows, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    result = jobs.whitened_embeddings(spark, tmp_path).select("vec_id", "component", "n", "deviation", "whitened")
+    assert_same_rows(result, [*((one, 1, 4, None, -(3**-0.5)) for one in (None, 1, 1)), (2, 1, 4, None, 3**0.5)])
+
+
 def test_a_deviation_beyond_64_bits_is_null(spark):
     rows = table(spark, [([-(2**31), 1],), ([0],), ([2**31, 2],)], "vector array<long>")
     assert rows_of(with_deviation(rows).select("n", "deviation")) == [(3, None), (3, 9), (3, None)]
