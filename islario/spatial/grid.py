@@ -2,19 +2,23 @@
 
 Each box resides in the grid whose cells are about its own size, so a cell holds few boxes however much the
 map's detail varies. A smaller box or a point finds them by visiting its cell in every coarser grid. Many long
-boxes over one another still crowd a cell. They are dealt over several tasks, each of which gets all the visitors.
+shapes side by side still crowd a cell. Such a cell is divided into ``bundles``, each of which is a key of its own.
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from islario.runtime.scratch import materialize
-from islario.runtime.session import shuffle_width, task_rows
+from islario.runtime.scratch import Stored, materialize
+from islario.runtime.session import task_rows
+from islario.spatial.bundles import Spine, into_bundles
 
 BOX = ["min_x", "min_y", "max_x", "max_y"]
+# The spines of a shape that fills its box, and of a point.
+WHOLE_BOX = Spine(*BOX, "least(max_x - min_x, max_y - min_y)")
+_POINT = Spine("x", "y", "x", "y", "0")
 
 # Cells of level n have sides of 4 to the power n.
 _FINEST_LEVEL = -15
@@ -33,18 +37,26 @@ def _in_cells(boxes: DataFrame) -> DataFrame:
     return placed.selectExpr(*boxes.columns, "xxhash64(_grid, _cell_x, _cell_y) AS _cell", firsts).drop("_grid")
 
 
+def _crowded_cells(homes: DataFrame) -> Stored:
+    """The cells whose boxes have more pairs than a task has rows, each with the box around them all."""
+    bounds = (F.expr(f"{name[:3]}({name}) AS {name}") for name in BOX)
+    cells = homes.groupBy("_cell").agg(F.count("*").alias("boxes"), *bounds)
+    return materialize(cells.where(f"boxes > {math.isqrt(2 * task_rows(homes.sparkSession))}"))
+
+
 @dataclass(frozen=True)
 class Grids:
-    """The levels in use, and the ``_shards`` of each ``crowded`` cell.
+    """The levels in use, and the ``spine`` of the shapes in the boxes.
 
-    Any choice gives the same results; a fitted one gives them fastest.
+    Any levels give the same results; fitted ones give them fastest. With a spine, a join may leave out what touches a
+    box but lies beyond the reach of its shape.
     """
 
     levels: tuple[int, ...]
-    crowded: DataFrame | None = None
+    spine: Spine = WHOLE_BOX
 
     @classmethod
-    def fitted_to(cls, boxes: DataFrame) -> "Grids":
+    def fitted_to(cls, boxes: DataFrame, spine: Spine = WHOLE_BOX) -> "Grids":
         """Every level costs each visitor a row, so the few boxes at either extreme move to the next level.
 
         Tiny boxes move while even all their pairs would not outnumber the boxes, and huge ones while the extra
@@ -64,21 +76,18 @@ class Grids:
             levels.pop(0)
         while len(levels) > 1 and cells_above(levels[-2]) <= total:
             levels.pop()
-        grids = cls(tuple(levels or [0]))
-        # A cell's work is the square of its boxes, and testing a pair costs far less than moving a row.
-        share = 4 * math.isqrt(task_rows(boxes.sparkSession))
-        return grids._with_crowded_cells(boxes, share) if total > share else grids
+        return cls(tuple(levels or [0]), spine)
 
     def overlapping_pairs(self, boxes: DataFrame) -> DataFrame:
         """Every two of the distinct rows whose boxes touch, once. The second's columns start with ``other_``."""
         own, other = (", ".join(prefix + name for name in boxes.columns) for prefix in ("", "other_"))
         placed = self._with_level(boxes)
-        return self._meet(placed, placed, "other_").where(f"_level < other__level OR ({own}) < ({other})")
+        return self._meet(placed, self.spine, placed, "other_").where(f"_level < other__level OR ({own}) < ({other})")
 
     def points_in_boxes(self, points: DataFrame, boxes: DataFrame) -> DataFrame:
         """Every point (``x``, ``y``) with every box that holds it. The box's columns start with ``box_``."""
         as_boxes = points.selectExpr("*", *(f"{name[-1]} AS {name}" for name in BOX), f"{self.levels[0]} AS _level")
-        met = self._meet(as_boxes, self._with_level(boxes), "box_")
+        met = self._meet(as_boxes, _POINT, self._with_level(boxes), "box_")
         return met.select(*points.columns, *(f"box_{name}" for name in boxes.columns))
 
     def around(self, boxes: DataFrame, others: DataFrame) -> DataFrame:
@@ -89,24 +98,13 @@ class Grids:
     def _with_level(self, boxes: DataFrame) -> DataFrame:
         return boxes.selectExpr("*", f"least(greatest({_OWN_LEVEL}, {self.levels[0]}), {self.levels[-1]}) AS _level")
 
-    def _with_crowded_cells(self, boxes: DataFrame, share: int) -> "Grids":
-        homes = _in_cells(self._with_level(boxes).selectExpr(*BOX, "_level AS _grid"))
-        shards = F.expr(f"least(ceil(count(*) / {share}), {shuffle_width(boxes.sparkSession)}) AS _shards")
-        crowded = materialize(homes.groupBy("_cell").agg(shards).where("_shards > 1"))
-        return replace(self, crowded=crowded.frame) if crowded.rows else self
-
-    def _dealt(self, placed: DataFrame, shard: str) -> DataFrame:
-        """Make each ``shard`` of a crowded cell a ``_cell`` of its own."""
-        if self.crowded is None:
-            return placed
-        sharded = placed.join(self.crowded, "_cell", "left").fillna(1, "_shards").withColumn("_shard", F.expr(shard))
-        return sharded.withColumn("_cell", F.xxhash64("_cell", "_shard")).drop("_shard", "_shards")
-
-    def _meet(self, visitors: DataFrame, residents: DataFrame, prefix: str) -> DataFrame:
+    def _meet(self, visitors: DataFrame, visitor: Spine, residents: DataFrame, prefix: str) -> DataFrame:
         visits = visitors.selectExpr("*", f"explode(array({', '.join(map(str, self.levels))})) AS _grid")
-        visits = self._dealt(_in_cells(visits.where("_grid >= _level")), "explode(sequence(0L, _shards - 1))")
-        homes = _in_cells(residents.selectExpr("*", "_level AS _grid"))
-        homes = self._dealt(homes, f"pmod(xxhash64({', '.join(residents.columns)}), _shards)")
+        sides = _in_cells(visits.where("_grid >= _level")), _in_cells(residents.selectExpr("*", "_level AS _grid"))
+        if (crowded := _crowded_cells(sides[1])).rows:
+            calm = (side.join(crowded.frame, "_cell", "left_anti") for side in sides)
+            sides = map(DataFrame.unionByName, calm, into_bundles(*sides, crowded.frame, visitor, self.spine))
+        visits, homes = sides
         # The planner does not know how many cells a box has, and might broadcast them.
         homes = homes.toDF(*(name if name == "_cell" else prefix + name for name in homes.columns)).hint("merge")
         overlap = " AND ".join(f"min_{a} <= {prefix}max_{a} AND {prefix}min_{a} <= max_{a}" for a in "xy")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from islario.functions.columns import afresh
 from islario.runtime.scratch import materialize
+from islario.spatial.bundles import Spine
 from islario.spatial.grid import Grids
 from islario.spatial.shapes import EDGE, undirected
 
@@ -101,7 +102,7 @@ def node_edges(edges: DataFrame, tolerance: float, max_passes: int = 25) -> Data
     on_grid = edges.withColumns({name: snapped(F.col(name), tolerance) for name in EDGE})
     stored = materialize(undirected(on_grid).where("x1 != x2 OR y1 != y2"))
     suspects = _with_boxes(stored.frame, tolerance)
-    grids = Grids.fitted_to(suspects)
+    grids = Grids.fitted_to(suspects, Spine(*EDGE, reach=f"{tolerance}D"))
     for _ in range(max_passes):
         cuts = _find_cuts(grids.overlapping_pairs(suspects.distinct()), tolerance)
         if cuts.isEmpty():

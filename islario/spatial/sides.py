@@ -2,7 +2,8 @@
 
 A ray from an edge's middle counts the *walls*, that is, the edges of each surrounding ring, that it passes. A ring is
 cut into bands about one edge wide, so a ray is joined to the few walls in its band and never to a whole ring. Rays go
-east. Where a border that runs east to west crowds their band, they go north and so across that border.
+east. Where a border that runs east to west crowds their band, they go north and so across that border. Clean rings
+neither cast rays nor are met by any.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from islario.runtime.scratch import materialize
 from islario.spatial.grid import Grids
 from islario.spatial.noding import node_edges
-from islario.spatial.shapes import EDGE, RING_KEY, directed_edges, explode_rings
+from islario.spatial.rings import CHORD, Rings, headed_edges
+from islario.spatial.shapes import EDGE, RING_KEY
 
 SIDES = ("on_left", "on_right")
 
@@ -36,14 +38,11 @@ def _walls(edges: DataFrame, axis: str) -> DataFrame:
 
 
 class Rays:
-    """The rays of noded ring edges."""
+    """The rays among some rings, given the noded edges of a map and the ``outlines`` of those ``Rings``."""
 
-    def __init__(self, edges: DataFrame):
-        rings = edges.groupBy(*RING_KEY).agg(
-            *(F.expr(f"min(least({axis}1, {axis}2)) AS min_{axis}") for axis in "xy"),
-            *(F.expr(f"max(greatest({axis}1, {axis}2)) AS max_{axis}") for axis in "xy"),
-            *(F.expr(f"avg(abs({axis}2 - {axis}1)) AS band_{axis}") for axis in "xy"),
-        )
+    def __init__(self, edges: DataFrame, outlines: DataFrame):
+        bands = (F.expr(f"avg(abs({axis}2 - {axis}1)) AS band_{axis}") for axis in "xy")
+        rings = edges.join(outlines, RING_KEY).groupBy(*outlines.columns).agg(*bands)
         self.rings = materialize(rings.where("band_x > 0 AND band_y > 0")).frame
         self.edges = materialize(edges.join(self.rings.select(*RING_KEY, *_BANDING), RING_KEY)).frame
         self.walls, self.crowded = {}, {}
@@ -63,7 +62,7 @@ class Rays:
     def encounters(self) -> DataFrame:
         """Each distinct edge, for each ring around its middle (``x``, ``y``), with the walls in its ray's band."""
         middles = self.edges.select(*EDGE).distinct().selectExpr("*", *_MIDDLE)
-        boxed = Grids.fitted_to(self.rings).points_in_boxes(middles, self.rings)
+        boxed = Grids.fitted_to(self.rings, CHORD).points_in_boxes(middles, self.rings)
         rays = boxed.selectExpr(*middles.columns, *(f"box_{name} AS {name}" for name in (*RING_KEY, *_BANDING)))
         walls = self.walls["y"].unionByName(self.walls["x"])
         return self._aimed(rays).join(walls.hint("merge"), [*RING_KEY, "north", "band"])
@@ -90,8 +89,12 @@ class Rays:
 
 def polygon_sides(shapes: DataFrame, snap: float) -> DataFrame:
     """For each noded edge of the map and each polygon around it, whether that lies ``on_left`` and ``on_right``."""
-    edges = node_edges(directed_edges(explode_rings(shapes.select("feature_id", "polygons"))), snap)
+    edges = node_edges(headed_edges(shapes), snap)
+    rings = Rings(edges)
+    passages, doubtful = rings.sides_by_winding(), materialize(rings.doubtful())
+    if doubtful.rows:
+        passages = passages.join(doubtful.frame, RING_KEY, "left_anti").unionByName(Rays(edges, doubtful.frame).passages())
     # Every wall passed toggles its ring's hash, which leaves the hashes of just the rings that one is inside.
     # An edge that a ring runs along twice thus encloses nothing.
     inside = (F.expr(f"bit_xor(IF({side}, xxhash64(ring_idx), 0)) = xxhash64(0) AS {side}") for side in SIDES)
-    return Rays(edges).passages().groupBy(*EDGE, "feature_id", "polygon_idx").agg(*inside).drop("polygon_idx")
+    return passages.groupBy(*EDGE, "feature_id", "polygon_idx").agg(*inside).drop("polygon_idx")

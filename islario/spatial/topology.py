@@ -16,6 +16,7 @@ from islario.operators.joins import join_summary
 from islario.runtime.scratch import materialize
 from islario.runtime.session import task_rows
 from islario.spatial.arrays import flat_positions
+from islario.spatial.bundles import Spine
 from islario.spatial.grid import BOX, Grids
 from islario.spatial.shapes import EDGE, RING_KEY, explode_rings, polygon_vertices
 from islario.spatial.simplify import douglas_peucker, kept_indexes
@@ -89,7 +90,8 @@ def _obstacles(stretches: DataFrame, tolerance: float) -> DataFrame:
     shortcuts = bent.selectExpr(
         *EDGE, *BOX, "ends[0][0] AS from_x", "ends[0][1] AS from_y", "ends[1][0] AS to_x", "ends[1][1] AS to_y"
     )
-    boxed = Grids.fitted_to(shortcuts).points_in_boxes(positions, shortcuts)
+    chord = Spine("from_x", "from_y", "to_x", "to_y", reach=f"{1.001 * tolerance}D")
+    boxed = Grids.fitted_to(shortcuts, chord).points_in_boxes(positions, shortcuts)
     offsets = boxed.where(" OR ".join(f"{name} != box_{name}" for name in EDGE)).selectExpr(
         *(f"box_{name} AS {name}" for name in EDGE),
         "array(x, y) AS obstacle",
@@ -98,7 +100,7 @@ def _obstacles(stretches: DataFrame, tolerance: float) -> DataFrame:
     )
     near = offsets.where(
         f"""(offset_x != 0 OR offset_y != 0) AND (offset_x != step_x OR offset_y != step_y)
-        AND abs(step_x * offset_y - step_y * offset_x) <= {1.001 * tolerance}D * hypot(step_x, step_y)"""
+        AND abs(step_x * offset_y - step_y * offset_x) <= {chord.reach} * hypot(step_x, step_y)"""
     )
     twins = bent.join(stretches.groupBy("ends").count().where("count > 1"), "ends", "left_semi")
     return near.select(*EDGE, "obstacle").unionByName(twins.select(*EDGE), allowMissingColumns=True)

@@ -9,10 +9,11 @@ import pytest
 from islario.plans import boundaries
 from islario.runtime.scratch import materialize
 from islario.sources.tables import read_boundaries
-from islario.spatial import repair
+from islario.spatial import noding, repair, sides
 from islario.spatial.noding import TooFineError
 from islario.spatial.repair import hidden_areas, repair_features, repair_polygons
-from islario.spatial.shapes import ring_edges, with_polygons
+from islario.spatial.rings import Rings, headed_edges
+from islario.spatial.shapes import undirected, with_polygons
 from islario.spatial.sides import Rays
 from islario.spatial.topology import simplify_map
 from islario.spatial.tracing import trace_polygons
@@ -104,8 +105,8 @@ def long_border(positions, jitter, upright):
 @pytest.mark.parametrize("jitter", [0, 0.05, 20])
 def test_a_long_border_joins_few_rows_whichever_way_it_runs(spark, jitter):
     def encounters(upright):
-        shapes = shapes_of(spark, *long_border(30_000, jitter, upright)[:1]).select("feature_id", "polygons")
-        return Rays(materialize(ring_edges(shapes)).frame).encounters().count()
+        edges = materialize(undirected(headed_edges(shapes_of(spark, long_border(30_000, jitter, upright)[0])))).frame
+        return Rays(edges, Rings(edges).outlines).encounters().count()
 
     assert all(30_000 <= encounters(upright) < 5 * 30_000 for upright in (False, True))
 
@@ -120,6 +121,28 @@ def test_only_features_that_change_are_traced(spark, watch_writes, upright):
     assert rows_of(written[-1].frame.select("feature_id")) == [(3,)]
 
 
+def test_only_faulty_overlapping_and_nested_rings_cast_rays(spark, watch_writes):
+    clean = [polygon(box(x, y)[:: 1 if x else -1]) for x in (0, 1) for y in (0, 1)] + [polygon(box(1, 1))]
+    clean += [polygon([[2, 1], [3, 0], [3, 2]]), polygon(box(0.5, 2))]
+    bow_tie = [[20, 0], [22, 2], [22, 0], [20, 2]]
+    doubtful = [polygon(box(10, 0, 2)), polygon(box(11, 1, 2)), polygon(bow_tie), polygon(box(30, 0, 3)), polygon(box(31, 1))]
+    written = watch_writes(sides)
+    assert_same_rows(hidden_areas(shapes_of(spark, *clean, *doubtful)), [(4, 5, 1.0), (8, 9, 1.0), (11, 12, 1.0)])
+    assert sorted(rows_of(written[0].frame.select("feature_id"))) == [(8,), (9,), (10,), (11,), (12,)]
+
+
+def test_long_diagonal_strips_meet_only_their_neighbours(spark, monkeypatch):
+    def strip(number, width=1):
+        left, right = number / 4096, (number + width) / 4096
+        return polygon([[left, 0], [right, 0], [right + 1, 1], [left + 1, 1], [left, 0]])
+
+    tested, find_cuts = [], noding._find_cuts
+    monkeypatch.setattr(noding, "_find_cuts", lambda pairs, snap: tested.append(pairs.count()) or find_cuts(pairs, snap))
+    hidden = hidden_areas(shapes_of(spark, *map(strip, range(3000)), strip(10.5, 2)))
+    assert_same_rows(hidden, [(11, 3001, 0.5 / 4096), (12, 3001, 1 / 4096), (13, 3001, 0.5 / 4096)])
+    assert max(tested) < 100 * 3000
+
+
 def test_tangles_of_positions_about_a_snap_apart_come_out_valid(spark):
     def tangle(seed, x):
         draw = random.Random(seed)

@@ -11,6 +11,7 @@ import pytest
 
 from islario.plans import boundaries, maps
 from islario.sources.tables import read_boundaries
+from islario.spatial.bundles import Spine
 from islario.spatial.grid import Grids
 from islario.spatial.raster import rasterize
 from islario.spatial.simplify import simplify_rings
@@ -18,7 +19,7 @@ from islario.spatial.tiles import paint_tiles
 from islario.spatial.validity import check_rings
 from tests import plane
 from tests.builders import box, features, polygon, table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 RINGS_SCHEMA = "id int, ring array<array<double>>"
 BOXES_SCHEMA = "id int, min_x double, min_y double, max_x double, max_y double"
@@ -60,6 +61,44 @@ def test_the_pairs_of_a_crowded_cell_are_dealt_over_several_keys(spark, small_ta
     assert sum(loads) == math.comb(200, 2) and max(loads) < sum(loads) / 4
 
 
+def _candidates(spark, segments):
+    rows = [(number, *start, *end) for number, (start, end) in enumerate(segments)]
+    edges = table(spark, rows, "id int, x1 double, y1 double, x2 double, y2 double")
+    bounds = (f"{end}({a}1, {a}2) AS {bound}_{a}" for bound, end in (("min", "least"), ("max", "greatest")) for a in "xy")
+    boxes = edges.selectExpr("*", *bounds)
+    pairs = Grids.fitted_to(boxes, Spine("x1", "y1", "x2", "y2", "0")).overlapping_pairs(boxes)
+    return pairs.selectExpr("least(id, other_id)", "greatest(id, other_id)")
+
+
+def test_bundles_lose_no_edges_that_cross_or_touch(spark, small_tasks):
+    def meet(one, other):
+        def sides(edge, points):
+            (x1, y1), (x2, y2) = edge
+            return math.prod((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1) for x, y in points)
+
+        boxes = [(None, *map(min, *edge), *map(max, *edge)) for edge in (one, other)]
+        return _touch(*boxes) and sides(one, other) <= 0 and sides(other, one) <= 0
+
+    draw = random.Random(9)
+    segments = [[(draw.randint(0, 60), draw.randint(0, 60)) for _ in range(2)] for _ in range(150)]
+    segments += [[(at / 8, 3), (at / 8 + lean, 60)] for at in range(160) for lean in (0, 35)]
+    segments += [[(at / 8, 3), (at / 8 + 0.125, 3)] for at in range(160)] + [[(5, 30), (5, 30)]]
+    found = rows_of(_candidates(spark, segments))
+    assert len(found) == len(set(found))
+    assert {pair for pair in combinations(range(len(segments)), 2) if meet(*(segments[at] for at in pair))} <= set(found)
+
+
+def test_four_times_the_long_edges_give_about_four_times_the_candidates(spark):
+    def edges(count):
+        """Parallels with ragged ends, and beside them chevrons that nest in one another."""
+        draw, steps = random.Random(count), [number / count / 4 for number in range(count)]
+        ragged = [[(at + step, at) for at in (draw.uniform(0, 0.2), draw.uniform(0.5, 0.7))] for step in steps]
+        return ragged + [[(2.5, 0.5 + step), (2.5 + side, step)] for step in steps for side in (-0.45, 0.45)]
+
+    few, many = (_candidates(spark, edges(count)).count() for count in (1000, 4000))
+    assert many < 4.5 * few and many < 20 * 3 * 4000
+
+
 def test_ring_faults(spark):
     draw = random.Random(8)
     rings = [[(draw.randint(0, 3), draw.randint(0, 3)) for _ in range(draw.randint(0, 7))] for _ in range(600)]
