@@ -1,6 +1,6 @@
-"""Linear models. Spark aggregates the moments; only a matrix of features by features reaches the application.
+"""Principal components. Spark aggregates the moments; only a matrix of features by features reaches the application.
 
-A fitted model is a plain column expression, so scoring needs no vectors and no Python.
+A fitted axis is a plain column expression, so scoring needs no vectors and no Python.
 """
 
 from collections.abc import Sequence
@@ -9,13 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from islario.functions.columns import doubles
 from islario.runtime.scratch import materialize
 
-# A row whose squared deviation is this many times the usual one keeps a quarter of its weight.
-_FREAK_RATIO = 9.0
-_NO_SPREAD = 1e-12
-
 
 def _moments(df: DataFrame, values: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
     """The row count, the means and the covariance matrix of the columns ``values``."""
@@ -47,48 +42,3 @@ def principal_scores(df: DataFrame, features: Sequence[str], axes: int, positive
     directions = directions * np.where(directions[:, [features.index(positive)]] < 0, -1, 1)
     scores = {f"score_{n}": _projection(features, means, axis) for n, axis in enumerate(directions, start=1)}
     return points.withColumns(scores).where(F.lit(rows > axes))
-
-
-def _sparse_dot(inputs: str, weights: np.ndarray) -> Column:
-    constants = doubles(weights)
-    return F.aggregate(F.map_entries(inputs), F.lit(0.0), lambda total, one: total + one.value * constants[one.key])
-
-
-def _weighted_moments(rows: DataFrame, weight: Column, width: int) -> tuple[float, np.ndarray, np.ndarray]:
-    """The total weight, the means and the covariances of the sparse ``_inputs`` and, in last place, the ``_label``."""
-    entries = F.map_concat("_inputs", F.expr(f"map({width}, _label, {width + 1}, 1D)"))
-    cells = rows.select(weight.alias("weight"), entries.alias("entries")).selectExpr("*", "explode(entries) AS (i, a)")
-    products = cells.selectExpr("weight", "i", "a", "explode(entries) AS (j, b)").where("i <= j").groupBy("i", "j")
-    sums = np.zeros((width + 2, width + 2))
-    for i, j, total in products.agg(F.expr("sum(weight * a * b)")).collect():
-        sums[i, j] = sums[j, i] = total
-    moments = sums / (sums[-1, -1] or 1)
-    return sums[-1, -1], moments[-1, :-1], moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1])
-
-
-def fit_robust_ridge(
-    training: DataFrame, inputs: str, width: int, label: str, penalty: float = 1.0, passes: int = 8
-) -> Column:
-    """Fit a ridge regression that freak rows cannot tilt, and return its prediction; null without training rows.
-
-    ``inputs`` maps numbers below ``width`` to values in a common unit; if it is null, the mean label is predicted.
-    Each pass weights the rows by the Geman-McClure loss of their last residual and of their inputs' distance from
-    the mean. ``penalty`` weighs as much as that many rows, so it steadies a small table and fades in a large one.
-    """
-    known = F.coalesce(inputs, F.expr("CAST(map() AS map<int, double>)"))
-    rows, weight = training.select(known.alias("_inputs"), F.col(label).cast("double").alias("_label")), F.lit(1.0)
-    squares = F.expr("aggregate(map_values(_inputs), 0D, (total, value) -> total + value * value)")
-    for _ in range(passes):
-        mass, means, covariance = _weighted_moments(rows, weight, width)
-        if not mass:
-            return F.lit(None).cast("double")
-        centre, spread = means[:-1], max(covariance[:-1, :-1].trace(), _NO_SPREAD)
-        ridge = np.eye(width) * spread / max(width, 1) * penalty / mass
-        slopes = np.linalg.solve(covariance[:-1, :-1] + ridge, covariance[:-1, -1])
-        intercept = float(means[-1] - slopes @ centre)
-        error = max(covariance[-1, -1] - slopes @ covariance[:-1, -1], _NO_SPREAD)
-
-        remoteness = (squares - 2 * _sparse_dot("_inputs", centre) + float(centre @ centre)) / float(spread)
-        misfit = (_sparse_dot("_inputs", slopes) + intercept - F.col("_label")) ** 2 / float(error)
-        weight = (1 + (remoteness + misfit) / _FREAK_RATIO) ** -2
-    return F.coalesce(_sparse_dot(inputs, slopes) + intercept, F.lit(float(means[-1])))

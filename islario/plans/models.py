@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from islario.domain.census import detail_rows
 from islario.domain.income import current_values, income_profiles
 from islario.domain.vocabulary import INCOME_COLUMNS, PENSIONS, REPORT_YEAR, SUBTOTAL
+from islario.operators.aggregates import group_total
 from islario.operators.clustering import kmeans
-from islario.operators.linear import fit_robust_ridge, principal_scores
+from islario.operators.linear import principal_scores
 from islario.operators.nearest import nearest_peers
-from islario.operators.ordering import number_rows
+from islario.operators.regression import fit_robust_ridge
 from islario.runtime.location import PathLike
 from islario.runtime.scratch import materialize
 from islario.sources.tables import read_education, read_observations
@@ -22,9 +23,6 @@ PROFILE = list(INCOME_COLUMNS.values())
 # Municipalities whose code is a multiple of this are held out from training.
 HOLD_OUT_EVERY = 5
 
-# Every level is a model input. Beyond this many, the rarer ones share coefficients, which bounds the model's size.
-_COEFFICIENTS = 512
-
 
 def similar_municipalities(
     spark: SparkSession, data_dir: PathLike, *, year: int = REPORT_YEAR, peers: int = 5
@@ -46,23 +44,18 @@ def income_mix_components(spark: SparkSession, data_dir: PathLike, *, year: int
     return principal_scores(profiles, PROFILE, axes=2, positive="sueldos").drop(*PROFILE)
 
 
-def level_shares(education: DataFrame, year: int) -> DataFrame:
-    """For each municipality counted in ``year``, its ``shares``: a map from each level's number to its share.
+def level_shares(education: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
+    """The ``codigo`` of each municipality counted in ``year``, and every municipality's ``share`` of each level.
 
-    All periods are pooled: the mix changes slowly, while single counts are noisy or withheld. Levels are numbered
-    from the most common one. A municipality without people has null.
+    All periods are pooled: the mix changes slowly, while single counts are noisy or withheld. A level without people
+    has no row.
     """
     people = F.sum(F.when(F.col("nivel_estudios") != SUBTOTAL, F.greatest("total", F.lit(0))))
     counts = detail_rows(education).groupBy("codigo", "nivel_estudios")
     counts = materialize(counts.agg(people.alias("people"), F.bool_or(F.col("anio") == year).alias("counted"))).frame
-    levels = counts.where("people > 0").groupBy("nivel_estudios").agg(F.sum("people").alias("overall"))
-    ranked = number_rows(levels, [F.desc("overall"), "nivel_estudios"], "rank")
-    slot = F.expr(f"int(least(rank, {_COEFFICIENTS // 2} + rank % {_COEFFICIENTS // 2})) AS slot")
-    slots = counts.where("people > 0").join(ranked, "nivel_estudios").groupBy("codigo", slot)
-    mixes = slots.agg(F.sum("people").alias("people")).groupBy("codigo")
-    mixes = mixes.agg(F.expr("map_from_entries(collect_list((slot, people))) AS mix"), F.expr("sum(people) AS whole"))
-    shares = mixes.selectExpr("codigo", "transform_values(mix, (slot, people) -> people / whole) AS shares")
-    return counts.where("counted").select("codigo").distinct().join(shares, "codigo", "left")
+    totalled = group_total(counts.where("people > 0"), ["codigo"], "people", "whole")
+    shares = totalled.selectExpr("codigo", "nivel_estudios", "people / whole AS share")
+    return counts.where("counted").select("codigo").distinct(), shares
 
 
 def income_from_education_model(
@@ -73,13 +66,12 @@ def income_from_education_model(
     A robust regression on the shares of all study levels is fitted to the ``'train'`` rows. ``'test'`` rows are
     held out to measure it, and ``'unlabelled'`` rows are those it is meant for.
     """
-    shares = level_shares(read_education(spark, data_dir), year)
+    counted, shares = level_shares(read_education(spark, data_dir), year)
     values = current_values(read_observations(spark, data_dir), year, [income_type]).where("valor BETWEEN 0 AND 100")
     held_out = F.col("codigo") % HOLD_OUT_EVERY == 0
     role = F.when(F.isnull("actual"), "unlabelled").when(held_out, "test").otherwise("train")
-    labelled = shares.join(values.selectExpr("codigo", "valor AS actual"), "codigo", "left").withColumn("role", role)
-    stored = materialize(labelled, width=F.expr("coalesce(max(array_max(map_keys(shares))) + 1, 1)"))
-    rows = stored.frame
-    estimate = fit_robust_ridge(rows.where("role = 'train'"), "shares", stored.metrics["width"], "actual")
-    predicted = F.when(estimate < 0, 0.0).when(estimate > 100, 100.0).otherwise(estimate)
-    return rows.select("codigo", "role", "actual", predicted.alias("predicted"))
+    labelled = counted.join(values.selectExpr("codigo", "valor AS actual"), "codigo", "left")
+    rows = materialize(labelled.withColumn("role", role)).frame
+    model = fit_robust_ridge(shares, rows.where("role = 'train'").select("codigo", "actual"))
+    in_range = "CASE WHEN estimate < 0 THEN 0 WHEN estimate > 100 THEN 100 ELSE estimate END AS predicted"
+    return model.predict(rows, shares, "estimate").selectExpr("codigo", "role", "actual", in_range)

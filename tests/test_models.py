@@ -15,8 +15,9 @@ from islario.operators.breaks import natural_breaks
 from islario.operators.clustering import kmeans
 from islario.operators.fuzzy import candidate_pairs, nearest_names
 from islario.operators.graph import connected_components, spread_inwards
-from islario.operators.linear import fit_robust_ridge, principal_scores
+from islario.operators.linear import principal_scores
 from islario.operators.nearest import file_in_cells, nearest_peers
+from islario.operators.regression import fit_robust_ridge
 from islario.plans import audits, boundaries, income, maps, models
 from islario.runtime.scratch import materialize
 from islario.sources.tables import TABLE_SCHEMAS, read_boundaries, read_education, read_observations, read_table
@@ -262,17 +263,31 @@ def test_components_need_three_rows_but_no_spread(spark):
     assert rows_of(scores.select("score_1", "score_2")) == [(0, 0)] * 3
 
 
+def fitted(rows, **options):
+    """The model for rows of an ``id``, a map of ``inputs`` and a label ``y``, and the rows with their ``error``."""
+    cells = rows.select("id", F.explode("inputs"))
+    model = fit_robust_ridge(cells, rows.select("id", "y"), **options)
+    return model, model.predict(rows, cells, "estimate").selectExpr("id", "abs(estimate - y) AS error")
+
+
 def test_ridge_copes_with_constant_and_repeated_inputs(spark):
-    df = spark.range(1000).selectExpr("map(0, id / 10, 1, id / 10, 2, 0.1D) AS inputs", "3 + id / 5 AS y")
-    error = F.max(F.abs(fit_robust_ridge(df, "inputs", 3, "y", penalty=1e-6) - F.col("y")))
-    assert df.agg(error).first()[0] < 1e-5
-    assert df.select(fit_robust_ridge(df.where("id = 5"), "inputs", 3, "y")).first()[0] == pytest.approx(4)
+    df = spark.range(1000).selectExpr("id", "map(0, id / 10, 1, id / 10, 2, 0.1D) AS inputs", "3 + id / 5 AS y")
+    assert fitted(df, penalty=1e-6)[1].agg(F.max("error")).first()[0] < 1e-5
+    assert fitted(df.where("id = 5"))[1].first().error == pytest.approx(0, abs=1e-6)
 
 
 def test_freak_inputs_and_labels_do_not_tilt_the_fit(spark):
     df = spark.range(200).selectExpr("id", "map(0, IF(id < 4, 9000D, id)) AS inputs", "IF(id > 195, -9000, id) AS y")
-    error = F.max(F.abs(fit_robust_ridge(df, "inputs", 1, "y") - F.col("y")))
-    assert df.where("id BETWEEN 4 AND 195").agg(error).first()[0] < 2
+    assert fitted(df)[1].where("id BETWEEN 4 AND 195").agg(F.max("error")).first()[0] < 2
+
+
+def test_six_hundred_inputs_get_a_coefficient_each(spark):
+    draw = np.random.default_rng(0)
+    slopes = draw.normal(size=600)
+    inputs = [dict(zip(draw.choice(600, 6).tolist(), draw.random(6).tolist(), strict=True)) for _ in range(6000)]
+    rows = [(at, list(own.items()), 5 + slopes[list(own)] @ list(own.values())) for at, own in enumerate(inputs)]
+    model, _ = fitted(table(spark, rows, "id long, inputs map<int, double>, y double"), passes=5)
+    assert [slope for _, slope in sorted(rows_of(model.coefficients))] == pytest.approx(slopes, abs=0.02)
 
 
 def error_relative_to_the_mean(rows):
@@ -306,9 +321,8 @@ def test_the_model_beats_the_mean_on_rows_it_never_saw(spark, sample_dir, tmp_pa
 def test_every_level_reaches_the_model_unclipped(spark):
     rows = [(f"{code} A", None, None, f"level {n}", "2023", 1, "35", 1) for code in (1, 2) for n in range(400 * code)]
     rows.append(("3 A", None, None, "level 0", "2023", 10**9, "35", 1))
-    shares = dict(rows_of(models.level_shares(table(spark, rows, TABLE_SCHEMAS["education_counts"]), 2023)))
-    assert [len(shares[code]) for code in (1, 2, 3)] == [400, 512, 1]
-    assert [sum(own.values()) for own in shares.values()] == pytest.approx([1, 1, 1])
+    _, shares = models.level_shares(table(spark, rows, TABLE_SCHEMAS["education_counts"]), 2023)
+    assert_same_rows(shares.groupBy("codigo").agg(F.count("*"), F.sum("share")), [(1, 400, 1.0), (2, 800, 1.0), (3, 1, 1.0)])
 
 
 def test_the_model_gives_every_counted_municipality_a_role(spark, awkward_dir):
