@@ -1,11 +1,13 @@
 """Jobs against rows worked out by hand. All names and figures are made up."""
 
+import json
 from datetime import datetime
+from functools import partial
 
 import pytest
 
 from islario.domain.vocabulary import INCOME_TYPES
-from islario.plans import audits, boundaries, education, extracts, income, layouts, maps
+from islario.plans import audits, boundaries, education, extracts, income, layouts, maps, report, stores
 from tests.builders import INCOME_HEADER, box, feature_collection, polygon, shape, write_table
 from tests.support import assert_same_rows, rows_of
 
@@ -313,3 +315,160 @@ def test_a_late_extract_changes_no_earlier_entry_of_the_log(run):
     ]
     assert logs[0] == [("0", "1", "a"), ("1", "1", "b"), ("2", "2", None)]
     assert logs[1] == [*logs[0], ("3", "0", None)]
+
+
+def test_year_dodged_bars(run):
+    entries = [(10, 2022), (60, 2022, WAGES), (70, 2023, WAGES), (70, 2023, WAGES), (NAN, 2023), (5, None)]
+    rows = [*(figure("ES70", *entry, name="Canarias") for entry in entries), figure(11, 1, 2021)]
+    result = run(layouts.year_dodged_bars, "anio valor x_pos slot xmin xmax fill_slot", income_observations=rows)
+    expected = [("2022", 10.0, 1, 1, 0.55, 1.0, 0), ("2022", 60.0, 1, 2, 1.0, 1.45, 1), ("nan", 5.0, 3, 1, 2.55, 3.45, 0)]
+    assert_same_rows(result, expected + [("2023", 70.0, 2, 1, 1.55, 2.45, 1)] * 2)
+
+
+def test_education_stacked_bars(run):
+    entries = [("11 Alta", "A", 10), ("11 Alta", "B", 30), ("11 Alta", "Total", 40), ("12 Baja", "B", 5), ("Cala", "A", 0)]
+    columns = "municipio municipio_rank nivel_estudios fill_slot y_start y_end"
+    result = run(layouts.education_stacked_bars, columns, education_counts=[people(*entry) for entry in entries])
+    expected = [("Alta", 2, "B", 1, 0.0, 75.0), ("Alta", 2, "A", 0, 75.0, 100.0), ("Baja", 1, "B", 1, 0.0, 100.0)]
+    assert_same_rows(result, expected)
+
+
+def test_choropleth_panels_and_their_breaks(run):
+    islets, landmark = shape("MultiPolygon", [[box(0, 0)], [box(4, 1, 2)]]), shape("Point", [9, 9])
+    rows = [figure(11, 10), figure("11_a", 30), figure(12, NAN), figure(13, 99), figure(12, 50.5, kind=WAGES)]
+    tables = {"boundaries": drawn((11, islets), (12, polygon(box(-1, 0))), (13, landmark)), "income_observations": rows}
+    result = run(layouts.choropleth_panels, "panel min_x max_x max_y pieces filled_pieces min_valor max_valor", **tables)
+    fills = {3: (2, 10.0, 30.0), 5: (1, 50.5, 50.5)}
+    assert_same_rows(result, [(panel, -1.0, 6.0, 3.0, 3, *fills.get(panel, (0, None, None))) for panel in range(1, 6)])
+
+    legends = run(layouts.choropleth_panel_breaks, "scale categoria break_idx label", **tables).where("scale = 'fill'")
+    expected = [("fill", PENSIONS, *tick) for tick in enumerate(["10", "15", "20", "25", "30"])]
+    assert_same_rows(legends, [*expected, ("fill", WAGES, 0, "50.5")])
+
+
+def test_island_income_by_year(run):
+    rows = [figure(11, 10), figure(11, 20, published=2), figure(12, 50), figure(13, 7), figure(24, None), figure(99, 1)]
+    columns = "isla municipalities mean_valor median_valor min_valor max_valor"
+    result = run(income.island_income_by_year, columns, income_observations=rows)
+    assert_same_rows(result, [("Norte", 2, 35.0, 35.0, 20.0, 50.0), ("Sur", 1, 7.0, 7.0, 7.0, 7.0)])
+
+
+def test_education_raking(run):
+    targets = {(11, "A"): 10, (11, "B"): 20, (12, "A"): 30, (12, "B"): 40}
+    rows = [people(*cell, total, period="2024") for cell, total in targets.items()]
+    rows += [*(people(*cell, 5) for cell in targets), people(11, "C", 9)]
+    result = run(education.education_raking, "codigo nivel_estudios estimate", education_counts=rows)
+    assert_same_rows(result, [(11, "A", 12.0), (11, "B", 18.0), (12, "A", 28.0), (12, "B", 42.0)])
+
+
+def test_boundary_vertices(run):
+    holed, pair = polygon([[0, 0], [9, 0, 7], [0, 9]], box(1, 1)), shape("MultiPolygon", [[[[1, 2]]], [[[3, 4]]]])
+    features = drawn((11, shape("Point", [5, 5])), (12, holed), (None, pair))
+    result = run(boundaries.boundary_vertices, "poly_id vertex_idx codigo x y", boundaries=features)
+    expected = [("1", 0, 12, 0.0, 0.0), ("1", 1, 12, 9.0, 0.0), ("1", 2, 12, 0.0, 9.0)]
+    assert_same_rows(result, [*expected, ("2", 0, None, 1.0, 2.0), ("3", 0, None, 3.0, 4.0)])
+
+
+def test_choropleth_geojson_export(run):
+    result = run(
+        maps.choropleth_geojson_export,
+        "feature_id codigo geometry_type positions pensiones sueldos",
+        boundaries=drawn((11, polygon(box(0, 0, 3), box(1, 1))), (12, shape("Point", [0, 0])), (None, polygon(box(5, 5)))),
+        income_observations=[figure(11, 10), figure(11, 20, published=2), figure(11, 70, 2022, WAGES), figure(12, 1)],
+    )
+    assert_same_rows(result, [(1, 11, "Polygon", 10, 20.0, None), (3, None, "Polygon", 5, None, None)])
+
+
+def test_csv_exports(run):
+    rows = [figure("011", 1.5, name=' Al,"ta" ', note="a\nb"), figure("NA", NAN, year=None)]
+    columns = "territorio_es territorio_code time_period_code obs_value nota"
+    result = run(extracts.income_csv_export, columns, income_observations=rows)
+    assert_same_rows(result, [(' Al,"ta" ', "011", 2023, 1.5, "a\nb"), ("Alta", None, None, None, None)])
+    register = [("07", "1", "Norte; Sur", "003", "0", "N/A")]
+    result = run(extracts.register_csv_export, "cpro isla cmun nombre", territories=register)
+    assert_same_rows(result, [("07", "Norte; Sur", "003", None)])
+
+
+def test_income_as_of(run):
+    entries = [(11, 10, 1), (11, 20, 2), (11, 30, 3), (12, 5, 3), (13, 7, 1), (13, None, 2)]
+    rows = [figure(code, value, published=published) for code, value, published in entries]
+    result = run(partial(extracts.income_as_of, moment="2024-01-02"), "codigo valor", income_observations=rows)
+    assert_same_rows(result, [(11, 20.0), (13, 7.0)])
+
+
+def test_published_aggregates(run):
+    rows = [figure("ES70", value, published=published) for published, value in enumerate([30, 20, NAN], start=1)]
+    rows += [figure("ES701", 5), figure("ES701", 6), figure(11, 1), figure("es70", 1)]
+    result = run(extracts.published_aggregates, "territorio_code valor", income_observations=rows)
+    assert_same_rows(result, [("ES70", 20.0), ("ES701", 6.0)])
+
+
+def test_territory_axis_labels(run):
+    rows = [figure(11, None, name=name) for name in ("Tinajo", "Tías", None, "arico", "Tías")]
+    result = run(extracts.territory_axis_labels, "territorio_es", income_observations=rows)
+    assert rows_of(result) == [("arico",), ("Tías",), ("Tinajo",)]
+
+
+def test_census_section_shares(run):
+    rows = [people(11, "Total", total, sex) for total, sex in ((30, "Hombres"), (10, "Mujeres"), (40, "Total"))]
+    rows += [people(11, "Total", 120, section=2), people(11, "A", 7), people(12, "Total", None)]
+    columns = "codigo seccion_id people total_municipio porcentaje"
+    result = run(extracts.census_section_shares, columns, education_counts=rows)
+    assert_same_rows(result, [(11, 1, 40, 160, 25.0), (11, 2, 120, 160, 75.0), (12, 1, 0, 0, None)])
+
+
+def test_education_chart_rows(run):
+    rows = [people("11 Alta", "Primera etapa de Educación Secundaria y similar", 3), people(11, "No cursa estudios", 9)]
+    rows += [people(11, "A", 4, period="2022"), people(7, "A", None, period="2023-12-31 23:59:59")]
+    rows += [(*people(11, "A", 4)[:-2], "38", 1)]
+    result = run(extracts.education_chart_rows, "municipio nivel_estudios fecha valor", education_counts=rows)
+    first, last = datetime(2023, 1, 1), datetime(2023, 12, 31, 23, 59, 59)
+    assert_same_rows(result, [("Alta", "Secundaria (primera etapa)", first, 3), ("", "A", last, None)])
+
+
+def test_income_year_overwrite(run):
+    rows = [figure(35001, value, year) for value in (5, 5, NAN) for year in (2022, 2023, None)]
+    rows += [figure("07001", None), figure("ES70", 1)]
+    result = run(stores.income_year_overwrite, "anio provincia row_count valor_sum", income_observations=rows)
+    assert_same_rows(result, [(2022, "35", 3, 10.0), (2023, "35", 1, 5.0), (2023, "other", 1, 1.0)])
+
+
+REPORT_TABLES = {
+    "income_observations": [
+        figure("ES70", 20, name="Canarias"),
+        figure("ES70", 21, None, name="Canarias"),
+        figure(11, 10),
+        figure(12, 30, name="Baja"),
+        figure(12, 40, 2022, name="Baja"),
+        figure(13, 50, 2022, "Rentas", "Cala"),
+    ],
+    "boundaries": drawn((11, polygon(box(0, 0))), (13, polygon(box(1, 0)))),
+    "education_counts": [
+        people("11 Alta", "A", 10),
+        people("11 Alta", "B", 30),
+        people("13 Cala", "A", 1, period="31/12/2022"),
+        *(people("13 Cala", *count, period="2022") for count in (("B", 3), ("No cursa estudios", 4), ("C", 9))),
+    ],
+}
+
+
+def test_report_from_tables(run):
+    result = run(partial(report.report_from_tables, island="Norte"), "analysis row_count valor_sum", **REPORT_TABLES)
+    expected = [("income_trend", 1, 20.0), ("income_by_year_label", 2, 41.0), ("income_choropleth", 50, 50.0)]
+    assert_same_rows(result, [*expected, ("island_income_composition", 2, 40.0), ("education_level_shares", 2, 40.0)])
+
+
+def test_a_report_from_a_settings_file(run, tmp_path):
+    settings = {"territory": "Baja", "island": "Sur", "year": 2022, "categories": ["Rentas"]}
+    settings |= {"period_formats": ["dd/MM/yyyy"], "level_names": {"B": "A"}, "excluded_levels": ["C"]}
+    (tmp_path / "edition.json").write_text(json.dumps(settings))
+    job = partial(report.configured_report_run, settings=str(tmp_path / "edition.json"))
+    expected = [
+        ("income_trend", PENSIONS, 2, 70.0, 0.0),
+        ("income_by_year_label", PENSIONS, 2, 70.0, 0.0),
+        ("income_choropleth", "Rentas", 10, 250.0, 0.0),
+        ("island_income_composition", "Rentas", 1, 50.0, 0.0),
+        ("education_level_shares", "A", 1, 4.0, 50.0),
+        ("education_level_shares", "No cursa estudios", 1, 4.0, 50.0),
+    ]
+    assert_same_rows(run(job, "analysis label row_count valor_sum porcentaje_sum", **REPORT_TABLES), expected)
