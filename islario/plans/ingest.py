@@ -27,12 +27,15 @@ from islario.runtime.location import Location, PathLike
 from islario.runtime.scratch import materialize
 from islario.sinks.results import Screened, output_folder, read_screened, write_screened
 from islario.sources.delimited import open_delimited
-from islario.sources.deliveries import delivery_path, read_delivery, read_files
+from islario.sources.deliveries import delivery_path, list_files, read_delivery, read_files
 from islario.sources.geojson import open_geojson, split_geojson
+from islario.sources.parts import file_digests
 from islario.sources.split_delimited import split_delimited
 from islario.sources.split_json import MAX_ELEMENT_BYTES
 from islario.sources.workbook import parse_workbooks
 
+_WHOLE_FILE_DIGEST = "sha2(content, 256) AS digest"
+
 DELIVERIES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "income_files": income_records,
     "territory_files": register_records,
@@ -161,11 +164,27 @@ def large_boundary_geojson_load(
     return _with_extent(loaded.accepted.drop("file_id", "file_name", "published_at"))
 
 
-def source_file_audit(spark: SparkSession, data_dir: PathLike) -> DataFrame:
+def _counted_in_parts(source: Location, kind: str) -> DataFrame:
+    """Each loose income or map file's ``file_id``, ``digest`` and ``records``, with no file ever held whole."""
+    spark = source.spark
+    if kind == "income_files":
+        rows, record, delimiter = split_delimited(spark, source, INCOME_LAYOUT), "record", "\n"
+    else:
+        rows, record, delimiter = split_geojson(spark, source, {}), "feature_idx", "}"
+    # An unreadable file has one row that is no record, and a file without records has none.
+    counts = rows.groupBy("file_id").agg(F.count(record).alias("records"))
+    listed = list_files(spark, source).join(file_digests(spark, source, delimiter, MAX_ELEMENT_BYTES), "file", "left")
+    return listed.join(counts, "file_id", "left").selectExpr(
+        "file_id", "coalesce(digest, '') AS digest", "IF(records = 0, NULL, zeroifnull(records)) AS records"
+    )
+
+
+def source_file_audit(spark: SparkSession, data_dir: PathLike, *, split_files: bool = False) -> DataFrame:
     """Check every delivered file before a run: whether it is readable, its record count and any earlier copy.
 
     ``status`` is ``'unreadable'``, ``'no_records'`` or ``'ok'``. ``same_as`` is the first file of the delivery
-    with the same bytes, told by SHA-256 so that no content is shuffled for it.
+    with the same bytes, told by a digest so that no content is shuffled for it. With ``split_files`` each loose income
+    and map file is read by many tasks, which gives the same rows and suits a few huge files.
     """
 
     def listed(opened: DataFrame, records: str) -> DataFrame:
@@ -183,8 +202,12 @@ def source_file_audit(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     }
     counted = []
     for name, count_records in counters.items():
-        files = read_delivery(spark, data_dir, name).selectExpr("file_id", "sha2(content, 256) AS digest", "content")
-        counted.append(count_records(files).withColumn("source", F.lit(name)))
+        source = delivery_path(spark, data_dir, name)
+        if split_files and name in SPLIT_LOADERS:
+            files = _counted_in_parts(source, name)
+        else:
+            files = count_records(read_files(spark, source).selectExpr("file_id", _WHOLE_FILE_DIGEST, "content"))
+        counted.append(files.withColumn("source", F.lit(name)))
     audited = materialize(union_all(counted)).frame
     originals = audited.groupBy("source", "digest").agg(F.min("file_id").alias("original"))
     return join_summary(audited, originals, ["source", "digest"]).selectExpr(

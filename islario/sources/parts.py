@@ -12,15 +12,20 @@ from islario.runtime.location import PathLike
 from islario.sources.deliveries import FOLDER_OPTIONS, is_archive, scanned_file
 from islario.sources.inputs import load_input
 
+_LONGEST_LINE_SETTING = "mapreduce.input.linerecordreader.line.maxlength"
+_PRIME = 2**130 - 5
 
-def read_parts(spark: SparkSession, path: PathLike, delimiter: str, *extra: Column, **options: str) -> DataFrame:
+
+def read_parts(spark: SparkSession, path: PathLike, delimiter: str, *extra: Column, longest: int = 0) -> DataFrame:
     """The binary ``text`` between delimiters in the loose files at ``path``, with its ``file`` and ``part``.
 
     A part is named by its first byte and sized by ``spark.sql.files.maxPartitionBytes``. The ``extra`` columns may
-    read the text as ``value``. A missing path raises ``FileNotFoundError``.
+    read the text as ``value``. With ``longest``, texts of more bytes are skipped unread. A missing path raises
+    ``FileNotFoundError``.
     """
     if is_archive(path):
         raise ValueError(f"{path} is an archive, whose files are rows and cannot be split")
+    options = {_LONGEST_LINE_SETTING: str(longest)} if longest else {}
     lines = load_input(spark.read.format("text").options(lineSep=delimiter, **FOLDER_OPTIONS, **options), path)
     part, text = F.col("_metadata.file_block_start"), F.col("value").cast("binary")
     return lines.select(scanned_file(), part.alias("part"), text.alias("text"), *extra)
@@ -35,3 +40,34 @@ def by_part(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int]
             yield from (batch[first:end] for first, end in pairwise([0, *changes, len(batch)]))
 
     return groupby(pieces(), lambda lines: (lines["file"][0].as_py(), lines["part"][0].as_py()))
+
+
+def file_digests(spark: SparkSession, path: PathLike, delimiter: str, longest: int = 0) -> DataFrame:
+    """A ``digest`` of each ``file`` that ``read_parts`` reads, the same wherever it is cut. Empty files have none.
+
+    It is the file's size, and its bytes taken as one number modulo a prime (Karp and Rabin, 1987). Unlike a
+    cryptographic hash, that can be put together from the parts; it tells copies apart, but would not stop a forger.
+    """
+
+    def of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file, part), pieces in by_part(batches):
+            length = remainder = 0
+            for lines in pieces:
+                text = delimiter.encode().join([*lines["text"].to_pylist(), b""])
+                length, remainder = length + len(text), _followed_by(remainder, int.from_bytes(text), len(text))
+            own = {"size": lines["size"][:1], "length": [length], "remainder": [str(remainder)]}
+            yield pa.record_batch({"file": [file], "part": [part], **own})
+
+    def of_file(parts: pa.Table) -> pa.Table:
+        remainder = 0
+        for part in parts.sort_by("part").to_pylist():
+            remainder = _followed_by(remainder, int(part["remainder"]), part["length"])
+        return pa.table({"file": [part["file"]], "digest": [f"{part['size']}:{remainder:x}"]})
+
+    lines = read_parts(spark, path, delimiter, F.col("_metadata.file_size").alias("size"), longest=longest)
+    parts = lines.mapInArrow(of_parts, "file long, part long, size long, length long, remainder string")
+    return parts.groupBy("file").applyInArrow(of_file, "file long, digest string")
+
+
+def _followed_by(remainder: int, number: int, length: int) -> int:
+    return (remainder * pow(256, length, _PRIME) + number) % _PRIME

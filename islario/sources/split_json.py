@@ -28,7 +28,6 @@ MAX_ELEMENT_BYTES = 128 << 20
 _SLICE_BYTES = 4 << 20
 # Spark reads stored rows some thousands at a time, so each is kept this small unless one element is larger.
 _RUN_BYTES = 8 << 10
-_LONGEST_LINE_SETTING = "mapreduce.input.linerecordreader.line.maxlength"
 # The text reader drops a byte order mark, which JSON does not allow.
 _BYTE_ORDER_MARK_BYTES = 3
 
@@ -174,7 +173,7 @@ def split_json(spark: SparkSession, path: PathLike, max_element_bytes: int = MAX
     is marked as oversized and not read; that is also what a damaged file or one of another kind can look like.
     """
     size = F.col("_metadata.file_size").alias("file_size")
-    lines = read_parts(spark, path, "}", size, **{_LONGEST_LINE_SETTING: str(max_element_bytes + _RUN_BYTES)})
+    lines = read_parts(spark, path, "}", size, longest=max_element_bytes + _RUN_BYTES)
     parts = materialize(_follow_parts(lines)).frame
     stretches = _stretches(lines, parts)
     files = materialize(_judged_files(parts, stretches, max_element_bytes)).frame

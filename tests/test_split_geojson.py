@@ -132,6 +132,18 @@ def test_the_jobs_give_the_same_rows_either_way(spark, tmp_path):
     assert maps[0].count() > 0
 
 
+def test_the_audit_counts_and_matches_files_that_it_never_holds_whole(spark, tmp_path):
+    raw, good = awkward.write_raw_files(tmp_path), readable_files()[0]
+    for number, text in enumerate([good, good + " ", good.replace('"codigo":7', '"codigo":8'), good, good[:-1], ""], 900):
+        (raw / f"boundary_files/file_id={number}").mkdir()
+        (raw / f"boundary_files/file_id={number}/map").write_text(text)
+    split = ingest.source_file_audit(in_parts(spark, 400, batch_lines=3), raw, split_files=True).collect()
+    assert_same_rows(split, ingest.source_file_audit(spark, raw))
+    added = sorted(row[1:] for row in split if 900 <= row.file_id <= 904)
+    assert added == [*((number, "ok", 14, None) for number in (900, 901, 902)), (903, "ok", 14, 900), added[-1]]
+    assert added[-1] == (904, "unreadable", None, None)
+
+
 def test_a_missing_file_and_an_archive_are_refused(spark, awkward_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="boundaries.geojson"):
         ingest.large_boundary_geojson_load(spark, tmp_path, tmp_path / "out")
