@@ -43,7 +43,7 @@ def _least_of_each(hashes: np.ndarray, span: int) -> np.ndarray:
     return keys.astype(np.uint32)
 
 
-def _anchor_runs(data: np.ndarray, window: int, span: int, merge_ties: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _anchor_runs(data: np.ndarray, window: int, span: int, merge_ties: bool) -> tuple[np.ndarray, ...]:
     """The first window and the anchor of each run of windows, and for every window whether the anchor moves there."""
     moves = np.zeros(max(len(data) - window + 1, 0), bool)
     runs = [(np.empty(0, np.int64), np.empty(0, np.uint64))]

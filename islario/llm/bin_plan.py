@@ -60,7 +60,7 @@ def _dominant_set(stock: _Stock, item: int, capacity: int) -> list[int] | None:
         return [item, first]
     if stock.holds(room, 3, item):
         return None
-    # The rivals are pairs, and none has a member above ``first``. With a ``second`` beside it, only a pair of two larger
+    # The rivals are pairs, none with a member above ``first``. With a ``second`` beside it, only a pair of two larger
     # ones escapes. Without, only a pair that is heavier than ``first`` does.
     if second := stock.largest(room - first, item, first):
         return None if stock.holds(room, 2, item, above=second) else [item, first, second]

@@ -55,7 +55,7 @@ def keep_rows(docs: DataFrame, decisions: DataFrame, *also: str, order_by: str |
     """The documents named by the ``ROW_KEY`` of ``decisions``, with all their columns; ``also`` is as in ``row_key``.
 
     Of rows with one key, the one whose other columns sort first as text stays. ``order_by`` is a column of
-    ``decisions``, which has each key once. Only keys are grouped beforehand, so just the repeated rows are grouped whole.
+    ``decisions``, which has each key once. Keys are counted beforehand, so just the repeated rows are grouped whole.
     Without an order, the others meet only the keys that go, and stay in place if Spark can broadcast those.
     """
     copies = docs.groupBy(*row_key(*also)).count()

@@ -178,7 +178,7 @@ def document_manifest(spark: SparkSession, data_dir: PathLike, *, group_by: str
 
 
 def manifest_audit(spark: SparkSession, data_dir: PathLike, *, manifest: str = "", root: str = "") -> DataFrame:
-    """Whether each document is still what a ``document_manifest``, stored at ``manifest``, and its ``root`` vouch for."""
+    """Whether each document is still what the ``document_manifest`` at ``manifest`` and its ``root`` vouch for."""
     if not (manifest and root):
         raise ValueError("An audit needs the stored manifest and, from a source that you trust, its root")
     return audit_corpus(read_documents(spark, data_dir), load_input(spark.read.format("parquet"), manifest), root)

@@ -73,7 +73,7 @@ def _strongest(weights: np.ndarray) -> Row:
 
 @dataclass(frozen=True)
 class Contest:
-    """One sparse SVM per pair of ``entrants``, in the order of ``combinations``; a positive margin favours the first."""
+    """A sparse SVM per pair of ``entrants``, in the order of ``combinations``; a positive margin favours the first."""
 
     entrants: list[str]
     machines: list[Row]

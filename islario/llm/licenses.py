@@ -57,7 +57,8 @@ def _votes(docs: DataFrame, templates: DataFrame, k: int, margin: int) -> DataFr
     hits = hits.withColumns({"diagonal": F.expr("at - offset"), "text_words": F.size("words")})
     around = F.slice("words", F.greatest(F.col("diagonal") - margin, F.lit(0)) + 1, F.col("n_words") + 2 * margin)
     surrounded = hits.withColumn("context", F.concat_ws(" ", around))
-    return surrounded.groupBy(*_MATCH, "text_words", "diagonal", "context").agg(F.collect_set("offset").alias("offsets"))
+    diagonals = surrounded.groupBy(*_MATCH, "text_words", "diagonal", "context")
+    return diagonals.agg(F.collect_set("offset").alias("offsets"))
 
 
 def _merge_diagonals(votes: DataFrame, templates: DataFrame, drift: int) -> DataFrame:

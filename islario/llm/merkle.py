@@ -31,6 +31,7 @@ _TOWER = """
     aggregate(array_repeat(0, levels), array(nodes), (tower, level) -> array_append(tower, transform(
         sequence(0, size(element_at(tower, -1)) - 1, 2),
         at -> sha2(concat_ws('', element_at(tower, -1)[at], get(element_at(tower, -1), at + 1)), 256))))"""
+_TOP = "element_at(tower, -1)[0]"
 _PROOF_WITHIN_TOWER = """
     transform(slice(tower, 1, size(tower) - 1), (nodes, level) -> IF(bit_get(slot, level) = 1,
         named_struct('left', nodes[shiftright(slot, level) - 1], 'right', ''),
@@ -79,12 +80,12 @@ class _Forest:
             arrays = arrays.withColumn("nodes", F.col("slots.node"))
             reduced = arrays.selectExpr("tree", "block", f"{_TOWER} AS tower", "slots.payload AS payloads")
             tiers.append(materialize(reduced).frame)
-            nodes = tiers[-1].selectExpr("tree", "block AS position", "element_at(tower, -1)[0] AS node", "0 AS payload")
+            nodes = tiers[-1].selectExpr("tree", "block AS position", f"{_TOP} AS node", "0 AS payload")
         return cls(tiers, tier_levels)
 
     def tops(self) -> DataFrame:
         """Each ``tree`` with its top ``node``."""
-        return self.tiers[-1].selectExpr("tree", "element_at(tower, -1)[0] AS node")
+        return self.tiers[-1].selectExpr("tree", f"{_TOP} AS node")
 
     def proofs(self, above: DataFrame) -> DataFrame:
         """The leaves with their tree's ``top`` and their ``proof``, which goes on with their tree's in ``above``."""
@@ -106,7 +107,7 @@ def build_manifest(
     keep: Sequence[str] = (),
     tier_levels: int = 10,
 ) -> DataFrame:
-    """Every row's ``doc_id``, ``position`` in its group, ``leaf``, ``subroot``, ``root``, ``proof`` and ``keep`` columns.
+    """Every row's ``doc_id``, ``position`` in its group, ``leaf``, ``subroot``, ``root``, ``proof`` and ``keep``.
 
     The leaf is the ``leaf_digest`` of ``fields``, which tells null from empty and covers texts of any length. Groups
     are ordered bytewise, null first, and a group's only leaf is its subroot. Every row is a leaf, repeated ones too:

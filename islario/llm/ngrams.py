@@ -57,7 +57,7 @@ class NgramHasher:
         return 1 << self.bits
 
     def shares(self, texts: Sequence[bytes]) -> Iterator[SparseRows]:
-        """Each column's share of its text's n-grams, for a few UTF-8 texts at a time. A long one is hashed in slices."""
+        """Each column's share of its text's n-grams, for a few UTF-8 texts at a time, or a long one in slices."""
         bounds = bounds_of(np.array([len(text) for text in texts], np.int64))
         for first, end in portions(bounds, _PORTION_BYTES, most=1 << (32 - self.bits)):
             padded = [f" {text.decode(errors='replace')} " for text in texts[first:end]]

@@ -27,7 +27,7 @@ _SEAT_COLUMNS = "length long, first_rank long, end_rank long, first_sequence lon
 
 
 def cut_pieces(docs: DataFrame, encode: Encoder, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
-    """Each row's ids, followed by ``end_id``, as pieces: ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``ids``.
+    """Each row's ids and then ``end_id``, as pieces: ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``ids``.
 
     Only a document of more than ``capacity`` ids is cut. All its pieces but the first are full. ``ids`` is binary, four
     little-endian bytes for each. A null or empty text is one piece with the end id alone. Null ids stay null, repeated
@@ -103,7 +103,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``length``, its binary ``ids``, and its ``pieces`` in order, for attention masks."""
+    """One row per ``sequence_id``: its ``length``, binary ``ids``, and ``pieces`` in order, for attention masks."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     return packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order.alias("own")).selectExpr(
         "sequence_id",

@@ -108,7 +108,7 @@ def _matrix(vectors: Ragged) -> np.ndarray:
 
 
 class _Shard:
-    """A shard's rows, with one index for those of similar length and magnitude: an odd row then costs the rest nothing."""
+    """A shard's rows, with one index for those of similar length and magnitude: an odd row costs the rest nothing."""
 
     def __init__(self, rows: pa.Table):
         rows = rows.sort_by("vec_id")

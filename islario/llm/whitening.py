@@ -95,7 +95,7 @@ def _covariance_along(vectors: DataFrame, mean: np.ndarray, axes: np.ndarray) ->
 
 @dataclass(frozen=True)
 class Whitening:
-    """The ``mean`` of a table's vectors, their leading unit ``axes`` as rows, and the falling ``variances`` on those."""
+    """The ``mean`` of some vectors, their leading unit ``axes`` as rows, and the falling ``variances`` on those."""
 
     mean: np.ndarray
     axes: np.ndarray
@@ -159,7 +159,7 @@ def identity_error(vectors: DataFrame, whitening: Whitening, column: str = "vect
 
 
 def with_deviation(vectors: DataFrame, column: str = "vector") -> DataFrame:
-    """Add the row count ``n`` and each integer vector's ``deviation``: ``n**2`` times its squared distance from the mean.
+    """Add the row count ``n`` and each integer vector's ``deviation``: ``n**2`` times its squared distance to the mean.
 
     That is a whole number, so outliers rank without rounding. It is null where it does not fit 64 bits.
     """

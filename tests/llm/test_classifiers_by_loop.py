@@ -20,7 +20,9 @@ from tests.support import assert_same_rows, rows_of
 
 WORD, GOLDEN = 2**64, 0x9E3779B97F4A7C15
 # Made-up syllables: relatives differ in one of them.
-TONGUES = {"es": "la ño que", "pt": "la ão que", "it": "la gli que", "de": "sch ung ei", "nl": "sch ij ei", "ru": "пра вда"}
+TONGUES = {
+    "es": "la ño que", "pt": "la ão que", "it": "la gli que", "de": "sch ung ei", "nl": "sch ij ei", "ru": "пра вда",
+}
 
 
 def mix(value):
@@ -35,7 +37,8 @@ def right_aligned(piece: bytes) -> int:
 
 
 def word_hash(word: bytes) -> int:
-    return sum(mix(right_aligned(word[at : at + 8]) + (len(word) - at) * GOLDEN) for at in range(0, len(word), 8)) % WORD
+    lanes = (right_aligned(word[at : at + 8]) + (len(word) - at) * GOLDEN for at in range(0, len(word), 8))
+    return sum(map(mix, lanes)) % WORD
 
 
 def shares(hasher, text: str | None) -> dict[int, float]:
@@ -125,7 +128,8 @@ def test_many_unlisted_languages_form_families_of_relatives_in_a_small_model():
 
 def test_quality_is_the_softmax_of_the_averaged_vectors(spark):
     def score(text):
-        vectors = [share * model.embeddings[column].astype(float) for column, share in shares(quality._HASHER, text).items()]
+        own = shares(quality._HASHER, text)
+        vectors = [share * model.embeddings[column].astype(float) for column, share in own.items()]
         bad, good = sum(vectors) @ model.output + model.bias
         return 1 / (1 + math.exp(bad - good))
 
@@ -134,7 +138,8 @@ def test_quality_is_the_softmax_of_the_averaged_vectors(spark):
     model = fit_embeddings(sample_of(examples), dimensions=4, steps=200, rate=0.5, seed=0)
     rows = [*enumerate(text for text, _ in examples[:6]), *odd_rows()]
     expected = by_id([(n, score(text)) for n, text in rows])
-    assert by_id(rows_of(score_quality(documents(spark, rows), model))) == [pytest.approx(row, abs=1e-5) for row in expected]
+    found = by_id(rows_of(score_quality(documents(spark, rows), model)))
+    assert found == [pytest.approx(row, abs=1e-5) for row in expected]
 
 
 def test_evidence_is_what_the_best_windows_gain(spark):

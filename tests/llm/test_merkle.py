@@ -17,7 +17,8 @@ EDGES = [-(2**63), -4097, -4096, -65, -64, -1, 0, 1, 62, 63, 64, 4032, 4095, 409
 
 
 def assert_is_manifest_of(manifest, docs):
-    got = rows_of(verify_leaves(manifest).select("doc_id", "leaf", "subroot", "root", proof_digest("proof"), "verified"))
+    checked = verify_leaves(manifest)
+    got = rows_of(checked.select("doc_id", "leaf", "subroot", "root", proof_digest("proof"), "verified"))
     assert_same_rows(got, [(*row, True) for row in manifest_of(rows_of(docs.select(*LEAF_FIELDS)))])
 
 

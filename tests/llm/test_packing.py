@@ -37,7 +37,8 @@ def fewest_bins(items: tuple[int, ...], capacity: int, rooms: tuple[int, ...] =
     if not items:
         return len(rooms)
     choices = [(*rooms[:at], room - items[0], *rooms[at + 1 :]) for at, room in enumerate(rooms) if room >= items[0]]
-    return min(fewest_bins(items[1:], capacity, tuple(sorted(one))) for one in [*choices, (*rooms, capacity - items[0])])
+    choices.append((*rooms, capacity - items[0]))
+    return min(fewest_bins(items[1:], capacity, tuple(sorted(one))) for one in choices)
 
 
 def loads(patterns):
@@ -66,7 +67,7 @@ def assert_gapless(packed, capacity) -> int:
 
 def test_ids_are_the_librarys_for_any_characters(library, encode):
     draw = random.Random(0)
-    signs = [" ", "  ", "\n", "\r", "\t", "\xa0", "\x1c", "'s", "'", "the", "É", "<|endoftext|>", ";", "語", "🙂", "7", "½"]
+    signs = [" ", "  ", *"\n\r\t\xa0\x1c", "'s", "'", "the", "É", "<|endoftext|>", ";", "語", "🙂", "7", "½"]
     texts = ["".join(draw.choices(signs, k=draw.randrange(30))) for _ in range(3000)]
     texts += ["", "a" * 100_000, "a" + " " * 1_200_000 + "b", "\n" * 70_001 + "x" + "\n " * 40_000]
     texts.append("".join(f"{chr(code)}'s\n\n{chr(code)}1" for code in range(0x20000) if not 0xD800 <= code < 0xE000))

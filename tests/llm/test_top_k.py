@@ -35,7 +35,8 @@ def test_the_proof_leaves_few_rows_to_rescore():
 
 def test_search_over_many_shards_and_blocks_equals_brute_force(spark):
     rows = list(enumerate(np.random.default_rng(2).normal(0, 0.01, (300, 6)).astype(np.float32).tolist()))
-    rows += [(300 + n, rows[0][1]) for n in range(100)] + [rows[10], rows[11], (-10, [1.0]), (410, []), (411, [0.01] * 3000)]
+    rows += [(300 + n, rows[0][1]) for n in range(100)]
+    rows += [rows[10], rows[11], (-10, [1.0]), (410, []), (411, [0.01] * 3000)]
     unusable = [(None, [1.0]), (420, None), (430, [1.0, None]), (440, [math.nan]), (450, [-math.inf, 9.0])]
     whole = [(vec_id, tuple(math.floor(256 * x) for x in vector)) for vec_id, vector in rows]
     expected = []

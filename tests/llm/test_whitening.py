@@ -16,7 +16,8 @@ POINTS = DRAW.normal(size=(300, 12)) * np.geomspace(100, 0.01, 12) @ np.linalg.q
 def vectors(spark, rows, partitions=3):
     """A table of vectors, with columns whose names the operator uses itself."""
     listed = [(at, row if row is None else list(row), 7, 7, 7) for at, row in enumerate(rows)]
-    return table(spark, listed, "vec_id long, vector array<double>, part int, count int, mean int").repartition(partitions)
+    columns = "vec_id long, vector array<double>, part int, count int, mean int"
+    return table(spark, listed, columns).repartition(partitions)
 
 
 def scatter(points):
@@ -41,7 +42,8 @@ def test_an_update_with_tied_eigenvalues_and_untouched_axes(seed):
     draw = np.random.default_rng(seed)
     values = np.sort(draw.choice([0, 1, 1, 1 + 1e-15, 1 + 1e-13, 1 + 1e-8, 3, 1e6], 9))
     axes = np.linalg.qr(draw.normal(size=(11, 11)))[0][:9]
-    vector = (draw.normal(size=9) * draw.choice([0, 1e-17, 1e-9, 1, 1, 1e4], 9)) @ axes + seed % 2 * draw.normal(size=11)
+    within = (draw.normal(size=9) * draw.choice([0, 1e-17, 1e-9, 1, 1, 1e4], 9)) @ axes
+    vector = within + seed % 2 * draw.normal(size=11)
     assert_decomposes(*rank_one_update(values, axes, vector), axes.T * values @ axes + np.outer(vector, vector))
 
 
@@ -115,7 +117,8 @@ def test_a_deviation_beyond_64_bits_is_null(spark):
 
 
 def test_the_job_equals_a_dense_computation(spark, tiny_dir):
-    ids, embeddings = zip(*sorted(rows_of(jobs.read_table(spark, tiny_dir, "embeddings").select("vec_id", "embedding"))))
+    given = jobs.read_table(spark, tiny_dir, "embeddings").select("vec_id", "embedding")
+    ids, embeddings = zip(*sorted(rows_of(given)), strict=True)
     x = np.floor(1024 * np.array(embeddings)).astype(np.int64) + 100_000
     values, axes = np.linalg.eigh(scatter(x) / len(x))
     expected = (x - x.mean(axis=0)) @ axes[:, :-9:-1] / np.sqrt(values[:-9:-1])
