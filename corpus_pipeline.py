@@ -10,7 +10,6 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from islario.llm.corpus import read_documents
 from islario.llm.exact_dedup import drop_copies
