@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from islario.sources.delimited import DelimitedLayout, parse_delimited
 from islario.sources.geojson import code_property, parse_geojson, text_property
+from islario.sources.split_workbook import split_workbooks
 from islario.sources.workbook import SheetLayout, cell_date_text, cell_integer, cell_text, parse_workbooks
 
 # The headers that the publishers use, with the column that each one fills.
@@ -74,9 +75,9 @@ def boundary_records(files: DataFrame) -> DataFrame:
     return parse_geojson(files, boundary_properties())
 
 
-def education_records(files: DataFrame) -> DataFrame:
+def education_records(files: DataFrame, split_files: bool = False) -> DataFrame:
     """Census rows; ``has_province`` tells whether their workbook has a province column at all."""
-    return parse_workbooks(files, EDUCATION_LAYOUT).select(
+    return (split_workbooks if split_files else parse_workbooks)(files, EDUCATION_LAYOUT).select(
         *files.drop("content").columns,
         "sheet_row",
         *(cell_text(name).alias(name) for name in ("municipio", "sexo", "nacionalidad", "nivel_estudios")),

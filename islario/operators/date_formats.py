@@ -64,7 +64,7 @@ def with_elected_dates(
     known: Sequence[str] = (),
     candidates: Sequence[str] = CANDIDATE_FORMATS,
 ) -> DataFrame:
-    """Add the outcome of ``elect_formats``, and as ``out`` the text's timestamp: ISO, known or elected, or else null."""
+    """Add the outcome of ``elect_formats``, and as ``out`` the text's timestamp: ISO, known, elected or else null."""
     by = formats.drop("elected_format", "ambiguous").columns
     outcomes = formats.select(_source(by), "elected_format", "ambiguous")
     elected = [F.when(F.col("elected_format") == fmt, parse_timestamp(col, fmt)) for fmt in candidates]

@@ -31,7 +31,7 @@ _NO_SPREAD, _DEPENDENT = 1e-12, 1e-8
 
 @dataclass(frozen=True)
 class LinearModel:
-    """One row of ``coefficients`` per ``input``, with its ``slope``. Both numbers are None if there was nothing to learn."""
+    """The ``coefficients``, each an ``input`` and its ``slope``. Both numbers are None without any labelled row."""
 
     coefficients: DataFrame
     intercept: float | None
@@ -88,7 +88,7 @@ def _orthonormal_basis(directions: DataFrame) -> np.ndarray:
 
 
 def _projected_rows(judged_cells: DataFrame, directions: DataFrame, squared_mean: float) -> DataFrame:
-    """Each row's ``entries``: its sums along the directions of its lanes, its squared distance from the mean, and so on."""
+    """Each row's ``entries``: its sums along its lanes' directions, its squared distance to the mean, its label, 1."""
     along = F.array(*(F.expr(f"sum(value * directions[{at}])") for at in range(_DIRECTIONS)))
     lanes = judged_cells.join(directions, "input").groupBy("key", "label", "next_weight", "lane")
     lanes = lanes.agg(along.alias("along"), F.expr("sum(value * (value - 2 * mean)) AS distance"))
@@ -125,12 +125,14 @@ def fit_robust_ridge(cells: DataFrame, labels: DataFrame, penalty: float = 1.0,
     ranked = number_rows(cells.frame.groupBy("input").count(), [F.desc("count"), "input"], "rank")
     inputs = ranked.selectExpr("input", f"int(rank % {_LANES}) AS lane", "0D AS slope", "0D AS previous")
     mean = labels.metrics["mean"]
-    judged = labels.frame.withColumns({"weight": F.lit(1.0), "next_weight": F.lit(1.0), "residual": F.col("label") - mean})
+    judged = labels.frame.selectExpr("*", "1D AS weight", "1D AS next_weight")
+    judged = judged.withColumn("residual", F.col("label") - mean)
     step, superseded = _Step(np.empty(0), mean, labels.rows, spread=0.0, ridge=0.0, error=np.inf), []
 
     for _ in range(passes if cells.rows else 0):
         judged_cells, error_before = cells.frame.join(judged, "key"), step.error
-        offered = materialize(_directions(inputs, judged_cells, step.mass, step.ridge), centre=F.expr("sum(mean * mean)"))
+        directions = _directions(inputs, judged_cells, step.mass, step.ridge)
+        offered = materialize(directions, centre=F.expr("sum(mean * mean)"))
         rows = materialize(_projected_rows(judged_cells, offered.frame, offered.metrics["centre"]))
         for stored in superseded:
             stored.release()

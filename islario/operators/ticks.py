@@ -83,7 +83,7 @@ def expand_range(scales: DataFrame, margin: Column | float) -> DataFrame:
 
 
 def scale_breaks(scales: DataFrame, wanted: int = 5) -> DataFrame:
-    """For a table with a ``lo`` and ``hi`` per scale, one row per tick: ``break_idx`` from 0, ``value`` and ``label``."""
+    """For a ``lo`` and ``hi`` per scale, one row per tick: ``break_idx`` from 0, ``value`` and ``label``."""
     if wanted < 2:
         raise ValueError("An axis needs at least two ticks")
 

@@ -37,7 +37,8 @@ def stored_delivery(files: Location, output: Location, split_files: bool = False
             loaded = load_delivery(read_files(files.spark, files), "boundary_files", path)
         return loaded.accepted.drop("file_name", "published_at")
 
-    return stored_map(output / "stored_delivered_map", fingerprint(files.spark, [files]), features, DELIVERED_FEATURE_KEY)
+    source = fingerprint(files.spark, [files])
+    return stored_map(output / "stored_delivered_map", source, features, DELIVERED_FEATURE_KEY)
 
 
 def choropleth_editions(

@@ -27,7 +27,7 @@ from islario.runtime.location import Location, PathLike
 from islario.runtime.scratch import materialize
 from islario.sinks.results import Screened, output_folder, read_screened, write_screened
 from islario.sources.delimited import open_delimited
-from islario.sources.deliveries import delivery_path, list_files, read_delivery, read_files
+from islario.sources.deliveries import delivery_path, list_files, read_files
 from islario.sources.geojson import open_geojson, split_geojson
 from islario.sources.parts import file_digests
 from islario.sources.split_delimited import split_delimited
@@ -64,9 +64,15 @@ def load_large_boundary_files(source: Location, path: PathLike, max_feature_byte
     return write_screened(split_geojson(source.spark, source, boundary_properties(), max_feature_bytes), path)
 
 
+def load_large_workbooks(source: Location, path: PathLike) -> Screened:
+    """``load_delivery`` for workbooks that are too few and too full for one task each."""
+    return write_screened(education_records(read_files(source.spark, source), split_files=True), path)
+
+
 SPLIT_LOADERS: dict[str, Callable[[Location, PathLike], Screened]] = {
     "income_files": load_large_income_files,
     "boundary_files": load_large_boundary_files,
+    "education_workbooks": load_large_workbooks,
 }
 
 
@@ -102,21 +108,26 @@ def ingest_territory_csv(spark: SparkSession, data_dir: PathLike, output_dir: Pa
     return _loaded(spark, data_dir, "territory_files", output_dir)
 
 
-def ingest_education_xlsx(spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None) -> DataFrame:
-    """Load the first sheet of every census workbook: one row per filled sheet row."""
-    return _loaded(spark, data_dir, "education_workbooks", output_dir)
+def ingest_education_xlsx(
+    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, split_files: bool = False
+) -> DataFrame:
+    """Load the first sheet of every census workbook: one row per filled sheet row.
+
+    With ``split_files`` each sheet is decoded by many tasks. That gives the same rows and suits a few full workbooks.
+    """
+    return _loaded(spark, data_dir, "education_workbooks", output_dir, split_files)
 
 
 def large_education_xlsx_load(
     spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, files: str = "education_workbooks"
 ) -> DataFrame:
-    """Load one census table that is spread over workbooks filled to the sheet's row limit, in ``files`` of the data folder.
+    """Load a census table that is spread over workbooks filled to the row limit, in ``files`` of the data folder.
 
-    Each sheet is streamed, never held whole. The table is stored in ``<output_dir>/large_education_xlsx``, and a
-    workbook with a fault anywhere is quarantined with all its rows.
+    Each sheet is decoded by many tasks and never held whole. The table is stored in
+    ``<output_dir>/large_education_xlsx``, and a workbook with a fault anywhere is quarantined with all its rows.
     """
     path = output_folder(spark, data_dir, output_dir) / "large_education_xlsx"
-    loaded = load_delivery(read_delivery(spark, data_dir, files), "education_workbooks", path)
+    loaded = load_large_workbooks(delivery_path(spark, data_dir, files), path)
     return loaded.accepted.select(*EDUCATION_LAYOUT.columns.values())
 
 
@@ -203,7 +214,7 @@ def source_file_audit(spark: SparkSession, data_dir: PathLike, *, split_files: b
     counted = []
     for name, count_records in counters.items():
         source = delivery_path(spark, data_dir, name)
-        if split_files and name in SPLIT_LOADERS:
+        if split_files and name in ("income_files", "boundary_files"):
             files = _counted_in_parts(source, name)
         else:
             files = count_records(read_files(spark, source).selectExpr("file_id", _WHOLE_FILE_DIGEST, "content"))

@@ -105,7 +105,9 @@ def choropleth_panels(spark: SparkSession, data_dir: PathLike, *, year: int = RE
 
 def _ranges(marks: DataFrame, by: list[str], **scales: tuple[str, str]) -> DataFrame:
     """Per group and ``scale``, the least and greatest of the two expressions that bound a mark: ``lo`` and ``hi``."""
-    each = [f"('{name}' AS scale, double(min({lo})) AS lo, double(max({hi})) AS hi)" for name, (lo, hi) in scales.items()]
+    each = [
+        f"('{name}' AS scale, double(min({lo})) AS lo, double(max({hi})) AS hi)" for name, (lo, hi) in scales.items()
+    ]
     return marks.groupBy(*by).agg(F.expr(f"array({', '.join(each)}) AS each")).selectExpr(*by, "inline(each)")
 
 

@@ -114,7 +114,8 @@ def _breaks(extremes: str, key: str) -> str:
             (floor(hi / unit / skip)::BIGINT - ticks + 1) * skip, ceil(lo / unit / skip)::BIGINT * skip)) AS start
         FROM units),
     best AS (
-        SELECT *, range(start, start + ticks * skip, skip) AS multiples, start * unit AS head, multiples[-1] * unit AS tail,
+        SELECT *, range(start, start + ticks * skip, skip) AS multiples,
+            start * unit AS head, multiples[-1] * unit AS tail,
             (greatest(hi, tail) - least(lo, head)) / (skip * unit) / 4 AS crowding,
             0.25 * (1 - (nice - 1) / 5 - skip + list_contains(multiples, 0)::INT)
                 + 0.2 * (1 - 0.5 * ((hi - tail) ** 2 + (lo - head) ** 2) / (0.1 * span) ** 2)

@@ -7,6 +7,7 @@ and settings are the same.
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -260,15 +261,16 @@ def report_full_run(
     education_workbooks: str = "education_workbooks",
     split_income_files: bool = False,
     split_boundary_files: bool = False,
+    split_education_workbooks: bool = False,
     keep_map: bool = False,
 ) -> DataFrame:
     """Run the whole report from raw files and publish its five analyses together.
 
     Each of the four inputs is a file, folder or archive in the data folder, and nothing is written unless all
     exist. The analyses appear in ``<output_dir>/report/current``, and the parsed files and their quarantine in
-    ``<output_dir>/report/loaded``. With ``split_income_files`` or ``split_boundary_files`` each such file is read by
-    many tasks. With ``keep_map`` the map is stored, so that later editions neither parse nor shuffle it while its
-    files stay the same. Returns each analysis's row counts and sum, as read back.
+    ``<output_dir>/report/loaded``. With a ``split_`` option, each file of that kind is read by many tasks. With
+    ``keep_map`` the map is stored, so that later editions neither parse nor shuffle it while its files stay the same.
+    Returns each analysis's row counts and sum, as read back.
     """
     entries = zip(DELIVERIES, (income_files, territory_files, boundary_files, education_workbooks), strict=True)
     paths = {kind: delivery_path(spark, data_dir, entry) for kind, entry in entries}
@@ -276,7 +278,7 @@ def report_full_run(
     publication = Publication(output / "report")
     census = period_formats, level_names, excluded_levels, detect_periods
     scope = Scope(territory, island, province, year, categories, *census)
-    split = ["income_files"] * split_income_files + ["boundary_files"] * split_boundary_files
+    split = list(compress(SPLIT_LOADERS, (split_income_files, split_boundary_files, split_education_workbooks)))
     kept = stored_delivery(paths["boundary_files"], output, split_boundary_files) if keep_map else None
     report = Report.on_files(paths, publication.location / "loaded", scope, publication.has_draft(), split, kept)
     return describe_edition(report.publish(publication)).drop("attempt")

@@ -55,7 +55,8 @@ class ClusteredTable:
         numbered = ranged.withColumn("file_range", F.spark_partition_id())
         version = self.table.write(numbered.sortWithinPartitions("file_range", self.key, *self.then_by), self._layout())
 
-        ends = F.min(self.key).alias("first"), F.max(self.key).alias("last"), F.bool_or(F.isnull(self.key)).alias("nulls")
+        ends = [F.min(self.key).alias("first"), F.max(self.key).alias("last")]
+        ends.append(F.bool_or(F.isnull(self.key)).alias("nulls"))
         version.read().groupBy("file_range").agg(*ends).write.parquet(str(version.folder / _RANGES_FOLDER))
         self.table.publish(version, ranged=True, **notes)
 

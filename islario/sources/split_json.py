@@ -156,7 +156,9 @@ def _judged_files(parts: DataFrame, stretches: DataFrame, max_element_bytes: int
     rejoined = stretches.groupBy("file", F.expr("IF(is_run, stretch, -1)")).agg(F.sum("size").alias("size"))
     largest = rejoined.groupBy("file").agg(F.max("size").alias("largest"))
     ends = parts.groupBy("file").agg(
-        F.expr("sum(size) - max(file_size) AS surplus"), F.expr("sum(quotes) % 2 AS quoted"), F.sum("gain").alias("depth")
+        F.expr("sum(size) - max(file_size) AS surplus"),
+        F.expr("sum(quotes) % 2 AS quoted"),
+        F.expr("sum(gain) AS depth"),
     )
     # The surplus is the one brace that may have been added. Bytes are missing if the reader skipped too long a line.
     return ends.join(largest, "file").selectExpr(
@@ -188,7 +190,9 @@ def split_json(spark: SparkSession, path: PathLike, max_element_bytes: int = MAX
     runs = sound.where("is_run AND is_first AND is_last").select(*shares.columns).union(shares)
     on_its_own = r"""
         IF(string(text) RLIKE r'\A(?:,[ \t\r\n]*+.|.[ \t\r\n]*+,)\z', NULL, concat(
-            binary(IF(objects = 1, '{', '[')), substring(text, 2, length(text) - 2), binary(IF(objects = 1, '}', ']'))))"""
+            binary(IF(objects = 1, '{', '[')),
+            substring(text, 2, length(text) - 2),
+            binary(IF(objects = 1, '}', ']'))))"""
     return SplitJson(
         files.join(outlines, "file", "left").select("file", "oversized", "text"),
         runs.selectExpr("file", "member - 1 AS member", "commas", f"{on_its_own} AS text"),

@@ -18,7 +18,9 @@ from islario.functions.text import null_if_missing_mark
 from islario.runtime.location import PathLike
 from islario.runtime.session import as_schema
 from islario.sources.deliveries import read_files, require_readable
-from islario.sources.xlsx_cells import DAMAGE, Cell, Sheet
+from islario.sources.xlsx_cells import DAMAGE, Row, Sheet
+
+DAMAGED, BAD_HEADER = "not a readable workbook", "required header missing or repeated"
 
 _CELL_TYPE = pa.struct([("text", pa.string()), ("numeric", pa.bool_())])
 # A batch ends at about so many characters, each row counting for some besides those of its cells.
@@ -38,7 +40,14 @@ class SheetLayout:
         return {**self.required, **self.optional}
 
 
-def _header_places(rows: Iterator[tuple[int, dict[int, Cell]]], layout: SheetLayout) -> dict[str, int] | None:
+def sheet_schema(layout: SheetLayout) -> pa.Schema:
+    """The columns that parsing adds to those of the files."""
+    cells = dict.fromkeys(layout.columns.values(), _CELL_TYPE)
+    present = {f"has_{name}": pa.bool_() for name in layout.optional.values()}
+    return pa.schema({"sheet_row": pa.int32(), **cells, **present, "from_1904": pa.bool_(), "reason": pa.string()})
+
+
+def header_places(rows: Iterator[Row], layout: SheetLayout) -> dict[str, int] | None:
     """Take the header off the rows: the sheet column that fills each of ours, or None if it is not as required."""
     number, cells = next(rows, (1, {}))
     header = [(text, column) for column, (text, _) in cells.items() if text in layout.columns]
@@ -46,7 +55,7 @@ def _header_places(rows: Iterator[tuple[int, dict[int, Cell]]], layout: SheetLay
     return {layout.columns[text]: column for text, column in reversed(header)} if complete and number == 1 else None
 
 
-def _batches(rows: Iterable[tuple[int, dict[int, Cell]]], columns: Iterable[int]) -> Iterator[list[tuple]]:
+def _batches(rows: Iterable[Row], columns: Iterable[int]) -> Iterator[list[tuple]]:
     """Bounded lists of rows, each with its number and its cells in the given columns."""
     batch, size = [], 0
     for number, cells in rows:
@@ -68,13 +77,13 @@ def sheet_columns(content: bytes, layout: SheetLayout, keep_empty: bool = False)
     """
     try:
         sheet = Sheet(content, layout.sheet)
-        places = _header_places(rows := sheet.rows(), layout)
+        places = header_places(rows := sheet.rows(), layout)
         first, rest = next(_batches(rows, (places or {}).values()), []), sum(1 for _ in rows)
     except DAMAGE:
-        yield {"reason": ["not a readable workbook"]}
+        yield {"reason": [DAMAGED]}
         return
     if places is None:
-        yield {"reason": ["required header missing or repeated"]}
+        yield {"reason": [BAD_HEADER]}
     elif not first:
         yield from [{"reason": [None]}] * keep_empty
     else:
@@ -95,16 +104,7 @@ def parse_workbooks(files: DataFrame, layout: SheetLayout, keep_empty: bool = Fa
     whether the sheet has an optional one. An unreadable workbook gives one row with a ``reason`` instead, and
     with ``keep_empty`` a sheet without rows gives one of nulls. The files' other columns pass through.
     """
-    passed = files.drop("content").schema
-    added = pa.schema(
-        [
-            ("sheet_row", pa.int32()),
-            *((name, _CELL_TYPE) for name in layout.columns.values()),
-            *((f"has_{name}", pa.bool_()) for name in layout.optional.values()),
-            ("from_1904", pa.bool_()),
-            ("reason", pa.string()),
-        ]
-    )
+    passed, added = files.drop("content").schema, sheet_schema(layout)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

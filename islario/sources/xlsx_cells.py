@@ -6,12 +6,13 @@ import re
 import zipfile
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache
 from xml.etree import ElementTree
 
 # A cell's stored text, and whether that text is a number.
-Cell = tuple[str, bool]
+Cell = tuple[str, bool | None]
+Row = tuple[int, dict[int, Cell]]
 
 # What the standard library raises on a damaged archive, broken XML or a dangling link.
 DAMAGE = (
@@ -53,6 +54,8 @@ class _ColumnNumbers(dict):
     """Column numbers, from 1, by their letters; each is worked out once."""
 
     def __missing__(self, letters: str) -> int:
+        if len(letters) > 3:
+            raise ValueError(f"No sheet has a column {letters}")
         self[letters] = self[letters[:-1]] * 26 + ord(letters[-1]) - ord("A") + 1 if letters else 0
         return self[letters]
 
@@ -66,10 +69,10 @@ class _SharedStrings:
             self._encoded += text.encode()
             self._bounds.append(len(self._encoded))
 
-    def text(self, written_number: str) -> str:
+    def cell(self, written_number: str) -> Cell:
         if (number := int(written_number)) < 0:
             raise IndexError(number)
-        return self._encoded[self._bounds[number] : self._bounds[number + 1]].decode()
+        return self._encoded[self._bounds[number] : self._bounds[number + 1]].decode(), False
 
 
 def _children(stream: io.IOBase, parent_tag: str) -> Iterator[ElementTree.Element]:
@@ -95,17 +98,52 @@ def _children(stream: io.IOBase, parent_tag: str) -> Iterator[ElementTree.Elemen
     yield from finished(None)
 
 
+def read_texts(stream: io.IOBase, namespace: str) -> Iterator[str]:
+    """The texts in the XML of a workbook's shared strings."""
+    return (_joined_text(item, namespace) for item in _children(stream, namespace + "sst"))
+
+
+def read_rows(stream: io.IOBase, namespace: str, shared: Callable[[str], Cell], row_number: int = 0) -> Iterator[Row]:
+    """The number of each row in a sheet's XML that has filled cells, and those by column.
+
+    Formulas give their stored result, and ``shared`` gives the cell for the number of a shared text. Rows that do not
+    state their number count on from ``row_number``.
+    """
+    value_tag, inline_tag, column_numbers = namespace + "v", namespace + "is", _ColumnNumbers()
+    for row in _children(stream, namespace + "sheetData"):
+        row_number = int(row.get("r", row_number + 1))
+        if not 0 < row_number < 1 << 31:
+            raise ValueError(f"No sheet has a row {row_number}")
+        cells, column = {}, 0
+        for cell in row:
+            address, kind = cell.get("r"), cell.get("t", "n")
+            column = column_numbers[address.rstrip("0123456789")] if address else column + 1
+            text, numeric = cell.findtext(value_tag), kind == "n"
+            if kind == "s" and text:
+                text, numeric = shared(text)
+            elif kind == "inlineStr" and (item := cell.find(inline_tag)) is not None:
+                text = _joined_text(item, namespace)
+            elif kind == "str" and text:
+                text = _unescaped(text)
+            elif kind == "b" and text:
+                text = str(text == "1")
+            if text:
+                cells[column] = (text, numeric)
+        if cells:
+            yield row_number, cells
+
+
 class Sheet:
     """A worksheet, given by its name or its place in the workbook's own order. ``from_1904`` is its date system.
 
-    Only the zipped file and its shared texts are held. Opening it and reading its rows may raise any ``DAMAGE``.
+    Only the zipped file is held, and its shared texts once ``rows`` needs them. Anything here may raise any ``DAMAGE``.
     """
 
     def __init__(self, content: bytes, sheet: int | str):
         self._package = zipfile.ZipFile(io.BytesIO(content))
         book_part = _related_parts(self._package, "")["officeDocument"]
         book = ElementTree.fromstring(self._package.read(book_part))
-        self._namespace = namespace = book.tag.removesuffix("workbook")
+        self.namespace = namespace = book.tag.removesuffix("workbook")
         self._parts = _related_parts(self._package, book_part)
 
         entries = book.findall(f"{namespace}sheets/{namespace}sheet")
@@ -113,36 +151,23 @@ class Sheet:
         self._link = {name.rpartition("}")[2]: value for name, value in entry.items()}["id"]
         self.from_1904 = any(one.get("date1904") in ("1", "true") for one in book.findall(f"{namespace}workbookPr"))
 
-        items = self._elements("sharedStrings", "sst") if "sharedStrings" in self._parts else ()
-        self._shared = lru_cache(_DECODED_STRINGS)(_SharedStrings(_joined_text(one, namespace) for one in items).text)
-
-    def _elements(self, link: str, parent: str) -> Iterator[ElementTree.Element]:
-        with self._package.open(self._parts[link]) as stream:
-            yield from _children(stream, self._namespace + parent)
-
-    def rows(self) -> Iterator[tuple[int, dict[int, Cell]]]:
-        """The number of each row that has filled cells, and those by column. Formulas give their stored result."""
-        namespace, shared = self._namespace, self._shared
-        value_tag, inline_tag = namespace + "v", namespace + "is"
-        row_number, column_numbers = 0, _ColumnNumbers()
-        for row in self._elements(self._link, "sheetData"):
-            row_number = int(row.get("r", row_number + 1))
-            if not 0 < row_number < 1 << 31:
-                raise ValueError(f"No sheet has a row {row_number}")
-            cells, column = {}, 0
-            for cell in row:
-                address, kind = cell.get("r"), cell.get("t", "n")
-                column = column_numbers[address.rstrip("0123456789")] if address else column + 1
-                text = cell.findtext(value_tag)
-                if kind == "s" and text:
-                    text = shared(text)
-                elif kind == "inlineStr" and (item := cell.find(inline_tag)) is not None:
-                    text = _joined_text(item, namespace)
-                elif kind == "str" and text:
-                    text = _unescaped(text)
-                elif kind == "b" and text:
-                    text = str(text == "1")
-                if text:
-                    cells[column] = (text, kind == "n")
-            if cells:
-                yield row_number, cells
+    def open_rows(self) -> io.IOBase:
+        """The sheet's XML, inflated as it is read."""
+        return self._package.open(self._parts[self._link])
+
+    def open_texts(self) -> io.IOBase:
+        """The XML of the shared texts, which a workbook need not have."""
+        part = self._parts.get("sharedStrings")
+        return io.BytesIO(b"<sst/>") if part is None else self._package.open(part)
+
+    def texts(self) -> Iterator[str]:
+        """The shared texts, in order."""
+        return read_texts(self.open_texts(), self.namespace)
+
+    def rows(self, shared: Callable[[str], Cell] | None = None) -> Iterator[Row]:
+        """The sheet's ``read_rows``, by default with the workbook's own shared texts."""
+        return read_rows(self.open_rows(), self.namespace, shared or self._shared)
+
+    @cached_property
+    def _shared(self) -> Callable[[str], Cell]:
+        return lru_cache(_DECODED_STRINGS)(_SharedStrings(self.texts()).cell)

@@ -48,10 +48,11 @@ class Spine(NamedTuple):
 
 
 def _lines(homes: DataFrame, cells: DataFrame, spine: Spine) -> DataFrame:
-    """Each ``home`` with its line's heights, the ``slack`` that its shape needs around them, and its place on a Z-curve."""
+    """Each ``home`` with its line's heights, the ``slack`` that its shape needs, and its ``place`` on a Z-curve."""
     slabs = cells.selectExpr(
         "_cell",
-        "stack(2, false, min_x, max_x, min_y, max_y, true, min_y, max_y, min_x, max_x) AS (_steep, start, stop, foot, top)",
+        """stack(2, false, min_x, max_x, min_y, max_y, true, min_y, max_y, min_x, max_x)
+            AS (_steep, start, stop, foot, top)""",
     )
     framed = homes.selectExpr("*", "struct(*) AS _home", f"{spine.is_steep()} AS _steep").selectExpr(
         "_home AS home", "_cell", "_steep", f"inline(array({spine.framed()}))"
@@ -85,13 +86,15 @@ def _hulls(ranked: DataFrame, depth: int) -> DataFrame:
         *(F.expr(f"max(at_{side} + slack) AS high_{side}") for side in ("start", "stop")),
         *(F.expr(f"{bound}({bound}_{axis}) AS {bound}_{axis}") for bound in ("min", "max") for axis in "uv"),
     )
-    slopes = (f"zeroifnull(try_divide({rim}_stop - {rim}_start, stop - start)) AS {rim}_slope" for rim in ("low", "high"))
+    slopes = (
+        f"zeroifnull(try_divide({rim}_stop - {rim}_start, stop - start)) AS {rim}_slope" for rim in ("low", "high")
+    )
     hull = f"struct(start, low_start, high_start, min_u, max_u, min_v, max_v, {', '.join(slopes)})"
     return bounds.selectExpr("_height", "_bundle", "parent AS _cell", f"{hull} AS _hull")
 
 
 def _apart() -> str:
-    """Whether a line separates a ``_visitor`` from a ``_hull``: a side of the box, a rim of the hull, or the visitor."""
+    """Whether a line separates a ``_visitor`` from a ``_hull``: a side of the box, a rim, or the visitor itself."""
     u1, v1, u2, v2, reach = (f"_visitor.{name}" for name in ("u1", "v1", "u2", "v2", "reach"))
 
     def rim(name: str, at: str) -> str:
@@ -107,7 +110,9 @@ def _apart() -> str:
     return " OR ".join(tests)
 
 
-def into_bundles(visits: DataFrame, homes: DataFrame, cells: DataFrame, visitor: Spine, resident: Spine) -> list[DataFrame]:
+def into_bundles(
+    visits: DataFrame, homes: DataFrame, cells: DataFrame, visitor: Spine, resident: Spine
+) -> list[DataFrame]:
     """The ``visits`` and ``homes`` of some ``cells``, with small bundles in place of their ``_cell``.
 
     A home is in one bundle, and a visit in all whose hull it touches. ``cells`` has the box around each one's homes.

@@ -26,7 +26,7 @@ def headed_edges(shapes: DataFrame) -> DataFrame:
 
 
 def _corners(edges: DataFrame) -> DataFrame:
-    """Each ring's distinct positions. If it passes one ``once``, the next position and the bearings to both neighbours."""
+    """Each ring's distinct positions. If it passes one ``once``, the next position and both neighbours' bearings."""
     forward = "(x2 - x1) * heading_x + (y2 - y1) * heading_y > 0"
     ends = edges.repartition(*RING_KEY).selectExpr(
         *RING_KEY, f"stack(2, x1, y1, x2, y2, {forward}, x2, y2, x1, y1, NOT {forward}) AS (x, y, far_x, far_y, leaves)"
@@ -50,7 +50,7 @@ def _with_ring_facts(corners: DataFrame) -> DataFrame:
         f"every(once) {ring} AND count(*) {ring} > 2 AND abs(abs({turning}) - {math.tau}D) < 1 AS simple",
         f"{turning} > 0 AS anticlockwise",
         *(f"{bound}({axis}) {ring} AS {bound}_{axis}" for bound in ("min", "max") for axis in "xy"),
-        *(f"{bound}_by({one}, {other}) {ring} AS {one}_at_{bound}" for bound in ("min", "max") for one, other in ("xy", "yx")),
+        *(f"{bound}_by({a}, {b}) {ring} AS {a}_at_{bound}" for bound in ("min", "max") for a, b in ("xy", "yx")),
     )
     wide = "max_x - min_x >= max_y - min_y"
     spanned = measured.selectExpr(
@@ -88,9 +88,10 @@ class Rings:
     def _disputed_positions(self) -> DataFrame:
         """Where different wedges overlap, or a ring passes that is not simple and so has none."""
         opens, closes = "IF(anticlockwise, ahead, behind)", "IF(anticlockwise, behind, ahead)"
-        wedges = self._corners.where("simple").selectExpr("x", "y", f"{opens} AS opens", f"{closes} AS closes").distinct()
+        wedges = self._corners.where("simple").selectExpr("x", "y", f"{opens} AS opens", f"{closes} AS closes")
         around = Window.partitionBy("x", "y").orderBy("opens", "closes")
-        placed = wedges.withColumns({"next": F.lead("opens").over(around), "first": F.first("opens").over(around)})
+        neighbours = {"next": F.lead("opens").over(around), "first": F.first("opens").over(around)}
+        placed = wedges.distinct().withColumns(neighbours)
         # Only the last wedge may run past the bearing at which the turn starts anew, and only as far as the first.
         overlapping = placed.where("IF(closes > opens, closes > next, next IS NOT NULL OR closes > first)")
         return overlapping.select("x", "y").union(self._corners.where("NOT simple").select("x", "y")).distinct()

@@ -93,7 +93,8 @@ def polygon_sides(shapes: DataFrame, snap: float) -> DataFrame:
     rings = Rings(edges)
     passages, doubtful = rings.sides_by_winding(), materialize(rings.doubtful())
     if doubtful.rows:
-        passages = passages.join(doubtful.frame, RING_KEY, "left_anti").unionByName(Rays(edges, doubtful.frame).passages())
+        clean = passages.join(doubtful.frame, RING_KEY, "left_anti")
+        passages = clean.unionByName(Rays(edges, doubtful.frame).passages())
     # Every wall passed toggles its ring's hash, which leaves the hashes of just the rings that one is inside.
     # An edge that a ring runs along twice thus encloses nothing.
     inside = (F.expr(f"bit_xor(IF({side}, xxhash64(ring_idx), 0)) = xxhash64(0) AS {side}") for side in SIDES)

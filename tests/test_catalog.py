@@ -38,7 +38,8 @@ def test_a_switch_changes_columns_and_partitions_and_moves_no_file(spark, tmp_pa
     first = write_result(spark.range(3), figures.location, table=figures.name)
     before = data_files(tmp_path)
     rows = [("07", 'a "b",\n c'), (None, "d")]
-    second = write_result(table(spark, rows, "code string, `x.y` string"), figures.location, "csv", ["code"], figures.name)
+    coded = table(spark, rows, "code string, `x.y` string")
+    second = write_result(coded, figures.location, "csv", ["code"], figures.name)
     assert before.items() < data_files(tmp_path).items()
     assert_same_rows(spark.table(figures.name), rows)
     assert second.columns == ["code", "x.y"] and first.count() == 3 and len(figures.unused_folders()) == 1
@@ -48,7 +49,9 @@ def test_a_switch_changes_columns_and_partitions_and_moves_no_file(spark, tmp_pa
 @pytest.mark.parametrize("step", ["data", "record", "switch"])
 def test_readers_find_a_whole_table_after_a_stop_at_any_step(spark, figures, monkeypatch, step):
     figures.replace(spark.range(3))
-    rows = spark.range(0, 10, 1, 2).select(F.when(F.expr(f"id < 9 OR '{step}' != 'data'"), 1).otherwise(F.raise_error("lost")))
+    rows = spark.range(0, 10, 1, 2).select(
+        F.when(F.expr(f"id < 9 OR '{step}' != 'data'"), 1).otherwise(F.raise_error("lost"))
+    )
     with monkeypatch.context() as patch, pytest.raises(BaseException, match="lost|^$"):
         patch.setattr(*((CatalogTable, "_point_at") if step == "switch" else (Location, "move_to")), stop)
         figures.replace(rows.toDF("id"))
@@ -83,7 +86,8 @@ def test_jobs_and_the_command_line_publish_under_a_name(spark, awkward_dir, tmp_
     assert trend.count() > 0 and spark.table("charts.income_trend_undated").count() > 0
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     for _ in range(2):
-        cli.main(["published_aggregates", str(awkward_dir), "--result", str(tmp_path / "all"), "--result-table", "charts.all"])
+        options = ["--result", str(tmp_path / "all"), "--result-table", "charts.all"]
+        cli.main(["published_aggregates", str(awkward_dir), *options])
     assert spark.table("charts.all").count() > 0 and (tmp_path / "all/versions/2").exists()
 
 
@@ -93,7 +97,8 @@ def test_a_lookup_reads_few_files_and_few_row_groups(spark, tmp_path):
     session.conf.set("parquet.filter.dictionary.enabled", "false")
     catalogued = CatalogTable.named_after(Location(session, tmp_path / "store"), "store")
     store = ClusteredTable(catalogued, "name", also_found_by=["code"], row_group_bytes=32 << 10)
-    rows = session.range(0, 90_000, 1, 2).selectExpr("IF(id % 3 = 0, '500', string(id % 1000)) AS name", "md5(string(id)) AS code")
+    columns = "IF(id % 3 = 0, '500', string(id % 1000)) AS name", "md5(string(id)) AS code"
+    rows = session.range(0, 90_000, 1, 2).selectExpr(*columns)
     store.start_empty(rows.schema)
     store.append(rows)
     assert scanned(store.lookup("77"))["numOutputRows"] > 45_000
@@ -114,7 +119,8 @@ def test_compaction_keeps_exactly_the_rows_even_if_it_stops(spark, awkward_dir,
     files = [number for row in summary.orderBy("territorio_es").collect() for number in range(row[-2], row[-1] + 1)]
     assert files == sorted(files) and set(files) == set(range(files[-1] + 1)) and files[-1] > 5
 
-    store, rows = stores.territory_store(Location(spark, tmp_path / "income_by_territory")), read_observations(spark, awkward_dir)
+    store = stores.territory_store(Location(spark, tmp_path / "income_by_territory"))
+    rows = read_observations(spark, awkward_dir)
     store.append(rows)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(CatalogTable, "publish", stop)

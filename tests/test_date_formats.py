@@ -44,7 +44,7 @@ def test_elections_equal_a_plain_count(spark):
         year = draw.choice(["2023", "2024", "1582", "0001", "0000"])
         return written.replace("yyyy", year).replace("MM", draw.choice(fields)).replace("dd", draw.choice(fields))
 
-    sources = {source or None: [text() for _ in range(draw.randint(1, 6))] * draw.randint(1, 2) for source in range(600)}
+    sources = {at or None: [text() for _ in range(draw.randint(1, 6))] * draw.randint(1, 2) for at in range(600)}
     rows = table(spark, [(source, one) for source, texts in sources.items() for one in texts], "id long, text string")
     expected = [(source, *plain_election(texts)) for source, texts in sources.items()]
     assert {row[1] for row in expected} == {None, *CANDIDATE_FORMATS} and any(row[2] for row in expected)

@@ -1,6 +1,8 @@
-"""Sheets too long for one batch are streamed. The damaged workbooks are made up."""
+"""Sheets too long for one batch are streamed, or cut up for many tasks. The damaged workbooks are made up."""
 
 import io
+import random
+import re
 import subprocess
 import sys
 import zipfile
@@ -11,8 +13,10 @@ import pytest
 import islario
 from islario.domain.records import EDUCATION_LAYOUT
 from islario.plans import ingest
-from islario.sources.workbook import read_xlsx, sheet_columns
-from tests.builders import SHEET_HEADER, RawCell, workbook
+from islario.sources import split_workbook
+from islario.sources.split_workbook import cut_xml, split_workbooks
+from islario.sources.workbook import parse_workbooks, read_xlsx, sheet_columns
+from tests.builders import SHEET_HEADER, RawCell, files, workbook
 from tests.support import assert_same_rows, rows_of
 
 SHEET, TEXTS = "xl/worksheets/sheet1.xml", "xl/text.xml"
@@ -30,7 +34,8 @@ print(rows, Path("/proc/self/status").read_text().partition("VmHWM:")[2].split()
 def edited(content: bytes, *edits: tuple[str, str, str]) -> bytes:
     """The workbook with, for each edit, a text in one of its parts replaced."""
     buffer = io.BytesIO()
-    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, True, 1) as new:
+    old = zipfile.ZipFile(io.BytesIO(content))
+    with old, zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as new:
         parts = {name: old.read(name).decode() for name in old.namelist()}
         for name, before, after in edits:
             parts[name] = parts[name].replace(before, after)
@@ -77,12 +82,59 @@ def test_a_fault_after_many_batches_still_withholds_every_row(spark, tmp_path):
     loaded = ingest.large_education_xlsx_load(spark, tmp_path, tmp_path / "out", files="books")
     assert sorted(rows_of(loaded.select("total", "municipio"))) == [(at, f"Municipio {at}") for at in range(50_000)]
     quarantine = spark.read.parquet(str(tmp_path / "out/large_education_xlsx/status=quarantined"))
-    assert_same_rows(quarantine.select("file_name", "reason"), [(name, "not a readable workbook") for name in list(books)[1:]])
+    expected = [(name, "not a readable workbook") for name in list(books)[1:]]
+    assert_same_rows(quarantine.select("file_name", "reason"), expected)
+
+
+def test_any_cut_gives_the_rows_and_faults_of_the_whole_sheet(spark):
+    data = RawCell(' t="inlineStr"><is><t><![CDATA[</row><row r="9">]]></t></is>')
+    rows = [[f"Tías {at}", "", data, None, 45000.5, at] for at in range(12)]
+    sheet = [[*SHEET_HEADER, "codigo_provincia"], *rows[:6], [], ["", ""], ["", "only"], *rows[6:]]
+    good = workbook(sheet, from_1904=True)
+    with zipfile.ZipFile(io.BytesIO(good)) as package:
+        parts = {name: package.read(name).decode() for name in (SHEET, TEXTS)}
+
+    def rewritten(part, pattern, replacement):
+        return edited(good, (part, parts[part], re.sub(pattern, replacement, parts[part])))
+
+    def mutated(part):
+        at = draw.randrange(len(parts[part]))
+        return rewritten(part, f"^(.{{{at}}}).", r"\g<1>" + draw.choice(["", " ", "<", ">", '"', "/", "7"]))
+
+    draw = random.Random(0)
+    prefixed = edited(rewritten(SHEET, r"<(/?)(?=\w)", r"<\1x:"), (SHEET, "xmlns=", "xmlns:x="))
+    readable = [good, prefixed, workbook([SHEET_HEADER[::-1], *rows]), rewritten(SHEET, r'<row r="\d*[^5]">', "<row>")]
+    readable.append(rewritten(SHEET, "</row>", "</row><!-- </row> --><?a </row>?>"))
+    readable.append(rewritten(TEXTS, "<si><t></t></si>", "<si/>"))
+    others = [b"", *map(workbook, ([], [SHEET_HEADER], [SHEET_HEADER[1:], *rows])), workbook(rows, cut_sheet=3)]
+    books = files(spark, *readable, *others, *map(mutated, [SHEET, TEXTS] * 60))
+    whole, split = parse_workbooks(books, EDUCATION_LAYOUT), split_workbooks(books, EDUCATION_LAYOUT, stretch_bytes=150)
+    found = split.collect()
+    assert split.dtypes == whole.dtypes and min(row.file_id for row in found if row.reason) == len(readable) + 1
+    assert_same_rows(found, whole)
+
+
+def test_stretches_are_small_and_an_endless_row_is_refused(monkeypatch):
+    def cut(rows):
+        return list(cut_xml(io.BytesIO(b"<a><sheetData>%s</sheetData></a>" % rows), b"sheetData", b"row", 100))
+
+    stretches = cut(b'<row r="7"></row>' + b"<row></row>" * 1000)
+    assert max(len(xml) for _, xml in stretches) < 150 and stretches[-1] == (1007, b"<a><sheetData></sheetData></a>")
+    monkeypatch.setattr(split_workbook, "MAX_STRETCH_BYTES", 1000)
+    with pytest.raises(ValueError, match="over 500 bytes"):
+        cut(b"<row>" + b"<c/>" * 1000)
+
+
+def test_the_delivery_loads_the_same_either_way(spark, sample_dir, tmp_path):
+    loads = [ingest.ingest_education_xlsx(spark, sample_dir, tmp_path / "whole")]
+    loads.append(ingest.ingest_education_xlsx(spark, sample_dir, tmp_path / "split", split_files=True))
+    assert_same_rows(*loads)
 
 
 def test_characters_that_xml_cannot_hold_come_back(spark, tmp_path):
     inline, formula = RawCell(' t="inlineStr"><is><t>_xD83D__xDE42_</t></is>'), RawCell(' t="str"><v>a_x000D_</v>')
-    (tmp_path / "book.xlsx").write_bytes(workbook([["a"], ["_x001c_Tías"], ["_x005F_x0041_ _x41_"], [inline], [formula]]))
+    rows = [["a"], ["_x001c_Tías"], ["_x005F_x0041_ _x41_"], [inline], [formula]]
+    (tmp_path / "book.xlsx").write_bytes(workbook(rows))
     assert rows_of(read_xlsx(spark, tmp_path, "a string")) == [("\x1cTías",), ("_x0041_ _x41_",), ("🙂",), ("a\r",)]
 
 

@@ -321,12 +321,13 @@ def test_year_dodged_bars(run):
     entries = [(10, 2022), (60, 2022, WAGES), (70, 2023, WAGES), (70, 2023, WAGES), (NAN, 2023), (5, None)]
     rows = [*(figure("ES70", *entry, name="Canarias") for entry in entries), figure(11, 1, 2021)]
     result = run(layouts.year_dodged_bars, "anio valor x_pos slot xmin xmax fill_slot", income_observations=rows)
-    expected = [("2022", 10.0, 1, 1, 0.55, 1.0, 0), ("2022", 60.0, 1, 2, 1.0, 1.45, 1), ("nan", 5.0, 3, 1, 2.55, 3.45, 0)]
+    expected = [("2022", 10.0, 1, 1, 0.55, 1.0, 0), ("2022", 60.0, 1, 2, 1.0, 1.45, 1)]
+    expected += [("nan", 5.0, 3, 1, 2.55, 3.45, 0)]
     assert_same_rows(result, expected + [("2023", 70.0, 2, 1, 1.55, 2.45, 1)] * 2)
 
 
 def test_education_stacked_bars(run):
-    entries = [("11 Alta", "A", 10), ("11 Alta", "B", 30), ("11 Alta", "Total", 40), ("12 Baja", "B", 5), ("Cala", "A", 0)]
+    entries = [("Alta", "A", 10), ("Alta", "B", 30), ("Alta", "Total", 40), ("12 Baja", "B", 5), ("Cala", "A", 0)]
     columns = "municipio municipio_rank nivel_estudios fill_slot y_start y_end"
     result = run(layouts.education_stacked_bars, columns, education_counts=[people(*entry) for entry in entries])
     expected = [("Alta", 2, "B", 1, 0.0, 75.0), ("Alta", 2, "A", 0, 75.0, 100.0), ("Baja", 1, "B", 1, 0.0, 100.0)]
@@ -337,7 +338,8 @@ def test_choropleth_panels_and_their_breaks(run):
     islets, landmark = shape("MultiPolygon", [[box(0, 0)], [box(4, 1, 2)]]), shape("Point", [9, 9])
     rows = [figure(11, 10), figure("11_a", 30), figure(12, NAN), figure(13, 99), figure(12, 50.5, kind=WAGES)]
     tables = {"boundaries": drawn((11, islets), (12, polygon(box(-1, 0))), (13, landmark)), "income_observations": rows}
-    result = run(layouts.choropleth_panels, "panel min_x max_x max_y pieces filled_pieces min_valor max_valor", **tables)
+    columns = "panel min_x max_x max_y pieces filled_pieces min_valor max_valor"
+    result = run(layouts.choropleth_panels, columns, **tables)
     fills = {3: (2, 10.0, 30.0), 5: (1, 50.5, 50.5)}
     assert_same_rows(result, [(panel, -1.0, 6.0, 3.0, 3, *fills.get(panel, (0, None, None))) for panel in range(1, 6)])
 
@@ -373,7 +375,9 @@ def test_choropleth_geojson_export(run):
     result = run(
         maps.choropleth_geojson_export,
         "feature_id codigo geometry_type positions pensiones sueldos",
-        boundaries=drawn((11, polygon(box(0, 0, 3), box(1, 1))), (12, shape("Point", [0, 0])), (None, polygon(box(5, 5)))),
+        boundaries=drawn(
+            (11, polygon(box(0, 0, 3), box(1, 1))), (12, shape("Point", [0, 0])), (None, polygon(box(5, 5)))
+        ),
         income_observations=[figure(11, 10), figure(11, 20, published=2), figure(11, 70, 2022, WAGES), figure(12, 1)],
     )
     assert_same_rows(result, [(1, 11, "Polygon", 10, 20.0, None), (3, None, "Polygon", 5, None, None)])

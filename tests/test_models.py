@@ -322,7 +322,8 @@ def test_every_level_reaches_the_model_unclipped(spark):
     rows = [(f"{code} A", None, None, f"level {n}", "2023", 1, "35", 1) for code in (1, 2) for n in range(400 * code)]
     rows.append(("3 A", None, None, "level 0", "2023", 10**9, "35", 1))
     _, shares = models.level_shares(table(spark, rows, TABLE_SCHEMAS["education_counts"]), 2023)
-    assert_same_rows(shares.groupBy("codigo").agg(F.count("*"), F.sum("share")), [(1, 400, 1.0), (2, 800, 1.0), (3, 1, 1.0)])
+    totals = shares.groupBy("codigo").agg(F.count("*"), F.sum("share"))
+    assert_same_rows(totals, [(1, 400, 1.0), (2, 800, 1.0), (3, 1, 1.0)])
 
 
 def test_the_model_gives_every_counted_municipality_a_role(spark, awkward_dir):

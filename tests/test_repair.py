@@ -125,7 +125,7 @@ def test_only_faulty_overlapping_and_nested_rings_cast_rays(spark, watch_writes)
     clean = [polygon(box(x, y)[:: 1 if x else -1]) for x in (0, 1) for y in (0, 1)] + [polygon(box(1, 1))]
     clean += [polygon([[2, 1], [3, 0], [3, 2]]), polygon(box(0.5, 2))]
     bow_tie = [[20, 0], [22, 2], [22, 0], [20, 2]]
-    doubtful = [polygon(box(10, 0, 2)), polygon(box(11, 1, 2)), polygon(bow_tie), polygon(box(30, 0, 3)), polygon(box(31, 1))]
+    doubtful = map(polygon, [box(10, 0, 2), box(11, 1, 2), bow_tie, box(30, 0, 3), box(31, 1)])
     written = watch_writes(sides)
     assert_same_rows(hidden_areas(shapes_of(spark, *clean, *doubtful)), [(4, 5, 1.0), (8, 9, 1.0), (11, 12, 1.0)])
     assert sorted(rows_of(written[0].frame.select("feature_id"))) == [(8,), (9,), (10,), (11,), (12,)]
@@ -137,7 +137,7 @@ def test_long_diagonal_strips_meet_only_their_neighbours(spark, monkeypatch):
         return polygon([[left, 0], [right, 0], [right + 1, 1], [left + 1, 1], [left, 0]])
 
     tested, find_cuts = [], noding._find_cuts
-    monkeypatch.setattr(noding, "_find_cuts", lambda pairs, snap: tested.append(pairs.count()) or find_cuts(pairs, snap))
+    monkeypatch.setattr(noding, "_find_cuts", lambda *given: tested.append(given[0].count()) or find_cuts(*given))
     hidden = hidden_areas(shapes_of(spark, *map(strip, range(3000)), strip(10.5, 2)))
     assert_same_rows(hidden, [(11, 3001, 0.5 / 4096), (12, 3001, 1 / 4096), (13, 3001, 0.5 / 4096)])
     assert max(tested) < 100 * 3000

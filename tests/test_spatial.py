@@ -64,7 +64,7 @@ def test_the_pairs_of_a_crowded_cell_are_dealt_over_several_keys(spark, small_ta
 def _candidates(spark, segments):
     rows = [(number, *start, *end) for number, (start, end) in enumerate(segments)]
     edges = table(spark, rows, "id int, x1 double, y1 double, x2 double, y2 double")
-    bounds = (f"{end}({a}1, {a}2) AS {bound}_{a}" for bound, end in (("min", "least"), ("max", "greatest")) for a in "xy")
+    bounds = [f"least({a}1, {a}2) AS min_{a}" for a in "xy"] + [f"greatest({a}1, {a}2) AS max_{a}" for a in "xy"]
     boxes = edges.selectExpr("*", *bounds)
     pairs = Grids.fitted_to(boxes, Spine("x1", "y1", "x2", "y2", "0")).overlapping_pairs(boxes)
     return pairs.selectExpr("least(id, other_id)", "greatest(id, other_id)")
@@ -85,7 +85,7 @@ def test_bundles_lose_no_edges_that_cross_or_touch(spark, small_tasks):
     segments += [[(at / 8, 3), (at / 8 + 0.125, 3)] for at in range(160)] + [[(5, 30), (5, 30)]]
     found = rows_of(_candidates(spark, segments))
     assert len(found) == len(set(found))
-    assert {pair for pair in combinations(range(len(segments)), 2) if meet(*(segments[at] for at in pair))} <= set(found)
+    assert {(a, b) for a, b in combinations(range(len(segments)), 2) if meet(segments[a], segments[b])} <= set(found)
 
 
 def test_four_times_the_long_edges_give_about_four_times_the_candidates(spark):

@@ -97,7 +97,8 @@ def test_any_cut_gives_the_same_features_and_quarantine(spark, tmp_path, part_by
 
 def test_a_long_line_is_read_in_small_runs_and_keeps_its_order(spark, tmp_path):
     coast = {"type": "LineString", "coordinates": [[at / 7, 1.5] for at in range(230_000)]}
-    entries = [({"codigo": at}, coast if at == 9000 else {"type": "Polygon", "coordinates": [box(at, 0)]}) for at in range(20_000)]
+    entries = [({"codigo": at}, {"type": "Polygon", "coordinates": [box(at, 0)]}) for at in range(20_000)]
+    entries[9000] = {"codigo": 9000}, coast
     (tmp_path / "boundaries.geojson").write_text(feature_collection(*entries))
     session = in_parts(spark, 300_000)
     sizes = sorted(rows_of(split_json(session, tmp_path / "boundaries.geojson").runs.selectExpr("length(text)")))
@@ -134,7 +135,8 @@ def test_the_jobs_give_the_same_rows_either_way(spark, tmp_path):
 
 def test_the_audit_counts_and_matches_files_that_it_never_holds_whole(spark, tmp_path):
     raw, good = awkward.write_raw_files(tmp_path), readable_files()[0]
-    for number, text in enumerate([good, good + " ", good.replace('"codigo":7', '"codigo":8'), good, good[:-1], ""], 900):
+    texts = [good, good + " ", good.replace('"codigo":7', '"codigo":8'), good, good[:-1], ""]
+    for number, text in enumerate(texts, 900):
         (raw / f"boundary_files/file_id={number}").mkdir()
         (raw / f"boundary_files/file_id={number}/map").write_text(text)
     split = ingest.source_file_audit(in_parts(spark, 400, batch_lines=3), raw, split_files=True).collect()

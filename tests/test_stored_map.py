@@ -50,7 +50,8 @@ def test_only_the_outlines_of_a_hot_code_leave_their_bucket(unaided, tmp_path):
     unaided.conf.set(TASK_ROWS_SETTING, "7")
     values = unaided.range(3001).selectExpr("id DIV 3000 + 1 AS codigo", "'a' AS categoria", "double(id) AS valor")
     filled = analyses.filled_outlines(stored, values, ["a"])
-    assert_same_rows(filled.groupBy("poly_id").agg(F.count("valor")), [("0", 3000), ("1", 1), ("2", 0), ("3", 0), ("4", 0)])
+    counts = filled.groupBy("poly_id").agg(F.count("valor"))
+    assert_same_rows(counts, [("0", 3000), ("1", 1), ("2", 0), ("3", 0), ("4", 0)])
     assert max(row["count"] for row in filled.groupBy(F.spark_partition_id()).count().collect()) < 900
     calm = plan_of(filled).partition("Union")[2].partition("_salt")[0]
     assert shuffles_with_coordinates(filled) == 1 and "Bucketed: true" in calm
