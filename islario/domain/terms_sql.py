@@ -98,7 +98,7 @@ TERMS = {
                  WHEN regexp_full_match(periodo, '\d{{4}}') THEN TRY_CAST(periodo || '-01-01' AS TIMESTAMP)
                  WHEN regexp_full_match(periodo, '\d{{4}}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
                     THEN TRY_CAST(periodo AS TIMESTAMP) END AS fecha,
-            year(fecha) AS anio, total, codigo_provincia,
+            year(fecha) AS anio, periodo, total, codigo_provincia,
             sexo IS DISTINCT FROM 'Total' AND nacionalidad IS DISTINCT FROM 'Total' AS is_detail,
             nivel_estudios NOT IN ('Total', 'No cursa estudios') AS is_study
         FROM (SELECT * EXCLUDE (municipio), municipio AS label FROM education_counts)""",

@@ -10,8 +10,9 @@ from islario import cli
 from islario.operators.date_formats import CANDIDATE_FORMATS, AmbiguousDates, elect_formats
 from islario.plans.analyses import education_level_shares
 from islario.plans.periods import period_format_detection
+from islario.plans.periods_sql import CENSUS_TABLE_PERIODS
 from tests.builders import SHEET_HEADER, table, workbook, write_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
 def plain_reading(text: str, fmt: str) -> date | None:
@@ -77,6 +78,13 @@ def test_each_source_is_dated_by_its_own_format(spark, tmp_path):
     assert [spark.read.parquet(f"{tmp_path}/out/period_formats/{name}").count() for name in kept] == [8, 3, 4, 1]
 
 
+@pytest.mark.parametrize("folder", ["tiny_dir", "awkward_dir"])
+def test_the_census_table_is_dated_as_its_statement_says(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
+    result = period_format_detection(spark, data_dir, tmp_path).where("file_id IS NULL").drop("file_id")
+    assert_matches_sql(result, CENSUS_TABLE_PERIODS, data_dir)
+
+
 def test_an_analysis_finds_the_format_only_if_asked(spark, tmp_path):
     census(tmp_path, "31/01/2023", "2023-02-01", "31/01/2022")
     shares = [education_level_shares(spark, tmp_path, tmp_path / str(on), detect_periods=on) for on in (False, True)]
