@@ -161,7 +161,8 @@ def calibrate(measured: DataFrame, labels: DataFrame) -> list[tuple[float, float
 def score_toxicity(docs: DataFrame, dictionaries: Dictionaries, labels: DataFrame) -> DataFrame:
     """Every row's ``doc_id``, ``evidence`` and ``score``: the share of toxic rows in ``labels`` with such evidence.
 
-    Repeated rows and rows without an id are scored like any other. Without labelled rows every score is 0.
+    Repeated rows and rows without an id are scored like any other. Without labelled rows every score is 0, and an
+    empty table gives no rows.
     """
     measured = materialize(measure_evidence(docs, dictionaries)).frame
     levels = calibrate(measured, labels.select("doc_id", "label"))
