@@ -55,12 +55,12 @@ def load_delivery(files: DataFrame, kind: str, path: PathLike, already_stored: b
 
 
 def load_large_income_files(source: Location, path: PathLike) -> Screened:
-    """``load_delivery`` for loose income files that are too large for one task each."""
+    """``load_delivery`` for income files that are too large for one task each."""
     return write_screened(typed_income(split_delimited(source.spark, source, INCOME_LAYOUT)), path, ["record"])
 
 
 def load_large_boundary_files(source: Location, path: PathLike, max_feature_bytes: int = MAX_ELEMENT_BYTES) -> Screened:
-    """``load_delivery`` for loose map files that are too large for one task each."""
+    """``load_delivery`` for map files that are too large for one task each."""
     return write_screened(split_geojson(source.spark, source, boundary_properties(), max_feature_bytes), path)
 
 
@@ -89,7 +89,7 @@ def ingest_income_csv(
 ) -> DataFrame:
     """Load the comma-separated income files: one row per good record, repeats included.
 
-    With ``split_files`` each loose file is read by many tasks. That gives the same rows and suits a few huge files.
+    With ``split_files`` each file is read by many tasks. That gives the same rows and suits a few huge files.
     """
     return _loaded(spark, data_dir, "income_files", output_dir, split_files)
 
@@ -150,7 +150,7 @@ def ingest_boundary_geojson(
 ) -> DataFrame:
     """Load the GeoJSON files with complete geometries, and list each feature's type, positions and bounds.
 
-    With ``split_files`` each loose file is read by many tasks. That gives the same rows and suits a few huge files.
+    With ``split_files`` each file is read by many tasks. That gives the same rows and suits a few huge files.
     """
     features = _loaded(spark, data_dir, "boundary_files", output_dir, split_files)
     return _with_extent(features.withColumn("feature_idx", F.col("feature_idx").cast("int")))
@@ -176,7 +176,7 @@ def large_boundary_geojson_load(
 
 
 def _counted_in_parts(source: Location, kind: str) -> DataFrame:
-    """Each loose income or map file's ``file_id``, ``digest`` and ``records``, with no file ever held whole."""
+    """Each income or map file's ``file_id``, ``digest`` and ``records``, with no file parsed whole."""
     spark = source.spark
     if kind == "income_files":
         rows, record, delimiter = split_delimited(spark, source, INCOME_LAYOUT), "record", "\n"
@@ -194,7 +194,7 @@ def source_file_audit(spark: SparkSession, data_dir: PathLike, *, split_files: b
     """Check every delivered file before a run: whether it is readable, its record count and any earlier copy.
 
     ``status`` is ``'unreadable'``, ``'no_records'`` or ``'ok'``. ``same_as`` is the first file of the delivery
-    with the same bytes, told by a digest so that no content is shuffled for it. With ``split_files`` each loose income
+    with the same bytes, told by a digest so that no content is shuffled for it. With ``split_files`` each income
     and map file is read by many tasks, which gives the same rows and suits a few huge files.
     """
 

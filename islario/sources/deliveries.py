@@ -67,10 +67,15 @@ def _empty_files(scan: DataFrame) -> DataFrame:
     return _as_delivery(skipped.selectExpr("path", "CAST(NULL AS timestamp) AS modificationTime", "X'' AS content"))
 
 
+def read_archive(spark: SparkSession, path: PathLike) -> DataFrame:
+    """The rows of an archive, as they are stored."""
+    return load_input(spark.read.format("parquet").schema(ARCHIVE_SCHEMA), path)
+
+
 def read_files(spark: SparkSession, path: PathLike) -> DataFrame:
     """One row per file at ``path``: ``file_id``, ``file_name``, ``published_at`` and binary ``content``."""
     if is_archive(path):
-        return spread(load_input(spark.read.format("parquet").schema(ARCHIVE_SCHEMA), path), "file_id")
+        return spread(read_archive(spark, path), "file_id")
     scan = load_input(spark.read.format("binaryFile").options(**FOLDER_OPTIONS), path)
     return files_from_scan(scan).unionByName(_empty_files(scan))
 
@@ -80,8 +85,15 @@ def scanned_file() -> Column:
     return F.xxhash64("_metadata.file_path").alias("file")
 
 
+def archived_file() -> Column:
+    """A number for a file in an archive."""
+    return F.xxhash64("file_id", "file_name", "published_at").alias("file")
+
+
 def list_files(spark: SparkSession, path: PathLike) -> DataFrame:
-    """``read_files`` for loose files, with their ``scanned_file`` number, null if empty, in place of their content."""
+    """``read_files`` with the number of each ``file`` in place of its content. An empty loose file has none."""
+    if is_archive(path):
+        return read_archive(spark, path).drop("content").select("*", archived_file())
     scan = load_input(spark.read.format("binaryFile").options(**FOLDER_OPTIONS), path)
     listed = files_from_scan(scan, scanned_file()).unionByName(_empty_files(scan), allowMissingColumns=True)
     return listed.drop("content")

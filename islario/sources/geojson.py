@@ -108,7 +108,7 @@ def parse_geojson(files: DataFrame, properties: Mapping[str, Column]) -> DataFra
 def split_geojson(
     spark: SparkSession, path: PathLike, properties: Mapping[str, Column], max_feature_bytes: int = MAX_ELEMENT_BYTES
 ) -> DataFrame:
-    """The rows of ``parse_geojson`` for the loose files at ``path``, with no file ever held whole.
+    """The rows of ``parse_geojson`` for the loose or archived files at ``path``, with no file parsed whole.
 
     Each run of features is parsed as a small collection of its own, and runs of other members as foreign members of an
     empty one, since a fault anywhere makes the file unreadable. So does a feature much over ``max_feature_bytes``.

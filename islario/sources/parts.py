@@ -1,5 +1,11 @@
-"""Large files in the *parts* that Spark's text reader cuts them into, one or more to a task."""
+"""Large files in *parts*, one or more to a task.
 
+Spark's text reader cuts loose files. A file in an archive is a row, which one task must fetch; that task only cuts it
+the same way, and a shuffle deals out the parts.
+"""
+
+import re
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 
@@ -9,26 +15,62 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from islario.runtime.location import PathLike
-from islario.sources.deliveries import FOLDER_OPTIONS, is_archive, scanned_file
+from islario.runtime.session import shuffle_width
+from islario.sources.deliveries import FOLDER_OPTIONS, archived_file, is_archive, read_archive, scanned_file
 from islario.sources.inputs import load_input
 
 _LONGEST_LINE_SETTING = "mapreduce.input.linerecordreader.line.maxlength"
 _PRIME = 2**130 - 5
+# An archived file's parts, and the blocks in which they cross the shuffle.
+_PART_BYTES, _BLOCK_BYTES = 16 << 20, 256 << 10
 
 
-def read_parts(spark: SparkSession, path: PathLike, delimiter: str, *extra: Column, longest: int = 0) -> DataFrame:
-    """The binary ``text`` between delimiters in the loose files at ``path``, with its ``file`` and ``part``.
+def _blocks(content: pa.Buffer, delimiter: bytes, size: int) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts between delimiters, about ``size`` bytes of them at a time, with the offset of the first."""
+    start, search = 0, re.compile(re.escape(delimiter)).search
+    while start < len(content):
+        end = found.end() if (found := search(content, start + size - 1)) else len(content)
+        block = content[start:end].to_pybytes().removeprefix(b"" if start else BOM_UTF8)
+        yield start, block.removesuffix(delimiter).split(delimiter)
+        start = end
 
-    A part is named by its first byte and sized by ``spark.sql.files.maxPartitionBytes``. The ``extra`` columns may
-    read the text as ``value``. With ``longest``, texts of more bytes are skipped unread. A missing path raises
-    ``FileNotFoundError``.
-    """
-    if is_archive(path):
-        raise ValueError(f"{path} is an archive, whose files are rows and cannot be split")
+
+def _archived_lines(spark: SparkSession, path: PathLike, delimiter: str, longest: int) -> DataFrame:
+    part_bytes = min(spark._jconf.filesMaxPartitionBytes(), _PART_BYTES)
+    block_bytes = min(part_bytes, _BLOCK_BYTES)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, cell in (pair for batch in batches for pair in zip(*batch.columns, strict=True)):
+            content = cell.as_buffer() or pa.py_buffer(b"")
+            for start, lines in _blocks(content, delimiter.encode(), block_bytes):
+                kept = [line for line in lines if len(line) < longest] if longest else lines
+                place = {"file": [file.as_py()], "part": [start - start % part_bytes], "start": [start]}
+                texts = pa.array([kept], pa.list_(pa.binary()))
+                yield pa.record_batch({**place, "file_size": [len(content)], "lines": texts})
+
+    files = read_archive(spark, path).select(archived_file(), "content")
+    blocks = files.mapInArrow(cut, "file long, part long, start long, file_size long, lines array<binary>")
+    dealt = blocks.repartition(shuffle_width(spark), "file", "part").sortWithinPartitions("file", "start")
+    lines = dealt.select("file", "part", "file_size", F.explode("lines").alias("value"))
+    return lines.withColumn("value", F.col("value").cast("string"))
+
+
+def _loose_lines(spark: SparkSession, path: PathLike, delimiter: str, longest: int) -> DataFrame:
     options = {_LONGEST_LINE_SETTING: str(longest)} if longest else {}
     lines = load_input(spark.read.format("text").options(lineSep=delimiter, **FOLDER_OPTIONS, **options), path)
-    part, text = F.col("_metadata.file_block_start"), F.col("value").cast("binary")
-    return lines.select(scanned_file(), part.alias("part"), text.alias("text"), *extra)
+    part = F.col("_metadata.file_block_start").alias("part")
+    return lines.select(scanned_file(), part, "_metadata.file_size", "value")
+
+
+def read_parts(spark: SparkSession, path: PathLike, delimiter: str, *extra: Column, longest: int = 0) -> DataFrame:
+    """The binary ``text`` between delimiters in the loose or archived files at ``path``, by ``file`` and ``part``.
+
+    A part is named by its first byte and is no larger than ``spark.sql.files.maxPartitionBytes``; its rows stay
+    together and in order. The ``extra`` columns may read the text as ``value``, and the ``file_size``. With
+    ``longest``, texts of more bytes are skipped. A missing path raises ``FileNotFoundError``.
+    """
+    lines = (_archived_lines if is_archive(path) else _loose_lines)(spark, path, delimiter, longest)
+    return lines.select("file", "part", F.col("value").cast("binary").alias("text"), *extra)
 
 
 def by_part(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Iterator[pa.RecordBatch]]]:
@@ -64,7 +106,7 @@ def file_digests(spark: SparkSession, path: PathLike, delimiter: str, longest: i
             remainder = _followed_by(remainder, int(part["remainder"]), part["length"])
         return pa.table({"file": [part["file"]], "digest": [f"{part['size']}:{remainder:x}"]})
 
-    lines = read_parts(spark, path, delimiter, F.col("_metadata.file_size").alias("size"), longest=longest)
+    lines = read_parts(spark, path, delimiter, F.col("file_size").alias("size"), longest=longest)
     parts = lines.mapInArrow(of_parts, "file long, part long, size long, length long, remainder string")
     return parts.groupBy("file").applyInArrow(of_file, "file long, digest string")
 

@@ -116,7 +116,7 @@ def _numbered_records(spark: SparkSession, path: PathLike, sep: str) -> DataFram
 
 
 def split_delimited(spark: SparkSession, path: PathLike, layout: DelimitedLayout) -> DataFrame:
-    """The rows of ``parse_delimited`` for the loose files at ``path``, with no file ever held whole.
+    """The rows of ``parse_delimited`` for the loose or archived files at ``path``, with no file parsed whole.
 
     ``spark.sql.files.maxPartitionBytes`` sizes the parts. A missing path raises ``FileNotFoundError``.
     """

@@ -58,8 +58,6 @@ def test_the_jobs_give_the_same_rows_either_way(spark, tmp_path):
     assert ("income_by_year_label", 4, 4, 43.0) in published.collect()
 
 
-def test_a_missing_file_and_an_archive_are_refused(spark, awkward_dir, tmp_path):
+def test_a_missing_file_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="income.csv"):
         ingest.large_income_csv_load(spark, tmp_path, tmp_path / "out")
-    with pytest.raises(ValueError, match="archive"):
-        ingest.ingest_income_csv(spark, awkward_dir, tmp_path / "out", split_files=True)

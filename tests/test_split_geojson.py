@@ -8,7 +8,7 @@ import pytest
 from islario.domain.records import boundary_properties, boundary_records
 from islario.plans import ingest, report
 from islario.sources.deliveries import read_files
-from islario.sources.geojson import read_geojson, split_geojson
+from islario.sources.geojson import split_geojson
 from islario.sources.split_json import split_json
 from tests import awkward
 from tests.builders import box, feature_collection
@@ -146,8 +146,6 @@ def test_the_audit_counts_and_matches_files_that_it_never_holds_whole(spark, tmp
     assert added[-1] == (904, "unreadable", None, None)
 
 
-def test_a_missing_file_and_an_archive_are_refused(spark, awkward_dir, tmp_path):
+def test_a_missing_file_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="boundaries.geojson"):
         ingest.large_boundary_geojson_load(spark, tmp_path, tmp_path / "out")
-    with pytest.raises(ValueError, match="archive"):
-        read_geojson(spark, awkward_dir / "boundary_files.parquet", "codigo long", split_files=True)
