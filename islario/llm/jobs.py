@@ -28,7 +28,7 @@ from islario.llm.supervised import binary_labels, in_fold
 from islario.llm.token_ids import load_encoder
 from islario.llm.top_k import quantise, top_k
 from islario.llm.toxicity import score_toxicity, train_dictionaries
-from islario.llm.whitening import fit_whitening, identity_error, with_deviation
+from islario.llm.whitening import Whitening, fit_whitening, identity_error, with_deviation
 from islario.runtime.location import PathLike
 from islario.runtime.scratch import materialize
 from islario.sources.inputs import load_input
@@ -172,6 +172,30 @@ def whitened_embeddings(
     )
 
 
+def whitened_vectors(
+    spark: SparkSession,
+    data_dir: PathLike,
+    *,
+    components: int = 8,
+    model: str = "",
+    extend: bool = False,
+    save_model: str = "",
+) -> DataFrame:
+    """The embeddings table with each ``embedding`` whitened, or null where it is unusable; all rows and columns stay.
+
+    The whitening is fitted on the table and can be kept at ``save_model``. A stored ``model`` is applied as it is, as
+    the queries of an index need, or with ``extend`` first takes in the table as a further batch.
+    """
+    if extend and not model:
+        raise ValueError("Name the model to extend")
+    embeddings, whitening = read_table(spark, data_dir, "embeddings"), Whitening.load(spark, model) if model else None
+    if extend or not model:
+        whitening = fit_whitening(embeddings, components, "embedding", earlier=whitening)
+    if save_model:
+        whitening.save(spark, save_model)
+    return embeddings.withColumn("embedding", whitening.apply("embedding"))
+
+
 def document_manifest(spark: SparkSession, data_dir: PathLike, *, group_by: str = "lang") -> DataFrame:
     """The corpus's Merkle root, with each document's digest and the proof that it belongs to that root."""
     return build_manifest(read_documents(spark, data_dir), group_by=group_by)
@@ -193,8 +217,11 @@ def packed_pieces(
 
 
 def training_sequences(
-    spark: SparkSession, data_dir: PathLike, *, tokenizer_path: str = "", capacity: int = CAPACITY
+    spark: SparkSession, data_dir: PathLike, *, tokenizer_path: str = "", capacity: int = CAPACITY, seed: int = 0
 ) -> DataFrame:
-    """The packed sequences themselves: their token ids, and where each document's piece lies in them."""
+    """The packed sequences themselves: their token ids, and where each document's piece lies in them.
+
+    They are numbered in a pseudo-random order that follows from ``seed``, so train by ascending ``sequence_id``.
+    """
     pieces = cut_pieces(read_documents(spark, data_dir), load_encoder(read_tokenizer(tokenizer_path)), capacity)
-    return assemble_sequences(pack_pieces(pieces, capacity))
+    return assemble_sequences(pack_pieces(pieces, capacity, seed))

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from islario.llm.bin_plan import Pattern, plan_bins
@@ -77,12 +77,25 @@ def _ranked_by_length(rows: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     return dealt.join(F.broadcast(offsets), ["length", "part"]).withColumn("rank", F.col("before") + within - 1)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def _permuted(number: str, count: int, seed: int) -> Column:
+    """A pseudo-random bijection of the numbers below ``count``, by swap-or-not (Hoang, Morris and Rogaway, 2012)."""
+
+    def swap_or_not(at: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(F.lit(seed), turn), count) - at, count)
+        return F.when(F.xxhash64(F.lit(seed), turn, F.greatest(at, partner)) < 0, partner).otherwise(at)
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(2 * count.bit_length() + 8)), number, swap_or_not)
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, seed: int | None = None) -> DataFrame:
     """Add each piece's ``sequence_id``, from 0 without gaps, and its ``offset`` there. All other columns pass through.
 
     Pieces need a ``doc_id``, which may be null or repeated, and a ``length`` from 1 to ``capacity``. Those of a
     sequence follow each other without gaps. Pieces of equal length, repeated rows too, take their seats in a
-    pseudo-random order that a retry repeats. Neighbouring sequences have the same lengths, so shuffle them to train.
+    pseudo-random order that a retry repeats.
+
+    Neighbouring sequences have the same lengths, so a model trained in their order would meet all long documents
+    first. A ``seed`` numbers the same sequences in pseudo-random order, which takes no sort and no further shuffle.
     """
     spark, stored = pieces.sparkSession, materialize(pieces.drop("sequence_id", "offset")).frame
     rows = stored.selectExpr(
@@ -93,13 +106,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
     # One row beyond the capacity is enough to have the plan refuse the lengths.
     counts = dict(rows.groupBy("length").count().orderBy("length").take(capacity + 1))
-    seats = local_table(spark, list(_seats(plan_bins(counts, capacity))), _SEAT_COLUMNS)
+    patterns = plan_bins(counts, capacity)
+    seats = local_table(spark, list(_seats(patterns)), _SEAT_COLUMNS)
     seated = _ranked_by_length(rows, counts).join(F.broadcast(seats), "length")
-    return seated.where("first_rank <= rank AND rank < end_rank").selectExpr(
+    packed = seated.where("first_rank <= rank AND rank < end_rank").selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV times AS sequence_id",
         "first_offset + (rank - first_rank) % times * length AS offset",
     )
+    if seed is None:
+        return packed
+    return packed.withColumn("sequence_id", _permuted("sequence_id", sum(bins for _, bins in patterns), seed))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -136,8 +136,14 @@ class Spectrum:
     axes: np.ndarray
 
     @classmethod
-    def empty(cls, width: int) -> "Spectrum":
-        return cls(0, np.zeros(width), np.empty(0), np.empty((0, width)))
+    def empty(cls, width: int, count: int = 0) -> "Spectrum":
+        """That of no vectors, or of ``count`` that are all zero."""
+        return cls(count, np.zeros(width), np.empty(0), np.empty((0, width)))
+
+    def padded(self, width: int) -> "Spectrum":
+        """That of the same vectors with zeros appended up to ``width``."""
+        more = (0, width - len(self.mean))
+        return Spectrum(self.count, np.pad(self.mean, more), self.values, np.pad(self.axes, ((0, 0), more)))
 
     def with_blocks(self, blocks: Iterable[np.ndarray]) -> "Spectrum":
         """Take in more vectors, given as the rows of a stream of matrices."""
@@ -145,7 +151,14 @@ class Spectrum:
 
     def merged(self, other: "Spectrum") -> "Spectrum":
         """Take in the vectors behind another spectrum, by one update for each of its axes."""
-        return self._with_lot(_Lot(other.count, other.mean, np.sqrt(other.values)[:, None] * other.axes))
+        return self._with_lot(other._as_lot())
+
+    def updates_to(self, other: "Spectrum") -> np.ndarray:
+        """Rows whose outer products turn the scatter of the other's vectors into that of both together."""
+        return self._as_lot().joined_to(other.count, other.mean).updates
+
+    def _as_lot(self) -> _Lot:
+        return _Lot(self.count, self.mean, np.sqrt(self.values)[:, None] * self.axes)
 
     def _with_lot(self, lot: _Lot) -> "Spectrum":
         count, mean, updates = lot.joined_to(self.count, self.mean)

@@ -5,7 +5,8 @@
 3. A Rayleigh-Ritz pass over all vectors measures the covariance within the leading axes and turns them to make it
    diagonal, which removes the rounding drift of the updates.
 
-Only one spectrum and a matrix of axes by axes reach the application, and no vector is shuffled.
+Only one spectrum and a matrix of axes by axes reach the application, and no vector is shuffled. A model keeps that
+spectrum, so a later batch of vectors extends it without the earlier ones being read again.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,15 +15,20 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from islario.llm.corpus import bound_batches, map_batches
 from islario.llm.ragged import Ragged
 from islario.llm.spectrum import Spectrum
+from islario.runtime.location import PathLike
 from islario.runtime.scratch import materialize
+from islario.runtime.session import local_table
+from islario.sinks.results import write_result
+from islario.sources.inputs import load_input
 
 _SPECTRUM_COLUMNS = "count long, mean array<double>, values array<double>, axes array<double>"
+_MODEL_COLUMNS = "kind string, number int, count long, value double, vector array<double>"
 _CELLS_AT_ONCE = 1 << 20
 _SPECTRA_PER_MERGE = 16
 # Refined along with the wanted axes, so that close eigenvalues at the cut can change places.
@@ -95,12 +101,16 @@ def _covariance_along(vectors: DataFrame, mean: np.ndarray, axes: np.ndarray) ->
 
 @dataclass(frozen=True)
 class Whitening:
-    """The ``mean`` of some vectors, their leading unit ``axes`` as rows, and the falling ``variances`` on those."""
+    """The ``mean`` of some vectors, their leading unit ``axes`` as rows, and the falling ``variances`` on those.
+
+    The ``spectrum`` has all axes, and stands in for the vectors when the model is extended.
+    """
 
     mean: np.ndarray
     axes: np.ndarray
     variances: np.ndarray
     total_variance: float
+    spectrum: Spectrum
 
     @property
     def explained(self) -> np.ndarray:
@@ -121,30 +131,65 @@ class Whitening:
 
         return whiten(vector)
 
-
-def fit_whitening(vectors: DataFrame, components: int, column: str = "vector") -> Whitening:
+    def save(self, spark: SparkSession, path: PathLike) -> None:
+        """Store the model as a table with a row for the mean, for each component and for each axis of the spectrum."""
+        kinds = {
+            "mean": ([self.total_variance], [self.mean]),
+            "component": (self.variances, self.axes),
+            "axis": (self.spectrum.values, self.spectrum.axes),
+        }
+        rows = [
+            {"kind": kind, "number": number, "count": self.spectrum.count, "value": value, "vector": vector}
+            for kind, (values, vectors) in kinds.items()
+            for number, (value, vector) in enumerate(zip(values, vectors, strict=True))
+        ]
+        write_result(local_table(spark, rows, _MODEL_COLUMNS), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: PathLike) -> "Whitening":
+        """The model that was saved at ``path``, bit for bit. A missing one raises ``FileNotFoundError``."""
+        rows = load_input(spark.read.format("parquet").schema(_MODEL_COLUMNS), path).toArrow().sort_by("number")
+        kinds, values, vectors = rows["kind"].to_numpy(), rows["value"].to_numpy(), np.stack(rows["vector"].to_numpy())
+        (mean,), leading, every = (np.flatnonzero(kinds == kind) for kind in ("mean", "component", "axis"))
+        spectrum = Spectrum(rows["count"][0].as_py(), vectors[mean], values[every], vectors[every])
+        return cls(vectors[mean], vectors[leading], values[leading], float(values[mean]), spectrum)
+
+
+def fit_whitening(
+    vectors: DataFrame, components: int, column: str = "vector", earlier: Whitening | None = None
+) -> Whitening:
     """Find the leading ``components`` of the covariance, with divisor n, of all usable vectors in ``column``.
 
     A vector that is null or holds a null or non-finite number takes no part, and one shorter than the longest counts
     as padded with zeros. Repeated rows all count, and other columns are ignored. Directions without variance are no
     components, so an empty table or one of equal vectors has none. Tied eigenvalues get some orthonormal axes of
     their common space. An axis points the way in which its largest entry is positive.
+
+    With an ``earlier`` model, the result is that of its vectors and these together. Only these are read.
     """
     bound_batches(vectors.sparkSession)
     finite = "forall(vector, x -> x IS NOT NULL AND abs(double(x)) < double('Infinity'))"
     usable = vectors.select(F.col(column).alias("vector")).where(finite)
     stored = materialize(usable, width=F.expr("coalesce(max(size(vector)), 0)"))
-    width = stored.metrics["width"]
-    spectrum = table_spectrum(stored.frame, width) if width else Spectrum.empty(0)
+    before = earlier.spectrum if earlier else Spectrum.empty(0)
+    before = before.padded(width := max(stored.metrics["width"], len(before.mean)))
+    added = table_spectrum(stored.frame, width) if stored.metrics["width"] else Spectrum.empty(width, stored.rows)
+    spectrum = before.merged(added) if before.count else added
+
     basis = spectrum.axes[::-1][: components + _SPARE_AXES]
-    covariance, total = _covariance_along(stored.frame, spectrum.mean, basis) if len(basis) else (np.eye(0), 0.0)
+    flat = np.zeros((len(basis), len(basis))), 0.0
+    covariance, total = _covariance_along(stored.frame, added.mean, basis) if len(added.axes) else flat
     stored.release()
+    if before.count:
+        updates = before.updates_to(added)
+        covariance = (added.count * covariance + (basis @ updates.T) @ (updates @ basis.T)) / spectrum.count
+        total = (added.count * total + np.vdot(updates, updates)) / spectrum.count
 
     variances, turns = np.linalg.eigh(covariance)
     leading = np.flatnonzero(variances > _LEAST_SHARE * total)[::-1][:components]
     axes = turns.T[leading] @ basis
     signs = np.sign([max(axis, key=abs) for axis in axes])
-    return Whitening(spectrum.mean, axes * signs[:, None], variances[leading], total)
+    return Whitening(spectrum.mean, axes * signs[:, None], variances[leading], total, spectrum)
 
 
 def identity_error(vectors: DataFrame, whitening: Whitening, column: str = "vector") -> float:

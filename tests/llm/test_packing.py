@@ -172,3 +172,15 @@ def test_the_job_digests_every_piece_and_wastes_little(spark, library, sample_di
     got = jobs.packed_pieces(spark, sample_dir).collect()
     assert_same_rows([row[:5] for row in got], expected)
     assert assert_gapless(got, 2048) * 2048 < 1.01 * sum(row.length for row in got)
+
+
+@pytest.mark.parametrize("count", [0, 1, 1501])
+def test_a_seed_numbers_the_same_sequences_in_random_order(spark, count):
+    pieces = spark.range(count).selectExpr("id AS doc_id", "IF(id % 3 = 0, 10, 5) AS length")
+    packed = pack_pieces(pieces, 10, seed=7).collect()
+    assert sorted(row.doc_id for row in packed) == list(range(count))
+    assert assert_gapless(packed, 10) == sum(row.length for row in packed) // 10
+    assert {row.sequence_id for row in packed} == set(range(-(-2 * count // 3)))
+    # Unshuffled, the pieces that fill a sequence would have the first five hundreds to themselves.
+    by_hundred = Counter(row.sequence_id // 100 for row in packed if row.length == 10)
+    assert all(30 < by_hundred[hundred] < 70 for hundred in range(count // 150))

@@ -5,7 +5,7 @@ import pytest
 
 from islario.llm import jobs, spectrum, whitening
 from islario.llm.spectrum import Spectrum, rank_one_update, secular_gaps
-from islario.llm.whitening import fit_whitening, identity_error, table_spectrum, with_deviation
+from islario.llm.whitening import Whitening, fit_whitening, identity_error, table_spectrum, with_deviation
 from tests.builders import table
 from tests.support import assert_same_rows, rows_of
 
@@ -130,3 +130,34 @@ def test_the_job_equals_a_dense_computation(spark, tiny_dir):
     assert got["whitened"] * np.sign((got["whitened"] * expected).sum(axis=0)) == pytest.approx(expected, abs=1e-9)
     assert got["explained"][0] == pytest.approx(values[:-9:-1] / values.sum(), rel=1e-12)
     assert got["identity_error"].max() < 1e-12
+
+
+def test_batch_after_batch_through_a_stored_model_equals_one_fit(spark, tmp_path):
+    batches = [[[], []], POINTS[:90, :7] - 1e5, [None], POINTS[90:] - 99_950, [POINTS[0] - 1e5] * 3]
+    model = None
+    for batch in batches:
+        fitted = fit_whitening(vectors(spark, batch, partitions=1), 4, earlier=model)
+        fitted.save(spark, tmp_path / "model")
+        model = Whitening.load(spark, tmp_path / "model")
+        assert np.array_equal(model.axes, fitted.axes) and np.array_equal(model.spectrum.axes, fitted.spectrum.axes)
+
+    points = np.array([np.pad(row, (0, 12 - len(row))) for batch in batches for row in batch if row is not None])
+    values, axes = np.linalg.eigh(scatter(points) / len(points))
+    assert model.spectrum.count == len(points) and model.mean == pytest.approx(points.mean(axis=0), abs=1e-10)
+    assert model.variances == pytest.approx(values[:-5:-1], rel=1e-11)
+    assert model.total_variance == pytest.approx(values.sum(), rel=1e-11)
+    assert np.abs(model.axes @ axes[:, :-5:-1]) == pytest.approx(np.eye(4), abs=1e-9)
+
+
+def test_a_stored_model_whitens_other_vectors_alike(spark, tmp_path):
+    for name, rows in (("corpus", POINTS), ("queries", [*POINTS[:2], None, [np.nan] * 12])):
+        embeddings = vectors(spark, rows, partitions=1).withColumnRenamed("vector", "embedding")
+        embeddings.write.parquet(str(tmp_path / name / "embeddings.parquet"))
+    model = str(tmp_path / "model")
+    corpus = sorted(rows_of(jobs.whitened_vectors(spark, tmp_path / "corpus", components=5, save_model=model)))
+    whitened = np.array([row[1] for row in corpus])
+    assert scatter(whitened) / 300 == pytest.approx(np.eye(5), abs=1e-9) and corpus[0][2:] == (7, 7, 7)
+    queries = [row[1] for row in sorted(rows_of(jobs.whitened_vectors(spark, tmp_path / "queries", model=model)))]
+    assert np.array(queries[:2]) == pytest.approx(whitened[:2], abs=1e-12) and queries[2:] == [None, None]
+    jobs.whitened_vectors(spark, tmp_path / "queries", model=model, extend=True, save_model=f"{model}2")
+    assert [Whitening.load(spark, path).spectrum.count for path in (model, f"{model}2")] == [300, 302]
