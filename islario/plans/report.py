@@ -2,6 +2,9 @@
 
 A run that stops can simply be started again. It reuses the analyses it had completed, as long as the inputs
 and settings are the same.
+
+With a ``catalog_name`` a job renames no folder, as is needed on an object store. Readers then find each analysis in
+Spark's catalog as ``<catalog_name>_<analysis>``, and not in the folder ``current``.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -31,6 +34,8 @@ from islario.plans.editions import DELIVERED_FEATURE_KEY, stored_boundaries, sto
 from islario.plans.ingest import DELIVERIES, SPLIT_LOADERS, load_delivery
 from islario.runtime.location import Location, PathLike
 from islario.runtime.session import local_table, run_together
+from islario.sinks.catalog import name_after
+from islario.sinks.catalog_editions import open_publication
 from islario.sinks.editions import Edition, Publication
 from islario.sinks.results import output_folder
 from islario.sources.deliveries import delivery_path, read_files
@@ -50,6 +55,9 @@ SIDE_REPORTS = ("income_trend_undated", "income_choropleth_unmappable", "educati
 # The columns by which the analyses colour their charts.
 _LEGENDS = ("tipo_renta", "categoria", "nivel_estudios")
 
+# Names the files that a table was parsed from. It lies inside the table, so it vanishes when the table is replaced.
+_STAMP = "_made_from"
+
 _CHANGES_SCHEMA = (
     "analysis string, rows_before long, rows_after long, rows_added long, rows_removed long, changed boolean"
 )
@@ -116,32 +124,33 @@ class Report:
     def on_files(
         cls,
         paths: Mapping[str, Location],
-        loaded: Location,
+        publication: Publication,
         scope: Scope = Scope(),
-        resume: bool = False,
         split: Collection[str] = (),
         stored_map: DataFrame | None = None,
     ) -> "Report":
-        """The report on raw files, given by kind of delivery. They are parsed once, into ``loaded``.
+        """The report on raw files, given by kind of delivery. They are parsed once, into the publication's ``loaded``.
 
-        With ``resume``, tables that an earlier attempt made there from the same files are used as they are. The
+        If it has a draft, tables that an earlier attempt made there from the same files are used as they are. The
         files of the kinds in ``split`` are each read by many tasks. A ``stored_map`` of the map files spares them.
         """
-        spark = loaded.spark
+        spark, loaded, resume = publication.location.spark, publication.location / "loaded", publication.has_draft()
         version = fingerprint(spark, list(paths.values()))
 
+        def is_current(place: Location) -> bool:
+            return (place / _STAMP).exists() and (place / _STAMP).read_json() == version
+
         def load(kind: str) -> DataFrame:
             if kind == "boundary_files" and stored_map is not None:
                 return stored_map
-            # The stamp lies inside the table, so it vanishes when the table is replaced.
-            stamp = loaded / kind / "_made_from"
-            reusable = resume and stamp.exists() and stamp.read_json() == version
-            if kind in split and not reusable:
-                table = SPLIT_LOADERS[kind](paths[kind], loaded / kind)
+            if resume and (reusable := next(filter(is_current, publication.places(loaded / kind)), None)):
+                return load_delivery(read_files(spark, paths[kind]), kind, reusable, already_stored=True).accepted
+            place = publication.new_place(loaded / kind)
+            if kind in split:
+                table = SPLIT_LOADERS[kind](paths[kind], place)
             else:
-                table = load_delivery(read_files(spark, paths[kind]), kind, loaded / kind, already_stored=reusable)
-            if not reusable:
-                stamp.create_json(version)
+                table = load_delivery(read_files(spark, paths[kind]), kind, place)
+            (place / _STAMP).create_json(version)
             return table.accepted
 
         loads = [partial(load, kind) for kind in DELIVERIES]
@@ -204,10 +213,11 @@ class Report:
         return draft.publish(list(tables), compared)
 
 
-def describe_edition(edition: Edition) -> DataFrame:
-    """One row per analysis, as read back: the ``attempt`` that made it, its row counts and ``valor_sum``."""
+def describe_edition(edition: Edition, read: Callable[[str], DataFrame] | None = None) -> DataFrame:
+    """One row per analysis, as ``read`` back: the ``attempt`` that made it, its row counts and ``valor_sum``."""
+    read = read or edition.read
     return union_all(
-        edition.read(name).selectExpr(
+        read(name).selectExpr(
             f"'{name}' AS analysis",
             f"{record['attempt']} AS attempt",
             "count(1) AS row_count",
@@ -263,6 +273,7 @@ def report_full_run(
     split_boundary_files: bool = False,
     split_education_workbooks: bool = False,
     keep_map: bool = False,
+    catalog_name: str = "",
 ) -> DataFrame:
     """Run the whole report from raw files and publish its five analyses together.
 
@@ -275,12 +286,12 @@ def report_full_run(
     entries = zip(DELIVERIES, (income_files, territory_files, boundary_files, education_workbooks), strict=True)
     paths = {kind: delivery_path(spark, data_dir, entry) for kind, entry in entries}
     output = output_folder(spark, data_dir, output_dir)
-    publication = Publication(output / "report")
+    publication = open_publication(output / "report", catalog_name)
     census = period_formats, level_names, excluded_levels, detect_periods
     scope = Scope(territory, island, province, year, categories, *census)
     split = list(compress(SPLIT_LOADERS, (split_income_files, split_boundary_files, split_education_workbooks)))
     kept = stored_delivery(paths["boundary_files"], output, split_boundary_files) if keep_map else None
-    report = Report.on_files(paths, publication.location / "loaded", scope, publication.has_draft(), split, kept)
+    report = Report.on_files(paths, publication, scope, split, kept)
     return describe_edition(report.publish(publication)).drop("attempt")
 
 
@@ -300,6 +311,7 @@ def report_from_tables(
     excluded_levels: Sequence[str] = NOT_STUDIES,
     log_changes: bool = False,
     keep_map: bool = False,
+    catalog_name: str = "",
 ) -> DataFrame:
     """Publish the report from the loaded tables, finishing a stopped run if there is one.
 
@@ -308,7 +320,7 @@ def report_from_tables(
     ``keep_map`` the map is stored, so that later editions neither parse nor shuffle it.
     """
     output = output_folder(spark, data_dir, output_dir)
-    publication = Publication(output / "table_report")
+    publication = open_publication(output / "table_report", catalog_name)
     census = period_formats, level_names, excluded_levels, detect_periods
     scope = Scope(territory, island, province, year, categories, *census)
     report = Report.on_tables(spark, data_dir, scope)
@@ -317,8 +329,26 @@ def report_from_tables(
     return describe_edition(report.publish(publication, log_changes)).drop("valued_rows")
 
 
+def catalog_report(
+    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, catalog_name: str = ""
+) -> DataFrame:
+    """Publish the report for SQL readers: no file moves, and one update of the catalog switches all its tables.
+
+    The editions are kept in ``<output_dir>/catalog_report``, from which the name follows unless one is given. Returns
+    each analysis's row counts and sum, as read through the catalog.
+    """
+    location = output_folder(spark, data_dir, output_dir) / "catalog_report"
+    publication = open_publication(location, catalog_name or name_after(location, "report"))
+    return describe_edition(Report.on_tables(spark, data_dir).publish(publication), publication.table).drop("attempt")
+
+
 def configured_report_run(
-    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, settings: str = ""
+    spark: SparkSession,
+    data_dir: PathLike,
+    output_dir: PathLike | None = None,
+    *,
+    settings: str = "",
+    catalog_name: str = "",
 ) -> DataFrame:
     """Publish the report with settings of one's own, and sum up each analysis by the labels in its legend.
 
@@ -327,7 +357,7 @@ def configured_report_run(
     and the census rows whose period no format reads in ``education_undated`` beside them.
     """
     scope = Scope(**Location(spark, settings).read_json()) if settings else ISLAND_EDITION
-    publication = Publication(output_folder(spark, data_dir, output_dir) / "configured_report")
+    publication = open_publication(output_folder(spark, data_dir, output_dir) / "configured_report", catalog_name)
     return describe_legends(Report.on_tables(spark, data_dir, scope).publish(publication))
 
 

@@ -18,6 +18,13 @@ REPORT_FROM_TABLES = " UNION ALL ".join(
     for name, rows in _ANALYSES.items()
 )
 
+CATALOG_REPORT = " UNION ALL ".join(
+    f"""SELECT '{name}' AS analysis, count(*) AS row_count, count(valor) AS valued_rows,
+        coalesce(fsum(valor), 0) AS valor_sum
+    FROM ({rows})"""
+    for name, rows in _ANALYSES.items()
+)
+
 REPORT_REFRESH_CHANGES = " UNION ALL ".join(
     f"""(
     WITH earlier AS ({rows.replace("income_observations", _EARLIER)}), later AS ({rows})

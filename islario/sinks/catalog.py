@@ -54,7 +54,7 @@ class Version:
         """Enter the version into a catalog that lacks it."""
         spark, layout = self.folder.spark, self.layout
         options = {**layout.options, "path": self.folder.qualified()}
-        clauses = [f"OPTIONS ({', '.join(f'{quoted(name)} {_literal(value)}' for name, value in options.items())})"]
+        clauses = [f"OPTIONS ({', '.join(f'{quoted(name)} {literal(value)}' for name, value in options.items())})"]
         if layout.partition_by:
             clauses.append(f"PARTITIONED BY ({_listed(layout.partition_by)})")
         if keys := _listed(layout.bucket_by):
@@ -73,10 +73,55 @@ def _listed(names: Sequence[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
-def _literal(value: Any) -> str:
+def literal(value: Any) -> str:
+    """A value as a SQL string."""
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+@dataclass(frozen=True)
+class OwnedView:
+    """A ``name`` in the catalog that stands for data at ``location``, and that no other location may take over."""
+
+    location: Location
+    name: str
+
+    def identifier(self, suffix: str = "") -> str:
+        """The name as SQL, or with a ``suffix`` a related one in the same database."""
+        return ".".join(map(quoted, (f"{self.name}_{suffix}" if suffix else self.name).split(".")))
+
+    def query(self) -> str:
+        """What the view selects; empty if the catalog does not have it."""
+        return (self._listing("DESCRIBE TABLE EXTENDED") or {}).get("View Text", "")
+
+    def require_own(self) -> None:
+        """Refuse a name that the catalog has for anything else."""
+        properties = self._listing("SHOW TBLPROPERTIES")
+        if properties is not None and properties.get(_OWNER_PROPERTY) != _digest(self.location):
+            raise FileExistsError(f"{self.name} is in the catalog, but is not the table at {self.location}")
+
+    def point_at(self, query: str, evolving: bool = False) -> None:
+        """Define the view, in one update. An ``evolving`` one takes whatever columns its query has when it is read."""
+        spark, view = self.location.spark, self.identifier()
+        if spark.catalog.tableExists(view):
+            # CREATE OR REPLACE would drop the view first, and leave readers without one for a moment.
+            spark.sql(f"ALTER VIEW {view} AS {query}")
+        else:
+            owner = f"TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{_digest(self.location)}')"
+            spark.sql(f"CREATE VIEW {view} {'WITH SCHEMA EVOLUTION' if evolving else ''} {owner} AS {query}")
+
+    def _listing(self, command: str) -> dict[str, str] | None:
+        """What a catalog command says about the name, or None if the catalog does not have it."""
+        spark, view = self.location.spark, self.identifier()
+        if not spark.catalog.tableExists(view):
+            return None
+        return dict(row[:2] for row in spark.sql(f"{command} {view}").collect())
+
+
+def name_after(location: Location, kind: str) -> str:
+    """A name for the catalog that follows from a location, so that those of different output folders never clash."""
+    return f"{kind}_{_digest(location)}"
+
+
 @dataclass(frozen=True)
 class CatalogTable:
     """The table that is kept at ``location`` and read as ``name``, which may begin with a database and a dot."""
@@ -86,8 +131,8 @@ class CatalogTable:
 
     @classmethod
     def named_after(cls, location: Location, kind: str) -> "CatalogTable":
-        """A table whose name follows from its location, so that those of different output folders never clash."""
-        return cls(location, f"{kind}_{_digest(location)}")
+        """A table whose name follows from its location."""
+        return cls(location, name_after(location, kind))
 
     def current(self) -> Version | None:
         """The last version that was published; None before the first. The catalog is brought up to date with it."""
@@ -96,8 +141,9 @@ class CatalogTable:
             return None
         record = (records / numbers[-1]).read_json()
         described = StructType.fromJson(record["schema"]), Layout(**record["layout"]), record["notes"]
-        version = Version(self.location / "data" / record["folder"], self._identifier(record["folder"]), *described)
-        if not self._view_text().endswith(version.table):
+        folder = self.location / "data" / record["folder"]
+        version = Version(folder, self._view.identifier(folder.name), *described)
+        if not self._view.query().endswith(version.table):
             self._require_own()
             version.attach()
             self._point_at(version)
@@ -107,7 +153,7 @@ class CatalogTable:
         """Write a new version, which no reader sees before it is published."""
         self._require_own()
         folder = OwnFolder(self.location / "data")
-        version = Version(folder, self._identifier(folder.name), df.schema, layout)
+        version = Version(folder, self._view.identifier(folder.name), df.schema, layout)
         writer = df.write.format(layout.fmt).options(**layout.options, path=folder.qualified())
         if keys := list(layout.bucket_by):
             writer = writer.bucketBy(layout.buckets, keys).sortBy(keys)
@@ -131,32 +177,15 @@ class CatalogTable:
         current, data = self.current(), self.location / "data"
         return [data / name for name in data.children() if not current or name != current.folder.name]
 
-    def _identifier(self, version: str = "") -> str:
-        return ".".join(map(quoted, (f"{self.name}_{version}" if version else self.name).split(".")))
-
-    def _listing(self, command: str) -> dict[str, str] | None:
-        """What a catalog command says about the name, or None if the catalog does not have it."""
-        spark, view = self.location.spark, self._identifier()
-        if not spark.catalog.tableExists(view):
-            return None
-        return dict(row[:2] for row in spark.sql(f"{command} {view}").collect())
-
-    def _view_text(self) -> str:
-        return (self._listing("DESCRIBE TABLE EXTENDED") or {}).get("View Text", "")
+    @property
+    def _view(self) -> OwnedView:
+        return OwnedView(self.location, self.name)
 
     def _require_own(self) -> None:
         """A mistyped path or name must not cost anyone their table."""
         if set(self.location.children()) - _OWN_ENTRIES:
             raise FileExistsError(f"{self.location} holds files that are not a catalog table's")
-        properties = self._listing("SHOW TBLPROPERTIES")
-        if properties is not None and properties.get(_OWNER_PROPERTY) != _digest(self.location):
-            raise FileExistsError(f"{self.name} is in the catalog, but is not the table at {self.location}")
+        self._view.require_own()
 
     def _point_at(self, version: Version) -> None:
-        spark, view = self.location.spark, self._identifier()
-        query = f"SELECT {_listed(version.schema.names)} FROM {version.table}"
-        if spark.catalog.tableExists(view):
-            # CREATE OR REPLACE would drop the view first, and leave readers without one for a moment.
-            spark.sql(f"ALTER VIEW {view} AS {query}")
-        else:
-            spark.sql(f"CREATE VIEW {view} TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{_digest(self.location)}') AS {query}")
+        self._view.point_at(f"SELECT {_listed(version.schema.names)} FROM {version.table}")

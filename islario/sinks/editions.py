@@ -10,7 +10,8 @@ Beside its tables an edition has ``_attempts/<n>/``, where each run records what
 leaves the log entry.
 
 A draft becomes current by renaming its folder, so readers never see a mix of editions, provided that the
-file system renames folders atomically. Nothing is deleted. One writer at a time is assumed.
+file system renames folders atomically; ``catalog_editions`` does without that. Nothing is deleted. One writer at a
+time is assumed.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -29,8 +30,13 @@ from islario.sinks.results import write_result
 _EDITION_FILE = "edition.json"
 
 
+def _recorded_folder(folder: Location, name: str, record: dict) -> Location:
+    return folder / record.get("folder", name)
+
+
 def _read_recorded(folder: Location, name: str, record: dict) -> DataFrame:
-    return folder.spark.read.schema(StructType.fromJson(record["schema"])).parquet(str(folder / name))
+    reader = folder.spark.read.schema(StructType.fromJson(record["schema"]))
+    return reader.parquet(str(_recorded_folder(folder, name, record)))
 
 
 @dataclass(frozen=True)
@@ -47,6 +53,9 @@ class Edition:
     def read(self, name: str) -> DataFrame:
         return _read_recorded(self.folder, name, self.entry["tables"][name])
 
+    def folder_of(self, name: str) -> Location:
+        return _recorded_folder(self.folder, name, self.entry["tables"][name])
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -63,9 +72,29 @@ class Publication:
         folders = self._folders()
         return self._edition(folders[-1]) if folders else None
 
+    def draft_folder(self) -> Location:
+        """Where the next edition is written."""
+        return self.location / "draft"
+
     def has_draft(self) -> bool:
         """Whether an edition was begun and not published."""
-        return (self.location / "draft").exists()
+        return self.draft_folder().exists()
+
+    def new_place(self, table: Location) -> Location:
+        """Where to write a table that belongs at ``table``."""
+        return table
+
+    def places(self, table: Location) -> list[Location]:
+        """Every ``new_place`` that earlier runs may have been given for ``table``."""
+        return [table]
+
+    def install(self, draft: Location, entry: dict) -> Edition:
+        """Make a complete draft the current edition."""
+        current = self.location / "current"
+        if current.exists():
+            current.move_to(self.location / "editions" / (entry["edition"] - 1))
+        draft.move_to(current)
+        return Edition(current, entry)
 
     def open_draft(self, inputs: str) -> "Draft":
         """Begin an attempt at the next edition.
@@ -73,7 +102,8 @@ class Publication:
         ``inputs`` identifies the data and settings. Tables that stopped attempts completed are reused only as
         far back as it is unchanged, so an edition never mixes results of different inputs.
         """
-        attempts = self.location / "draft" / "_attempts"
+        folder = self.draft_folder()
+        attempts = folder / "_attempts"
         earlier = attempts.numbered_children()
         completed = {}
         for number in reversed(earlier):
@@ -83,7 +113,7 @@ class Publication:
             completed |= {name: (tables / name).read_json() for name in tables.children() if name[0] != "."}
         attempt = max(earlier, default=0) + 1
         (attempts / attempt / "inputs").create_json(inputs)
-        return Draft(self, inputs, attempt, completed)
+        return Draft(self, folder, inputs, attempt, completed)
 
     def _folders(self) -> list[Location]:
         archive, current = self.location / "editions", self.location / "current"
@@ -100,20 +130,18 @@ class Draft:
     """One attempt at an edition. Readers see none of it before ``publish``."""
 
     publication: Publication
+    folder: Location
     inputs: str
     attempt: int
     completed: dict[str, dict]
 
-    @property
-    def folder(self) -> Location:
-        return self.publication.location / "draft"
-
     def complete(self, tables: Mapping[str, Callable[[], DataFrame]]) -> None:
         """Compute, side by side, the tables that are not complete yet, replacing any half-written output."""
 
         def complete_one(name: str) -> None:
-            stored = write_result(tables[name](), self.folder / name)
-            record = {"attempt": self.attempt, "schema": stored.schema.jsonValue()}
+            place = self.publication.new_place(self.folder / name)
+            schema = write_result(tables[name](), place).schema.jsonValue()
+            record = {"attempt": self.attempt, "folder": place.path.removeprefix(f"{self.folder}/"), "schema": schema}
             (self.folder / "_attempts" / self.attempt / "tables" / name).create_json(record)
             self.completed[name] = record
 
@@ -136,11 +164,7 @@ class Draft:
             "tables": {name: self.completed[name] for name in names},
         }
         (self.folder / "_attempts" / self.attempt / _EDITION_FILE).create_json(entry)
-        current = self.publication.location / "current"
-        if current.exists():
-            current.move_to(self.publication.location / "editions" / previous.number)
-        self.folder.move_to(current)
-        return Edition(current, entry)
+        return self.publication.install(self.folder, entry)
 
     def _changes(self, previous: Edition | None, name: str) -> dict:
         after = _read_recorded(self.folder, name, self.completed[name])

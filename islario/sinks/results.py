@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from islario.functions.columns import quoted
-from islario.runtime.location import Location, PathLike
+from islario.runtime.location import Location, OwnFolder, PathLike
 from islario.runtime.scratch import shared_folder
 from islario.runtime.session import set_default
 from islario.sinks.catalog import CatalogTable, Layout
@@ -44,7 +44,13 @@ def _require_replaceable(location: Location) -> None:
 
 @contextmanager
 def _replacement_for(target: Location) -> Iterator[Location]:
-    """A hidden spare folder beside ``target``. The two change places once it has been written."""
+    """A hidden spare folder beside ``target``. The two change places once it has been written.
+
+    No reader knows the name of a new ``OwnFolder``, so that is written directly.
+    """
+    if isinstance(target, OwnFolder) and not target.exists():
+        yield target
+        return
     spare, retiring = target.hidden_sibling("spare"), target.hidden_sibling("retiring")
     if retiring.exists():
         # An earlier run stopped between two renames.
@@ -79,7 +85,7 @@ def write_result(
     if table:
         return CatalogTable(Location(df.sparkSession, path), table).replace(df, Layout(fmt, partition_by, options))
     writer = df.write.format(fmt).mode("overwrite").options(partitionOverwriteMode="static", **options)
-    with _replacement_for(Location(df.sparkSession, path)) as spare:
+    with _replacement_for(path if isinstance(path, Location) else Location(df.sparkSession, path)) as spare:
         writer.partitionBy(*partition_by).save(str(spare))
     stored = df.sparkSession.read.format(fmt).options(**options).schema(df.schema).load(str(path))
     return stored.select(*map(quoted, df.columns)) if partition_by else stored

@@ -30,6 +30,7 @@ STATEMENTS = _statements()
 ROWS_WITHOUT_INPUT = {
     "report_full_run": 5,
     "report_from_tables": 5,
+    "catalog_report": 5,
     "report_refresh_changes": 5,
     "approx_source_profile": 16,
 }
