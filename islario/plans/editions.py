@@ -18,6 +18,7 @@ from islario.sources.tables import read_observations, read_table, table_path
 
 # What identifies and orders the features of delivered map files.
 DELIVERED_FEATURE_KEY = ("file_id", "feature_idx")
+PARSED_MAP_FILES = "stored_delivered_map_source"
 
 
 def stored_boundaries(data_dir: PathLike, output: Location) -> DataFrame:
@@ -26,11 +27,16 @@ def stored_boundaries(data_dir: PathLike, output: Location) -> DataFrame:
     return stored_map(output / "stored_map", source, lambda: read_table(output.spark, data_dir, "boundaries"))
 
 
-def stored_delivery(files: Location, output: Location, split_files: bool = False) -> DataFrame:
-    """The map of some GeoJSON files as stored in ``output``. They are parsed again only if they have changed."""
+def stored_delivery(
+    files: Location, output: Location, split_files: bool = False, parse_into: Location | None = None
+) -> DataFrame:
+    """The map of some GeoJSON files as stored in ``output``. They are parsed again only if they have changed.
+
+    The parsed files and their quarantine are kept beside the map, unless ``parse_into`` names another place.
+    """
 
     def features() -> DataFrame:
-        path = output / "stored_delivered_map_source"
+        path = parse_into or output / PARSED_MAP_FILES
         if split_files:
             loaded = load_large_boundary_files(files, path)
         else:

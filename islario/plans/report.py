@@ -30,7 +30,7 @@ from islario.domain.vocabulary import (
 from islario.functions.numbers import sum_or_zero
 from islario.functions.text import to_text
 from islario.operators.reshape import union_all
-from islario.plans.editions import DELIVERED_FEATURE_KEY, stored_boundaries, stored_delivery
+from islario.plans.editions import DELIVERED_FEATURE_KEY, PARSED_MAP_FILES, stored_boundaries, stored_delivery
 from islario.plans.ingest import DELIVERIES, SPLIT_LOADERS, load_delivery
 from islario.runtime.location import Location, PathLike
 from islario.runtime.session import local_table, run_together
@@ -290,7 +290,8 @@ def report_full_run(
     census = period_formats, level_names, excluded_levels, detect_periods
     scope = Scope(territory, island, province, year, categories, *census)
     split = list(compress(SPLIT_LOADERS, (split_income_files, split_boundary_files, split_education_workbooks)))
-    kept = stored_delivery(paths["boundary_files"], output, split_boundary_files) if keep_map else None
+    parsed_map = publication.new_place(output / PARSED_MAP_FILES)
+    kept = stored_delivery(paths["boundary_files"], output, split_boundary_files, parsed_map) if keep_map else None
     report = Report.on_files(paths, publication, scope, split, kept)
     return describe_edition(report.publish(publication)).drop("attempt")
 

@@ -129,3 +129,6 @@ def test_a_stopped_and_resumed_report_moves_no_folder(spark, awkward_dir, tmp_pa
     assert moved and not any(moved)
     by_folders = spark.read.parquet(str(tmp_path / "by folders/report/current/income_choropleth"))
     assert_same_rows(spark.table(f"{name}_income_choropleth"), by_folders)
+
+    assert_same_rows(report.report_full_run(spark, awkward_dir, output, catalog_name=name, keep_map=True), expected)
+    assert not any(moved)
