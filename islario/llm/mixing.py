@@ -21,9 +21,10 @@ from numbers import Integral
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from islario.functions.columns import quoted
 from islario.llm.corpus import ROW_KEY, arrow_schema, keep_rows, map_batches, row_key
 from islario.operators.ordering import number_rows
 from islario.runtime.scratch import materialize
@@ -36,6 +37,8 @@ ByLane = Mapping[int, int]
 
 _POOL = -1
 _TURN_COLUMNS = "lane long, seat long, turn long, slot long, release long, deadline long"
+# The text in one range of the mixed table, and the most spans, of 36 bytes each, that are broadcast to find it.
+_RANGE_BYTES, _MOST_SPANS = 32 << 20, 1 << 20
 
 
 def _distinct_rows(docs: DataFrame) -> DataFrame:
@@ -147,10 +150,14 @@ def _cycle_table(spark: SparkSession, weights: ByLane, seats: ByLane, slots: int
     return since_release.repartitionById(tasks, "stretch").groupBy("stretch").applyInArrow(derive, _TURN_COLUMNS)
 
 
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "_hash")
+
+
 def _shuffled_ranks(rows: DataFrame, seed: int) -> DataFrame:
     """Number each owner's rows from 0 in pseudo-random order. They are cut into parts by the leading bits drawn."""
     bits = (8 * shuffle_width(rows.sparkSession)).bit_length()
-    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "_hash"))
+    drawn = rows.withColumn("draw", _draw(seed))
     drawn = drawn.withColumn("part", F.shiftright("draw", 64 - bits))
     before = F.sum("count").over(Window.partitionBy("owner").orderBy("part")) - F.col("count")
     offsets = drawn.groupBy("owner", "part").count().select("owner", "part", before.alias("before"))
@@ -222,6 +229,33 @@ def mixture_schedule(docs: DataFrame, weights: Weights, block_size: int = 4, see
 
 
 def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 4, seed: int = 0) -> DataFrame:
-    """The documents that ``mixture_schedule`` selects, with all their columns, in the order of the mixture."""
-    selected = _keyed_schedule(docs, weights, block_size, seed).where("selected")
-    return keep_rows(docs, selected.select(*ROW_KEY, "position"), "source", order_by="position")
+    """The documents that ``mixture_schedule`` selects, with all their columns, in the order of the mixture.
+
+    A source's positions rise with its documents' draws, so a few *spans* of draws tell which range of positions a
+    document belongs to, if any. The selected texts thus cross one shuffle, meet their positions there, and the others
+    never move. With repeated rows, or too many spans to broadcast, the documents are joined and then sorted instead.
+    """
+    spark = docs.sparkSession
+    selected = _keyed_schedule(docs, weights, block_size, seed).where("selected").select(*ROW_KEY, "source", "position")
+    sizes = docs.groupBy(*row_key("source")).agg(F.expr("count(1) AS count"), F.expr("max(octet_length(text)) AS size"))
+    placed = materialize(selected.join(sizes, ROW_KEY), last=F.max("position"), size=F.sum("size"), most=F.max("count"))
+    last, size, most_copies = (placed.metrics[name] or 0 for name in ("last", "size", "most"))
+
+    ranges = min(max(_ceil_div(size, _RANGE_BYTES), spark.sparkContext.defaultParallelism), shuffle_width(spark))
+    positions = placed.frame.withColumn("range", F.expr(f"int(position DIV {last // ranges + 1})"))
+    cell = F.shiftright(_draw(seed), 64 - ranges.bit_length()).alias("cell")
+    spans = positions.groupBy(F.xxhash64("source").alias("origin"), cell, "range")
+    spans = materialize(spans.agg(F.min(_draw(seed)).alias("low"), F.max(_draw(seed)).alias("high")))
+    if most_copies > 1 or spans.rows > _MOST_SPANS:
+        return keep_rows(docs, positions.select(*ROW_KEY, "position"), "source", order_by="position")
+
+    whole = F.struct(*map(quoted, docs.columns)).alias("row")
+    keyed = docs.select(*row_key("source"), F.xxhash64("source").alias("origin"), whole).select("*", cell)
+    in_span = _draw(seed).between(F.col("low"), F.col("high"))
+    sent = keyed.join(F.broadcast(spans.frame), ["origin", "cell"]).where(in_span)
+    both = sent.select("range", *ROW_KEY, "row").unionByName(
+        positions.select("range", *ROW_KEY, "position"), allowMissingColumns=True
+    )
+    own_position = F.max("position").over(Window.partitionBy("range", *ROW_KEY))
+    met = both.repartitionById(ranges, "range").withColumn("position", own_position)
+    return met.where("row IS NOT NULL AND position IS NOT NULL").sortWithinPartitions("position").select("row.*")
