@@ -37,8 +37,10 @@ ByLane = Mapping[int, int]
 
 _POOL = -1
 _TURN_COLUMNS = "lane long, seat long, turn long, slot long, release long, deadline long"
-# The text in one range of the mixed table, and the most spans, of 36 bytes each, that are broadcast to find it.
-_RANGE_BYTES, _MOST_SPANS = 32 << 20, 1 << 20
+# A range of the mixed table: its size, the least that is worth a core of its own, and what a row adds to its text.
+_RANGE_BYTES, _LEAST_RANGE_BYTES, _ROW_BYTES = 32 << 20, 4 << 20, 32
+# The most spans, of 36 bytes each, that are broadcast.
+_MOST_SPANS = 1 << 20
 
 
 def _distinct_rows(docs: DataFrame) -> DataFrame:
@@ -241,7 +243,9 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 4, seed: in
     placed = materialize(selected.join(sizes, ROW_KEY), last=F.max("position"), size=F.sum("size"), most=F.max("count"))
     last, size, most_copies = (placed.metrics[name] or 0 for name in ("last", "size", "most"))
 
-    ranges = min(max(_ceil_div(size, _RANGE_BYTES), spark.sparkContext.defaultParallelism), shuffle_width(spark))
+    size += _ROW_BYTES * placed.rows
+    cores = min(size // _LEAST_RANGE_BYTES + 1, spark.sparkContext.defaultParallelism)
+    ranges = min(max(_ceil_div(size, _RANGE_BYTES), cores), shuffle_width(spark))
     positions = placed.frame.withColumn("range", F.expr(f"int(position DIV {last // ranges + 1})"))
     cell = F.shiftright(_draw(seed), 64 - ranges.bit_length()).alias("cell")
     spans = positions.groupBy(F.xxhash64("source").alias("origin"), cell, "range")
