@@ -1,21 +1,79 @@
-"""Laying one map over another, to see how their areas correspond."""
+"""Laying one map over another, to see how their areas correspond.
 
+Areas add up, so they are measured patch by patch. The edges in a patch that is too tangled for one task are noded by
+Spark instead, and its areas are summed along them.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from islario.operators.aggregates import group_total
 from islario.operators.ordering import number_rows
 from islario.runtime.scratch import materialize
+from islario.runtime.session import as_schema
+from islario.spatial.patches import Patch, distinct_polygons, map_patches
+from islario.spatial.repair import DEFAULT_SNAP
 from islario.spatial.shapes import EDGE, with_polygons
 from islario.spatial.sides import SIDES, STRIP, polygon_sides
+from islario.spatial.trapezoids import GROUND, Tangled, Trapezoids, trapezoids
+
+# A patch gives areas or, if it is tangled, one row with its features and the ring around them.
+_MEASURED = "old long, new long, area double, features array<long>, frame array<array<double>>"
+
+
+def _summed(band: Trapezoids) -> pa.Table:
+    old, new = (band.topmost((band.depth == GROUND) & (band.feature % 2 == layer)) for layer in (0, 1))
+    owned = pa.table({"old": pa.array(old, mask=old < 0), "new": pa.array(new, mask=new < 0), "area": band.areas})
+    pairs = owned.filter((band.areas > 0) & (np.maximum(old, new) >= 0)).group_by(["old", "new"], use_threads=False)
+    return pairs.aggregate([("area", "sum")]).rename_columns({"area_sum": "area"})
+
+
+def _noded_areas(shapes: DataFrame, snap: float, framed: bool = False) -> DataFrame:
+    """Summands of the ``area`` of each ``old`` and ``new`` feature; if ``framed``, within the shapes of negative id."""
+
+    def owner(side: str, layer: int) -> str:
+        last = f"max(IF({side} AND feature_id >= 0 AND feature_id % 2 = {layer}, feature_id, NULL))"
+        return f"IF(bool_or({side} AND feature_id < 0), {last}, NULL)" if framed else last
+
+    owners = (F.expr(owner(side, layer)) for side in SIDES for layer in (0, 1))
+    owned = polygon_sides(shapes, snap).groupBy(*EDGE).agg(*owners).toDF(*EDGE, "old_a", "new_a", "old_b", "new_b")
+    borders = owned.where("NOT (old_a <=> old_b AND new_a <=> new_b)")
+    return borders.selectExpr(f"stack(2, old_a, new_a, {STRIP}, old_b, new_b, -{STRIP}) AS (old, new, area)")
+
+
+def _patch_areas(shapes: DataFrame, snap: float) -> DataFrame:
+    """Summands of the ``area`` of each ``old`` and ``new`` feature."""
+    blank = to_arrow_schema(as_schema(_MEASURED)).empty_table()
+
+    def measure(patch: Patch, _: np.ndarray) -> pa.Table:
+        try:
+            found = [*map(_summed, trapezoids(patch))]
+        except Tangled:
+            (left, foot), (right, top) = patch.points.min(axis=0), patch.points.max(axis=0)
+            frame = [[left, foot], [right, foot], [right, top], [left, top]]
+            found = [pa.table({"features": [np.unique(patch.feature)], "frame": [frame]})]
+        return pa.concat_tables([blank, *found], promote_options="default")
+
+    patches = map_patches(distinct_polygons(shapes, snap, layers=2), measure, _MEASURED)
+    measured = materialize(patches, tangled=F.count("frame"))
+    areas = measured.frame.where("frame IS NULL").select("old", "new", "area")
+    if not measured.metrics["tangled"]:
+        return areas
+    tangled = measured.frame.where("frame IS NOT NULL")
+    frames = tangled.selectExpr("-1 - patch AS feature_id", "array(array(frame)) AS polygons")
+    involved = shapes.join(tangled.selectExpr("explode(features) AS feature_id"), "feature_id", "left_semi")
+    return areas.union(_noded_areas(involved.select(*frames.columns).union(frames), snap, framed=True))
 
 
 def common_areas(old: DataFrame, new: DataFrame, snap: float) -> DataFrame:
     """The ``common_area`` of each ``old_code`` and ``new_code``, and the whole ``old_area`` and ``new_area`` of both.
 
     A map has a ``code``, a ``geometry`` and a unique ``place``, an array of integers that gives the drawing order.
-    Ground belongs to the code of the last feature that covers it; that of no code is listed under null. Both maps'
-    edges are noded together and areas are summed along them, so no two shapes are ever intersected.
+    Ground belongs to the code of the last feature that covers it; that of no code is listed under null. A ``snap``
+    above the default closes gaps that would count as area, and for that both maps are noded whole.
     """
     features = old.withColumn("is_new", F.lit(0)).unionByName(new.withColumn("is_new", F.lit(1)))
     # Odd ids are those of the new map.
@@ -23,11 +81,8 @@ def common_areas(old: DataFrame, new: DataFrame, snap: float) -> DataFrame:
     listed = materialize(listed.withColumn("feature_id", F.expr("2 * rank + is_new"))).frame
     shapes = with_polygons(features.drop("code").join(listed, ["is_new", "place"]))
 
-    owners = (F.expr(f"max(IF({side} AND feature_id % 2 = {n}, feature_id, NULL))") for side in SIDES for n in (0, 1))
-    owned = polygon_sides(shapes, snap).groupBy(*EDGE).agg(*owners).toDF(*EDGE, "old_a", "new_a", "old_b", "new_b")
-    borders = owned.where("NOT (old_a <=> old_b AND new_a <=> new_b)")
-    halves = borders.selectExpr(f"stack(2, old_a, new_a, {STRIP}, old_b, new_b, -{STRIP}) AS (old, new, area)")
-    areas = halves.groupBy("old", "new").agg(F.sum("area").alias("area"))
+    summands = (_noded_areas if snap > DEFAULT_SNAP else _patch_areas)(shapes, snap)
+    areas = summands.groupBy("old", "new").agg(F.sum("area").alias("area"))
     for side in ("old", "new"):
         areas = areas.join(listed.selectExpr(f"feature_id AS {side}", f"code AS {side}_code"), side, "left")
     areas = materialize(areas.groupBy("old_code", "new_code").agg(F.sum("area").alias("common_area"))).frame
