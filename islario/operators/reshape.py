@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from islario.functions.numbers import sum_or_zero
+from islario.operators.grouping import summarise_by_key
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -25,7 +26,9 @@ def count_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     Returns one row: ``rows_before``, ``rows_after``, ``rows_added`` and ``rows_removed``.
     """
     sides = before.withColumn("_after", F.lit(0)).unionByName(after.withColumn("_after", F.lit(1)))
-    copies = sides.groupBy(*before.columns).agg(F.expr("sum(1 - _after) AS _old"), F.expr("sum(_after) AS _new"))
+    counts = F.expr("sum(1 - _after) AS _old"), F.expr("sum(_after) AS _new")
+    hashable = [name for name, kind in before.dtypes if "map<" not in kind]
+    copies = summarise_by_key(sides, hashable, lambda rows: rows.groupBy(*before.columns).agg(*counts))
     return copies.agg(
         sum_or_zero("_old").alias("rows_before"),
         sum_or_zero("_new").alias("rows_after"),
