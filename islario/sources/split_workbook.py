@@ -3,7 +3,8 @@
 A zipped sheet can only be inflated from its start, but that is a small part of the work. So one task inflates it and
 cuts it between rows into *stretches*, each a small XML document, which Spark deals over all cores to be parsed once.
 The workbook's shared texts are cut alike and become a table, in which each stretch looks up those that it refers to.
-No task holds a sheet or all its texts.
+No task holds a sheet or all its texts. If there are workbooks enough to keep all cores busy, stretches are not dealt
+out but parsed as they are cut.
 """
 
 import io
@@ -12,15 +13,17 @@ from collections.abc import Iterator, Mapping
 from itertools import islice
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from islario.runtime.scratch import materialize
+from islario.runtime.scratch import Stored, materialize
 from islario.runtime.session import shuffle_width
-from islario.sources.workbook import BAD_HEADER, DAMAGED, SheetLayout, header_places, sheet_schema
+from islario.sources.workbook import BAD_HEADER, CELL_TYPE, DAMAGED, SheetLayout, header_places, sheet_schema
 from islario.sources.xlsx_cells import DAMAGE, Cell, Sheet, read_rows, read_texts
+from islario.sources.xlsx_table import CellTable, read_addressed_rows
 
 STRETCH_BYTES = 256 << 10
 MAX_STRETCH_BYTES = 64 << 20
@@ -118,37 +121,63 @@ def _cut_workbook(content: bytes, layout: SheetLayout, size: int) -> Iterator[di
         yield {"reason": str(fault) if isinstance(fault, _Oversized) else DAMAGED}
 
 
-def _parse_stretch(stretch: Mapping[str, Any], layout: SheetLayout) -> Iterator[dict[str, list]]:
+def _read_cells(xml: bytes, namespace: str, before: int) -> tuple[CellTable, _References]:
+    references = _References()
+    if (table := read_addressed_rows(xml, namespace, references.cell)) is None:
+        references.clear()
+        table = CellTable.of_rows(read_rows(io.BytesIO(xml), namespace, references.cell, before))
+    return table, references
+
+
+def _parse_stretch(stretch: Mapping[str, Any], layout: SheetLayout) -> Iterator[dict[str, list | pa.Array]]:
     if stretch["reason"]:
         yield {"reason": [stretch["reason"]]}
         return
-    source, before, references = (io.BytesIO(stretch["xml"]), stretch["namespace"]), stretch["before"], _References()
+    xml, namespace, before = stretch["xml"], stretch["namespace"], stretch["before"]
     try:
-        items = list(read_texts(*source) if stretch["of_texts"] else read_rows(*source, references.cell, before))
+        read = [*read_texts(io.BytesIO(xml), namespace)] if stretch["of_texts"] else _read_cells(xml, namespace, before)
     except DAMAGE:
         yield {"reason": [DAMAGED]}
         return
     if stretch["of_texts"]:
-        yield {"number": range(before, before + len(items)), "shared_text": items}
+        yield {"number": range(before, before + len(read)), "shared_text": read}
         return
-    places = dict(zip(layout.columns.values(), stretch["places"], strict=True))
-    rows = [cells for number, cells in items if number > 1]
+    (table, references), places = read, dict(zip(layout.columns.values(), stretch["places"], strict=True))
+    rows = np.flatnonzero((np.bincount(table.row, minlength=len(table.numbers)) > 0) & (table.numbers > 1))
+    cells = pa.array([*table.cells, None], CELL_TYPE)
+
+    def in_column(place: int | None) -> pa.Array:
+        index, own = np.full(len(table.numbers), len(table.cells)), table.column == (-1 if place is None else place)
+        index[table.row[own]] = table.index[own]
+        return cells.take(index[rows])
+
     yield {"wanted": [list(references)]}
     yield {
-        "sheet_row": [number for number, _ in items if number > 1],
-        **{name: [cells.get(place) for cells in rows] for name, place in places.items()},
+        "sheet_row": pa.array(table.numbers[rows], pa.int32()),
+        **{name: in_column(place) for name, place in places.items()},
         **{f"has_{name}": [places[name] is not None] * len(rows) for name in layout.optional.values()},
         "from_1904": [stretch["from_1904"]] * len(rows),
-        "only_shared": [*map(_only_shared, rows)],
+        "only_shared": _only_shared(table, cells).take(rows),
     }
 
 
-def _only_shared(cells: dict[int, Cell]) -> list[str] | None:
-    """The places of a row's texts if all its cells are shared ones, which may yet turn out to be empty."""
-    return [place for place, _ in cells.values()] if all(numeric is None for _, numeric in cells.values()) else None
+def _only_shared(table: CellTable, cells: pa.StructArray) -> pa.Array:
+    """The places of each row's texts if all its cells are shared ones, which may yet turn out to be empty."""
+    is_own = cells.field("numeric").is_valid().to_numpy(zero_copy_only=False)[table.index]
+    has_own = np.bincount(table.row[is_own], minlength=len(table.numbers)) > 0
+    listed = ~has_own[table.row]
+    offsets = np.searchsorted(table.row[listed], np.arange(len(has_own) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, cells.field("text").take(table.index[listed]), mask=pa.array(has_own))
+
+
+def _keep_all_cores_busy(files: DataFrame) -> bool:
+    """Whether no task reads more than one core's share of the workbooks' bytes."""
+    loads = files.groupBy(F.spark_partition_id()).agg(F.expr("sum(length(content)) AS bytes"))
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return bool(loads.selectExpr(f"max(bytes) * {cores} <= sum(bytes)").first()[0])
 
 
-def _parsed_stretches(files: DataFrame, layout: SheetLayout, size: int) -> DataFrame:
+def _parsed_stretches(files: DataFrame, layout: SheetLayout, size: int) -> Stored:
     schema = pa.schema([*_PARSED_FIELDS.items(), *sheet_schema(layout)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,9 +192,28 @@ def _parsed_stretches(files: DataFrame, layout: SheetLayout, size: int) -> DataF
                 columns |= {name: [stretch[name]] * count for name in ("file", "stretch")}
                 yield pa.record_batch([columns.get(one.name) or pa.nulls(count, one.type) for one in schema], schema)
 
-    stretches = files.select("file", "content").mapInArrow(cut, from_arrow_schema(_STRETCH_SCHEMA))
-    dealt = stretches.repartition(shuffle_width(files.sparkSession), "file", "of_texts", "stretch")
-    return materialize(dealt.mapInArrow(parse, from_arrow_schema(schema))).frame
+    books = files.select("file", "content")
+    if _keep_all_cores_busy(books):
+        parsed = books.mapInArrow(lambda batches: parse(cut(batches)), from_arrow_schema(schema))
+    else:
+        stretches = books.mapInArrow(cut, from_arrow_schema(_STRETCH_SCHEMA))
+        dealt = stretches.repartition(shuffle_width(files.sparkSession), "file", "of_texts", "stretch")
+        parsed = dealt.mapInArrow(parse, from_arrow_schema(schema))
+    return materialize(parsed, has_shared=F.expr("bool_or(size(wanted) > 0)"))
+
+
+def _with_shared_texts(rows: DataFrame, found: DataFrame, layout: SheetLayout) -> DataFrame:
+    """Put the texts that were ``found`` for each stretch in place of their stand-ins, and drop rows left empty."""
+    in_order = F.expr("sort_array(collect_list((place, shared_text))).shared_text AS texts")
+    filled = rows.join(found.groupBy("file", "stretch").agg(in_order), ["file", "stretch"], "left").where(
+        "only_shared IS NULL OR exists(only_shared, place -> get(texts, int(place)) != '')"
+    )
+
+    def resolved(cell: str) -> str:
+        text = f"get(texts, try_cast({cell}.text AS int))"
+        return f"IF({cell}.numeric IS NOT NULL, {cell}, IF({text} != '', ({text} AS text, false AS numeric), NULL))"
+
+    return filled.withColumns({name: F.expr(resolved(name)) for name in layout.columns.values()})
 
 
 def split_workbooks(files: DataFrame, layout: SheetLayout, stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
@@ -175,7 +223,8 @@ def split_workbooks(files: DataFrame, layout: SheetLayout, stretch_bytes: int =
     """
     passed = files.drop("content").columns
     files = files.withColumn("file", F.xxhash64(*passed))
-    parsed = _parsed_stretches(files, layout, stretch_bytes)
+    stored = _parsed_stretches(files, layout, stretch_bytes)
+    parsed = stored.frame
     texts = parsed.select("file", "number", "shared_text").dropna()
     wanted = parsed.select("file", "stretch", F.posexplode("wanted").alias("place", "number"))
 
@@ -184,17 +233,8 @@ def split_workbooks(files: DataFrame, layout: SheetLayout, stretch_bytes: int =
     faults = faults.groupBy("file").agg(F.min("reason").alias("reason"))
     judged = materialize(files.drop("content").join(faults, "file", "left")).frame
 
-    in_order = F.expr("sort_array(collect_list((place, shared_text))).shared_text AS texts")
-    looked_up = wanted.join(texts, ["file", "number"]).groupBy("file", "stretch").agg(in_order)
     rows = parsed.where("sheet_row IS NOT NULL").drop("reason").join(judged.where("reason IS NULL"), "file")
-    filled = rows.join(looked_up, ["file", "stretch"], "left").where(
-        "only_shared IS NULL OR exists(only_shared, place -> get(texts, int(place)) != '')"
-    )
-
-    def resolved(cell: str) -> str:
-        text = f"get(texts, try_cast({cell}.text AS int))"
-        return f"IF({cell}.numeric IS NOT NULL, {cell}, IF({text} != '', ({text} AS text, false AS numeric), NULL))"
-
-    cells = filled.withColumns({name: F.expr(resolved(name)) for name in layout.columns.values()})
-    both = cells.unionByName(judged.where("reason IS NOT NULL"), allowMissingColumns=True)
+    if stored.metrics["has_shared"]:
+        rows = _with_shared_texts(rows, wanted.join(texts, ["file", "number"]), layout)
+    both = rows.unionByName(judged.where("reason IS NOT NULL"), allowMissingColumns=True)
     return both.select(*passed, *sheet_schema(layout).names)

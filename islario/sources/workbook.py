@@ -22,7 +22,7 @@ from islario.sources.xlsx_cells import DAMAGE, Row, Sheet
 
 DAMAGED, BAD_HEADER = "not a readable workbook", "required header missing or repeated"
 
-_CELL_TYPE = pa.struct([("text", pa.string()), ("numeric", pa.bool_())])
+CELL_TYPE = pa.struct([("text", pa.string()), ("numeric", pa.bool_())])
 # A batch ends at about so many characters, each row counting for some besides those of its cells.
 _BATCH_SIZE, _ROW_SIZE = 4 << 20, 200
 
@@ -42,7 +42,7 @@ class SheetLayout:
 
 def sheet_schema(layout: SheetLayout) -> pa.Schema:
     """The columns that parsing adds to those of the files."""
-    cells = dict.fromkeys(layout.columns.values(), _CELL_TYPE)
+    cells = dict.fromkeys(layout.columns.values(), CELL_TYPE)
     present = {f"has_{name}": pa.bool_() for name in layout.optional.values()}
     return pa.schema({"sheet_row": pa.int32(), **cells, **present, "from_1904": pa.bool_(), "reason": pa.string()})
 

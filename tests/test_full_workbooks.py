@@ -141,3 +141,12 @@ def test_characters_that_xml_cannot_hold_come_back(spark, tmp_path):
 def test_a_missing_folder_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="education_workbooks"):
         ingest.large_education_xlsx_load(spark, tmp_path, tmp_path / "out")
+
+
+def test_workbooks_enough_for_all_cores_are_parsed_where_they_are_read(spark):
+    cores, book = spark.sparkContext.defaultParallelism, workbook([SHEET_HEADER, *[["Tías", 1]] * 40])
+    many = files(spark, *[book] * cores)
+    assert split_workbook._keep_all_cores_busy(many)
+    assert split_workbook._keep_all_cores_busy(files(spark, book)) == (cores == 1)
+    split = split_workbooks(many, EDUCATION_LAYOUT, stretch_bytes=500)
+    assert_same_rows(split, parse_workbooks(many, EDUCATION_LAYOUT))
