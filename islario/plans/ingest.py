@@ -27,11 +27,11 @@ from islario.runtime.location import Location, PathLike
 from islario.runtime.scratch import materialize
 from islario.sinks.results import Screened, output_folder, read_screened, write_screened
 from islario.sources.delimited import open_delimited
-from islario.sources.deliveries import delivery_path, list_files, read_files
+from islario.sources.deliveries import delivery_path, list_files, listings_shared, read_files
 from islario.sources.geojson import open_geojson, split_geojson
 from islario.sources.parts import file_digests
 from islario.sources.split_delimited import split_delimited
-from islario.sources.split_json import MAX_ELEMENT_BYTES
+from islario.sources.split_json import MAX_ELEMENT_BYTES, longest_text
 from islario.sources.workbook import parse_workbooks
 
 _WHOLE_FILE_DIGEST = "sha2(content, 256) AS digest"
@@ -175,16 +175,19 @@ def large_boundary_geojson_load(
     return _with_extent(loaded.accepted.drop("file_id", "file_name", "published_at"))
 
 
+@listings_shared()
 def _counted_in_parts(source: Location, kind: str) -> DataFrame:
     """Each income or map file's ``file_id``, ``digest`` and ``records``, with no file parsed whole."""
     spark = source.spark
     if kind == "income_files":
-        rows, record, delimiter = split_delimited(spark, source, INCOME_LAYOUT), "record", "\n"
+        rows, record = split_delimited(spark, source, INCOME_LAYOUT), "record"
+        digests = file_digests(spark, source, "\n")
     else:
-        rows, record, delimiter = split_geojson(spark, source, {}), "feature_idx", "}"
+        rows, record = split_geojson(spark, source, {}), "feature_idx"
+        digests = file_digests(spark, source, "}", longest_text())
     # An unreadable file has one row that is no record, and a file without records has none.
     counts = rows.groupBy("file_id").agg(F.count(record).alias("records"))
-    listed = list_files(spark, source).join(file_digests(spark, source, delimiter, MAX_ELEMENT_BYTES), "file", "left")
+    listed = list_files(spark, source).join(digests, "file", "left")
     return listed.join(counts, "file_id", "left").selectExpr(
         "file_id", "coalesce(digest, '') AS digest", "IF(records = 0, NULL, zeroifnull(records)) AS records"
     )

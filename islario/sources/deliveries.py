@@ -4,17 +4,26 @@ A delivery is a folder of raw files, or an archive: a Parquet table of the same
 the file system millions of small files. The work is spread by file.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from islario.runtime.location import Location, PathLike
-from islario.runtime.session import spread
+from islario.runtime.session import set_default, shuffle_width, spread
 from islario.sources.inputs import load_input
 
 ARCHIVE_SCHEMA = "file_id long, file_name string, published_at timestamp_ntz, content binary"
 FOLDER_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 FOLDER_OPTIONS = {"recursiveFileLookup": "true"}
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Files differ in size, so a scan has a few times the tasks of a shuffle.
+_SCAN_WAVES = 4
+_open_scans: ContextVar[dict[tuple, DataFrame]] = ContextVar("scans")
+
 
 def delivery_path(spark: SparkSession, data_dir: PathLike, name: str) -> Location:
     """Where a data folder keeps a delivery: the file or folder ``<name>``, or the archive ``<name>.parquet``."""
@@ -30,6 +39,29 @@ def is_archive(path: PathLike) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
+@contextmanager
+def listings_shared() -> Iterator[None]:
+    """Let the scans in this block that read a folder in the same way share one listing of it."""
+    outer = _open_scans.set({})
+    try:
+        yield
+    finally:
+        _open_scans.reset(outer)
+
+
+def scan_folder(spark: SparkSession, path: PathLike, file_format: str, **options: str) -> DataFrame:
+    """All files under ``path``, with their ``_metadata``, in a number of tasks that does not grow with theirs.
+
+    Spark would start a task to list each subfolder and one to read every few files, and each reports to the driver.
+    """
+    scans, key = _open_scans.get({}), (spark, str(path), file_format, *sorted(options.items()))
+    if key not in scans:
+        set_default(spark, _LISTING_TASKS_SETTING, str(shuffle_width(spark)))
+        scan = load_input(spark.read.format(file_format).options(**FOLDER_OPTIONS, **options), path)
+        scans[key] = scan.select("*", "_metadata").coalesce(_SCAN_WAVES * shuffle_width(spark))
+    return scans[key]
+
+
 def _plain_path(uri: str) -> Column:
     return F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
 
@@ -76,7 +108,7 @@ def read_files(spark: SparkSession, path: PathLike) -> DataFrame:
     """One row per file at ``path``: ``file_id``, ``file_name``, ``published_at`` and binary ``content``."""
     if is_archive(path):
         return spread(read_archive(spark, path), "file_id")
-    scan = load_input(spark.read.format("binaryFile").options(**FOLDER_OPTIONS), path)
+    scan = scan_folder(spark, path, "binaryFile")
     return files_from_scan(scan).unionByName(_empty_files(scan))
 
 
@@ -94,7 +126,7 @@ def list_files(spark: SparkSession, path: PathLike) -> DataFrame:
     """``read_files`` with the number of each ``file`` in place of its content. An empty loose file has none."""
     if is_archive(path):
         return read_archive(spark, path).drop("content").select("*", archived_file())
-    scan = load_input(spark.read.format("binaryFile").options(**FOLDER_OPTIONS), path)
+    scan = scan_folder(spark, path, "binaryFile")
     listed = files_from_scan(scan, scanned_file()).unionByName(_empty_files(scan), allowMissingColumns=True)
     return listed.drop("content")
 

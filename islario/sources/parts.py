@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from islario.runtime.location import PathLike
 from islario.runtime.session import shuffle_width
-from islario.sources.deliveries import FOLDER_OPTIONS, archived_file, is_archive, read_archive, scanned_file
-from islario.sources.inputs import load_input
+from islario.sources.deliveries import archived_file, is_archive, read_archive, scan_folder, scanned_file
 
 _LONGEST_LINE_SETTING = "mapreduce.input.linerecordreader.line.maxlength"
 _PRIME = 2**130 - 5
@@ -57,7 +56,7 @@ def _archived_lines(spark: SparkSession, path: PathLike, delimiter: str, longest
 
 def _loose_lines(spark: SparkSession, path: PathLike, delimiter: str, longest: int) -> DataFrame:
     options = {_LONGEST_LINE_SETTING: str(longest)} if longest else {}
-    lines = load_input(spark.read.format("text").options(lineSep=delimiter, **FOLDER_OPTIONS, **options), path)
+    lines = scan_folder(spark, path, "text", lineSep=delimiter, **options)
     part = F.col("_metadata.file_block_start").alias("part")
     return lines.select(scanned_file(), part, "_metadata.file_size", "value")
 

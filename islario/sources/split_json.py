@@ -168,13 +168,18 @@ def _judged_files(parts: DataFrame, stretches: DataFrame, max_element_bytes: int
     )
 
 
+def longest_text(max_element_bytes: int = MAX_ELEMENT_BYTES) -> int:
+    """The most bytes between two closing braces that ``split_json`` reads."""
+    return max_element_bytes + _RUN_BYTES
+
+
 def split_json(spark: SparkSession, path: PathLike, max_element_bytes: int = MAX_ELEMENT_BYTES) -> SplitJson:
     """Take the files at ``path`` apart, the same way wherever they are cut. Empty files are not listed.
 
     A task must hold one element, and one outline. So a file in which either is much longer than ``max_element_bytes``
     is marked as oversized and not read; that is also what a damaged file or one of another kind can look like.
     """
-    lines = read_parts(spark, path, "}", F.col("file_size"), longest=max_element_bytes + _RUN_BYTES)
+    lines = read_parts(spark, path, "}", F.col("file_size"), longest=longest_text(max_element_bytes))
     parts = materialize(_follow_parts(lines)).frame
     stretches = _stretches(lines, parts)
     files = materialize(_judged_files(parts, stretches, max_element_bytes)).frame
