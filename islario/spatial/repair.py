@@ -1,8 +1,9 @@
 """Rebuilding a dirty map as valid polygons that do not overlap.
 
-The map is treated as one table of edges. They are split wherever they meet, each learns which feature lies on
-its left and on its right, and those that separate different owners are joined up again. Neighbours therefore
-end with exactly the same border. A feature whose border turns out to be its own simple outline is left as it is.
+The features that are not proven sound are treated as one table of edges. These are split wherever they meet, each
+learns which feature lies on its left and on its right, and those that separate different owners are joined up again.
+Neighbours therefore end with exactly the same border. A feature whose border turns out to be its own simple outline is
+left as it is.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,7 @@ from islario.functions.columns import computed_once
 from islario.operators.joins import join_summary
 from islario.runtime.scratch import materialize
 from islario.spatial.noding import TooFineError, snapped
+from islario.spatial.screening import unsound_features
 from islario.spatial.shapes import EDGE
 from islario.spatial.sides import SIDES, STRIP, polygon_sides
 from islario.spatial.tracing import trace_polygons
@@ -105,7 +107,8 @@ def _repaired_at(shapes: DataFrame, snap: float) -> DataFrame:
         .otherwise("repaired")
     )
     polygons = F.when(intact, _each_ring("polygons", _wound)).otherwise(F.col("_traced"))
-    joined = tidied.join(_changed_features(tidied, snap), "feature_id", "left")
+    unsound = unsound_features(tidied.select("feature_id", "polygons", "_outline"), snap, or_if="_outline IS NULL")
+    joined = tidied.join(_changed_features(unsound, snap), "feature_id", "left")
     return joined.withColumns({"outcome": outcome, "polygons": polygons}).select(*shapes.columns, "outcome")
 
 

@@ -85,14 +85,16 @@ def _stretches(arcs: DataFrame, tolerance: float) -> DataFrame:
 def _obstacles(stretches: DataFrame, tolerance: float) -> DataFrame:
     """The foreign positions that a shortcut might sweep over. A null one stands for a twin with the same ends."""
     # An inner position lies on one stretch only; a stretch's ends are told apart by their coordinates.
-    positions = polygon_vertices(stretches.select(*EDGE, "line"), "line").dropDuplicates(["x", "y"])
     bent = stretches.where("size(line) > 2")
+    inner = bent.select(F.expr("explode(slice(line, 2, size(line) - 2)) AS position"), F.xxhash64(*EDGE).alias("owner"))
+    ends = stretches.selectExpr("explode(ends) AS position", "bigint(NULL) AS owner")
+    inner, ends = (side.selectExpr("position[0] AS x", "position[1] AS y", "owner") for side in (inner, ends))
     shortcuts = bent.selectExpr(
         *EDGE, *BOX, "ends[0][0] AS from_x", "ends[0][1] AS from_y", "ends[1][0] AS to_x", "ends[1][1] AS to_y"
     )
     chord = Spine("from_x", "from_y", "to_x", "to_y", reach=f"{1.001 * tolerance}D")
-    boxed = Grids.fitted_to(shortcuts, chord).points_in_boxes(positions, shortcuts)
-    offsets = boxed.where(" OR ".join(f"{name} != box_{name}" for name in EDGE)).selectExpr(
+    boxed = Grids.fitted_to(shortcuts, chord).points_in_boxes(inner.union(ends.distinct()), shortcuts)
+    offsets = boxed.where(~F.col("owner").eqNullSafe(F.xxhash64(*(f"box_{name}" for name in EDGE)))).selectExpr(
         *(f"box_{name} AS {name}" for name in EDGE),
         "array(x, y) AS obstacle",
         *(f"{axis} - box_from_{axis} AS offset_{axis}" for axis in "xy"),
