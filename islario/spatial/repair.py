@@ -140,7 +140,8 @@ def hidden_areas(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
 
     Ground is charged to the feature on top only, so many copies of a shape give as many rows and not all pairs.
     """
-    covered = polygon_sides(shapes, snap).groupBy(*EDGE, "feature_id")
+    unsound = unsound_features(materialize(shapes.select("feature_id", "polygons")).frame, snap)
+    covered = polygon_sides(unsound, snap).groupBy(*EDGE, "feature_id")
     sides = materialize(covered.agg(*(F.bool_or(side).alias(side) for side in SIDES))).frame
     strips = join_summary(sides, _owners(sides), EDGE).selectExpr("*", f"{STRIP} AS strip")
     halves = strips.selectExpr(

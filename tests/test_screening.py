@@ -54,3 +54,9 @@ def test_simplifying_nodes_only_the_unsound_features(spark, map_dir, watch_write
     rows = sorted(boundaries.shared_border_simplify(spark, map_dir).collect())
     assert [plane.area(plane.polygons_of(row.geometry)) for row in rows] == [1] * 100 + [3, 4]
     assert written[0].rows == 8
+
+
+def test_finding_overlaps_nodes_only_the_unsound_features(spark, map_dir, watch_writes):
+    written = watch_writes(noding)
+    assert_same_rows(boundaries.boundary_overlaps(spark, map_dir), [(101, 102, 1.0)])
+    assert written[0].rows == 8
