@@ -60,3 +60,11 @@ def test_finding_overlaps_nodes_only_the_unsound_features(spark, map_dir, watch_
     written = watch_writes(noding)
     assert_same_rows(boundaries.boundary_overlaps(spark, map_dir), [(101, 102, 1.0)])
     assert written[0].rows == 8
+
+
+def test_repairing_nodes_only_the_unsound_features(spark, map_dir, watch_writes):
+    written = watch_writes(noding)
+    rows = sorted(boundaries.boundary_repair(spark, map_dir).collect())
+    # The square on top gains the two positions at which its neighbour now meets it.
+    assert [(row.outcome, row.positions) for row in rows] == [("valid", 5)] * 100 + [("repaired", 7)] * 2
+    assert written[0].rows == 8
