@@ -14,6 +14,7 @@ from islario.functions.columns import computed_once
 from islario.functions.dates import period_year
 from islario.functions.numbers import nan_to_null, sum_or_zero
 from islario.operators.fuzzy import nearest_names
+from islario.operators.grouping import summarise_by_key
 from islario.operators.joins import join_summary
 from islario.operators.reshape import union_all
 from islario.runtime.location import PathLike
@@ -42,20 +43,24 @@ def income_share_sum_check(spark: SparkSession, data_dir: PathLike) -> DataFrame
     return checked.where("problem IS NOT NULL")
 
 
-def income_join_key_collisions(spark: SparkSession, data_dir: PathLike) -> DataFrame:
-    """Find the figures with several rows, which multiply the map's vertices, and say why they have them.
-
-    ``cause`` is ``'code_forms'`` for differently written codes, else ``'values'`` for revisions, else ``'repeats'``.
-    """
-    rows = municipal_observations(read_observations(spark, data_dir))
+def _count_variants(rows: DataFrame) -> DataFrame:
     # Every row is counted once under its code and once under its value, so one aggregation finds both kinds.
     facets = rows.selectExpr(*FIGURE_KEY, "stack(2, territorio_code, NULL, NULL, valor) AS (code, value)")
     variants = facets.groupBy(*FIGURE_KEY, "code", "value").agg(F.count("code").alias("coded_rows"))
-    figures = variants.groupBy(*FIGURE_KEY).agg(
+    return variants.groupBy(*FIGURE_KEY).agg(
         F.expr("sum(coded_rows) AS row_count"),
         F.expr("count(code) AS code_forms"),
         F.expr("count_if(code IS NULL) AS distinct_values"),
     )
+
+
+def income_join_key_collisions(spark: SparkSession, data_dir: PathLike) -> DataFrame:
+    """Find the figures with several rows, which multiply the map's vertices, and say why they have them.
+
+    ``cause`` is ``'code_forms'`` for differently written codes, else ``'values'`` for revisions, else ``'repeats'``.
+    """
+    rows = municipal_observations(read_observations(spark, data_dir)).select(*FIGURE_KEY, "territorio_code", "valor")
+    figures = summarise_by_key(rows, FIGURE_KEY, _count_variants)
     cause = F.when(F.col("code_forms") > 1, "code_forms").when(F.col("distinct_values") > 1, "values")
     return figures.where("row_count > 1").withColumn("cause", cause.otherwise("repeats"))
 

@@ -13,7 +13,7 @@ from islario.plans import audits, boundaries, education, income, layouts, maps
 from islario.runtime.session import TASK_ROWS_SETTING
 from islario.sources.deliveries import read_delivery
 from islario.sources.tables import read_boundaries, read_education, read_observations
-from tests.builders import box, features, polygon
+from tests.builders import box, features, polygon, write_table
 from tests.support import plan_of, session_with, shuffles_with_coordinates
 
 _NO_HELP = {"autoBroadcastJoinThreshold": -1, "adaptive.enabled": "false"}
@@ -112,3 +112,13 @@ def test_a_hot_key_is_split_when_its_total_is_joined_back(spark):
 
 def test_top_lists_are_trimmed_before_the_shuffle(spark, tiny_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(income.island_top_municipalities(spark, tiny_dir)))
+
+
+def test_collisions_are_counted_in_tasks_of_bounded_size(spark, tmp_path, small_tasks):
+    # Made-up figures, each published twice.
+    rows = [("Alta", str(at // 2), 2023, "Pensiones", float(at), None, 1, None) for at in range(5600)]
+    write_table(tmp_path / "income_observations.parquet", "income_observations", rows)
+    collisions = audits.income_join_key_collisions(spark, tmp_path)
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan := plan_of(collisions)) == ["100"]
+    assert plan.rindex("Aggregate") < plan.rindex("Exchange")
+    assert collisions.where("row_count = 2 AND code_forms = 1 AND cause = 'values'").count() == 2800
