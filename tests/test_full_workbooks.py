@@ -9,6 +9,7 @@ import zipfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import islario
 from islario.domain.records import EDUCATION_LAYOUT
@@ -145,7 +146,7 @@ def test_a_missing_folder_is_refused(spark, tmp_path):
 
 def test_workbooks_enough_for_all_cores_are_parsed_where_they_are_read(spark):
     cores, book = spark.sparkContext.defaultParallelism, workbook([SHEET_HEADER, *[["Tías", 1]] * 40])
-    many = files(spark, *[book] * cores)
+    many = files(spark, *[book] * cores).repartitionById(cores, F.expr("int(file_id)"))
     assert split_workbook._keep_all_cores_busy(many)
     assert split_workbook._keep_all_cores_busy(files(spark, book)) == (cores == 1)
     split = split_workbooks(many, EDUCATION_LAYOUT, stretch_bytes=500)
