@@ -3,7 +3,7 @@
 The features that are not proven sound are treated as one table of edges. These are split wherever they meet, each
 learns which feature lies on its left and on its right, and those that separate different owners are joined up again.
 Neighbours therefore end with exactly the same border. A feature whose border turns out to be its own simple outline is
-left as it is.
+left as it is. Of features that repeat each other, the last stands for all.
 """
 
 from collections.abc import Callable
@@ -16,7 +16,7 @@ from islario.functions.columns import computed_once
 from islario.operators.joins import join_summary
 from islario.runtime.scratch import materialize
 from islario.spatial.noding import TooFineError, snapped
-from islario.spatial.screening import unsound_features
+from islario.spatial.screening import repeated_features, unsound_features
 from islario.spatial.shapes import EDGE
 from islario.spatial.sides import SIDES, STRIP, polygon_sides
 from islario.spatial.tracing import trace_polygons
@@ -65,15 +65,25 @@ def _each_ring(polygons: str, change: Callable[[Column, Column], Column]) -> Col
     return F.transform(polygons, lambda rings: F.transform(rings, change))
 
 
-def _wound(ring: Column, index: Column) -> Column:
-    """A simple ring, anticlockwise if it is the exterior and else clockwise."""
+def _signed_area(ring: Column) -> Column:
+    """The area of a simple ring, negative if it runs clockwise."""
 
     def wedge(start: Column, end: Column) -> Column:
         x1, y1, x2, y2 = (position[axis] - ring[0][axis] for position in (start, end) for axis in (0, 1))
         return F.zeroifnull(x1 * y2 - x2 * y1)
 
-    area = F.aggregate(F.zip_with(ring, F.slice(ring, 2, F.size(ring)), wedge), F.lit(0.0), lambda a, b: a + b)
-    return F.when((area > 0) == (index == 0), ring).otherwise(F.reverse(ring))
+    return F.aggregate(F.zip_with(ring, F.slice(ring, 2, F.size(ring)), wedge), F.lit(0.0), lambda a, b: a + b) / 2
+
+
+def _wound(ring: Column, index: Column) -> Column:
+    """A simple ring, anticlockwise if it is the exterior and else clockwise."""
+    return F.when((_signed_area(ring) > 0) == (index == 0), ring).otherwise(F.reverse(ring))
+
+
+def _sound_area(polygons: str) -> Column:
+    """The area of a sound feature with simple rings: that of its exteriors less that of its holes."""
+    areas = _each_ring(polygons, lambda ring, index: F.abs(_signed_area(ring)) * F.when(index == 0, 1).otherwise(-1))
+    return F.aggregate(F.flatten(areas), F.lit(0.0), lambda a, b: a + b)
 
 
 def _changed_features(shapes: DataFrame, snap: float) -> DataFrame:
@@ -91,13 +101,18 @@ def _changed_features(shapes: DataFrame, snap: float) -> DataFrame:
     return changed.withColumn("_changed", F.lit(True)).join(stored.frame, "feature_id", "left")
 
 
-def _repaired_at(shapes: DataFrame, snap: float) -> DataFrame:
+def _tidied(shapes: DataFrame, snap: float) -> DataFrame:
+    """The features stored with ``snapped`` polygons, and with their ``_outline`` if it is simple."""
+
     def on_grid(ring: Column, _: Column) -> Column:
         return F.transform(ring, lambda position: F.array(snapped(position[0], snap), snapped(position[1], snap)))
 
     tidied = shapes.withColumn("polygons", computed_once(_each_ring("polygons", on_grid)))
     outline = F.when(F.expr("forall(polygons, rings -> size(rings) > 0)"), _simple_outline(F.flatten("polygons")))
-    tidied = materialize(tidied.withColumn("_outline", outline)).frame
+    return materialize(tidied.withColumn("_outline", outline)).frame
+
+
+def _repaired_at(shapes: DataFrame, snap: float) -> DataFrame:
     intact = F.isnull("_changed")
     outcome = (
         F.when(F.zeroifnull(F.array_size("polygons")) == 0, "no_polygons")
@@ -107,8 +122,14 @@ def _repaired_at(shapes: DataFrame, snap: float) -> DataFrame:
         .otherwise("repaired")
     )
     polygons = F.when(intact, _each_ring("polygons", _wound)).otherwise(F.col("_traced"))
-    unsound = unsound_features(tidied.select("feature_id", "polygons", "_outline"), snap, or_if="_outline IS NULL")
-    joined = tidied.join(_changed_features(unsound, snap), "feature_id", "left")
+    tidied = _tidied(shapes, snap)
+    repeats = repeated_features(tidied)
+    unsound = unsound_features(tidied, snap, or_if="_outline IS NULL", repeats=repeats)
+    noded = unsound.join(_changed_features(unsound, snap), "feature_id", "left")
+    # The bulk of the map is joined to ids alone, so its polygons cross no shuffle while those can be broadcast.
+    covered = repeats.where("feature_id < _last_id").selectExpr("feature_id", "true AS _changed")
+    others = tidied.join(unsound, "feature_id", "left_anti").join(covered, "feature_id", "left")
+    joined = noded.unionByName(others, allowMissingColumns=True)
     return joined.withColumns({"outcome": outcome, "polygons": polygons}).select(*shapes.columns, "outcome")
 
 
@@ -135,18 +156,31 @@ def repair_polygons(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
     return repair_features(shapes.select("feature_id", "polygons"), snap).drop("outcome").dropna()
 
 
-def hidden_areas(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
-    """The ``area`` of each feature that is ``hidden_by`` a later one when the map is drawn.
-
-    Ground is charged to the feature on top only, so many copies of a shape give as many rows and not all pairs.
-    """
-    unsound = unsound_features(materialize(shapes.select("feature_id", "polygons")).frame, snap)
-    covered = polygon_sides(unsound, snap).groupBy(*EDGE, "feature_id")
+def _areas_by_owner(shapes: DataFrame, snap: float) -> DataFrame:
+    """The ``area`` of each feature that is ``hidden_by`` the one on top, which may be the feature itself."""
+    covered = polygon_sides(shapes, snap).groupBy(*EDGE, "feature_id")
     sides = materialize(covered.agg(*(F.bool_or(side).alias(side) for side in SIDES))).frame
     strips = join_summary(sides, _owners(sides), EDGE).selectExpr("*", f"{STRIP} AS strip")
     halves = strips.selectExpr(
         "feature_id",
         "stack(2, on_left, owner_on_left, strip, on_right, owner_on_right, -strip) AS (covers, hidden_by, area)",
     )
-    hidden = halves.where("covers AND hidden_by != feature_id")
-    return hidden.groupBy("feature_id", "hidden_by").agg(F.sum("area").alias("area"))
+    return halves.where("covers").groupBy("feature_id", "hidden_by").agg(F.sum("area").alias("area"))
+
+
+def hidden_areas(shapes: DataFrame, snap: float = DEFAULT_SNAP) -> DataFrame:
+    """The ``area`` of each feature that is ``hidden_by`` a later one when the map is drawn.
+
+    Ground is charged to the feature on top only, so many copies of a shape give as many rows and not all pairs.
+    """
+    tidied = _tidied(shapes.select("feature_id", "polygons"), snap)
+    repeats = repeated_features(tidied)
+    unsound = unsound_features(tidied, snap, or_if="_copies > 1 AND _outline IS NULL", repeats=repeats)
+    lasts = tidied.join(repeats.where("feature_id = _last_id"), "feature_id", "left_semi")
+    whole = lasts.join(unsound, "feature_id", "left_anti").select(
+        "feature_id", F.col("feature_id").alias("hidden_by"), _sound_area("polygons").alias("area")
+    )
+    areas = materialize(_areas_by_owner(unsound, snap).unionByName(whole)).frame
+    earlier = repeats.where("feature_id < _last_id")
+    inherited = earlier.join(areas.withColumnRenamed("feature_id", "_last_id"), "_last_id")
+    return areas.where("hidden_by != feature_id").unionByName(inherited.select(*areas.columns))

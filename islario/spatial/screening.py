@@ -3,6 +3,8 @@
 No edge of a sound feature comes near another edge, unless the two are equal or merely share an end. Its holes lie apart
 inside their exteriors, and no other polygon covers its ground. Noding would neither alter it nor alter another feature
 because of it, so it need not be taken apart into edges. All of this shows within a patch.
+
+Nor need a feature that a later one repeats: it adds no edge to the map and keeps no ground.
 """
 
 import math
@@ -12,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from islario.operators.joins import join_summary
 from islario.runtime.scratch import materialize
 from islario.spatial.patches import Patch, distinct_polygons, map_patches
 from islario.spatial.trapezoids import GROUND, IN_HOLE, Tangled, Trapezoids, allowance, expand_ranges, trapezoids
@@ -69,10 +72,23 @@ def _with_disputed_ground(band: Trapezoids) -> np.ndarray:
     return band.feature[np.where(ground, holds_any((entered - left).cumsum() > 1), stray_hole)]
 
 
-def unsound_features(shapes: DataFrame, snap: float, or_if: str = "false") -> DataFrame:
-    """The rows of ``shapes``, which is read twice, that are not proven sound or meet the condition ``or_if``.
+def repeated_features(shapes: DataFrame) -> DataFrame:
+    """Each ``feature_id`` in a group with the very same polygons, with the group's ``_last_id`` and its ``_copies``."""
+    digest = F.unhex(F.sha2(F.to_json("polygons"), 256)).alias("digest")
+    digests = materialize(shapes.where("size(polygons) > 0").select("feature_id", digest))
+    groups = digests.frame.groupBy("digest").agg(F.max("feature_id").alias("_last_id"), F.count("*").alias("_copies"))
+    repeats = materialize(join_summary(digests.frame, groups.where("_copies > 1"), ["digest"]).drop("digest"))
+    digests.release()
+    return repeats.frame
+
+
+def unsound_features(
+    shapes: DataFrame, snap: float, or_if: str = "false", repeats: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``shapes``, which is read three times, that are not proven sound or meet the condition ``or_if``.
 
-    In a patch that is too tangled for one task, no feature is proven sound.
+    Given its ``repeated_features``, only the last of each group is judged, as if the others were not there; ``or_if``
+    may ask for its ``_copies``. In a patch that is too tangled for one task, no feature is proven sound.
     """
     reach = _CLEARANCE * snap
 
@@ -85,8 +101,16 @@ def unsound_features(shapes: DataFrame, snap: float, or_if: str = "false") -> Da
 
     polygons = distinct_polygons(shapes, snap)
     suspects = map_patches(polygons, screen, "feature_id long", margin=2 * reach)
-    sound = polygons.frame.where("copies = 1").join(suspects, "feature_id", "left_anti")
-    judged = shapes.join(sound.groupBy("feature_id").agg(F.count("*").alias("_sound")), "feature_id", "left")
-    unsound = materialize(judged.where(f"_sound IS NULL OR _sound < size(polygons) OR ({or_if})").drop("_sound"))
+    passed = polygons.frame.join(suspects, "feature_id", "left_anti").withColumnRenamed("copies", "_copies")
+    sound = passed.groupBy("feature_id", "_copies").agg(F.count("*").alias("_sound"))
+    features = shapes.withColumns({"_polygons": F.size("polygons"), "_copies": F.lit(1)})
+    if repeats is not None:
+        grouped = features.drop("_copies").join(repeats, "feature_id", "left").fillna(1, "_copies")
+        features = grouped.where("_copies = 1 OR feature_id = _last_id")
+    # A polygon with more copies than its feature also occurs elsewhere, and so is not sound.
+    judged = features.join(sound, ["feature_id", "_copies"], "left")
+    doubted = materialize(judged.where(f"_sound IS NULL OR _sound < _polygons OR ({or_if})").select("feature_id"))
     polygons.release()
+    unsound = materialize(shapes.join(doubted.frame, "feature_id", "left_semi"))
+    doubted.release()
     return unsound.frame

@@ -10,7 +10,7 @@ from islario.spatial.repair import DEFAULT_SNAP
 from islario.spatial.screening import unsound_features
 from islario.spatial.shapes import with_polygons
 from tests import plane
-from tests.builders import box, features, polygon, write_table
+from tests.builders import box, features, polygon, shape, write_table
 from tests.support import assert_same_rows, rows_of
 
 
@@ -23,6 +23,15 @@ def map_dir(tmp_path):
     return tmp_path
 
 
+@pytest.fixture
+def repeated_map_dir(tmp_path):
+    """Ten adjacent squares, one with a hole and two that overlap in a quarter, all drawn three times."""
+    shapes = [[box(x, 0)] for x in range(10)] + [[box(12, 0, 3)[::-1], box(13, 1)], [box(20, 0, 2)], [box(21, 1, 2)]]
+    rows = [(number, number, "place", polygon(*rings)) for number, rings in enumerate(shapes * 3, start=1)]
+    write_table(tmp_path / "boundaries.parquet", "boundaries", rows)
+    return tmp_path
+
+
 def test_each_way_of_being_unsound_is_found(spark, either_task_size):
     sound = [polygon(box(0, 0)), polygon(box(1, 0)), polygon(box(3, 0, 3), box(4, 1)), polygon(box(4, 1))]
     crossing, nested, copies = [box(10, 0, 2), box(11, 1, 2)], [box(20, 0, 3), box(21, 1)], [box(30, 0)] * 2
@@ -68,3 +77,37 @@ def test_repairing_nodes_only_the_unsound_features(spark, map_dir, watch_writes)
     # The square on top gains the two positions at which its neighbour now meets it.
     assert [(row.outcome, row.positions) for row in rows] == [("valid", 5)] * 100 + [("repaired", 7)] * 2
     assert written[0].rows == 8
+
+
+def test_repairing_nodes_no_feature_for_being_repeated(spark, repeated_map_dir, watch_writes):
+    written = watch_writes(noding)
+    rows = sorted(boundaries.boundary_repair(spark, repeated_map_dir).collect())
+    on_top = [("valid", 5)] * 10 + [("valid", 10)] + [("repaired", 7)] * 2
+    assert [(row.outcome, row.positions) for row in rows] == [("removed", 0)] * 26 + on_top
+    assert written[0].rows == 8
+
+
+def test_finding_overlaps_nodes_no_feature_for_being_repeated(spark, repeated_map_dir, watch_writes):
+    written = watch_writes(noding)
+    first = [(number, number + 26, 1.0) for number in range(1, 11)]
+    first += [(11, 37, 8.0), (12, 38, 3.0), (12, 39, 1.0), (13, 39, 4.0)]
+    second = [(number + 13, hidden_by, area) for number, hidden_by, area in first]
+    assert_same_rows(boundaries.boundary_overlaps(spark, repeated_map_dir), [*first, *second, (38, 39, 1.0)])
+    assert written[0].rows == 8
+
+
+@pytest.mark.parametrize("job", [repair.repair_features, repair.hidden_areas])
+def test_repeats_come_out_as_if_each_were_noded(spark, monkeypatch, job):
+    figure_eight = [[0, 0], [1, 1], [2, 2], [2, 0], [1, 1], [0, 2], [0, 0]]
+    geometries = [polygon(figure_eight), polygon(box(5, 0)[:-1]), polygon([[8, 0], [9, 1], [11, 3], [8, 0]])]
+    # The same rings in another grouping, or among other polygons, make another feature.
+    geometries += [shape("MultiPolygon", [[box(20, 0, 3)], [box(21, 1)]]), polygon(box(20, 0, 3), box(21, 1))]
+    geometries += [shape("MultiPolygon", [[box(30, 0)], [box(32, 0)]]), polygon(box(30, 0))]
+    geometries += [shape("MultiPolygon", [[box(40, 0)]] * 2), shape("MultiPolygon", [[box(50, 0)], [box(52, 0, 2)]])]
+    geometries += [polygon(), shape("Point", [0, 0]), None]
+    shapes = with_polygons(features(spark, *geometries[::-1], polygon(box(5.5, 0)), *geometries))
+    screened = sorted(rows_of(job(shapes)))
+    no_repeats = repair.repeated_features(shapes).limit(0)
+    monkeypatch.setattr(repair, "repeated_features", lambda _: no_repeats)
+    monkeypatch.setattr(repair, "unsound_features", lambda shapes, *_, **__: shapes)
+    assert screened == sorted(rows_of(job(shapes)))
